@@ -1,0 +1,118 @@
+"""Parquet tables that change by whole commits.
+
+Each commit is a new subfolder, and counts once Spark has marked it finished. A write that stops
+partway is therefore never seen, and a reader's files stay in place whatever is committed later.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bucketframe.sources import paths
+from bucketframe.sources.scratch import conform, new_folder, no_rows, save
+
+COMMITS_PER_SNAPSHOT = 32
+
+
+class Commit(NamedTuple):
+    """A finished subfolder. A snapshot stands in for all commits up to its number."""
+
+    number: int
+    is_snapshot: bool
+    path: str
+
+
+class CommitLog:
+    """Rows of a fixed schema, each with the number of its `commit`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = f"{schema}, commit long"
+
+    def commits(self, before: int | None = None) -> list[Commit]:
+        """The latest snapshot and the commits after it, optionally only those below a number."""
+        finished = []
+        for name in paths.finished_writes(self.spark, self.path):
+            kind, number, _ = name.split("-")
+            if before is None or int(number) < before:
+                finished.append(Commit(int(number), kind == "snapshot", paths.join(self.path, name)))
+        finished.sort()
+        snapshots = [position for position, commit in enumerate(finished) if commit.is_snapshot]
+        return finished[max(snapshots, default=0) :]
+
+    def read(self, commits: list[Commit]) -> DataFrame:
+        """The rows of the given commits."""
+        if not commits:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+
+    def next_number(self) -> int:
+        """A number above that of every finished commit. The first is 1."""
+        return max((commit.number for commit in self.commits()), default=0) + 1
+
+    def write(self, rows: DataFrame, number: int, snapshot: bool = False) -> DataFrame:
+        """Commit rows and return them as stored. Rows that have a `commit` column keep it."""
+        if "commit" not in rows.columns:
+            rows = rows.withColumn("commit", F.lit(number))
+        label = f"{'snapshot' if snapshot else 'commit'}-{number:012d}"
+        return save(conform(rows, self.schema), new_folder(self.spark, label, self.path))
+
+
+class MergedTable:
+    """A commit log whose rows are combined by `merge` when it is read, such as latest per key.
+
+    An update costs only its own rows. Commits are merged into a snapshot now and then, so reading
+    does not get slower with their number. There must be one writer at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
+    ):
+        self._log = CommitLog(spark, path, schema)
+        self._merge = merge
+        self._commits_per_snapshot = commits_per_snapshot
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The stored rows, not yet merged, optionally as they were before a commit."""
+        return self._log.read(self._log.commits(before))
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The merged rows, optionally as they were before a commit."""
+        return self._merge(self.rows(before)).drop("commit")
+
+    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Commit rows and return them as stored.
+
+        A stream passes its batch id as `number`. If that commit is already there, as when a batch
+        is replayed after a restart, it is returned and nothing is written.
+        """
+        number = self._log.next_number() if number is None else number
+        commits = self._log.commits()
+        replayed = [commit for commit in commits if commit.number == number and not commit.is_snapshot]
+        if replayed:
+            return self._log.read(replayed).drop("commit")
+        if commits and commits[-1].number >= number:
+            raise ValueError(f"{self._log.path} is past commit {number}; was the stream's checkpoint replaced?")
+        if len(commits) > self._commits_per_snapshot:
+            self._log.write(self._merge(self._log.read(commits)), commits[-1].number, snapshot=True)
+        return self._log.write(rows.drop("commit"), number).drop("commit")
+
+
+def greatest_per_key(key: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps each key's greatest row by `order`, with nulls lowest."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in key + order]
+        return rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("row")).select(*key, "row.*")
+
+    return merge
