@@ -56,9 +56,14 @@ def import_manifest(
 ) -> LoadedManifest:
     """Load CSV files into a new Parquet table, and check the row count if it is known."""
     # The reader treats any field equal to its null marker as null, quoted or not. A marker that
-    # cannot be in the files leaves only the unquoted empty fields as null.
+    # cannot be in the files leaves only the unquoted empty fields as null. And unless it is told
+    # what escapes an escape, it takes NUL for that and drops it.
     reader = spark.read.schema(f"{schema}, unreadable string").options(
-        **_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord="unreadable"
+        **_DIALECT,
+        multiLine=True,
+        nullValue=uuid.uuid4().hex,
+        charToEscapeQuoteEscaping='"',
+        columnNameOfCorruptRecord="unreadable",
     )
     readable = F.isnull("unreadable")
     records, totals = save_counting(

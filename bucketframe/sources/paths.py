@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import json
 import re
+from string import punctuation
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -67,7 +69,8 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def arrow_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path of a URI, for tasks that run outside the JVM."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    # Hadoop has its own names for S3, and leaves non-ASCII characters in a URI unescaped.
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=punctuation))
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -7,6 +7,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables
+from tests.support import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -37,3 +40,20 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Saved tables that are dense in odd rows. The folder's name needs escaping in a URI."""
+    return write_tables(tmp_path_factory.mktemp("tables") / "odd rows é", **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Saved tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("no-rows"))
+
+
+@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -93,3 +95,29 @@ def ramp(size: int) -> bytes:
 def sound_body(size: int) -> bytes:
     """The test body of a size, built without Spark."""
     return checksummed(ramp(size - 4))
+
+
+def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of a saved table, read without Spark."""
+    return rows_of(pq.read_table(os.path.join(data_dir, f"{name}.parquet"), columns=list(columns)))
+
+
+@contextmanager
+def spark_settings(spark, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action on this very DataFrame, the final adaptive one."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        result.explain("formatted")
+    return text.getvalue()
