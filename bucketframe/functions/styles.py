@@ -83,8 +83,12 @@ def prefix_at(alphabet: Column, prefix_id: Column, length: int = PREFIX_LENGTH)
 
 def key_class(key: Column | str = "object_key") -> Column:
     """One bit per style that covers the key. Every sync treats the keys of one class alike."""
-    bits = (in_scope(style, key).cast("int") * (1 << bit) for bit, style in enumerate(ALPHABETS))
-    return sum(bits, F.lit(0))
+    styles_by_code = [
+        sum(1 << bit for bit, alphabet in enumerate(ALPHABETS.values()) if chr(code) in alphabet) for code in range(128)
+    ]
+    table = F.expr(f"array{tuple(styles_by_code)}")
+    first, second = (F.get(table, F.ascii(F.substring(key, position, 1))) for position in (1, 2))
+    return F.coalesce(first.bitwiseAND(second), F.lit(0))
 
 
 def key_class_examples() -> list[str]:

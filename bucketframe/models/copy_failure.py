@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketframe.models.features import (
+    HOUR_TERMS,
     RUN_TERMS,
     SIZE_TERMS,
-    TIME_OF_DAY_TERMS,
+    TRAITS,
     LinearScore,
     copy_attempts,
     provider_terms,
 )
-from bucketframe.sources.scratch import materialize, materialize_counting
+from bucketframe.sources.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ log = logging.getLogger(__name__)
 PRIOR_EXAMPLES = 5
 MAX_ITERATIONS = 25
 
-_TERMS = SIZE_TERMS + provider_terms("origin") + provider_terms("dest") + RUN_TERMS + TIME_OF_DAY_TERMS
+_TERMS = SIZE_TERMS + provider_terms("origin") + provider_terms("dest") + RUN_TERMS + HOUR_TERMS
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,15 @@ class CopyFailureModel:
     @classmethod
     def fit(cls, attempts: DataFrame) -> CopyFailureModel:
         """Learn from `copy_attempts`. If none or all of them failed, every risk is the smoothed rate."""
-        n_failed, n_ok = attempts.agg(F.count_if(_failed()), F.count_if(~_failed())).first()
+        cells = attempts.groupBy(*TRAITS, "hour_of_day", "status").agg(F.count("*").alias("weight"))
+        cells, totals = materialize_counting(
+            cells, "copy-failure-cells", n_all=F.sum("weight"), n_failed=F.sum(F.when(_failed(), F.col("weight")))
+        )
+        n_failed, n_ok = totals["n_failed"], totals["n_all"] - totals["n_failed"]
         if not n_failed or not n_ok:
             return cls(LinearScore(ln((n_failed + 1) / (n_ok + 1)), {}))
-        learner = LogisticRegression(regParam=PRIOR_EXAMPLES / (n_failed + n_ok), maxIter=MAX_ITERATIONS, tol=1e-4)
-        return cls(LinearScore.fit(learner, attempts, _TERMS, _failed()))
+        learner = LogisticRegression(regParam=PRIOR_EXAMPLES / totals["n_all"], maxIter=MAX_ITERATIONS, tol=1e-4)
+        return cls(LinearScore.fit(learner, cells, _TERMS, _failed()))
 
     def predict(self, attempts: DataFrame) -> DataFrame:
         """Add `risk`, the probability that the attempt fails."""
@@ -61,7 +66,7 @@ def backtest(transfers: DataFrame, runs: DataFrame, configs: DataFrame, cutoff:
     Returns the risks, and the area under their ROC curve, which is None unless some of the later
     attempts failed and some did not.
     """
-    attempts = materialize(copy_attempts(transfers, runs, configs), "attempts")
+    attempts = copy_attempts(transfers, runs, configs)
     earlier = F.col("started_at") < cutoff
     risks = CopyFailureModel.fit(attempts.where(earlier)).predict(attempts.where(~earlier))
     risks, quality = materialize_counting(

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bucketframe.models.features import RUN_TERMS, SIZE_TERMS, LinearScore, copy_attempts, provider_terms
+from bucketframe.models.features import RUN_TERMS, SIZE_TERMS, TRAITS, LinearScore, copy_attempts, provider_terms
 from bucketframe.sources.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
@@ -35,10 +35,11 @@ class CopyTimeModel:
     @classmethod
     def fit(cls, copies: DataFrame) -> CopyTimeModel:
         """Learn from successful `copy_attempts` with a `duration_ms`, in one pass over them."""
-        if copies.isEmpty():
+        cells = copies.groupBy(*TRAITS).agg(F.count("*").alias("weight"), F.avg(F.log("duration_ms")).alias("log_ms"))
+        cells, totals = materialize_counting(cells, "copy-time-cells", n_cells=F.count("*"))
+        if not totals["n_cells"]:
             return cls(LinearScore(ln(DEFAULT_MS), {}))
-        learner = LinearRegression(solver="normal", regParam=RIDGE)
-        return cls(LinearScore.fit(learner, copies, _TERMS, F.log("duration_ms")))
+        return cls(LinearScore.fit(LinearRegression(solver="normal", regParam=RIDGE), cells, _TERMS, F.col("log_ms")))
 
     def predict(self, copies: DataFrame) -> DataFrame:
         """Add `predicted_ms`, which is between a millisecond and a year whatever the size."""

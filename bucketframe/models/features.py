@@ -13,9 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bucketframe.functions.numbers import DAY
+from bucketframe.functions.numbers import HOUR, period_number
 from bucketframe.functions.styles import style_alphabet
-from bucketframe.operators.history import attempted, distinct_entries, with_clouds
+from bucketframe.operators.history import attempted, with_clouds
 from bucketframe.sources.endpoints import REQUIRED_SETTING
 
 # Small objects cost a fixed latency and large ones their bytes. Letting the slope against the
@@ -23,9 +23,14 @@ from bucketframe.sources.endpoints import REQUIRED_SETTING
 SIZE_BENDS = (4, 5, 5.5, 6, 6.5, 7, 8)
 TYPICAL_SIZE = 10**6
 
-SIZE_TERMS = [f"greatest(size_power - {bend}, 0)" for bend in SIZE_BENDS] + ["int(size_bytes IS NULL)"]
-RUN_TERMS = ["ln(1 + greatest(n_tasks, 0))", "int(coalesce(n_tasks, 0) >= 1000)", "int(attempt > 1)"]
-TIME_OF_DAY_TERMS = [f"{wave}(2 * pi() * pmod(unix_micros(started_at), {DAY}) / {DAY})" for wave in ("sin", "cos")]
+# What the terms are computed from. Sizes are rounded to a twentieth of a power of ten, so attempts
+# fall into a bounded number of cells and a learner's passes do not grow with the log.
+TRAITS = ["origin_cloud", "dest_cloud", "size_power", "size_known", "n_tasks", "is_retry"]
+SIZE_STEPS = 20
+
+SIZE_TERMS = [f"greatest(size_power - {bend}, 0)" for bend in SIZE_BENDS] + ["int(size_known)"]
+RUN_TERMS = ["ln(1 + greatest(n_tasks, 0))", "int(coalesce(n_tasks, 0) >= 1000)", "int(is_retry)"]
+HOUR_TERMS = [f"{wave}(2 * pi() * hour_of_day / 24)" for wave in ("sin", "cos")]
 
 
 def provider_terms(side: str) -> list[str]:
@@ -41,10 +46,11 @@ class LinearScore:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, learner: Estimator, attempts: DataFrame, terms: list[str], label: Column) -> LinearScore:
-        """Fit one of MLlib's linear learners."""
+    def fit(cls, learner: Estimator, cells: DataFrame, terms: list[str], label: Column) -> LinearScore:
+        """Fit one of MLlib's linear learners to cells of attempts, each with its `weight`."""
         features = array_to_vector(F.expr(f"CAST(array({', '.join(terms)}) AS array<double>)"))
-        model = learner.fit(attempts.select(features.alias("features"), label.cast("double").alias("label")))
+        examples = cells.select(features.alias("features"), label.cast("double").alias("label"), "weight")
+        model = learner.fit(examples, {learner.weightCol: "weight"})
         return cls(model.intercept, dict(zip(terms, model.coefficients.toArray().tolist())))
 
     def column(self) -> Column:
@@ -68,7 +74,17 @@ def copy_attempts(log: DataFrame, runs: DataFrame, configs: DataFrame, *columns:
         "dest_cloud",
         F.coalesce("n_tasks", one_per_prefix).alias("n_tasks"),
     )
-    copies = log.where(attempted() & (F.col("action_type") == "copy"))
-    entries = distinct_entries(copies, "run_id", "status", "size_bytes", "attempt", "started_at", *columns)
     size_power = F.log10(F.greatest(F.coalesce("size_bytes", F.lit(TYPICAL_SIZE)), F.lit(1)))
-    return entries.join(settings, "run_id", "left").withColumn("size_power", size_power)
+    copies = log.where(attempted() & (F.col("action_type") == "copy")).select(
+        "entry_id",
+        "run_id",
+        "status",
+        "started_at",
+        *columns,
+        (F.round(size_power * SIZE_STEPS) / SIZE_STEPS).alias("size_power"),
+        F.isnotnull("size_bytes").alias("size_known"),
+        (F.col("attempt") > 1).alias("is_retry"),
+        F.pmod(period_number("started_at", HOUR), F.lit(24)).alias("hour_of_day"),
+    )
+    # Removing repeats last also evens out the partitions that a huge run leaves after the join.
+    return copies.join(settings, "run_id", "left").distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bucketframe.functions.numbers import SECOND
 from bucketframe.models.features import copy_attempts
 from bucketframe.operators.rules import PAIR
+from bucketframe.sources.scratch import materialize
 
 # Errors that mean a store is overloaded, unlike a missing key or a denied request.
 SERVER_ERROR = r"^(5\d\d\b|429\b|read timed out|connection reset)"
@@ -79,6 +80,7 @@ def _evidence(log: DataFrame, runs: DataFrame, configs: DataFrame) -> DataFrame:
             F.count_if("server_error").alias("n_errors"),
         )
     )
+    bands = materialize(bands, "copies-by-size")
     usual = bands.groupBy("dest_cloud", "size_band").agg((F.sum("n_errors") / F.sum("n_attempts")).alias("usual_rate"))
     per_run = (
         bands.join(usual, ["dest_cloud", "size_band"])

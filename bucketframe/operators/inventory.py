@@ -16,7 +16,8 @@ from bucketframe.functions.styles import (
     prefix_count,
 )
 from bucketframe.operators.keyspace import filter_scope, with_prefixes
-from bucketframe.operators.listings import distinct_keys, latest_entries, sized_objects
+from bucketframe.operators.listings import OBJECT, distinct_keys, latest_entries, sized_objects
+from bucketframe.sources.scratch import materialize
 
 
 def count_objects(listings: DataFrame, known_buckets: DataFrame, style: str = DEFAULT_STYLE) -> DataFrame:
@@ -131,22 +132,20 @@ def folder_usage(listings: DataFrame) -> DataFrame:
 
 def key_collisions(listings: DataFrame) -> DataFrame:
     """Keys of a bucket that become equal by folding case, normalizing Unicode or dropping folders."""
-    objects = distinct_keys(listings)
-    folds = F.stack(
-        F.lit(2),
-        F.lit("case"),
-        keys.fold_ascii_case("object_key"),
-        F.lit("last_segment"),
-        keys.last_segment("object_key"),
-    )
+    group = ["bucket_name", "fold", "folded_key"]
+    # Nearly all keys collide with none. Counting hashes finds the others without sorting any text.
+    hashes = _with_folds(distinct_keys(listings)).groupBy(F.xxhash64(*group).alias("shared_hash")).count()
+    shared = materialize(hashes.where(F.col("count") > 1).drop("count"), "shared-folds")
+    entries = listings.select(*OBJECT)
+    suspects = _with_folds(entries).join(shared, F.xxhash64(*group) == F.col("shared_hash"), "left_semi")
     # Only the few keys that normalization can affect are sent to Python.
-    normalized = objects.where(keys.may_change_under_nfc("object_key")).withColumns(
+    normalized = distinct_keys(entries.where(keys.may_change_under_nfc("object_key"))).withColumns(
         {"fold": F.lit("unicode"), "folded_key": keys.nfc("object_key")}
     )
-    folded = objects.select("*", folds.alias("fold", "folded_key")).where(F.col("folded_key") != "")
     return (
-        folded.unionByName(normalized)
-        .groupBy("bucket_name", "fold", "folded_key")
+        suspects.distinct()
+        .unionByName(normalized)
+        .groupBy(*group)
         .agg(
             F.count("*").alias("n_keys"),
             F.min("object_key").alias("first_key"),
@@ -156,6 +155,17 @@ def key_collisions(listings: DataFrame) -> DataFrame:
     )
 
 
+def _with_folds(entries: DataFrame) -> DataFrame:
+    folds = F.stack(
+        F.lit(2),
+        F.lit("case"),
+        keys.fold_ascii_case("object_key"),
+        F.lit("last_segment"),
+        keys.last_segment("object_key"),
+    )
+    return entries.select("*", folds.alias("fold", "folded_key")).where(F.col("folded_key") != "")
+
+
 def sole_copies(listings: DataFrame) -> DataFrame:
     """How many objects of each bucket exist elsewhere with the same digest, another one, or not at all."""
     # After repeats are merged a key has one row per bucket, however often it was listed.

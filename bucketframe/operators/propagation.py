@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketframe.functions.styles import covers, key_class, key_class_examples
-from bucketframe.operators.keyspace import filter_scope
 from bucketframe.operators.rules import usable_rules
-from bucketframe.sources.scratch import materialize_counting
+from bucketframe.sources.scratch import materialize, materialize_counting
 
 
 def chained_sync_gains(listings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -17,15 +16,20 @@ def chained_sync_gains(listings: DataFrame, rules: DataFrame) -> DataFrame:
     All rules run at once in each round. A key then reaches a bucket along the shortest chain of
     rules that cover it, so the iteration runs over the rules alone and the listings are read once.
     """
-    held = filter_scope(listings).select("bucket_name", "object_key")
-    deliveries = (
-        held.select(F.col("bucket_name").alias("origin_bucket"), "object_key", key_class().alias("key_class"))
-        .join(shortest_routes(rules), ["origin_bucket", "key_class"])
-        .select(F.col("dest_bucket").alias("bucket_name"), "object_key", "round_no", "via_rule")
+    routes = shortest_routes(rules)
+    # A bucket that already holds a key reaches itself sooner than any rule can bring the key.
+    stays = routes.select("key_class", "dest_bucket").distinct()
+    stays = stays.withColumns({"origin_bucket": F.col("dest_bucket"), "round_no": F.lit(0)})
+    best_first = Window.partitionBy("key_class", "dest_bucket").orderBy("round_no", "via_rule")
+    ranked = routes.unionByName(stays, allowMissingColumns=True).withColumn("rank", F.rank().over(best_first))
+
+    held = listings.select(F.col("bucket_name").alias("origin_bucket"), "object_key", key_class().alias("key_class"))
+    return (
+        held.join(materialize(ranked, "routes"), ["origin_bucket", "key_class"])
+        .groupBy(F.col("dest_bucket").alias("bucket_name"), "object_key")
+        .agg(F.min("round_no").alias("round_no"), F.min_by("via_rule", "rank").alias("via_rule"))
+        .where("round_no > 0")
     )
-    arrivals = deliveries.unionByName(held.withColumn("round_no", F.lit(0)), allowMissingColumns=True)
-    first = arrivals.groupBy("bucket_name", "object_key").agg(F.min(F.struct("round_no", "via_rule")).alias("first"))
-    return first.select("bucket_name", "object_key", "first.*").where("round_no > 0")
 
 
 def shortest_routes(rules: DataFrame) -> DataFrame:

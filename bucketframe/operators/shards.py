@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketframe.functions.numbers import ceil_div
@@ -13,6 +13,7 @@ from bucketframe.operators.listings import distinct_keys
 from bucketframe.sources.scratch import materialize, materialize_counting
 
 FIRST_STRIDE = 8
+MAX_STRIDE = 256
 
 
 def adaptive_prefix_shards(listings: DataFrame, shards_per_bucket: int = 500, min_limit: int = 10) -> DataFrame:
@@ -26,24 +27,28 @@ def adaptive_prefix_shards(listings: DataFrame, shards_per_bucket: int = 500, mi
     further lengths at once. Strides double, so even very long common prefixes take few passes.
     """
     keys = materialize(distinct_keys(listings), "keys")
-    limit = F.greatest(ceil_div(F.sum("n_objects"), shards_per_bucket), F.lit(min_limit))
     roots = keys.groupBy("bucket_name", key_prefix().alias("shard")).agg(*_key_counts(PREFIX_LENGTH))
-    limits = roots.groupBy("bucket_name").agg(limit.alias("limit"))
+    n_keys = F.sum("n_objects").over(Window.partitionBy("bucket_name"))
+    prefixes = roots.withColumn("limit", F.greatest(ceil_div(n_keys, shards_per_bucket), F.lit(min_limit)))
 
-    length, stride, levels = PREFIX_LENGTH, FIRST_STRIDE, []
-    prefixes = roots.join(limits, "bucket_name")
+    length, stride, passes = PREFIX_LENGTH, FIRST_STRIDE, []
     while True:
         at_frontier = _crowded() & (F.length("shard") == length)
-        level, totals = materialize_counting(prefixes, "prefixes", n_frontier=F.count_if(at_frontier))
-        levels.append(level)
+        counted, totals = materialize_counting(prefixes, "prefixes", n_frontier=F.count_if(at_frontier))
+        passes.append(counted)
         if not totals["n_frontier"]:
             break
-        prefixes = _prefixes_below(keys, level.where(at_frontier), length, length + stride)
-        length, stride = length + stride, 2 * stride
+        prefixes = _prefixes_below(keys, counted.where(at_frontier), length, length + stride)
+        length, stride = length + stride, min(2 * stride, MAX_STRIDE)
 
+    counted = reduce(DataFrame.unionByName, passes)
+    crowded = counted.where(_crowded()).select("bucket_name", F.col("shard").alias("parent"))
+    with_parent = counted.withColumn("parent", F.left("shard", F.length("shard") - 1))
+    below_crowded = with_parent.join(crowded, ["bucket_name", "parent"], "left_semi").drop("parent")
     exact = _crowded() | (F.length("shard") < PREFIX_LENGTH)
     return (
-        reduce(DataFrame.unionByName, levels)
+        passes[0]
+        .unionByName(below_crowded)
         .where(~exact | (F.col("n_whole") > 0))
         .select(
             "bucket_name",
@@ -64,7 +69,7 @@ def _key_counts(length: int) -> list[Column]:
 
 
 def _prefixes_below(keys: DataFrame, frontier: DataFrame, length: int, deepest: int) -> DataFrame:
-    """The prefixes of up to `deepest` characters below the frontier whose parent is crowded."""
+    """The prefixes of up to `deepest` characters below the frontier, with their key counts."""
     stems = (
         keys.where(F.length("object_key") > length)
         .withColumn("shard", key_prefix(length=length))
@@ -72,7 +77,7 @@ def _prefixes_below(keys: DataFrame, frontier: DataFrame, length: int, deepest:
         .groupBy("bucket_name", "limit", key_prefix(length=deepest).alias("stem"))
         .agg(*_key_counts(deepest))
     )
-    prefixes = (
+    return (
         stems.withColumn("length", F.explode(F.sequence(F.lit(length + 1), F.length("stem"))))
         .groupBy("bucket_name", "limit", F.left("stem", "length").alias("shard"))
         .agg(
@@ -80,6 +85,3 @@ def _prefixes_below(keys: DataFrame, frontier: DataFrame, length: int, deepest:
             F.sum(F.when(F.col("length") == F.length("stem"), F.col("n_whole")).otherwise(0)).alias("n_whole"),
         )
     )
-    crowded = prefixes.where(_crowded()).unionByName(frontier).select("bucket_name", F.col("shard").alias("parent"))
-    with_parent = prefixes.withColumn("parent", F.left("shard", F.length("shard") - 1))
-    return with_parent.join(crowded, ["bucket_name", "parent"], "left_semi").drop("parent")

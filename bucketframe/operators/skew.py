@@ -21,11 +21,13 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
 
     Adaptive execution splits a hot key over many tasks only if both sides are shuffled directly
     below the join. An aggregate on the join columns would lend the join its own partitioning and
-    so prevent that; joining on one struct of the columns does not. Null equals null in the key.
+    so prevent that. Joining on their hash as well rules it out, and gives the sort a number to go
+    by. Null equals null in the key.
     """
-    others = [name for name in per_key.columns if name not in on]
-    keyed = per_key.select(F.struct(*on).alias("lookup_key"), *others)
-    return rows.join(keyed, F.struct(*on) == F.col("lookup_key"), how).drop("lookup_key")
+    renamed = {name: f"lookup_{name}" for name in on}
+    same_key = [F.xxhash64(*on) == F.xxhash64(*renamed.values())]
+    same_key += [F.equal_null(name, other_name) for name, other_name in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def split_by_group_size(rows: DataFrame, group: str, limit: int) -> tuple[DataFrame, DataFrame | None]:

@@ -21,7 +21,7 @@ from bucketframe.sources import paths
 from bucketframe.sources.store_bucket import CHUNK_BYTES, Entry, NoSuchKey, Shard
 
 SIDECAR_SUFFIX = ".sidecar"
-ENTRIES_PER_SHARD = 20_000
+ENTRIES_PER_SHARD = 10_000
 
 
 class FolderClient:
@@ -30,6 +30,7 @@ class FolderClient:
     def __init__(self, root: str, entries_per_shard: int = ENTRIES_PER_SHARD):
         self._files, self._root = paths.arrow_filesystem(root)
         self._sidecar = self._root + SIDECAR_SUFFIX
+        self._staging = f"{self._sidecar}/staging/{uuid.uuid4().hex}"
         self._entries_per_shard = entries_per_shard
 
     def create(self) -> None:
@@ -65,9 +66,11 @@ class FolderClient:
 
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
         path, metadata_path = self._path_of(key), self._metadata_path(key)
-        staged_body = self._stage(body)
-        if metadata or self._files.get_file_info(metadata_path).type == FileType.File:
-            self._publish(self._stage(io.BytesIO(json.dumps(metadata).encode())), metadata_path)
+        staged_body, encoded = self._stage(body), io.BytesIO(json.dumps(metadata).encode())
+        if self._files.get_file_info(metadata_path).type == FileType.File:
+            self._publish(self._stage(encoded), metadata_path)
+        elif metadata:
+            self._write(encoded, metadata_path)
         self._publish(staged_body, path)
 
     def delete(self, key: str, version: str | None) -> bool:
@@ -83,12 +86,14 @@ class FolderClient:
         return f"{self._sidecar}/metadata/{name[:2]}/{name}.json"
 
     def _stage(self, content: BinaryIO) -> str:
-        name = uuid.uuid4().hex
-        path = f"{self._sidecar}/staging/{name[:2]}/{name}"
+        path = f"{self._staging}/{uuid.uuid4().hex}"
+        self._write(content, path)
+        return path
+
+    def _write(self, content: BinaryIO, path: str) -> None:
         self._files.create_dir(path.rpartition("/")[0])
         with self._files.open_output_stream(path, compression=None) as sink:
             shutil.copyfileobj(content, sink, CHUNK_BYTES)
-        return path
 
     def _publish(self, staged: str, path: str) -> None:
         self._files.create_dir(path.rpartition("/")[0])

@@ -31,7 +31,7 @@ class ManifestTable:
         """Store listed entries."""
         entries = listings.select(*OBJECT, "modified_at", "size_bytes", "content_md5")
         not_an_event = {"event_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
-        self._table.append(_newest(entries.withColumns(not_an_event)))
+        self._table.append(entries.withColumns(not_an_event))
 
     def apply_events(self, events: DataFrame, batch_id: int | None = None) -> None:
         """Insert, update and delete the keys of put and delete events. Other types are ignored."""

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import reduce
-from itertools import batched
+from itertools import batched, repeat
 from typing import Any, BinaryIO, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -247,10 +247,11 @@ def _run(
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
         client = None
         with ThreadPoolExecutor(threads) as pool:
+            run_all = pool.map if threads > 1 else map
             for batch in batches:
                 client = client or connect()
                 for window in batched(batch.to_pylist(), threads * REQUESTS_PER_THREAD):
-                    for found in pool.map(request, [client] * len(window), window):
+                    for found in run_all(request, repeat(client), window):
                         yield from found
 
     return rows.mapInArrow(lambda batches: _in_batches(results(batches), arrow_schema), schema)

@@ -36,11 +36,19 @@ from bucketframe.sources.tables import OBJECTS_SCHEMA
 
 DESCRIPTOR = "bucket.json"
 BASE_COMMIT = 0
-ROWS_PER_READ = 256
+ROWS_PER_READ = 512
 VERSION_TYPE = "struct<commit: long, file: string, split: long, row: long>"
 
 # A row with `error_text` records a refused put. It is kept for the ledger and is not an object.
 _CHANGES_SCHEMA = f"{OBJECTS_SCHEMA}, deleted boolean, error_text string"
+_OBJECT_COLUMNS = pa.schema(
+    {
+        "object_key": pa.string(),
+        "size_bytes": pa.int64(),
+        "body": pa.binary(),
+        "user_metadata": pa.map_(pa.string(), pa.string()),
+    }
+)
 
 
 class TableBucket(Bucket):
@@ -108,11 +116,15 @@ class TableBucket(Bucket):
         return keys.select("object_key").join(self.list(style=None), "object_key", "left")
 
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
-        places = entries.where("version IS NOT NULL").select("version.file", "version.split", "version.row")
         # A group is what one task of a Parquet scan would read, so its size is bounded like a scan's.
-        splits = places.repartition(tasks, "file", "split").groupBy("file", "split")
+        splits = (
+            entries.where("version IS NOT NULL")
+            .groupBy("version.file", "version.split")
+            .agg(F.sort_array(F.collect_list("version.row")).alias("rows"))
+        )
+        objects = splits.repartition(tasks).mapInArrow(_read_splits, READ_SCHEMA)
         absent = entries.where("version IS NULL").select("object_key", F.lit(NO_SUCH_KEY).alias("error_text"))
-        return splits.applyInArrow(_read_rows, READ_SCHEMA).unionByName(absent, allowMissingColumns=True)
+        return objects.unionByName(absent, allowMissingColumns=True)
 
     def put(self, objects: DataFrame) -> DataFrame:
         error = F.col("error_text") if "error_text" in objects.columns else F.lit(None).cast("string")
@@ -178,29 +190,24 @@ def row_version(commit: Column | None = None) -> Column:
     )
 
 
-def _read_rows(split: tuple[pa.Scalar, ...], places: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read the wanted rows of one file, skipping the row groups that have none."""
-    wanted = np.sort(np.concatenate([batch["row"].to_numpy() for batch in places]))
-    schema = pa.schema(
-        {
-            "object_key": pa.string(),
-            "size_bytes": pa.int64(),
-            "body": pa.binary(),
-            "user_metadata": pa.map_(pa.string(), pa.string()),
-        }
-    )
-    filesystem, path = paths.arrow_filesystem(split[0].as_py())
-    with filesystem.open_input_file(path) as source:
-        parquet = pq.ParquetFile(source, buffer_size=2**20)
-        group_start = 0
-        for group in range(parquet.num_row_groups):
-            group_end = group_start + parquet.metadata.row_group(group).num_rows
-            start, group_start = group_start, group_end
-            batches = parquet.iter_batches(ROWS_PER_READ, row_groups=[group], columns=schema.names)
-            while np.searchsorted(wanted, start) < np.searchsorted(wanted, group_end):
-                batch = next(batches)
-                first, last = np.searchsorted(wanted, [start, start + batch.num_rows])
-                if first < last:
-                    rows = batch.take(wanted[first:last] - start).select(schema.names).cast(schema)
-                    yield rows.append_column("error_text", pa.nulls(rows.num_rows, pa.string()))
-                start += batch.num_rows
+def _read_splits(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in splits:
+        for file, rows in zip(batch["file"], batch["rows"]):
+            filesystem, path = paths.arrow_filesystem(file.as_py())
+            with filesystem.open_input_file(path) as source:
+                for objects in _take_rows(pq.ParquetFile(source, buffer_size=2**20), rows.values.to_numpy()):
+                    yield objects.append_column("error_text", pa.nulls(objects.num_rows, pa.string()))
+
+
+def _take_rows(parquet: pq.ParquetFile, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows with the given ascending numbers. A row group is read only as far as its last wanted row."""
+    group_end = 0
+    for group in range(parquet.num_row_groups):
+        start, group_end = group_end, group_end + parquet.metadata.row_group(group).num_rows
+        batches = parquet.iter_batches(ROWS_PER_READ, [group], _OBJECT_COLUMNS.names, use_threads=False)
+        while np.searchsorted(wanted, start) < np.searchsorted(wanted, group_end):
+            batch = next(batches)
+            first, last = np.searchsorted(wanted, [start, start + batch.num_rows])
+            if first < last:
+                yield batch.take(wanted[first:last] - start).select(_OBJECT_COLUMNS.names).cast(_OBJECT_COLUMNS)
+            start += batch.num_rows
