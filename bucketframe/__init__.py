@@ -4,7 +4,42 @@ import sys
 
 from pyspark import cloudpickle
 
+from bucketframe.plans.empty import empty_bucket
+from bucketframe.plans.export import export_bucket
+from bucketframe.plans.fill import fill_bucket
+from bucketframe.plans.listing import list_bucket
+from bucketframe.plans.objects import copy_objects, delete_objects, read_objects, write_objects
+from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, Report
+from bucketframe.plans.saved_syncs import run_saved_syncs
+from bucketframe.plans.sync import migrate_live_bucket, mirror_bucket, sync_buckets
+from bucketframe.sources.bucket import Bucket, BucketError
+from bucketframe.sources.catalog import open_bucket
+from bucketframe.sources.table_bucket import TableBucket
+
 __version__ = "0.1.0"
 
+__all__ = [
+    "Bucket",
+    "BucketError",
+    "JobFailed",
+    "JobOptions",
+    "JobStopped",
+    "Report",
+    "TableBucket",
+    "copy_objects",
+    "delete_objects",
+    "empty_bucket",
+    "export_bucket",
+    "fill_bucket",
+    "list_bucket",
+    "migrate_live_bucket",
+    "mirror_bucket",
+    "open_bucket",
+    "read_objects",
+    "run_saved_syncs",
+    "sync_buckets",
+    "write_objects",
+]
+
 # Tasks carry the few Python helpers they need, so executors do not have to install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

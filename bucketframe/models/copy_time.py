@@ -34,7 +34,7 @@ class CopyTimeModel:
 
     @classmethod
     def fit(cls, copies: DataFrame) -> CopyTimeModel:
-        """Learn from successful `copy_attempts` with a `duration_ms`, in one pass over them."""
+        """Learn from `timed_copies`, in one pass over them."""
         cells = copies.groupBy(*TRAITS).agg(F.count("*").alias("weight"), F.avg(F.log("duration_ms")).alias("log_ms"))
         cells, totals = materialize_counting(cells, "copy-time-cells", n_cells=F.count("*"))
         if not totals["n_cells"]:
@@ -47,16 +47,21 @@ class CopyTimeModel:
         return copies.withColumn("predicted_ms", F.exp(bounded))
 
 
+def timed_copies(transfers: DataFrame, runs: DataFrame, configs: DataFrame) -> DataFrame:
+    """The successful `copy_attempts` whose size and duration are known."""
+    timed = transfers.where("status = 'ok' AND size_bytes IS NOT NULL AND duration_ms > 0")
+    return copy_attempts(timed, runs, configs, "duration_ms")
+
+
 def backtest(transfers: DataFrame, runs: DataFrame, configs: DataFrame, cutoff: datetime) -> tuple[DataFrame, dict]:
     """Learn from the copies before `cutoff` and predict the later ones.
 
     Returns the predictions, and the mean absolute error of their logarithms beside that of always
     predicting the median of the earlier copies.
     """
-    timed = transfers.where("status = 'ok' AND size_bytes IS NOT NULL AND duration_ms > 0")
     earlier = F.col("started_at") < cutoff
     copies, history = materialize_counting(
-        copy_attempts(timed, runs, configs, "duration_ms"),
+        timed_copies(transfers, runs, configs),
         "copies",
         n_training=F.count_if(earlier),
         median_ms=F.percentile_approx(F.when(earlier, F.col("duration_ms")), 0.5),

@@ -59,6 +59,12 @@ class LinearScore:
         return F.expr(" + ".join([f"{self.intercept!r}D", *summands]))
 
 
+def size_traits() -> list[Column]:
+    """`size_power` and `size_known`, from `size_bytes`."""
+    power = F.log10(F.greatest(F.coalesce("size_bytes", F.lit(TYPICAL_SIZE)), F.lit(1)))
+    return [(F.round(power * SIZE_STEPS) / SIZE_STEPS).alias("size_power"), F.isnotnull("size_bytes").alias("size_known")]
+
+
 def copy_attempts(log: DataFrame, runs: DataFrame, configs: DataFrame, *columns: str) -> DataFrame:
     """Every attempted copy once, with the given log columns and what its run was asked to do.
 
@@ -74,15 +80,13 @@ def copy_attempts(log: DataFrame, runs: DataFrame, configs: DataFrame, *columns:
         "dest_cloud",
         F.coalesce("n_tasks", one_per_prefix).alias("n_tasks"),
     )
-    size_power = F.log10(F.greatest(F.coalesce("size_bytes", F.lit(TYPICAL_SIZE)), F.lit(1)))
     copies = log.where(attempted() & (F.col("action_type") == "copy")).select(
         "entry_id",
         "run_id",
         "status",
         "started_at",
         *columns,
-        (F.round(size_power * SIZE_STEPS) / SIZE_STEPS).alias("size_power"),
-        F.isnotnull("size_bytes").alias("size_known"),
+        *size_traits(),
         (F.col("attempt") > 1).alias("is_retry"),
         F.pmod(period_number("started_at", HOUR), F.lit(24)).alias("hour_of_day"),
     )

@@ -57,13 +57,54 @@ def missing_objects_by_rule(listings: DataFrame, rules: DataFrame) -> DataFrame:
 def sync_summary_by_rule(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """The counts of `sync_summary` for each rule, with zeros if neither bucket lists anything."""
     no_keys = usable_rules(rules).select("rule_id")
-    return _summarize(_compare_by_rule(listings, rules).unionByName(no_keys, allowMissingColumns=True), ["rule_id"])
+    keys = _compare_by_rule(listings, rules).unionByName(no_keys, allowMissingColumns=True)
+    return _summarize(keys, ["rule_id"])
+
+
+def objects_to_copy(listings: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each rule, every missing key once, with its largest listed `size_bytes`."""
+    return _compare_by_rule(listings, rules).where("n_dest = 0").select("rule_id", "object_key", "size_bytes")
+
+
+def stale_copies(listings: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each rule, the covered keys whose latest entries on the two sides have different digests.
+
+    A sync never refreshes these, and a migration that trusts keys would delete the origin's version.
+    """
+    entry, is_origin = F.struct("modified_at", "size_bytes", "content_md5"), F.col("is_origin")
+    sides = (
+        _entries_of_both_sides(listings, usable_rules(rules))
+        .where(covers("alphabet"))
+        .groupBy("rule_id", "object_key")
+        .agg(F.max(F.when(is_origin, entry)).alias("origin"), F.max(F.when(~is_origin, entry)).alias("dest"))
+    )
+    return sides.where("origin.content_md5 != dest.content_md5").selectExpr(
+        "rule_id",
+        "object_key",
+        "origin.content_md5 AS origin_md5",
+        "dest.content_md5 AS dest_md5",
+        "origin.modified_at > dest.modified_at AS origin_is_newer",
+    )
+
+
+def differing_prefixes(fingerprints: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each linked pair of buckets, the prefixes whose `prefix_fingerprints` differ, with both counts."""
+    is_origin = F.col("is_origin")
+    prefixes = (
+        _entries_of_both_sides(fingerprints, bucket_pairs(rules))
+        .groupBy(*PAIR, "key_prefix")
+        .agg(
+            sum_or_zero(F.when(is_origin, F.col("n_objects"))).alias("n_origin"),
+            sum_or_zero(F.when(~is_origin, F.col("n_objects"))).alias("n_dest"),
+            F.bit_xor("fingerprint").alias("difference"),
+        )
+    )
+    return prefixes.where("n_origin != n_dest OR difference != 0").drop("difference")
 
 
 def copy_batches(listings: DataFrame, rules: DataFrame, batch_bytes: int = GIBIBYTE) -> DataFrame:
     """Each rule's missing objects, cut in key order into ranges of about `batch_bytes`."""
-    missing = _compare_by_rule(listings, rules).where("n_dest = 0").select("rule_id", "object_key", "size_bytes")
-    totals = running_sum(missing, ["rule_id"], ["object_key"], "size_bytes", "bytes_so_far")
+    totals = running_sum(objects_to_copy(listings, rules), ["rule_id"], ["object_key"], "size_bytes", "bytes_so_far")
     batch_no = floor_div(F.col("bytes_so_far") - F.col("size_bytes"), batch_bytes)
     return totals.groupBy("rule_id", batch_no.alias("batch_no")).agg(
         F.min("object_key").alias("first_key"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketframe.sources.scratch import materialize
+
 ROWS_PER_BLOCK = 50_000
 
 
@@ -35,6 +37,7 @@ def split_by_group_size(rows: DataFrame, group: str, limit: int) -> tuple[DataFr
     large = rows.groupBy(group).count().where(F.col("count") > limit).select(group)
     if large.isEmpty():
         return rows, None
+    large = materialize(large, "large-groups")
     return lookup(rows, large, [group], "left_anti"), lookup(rows, large, [group], "left_semi")
 
 

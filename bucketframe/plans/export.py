@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def export_bucket(bucket: Bucket, folder: Bucket, options: JobOptions = JobOptio
     if run.counts["n_refused"]:
         run.record(COPY, listing.where(~accepted).withColumns({"status": F.lit(FAILED), "error_text": F.col("refusal")}))
     work = Work(listing.where(accepted), run.counts["n_accepted"], run.counts["accepted_bytes"])
-    run.apply(COPY, work, lambda entries, tasks: folder.copy_from(bucket, entries, tasks))
+    run.apply(COPY, work, partial(folder.copy_from, bucket))
     return run.finish(f"{COPY}_{OK}")
 
 

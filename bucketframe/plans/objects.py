@@ -6,6 +6,8 @@ recorded in the ledger and does not stop the others, so check the report's `n_fa
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def copy_objects(keys: DataFrame, origin: Bucket, dest: Bucket, options: JobOpti
     dest.check(write=not options.dry_run)
     run = Run("copy", options, origin, dest)
     work = _snapshot(run, origin.locate(_distinct(keys)))
-    run.apply(COPY, work, lambda entries, tasks: dest.copy_from(origin, entries, tasks))
+    run.apply(COPY, work, partial(dest.copy_from, origin))
     return run.finish(f"{COPY}_{OK}")
 
 

@@ -6,6 +6,7 @@ that snapshot, so an object that arrives during a run is neither copied nor dele
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -52,13 +53,13 @@ def sync_buckets(
     missing = Work(_entries(listing.where("missing"), "origin"), run.counts["n_missing"], run.counts["missing_bytes"])
     if verbose:
         run.snapshot("missing", missing.rows.drop("version"), n_reported=F.count("*"))
-    run.apply(COPY, missing, lambda entries, tasks: dest.copy_from(origin, entries, tasks))
+    run.apply(COPY, missing, partial(dest.copy_from, origin))
     run.raise_on_failures(COPIED)
 
     if delete and not options.dry_run:
         listed = Work(_entries(listing, "origin"), run.counts["n_origin"])
         confirmed = listed if verify == "key" else _confirm_contents(run, origin, dest, listing)
-        run.apply(DELETE, confirmed, lambda entries, tasks: origin.delete(entries, tasks, if_unchanged=True))
+        run.apply(DELETE, confirmed, partial(origin.delete, if_unchanged=True))
         run.raise_on_failures(COPIED)
     return run.finish(COPIED)
 
@@ -76,7 +77,7 @@ def migrate_live_bucket(
     for _ in range(max_passes):
         report = sync_buckets(origin, dest, options, delete=True, outdated=outdated)
         reports.append(report)
-        if not report.counts[COPIED] and report.counts["n_different"] == report.counts["n_origin"]:
+        if options.dry_run or report.counts["n_different"] == report.counts["n_origin"]:
             break
         matched = (F.col("status") == OK) | (F.col("error_text") == CHANGED_SINCE_LISTING)
         settled = report.ledger.where((F.col("action_type") == DELETE) & matched).select("object_key")
@@ -103,12 +104,12 @@ def mirror_bucket(origin: Bucket, dest: Bucket, options: JobOptions = JobOptions
         run.counts["n_missing"] + run.counts["n_different"],
         run.counts["missing_bytes"] + run.counts["different_bytes"],
     )
-    run.apply(COPY, to_copy, lambda entries, tasks: dest.copy_from(origin, entries, tasks))
+    run.apply(COPY, to_copy, partial(dest.copy_from, origin))
     run.raise_on_failures(COPIED)
 
     n_common = run.counts["n_origin"] - run.counts["n_missing"]
     extra = Work(_entries(listing.where("origin IS NULL"), "dest"), run.counts["n_dest"] - n_common)
-    run.apply(DELETE, extra, lambda entries, tasks: dest.delete(entries, tasks, if_unchanged=True))
+    run.apply(DELETE, extra, partial(dest.delete, if_unchanged=True))
     run.raise_on_failures(COPIED)
     return run.finish(COPIED)
 

@@ -1,7 +1,7 @@
 """Named reports and jobs over a folder of saved tables.
 
-Every public function in this package's modules takes `(spark, data_dir)` and returns a DataFrame.
-They never change the tables: a job that changes a bucket works on a clone in the shared folder.
+A query is a public function of this package that takes `(spark, data_dir)` and returns a DataFrame.
+None changes the tables: a job that changes a bucket works on a clone in the shared folder.
 Where plain SQL can state a result, `sql/NAME.sql` does, and the tests hold the query to it.
 """
 

@@ -19,7 +19,7 @@ from bucketframe.plans.fill import fill_bucket
 from bucketframe.plans.rehearsal import benchmark_store, rehearse_migration
 from bucketframe.plans.run import COPY, DELETE, PUT, JobFailed, JobOptions, JobStopped, Report, read_ledger, stop_after
 from bucketframe.plans.sync import sync_buckets
-from bucketframe.queries.transfers import clone_of, keys_in, keys_with, objects_left, saved_bucket, side_by_side
+from bucketframe.queries.saved_buckets import clone_of, keys_in, keys_with, objects_left, saved_bucket, side_by_side
 from bucketframe.sources.bucket import OK
 from bucketframe.sources.scratch import new_folder
 from bucketframe.sources.table_bucket import TableBucket

@@ -7,6 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bucketframe.models import copy_failure, copy_time, task_count
+from bucketframe.models.features import copy_attempts
+from bucketframe.models.sync_forecast import forecast_syncs
+from bucketframe.operators.diff import objects_to_copy
 from bucketframe.sources.tables import read_table
 
 # Models learn from the copies that started before this instant and are judged on the others.
@@ -30,5 +33,15 @@ def recommend_task_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_count.recommend_task_count(*_history(spark, data_dir))
 
 
+def sync_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each rule's outstanding copies will take and how many will fail, by models of all history."""
+    transfers, runs, configs = _history(spark, data_dir)
+    times = copy_time.CopyTimeModel.fit(copy_time.timed_copies(transfers, runs, configs))
+    failures = copy_failure.CopyFailureModel.fit(copy_attempts(transfers, runs, configs))
+    rules = read_table(spark, data_dir, "sync_rules")
+    to_copy = objects_to_copy(read_table(spark, data_dir, "listings"), rules)
+    return forecast_syncs(to_copy, rules, configs, times, failures)
+
+
 def _history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("transfer_log", "job_runs", "bucket_configs")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bucketframe.functions.objects import object_description
-from bucketframe.queries.transfers import clone_of
+from bucketframe.queries.saved_buckets import clone_of
 from bucketframe.sources.scratch import new_folder
 from bucketframe.sources.tables import read_table, stream_table, table_path
 from bucketframe.streaming.activity import BucketActivity

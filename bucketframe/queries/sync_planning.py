@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketframe.operators import diff, keyspace, propagation
+from bucketframe.operators import diff, inventory, keyspace, propagation
 from bucketframe.operators.rules import validate_rules
 from bucketframe.sources.scratch import new_folder, save_counting
 from bucketframe.sources.tables import read_table
@@ -40,6 +40,17 @@ def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.sync_summary_by_rule(*_listings_and_rules(spark, data_dir))
 
 
+def stale_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rule, the keys that both buckets list with different digests, which a sync leaves as they are."""
+    return diff.stale_copies(*_listings_and_rules(spark, data_dir))
+
+
+def differing_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefixes under which two synced buckets hold different keys, and so the only ones worth listing."""
+    listings, rules = _listings_and_rules(spark, data_dir)
+    return diff.differing_prefixes(inventory.prefix_fingerprints(listings), rules)
+
+
 def copy_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's outstanding copies as consecutive key ranges of about a gibibyte, to move in stages."""
     return diff.copy_batches(*_listings_and_rules(spark, data_dir))

@@ -12,50 +12,15 @@ from bucketframe.functions.styles import key_prefix
 from bucketframe.operators.inventory import style_coverage
 from bucketframe.plans import empty, export, fill, listing, objects, sync
 from bucketframe.plans.run import COPY, DELETE, PUT, JobOptions
-from bucketframe.sources.bucket import CONFLICT, FAILED, OK, Bucket
+from bucketframe.queries.saved_buckets import clone_of, keys_in, keys_with, objects_left, saved_bucket, side_by_side
+from bucketframe.sources.bucket import CONFLICT, FAILED, OK
 from bucketframe.sources.catalog import folder_bucket
 from bucketframe.sources.scratch import new_folder
-from bucketframe.sources.table_bucket import TableBucket
-from bucketframe.sources.tables import read_table, table_path
+from bucketframe.sources.tables import read_table
 
 SAVED_BUCKETS = ("origin_objects", "dest_objects", "test_objects")
 
 
-def saved_bucket(spark: SparkSession, data_dir: str, table: str) -> TableBucket:
-    """A saved table of objects as a read-only bucket."""
-    return TableBucket(spark, table_path(data_dir, table))
-
-
-def clone_of(spark: SparkSession, data_dir: str, table: str, max_object_bytes: int | None = None) -> TableBucket:
-    """A new bucket in the shared folder that starts with the objects of a saved table."""
-    return TableBucket.create(spark, new_folder(spark, table), table_path(data_dir, table), max_object_bytes)
-
-
-def keys_with(ledger: DataFrame, action: str, status: str, flag: str) -> DataFrame:
-    """The keys for which a ledger has that action and status, with the column `flag` set to true."""
-    entries = ledger.where((F.col("action_type") == action) & (F.col("status") == status))
-    return entries.select("object_key", F.lit(True).alias(flag))
-
-
-def keys_in(bucket: Bucket, flag: str) -> DataFrame:
-    """The keys that a bucket holds, with the column `flag` set to true."""
-    return bucket.list(style=None).select("object_key", F.lit(True).alias(flag))
-
-
-def side_by_side(*tables: DataFrame, how: str = "full") -> DataFrame:
-    """Tables with one row per key, joined on it."""
-    return reduce(lambda left, right: left.join(right, "object_key", how), tables)
-
-
-def objects_left(origin: Bucket, dest: Bucket) -> DataFrame:
-    """A description of every object of both buckets, with its `side`."""
-    origin_side, dest_side = (
-        bucket.scan(*object_description()).select(F.lit(side).alias("side"), "*")
-        for side, bucket in (("origin", origin), ("dest", dest))
-    )
-    return origin_side.union(dest_side)
-
-
 def _md5(name: str = "body_md5") -> Column:
     return F.md5("body").alias(name)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any, BinaryIO
 
 from bucketframe.sources.bucket import BucketError
@@ -10,7 +10,7 @@ from bucketframe.sources.endpoints import Endpoint
 from bucketframe.sources.store_bucket import Entry, NoSuchKey, Shard
 
 ENTRIES_PER_SHARD = 20_000
-NOT_FOUND, PRECONDITION_FAILED = 404, 412
+ACCEPTED, NOT_FOUND, PRECONDITION_FAILED = 202, 404, 412
 
 
 class AzureClient:
@@ -42,6 +42,9 @@ class AzureClient:
     def exists(self) -> bool:
         return self._container.exists()
 
+    def has(self, key: str) -> bool:
+        return self._container.get_blob_client(key).exists()
+
     def list(self, shard: Shard) -> Iterator[Entry | Shard]:
         """Azure cannot start a listing at a key, so a large shard is divided by its folders instead."""
         entries = []
@@ -77,6 +80,10 @@ class AzureClient:
             return _status(error) == NOT_FOUND
         return True
 
+    def delete_many(self, keys: Sequence[str]) -> set[str]:
+        responses = self._container.delete_blobs(*keys, raise_on_any_failure=False)
+        return {key for key, response in zip(keys, responses) if response.status_code in (ACCEPTED, NOT_FOUND)}
+
 
 class _Download:
     """The SDK's download as a closable stream."""

@@ -53,6 +53,10 @@ class Bucket(ABC):
     def locate(self, keys: DataFrame) -> DataFrame:
         """Entries for distinct keys that were not taken from a listing and may be absent."""
 
+    @abstractmethod
+    def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
+        """Those of the distinct keys that the bucket holds. For a few keys this beats a listing."""
+
     @abstractmethod
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
         """The objects of the entries. An absent or unreadable one has `error_text` and no body."""

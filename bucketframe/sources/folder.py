@@ -12,7 +12,7 @@ import io
 import json
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
 from pyarrow.fs import FileSelector, FileType
@@ -53,16 +53,18 @@ class FolderClient:
                     yield Entry(key, info.size, f"{info.mtime_ns}-{info.size}")
         yield from map(Shard, folders)
 
+    def has(self, key: str) -> bool:
+        return _can_be_path(key) and self._files.get_file_info(self._path_of(key)).type == FileType.File
+
     def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
-        path = self._path_of(key)
-        if self._files.get_file_info(path).type != FileType.File:
+        if not self.has(key):
             raise NoSuchKey(key)
         try:
             with self._files.open_input_file(self._metadata_path(key)) as source:
                 metadata = json.loads(source.read())
         except FileNotFoundError:
             metadata = {}
-        return self._files.open_input_file(path), metadata
+        return self._files.open_input_file(self._path_of(key)), metadata
 
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
         path, metadata_path = self._path_of(key), self._metadata_path(key)
@@ -76,8 +78,11 @@ class FolderClient:
     def delete(self, key: str, version: str | None) -> bool:
         raise PermissionError("files are never removed from a folder")
 
+    def delete_many(self, keys: Sequence[str]) -> set[str]:
+        return set()
+
     def _path_of(self, key: str) -> str:
-        if "\0" in key or {"", ".", ".."} & set(key.split("/")):
+        if not _can_be_path(key):
             raise ValueError("the key cannot be a path below the root")
         return f"{self._root}/{key}"
 
@@ -98,3 +103,7 @@ class FolderClient:
     def _publish(self, staged: str, path: str) -> None:
         self._files.create_dir(path.rpartition("/")[0])
         self._files.move(staged, path)
+
+
+def _can_be_path(key: str) -> bool:
+    return "\0" not in key and {"", ".", ".."}.isdisjoint(key.split("/"))

@@ -41,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at a path."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.isFile(hadoop_path)
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has written to the end."""
     filesystem, pattern = _resolve(spark, join(folder, "*", "_SUCCESS"))
@@ -62,7 +68,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     filesystem, hadoop_path = _resolve(spark, path)
     stream = filesystem.open(hadoop_path)
     try:
-        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
 

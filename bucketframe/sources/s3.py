@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from os.path import commonprefix
 from typing import Any, BinaryIO
 
@@ -53,13 +53,10 @@ class S3Client:
         return cls(sdk, bucket_name)
 
     def exists(self) -> bool:
-        try:
-            self._sdk.head_bucket(Bucket=self._bucket)
-        except self._sdk.exceptions.ClientError as error:
-            if _status(error) == NOT_FOUND:
-                return False
-            raise
-        return True
+        return self._answers(self._sdk.head_bucket)
+
+    def has(self, key: str) -> bool:
+        return self._answers(self._sdk.head_object, Key=key)
 
     def list(self, shard: Shard) -> Iterator[Entry | Shard]:
         position = {"StartAfter": shard.after} if shard.after else {}
@@ -103,6 +100,19 @@ class S3Client:
             return _status(error) == NOT_FOUND
         return True
 
+    def delete_many(self, keys: Sequence[str]) -> set[str]:
+        response = self._sdk.delete_objects(Bucket=self._bucket, Delete={"Objects": [{"Key": key} for key in keys]})
+        return {item["Key"] for item in response.get("Deleted", ())}.intersection(keys)
+
+    def _answers(self, head: Callable[..., Any], **request: str) -> bool:
+        try:
+            head(Bucket=self._bucket, **request)
+        except self._sdk.exceptions.ClientError as error:
+            if _status(error) == NOT_FOUND:
+                return False
+            raise
+        return True
+
 
 def split_rest(shard: Shard, listed: list[str]) -> list[Shard]:
     """Cut what remains of a shard, after the keys listed so far, into adjoining key ranges.

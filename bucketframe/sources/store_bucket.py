@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import io
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, suppress
 from functools import reduce
-from itertools import batched, repeat
+from itertools import batched, chain, islice, repeat
 from typing import Any, BinaryIO, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -41,12 +41,15 @@ from bucketframe.sources.scratch import materialize_counting
 CHUNK_BYTES = 2**20
 BYTES_PER_BATCH = 32 * 2**20
 ROWS_PER_BATCH = 10_000
-REQUESTS_PER_THREAD = 4
+REQUESTS_PER_THREAD = 2
+ENTRIES_AHEAD = 25_000
+KEYS_PER_DELETE = 256
 
 _LISTED_SCHEMA = "object_key string, size_bytes long, version string, prefix string, after string, until string"
 _DIGEST_SCHEMA = "object_key string, body_digest binary, user_metadata map<string,string>, error_text string"
 
 Row = dict[str, Any]
+Request = Callable[[Any, Any], Iterable[Row]]
 
 
 class Entry(NamedTuple):
@@ -78,6 +81,9 @@ class StoreClient(Protocol):
     def list(self, shard: Shard) -> Iterator[Entry | Shard]:
         """A shard's entries. What is too much for one task comes back as smaller shards."""
 
+    def has(self, key: str) -> bool:
+        """Whether there is an object under a key."""
+
     def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
         """An object's body as a stream, and its user metadata. Raises `NoSuchKey`."""
 
@@ -87,6 +93,9 @@ class StoreClient(Protocol):
     def delete(self, key: str, version: str | None) -> bool:
         """Delete an object unless a version is given and it has another; say if the key is gone."""
 
+    def delete_many(self, keys: Sequence[str]) -> set[str]:
+        """Delete up to `KEYS_PER_DELETE` objects in one request, and return the keys that are gone."""
+
 
 class StoreBucket(Bucket):
     """`connect` makes a client. It is sent to the executors and so must not hold a secret."""
@@ -132,8 +141,10 @@ class StoreBucket(Bucket):
             prefixes = self.spark.range(1).select(F.lit("").alias("prefix"))
         shards = prefixes.withColumns({bound: F.lit(None).cast("string") for bound in ("after", "until")})
 
-        def list_shard(client: StoreClient, shard: Row) -> list[Row]:
-            return [found._asdict() for found in client.list(Shard(**shard))]
+        def list_shard(client: StoreClient, shard: Row) -> Iterable[Row]:
+            found = (item._asdict() for item in client.list(Shard(**shard)))
+            # A thread reads ahead. What is left of a shard that cannot be split is streamed.
+            return chain(list(islice(found, ENTRIES_AHEAD)), found)
 
         passes = []
         while True:
@@ -148,6 +159,12 @@ class StoreBucket(Bucket):
         unknown = {"size_bytes": F.lit(None).cast("long"), "version": F.lit(None).cast("string")}
         return keys.select("object_key").withColumns(unknown)
 
+    def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
+        def if_held(client: StoreClient, entry: Row) -> list[Row]:
+            return [entry] if client.has(entry["object_key"]) else []
+
+        return self._run(_spread(keys, tasks), "object_key string", if_held)
+
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
         def read_object(client: StoreClient, entry: Row) -> Row:
             stream, metadata = client.open(entry["object_key"])
@@ -208,13 +225,25 @@ class StoreBucket(Bucket):
                 return {"status": OK}
             return {"status": CONFLICT, "error_text": CHANGED_SINCE_LISTING}
 
-        wanted = _spread(entries, tasks, "version") if if_unchanged else _spread(entries, tasks)
-        return self._per_object(wanted, OUTCOME_SCHEMA, delete_object)
+        delete_singly = _recording_errors(delete_object, self._redact)
+        if if_unchanged:
+            return self._run(_spread(entries, tasks, "version"), OUTCOME_SCHEMA, delete_singly)
+
+        def delete_together(client: StoreClient, group: Sequence[Row]) -> list[Row]:
+            """Keys that a bulk request does not settle are tried one by one, which gives each its own error."""
+            gone = set()
+            with suppress(Exception):
+                gone = client.delete_many([entry["object_key"] for entry in group])
+            others = (delete_singly(client, entry) for entry in group if entry["object_key"] not in gone)
+            return [{"object_key": key, "status": OK} for key in gone] + list(chain.from_iterable(others))
+
+        keys = _spread(entries, tasks)
+        return _run(keys, OUTCOME_SCHEMA, self._connect, delete_together, self._threads, KEYS_PER_DELETE)
 
     def _per_object(self, rows: DataFrame, schema: str, request: Callable[[StoreClient, Row], Row]) -> DataFrame:
         return self._run(rows, schema, _recording_errors(request, self._redact))
 
-    def _run(self, rows: DataFrame, schema: str, request: Callable[[StoreClient, Row], list[Row]]) -> DataFrame:
+    def _run(self, rows: DataFrame, schema: str, request: Request) -> DataFrame:
         return _run(rows, schema, self._connect, request, self._threads)
 
 
@@ -223,7 +252,7 @@ def _spread(entries: DataFrame, tasks: int, *columns: str) -> DataFrame:
     return entries.select("object_key", *columns).repartition(tasks, "object_key")
 
 
-def _recording_errors(request: Callable[[Any, Row], Row], redact: Callable[[str], str]) -> Callable[[Any, Row], list[Row]]:
+def _recording_errors(request: Callable[[Any, Row], Row], redact: Callable[[str], str]) -> Request:
     """Turn a request's failure into a row, so that one bad object does not stop the others."""
 
     def guarded(client: Any, row: Row) -> list[Row]:
@@ -239,20 +268,20 @@ def _recording_errors(request: Callable[[Any, Row], Row], redact: Callable[[str]
 
 
 def _run(
-    rows: DataFrame, schema: str, connect: Callable[[], Any], request: Callable[[Any, Row], list[Row]], threads: int
+    rows: DataFrame, schema: str, connect: Callable[[], Any], request: Request, threads: int, group_size: int = 0
 ) -> DataFrame:
-    """Make one request per row on the executors, with one client per task."""
+    """Make one request per row, or per group of rows, on the executors, with one client per task."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+        todo = chain.from_iterable(batch.to_pylist() for batch in batches)
         client = None
         with ThreadPoolExecutor(threads) as pool:
             run_all = pool.map if threads > 1 else map
-            for batch in batches:
+            for window in batched(batched(todo, group_size) if group_size else todo, threads * REQUESTS_PER_THREAD):
                 client = client or connect()
-                for window in batched(batch.to_pylist(), threads * REQUESTS_PER_THREAD):
-                    for found in run_all(request, repeat(client), window):
-                        yield from found
+                for found in run_all(request, repeat(client), window):
+                    yield from found
 
     return rows.mapInArrow(lambda batches: _in_batches(results(batches), arrow_schema), schema)
 

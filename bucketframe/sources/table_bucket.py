@@ -115,6 +115,9 @@ class TableBucket(Bucket):
     def locate(self, keys: DataFrame) -> DataFrame:
         return keys.select("object_key").join(self.list(style=None), "object_key", "left")
 
+    def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
+        return self.scan().join(keys, "object_key", "left_semi")
+
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
         # A group is what one task of a Parquet scan would read, so its size is bounded like a scan's.
         splits = (

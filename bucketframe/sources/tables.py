@@ -63,10 +63,12 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_MICRO_BATCH
 ) -> DataFrame:
     """The rows of a Parquet file, or of the files that arrive in a folder, as a stream."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # The file source insists on a folder unless it is given a pattern, so match the name by one.
-    pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    if paths.is_file(spark, path):
+        # The file source insists on a folder unless it is given a pattern, so match the name by one.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    # By default the source skips a file that turns up more than a week older than the newest one.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(path)
 
 
 def stream_table(

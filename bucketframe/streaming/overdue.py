@@ -14,6 +14,7 @@ from bucketframe.operators.rules import PAIR
 from bucketframe.operators.skew import lookup
 from bucketframe.sources import paths
 from bucketframe.sources.commit_log import MergedTable
+from bucketframe.sources.scratch import materialize_counting
 from bucketframe.streaming.runner import start_stream
 
 _ROUTE = [*PAIR, "object_key"]
@@ -66,16 +67,20 @@ class OverdueCopies:
         candidates = puts.withColumn("is_new", F.lit(True)).unionByName(
             waiting.select(*_PUT, F.lit(False).alias("is_new"))
         )
-        checked = lookup(candidates.withColumn("period", period), self._copies_around(), [*_ROUTE, "period"])
+        candidates, periods = materialize_counting(
+            candidates.withColumn("period", period), "waits", first=F.min("period"), last=F.max("period")
+        )
+        checked = lookup(candidates, self._copies_around(periods["first"], periods["last"]), [*_ROUTE, "period"])
         served = F.coalesce((F.col("last_at") >= at) | (F.col("next_at") <= at + self._allowance), F.lit(False))
         # New puts matter if they are unserved, and stored alerts if they are served.
         self._alerts.append(checked.withColumn("served", served).where("served != is_new"), batch_id)
 
-    def _copies_around(self) -> DataFrame:
+    def _copies_around(self, first_period: int, last_period: int) -> DataFrame:
         """Per key and period, the last copy in it and the first copy of the next period."""
         seen_from = F.expr("stack(2, period, last_at, NULL, period - 1, NULL, first_at)")
         return (
             self._copies.rows()
+            .where(F.col("period").between(first_period, last_period + 1))
             .select(*_ROUTE, seen_from.alias("period", "last_at", "next_at"))
             .groupBy(*_ROUTE, "period")
             .agg(F.max("last_at").alias("last_at"), F.min("next_at").alias("next_at"))

@@ -10,6 +10,7 @@ from bucketframe.functions.numbers import sum_or_zero
 from bucketframe.operators.history import attempted
 from bucketframe.sources import paths
 from bucketframe.sources.commit_log import MergedTable, greatest_per_key
+from bucketframe.sources.scratch import materialize_counting
 from bucketframe.streaming.runner import start_stream
 
 _ACTION = ["run_id", "action_type"]
@@ -47,12 +48,16 @@ class RunProgress:
 
     def _handle(self, attempts: DataFrame, batch_id: int) -> None:
         latest = attempts.groupBy(*_OBJECT).agg(F.max("state").alias("state"))
-        stored = self._states.rows(before=batch_id).join(latest, _OBJECT, "left_semi")
-        previous = stored.groupBy(*_OBJECT).agg(F.max("state").alias("previous"))
+        latest, runs = materialize_counting(latest, "latest-attempts", first=F.min("run_id"), last=F.max("run_id"))
+        # Runs come and go, so the range of ids lets the scan skip most of what is stored.
+        stored = self._states.rows(before=batch_id).where(F.col("run_id").between(runs["first"], runs["last"]))
+        previous = stored.join(latest, _OBJECT, "left_semi").groupBy(*_OBJECT).agg(F.max("state").alias("previous"))
         changed = latest.join(previous, _OBJECT, "left").where("previous IS NULL OR state > previous")
+
+        new, old = _share("state"), _share("previous")
         differences = self._states.append(changed, batch_id).select(
             *_ACTION,
-            *((new - old).alias(name) for (name, new), old in zip(_share("state").items(), _share("previous").values())),
+            *((new[total] - old[total]).alias(total) for total in new),
             F.col("state.started_at").alias("last_started_at"),
         )
         self._totals.append(_add_up(differences), batch_id)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bucketframe.functions.numbers import sum_or_zero
 from bucketframe.functions.styles import in_scope
 from bucketframe.operators.skew import lookup
 from bucketframe.plans.run import COPY, JobOptions, Run, Work, check_pair
+from bucketframe.plans.sync import COPIED
 from bucketframe.sources import paths
-from bucketframe.sources.bucket import OK, Bucket
+from bucketframe.sources.bucket import Bucket
 from bucketframe.sources.commit_log import MergedTable
 from bucketframe.sources.table_bucket import VERSION_TYPE, TableBucket, row_version
 from bucketframe.sources.tables import BYTES_PER_MICRO_BATCH, OBJECTS_SCHEMA, stream_parquet
@@ -24,6 +28,7 @@ class ContinuousSync:
     """Copies each arrival that the style covers and whose key the destination lacks.
 
     The stream carries only keys and the places of their rows; bodies go from file to destination.
+    The destination is asked about the keys of each batch and is never listed.
     What to copy is decided and stored before any copy is made. A batch that is replayed after a
     stop therefore repeats the same copies, instead of taking its own for objects that were there.
     """
@@ -35,7 +40,7 @@ class ContinuousSync:
         self._dest = dest
         self._folder = folder
         self._options = options
-        self._decisions = MergedTable(spark, paths.join(folder, "decisions"), _DECISIONS_SCHEMA)
+        self._decisions = MergedTable(spark, paths.join(folder, "decisions"), _DECISIONS_SCHEMA, _forget)
         self._ledger = MergedTable(spark, paths.join(folder, "ledger"), _LEDGER_SCHEMA)
 
     def start(self, every: str | None = None, bytes_per_batch: int = BYTES_PER_MICRO_BATCH) -> StreamingQuery:
@@ -55,26 +60,24 @@ class ContinuousSync:
 
     def _handle(self, arrivals: DataFrame, batch_id: int) -> None:
         run = Run("sync-batch", self._options, self._origin, self._dest)
-        decisions = self._decisions.append(self._decide(arrivals), batch_id)
+        arrivals = run.snapshot("arrivals", arrivals, n_arrivals=F.count("*"))
+        decisions = self._decisions.append(self._decide(arrivals, run.tasks_for(run.counts["n_arrivals"])), batch_id)
         to_copy = decisions.where("outcome = 'copied'").select("object_key", "size_bytes", "version")
-        n_objects, n_bytes = to_copy.agg(F.count("*"), F.sum("size_bytes")).first()
-        work = Work(to_copy, n_objects, n_bytes or 0)
-        run.apply(COPY, work, lambda entries, tasks: self._dest.copy_from(self._origin, entries, tasks))
-        run.raise_on_failures(f"{COPY}_{OK}")
+        n_objects, n_bytes = to_copy.agg(F.count("*"), sum_or_zero("size_bytes")).first()
+        run.apply(COPY, Work(to_copy, n_objects, n_bytes), partial(self._dest.copy_from, self._origin))
+        run.raise_on_failures(COPIED)
         self._ledger.append(decisions, batch_id)
 
-    def _decide(self, arrivals: DataFrame) -> DataFrame:
+    def _decide(self, arrivals: DataFrame, tasks: int) -> DataFrame:
         """Of several arrivals under one new key, the first is copied and the others find it present."""
-        style = self._options.style
-        first_of_new_keys = (
-            arrivals.where(in_scope(style))
-            .groupBy("object_key")
-            .agg(F.min("version").alias("first"))
-            .join(self._dest.list(style, self._options.tasks), "object_key", "left_anti")
-        )
-        outcome = (
-            F.when(~in_scope(style), "out_of_scope")
-            .when(F.col("version") == F.col("first"), "copied")
-            .otherwise("present")
-        )
-        return lookup(arrivals, first_of_new_keys, ["object_key"]).withColumn("outcome", outcome)
+        covered = in_scope(self._options.style)
+        firsts = arrivals.where(covered).groupBy("object_key").agg(F.min("version").alias("first"))
+        new_keys = firsts.join(self._dest.holding(firsts.select("object_key"), tasks), "object_key", "left_anti")
+        is_first = F.col("version") == F.col("first")
+        outcome = F.when(~covered, "out_of_scope").when(is_first, "copied").otherwise("present")
+        return lookup(arrivals, new_keys, ["object_key"]).withColumn("outcome", outcome)
+
+
+def _forget(decisions: DataFrame) -> DataFrame:
+    """Only the batch in progress can be replayed, so earlier decisions need not be carried along."""
+    return decisions.limit(0)

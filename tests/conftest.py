@@ -1,8 +1,9 @@
-"""One Spark session for all tests, and the folders of saved tables that some of them read."""
+"""One Spark session for all tests, which tries a failed task once more, and folders of saved tables."""
 
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,8 +14,8 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
+    builder = (
+        SparkSession.builder.master("local[*, 2]")
         .appName("bucketframe-tests")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
@@ -24,8 +25,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and off the hour, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
     )
+    # Workers that start elsewhere cannot import the package, just like those of a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -99,7 +99,7 @@ def _found(shelf: Shelf, key: str, etag: str | None = None) -> tuple[bytes, dict
 
 
 class StandInS3:
-    """Like some grids, it ignores the condition on a delete."""
+    """Like some grids, it ignores the condition on a delete. Bulk deletes are XML and cannot carry NUL."""
 
     exceptions = SimpleNamespace(ClientError=HttpError)
 
@@ -130,6 +130,13 @@ class StandInS3:
     def delete_object(self, Bucket, Key, IfMatch=None):
         self._shelf.delete(Key)
 
+    def delete_objects(self, Bucket, Delete):
+        if any("\0" in item["Key"] for item in Delete["Objects"]):
+            raise HttpError(400)
+        for item in Delete["Objects"]:
+            self._shelf.delete(item["Key"])
+        return {"Deleted": Delete["Objects"]}
+
 
 class StandInContainer:
     def __init__(self, shelf: Shelf, page_size: int = 5000):
@@ -166,6 +173,15 @@ class StandInContainer:
         _found(self._shelf, blob, etag if match_condition == IF_NOT_MODIFIED else None)
         self._shelf.delete(blob)
 
+    def delete_blobs(self, *blobs, raise_on_any_failure):
+        for blob in blobs:
+            status = 202 if self._shelf.get(blob) else 404
+            self._shelf.delete(blob)
+            yield SimpleNamespace(status_code=status)
+
+    def get_blob_client(self, blob):
+        return SimpleNamespace(exists=lambda: self._shelf.get(blob) is not None)
+
 
 def shelf_path(folder: str, bucket_name: str) -> str:
     return os.path.join(folder, f"{bucket_name.encode().hex()}.sqlite")

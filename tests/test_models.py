@@ -13,7 +13,7 @@ from bucketframe.models import copy_failure, copy_time
 from bucketframe.models.task_count import recommend_task_count
 from bucketframe.queries import expand_sql, forecasts
 from bucketframe.sources.tables import read_table
-from tests.support import assert_same_rows, at, rows_of, run_sql, table
+from tests.support import assert_same_rows, at, rows_of, run_sql, table, write_tables
 
 CUTOFF = forecasts.HELD_OUT_FROM
 
@@ -79,6 +79,30 @@ def test_models_of_no_entries_are_empty(spark, empty_dir):
         assert query(spark, empty_dir).isEmpty()
 
 
+def test_forecast_recovers_a_known_cost_and_failure_rate(spark, tmp_path):
+    """Every copy takes 50 ms and a millisecond per 10 kB, and one attempt in five fails."""
+    random = Random(6)
+    sizes = [int(10 ** random.uniform(3, 9)) for _ in range(4000)]
+    log = [
+        (number, 1, "k", "copy", "ok" if number % 5 else "failed", 1, size, None, at(number * 60), 50 + size // 10_000)
+        for number, size in enumerate(sizes)
+    ]
+    tables = write_tables(
+        tmp_path,
+        transfer_log=log,
+        job_runs=[(1, "sync", "a", "b", None, None, None, 256, at(0))],
+        listings=[("a", f"key{number}", size) for number, size in enumerate(sizes[:1000])] + [("b", "key0")],
+        sync_rules=[(7, "a", "b"), (8, "b", "a")],
+        bucket_configs=[("a", "grid"), ("b", "s3")],
+    )
+    (forecast,) = forecasts.sync_forecast(spark, tables).collect()
+
+    assert (forecast.rule_id, forecast.n_objects, forecast.total_bytes) == (7, 999, sum(sizes[1:1000]))
+    assert forecast.request_seconds == pytest.approx(sum(0.05 + size / 1e7 for size in sizes[1:1000]), rel=0.05)
+    assert forecast.run_seconds == pytest.approx(max(sizes[1:1000]) / 1e7, rel=0.1)
+    assert forecast.expected_failures == pytest.approx(200, rel=0.15)
+
+
 def test_recommended_task_count_is_the_fastest_that_does_not_overload(spark):
     """More tasks are always faster. The grid starts to fail at 1,000; S3 only ever denies some keys."""
     random, runs, log = Random(3), [], []

@@ -1,5 +1,6 @@
 """Addresses, endpoints and the provider clients. Every account name and secret here is made up."""
 
+import os
 import pickle
 import sys
 from functools import partial
@@ -9,9 +10,13 @@ from unittest.mock import MagicMock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
+from bucketframe.plans.empty import empty_bucket
 from bucketframe.plans.objects import write_objects
+from bucketframe.plans.run import JobOptions
 from bucketframe.plans.saved_syncs import run_saved_syncs
+from bucketframe.plans.sync import sync_buckets
 from bucketframe.sources.azure import AzureClient
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.catalog import open_bucket
@@ -19,7 +24,7 @@ from bucketframe.sources.endpoints import Endpoint
 from bucketframe.sources.folder import FolderClient
 from bucketframe.sources.s3 import S3Client, split_rest
 from bucketframe.sources.store_bucket import Entry, Shard, StoreBucket
-from tests.buckets import object_rows, plain
+from tests.buckets import contents_of, ledger_of, make_bucket, object_rows, plain
 from tests.stand_ins import IF_NOT_MODIFIED, Shelf, StandInContainer, StandInS3, shelf_path, stand_in_bucket
 from tests.support import assert_same_rows, table
 
@@ -145,8 +150,6 @@ def test_a_missing_sdk_is_named(spark, monkeypatch):
 def test_errors_reach_the_ledger_with_the_secret_masked(spark):
     class RefusingClient:
         def __init__(self):
-            import os
-
             os.environ["MADE_UP_KEY"] = SECRET
 
         def exists(self):
@@ -162,6 +165,33 @@ def test_errors_reach_the_ledger_with_the_secret_masked(spark):
     assert_same_rows(report.ledger.select("status", "error_text"), [("failed", "PermissionError: signature of *** does not match")])
 
 
+def test_a_worker_that_dies_amid_its_copies_is_run_again(spark, tmp_path):
+    shelf = Shelf(str(tmp_path / "dest.sqlite")).create()
+    objects = plain(**{f"key{number}": bytes([number]) for number in range(40)})
+
+    class DyingClient(S3Client):
+        def put(self, key, body, metadata):
+            super().put(key, body, metadata)
+            if key == "key7" and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+    def connect():
+        return DyingClient(StandInS3(Shelf(str(tmp_path / "dest.sqlite"))), "dest")
+
+    origin, dest = make_bucket(spark, tmp_path, "azure", objects), StoreBucket(spark, "s3://dest", connect, threads=1)
+    report = sync_buckets(origin, dest, JobOptions(style=None, tasks=2), delete=True)
+
+    assert ledger_of(report.ledger) == {(key, action, "ok") for key in objects for action in ("copy", "delete")}
+    assert (report.counts["copy_ok"], shelf.contents(), contents_of(origin)) == (40, objects, {})
+
+
+def test_keys_that_a_bulk_delete_refuses_are_deleted_singly(spark, tmp_path):
+    bucket = make_bucket(spark, tmp_path, "s3", {"ab\0": (b"", {}), "cd": (b"", {})})
+    report = empty_bucket(bucket)
+
+    assert (ledger_of(report.ledger), contents_of(bucket)) == ({("ab\0", "delete", "ok"), ("cd", "delete", "ok")}, {})
+
+
 def test_saved_syncs_that_share_a_bucket_run_in_order(spark, tmp_path):
     stocked = {"a": plain(k1=b"a", k2=b"a"), "b": plain(k2=b"b"), "c": {}}
     shelves = {name: Shelf(shelf_path(str(tmp_path), name)).create() for name in stocked}
