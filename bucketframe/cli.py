@@ -108,7 +108,8 @@ def _print_report(*reports: Report) -> int:
 
 def _list(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Save a bucket's listing as a manifest."""
-    return _print_report(list_bucket(open_bucket(spark, arguments.bucket), _options(arguments), summary=arguments.summary))
+    bucket = open_bucket(spark, arguments.bucket)
+    return _print_report(list_bucket(bucket, _options(arguments), summary=arguments.summary))
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:

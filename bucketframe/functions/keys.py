@@ -13,7 +13,7 @@ from bucketframe.functions.styles import ALPHABETS, DEFAULT_STYLE, PREFIX_LENGTH
 MAX_SEGMENT_BYTES = 255
 MAX_PATH_BYTES = 1024
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def skip_reason(key: Column | str) -> Column:

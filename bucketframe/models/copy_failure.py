@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
-from math import log as ln
+from math import log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,9 +20,7 @@ from bucketframe.models.features import (
     copy_attempts,
     provider_terms,
 )
-from bucketframe.sources.scratch import materialize_counting
-
-log = logging.getLogger(__name__)
+from bucketframe.sources.scratch import materialize_counting, report_findings
 
 # The penalty weighs as much as this many examples, so it matters only while history is short.
 PRIOR_EXAMPLES = 5
@@ -47,7 +44,7 @@ class CopyFailureModel:
         )
         n_failed, n_ok = totals["n_failed"], totals["n_all"] - totals["n_failed"]
         if not n_failed or not n_ok:
-            return cls(LinearScore(ln((n_failed + 1) / (n_ok + 1)), {}))
+            return cls(LinearScore(log((n_failed + 1) / (n_ok + 1)), {}))
         learner = LogisticRegression(regParam=PRIOR_EXAMPLES / totals["n_all"], maxIter=MAX_ITERATIONS, tol=1e-4)
         return cls(LinearScore.fit(learner, cells, _TERMS, _failed()))
 
@@ -79,5 +76,5 @@ def backtest(transfers: DataFrame, runs: DataFrame, configs: DataFrame, cutoff:
     if 0 < quality["n_failed"] < quality["n_held_out"]:
         labelled = risks.withColumn("label", F.col("failed").cast("double"))
         quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
-    log.info("copy failure: area under ROC %(area_under_roc)s (%(n_held_out)d held out, %(n_failed)d failed)", quality)
+    report_findings(transfers.sparkSession, "copy-failure-quality", quality)
     return risks, quality

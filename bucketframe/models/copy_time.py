@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import product
-from math import log as ln
+from math import log
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketframe.models.features import RUN_TERMS, SIZE_TERMS, TRAITS, LinearScore, copy_attempts, provider_terms
-from bucketframe.sources.scratch import materialize_counting
-
-log = logging.getLogger(__name__)
+from bucketframe.sources.scratch import materialize_counting, report_findings
 
 RIDGE = 1e-3
 DEFAULT_MS = 1000
@@ -38,12 +35,12 @@ class CopyTimeModel:
         cells = copies.groupBy(*TRAITS).agg(F.count("*").alias("weight"), F.avg(F.log("duration_ms")).alias("log_ms"))
         cells, totals = materialize_counting(cells, "copy-time-cells", n_cells=F.count("*"))
         if not totals["n_cells"]:
-            return cls(LinearScore(ln(DEFAULT_MS), {}))
+            return cls(LinearScore(log(DEFAULT_MS), {}))
         return cls(LinearScore.fit(LinearRegression(solver="normal", regParam=RIDGE), cells, _TERMS, F.col("log_ms")))
 
     def predict(self, copies: DataFrame) -> DataFrame:
         """Add `predicted_ms`, which is between a millisecond and a year whatever the size."""
-        bounded = F.least(F.greatest(self.log_ms.column(), F.lit(0.0)), F.lit(ln(LONGEST_MS)))
+        bounded = F.least(F.greatest(self.log_ms.column(), F.lit(0.0)), F.lit(log(LONGEST_MS)))
         return copies.withColumn("predicted_ms", F.exp(bounded))
 
 
@@ -76,9 +73,5 @@ def backtest(transfers: DataFrame, runs: DataFrame, configs: DataFrame, cutoff:
         baseline_error=F.avg(F.abs(F.log(F.lit(max(history["median_ms"], 1))) - actual)),
     )
     quality["n_training"] = history["n_training"]
-    log.info(
-        "copy time: log error %(error).3f against %(baseline_error).3f for the median "
-        "(%(n_training)d copies learned, %(n_held_out)d held out)",
-        quality,
-    )
+    report_findings(transfers.sparkSession, "copy-time-quality", quality)
     return predictions, quality

@@ -62,7 +62,9 @@ class LinearScore:
 def size_traits() -> list[Column]:
     """`size_power` and `size_known`, from `size_bytes`."""
     power = F.log10(F.greatest(F.coalesce("size_bytes", F.lit(TYPICAL_SIZE)), F.lit(1)))
-    return [(F.round(power * SIZE_STEPS) / SIZE_STEPS).alias("size_power"), F.isnotnull("size_bytes").alias("size_known")]
+    return [
+        (F.round(power * SIZE_STEPS) / SIZE_STEPS).alias("size_power"), F.isnotnull("size_bytes").alias("size_known")
+    ]
 
 
 def copy_attempts(log: DataFrame, runs: DataFrame, configs: DataFrame, *columns: str) -> DataFrame:

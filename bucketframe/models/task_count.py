@@ -89,7 +89,8 @@ def _evidence(log: DataFrame, runs: DataFrame, configs: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("n_attempts", "n_copied", "n_errors", "usual_errors")))
     )
     seconds = (F.unix_micros("ended_at") - F.unix_micros("launched_at")) / SECOND
-    timed = per_run.join(runs.select("run_id", seconds.alias("seconds")), "run_id").where("seconds > 0 AND n_copied > 0")
+    durations = runs.select("run_id", seconds.alias("seconds"))
+    timed = per_run.join(durations, "run_id").where("seconds > 0 AND n_copied > 0")
     return timed.groupBy(*_CHOICE).agg(
         F.count("*").alias("n_runs"),
         F.sum(F.log(F.col("n_copied") / F.col("seconds"))).alias("log_speed_sum"),

@@ -118,7 +118,9 @@ def request_latency(log: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         with_target(requests, runs)
         .groupBy("target_bucket", "action_type")
-        .agg(F.count("*").alias("n_requests"), *(quantiles[at].alias(name) for at, name in enumerate(LATENCY_QUANTILES)))
+        .agg(
+            F.count("*").alias("n_requests"), *(quantiles[at].alias(name) for at, name in enumerate(LATENCY_QUANTILES))
+        )
     )
 
 

@@ -25,7 +25,7 @@ def page_entries(pages: DataFrame) -> DataFrame:
     `problem` is null for a usable entry. Otherwise it says why the row is unusable, and `raw_text`
     holds the entry or payload.
     """
-    entries = F.when(F.col("http_status") == HTTP_OK, _entries_array(F.col("payload")))
+    entries = _entries_array(F.when(F.col("http_status") == HTTP_OK, F.col("payload")))
     parsed = pages.withColumn("entries", entries).withColumn("unreadable", F.isnull("entries"))
     # Payloads are dropped before the explode unless they are to be reported.
     exploded = parsed.select(

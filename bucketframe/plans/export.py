@@ -32,7 +32,8 @@ def export_bucket(bucket: Bucket, folder: Bucket, options: JobOptions = JobOptio
         accepted_bytes=F.sum(F.when(accepted, F.col("size_bytes"))),
     )
     if run.counts["n_refused"]:
-        run.record(COPY, listing.where(~accepted).withColumns({"status": F.lit(FAILED), "error_text": F.col("refusal")}))
+        refused = listing.where(~accepted).withColumnRenamed("refusal", "error_text")
+        run.record(COPY, refused.withColumn("status", F.lit(FAILED)))
     work = Work(listing.where(accepted), run.counts["n_accepted"], run.counts["accepted_bytes"])
     run.apply(COPY, work, partial(folder.copy_from, bucket))
     return run.finish(f"{COPY}_{OK}")

@@ -46,7 +46,8 @@ def rehearse_migration(
 def _take_stock(origin: Bucket, dest: Bucket) -> tuple[int, int, int, int]:
     copies = dest.scan(is_intact("body").alias("valid"), body_length().alias("n_bytes"))
     both = copies.unionByName(origin.list(style=None).select("object_key"), allowMissingColumns=True)
-    return both.agg(F.count_if(F.isnull("valid")), F.count("valid"), F.count_if("valid"), sum_or_zero("n_bytes")).first()
+    n_origin, n_dest = F.count_if(F.isnull("valid")), F.count("valid")
+    return both.agg(n_origin, n_dest, F.count_if("valid"), sum_or_zero("n_bytes")).first()
 
 
 def benchmark_store(

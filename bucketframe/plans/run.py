@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 
@@ -89,7 +89,7 @@ class Report:
     @property
     def n_failed(self) -> int:
         """How many operations failed."""
-        return sum(self.counts[f"{action}_{FAILED}"] for action in (COPY, PUT, DELETE))
+        return _n_failed(self.counts)
 
     def __str__(self) -> str:
         counts = ", ".join(f"{name}={count}" for name, count in self.counts.items())
@@ -131,6 +131,10 @@ class Work:
     n_bytes: int = 0
 
 
+def _n_failed(counts: Counter[str]) -> int:
+    return sum(counts[f"{action}_{FAILED}"] for action in (COPY, PUT, DELETE))
+
+
 def check_pair(origin: Bucket, dest: Bucket) -> None:
     """Refuse buckets that are equal or nested, where a delete could remove the only copy."""
     if paths.overlap(origin.location, dest.location):
@@ -191,7 +195,8 @@ class Run:
         self._n_parts += 1
         entries = conform(outcomes.withColumn("action_type", F.lit(action)), LEDGER_SCHEMA)
         statuses = {f"{action}_{name}": F.count_if(F.col("status") == name) for name in (OK, FAILED, PLANNED, CONFLICT)}
-        _, totals = save_counting(entries, paths.join(self.folder, "ledger", f"{self._n_parts:06d}-{action}"), **statuses)
+        part = paths.join(self.folder, "ledger", f"{self._n_parts:06d}-{action}")
+        _, totals = save_counting(entries, part, **statuses)
         self.counts.update(+Counter(totals))
 
     def tasks_for(self, n_objects: float, n_bytes: float = 0) -> int:
@@ -202,7 +207,7 @@ class Run:
 
     def raise_on_failures(self, measure: str) -> None:
         """Report the run as failed and end it, if any operation has failed so far."""
-        if any(name.endswith(FAILED) for name in self.counts):
+        if _n_failed(self.counts):
             raise JobFailed(self.finish(measure))
 
     def finish(self, measure: str) -> Report:
@@ -211,24 +216,21 @@ class Run:
         ledger = read_ledger(self.spark, self.folder)
         throughput = int(self.counts[measure] / seconds)
         report = Report(self.job, self.folder, self.counts, seconds, throughput, ledger, self.tables)
-        summary = {"job": self.job, "succeeded": not report.n_failed, "counts": self.counts, "seconds": seconds}
-        paths.write_json(
-            self.spark, paths.join(self.folder, "report.json"), summary | {"objects_per_sec": report.objects_per_sec}
-        )
+        figures = {"counts": self.counts, "seconds": seconds, "objects_per_sec": throughput}
+        summary = {"job": self.job, "succeeded": not report.n_failed, **figures}
+        paths.write_json(self.spark, paths.join(self.folder, "report.json"), summary)
         log.log(logging.ERROR if report.n_failed else logging.INFO, "%s", report)
         return report
 
-    def _waves(self, action: str, rows: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+    def _waves(self, action: str, rows: DataFrame, n_waves: int) -> list[DataFrame]:
         if n_waves <= 1:
-            yield from [rows] * n_waves
-            return
+            return [rows] if n_waves else []
         # Waves are dealt whole runs of neighbouring rows, so no part of a table is read by many.
         order = "version" if "version" in rows.columns else "object_key"
         runs = rows.repartitionByRange(n_waves * shuffle_width(self.spark), order, "object_key")
         dealt = runs.withColumn("wave", F.spark_partition_id() % n_waves)
         stored = save(dealt, new_folder(self.spark, f"{action}-waves", self.folder), "wave")
-        for wave in range(n_waves):
-            yield stored.where(F.col("wave") == wave).drop("wave")
+        return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves)]
 
     def _notify(self, progress: Progress) -> None:
         log.debug("%s: finished %s, wave %d of %d", self.job, progress.step, progress.wave, progress.n_waves)

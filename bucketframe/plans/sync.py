@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bucketframe.plans.run import COPY, DELETE, JobOptions, Report, Run, Work, check_pair
+from bucketframe.plans.run import COPY, DELETE, JobOptions, Report, Run, Work, check_pair, read_ledger
 from bucketframe.sources.bucket import CHANGED_SINCE_LISTING, CONFLICT, FAILED, OK, Bucket
 from bucketframe.sources.scratch import materialize
 
@@ -57,8 +57,7 @@ def sync_buckets(
     run.raise_on_failures(COPIED)
 
     if delete and not options.dry_run:
-        listed = Work(_entries(listing, "origin"), run.counts["n_origin"])
-        confirmed = listed if verify == "key" else _confirm_contents(run, origin, dest, listing)
+        confirmed = _confirmed_entries(run, origin, dest, listing, verify)
         run.apply(DELETE, confirmed, partial(origin.delete, if_unchanged=True))
         run.raise_on_failures(COPIED)
     return run.finish(COPIED)
@@ -172,8 +171,13 @@ def _compare(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, digests
     )
 
 
-def _confirm_contents(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame) -> Work:
-    """The origin entries whose bytes the destination holds. The others go to the ledger."""
+def _confirmed_entries(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, verify: str) -> Work:
+    """The origin entries that are safe to delete: copied by this run's ledger, or found at the destination."""
+    copies = read_ledger(run.spark, run.folder).where((F.col("action_type") == COPY) & (F.col("status") == OK))
+    copied = _entries(listing.where("missing"), "origin").join(copies, "object_key", "left_semi")
+    if verify == "key":
+        return Work(copied.unionByName(_entries(listing.where("NOT missing"), "origin")), run.counts["n_origin"])
+
     compared = _compare(run, origin, dest, listing, ["body_digest"])
     if run.counts["n_different"]:
         kept = compared.where("different").select(
@@ -182,6 +186,5 @@ def _confirm_contents(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame
             F.coalesce("error_text", F.lit(CONTENTS_DIFFER)).alias("error_text"),
         )
         run.record(DELETE, kept)
-    same = compared.where("NOT different").select("object_key", "size_bytes", "version")
-    copied = _entries(listing.where("missing"), "origin")
+    same = compared.where("NOT different").select(*copied.columns)
     return Work(copied.unionByName(same), run.counts["n_origin"] - run.counts["n_different"])

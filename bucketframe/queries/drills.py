@@ -113,7 +113,9 @@ def _reopened(bucket: TableBucket) -> TableBucket:
     return TableBucket(bucket.spark, bucket.location)
 
 
-def _stop_halfway(spark: SparkSession, job: Callable[[JobOptions], Report], action: str, style: str = "all") -> DataFrame:
+def _stop_halfway(
+    spark: SparkSession, job: Callable[[JobOptions], Report], action: str, style: str = "all"
+) -> DataFrame:
     """Run a job in two waves, stop it after the first wave of an action, and return its ledger."""
     try:
         return job(JobOptions(style, waves=2, on_progress=stop_after(action))).ledger

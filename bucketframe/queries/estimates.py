@@ -33,7 +33,9 @@ def approx_missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail request times per bucket and action."""
-    return estimates.request_latency(read_table(spark, data_dir, "transfer_log"), read_table(spark, data_dir, "job_runs"))
+    return estimates.request_latency(
+        read_table(spark, data_dir, "transfer_log"), read_table(spark, data_dir, "job_runs")
+    )
 
 
 def approx_hot_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:

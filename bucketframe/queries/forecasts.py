@@ -17,13 +17,13 @@ HELD_OUT_FROM = datetime(2025, 3, 11, tzinfo=UTC)
 
 
 def copy_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actual and the predicted duration of every held-out copy. The error is logged."""
+    """The actual and the predicted duration of every held-out copy. The error is reported."""
     predictions, _ = copy_time.backtest(*_history(spark, data_dir), HELD_OUT_FROM)
     return predictions
 
 
 def copy_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome and the predicted risk of every held-out copy attempt. The quality is logged."""
+    """The outcome and the predicted risk of every held-out copy attempt. The quality is reported."""
     risks, _ = copy_failure.backtest(*_history(spark, data_dir), HELD_OUT_FROM)
     return risks
 

@@ -27,7 +27,9 @@ def out_of_scope_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, objects and bytes of every bucket that is listed or configured."""
-    return inventory.count_objects(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "bucket_configs"))
+    return inventory.count_objects(
+        read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "bucket_configs")
+    )
 
 
 def prefix_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from bucketframe.functions.objects import body_length
 from bucketframe.functions.payloads import CHECKSUM_BYTES, stored_checksum
 from bucketframe.operators import fill
 from bucketframe.operators.listings import distinct_keys
-from bucketframe.sources.scratch import materialize, new_folder, save_counting
+from bucketframe.sources.scratch import materialize, new_folder, report_findings, save_counting
 from bucketframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,12 +42,18 @@ def generate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test bodies for the origin's keys and sizes, to rehearse a transfer without the real content."""
+    """Test bodies for the origin's keys and sizes, to rehearse a transfer without the real content.
+
+    Sizes that leave no room for a checksum are rejected, and their number is reported.
+    """
     sizes = read_table(spark, data_dir, "origin_objects").select("object_key", "size_bytes")
     n_rejected = sizes.where(F.col("size_bytes") < CHECKSUM_BYTES).count()
-    log.info("rejected %d sizes that leave no room for a checksum", n_rejected)
+    report_findings(spark, "payload-sizes", {"n_rejected": n_rejected})
     return fill.generate_payloads(sizes).select(
-        "object_key", body_length().alias("n_bytes"), F.md5("body").alias("body_md5"), stored_checksum("body").alias("crc")
+        "object_key",
+        body_length().alias("n_bytes"),
+        F.md5("body").alias("body_md5"),
+        stored_checksum("body").alias("crc"),
     )
 
 

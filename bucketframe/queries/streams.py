@@ -58,5 +58,6 @@ def stream_overdue_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of three or more failed requests against a bucket, each within a minute of the last."""
     bursts = FailureBursts(spark, new_folder(spark, "failure-bursts"))
-    bursts.start(stream_table(spark, data_dir, "transfer_log"), read_table(spark, data_dir, "job_runs")).awaitTermination()
+    log, runs = stream_table(spark, data_dir, "transfer_log"), read_table(spark, data_dir, "job_runs")
+    bursts.start(log, runs).awaitTermination()
     return bursts.bursts()

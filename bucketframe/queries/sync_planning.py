@@ -20,7 +20,9 @@ def validate_sync_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = validate_rules(read_table(spark, data_dir, "sync_rules"), read_table(spark, data_dir, "bucket_configs"))
     folder = new_folder(spark, "checked-rules")
     verdict = F.when(F.isnull("problem"), "runnable").otherwise("refused")
-    stored, totals = save_counting(rules.withColumn("verdict", verdict), folder, "verdict", n_refused=F.count("problem"))
+    stored, totals = save_counting(
+        rules.withColumn("verdict", verdict), folder, "verdict", n_refused=F.count("problem")
+    )
     log.info("refused %d sync rules; see %s", totals["n_refused"], folder)
     return stored.select("rule_id", "problem", "side")
 

@@ -1,8 +1,8 @@
 """Client for a plain folder tree that all executors share, with one file per key.
 
 Spark's own file source cannot serve here: it skips empty files and names that start with `_` or
-`.`. User metadata and unfinished files are kept beside the root, outside the key space. Files are
-never removed, so a folder can be filled, exported to or copied from, but not emptied or migrated.
+`.`. User metadata and unfinished files are kept beside the root, outside the key space. A file is
+never removed or replaced, so a folder can be filled, exported to and copied from, but not emptied.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from typing import BinaryIO
 from pyarrow.fs import FileSelector, FileType
 
 from bucketframe.sources import paths
-from bucketframe.sources.store_bucket import CHUNK_BYTES, Entry, NoSuchKey, Shard
+from bucketframe.sources.store_bucket import CHUNK_BYTES, Entry, NoSuchKey, Shard, digest_stream
 
 SIDECAR_SUFFIX = ".sidecar"
 ENTRIES_PER_SHARD = 10_000
@@ -67,13 +67,20 @@ class FolderClient:
         return self._files.open_input_file(self._path_of(key)), metadata
 
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
-        path, metadata_path = self._path_of(key), self._metadata_path(key)
-        staged_body, encoded = self._stage(body), io.BytesIO(json.dumps(metadata).encode())
-        if self._files.get_file_info(metadata_path).type == FileType.File:
-            self._publish(self._stage(encoded), metadata_path)
-        elif metadata:
-            self._write(encoded, metadata_path)
-        self._publish(staged_body, path)
+        path = self._path_of(key)
+        if self.has(key):
+            # A repeated task finds its own files.
+            held, held_metadata = self.open(key)
+            with held:
+                if (digest_stream(held), held_metadata) != (digest_stream(body), metadata):
+                    raise FileExistsError("the folder holds a different file under this key")
+            return
+        staged, metadata_path = f"{self._staging}/{uuid.uuid4().hex}", self._metadata_path(key)
+        self._write(body, staged)
+        if metadata or self._files.get_file_info(metadata_path).type == FileType.File:
+            self._write(io.BytesIO(json.dumps(metadata).encode()), metadata_path)
+        self._files.create_dir(path.rpartition("/")[0])
+        self._files.move(staged, path)
 
     def delete(self, key: str, version: str | None) -> bool:
         raise PermissionError("files are never removed from a folder")
@@ -90,20 +97,11 @@ class FolderClient:
         name = hashlib.sha256(key.encode()).hexdigest()
         return f"{self._sidecar}/metadata/{name[:2]}/{name}.json"
 
-    def _stage(self, content: BinaryIO) -> str:
-        path = f"{self._staging}/{uuid.uuid4().hex}"
-        self._write(content, path)
-        return path
-
     def _write(self, content: BinaryIO, path: str) -> None:
         self._files.create_dir(path.rpartition("/")[0])
         with self._files.open_output_stream(path, compression=None) as sink:
             shutil.copyfileobj(content, sink, CHUNK_BYTES)
 
-    def _publish(self, staged: str, path: str) -> None:
-        self._files.create_dir(path.rpartition("/")[0])
-        self._files.move(staged, path)
-
 
 def _can_be_path(key: str) -> bool:
     return "\0" not in key and {"", ".", ".."}.isdisjoint(key.split("/"))

@@ -79,6 +79,15 @@ def arrow_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=punctuation))
 
 
+def arrow_can_open(path: str) -> bool:
+    """Whether Arrow has a file system for a qualified path."""
+    try:
+        arrow_filesystem(path)
+    except (OSError, ValueError, NotImplementedError):
+        return False
+    return True
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

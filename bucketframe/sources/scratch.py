@@ -7,6 +7,7 @@ Results read from these tables lazily, so nothing here cleans up: give the folde
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from bucketframe.sources import paths
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach."""
@@ -64,6 +67,13 @@ def materialize_counting(rows: DataFrame, label: str, **totals: Column) -> tuple
     return save_counting(rows, new_folder(rows.sparkSession, label), **totals)
 
 
+def report_findings(spark: SparkSession, label: str, findings: dict[str, float | None]) -> None:
+    """Log a job's figures, and keep them as a JSON file in the shared folder."""
+    path = f"{new_folder(spark, label)}.json"
+    paths.write_json(spark, path, findings)
+    log.info("%s: %s; see %s", label, ", ".join(f"{name}={value}" for name, value in findings.items()), path)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
@@ -73,7 +83,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows, such as a job's findings, as a table that lives in the plan and needs no task."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -177,11 +177,8 @@ class StoreBucket(Bucket):
     def digests(self, entries: DataFrame, tasks: int) -> DataFrame:
         def digest_object(client: StoreClient, entry: Row) -> Row:
             stream, metadata = client.open(entry["object_key"])
-            digest = hashlib.sha256()
             with closing(stream):
-                while chunk := stream.read(CHUNK_BYTES):
-                    digest.update(chunk)
-            return {"body_digest": digest.digest(), "user_metadata": metadata}
+                return {"body_digest": digest_stream(stream), "user_metadata": metadata}
 
         digested = self._per_object(_spread(entries, tasks), _DIGEST_SCHEMA, digest_object)
         return digested.select("object_key", "body_digest", metadata_digest().alias("metadata_digest"), "error_text")
@@ -247,6 +244,14 @@ class StoreBucket(Bucket):
         return _run(rows, schema, self._connect, request, self._threads)
 
 
+def digest_stream(stream: BinaryIO) -> bytes:
+    """The SHA-256 of what is left in a stream, read a chunk at a time."""
+    digest = hashlib.sha256()
+    while chunk := stream.read(CHUNK_BYTES):
+        digest.update(chunk)
+    return digest.digest()
+
+
 def _spread(entries: DataFrame, tasks: int, *columns: str) -> DataFrame:
     """Deal keys out by hash. Spark cannot do it unasked: it sees small rows, not slow requests."""
     return entries.select("object_key", *columns).repartition(tasks, "object_key")

@@ -8,7 +8,6 @@ is the place of its row, which lets jobs shuffle places while bodies go straight
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,22 +94,27 @@ class TableBucket(Bucket):
         return filter_scope(self.scan("size_bytes", "version"), style)
 
     def scan(self, *columns: Column | str) -> DataFrame:
+        base, changes = self._layers()
+        if changes is None:
+            return base.select("object_key", *columns)
+        # Bodies are reduced to the wanted columns before the newest row of each key is picked.
+        age = F.struct("version.commit", "deleted", "version.file", "version.row").alias("age")
+        rows = base.unionByName(changes).select("object_key", age, F.struct("deleted", *columns).alias("row"))
+        newest = rows.groupBy("object_key").agg(F.max_by("row", "age").alias("row"))
+        return newest.select("object_key", "row.*").where("NOT deleted").drop("deleted")
+
+    def _layers(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the base, and the puts and deletes since, if there are any."""
         commits = self._changes.commits()
-        layers = []
         if self._base and not (commits and commits[0].is_snapshot):
             base = self.spark.read.schema(OBJECTS_SCHEMA).parquet(self._base)
-            layers.append(base.withColumns({"version": row_version(), "deleted": F.lit(False)}))
+            base = base.withColumns({"deleted": F.lit(False), "version": row_version()})
+        else:
+            base = no_rows(self.spark, f"{OBJECTS_SCHEMA}, deleted boolean, version {VERSION_TYPE}")
         if not commits:
-            only_layer = layers[0] if layers else no_rows(self.spark, f"{OBJECTS_SCHEMA}, version {VERSION_TYPE}")
-            return only_layer.select("object_key", *columns)
+            return base, None
         changes = self._changes.read(commits).where("error_text IS NULL")
-        layers.append(changes.withColumn("version", row_version(F.col("commit"))))
-
-        # Bodies are reduced to the wanted columns before the newest row of each key is picked.
-        age = F.struct("version.commit", "deleted", "version.file", "version.row").alias("age")
-        rows = (layer.select("object_key", age, F.struct("deleted", *columns).alias("row")) for layer in layers)
-        newest = reduce(DataFrame.union, rows).groupBy("object_key").agg(F.max_by("row", "age").alias("row"))
-        return newest.select("object_key", "row.*").where("NOT deleted").drop("deleted")
+        return base, changes.withColumn("version", row_version(F.col("commit"))).select(*base.columns)
 
     def locate(self, keys: DataFrame) -> DataFrame:
         return keys.select("object_key").join(self.list(style=None), "object_key", "left")
@@ -119,6 +123,8 @@ class TableBucket(Bucket):
         return self.scan().join(keys, "object_key", "left_semi")
 
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
+        if not all(paths.arrow_can_open(path) for path in (self._path, self._base) if path):
+            return self._read_by_join(entries)
         # A group is what one task of a Parquet scan would read, so its size is bounded like a scan's.
         splits = (
             entries.where("version IS NOT NULL")
@@ -129,6 +135,14 @@ class TableBucket(Bucket):
         absent = entries.where("version IS NULL").select("object_key", F.lit(NO_SUCH_KEY).alias("error_text"))
         return objects.unionByName(absent, allowMissingColumns=True)
 
+    def _read_by_join(self, entries: DataFrame) -> DataFrame:
+        """For file systems that only Hadoop can reach. The result is the same, but bodies are shuffled."""
+        base, changes = self._layers()
+        place = ["object_key", "version.file", "version.row"]
+        rows = (base if changes is None else base.unionByName(changes)).select(*place, *_OBJECT_COLUMNS.names[1:])
+        objects = entries.select(*place).join(rows, ["object_key", "file", "row"], "left").drop("file", "row")
+        return objects.withColumn("error_text", F.when(F.isnull("body"), NO_SUCH_KEY))
+
     def put(self, objects: DataFrame) -> DataFrame:
         error = F.col("error_text") if "error_text" in objects.columns else F.lit(None).cast("string")
         error = F.coalesce(error, F.when(F.isnull("body"), "the object has no body"))
@@ -154,7 +168,10 @@ class TableBucket(Bucket):
         number = self._changes.next_number()
         reach = F.col("version.commit") if if_unchanged else F.lit(number)
         marks = entries.select(
-            "object_key", F.current_timestamp().alias("modified_at"), F.lit(True).alias("deleted"), reach.alias("commit")
+            "object_key",
+            F.current_timestamp().alias("modified_at"),
+            F.lit(True).alias("deleted"),
+            reach.alias("commit"),
         )
         stored = self._changes.write(marks, number)
 

@@ -68,7 +68,8 @@ def stream_parquet(
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     # By default the source skips a file that turns up more than a week older than the newest one.
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(path)
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)
+    return reader.schema(schema).parquet(path)
 
 
 def stream_table(

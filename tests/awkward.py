@@ -15,8 +15,8 @@ ODD_KEYS = [
     *["", "z", "Z", "é", "00", "0a-x", "AB1", "ab1", "Ab1", "_t", "_tmp/a", "_Tx", "xt", ".a1", "*a1", "1'x", "()"],
     *["a/b", "/root", "../x", "./x", " lead", "a b", "~home", "éa1", "aé", "📁/a", "ab📁", "ab～", "ab\U0010ffff"],
     *["ab", "ab/", "ab/c", "ab/c/d", "ab//c", "ab/.", "ab/c ", "ab c%20+", "cd/x", "cd/y/x", "cd/X", "cd.gz"],
-    *["café", "café", "caK", "caK", "ab;", "ab;", "ab\nline", "ab\r\nline", "ab\rline", "ab\0nul"],
-    *['ab"quoted", \\', 'ab""', "﻿ab", "#hash", "007", "1e5", "null", "NULL", "object_key", "ab\t"],
+    *["café", "cafe\u0301", "caK", "ca\u212a", "ab;", "ab\u037e", "ab\nline", "ab\r\nline", "ab\rline", "ab\0nul"],
+    *['ab"quoted", \\', 'ab""', "\ufeffab", "#hash", "007", "1e5", "null", "NULL", "object_key", "ab\t"],
     *["lo/" + "n" * 300, "lo/" + "é" * 128, "lo/" + "/".join(["folder"] * 160), "lo", "lo/ok"],
 ]
 CROWDED_KEYS = [f"logs/app/2025/{day:02d}/{part}.gz" for day in range(12) for part in range(4)] + [
@@ -72,7 +72,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for number in range(30)
         ],
         "fill_requests": [
-            (number, random.choice([*BUCKETS, "unlisted"]), random.choice(STYLES), count, random.choice([None, 3, 4, 64]))
+            (
+                number,
+                random.choice([*BUCKETS, "unlisted"]),
+                random.choice(STYLES),
+                count,
+                random.choice([None, 3, 4, 64]),
+            )
             for number, count in enumerate([None, -5, 0, 1, 256, 257, 6_000_000_000, 2**63 - 1] * 3)
         ],
     }
@@ -103,7 +109,8 @@ def _test_objects(random: Random) -> list[tuple]:
 def _listings(random: Random, keys: list[str]) -> list[tuple]:
     def entry(bucket: str, key: str) -> tuple:
         size = random.choice([None, 0, 7, 2**29, 2**30, 2**37])
-        return bucket, key, size, random.choice([None, "", "m1", "m1", "M1"]), random.choice([None, at(0), at(60.000001)])
+        digest = random.choice([None, "", "m1", "m1", "M1"])
+        return bucket, key, size, digest, random.choice([None, at(0), at(60.000001)])
 
     entries = [entry(bucket, key) for bucket in BUCKETS for key in random.sample(keys, random.randint(20, len(keys)))]
     hot = [entry("a", "locks/heartbeat") for _ in range(len(entries) // 2)]
@@ -112,19 +119,31 @@ def _listings(random: Random, keys: list[str]) -> list[tuple]:
 
 def _pages(random: Random) -> list[tuple]:
     uris = [f"https://host/bucket/{quote(key, safe='/+')}" for key in ODD_KEYS]
-    uris += [f"https://host/bucket/{text}" for text in ("%", "%zz", "%4", "%ff", "%C3", "%2541", "%EF%BF%BD", "%+1", "é")]
+    uris += [
+        f"https://host/bucket/{text}" for text in ("%", "%zz", "%4", "%ff", "%C3", "%2541", "%EF%BF%BD", "%+1", "é")
+    ]
     entries = [{"key": key} for key in ODD_KEYS] + [{"uri": uri} for uri in [*uris, "https://host/bucket"]]
     entries += [{"key": 7}, {"key": None, "uri": uris[5]}, {"key": "", "uri": uris[5]}, {"folder": "x"}]
 
     def payload() -> str | None:
         sized = [entry | {"size": random.choice([1, 2**40, None, "9", 9.5])} for entry in random.sample(entries, 8)]
-        text = json.dumps({"entries": [*sized, random.choice([5, None, "text", [], {}])]}, ensure_ascii=random.random() < 0.5)
+        text = json.dumps(
+            {"entries": [*sized, random.choice([5, None, "text", [], {}])]}, ensure_ascii=random.random() < 0.5
+        )
         broken = [None, "", "{}", "[]", "null", '{"entries": {}}', f"[{text}]", text[:-1], text + "x", text + text]
         return random.choice([text, f" {text}\n"]) if random.random() < 0.7 else random.choice(broken)
 
     markers = [None, "", "m1", "m2", "m3", "M1"]
     return [
-        (listing, random.choice("ab"), "ab", *(random.choice(markers) for _ in "mn"), status, payload(), at(random.randint(0, 1)))
+        (
+            listing,
+            random.choice("ab"),
+            "ab",
+            *(random.choice(markers) for _ in "mn"),
+            status,
+            payload(),
+            at(random.randint(0, 1)),
+        )
         for listing in range(60)
         for status in random.choices([200, 200, 200, 200, 503, None], k=random.randint(1, 9))
     ]
@@ -135,7 +154,8 @@ _BUSY_KEYS = ["locks/heartbeat"] * 4 + ["ab", "Ab", "ab ", "é", "", "cd/x"]
 
 def _instant(random: Random) -> float:
     """Times that often tie, or lie exactly a minute or an hour apart."""
-    return random.choice([-3600, 0, 3600, 7200, 86_340]) + 60 * random.randint(0, 4) + random.choice([0, 0, 0, 1e-6, 30])
+    minute = random.choice([-3600, 0, 3600, 7200, 86_340]) + 60 * random.randint(0, 4)
+    return minute + random.choice([0, 0, 0, 1e-6, 30])
 
 
 def _events(random: Random) -> list[tuple]:
@@ -144,7 +164,9 @@ def _events(random: Random) -> list[tuple]:
         time, kind = _instant(random), random.choice(["put", "put", "delete", "tag", "PUT"])
         details = random.choice([None, 5, 2**40]), random.choice([None, "m1", "m2"])
         published = at(time + random.choice([0, 600, 600.000001, 400_000]))
-        events.append((event_id, random.choice(BUCKETS), random.choice(_BUSY_KEYS), kind, *details, at(time), published))
+        events.append(
+            (event_id, random.choice(BUCKETS), random.choice(_BUSY_KEYS), kind, *details, at(time), published)
+        )
     return random.sample(events + events[:60], 460)
 
 

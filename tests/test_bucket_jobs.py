@@ -132,13 +132,15 @@ def test_export_writes_exact_paths_and_can_be_synced_back(spark, tmp_path):
     assert contents_of(restored) == accepted
 
 
-def test_a_folder_takes_no_key_that_escapes_it_and_drops_replaced_metadata(spark, tmp_path):
+def test_a_folder_replaces_no_file_and_takes_no_key_that_escapes_it(spark, tmp_path):
     folder = folder_bucket(spark, str(tmp_path / "root"), create=True)
-    write_objects(spark.createDataFrame(object_rows({"ab": (b"first", {"old": "1"})})), folder)
-    report = write_objects(spark.createDataFrame(object_rows(plain(ab=b"second") | {"../x": (b"out", {})})), folder)
+    first = {key: (b"first", {"a": "1"}) for key in ("again", "other body", "other metadata")}
+    second = first | {"other body": (b"second", {"a": "1"}), "other metadata": (b"first", {}), "../x": (b"out", {})}
+    write_objects(spark.createDataFrame(object_rows(first)), folder)
+    report = write_objects(spark.createDataFrame(object_rows(second)), folder)
 
-    assert ledger_of(report.ledger) == {("ab", "put", "ok"), ("../x", "put", "failed")}
-    assert contents_of(folder) == plain(ab=b"second")
+    assert ledger_of(report.ledger) == {(key, "put", "ok" if key == "again" else "failed") for key in second}
+    assert contents_of(folder) == first
     assert not (tmp_path / "x").exists()
 
 

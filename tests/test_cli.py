@@ -22,7 +22,10 @@ def test_fill_migrate_export_and_empty(run, tmp_path):
 
     assert "put_ok=100" in run("fill", "--bucket", origin, "--size", 8, "--count", 1, "--style", "NUMERIC")
     assert "copy_planned=100" in run("sync", "--origin", origin, "--dest", dest, "--delete", "--dry-run", "--verbose")
-    assert re.search("copy_ok=100.*delete_ok=100.*objects/s", run("sync", "--origin", origin, "--dest", dest, "--delete", "--tasks", 2))
+    assert re.search(
+        "copy_ok=100.*delete_ok=100.*objects/s",
+        run("sync", "--origin", origin, "--dest", dest, "--delete", "--tasks", 2),
+    )
     assert "copy_ok=100" in run("export", "--bucket", dest, "--folder", tmp_path / "files")
     assert "n_objects=100, total_bytes=800" in run("list", "--bucket", f"folder:{tmp_path / 'files'}", "--summary")
     assert "delete_ok=100" in run("empty", "--bucket", dest)

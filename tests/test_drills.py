@@ -16,7 +16,9 @@ def bodies(data_dir, name):
 def test_a_resumed_sync_ends_like_an_unbroken_one(spark, any_dir):
     result = drills.sync_resume_after_stop(spark, any_dir)
 
-    assert_same_rows(result.drop("stored_by"), run_sql(any_dir, sql_specifications()["sync_buckets"]).drop_columns("n_bytes"))
+    assert_same_rows(
+        result.drop("stored_by"), run_sql(any_dir, sql_specifications()["sync_buckets"]).drop_columns("n_bytes")
+    )
     assert set(rows_of(result.select("copied", "stored_by"))) == {(False, None), (True, 1), (True, 2)}
 
 
@@ -26,7 +28,9 @@ def test_a_resumed_fill_reaches_each_quota_exactly(spark, any_dir):
     rows = rows_of(drills.fill_resume_after_stop(spark, any_dir))
 
     prefixes = [f"{number:02d}" for number in range(100)]
-    expected = [(prefix, before[prefix], max(before[prefix], quota), max(quota - before[prefix], 0)) for prefix in prefixes]
+    expected = [
+        (prefix, before[prefix], max(before[prefix], quota), max(quota - before[prefix], 0)) for prefix in prefixes
+    ]
     assert sorted(row[:4] for row in rows) == expected
     assert 0 < sum(row[4] for row in rows) < sum(row[3] for row in rows)
 

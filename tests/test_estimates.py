@@ -19,11 +19,17 @@ def large_dir(tmp_path_factory):
     """Enough rows that no sketch is still exact, with one key and one event making up a third."""
     random = Random(5)
     keys = [f"{random.choice(['lo', 'lo', 'ab', '_x'])}/{'deep/' * 8}{random.getrandbits(48):x}" for _ in range(60_000)]
-    spans = {"all": keys, "twin": keys[::-1], "half": keys[::2], "some": keys[:9000], "sixteen": keys[:16], "few": keys[:15]}
+    spans = {
+        "all": keys, "twin": keys[::-1], "half": keys[::2], "some": keys[:9000], "sixteen": keys[:16], "few": keys[:15]
+    }
     listings = [(bucket, key, 1, key[-4:]) for bucket, held in spans.items() for key in held]
-    prefixes = random.choices([f"{number:02d}" for number in range(100)], [0.9**number for number in range(100)], k=150_000)
+    prefixes = random.choices(
+        [f"{number:02d}" for number in range(100)], [0.9**number for number in range(100)], k=150_000
+    )
     events = [(number, "all", prefix + "/x", "put", None, None, at(0), at(0)) for number, prefix in enumerate(prefixes)]
-    log = [(number, 1, "k", "copy", "ok", 1, 1, None, at(0), int(random.lognormvariate(5, 2))) for number in range(60_000)]
+    log = [
+        (number, 1, "k", "copy", "ok", 1, 1, None, at(0), int(random.lognormvariate(5, 2))) for number in range(60_000)
+    ]
     return write_tables(
         tmp_path_factory.mktemp("large"),
         listings=listings + [("some", keys[0])] * 80_000,
@@ -72,10 +78,15 @@ def test_bucket_overlap(spark, tables):
 
 
 def test_key_ranges(spark, tables):
-    keys = {bucket: sorted(held) for bucket, held in grouped(read_rows(tables, "listings", "bucket_name", "object_key")).items()}
+    keys = {
+        bucket: sorted(held)
+        for bucket, held in grouped(read_rows(tables, "listings", "bucket_name", "object_key")).items()
+    }
 
     rows = sorted(rows_of(estimates.approx_key_ranges(spark, tables)))
-    assert [row[:2] for row in rows] == [(bucket, split) for bucket in sorted(keys) if len(keys[bucket]) >= 16 for split in range(1, 16)]
+    assert [row[:2] for row in rows] == [
+        (bucket, split) for bucket in sorted(keys) if len(keys[bucket]) >= 16 for split in range(1, 16)
+    ]
     assert rows == sorted(rows, key=lambda row: (row[0], row[2], row[1]))
     for bucket, split, key in rows:
         rank, n_keys = bisect_right(keys[bucket], key), len(keys[bucket])
@@ -99,7 +110,9 @@ def test_key_filters_are_much_smaller_than_the_listings(spark, large_dir, tmp_pa
     save_key_filters(listings, read_table(spark, large_dir, "sync_rules"), str(tmp_path / "filters"))
     listings.where("bucket_name IN ('all', 'half', 'some')").distinct().write.parquet(str(tmp_path / "listings"))
 
-    filters, listed = (sum(file.stat().st_size for file in Path(tmp_path, name).rglob("*.parquet")) for name in ("filters", "listings"))
+    filters, listed = (
+        sum(file.stat().st_size for file in Path(tmp_path, name).rglob("*.parquet")) for name in ("filters", "listings")
+    )
     assert filters < listed / 2
 
 

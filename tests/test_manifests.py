@@ -22,7 +22,9 @@ def test_unusable_fetches_and_entries_say_why(spark):
         (200, '{"entries": []}'),
         (200, '{"entries": [{"key": 7}, {"key": ""}, {"uri": "https://h/b/%zz"}, {"key": "ok", "size": 1.5}]}'),
     ]
-    pages = table(spark, "list_pages", [(number, "b", "ab", None, None, *fetch, at(0)) for number, fetch in enumerate(fetches)])
+    pages = table(
+        spark, "list_pages", [(number, "b", "ab", None, None, *fetch, at(0)) for number, fetch in enumerate(fetches)]
+    )
 
     assert_same_rows(
         page_entries(pages).select("listing_id", "problem", "raw_text", "size_bytes"),
@@ -39,13 +41,28 @@ def test_unusable_fetches_and_entries_say_why(spark):
 
 def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     random = Random(2)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "\0", "#", "﻿", "\x1a", " ", "é", "📁", "a", "null"]
+    pieces = [
+        '"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "\0", "#", "\ufeff", "\x1a", " ", "é", "📁", "a", "null"
+    ]
 
     def text():
         return "".join(random.choices(pieces, k=random.randint(0, 5)))
 
-    rows = [(text(), text(), random.choice([None, -(2**63), 2**63 - 1]), random.choice([None, text()]), at(random.uniform(-3e9, 3e9))) for _ in range(5000)]
-    rows += [("bucket_name", "object_key", None, "content_md5", None), ("", "", None, None, None), ("b", "k" * 100_000, 1, "", None)]
+    rows = [
+        (
+            text(),
+            text(),
+            random.choice([None, -(2**63), 2**63 - 1]),
+            random.choice([None, text()]),
+            at(random.uniform(-3e9, 3e9)),
+        )
+        for _ in range(5000)
+    ]
+    rows += [
+        ("bucket_name", "object_key", None, "content_md5", None),
+        ("", "", None, None, None),
+        ("b", "k" * 100_000, 1, "", None),
+    ]
     n_written = export_manifest(table(spark, "listings", rows), str(tmp_path / "csv"))
     loaded = import_manifest(spark, str(tmp_path / "csv"), SCHEMAS["listings"], str(tmp_path / "table"), n_written)
 

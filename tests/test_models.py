@@ -28,7 +28,9 @@ def history(spark, data_dir):
 
 
 def test_copy_times_beat_the_median_on_later_copies(spark, data_dir):
-    timed = copies(data_dir, "started_at, entry_id, duration_ms", "status = 'ok' AND size_bytes IS NOT NULL AND duration_ms > 0")
+    timed = copies(
+        data_dir, "started_at, entry_id, duration_ms", "status = 'ok' AND size_bytes IS NOT NULL AND duration_ms > 0"
+    )
     predictions, quality = copy_time.backtest(*history(spark, data_dir), CUTOFF)
 
     rows = rows_of(predictions)
@@ -61,7 +63,10 @@ def test_predictions_do_not_depend_on_what_became_of_later_copies(spark, data_di
     all_fine = log.withColumn("status", F.when(later & (F.col("status") == "failed"), "ok").otherwise(F.col("status")))
 
     for model, changed, column in ((copy_time, slower, "predicted_ms"), (copy_failure, all_fine, "risk")):
-        first, second = (dict(rows_of(model.backtest(one, runs, configs, CUTOFF)[0].select("entry_id", column))) for one in (log, changed))
+        first, second = (
+            dict(rows_of(model.backtest(one, runs, configs, CUTOFF)[0].select("entry_id", column)))
+            for one in (log, changed)
+        )
         assert second == pytest.approx(first, rel=1e-3)
 
 
@@ -113,8 +118,24 @@ def test_recommended_task_count_is_the_fastest_that_does_not_overload(spark):
             overloaded = number < (30 if (dest, tasks) == ("grid", 1000) else 2)
             denied = (dest, tasks) == ("s3", 1000) and number >= 80
             error = "503 slow down" if overloaded else "403 access denied" if denied else None
-            log.append((len(log), run_id, f"k{number}", "copy", "failed" if error else "ok", 1, random.randint(1000, 9000), error, at(0)))
+            log.append(
+                (
+                    len(log),
+                    run_id,
+                    f"k{number}",
+                    "copy",
+                    "failed" if error else "ok",
+                    1,
+                    random.randint(1000, 9000),
+                    error,
+                    at(0),
+                )
+            )
     configs = [("origin", "azure"), ("grid", "grid"), ("s3", "s3")]
 
-    advice = recommend_task_count(table(spark, "transfer_log", log), table(spark, "job_runs", runs), table(spark, "bucket_configs", configs))
-    assert_same_rows(advice.select("dest_bucket", "n_tasks", "n_runs", "n_counts_tried"), [("grid", 100, 4, 3), ("s3", 1000, 4, 3)])
+    advice = recommend_task_count(
+        table(spark, "transfer_log", log), table(spark, "job_runs", runs), table(spark, "bucket_configs", configs)
+    )
+    assert_same_rows(
+        advice.select("dest_bucket", "n_tasks", "n_runs", "n_counts_tried"), [("grid", 100, 4, 3), ("s3", 1000, 4, 3)]
+    )

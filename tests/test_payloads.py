@@ -23,8 +23,14 @@ def test_known_checksums(spark, size, trailer):
 
 
 def test_generated_payloads(spark, any_dir):
-    bodies = {key: sound_body(size) for key, size in read_rows(any_dir, "origin_objects", "object_key", "size_bytes") if size >= 4}
-    expected = [(key, len(body), hashlib.md5(body).hexdigest(), int.from_bytes(body[-4:])) for key, body in bodies.items()]
+    bodies = {
+        key: sound_body(size)
+        for key, size in read_rows(any_dir, "origin_objects", "object_key", "size_bytes")
+        if size >= 4
+    }
+    expected = [
+        (key, len(body), hashlib.md5(body).hexdigest(), int.from_bytes(body[-4:])) for key, body in bodies.items()
+    ]
     assert_same_rows(payloads.generate_payloads(spark, any_dir), expected)
 
 
@@ -45,11 +51,17 @@ def test_diagnosed_damage(spark, any_dir):
         bad = [position for position, (one, other) in enumerate(zip(body, sound_body(len(body)))) if one != other]
         if not bad:
             return None
-        kinds = {"foreign": body == checksummed(body[:-4]), "truncated": body == ramp(len(body)), "trailer": bad[0] >= len(body) - 4}
+        kinds = {
+            "foreign": body == checksummed(body[:-4]),
+            "truncated": body == ramp(len(body)),
+            "trailer": bad[0] >= len(body) - 4,
+        }
         return next((kind for kind, applies in kinds.items() if applies), "data"), bad[0], len(bad)
 
     found = {key: diagnose(body) for key, body in read_rows(any_dir, "test_objects", "object_key", "body")}
-    assert_same_rows(payloads.diagnose_payload_damage(spark, any_dir), [(key, *how) for key, how in found.items() if how])
+    assert_same_rows(
+        payloads.diagnose_payload_damage(spark, any_dir), [(key, *how) for key, how in found.items() if how]
+    )
 
 
 def test_generated_keys_fill_every_quota_with_unused_keys(spark, any_dir):
@@ -59,7 +71,9 @@ def test_generated_keys_fill_every_quota_with_unused_keys(spark, any_dir):
     expected = []
     for bucket, keys in listed.items():
         existing, quota = Counter(key[:2] for key in keys), -(-len(keys) // 256)
-        expected += [(bucket, prefix, ordinal) for prefix in HEX_PREFIXES for ordinal in range(existing[prefix] + 1, quota + 1)]
+        expected += [
+            (bucket, prefix, ordinal) for prefix in HEX_PREFIXES for ordinal in range(existing[prefix] + 1, quota + 1)
+        ]
 
     generated = payloads.generate_keys(spark, any_dir)
     rows = rows_of(generated)
@@ -72,7 +86,9 @@ def test_generated_keys_fill_every_quota_with_unused_keys(spark, any_dir):
 def test_refilling_after_a_delete_does_not_reuse_a_surviving_key(spark):
     def new_keys(existing):
         keys = spark.createDataFrame([("b", key) for key in existing], "bucket_name string, object_key string")
-        request = spark.createDataFrame([("b", "numeric", 200)], "bucket_name string, prefix_style string, object_count long")
+        request = spark.createDataFrame(
+            [("b", "numeric", 200)], "bucket_name string, prefix_style string, object_count long"
+        )
         plan = fill.fill_plan(request, fill.prefix_states(keys)).where("key_prefix = '00'")
         return [row.object_key for row in fill.generate_keys(plan).orderBy("ordinal").collect()]
 

@@ -162,7 +162,9 @@ def test_errors_reach_the_ledger_with_the_secret_masked(spark):
     bucket = StoreBucket(spark, "s3://refusing", RefusingClient, redact=endpoint.redact)
     report = write_objects(spark.createDataFrame(object_rows(plain(ab=b""))), bucket)
 
-    assert_same_rows(report.ledger.select("status", "error_text"), [("failed", "PermissionError: signature of *** does not match")])
+    assert_same_rows(
+        report.ledger.select("status", "error_text"), [("failed", "PermissionError: signature of *** does not match")]
+    )
 
 
 def test_a_worker_that_dies_amid_its_copies_is_run_again(spark, tmp_path):
@@ -197,12 +199,16 @@ def test_saved_syncs_that_share_a_bucket_run_in_order(spark, tmp_path):
     shelves = {name: Shelf(shelf_path(str(tmp_path), name)).create() for name in stocked}
     for name, contents in stocked.items():
         shelves[name].put_all((key, *stored) for key, stored in contents.items())
-    configs = [("a", "s3", "north", None, "x"), ("b", "Azure", None, None, "x"), ("c", "grid", None, "https://g.test", "x")]
+    configs = [
+        ("a", "s3", "north", None, "x"), ("b", "Azure", None, None, "x"), ("c", "grid", None, "https://g.test", "x")
+    ]
     configs += [("absent", "s3", "north", None, "x"), ("vague", "s3", None, None, "x")]
     rules = [(2, "b", "c", "ALL", None), (1, "a", "b", None, True), (3, "a", "absent"), (4, "vague", "c")]
 
     outcomes = run_saved_syncs(
-        table(spark, "sync_rules", rules), table(spark, "bucket_configs", configs), connect=partial(stand_in_bucket, str(tmp_path))
+        table(spark, "sync_rules", rules),
+        table(spark, "bucket_configs", configs),
+        connect=partial(stand_in_bucket, str(tmp_path)),
     )
 
     assert_same_rows(

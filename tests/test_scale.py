@@ -22,7 +22,9 @@ QUERIES, SPECIFICATIONS = all_queries(), sql_specifications()
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.mark.parametrize("name", ["copy_batches", "replication_lag", "missing_objects", "fan_in_conflicts", "mirror_bucket"])
+@pytest.mark.parametrize(
+    "name", ["copy_batches", "replication_lag", "missing_objects", "fan_in_conflicts", "mirror_bucket"]
+)
 def test_results_do_not_depend_on_broadcasts_or_partitions(spark, awkward_dir, name):
     with spark_settings(spark, AS_IF_LARGE):
         assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, SPECIFICATIONS[name]))
@@ -31,7 +33,15 @@ def test_results_do_not_depend_on_broadcasts_or_partitions(spark, awkward_dir, n
 @pytest.mark.parametrize(
     "name",
     [
-        *["missing_objects", "sync_summary", "prefix_counts", "prefix_table", "fill_plan", "generate_keys", "folder_usage"],
+        *[
+            "missing_objects",
+            "sync_summary",
+            "prefix_counts",
+            "prefix_table",
+            "fill_plan",
+            "generate_keys",
+            "folder_usage",
+        ],
         *["generate_payloads", "verify_payloads", "reconcile_buckets", "renamed_objects", "approx_bucket_overlap"],
         *["run_summary", "retry_list", "unsafe_deletes", "peak_concurrency", "spot_check_sample", "sync_buckets"],
     ],
@@ -55,7 +65,9 @@ def test_a_sample_is_cut_down_before_its_shuffle(spark, awkward_dir):
 
 @pytest.mark.parametrize(("how", "n_rows"), [("left", 30_000), ("inner", 30_000), ("left_anti", 0)])
 def test_a_lookup_splits_its_hot_key(spark, how, n_rows):
-    rows = spark.range(0, 30_000, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.md5(F.col("id").cast("string")))
+    rows = spark.range(0, 30_000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.md5(F.col("id").cast("string"))
+    )
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -69,7 +81,9 @@ def test_a_lookup_splits_its_hot_key(spark, how, n_rows):
 
 def test_a_huge_range_is_expanded_by_many_tasks(spark):
     last = 8 * ROWS_PER_BLOCK + 3
-    ranges = spark.createDataFrame([("huge", 3, last), ("none", 1, 0), ("one", 5, 5)], "name string, first long, last long")
+    ranges = spark.createDataFrame(
+        [("huge", 3, last), ("none", 1, 0), ("one", 5, 5)], "name string, first long, last long"
+    )
     expanded = expand_range(ranges, F.col("first"), F.col("last"), "number").withColumn("task", F.spark_partition_id())
 
     totals = expanded.groupBy("name").agg(F.count("*"), F.sum("number"), F.count_distinct("task") > 2)
@@ -80,14 +94,20 @@ def test_running_totals_carry_across_slices(spark):
     random = Random(4)
     groups = {"hot": 700, "a": 1, "m": 150, "z": 3}
     values = {group: [random.randint(-9, 99) for _ in range(size)] for group, size in groups.items()}
-    rows = [(group, place, value, value if place % 90 == 5 else None) for group in groups for place, value in enumerate(values[group])]
+    rows = [
+        (group, place, value, value if place % 90 == 5 else None)
+        for group in groups
+        for place, value in enumerate(values[group])
+    ]
     frame = spark.createDataFrame(random.sample(rows, len(rows)), "name string, place int, value long, rare long")
     with spark_settings(spark, AS_IF_LARGE):
         sums = running_sum(frame, ["name"], ["place"], "value", "total").select("name", "place", "total")
         minima = running_min(frame, ["name"], ["place"], "rare", "least").select("name", "place", "least")
 
     assert_same_rows(sums, [(group, *total) for group in groups for total in enumerate(accumulate(values[group]))])
-    assert_same_rows(minima, [(group, place, min(values[group][5 : place + 1 : 90], default=None)) for group, place, *_ in rows])
+    assert_same_rows(
+        minima, [(group, place, min(values[group][5 : place + 1 : 90], default=None)) for group, place, *_ in rows]
+    )
 
 
 @pytest.mark.parametrize("max_in_row", [0, 3])
@@ -101,7 +121,11 @@ def test_large_groups_are_followed_by_joins_to_the_same_result(spark, awkward_di
 def test_page_chains_of_any_length(spark):
     endings = {1: None, 2: "lost", 3: "m7"}
     markers = [None, *(f"m{number}" for number in range(1, 300))]
-    fetches = [(listing, "b", "ab", *link, 200, None, at(0)) for listing, end in endings.items() for link in zip(markers, [*markers[1:], end])]
+    fetches = [
+        (listing, "b", "ab", *link, 200, None, at(0))
+        for listing, end in endings.items()
+        for link in zip(markers, [*markers[1:], end])
+    ]
     fetches.append((1, "b", "ab", "stray", "m5", 200, None, at(0)))
 
     expected = [(1, "complete", 300, 1, None), (2, "broken", 300, 0, "lost"), (3, "loop", 300, 0, None)]

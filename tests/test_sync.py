@@ -33,7 +33,10 @@ PAIRS = [("table", "table"), ("s3", "azure"), ("azure", "table"), ("table", "gri
 @pytest.fixture
 def buckets(spark, tmp_path):
     def make(origin_kind="table", dest_kind="table", origin=ORIGIN, dest=DEST, **dest_settings):
-        return make_bucket(spark, tmp_path, origin_kind, origin), make_bucket(spark, tmp_path, dest_kind, dest, **dest_settings)
+        return (
+            make_bucket(spark, tmp_path, origin_kind, origin),
+            make_bucket(spark, tmp_path, dest_kind, dest, **dest_settings),
+        )
 
     return make
 
@@ -104,11 +107,22 @@ def test_a_failed_copy_is_recorded_and_nothing_is_deleted(buckets):
     assert "new" not in contents_of(dest)
 
 
+def test_an_object_without_a_recorded_copy_is_not_deleted(buckets, monkeypatch):
+    origin, dest = buckets()
+    put = dest.put
+    monkeypatch.setattr(dest, "put", lambda objects: put(objects.where("object_key != 'new'")))
+    sync_buckets(origin, dest, delete=True, verify="key")
+
+    assert contents_of(origin) == {key: ORIGIN[key] for key in ("new", "z")}
+
+
 @pytest.mark.parametrize("kind", ["table", "grid", "azure"])
 def test_objects_written_during_a_migration_survive_it(spark, buckets, kind):
     origin, dest = buckets(kind)
     written = plain(late=b"arrived after the listing", new=b"overwritten after its copy")
-    report = sync_buckets(origin, dest, JobOptions(on_progress=writer(spark, origin, "comparison", written)), delete=True)
+    report = sync_buckets(
+        origin, dest, JobOptions(on_progress=writer(spark, origin, "comparison", written)), delete=True
+    )
 
     assert contents_of(origin) == written | {key: ORIGIN[key] for key in ("stale", "z")}
     assert ("new", "delete", "conflict") in ledger_of(report.ledger)
@@ -134,7 +148,9 @@ def test_a_migration_stopped_twice_loses_nothing_and_copies_nothing_twice(spark,
         left, arrived = contents_of(origin), contents_of(dest)
         assert left | arrived == objects
         assert 0 < len(arrived if step == "copy" else left) < len(objects)
-        copied += [key for key, action, _ in ledger_of(read_ledger(spark, stop.value.progress.folder)) if action == "copy"]
+        copied += [
+            key for key, action, _ in ledger_of(read_ledger(spark, stop.value.progress.folder)) if action == "copy"
+        ]
 
     assert sync_buckets(origin, dest, delete=True).counts["copy_ok"] == 0
     assert sorted(copied) == sorted(objects)
@@ -173,7 +189,9 @@ def test_unfit_buckets_are_refused_before_anything_is_written(spark, buckets, tm
     assert not (tmp_path / "work").exists()
 
 
-@pytest.mark.parametrize("settings", [{"style": "octal"}, {"style": ""}, {"style": " all"}, {"tasks": 0}, {"waves": -1}])
+@pytest.mark.parametrize(
+    "settings", [{"style": "octal"}, {"style": ""}, {"style": " all"}, {"tasks": 0}, {"waves": -1}]
+)
 def test_bad_options_are_refused(settings):
     with pytest.raises(ValueError):
         JobOptions(**settings)

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from bucketframe.plans.objects import delete_objects, write_objects
+from bucketframe.plans.objects import delete_objects, read_objects, write_objects
+from bucketframe.sources import paths
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.commit_log import MergedTable, greatest_per_key
 from bucketframe.sources.table_bucket import TableBucket
@@ -54,13 +55,26 @@ def test_reading_picks_rows_across_splits_and_row_groups_without_shuffling_bodie
         entries = bucket.list().where("size_bytes % 7 = 0 OR size_bytes = 399")
         assert entries.select("version.split").distinct().count() > 2
         read = bucket.read(entries, tasks=3)
-        found = {key: (body, dict(meta)) for key, body, meta in rows_of(read.select("object_key", "body", "user_metadata"))}
+        found = {
+            key: (body, dict(meta)) for key, body, meta in rows_of(read.select("object_key", "body", "user_metadata"))
+        }
 
     assert found == {key: stored for key, stored in objects.items() if len(stored[0]) % 7 == 0 or key == "key399"}
     scans = [line for line in plan_of(read).splitlines() if line.startswith("ReadSchema")]
     assert scans and not any("body" in line for line in scans)
 
 
+def test_a_file_system_that_arrow_lacks_is_read_by_a_join(spark, tmp_path, monkeypatch):
+    assert not paths.arrow_can_open("unheard://host/bucket")
+    monkeypatch.setattr(paths, "arrow_can_open", lambda path: False)
+    bucket = make_bucket(spark, tmp_path, "table", plain(kept=b"base", replaced=b"base", unasked=b"base"))
+    write_objects(spark.createDataFrame(object_rows(plain(replaced=b"new"))), bucket)
+    keys = spark.createDataFrame([("kept",), ("replaced",), ("absent",)], "object_key string")
+
+    read = read_objects(keys, bucket).select("object_key", "body", "error_text")
+    assert_same_rows(read, [("kept", b"base", None), ("replaced", b"new", None), ("absent", None, "no such key")])
+
+
 def test_a_bucket_is_not_created_over_something_else(spark, tmp_path):
     with pytest.raises(BucketError, match="already exists"):
         TableBucket.create(spark, str(tmp_path))
