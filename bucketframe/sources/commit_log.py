@@ -29,10 +29,11 @@ class Commit(NamedTuple):
 class CommitLog:
     """Rows of a fixed schema, each with the number of its `commit`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, write_options: dict[str, str] | None = None):
         self.spark = spark
         self.path = path
         self.schema = f"{schema}, commit long"
+        self._write_options = write_options
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The latest snapshot and the commits after it, optionally only those below a number."""
@@ -60,7 +61,8 @@ class CommitLog:
         if "commit" not in rows.columns:
             rows = rows.withColumn("commit", F.lit(number))
         label = f"{'snapshot' if snapshot else 'commit'}-{number:012d}"
-        return save(conform(rows, self.schema), new_folder(self.spark, label, self.path))
+        folder = new_folder(self.spark, label, self.path)
+        return save(conform(rows, self.schema), folder, options=self._write_options)
 
 
 class MergedTable:

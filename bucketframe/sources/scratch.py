@@ -40,9 +40,9 @@ def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
     return paths.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
-def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def save(rows: DataFrame, path: str, *partition_by: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).options(**options or {})
     writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -40,6 +40,17 @@ VERSION_TYPE = "struct<commit: long, file: string, split: long, row: long>"
 
 # A row with `error_text` records a refused put. It is kept for the ledger and is not an object.
 _CHANGES_SCHEMA = f"{OBJECTS_SCHEMA}, deleted boolean, error_text string"
+
+# Parquet ends a row group by its encoded size, while readers hold it decoded. Compressible bodies
+# would let gigabytes into one group, so bodies are stored as they are, and sizes are checked often.
+_WRITE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary#body": "false",
+    "parquet.column.statistics.enabled#body": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
+
 _OBJECT_COLUMNS = pa.schema(
     {
         "object_key": pa.string(),
@@ -61,7 +72,7 @@ class TableBucket(Bucket):
         settings = paths.read_json(spark, descriptor) if self._writable else {"base": self._path}
         self._base = settings.get("base")
         self._max_object_bytes = settings.get("max_object_bytes")
-        self._changes = CommitLog(spark, paths.join(self._path, "changes"), _CHANGES_SCHEMA)
+        self._changes = CommitLog(spark, paths.join(self._path, "changes"), _CHANGES_SCHEMA, _WRITE_OPTIONS)
 
     @classmethod
     def create(

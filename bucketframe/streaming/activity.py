@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,9 @@ from bucketframe.streaming.runner import start_stream
 
 LATE_AFTER = 10 * MINUTE
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _HOUR = ["bucket_name", "hour_start"]
 _SCHEMA = "bucket_name string, hour_start timestamp, n_puts long, n_deletes long, put_bytes long, n_late long"
 
@@ -48,7 +54,8 @@ class BucketActivity:
                 F.count_if("is_late").alias("n_late"),
             )
         )
-        return start_stream(totals, self._folder, self._store, every)
+        with _state_on_disk(events.sparkSession):
+            return start_stream(totals, self._folder, self._store, every)
 
     def hourly_totals(self) -> DataFrame:
         """The totals so far."""
@@ -58,3 +65,16 @@ class BucketActivity:
         # A replayed batch must be computed even if it is already stored, or Spark's state would
         # miss it. Writing its equal totals once more does that, and the later copy changes nothing.
         self._hours.append(changed_hours)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State without a watermark outgrows the heap, so use RocksDB unless the session has chosen."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)

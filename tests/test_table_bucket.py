@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from bucketframe.plans.fill import fill_bucket
 from bucketframe.plans.objects import delete_objects, read_objects, write_objects
+from bucketframe.plans.run import JobOptions
 from bucketframe.sources import paths
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.commit_log import MergedTable, greatest_per_key
@@ -64,6 +67,16 @@ def test_reading_picks_rows_across_splits_and_row_groups_without_shuffling_bodie
     assert scans and not any("body" in line for line in scans)
 
 
+def test_compressible_bodies_do_not_pile_up_in_one_row_group(spark, tmp_path):
+    bucket = TableBucket.create(spark, str(tmp_path / "bucket"))
+    with spark_settings(spark, {"parquet.block.size": str(2**20)}):
+        fill_bucket(bucket, 2**16, 100, JobOptions("numeric", tasks=1))
+
+    (file,) = (tmp_path / "bucket").rglob("*.parquet")
+    layout = pq.ParquetFile(file).metadata
+    assert max(layout.row_group(group).num_rows for group in range(layout.num_row_groups)) <= 17
+
+
 def test_a_file_system_that_arrow_lacks_is_read_by_a_join(spark, tmp_path, monkeypatch):
     assert not paths.arrow_can_open("unheard://host/bucket")
     monkeypatch.setattr(paths, "arrow_can_open", lambda path: False)
