@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bucketframe.functions.numbers import HOUR, period_number
 from bucketframe.functions.styles import style_alphabet
 from bucketframe.operators.history import attempted, with_clouds
+from bucketframe.operators.skew import lookup
 from bucketframe.sources.endpoints import REQUIRED_SETTING
 
 # Small objects cost a fixed latency and large ones their bytes. Letting the slope against the
@@ -92,5 +93,4 @@ def copy_attempts(log: DataFrame, runs: DataFrame, configs: DataFrame, *columns:
         (F.col("attempt") > 1).alias("is_retry"),
         F.pmod(period_number("started_at", HOUR), F.lit(24)).alias("hour_of_day"),
     )
-    # Removing repeats last also evens out the partitions that a huge run leaves after the join.
-    return copies.join(settings, "run_id", "left").distinct()
+    return lookup(copies, settings, ["run_id"]).distinct()

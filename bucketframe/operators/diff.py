@@ -41,16 +41,11 @@ def offered_entries(listings: DataFrame, rules: DataFrame) -> DataFrame:
     return entries.join(usable_rules(rules), "origin_bucket").where(covers("alphabet")).drop("alphabet")
 
 
-def destination_entries(listings: DataFrame, rules: DataFrame) -> DataFrame:
-    """`dest_bucket` and `object_key` of every entry that could keep a usable rule from copying."""
-    entries = filter_scope(listings).select(F.col("bucket_name").alias("dest_bucket"), "object_key")
-    return entries.join(usable_rules(rules), "dest_bucket", "left_semi")
-
-
 def missing_objects_by_rule(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule, the covered origin entries whose key its destination lacks."""
     offered = offered_entries(listings, rules).select("rule_id", "dest_bucket", "object_key", "size_bytes")
-    held = destination_entries(listings, rules).distinct()
+    entries = filter_scope(listings).select(F.col("bucket_name").alias("dest_bucket"), "object_key")
+    held = lookup(entries, usable_rules(rules), ["dest_bucket"], "left_semi").distinct()
     return lookup(offered, held, ["dest_bucket", "object_key"], "left_anti").drop("dest_bucket")
 
 
@@ -133,18 +128,16 @@ def fan_in_conflicts(listings: DataFrame, rules: DataFrame) -> DataFrame:
     links = usable_rules(rules).groupBy(*PAIR).agg(F.collect_set("alphabet").alias("alphabets"))
     fan_ins = links.withColumn("n_links", F.count("*").over(Window.partitionBy("dest_bucket"))).where("n_links > 1")
     origins = fan_ins.withColumnRenamed("origin_bucket", "bucket_name")
-    offers = (
-        latest_entries(listings.join(origins, "bucket_name", "left_semi"))
-        .join(origins, "bucket_name")
-        .where(F.col("content_md5").isNotNull() & F.exists("alphabets", lambda alphabet: covers(alphabet)))
-    )
+    objects = latest_entries(lookup(listings, origins, ["bucket_name"], "left_semi")).where("content_md5 IS NOT NULL")
+    covered = F.exists("alphabets", lambda alphabet: covers(alphabet))
+    offers = lookup(objects, origins, ["bucket_name"], "inner").where(covered)
     conflicts = (
         offers.groupBy("dest_bucket", "object_key")
         .agg(F.count("*").alias("n_origins"), F.count_distinct("content_md5").alias("n_contents"))
         .where("n_contents > 1")
     )
     entries = listings.select(F.col("bucket_name").alias("dest_bucket"), "object_key")
-    held = entries.join(fan_ins, "dest_bucket", "left_semi").distinct().withColumn("in_dest", F.lit(True))
+    held = lookup(entries, fan_ins, ["dest_bucket"], "left_semi").distinct().withColumn("in_dest", F.lit(True))
     return conflicts.join(held, ["dest_bucket", "object_key"], "left").fillna({"in_dest": False})
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketframe.functions.numbers import ceil_div
-from bucketframe.operators.diff import destination_entries, offered_entries
+from bucketframe.operators.diff import offered_entries
+from bucketframe.operators.keyspace import filter_scope
+from bucketframe.operators.rules import usable_rules
+from bucketframe.operators.skew import lookup
 from bucketframe.sources import paths
 from bucketframe.sources.scratch import save
 
@@ -32,16 +35,18 @@ class KeyFilters:
 
 def save_key_filters(listings: DataFrame, rules: DataFrame, folder: str) -> KeyFilters:
     """Build the filter of every rule's destination and store it below a new folder."""
-    held = destination_entries(listings, rules)
-    sizes = held.groupBy("dest_bucket").agg(ceil_div(F.count("*"), KEYS_PER_WORD).alias("n_words"))
-    sizes = save(sizes, paths.join(folder, "sizes"))
-    words = held.join(sizes, "dest_bucket").groupBy("dest_bucket", _word()).agg(F.bit_or(_bits()).alias("bits"))
+    per_bucket = filter_scope(listings).groupBy(F.col("bucket_name").alias("dest_bucket"))
+    sizes = per_bucket.agg(ceil_div(F.count("*"), KEYS_PER_WORD).alias("n_words"))
+    sizes = save(sizes.join(usable_rules(rules), "dest_bucket", "left_semi"), paths.join(folder, "sizes"))
+    held = filter_scope(listings).select(F.col("bucket_name").alias("dest_bucket"), "object_key")
+    by_word = lookup(held, sizes, ["dest_bucket"], "inner").groupBy("dest_bucket", _word())
+    words = by_word.agg(F.bit_or(_bits()).alias("bits"))
     return KeyFilters(sizes, save(words, paths.join(folder, "words")))
 
 
 def surely_missing(listings: DataFrame, rules: DataFrame, filters: KeyFilters) -> DataFrame:
     """For each rule, the covered origin keys that its destination's filter rules out."""
-    probes = offered_entries(listings, rules).join(filters.sizes, "dest_bucket", "left")
+    probes = lookup(offered_entries(listings, rules), filters.sizes, ["dest_bucket"])
     probed = probes.select("rule_id", "dest_bucket", "object_key", _word()).join(
         filters.words, ["dest_bucket", "word"], "left"
     )

@@ -19,12 +19,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, in which a key may be hot, to an aggregate with one row per key.
+    """Join rows, in which a key may be hot, to a table with one row, or a few, per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides are shuffled directly
-    below the join. An aggregate on the join columns would lend the join its own partitioning and
-    so prevent that. Joining on their hash as well rules it out, and gives the sort a number to go
-    by. Null equals null in the key.
+    Adaptive execution splits a hot key over many tasks only if the join shares its partitioning
+    with no aggregate before or after it. Joining on the columns' hash as well rules such sharing
+    out, and gives the sort a number to go by. Null equals null in the key.
     """
     renamed = {name: f"lookup_{name}" for name in on}
     same_key = [F.xxhash64(*on) == F.xxhash64(*renamed.values())]

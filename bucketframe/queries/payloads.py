@@ -11,6 +11,7 @@ from bucketframe.functions.objects import body_length
 from bucketframe.functions.payloads import CHECKSUM_BYTES, stored_checksum
 from bucketframe.operators import fill
 from bucketframe.operators.listings import distinct_keys
+from bucketframe.operators.skew import lookup
 from bucketframe.sources.scratch import materialize, new_folder, report_findings, save_counting
 from bucketframe.sources.tables import read_table
 
@@ -28,7 +29,7 @@ def fill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("skipped %d fill requests; the reasons are in %s", totals["n_skipped"], folder)
 
     plannable = requests.where("problem IS NULL")
-    listings = read_table(spark, data_dir, "listings").join(plannable, "bucket_name", "left_semi")
+    listings = lookup(read_table(spark, data_dir, "listings"), plannable, ["bucket_name"], "left_semi")
     plan = fill.fill_plan(plannable, fill.prefix_states(distinct_keys(listings)))
     return plan.select("fill_id", "key_prefix", "quota", "n_existing", "to_create")
 

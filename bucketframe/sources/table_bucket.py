@@ -8,6 +8,8 @@ is the place of its row, which lets jobs shuffle places while bodies go straight
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -136,13 +138,15 @@ class TableBucket(Bucket):
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
         if not all(paths.arrow_can_open(path) for path in (self._path, self._base) if path):
             return self._read_by_join(entries)
-        # A group is what one task of a Parquet scan would read, so its size is bounded like a scan's.
-        splits = (
+        # Each task gets a stretch of neighbouring rows, so few row groups are opened by more than one.
+        order = ["file", "split", "chunk"]
+        chunks = (
             entries.where("version IS NOT NULL")
-            .groupBy("version.file", "version.split")
+            .groupBy("version.file", "version.split", F.expr(f"version.row DIV {ROWS_PER_READ}").alias("chunk"))
             .agg(F.sort_array(F.collect_list("version.row")).alias("rows"))
         )
-        objects = splits.repartition(tasks).mapInArrow(_read_splits, READ_SCHEMA)
+        stretches = chunks.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        objects = stretches.mapInArrow(_read_chunks, READ_SCHEMA)
         absent = entries.where("version IS NULL").select("object_key", F.lit(NO_SUCH_KEY).alias("error_text"))
         return objects.unionByName(absent, allowMissingColumns=True)
 
@@ -221,12 +225,13 @@ def row_version(commit: Column | None = None) -> Column:
     )
 
 
-def _read_splits(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in splits:
-        for file, rows in zip(batch["file"], batch["rows"]):
-            filesystem, path = paths.arrow_filesystem(file.as_py())
+def _read_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks:
+        for file, of_file in groupby(zip(batch["file"].to_pylist(), batch["rows"]), key=itemgetter(0)):
+            wanted = np.concatenate([rows.values.to_numpy() for _, rows in of_file])
+            filesystem, path = paths.arrow_filesystem(file)
             with filesystem.open_input_file(path) as source:
-                for objects in _take_rows(pq.ParquetFile(source, buffer_size=2**20), rows.values.to_numpy()):
+                for objects in _take_rows(pq.ParquetFile(source, buffer_size=2**20), wanted):
                     yield objects.append_column("error_text", pa.nulls(objects.num_rows, pa.string()))
 
 

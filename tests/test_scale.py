@@ -14,7 +14,7 @@ from bucketframe.operators.propagation import chained_sync_gains
 from bucketframe.operators.skew import ROWS_PER_BLOCK, expand_range, lookup
 from bucketframe.queries import all_queries, sql_specifications
 from bucketframe.sources.tables import read_table
-from tests.support import assert_same_rows, at, plan_of, run_sql, spark_settings, table
+from tests.support import assert_same_rows, at, plan_of, rows_of, run_sql, spark_settings, table
 
 QUERIES, SPECIFICATIONS = all_queries(), sql_specifications()
 
@@ -79,6 +79,15 @@ def test_a_lookup_splits_its_hot_key(spark, how, n_rows):
         assert "skew=true" in plan_of(joined)
 
 
+def test_an_aggregate_after_a_lookup_does_not_inherit_its_hot_partition(spark):
+    rows = spark.range(0, 8000, 1, 8).withColumn("key", F.least("id", F.lit(1)))
+    with spark_settings(spark, AS_IF_LARGE):
+        distinct = lookup(rows, spark.range(5).toDF("key"), ["key"], "inner").distinct()
+        sizes = [size for _, size in rows_of(distinct.groupBy(F.spark_partition_id()).count())]
+
+    assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
 def test_a_huge_range_is_expanded_by_many_tasks(spark):
     last = 8 * ROWS_PER_BLOCK + 3
     ranges = spark.createDataFrame(
