@@ -39,8 +39,7 @@ def fill_bucket(bucket: Bucket, size: int, count: int, options: JobOptions = Job
 
     def create(keys: DataFrame, tasks: int) -> DataFrame:
         # Bodies are made after the last shuffle, in the tasks that store them.
-        objects = generate_payloads(keys.repartition(tasks, "object_key"))
-        return bucket.put(objects.withColumn("user_metadata", F.lit(None).cast("map<string,string>")))
+        return bucket.put(generate_payloads(keys.repartition(tasks, "object_key")))
 
     n_new = run.counts["n_new"]
     keys = generate_keys(plan, seed, run.tasks_for(n_new)).select("object_key", "size_bytes")

@@ -15,12 +15,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bucketframe.functions.objects import body_digest, metadata_digest
 from bucketframe.functions.styles import DEFAULT_STYLE
+from bucketframe.sources.scratch import conform
 
 OK, FAILED, PLANNED, CONFLICT = "ok", "failed", "planned", "conflict"
 NO_SUCH_KEY = "no such key"
+NO_BODY = "the object has no body"
 CHANGED_SINCE_LISTING = "changed since it was listed"
 
 OUTCOME_SCHEMA = "object_key string, status string, size_bytes long, error_text string"
@@ -84,6 +87,18 @@ class Bucket(ABC):
         )
 
     def scan(self, *columns: Column | str) -> DataFrame:
-        """`object_key` and the given expressions, computed over every object where it is read."""
+        """`object_key` and the given expressions, computed over every object where it is read.
+
+        An object that is deleted meanwhile is left out. One that cannot be read is an error.
+        """
         objects = self.read(self.list(style=None), self.spark.sparkContext.defaultParallelism)
-        return objects.where("error_text IS NULL").select("object_key", *columns)
+        error = F.col("error_text")
+        unreadable = F.raise_error(F.concat_ws(": ", "object_key", error))
+        still_there = F.when(error.isNull(), True).when(error == NO_SUCH_KEY, False).otherwise(unreadable)
+        return objects.where(still_there).select("object_key", *columns)
+
+
+def prepare_put(objects: DataFrame) -> DataFrame:
+    """Objects with every column of a read. Metadata is optional, and a null body is that object's error."""
+    complete = conform(objects, READ_SCHEMA)
+    return complete.withColumn("error_text", F.coalesce("error_text", F.when(F.isnull("body"), NO_BODY)))

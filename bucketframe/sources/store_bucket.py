@@ -10,10 +10,10 @@ from __future__ import annotations
 import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from contextlib import closing, suppress
-from functools import reduce
-from itertools import batched, chain, islice, repeat
+from functools import cache, partial, reduce
+from itertools import batched, chain, islice
 from typing import Any, BinaryIO, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -35,6 +35,7 @@ from bucketframe.sources.bucket import (
     READ_SCHEMA,
     Bucket,
     BucketError,
+    prepare_put,
 )
 from bucketframe.sources.scratch import materialize_counting
 
@@ -148,7 +149,7 @@ class StoreBucket(Bucket):
 
         passes = []
         while True:
-            found = self._run(shards.repartition(tasks, *Shard._fields), _LISTED_SCHEMA, list_shard)
+            found = self._request(shards.repartition(tasks, *Shard._fields), _LISTED_SCHEMA, list_shard)
             found, totals = materialize_counting(found, "listing", n_shards=F.count("prefix"))
             passes.append(found.where("object_key IS NOT NULL").select(*Entry._fields))
             if not totals["n_shards"]:
@@ -163,7 +164,7 @@ class StoreBucket(Bucket):
         def if_held(client: StoreClient, entry: Row) -> list[Row]:
             return [entry] if client.has(entry["object_key"]) else []
 
-        return self._run(_spread(keys, tasks), "object_key string", if_held)
+        return self._request(_spread(keys, tasks), "object_key string", if_held)
 
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
         def read_object(client: StoreClient, entry: Row) -> Row:
@@ -185,14 +186,13 @@ class StoreBucket(Bucket):
 
     def put(self, objects: DataFrame) -> DataFrame:
         def put_object(client: StoreClient, row: Row) -> Row:
-            if row.get("error_text") or row["body"] is None:
-                return {"status": FAILED, "error_text": row.get("error_text") or "the object has no body"}
+            if row["error_text"]:
+                return {"status": FAILED, "error_text": row["error_text"]}
             metadata = {name: value or "" for name, value in row["user_metadata"] or ()}
             client.put(row["object_key"], io.BytesIO(row["body"]), metadata)
             return {"status": OK, "size_bytes": len(row["body"])}
 
-        needed = [name for name in objects.columns if name in ("object_key", "body", "user_metadata", "error_text")]
-        return self._per_object(objects.select(*needed), OUTCOME_SCHEMA, put_object)
+        return self._per_object(prepare_put(objects), OUTCOME_SCHEMA, put_object)
 
     def copy_from(self, origin: Bucket, entries: DataFrame, tasks: int) -> DataFrame:
         """Between two stores bodies are streamed, so objects of any size pass through little memory."""
@@ -208,7 +208,7 @@ class StoreBucket(Bucket):
 
         connect_origin, connect_dest = origin._connect, self._connect
         redact_origin, redact_dest = origin._redact, self._redact
-        return _run(
+        return _on_executors(
             _spread(entries, tasks, "size_bytes"),
             OUTCOME_SCHEMA,
             lambda: (connect_origin(), connect_dest()),
@@ -224,7 +224,7 @@ class StoreBucket(Bucket):
 
         delete_singly = _recording_errors(delete_object, self._redact)
         if if_unchanged:
-            return self._run(_spread(entries, tasks, "version"), OUTCOME_SCHEMA, delete_singly)
+            return self._request(_spread(entries, tasks, "version"), OUTCOME_SCHEMA, delete_singly)
 
         def delete_together(client: StoreClient, group: Sequence[Row]) -> list[Row]:
             """Keys that a bulk request does not settle are tried one by one, which gives each its own error."""
@@ -235,13 +235,13 @@ class StoreBucket(Bucket):
             return [{"object_key": key, "status": OK} for key in gone] + list(chain.from_iterable(others))
 
         keys = _spread(entries, tasks)
-        return _run(keys, OUTCOME_SCHEMA, self._connect, delete_together, self._threads, KEYS_PER_DELETE)
+        return _on_executors(keys, OUTCOME_SCHEMA, self._connect, delete_together, self._threads, KEYS_PER_DELETE)
 
     def _per_object(self, rows: DataFrame, schema: str, request: Callable[[StoreClient, Row], Row]) -> DataFrame:
-        return self._run(rows, schema, _recording_errors(request, self._redact))
+        return self._request(rows, schema, _recording_errors(request, self._redact))
 
-    def _run(self, rows: DataFrame, schema: str, request: Request) -> DataFrame:
-        return _run(rows, schema, self._connect, request, self._threads)
+    def _request(self, rows: DataFrame, schema: str, request: Request) -> DataFrame:
+        return _on_executors(rows, schema, self._connect, request, self._threads)
 
 
 def digest_stream(stream: BinaryIO) -> bytes:
@@ -272,7 +272,7 @@ def _recording_errors(request: Callable[[Any, Row], Row], redact: Callable[[str]
     return guarded
 
 
-def _run(
+def _on_executors(
     rows: DataFrame, schema: str, connect: Callable[[], Any], request: Request, threads: int, group_size: int = 0
 ) -> DataFrame:
     """Make one request per row, or per group of rows, on the executors, with one client per task."""
@@ -280,17 +280,28 @@ def _run(
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
         todo = chain.from_iterable(batch.to_pylist() for batch in batches)
-        client = None
-        with ThreadPoolExecutor(threads) as pool:
-            run_all = pool.map if threads > 1 else map
-            for window in batched(batched(todo, group_size) if group_size else todo, threads * REQUESTS_PER_THREAD):
-                client = client or connect()
-                for found in run_all(request, repeat(client), window):
-                    yield from found
+        client = cache(connect)
+        requests = (partial(request, client(), item) for item in (batched(todo, group_size) if group_size else todo))
+        return chain.from_iterable(_in_parallel(requests, threads))
 
     return rows.mapInArrow(lambda batches: _in_batches(results(batches), arrow_schema), schema)
 
 
+def _in_parallel(requests: Iterable[Callable[[], Iterable[Row]]], threads: int) -> Iterator[Iterable[Row]]:
+    """Results as they finish, with a bounded number of requests waiting. A slow one holds up no other."""
+    if threads == 1:
+        yield from (request() for request in requests)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        running = set()
+        for request in requests:
+            running.add(pool.submit(request))
+            if len(running) >= threads * REQUESTS_PER_THREAD:
+                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in finished)
+        yield from (future.result() for future in as_completed(running))
+
+
 def _in_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack rows into batches that are bounded in both rows and body bytes."""
     pending, pending_bytes = [], 0

@@ -30,6 +30,7 @@ from bucketframe.sources.bucket import (
     READ_SCHEMA,
     Bucket,
     BucketError,
+    prepare_put,
 )
 from bucketframe.sources.commit_log import CommitLog
 from bucketframe.sources.scratch import no_rows
@@ -159,12 +160,11 @@ class TableBucket(Bucket):
         return objects.withColumn("error_text", F.when(F.isnull("body"), NO_SUCH_KEY))
 
     def put(self, objects: DataFrame) -> DataFrame:
-        error = F.col("error_text") if "error_text" in objects.columns else F.lit(None).cast("string")
-        error = F.coalesce(error, F.when(F.isnull("body"), "the object has no body"))
+        error = F.col("error_text")
         if self._max_object_bytes is not None:
             refusal = f"the bucket takes no object over {self._max_object_bytes} bytes"
             error = F.coalesce(error, F.when(body_length() > self._max_object_bytes, refusal))
-        changes = objects.select(
+        changes = prepare_put(objects).select(
             "object_key",
             body_length().alias("size_bytes"),
             F.when(error.isNull(), F.col("body")).alias("body"),

@@ -40,7 +40,7 @@ def make_bucket(spark, folder: Path, kind: str, contents: Contents, **table_sett
         pq.write_table(object_rows(contents), base, row_group_size=4)
         return TableBucket.create(spark, str(folder / name), base, **table_settings)
     Shelf(shelf_path(str(folder), name)).create().put_all((key, *stored) for key, stored in contents.items())
-    return stand_in_bucket(str(folder), spark, ENDPOINTS[kind], name, page_size=3)
+    return stand_in_bucket(str(folder), spark, ENDPOINTS[kind], name, page_size=3, threads=3)
 
 
 def contents_of(bucket: Bucket) -> Contents:

@@ -187,7 +187,9 @@ def shelf_path(folder: str, bucket_name: str) -> str:
     return os.path.join(folder, f"{bucket_name.encode().hex()}.sqlite")
 
 
-def stand_in_bucket(folder: str, spark, endpoint: Endpoint, bucket_name: str, page_size: int = 1000) -> StoreBucket:
+def stand_in_bucket(
+    folder: str, spark, endpoint: Endpoint, bucket_name: str, page_size: int = 1000, threads: int = 1
+) -> StoreBucket:
     """A bucket with the provider's real client over a stand-in. A shard holds about two pages."""
     path = shelf_path(folder, bucket_name)
 
@@ -196,4 +198,4 @@ def stand_in_bucket(folder: str, spark, endpoint: Endpoint, bucket_name: str, pa
             return AzureClient(StandInContainer(Shelf(path), page_size), IF_NOT_MODIFIED, 2 * page_size)
         return S3Client(StandInS3(Shelf(path), page_size), bucket_name, pages_per_shard=2)
 
-    return StoreBucket(spark, endpoint.location_of(bucket_name), connect, threads=1, redact=endpoint.redact)
+    return StoreBucket(spark, endpoint.location_of(bucket_name), connect, threads=threads, redact=endpoint.redact)

@@ -104,6 +104,16 @@ def test_jobs_on_given_keys_take_them_literally(spark, tmp_path, kind):
     assert contents_of(dest) == {"ab/c": (b"below", {})}
 
 
+@pytest.mark.parametrize("kind", ["table", "s3"])
+def test_rows_need_a_body_but_no_metadata(spark, tmp_path, kind):
+    bucket = make_bucket(spark, tmp_path, kind, {})
+    rows = spark.createDataFrame([("ab", b"1"), ("cd", None), (None, b"2")], "object_key string, body binary")
+    report = write_objects(rows, bucket)
+
+    assert ledger_of(report.ledger) == {("ab", "put", "ok"), ("cd", "put", "failed")}
+    assert contents_of(bucket) == plain(ab=b"1")
+
+
 def test_reading_a_ledger_again_repeats_no_request(spark, tmp_path):
     bucket = make_bucket(spark, tmp_path, "s3", plain(ab=b"first"))
     report = empty_bucket(bucket)

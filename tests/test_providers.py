@@ -187,6 +187,23 @@ def test_a_worker_that_dies_amid_its_copies_is_run_again(spark, tmp_path):
     assert (report.counts["copy_ok"], shelf.contents(), contents_of(origin)) == (40, objects, {})
 
 
+def test_a_scan_skips_vanished_objects_but_not_unreadable_ones(spark, tmp_path):
+    path = str(tmp_path / "store.sqlite")
+    Shelf(path).create().put_all((key, b"", {}) for key in ("fine", "vanished"))
+
+    class PickyClient(S3Client):
+        def open(self, key):
+            if key == "denied":
+                raise PermissionError("access denied")
+            return super().open("absent" if key == "vanished" else key)
+
+    bucket = StoreBucket(spark, "s3://picky", lambda: PickyClient(StandInS3(Shelf(path)), "picky"))
+    assert contents_of(bucket) == plain(fine=b"")
+    Shelf(path).put_all([("denied", b"", {})])
+    with pytest.raises(Exception, match="denied: PermissionError"):
+        contents_of(bucket)
+
+
 def test_keys_that_a_bulk_delete_refuses_are_deleted_singly(spark, tmp_path):
     bucket = make_bucket(spark, tmp_path, "s3", {"ab\0": (b"", {}), "cd": (b"", {})})
     report = empty_bucket(bucket)
