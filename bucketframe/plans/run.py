@@ -21,7 +21,7 @@ from bucketframe.functions.numbers import sum_or_zero
 from bucketframe.functions.styles import DEFAULT_STYLE, alphabet_of
 from bucketframe.operators.skew import shuffle_width
 from bucketframe.sources import paths
-from bucketframe.sources.bucket import CONFLICT, FAILED, OK, PLANNED, Bucket, BucketError
+from bucketframe.sources.bucket import FAILED, PLANNED, STATUSES, Bucket, BucketError
 from bucketframe.sources.scratch import conform, new_folder, no_rows, save, save_counting
 
 log = logging.getLogger(__name__)
@@ -194,7 +194,7 @@ class Run:
         """Add outcomes to the ledger. This is the one evaluation that performs their requests."""
         self._n_parts += 1
         entries = conform(outcomes.withColumn("action_type", F.lit(action)), LEDGER_SCHEMA)
-        statuses = {f"{action}_{name}": F.count_if(F.col("status") == name) for name in (OK, FAILED, PLANNED, CONFLICT)}
+        statuses = {f"{action}_{status}": F.expr(f"count_if(status = '{status}')") for status in STATUSES}
         part = paths.join(self.folder, "ledger", f"{self._n_parts:06d}-{action}")
         _, totals = save_counting(entries, part, **statuses)
         self.counts.update(+Counter(totals))

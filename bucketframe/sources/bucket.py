@@ -21,7 +21,7 @@ from bucketframe.functions.objects import body_digest, metadata_digest
 from bucketframe.functions.styles import DEFAULT_STYLE
 from bucketframe.sources.scratch import conform
 
-OK, FAILED, PLANNED, CONFLICT = "ok", "failed", "planned", "conflict"
+STATUSES = OK, FAILED, PLANNED, CONFLICT = "ok", "failed", "planned", "conflict"
 NO_SUCH_KEY = "no such key"
 NO_BODY = "the object has no body"
 CHANGED_SINCE_LISTING = "changed since it was listed"

@@ -13,7 +13,6 @@ import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,8 +75,7 @@ def report_findings(spark: SparkSession, label: str, findings: dict[str, float |
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -128,7 +128,7 @@ class TableBucket(Bucket):
         if not commits:
             return base, None
         changes = self._changes.read(commits).where("error_text IS NULL")
-        return base, changes.withColumn("version", row_version(F.col("commit"))).select(*base.columns)
+        return base, changes.withColumn("version", row_version("commit")).select(*base.columns)
 
     def locate(self, keys: DataFrame) -> DataFrame:
         return keys.select("object_key").join(self.list(style=None), "object_key", "left")
@@ -215,14 +215,10 @@ class TableBucket(Bucket):
         self._changes.write(live, number, snapshot=True)
 
 
-def row_version(commit: Column | None = None) -> Column:
+def row_version(commit: str = str(BASE_COMMIT)) -> Column:
     """The version of the row being scanned: its commit, its file, the split of that file, its place."""
-    return F.struct(
-        (F.lit(BASE_COMMIT).cast("long") if commit is None else commit).alias("commit"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.row_index").alias("row"),
-    )
+    place = "_metadata.file_path AS file, _metadata.file_block_start AS split, _metadata.row_index AS row"
+    return F.expr(f"struct(bigint({commit}) AS commit, {place})")
 
 
 def _read_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
