@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,18 +46,28 @@ def slash_count(key: Column | str) -> Column:
     return F.octet_length(key) - F.octet_length(F.replace(key, F.lit("/")))
 
 
-def folder_at(key: Column | str, depth: Column) -> Column:
+def folder_at(key: Column | str, depth: Column | str) -> Column:
     """The folder of a key at a depth: the key through that many slashes, empty at depth zero."""
-    key = F.col(key) if isinstance(key, str) else key
     head = F.call_function("substring_index", key, F.lit("/"), depth)
-    return F.when(depth == 0, "").otherwise(F.concat(head, F.lit("/")))
+    return F.when(F.equal_null(depth, F.lit(0)), "").otherwise(F.concat(head, F.lit("/")))
+
+
+def common_prefix_length(key: Column | str, other: Column | str) -> Column:
+    """How many leading characters two keys share, found by bisection."""
+    length = F.length(key)
+    top_bit = F.floor(F.log2(length + 1)).cast("int")
+
+    def try_bit(shared: Column, bit: Column) -> Column:
+        longer = shared + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when((longer <= length) & F.startswith(other, F.left(key, longer)), longer).otherwise(shared)
+
+    return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), try_bit)
 
 
 def fold_ascii_case(key: Column | str) -> Column:
     """The key with A-Z turned into a-z and every other character unchanged."""
-    upper = ALPHABETS["letters"][26:]
     is_ascii = F.length(key) == F.octet_length(key)
-    return F.when(is_ascii, F.lower(key)).otherwise(F.translate(key, upper, upper.lower()))
+    return F.when(is_ascii, F.lower(key)).otherwise(F.translate(key, ascii_uppercase, ascii_lowercase))
 
 
 def may_change_under_nfc(key: Column | str) -> Column:

@@ -122,7 +122,7 @@ def folder_usage(listings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_objects"), F.sum("size_bytes").alias("total_bytes"))
     )
     ancestors = leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), keys.slash_count("leaf"))))
-    folders = ancestors.withColumn("folder", keys.folder_at("leaf", F.col("depth")))
+    folders = ancestors.withColumn("folder", keys.folder_at("leaf", "depth"))
     return folders.groupBy("bucket_name", "folder", "depth").agg(
         F.sum("n_objects").alias("n_objects"),
         F.sum("total_bytes").alias("total_bytes"),

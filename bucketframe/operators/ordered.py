@@ -12,9 +12,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bucketframe.operators.skew import shuffle_width
 from bucketframe.sources.scratch import materialize
 
 
+def with_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add `slice`, which numbers consecutive ranges of the order that each fit one task.
+
+    The rows come partitioned by slice, so windows that include it need no further shuffle.
+    """
+    ranges = rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    return ranges.repartitionById(shuffle_width(rows.sparkSession), "slice")
+
+
 def running_sum(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add column `name`: the sum of the non-null `value` up to and including each row."""
     return _running(rows, group, order, value, name, F.sum, lambda own, carried: own + F.ifnull(carried, F.lit(0)))
@@ -34,14 +44,9 @@ def _running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    within_slice = Window.partitionBy("slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Slice boundaries come from sampling, so both readers below must see one stored evaluation.
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order)
-        .withColumn("slice", F.spark_partition_id())
-        .withColumn(name, aggregate(value).over(within_slice)),
-        "slices",
-    )
+    sliced = materialize(with_slices(rows, *group, *order).withColumn(name, aggregate(value).over(so_far)), "slices")
 
     # Only a slice's last group can hand a total on, and only its first group can receive one.
     edges = sliced.groupBy("slice").agg(

@@ -18,6 +18,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A listing with no more pages than this is followed inside a single row.
 MAX_PAGES_IN_ROW = 256
 
+_PAGES_TYPE = "array<struct<marker: string, next_marker: string>>"
+
 
 def page_entries(pages: DataFrame) -> DataFrame:
     """One row per entry with its decoded `object_key`, and one per fetch that gave no entries array.
@@ -122,20 +124,24 @@ def page_chains(fetches: DataFrame, max_in_row: int = MAX_PAGES_IN_ROW) -> DataF
 def _walk_in_row(pages: DataFrame) -> DataFrame:
     """Per listing: `n_pages` reached, whether the chain `ended`, and the absent `resume_marker`."""
 
-    def step(visited: Column, _: Column) -> Column:
-        wanted = F.try_element_at(visited, F.lit(-1)).next_marker
-        return F.array_union(visited, F.filter("pages", lambda page: page.marker == wanted))
+    def page_at(pages: Column | str, marker: Column) -> Column:
+        return F.get(F.filter(pages, lambda page: page.marker.eqNullSafe(marker)), 0)
+
+    def step(walk: Column, _: Column) -> Column:
+        """Go on to the wanted page, unless it is absent or was visited. The first page has no marker."""
+        page = page_at("pages", walk.wanted)
+        moved = F.struct(F.array_append(walk.visited, page).alias("visited"), page.next_marker.alias("wanted"))
+        return F.when(page.isNull() | page_at(walk.visited, walk.wanted).isNotNull(), walk).otherwise(moved)
 
     listings = pages.groupBy("listing_id").agg(F.collect_list(F.struct("marker", "next_marker")).alias("pages"))
-    first_page = F.filter("pages", lambda page: page.marker.isNull())
-    walked = listings.withColumn("visited", F.aggregate("pages", first_page, step))
-    wanted = F.try_element_at("visited", F.lit(-1)).next_marker
-    absent = ~F.exists("pages", lambda page: page.marker.eqNullSafe(wanted))
+    start = F.struct(F.array().cast(_PAGES_TYPE).alias("visited"), F.lit(None).cast("string").alias("wanted"))
+    walked = listings.withColumn("walk", F.aggregate("pages", start, step))
+    wanted = F.col("walk.wanted")
     return walked.select(
         "listing_id",
-        F.size("visited").cast("long").alias("n_pages"),
+        F.size("walk.visited").cast("long").alias("n_pages"),
         wanted.isNull().alias("ended"),
-        F.when(absent, wanted).alias("resume_marker"),
+        F.when(page_at("pages", wanted).isNull(), wanted).alias("resume_marker"),
     )
 
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bucketframe.functions.keys import common_prefix_length
 from bucketframe.functions.numbers import ceil_div
-from bucketframe.functions.styles import PREFIX_LENGTH, key_prefix
-from bucketframe.operators.listings import distinct_keys
-from bucketframe.sources.scratch import materialize, materialize_counting
-
-FIRST_STRIDE = 8
-MAX_STRIDE = 256
+from bucketframe.functions.styles import PREFIX_LENGTH
+from bucketframe.operators.listings import OBJECT, distinct_keys
+from bucketframe.operators.ordered import with_slices
+from bucketframe.operators.skew import lookup
+from bucketframe.sources.scratch import materialize
 
 
 def adaptive_prefix_shards(listings: DataFrame, shards_per_bucket: int = 500, min_limit: int = 10) -> DataFrame:
@@ -22,33 +20,19 @@ def adaptive_prefix_shards(listings: DataFrame, shards_per_bucket: int = 500, mi
     A prefix is crowded if more keys start with it than the bucket's limit, which is its number of
     keys over `shards_per_bucket` but at least `min_limit`. A key that is too short to have an
     uncrowded prefix is a shard for itself alone, marked `exact_key`.
-
-    Each pass looks only at the keys below a prefix that is still crowded and counts a stride of
-    further lengths at once. Strides double, so even very long common prefixes take few passes.
     """
-    keys = materialize(distinct_keys(listings), "keys")
-    roots = keys.groupBy("bucket_name", key_prefix().alias("shard")).agg(*_key_counts(PREFIX_LENGTH))
-    n_keys = F.sum("n_objects").over(Window.partitionBy("bucket_name"))
-    prefixes = roots.withColumn("limit", F.greatest(ceil_div(n_keys, shards_per_bucket), F.lit(min_limit)))
-
-    length, stride, passes = PREFIX_LENGTH, FIRST_STRIDE, []
-    while True:
-        at_frontier = _crowded() & (F.length("shard") == length)
-        counted, totals = materialize_counting(prefixes, "prefixes", n_frontier=F.count_if(at_frontier))
-        passes.append(counted)
-        if not totals["n_frontier"]:
-            break
-        prefixes = _prefixes_below(keys, counted.where(at_frontier), length, length + stride)
-        length, stride = length + stride, min(2 * stride, MAX_STRIDE)
-
-    counted = reduce(DataFrame.unionByName, passes)
-    crowded = counted.where(_crowded()).select("bucket_name", F.col("shard").alias("parent"))
-    with_parent = counted.withColumn("parent", F.left("shard", F.length("shard") - 1))
-    below_crowded = with_parent.join(crowded, ["bucket_name", "parent"], "left_semi").drop("parent")
-    exact = _crowded() | (F.length("shard") < PREFIX_LENGTH)
+    keys = distinct_keys(listings)
+    limit = F.greatest(ceil_div(F.count("*"), shards_per_bucket), F.lit(min_limit))
+    limits = keys.groupBy("bucket_name").agg(limit.alias("limit"))
+    prefixes = materialize(_count_prefixes(_stems(lookup(keys, limits, ["bucket_name"], "inner"))), "prefixes")
+
+    crowded, length = F.col("n_objects") > F.col("limit"), F.length("shard")
+    parents = prefixes.where(crowded).select("bucket_name", F.col("shard").alias("parent"), crowded.alias("divided"))
+    exact = crowded | (length < PREFIX_LENGTH)
     return (
-        passes[0]
-        .unionByName(below_crowded)
+        prefixes.withColumn("parent", F.left("shard", length - 1))
+        .join(parents, ["bucket_name", "parent"], "left")
+        .where(F.col("divided") | (length <= PREFIX_LENGTH))
         .where(~exact | (F.col("n_whole") > 0))
         .select(
             "bucket_name",
@@ -59,29 +43,34 @@ def adaptive_prefix_shards(listings: DataFrame, shards_per_bucket: int = 500, mi
     )
 
 
-def _crowded() -> Column:
-    return F.col("n_objects") > F.col("limit")
+def _stems(keys: DataFrame) -> DataFrame:
+    """Keys cut off beyond their longest crowded prefix, with `n_objects` and the `n_whole` that lost nothing.
 
-
-def _key_counts(length: int) -> list[Column]:
-    """How many keys a prefix of that length has, and how many of them it spells out in full."""
-    return [F.count("*").alias("n_objects"), F.count_if(F.length("object_key") <= length).alias("n_whole")]
+    Sorted keys are taken in blocks of at most the limit. The keys of a crowded prefix are adjacent
+    and outnumber a block, so they include the first or last key of every block that they touch.
+    What a key shares with those two therefore bounds its crowded prefixes, and each block is left
+    with few stems however many keys it has.
+    """
+    place = F.row_number().over(Window.partitionBy("slice", "bucket_name").orderBy("object_key"))
+    blocks = with_slices(keys, *OBJECT).withColumn("block", ceil_div(place, F.col("limit")))
+    block = Window.partitionBy("slice", "bucket_name", "block")
+    ends = blocks.withColumns({"first": F.min("object_key").over(block), "last": F.max("object_key").over(block)})
+    shared = F.greatest(*(common_prefix_length("object_key", end) for end in ("first", "last")))
+    cut = ends.withColumn("stem", F.left("object_key", F.greatest(shared + 1, F.lit(PREFIX_LENGTH))))
+    return cut.groupBy("bucket_name", "limit", "stem").agg(
+        F.count("*").alias("n_objects"), F.count_if(F.col("stem") == F.col("object_key")).alias("n_whole")
+    )
 
 
-def _prefixes_below(keys: DataFrame, frontier: DataFrame, length: int, deepest: int) -> DataFrame:
-    """The prefixes of up to `deepest` characters below the frontier, with their key counts."""
-    stems = (
-        keys.where(F.length("object_key") > length)
-        .withColumn("shard", key_prefix(length=length))
-        .join(frontier.select("bucket_name", "shard", "limit"), ["bucket_name", "shard"])
-        .groupBy("bucket_name", "limit", key_prefix(length=deepest).alias("stem"))
-        .agg(*_key_counts(deepest))
-    )
+def _count_prefixes(stems: DataFrame) -> DataFrame:
+    """Counts for every prefix of a stem. They are exact for crowded prefixes and their children."""
+    stem_length = F.length("stem")
+    lengths = F.sequence(F.least(stem_length, F.lit(PREFIX_LENGTH)), stem_length)
     return (
-        stems.withColumn("length", F.explode(F.sequence(F.lit(length + 1), F.length("stem"))))
+        stems.withColumn("length", F.explode(lengths))
         .groupBy("bucket_name", "limit", F.left("stem", "length").alias("shard"))
         .agg(
             F.sum("n_objects").alias("n_objects"),
-            F.sum(F.when(F.col("length") == F.length("stem"), F.col("n_whole")).otherwise(0)).alias("n_whole"),
+            F.sum(F.when(F.col("length") == stem_length, F.col("n_whole")).otherwise(0)).alias("n_whole"),
         )
     )

@@ -25,9 +25,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Spark would write only milliseconds. It reads this form unasked, and faster than by a pattern.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 class IncompleteManifest(ValueError):
     """A manifest did not load with the number of rows that it was written with."""
@@ -47,7 +49,7 @@ def export_manifest(rows: DataFrame, folder: str) -> int:
     """Write rows as CSV files to a new folder and return their number."""
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("n_rows")).write
-    writer.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder, mode="errorifexists")
+    writer.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
     return written.get["n_rows"]
 
 

@@ -23,7 +23,15 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 
 
 @pytest.mark.parametrize(
-    "name", ["copy_batches", "replication_lag", "missing_objects", "fan_in_conflicts", "mirror_bucket"]
+    "name",
+    [
+        "adaptive_prefix_shards",
+        "copy_batches",
+        "replication_lag",
+        "missing_objects",
+        "fan_in_conflicts",
+        "mirror_bucket",
+    ],
 )
 def test_results_do_not_depend_on_broadcasts_or_partitions(spark, awkward_dir, name):
     with spark_settings(spark, AS_IF_LARGE):
