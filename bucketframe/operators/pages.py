@@ -15,8 +15,9 @@ HTTP_OK = 200
 PAYLOAD_SCHEMA = "struct<entries: array<variant>, seal: string>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A listing with no more pages than this is followed inside a single row.
-MAX_PAGES_IN_ROW = 256
+# A listing with no more pages than this is followed inside a single row. That is quadratic in its
+# pages, and at about this length costs as much as the joins do.
+MAX_PAGES_IN_ROW = 100
 
 _PAGES_TYPE = "array<struct<marker: string, next_marker: string>>"
 

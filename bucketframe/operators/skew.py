@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,21 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat within an Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` has no partial step and sends every copy of a row to one task.
+    This is that missing step.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def split_by_group_size(rows: DataFrame, group: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most `limit` rows, and those of larger groups, if there are any."""
     large = rows.groupBy(group).count().where(F.col("count") > limit).select(group)

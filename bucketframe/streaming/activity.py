@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bucketframe.functions.numbers import MINUTE, sum_or_zero, utc_hour
+from bucketframe.operators.skew import thin_repeats
 from bucketframe.sources import paths
 from bucketframe.sources.commit_log import MergedTable, greatest_per_key
 from bucketframe.streaming.runner import start_stream
@@ -45,7 +46,8 @@ class BucketActivity:
             (F.unix_micros("published_at") - F.unix_micros("event_time") > LATE_AFTER).alias("is_late"),
         )
         totals = (
-            changes.dropDuplicates(["event_id"])
+            thin_repeats(changes)
+            .dropDuplicates(["event_id"])
             .groupBy(*_HOUR)
             .agg(
                 F.count_if(is_put).alias("n_puts"),

@@ -74,18 +74,22 @@ def find_bursts(failures: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     order, at most one row per period however many failures an outage brings.
     """
     period = ["target_bucket", "period"]
-    failures = failures.withColumn("period", floor_div(F.col("at"), max_gap))
-    periods = failures.groupBy(*period).agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    per_key = (
+        failures.withColumn("period", floor_div(F.col("at"), max_gap))
+        .groupBy(*period, "object_key")
+        .agg(F.min("at").alias("earliest"), F.max("at").alias("latest"), F.count("*").alias("n_failures"))
+    )
+    periods = per_key.groupBy(*period).agg(F.min("earliest").alias("first_at"), F.max("latest").alias("last_at"))
     in_order = Window.partitionBy("target_bucket").orderBy("period")
     continues = F.col("first_at") - F.lag("last_at").over(in_order) <= max_gap
     starts = periods.withColumn("start", F.when(continues, None).otherwise(F.col("first_at")))
     burst_of_period = starts.select(*period, F.max("start").over(in_order).alias("first_at"))
     return (
-        lookup(failures, burst_of_period, period, "inner")
+        lookup(per_key, burst_of_period, period, "inner")
         .groupBy("target_bucket", "first_at")
         .agg(
-            F.max("at").alias("last_at"),
-            F.count("*").alias("n_failures"),
+            F.max("latest").alias("last_at"),
+            F.sum("n_failures").alias("n_failures"),
             F.count_distinct("object_key").alias("n_objects"),
         )
     )

@@ -11,7 +11,7 @@ from bucketframe.operators.lineage import copy_lineage
 from bucketframe.operators.ordered import running_min, running_sum
 from bucketframe.operators.pages import page_chains
 from bucketframe.operators.propagation import chained_sync_gains
-from bucketframe.operators.skew import ROWS_PER_BLOCK, expand_range, lookup
+from bucketframe.operators.skew import ROWS_PER_BLOCK, expand_range, lookup, thin_repeats
 from bucketframe.queries import all_queries, sql_specifications
 from bucketframe.sources.tables import read_table
 from tests.support import assert_same_rows, at, plan_of, rows_of, run_sql, spark_settings, table
@@ -96,6 +96,15 @@ def test_an_aggregate_after_a_lookup_does_not_inherit_its_hot_partition(spark):
     assert sum(sizes) == 8000 and max(sizes) < 2000
 
 
+def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 2).select(F.when(F.col("id") % 1000 == 0, F.col("id")).alias("event_id"))
+    thinned = thin_repeats(rows)
+
+    kept = rows_of(thinned)
+    assert set(kept) == set(rows_of(rows)) and len(kept) < 40
+    assert "Exchange" not in plan_of(thinned)
+
+
 def test_a_huge_range_is_expanded_by_many_tasks(spark):
     last = 8 * ROWS_PER_BLOCK + 3
     ranges = spark.createDataFrame(
