@@ -57,15 +57,19 @@ def run_saved_syncs(
     def run_rule(rule: Row, earlier: list[Future]) -> tuple:
         wait(earlier)
         rule_options = replace(options, style=rule.prefix_style or DEFAULT_STYLE)
+        origin_end, dest_end = Endpoint(**rule.origin.asDict()), Endpoint(**rule.dest.asDict())
         try:
-            origin = connect(spark, Endpoint(**rule.origin.asDict()), rule.origin_bucket)
-            dest = connect(spark, Endpoint(**rule.dest.asDict()), rule.dest_bucket)
+            origin, dest = connect(spark, origin_end, rule.origin_bucket), connect(spark, dest_end, rule.dest_bucket)
             report = sync_buckets(origin, dest, rule_options, delete=bool(rule.delete_origin))
         except BucketError as refusal:
             log.error("rule %d was refused: %s", rule.rule_id, refusal)
             return rule.rule_id, "refused", str(refusal)
         except JobFailed as failure:
             report = failure.report
+        except Exception as error:
+            problem = dest_end.redact(origin_end.redact(f"{type(error).__name__}: {error}"))
+            log.error("rule %d failed: %s", rule.rule_id, problem)
+            return rule.rule_id, "failed", problem
         outcome = ("failed", f"see {report.folder}") if report.n_failed else ("done", None)
         return rule.rule_id, *outcome, *(report.counts[count] for count in _COUNTS.values())
 

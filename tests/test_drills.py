@@ -3,8 +3,10 @@
 import re
 from collections import Counter
 
+import pytest
+
 from bucketframe.queries import drills, sql_specifications
-from tests.support import assert_same_rows, checksummed, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, at, checksummed, read_rows, rows_of, run_sql, write_tables
 
 COVERED = re.compile(r"[0-9a-zA-Z!_.*'()-]{2}")
 
@@ -22,6 +24,22 @@ def test_a_resumed_sync_ends_like_an_unbroken_one(spark, any_dir):
     assert set(rows_of(result.select("copied", "stored_by"))) == {(False, None), (True, 1), (True, 2)}
 
 
+@pytest.mark.parametrize("stored_by", [[1], [1, 2]])
+def test_the_first_run_stops_between_as_few_as_two_copies(spark, tmp_path, stored_by):
+    objects = [(f"key{number}", 1, b"x", None, at(0)) for number in stored_by]
+    result = drills.sync_resume_after_stop(spark, write_tables(tmp_path, origin_objects=objects))
+
+    assert_same_rows(result.select("stored_by"), [(number,) for number in stored_by])
+
+
+def test_without_a_refused_copy_the_migration_deletes(spark, tmp_path):
+    origin = [("fits", 512, b"x" * 512, None, at(0)), ("stale", 513, b"x" * 513, None, at(0))]
+    tables = write_tables(tmp_path, origin_objects=origin, dest_objects=[("stale", 1, b"y", None, at(0))])
+
+    expected = [("fits", "ok", None, False, True), ("stale", "not_needed", None, True, True)]
+    assert_same_rows(drills.migrate_with_failed_copies(spark, tables), expected)
+
+
 def test_a_resumed_fill_reaches_each_quota_exactly(spark, any_dir):
     keys = bodies(any_dir, "test_objects")
     before, quota = Counter(key[:2] for key in keys), -(-len(keys) // 100)

@@ -211,6 +211,22 @@ def test_keys_that_a_bulk_delete_refuses_are_deleted_singly(spark, tmp_path):
     assert (ledger_of(report.ledger), contents_of(bucket)) == ({("ab\0", "delete", "ok"), ("cd", "delete", "ok")}, {})
 
 
+def test_an_unreachable_store_fails_only_its_own_rule(spark, tmp_path):
+    for name in "ab":
+        Shelf(shelf_path(str(tmp_path), name)).create()
+
+    def connect(session, endpoint, bucket_name):
+        if bucket_name == "down":
+            raise ConnectionError("no route")
+        return stand_in_bucket(str(tmp_path), session, endpoint, bucket_name)
+
+    configs = table(spark, "bucket_configs", [(name, "s3", "north", None, "x") for name in ("a", "b", "down")])
+    rules = table(spark, "sync_rules", [(1, "a", "down"), (2, "a", "b", "hex")])
+    outcomes = run_saved_syncs(rules, configs, connect=connect).select("rule_id", "outcome", "problem")
+
+    assert_same_rows(outcomes, [(1, "failed", "ConnectionError: no route"), (2, "done", None)])
+
+
 def test_saved_syncs_that_share_a_bucket_run_in_order(spark, tmp_path):
     stocked = {"a": plain(k1=b"a", k2=b"a"), "b": plain(k2=b"b"), "c": {}}
     shelves = {name: Shelf(shelf_path(str(tmp_path), name)).create() for name in stocked}
