@@ -2,7 +2,7 @@
 
 A filter is a table of 64-bit words. A key picks one word and sets a few bits in it, so building a
 filter is one aggregate and probing it is one equi-join, at any size. A filter never denies a key
-that it holds, and wrongly claims about one in 4,000 others.
+that it holds, and wrongly claims about one in 2,800 others.
 """
 
 from __future__ import annotations

@@ -79,6 +79,17 @@ def test_predictions_are_always_usable(spark, awkward_dir, cutoff):
     assert {0 <= risk <= 1 for _, _, risk in rows_of(risks)} == {True}
 
 
+@pytest.mark.parametrize("history_rows", [[("ok", 7)], [("ok", 7), ("failed", 7)], [("ok", 7), ("ok", 900)]])
+def test_one_or_two_earlier_copies_are_enough_to_fit(spark, tmp_path, history_rows):
+    earlier = [
+        (number, 1, "k", "copy", status, 1, 5, None, at(0), ms) for number, (status, ms) in enumerate(history_rows)
+    ]
+    tables = write_tables(tmp_path, transfer_log=[*earlier, (9, 1, "k", "copy", "ok", 1, 2**40, None, CUTOFF, 3)])
+
+    assert 1 <= forecasts.copy_time_model(spark, tables).first().predicted_ms < math.inf
+    assert 0 < forecasts.copy_failure_model(spark, tables).first().risk < 1
+
+
 def test_models_of_no_entries_are_empty(spark, empty_dir):
     for query in (forecasts.copy_time_model, forecasts.copy_failure_model, forecasts.recommend_task_count):
         assert query(spark, empty_dir).isEmpty()
