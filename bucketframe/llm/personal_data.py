@@ -30,7 +30,7 @@ _SIGN = r"(?:[0-9@]|\[at\])"
 _PART = r"[A-Za-z0-9@_%+()\[\]]"
 _JOINT = r"[./:-]"
 CANDIDATE = (
-    rf"(?<!{_PART})(?<!{_PART}{_JOINT})(?=(?:{_PART}|{_JOINT}(?={_PART}))*?{_SIGN})"
+    rf"(?<!{_PART})(?<!{_PART}{_JOINT})(?=(?:(?!{_SIGN}){_PART}|{_JOINT}(?={_PART}))*+{_SIGN})"
     rf"{_PART}++(?:{_JOINT}{_PART}++|(?<=[0-9)])\x20(?=\(?[0-9]){_PART}++)*+"
 )
 SHORTEST_CANDIDATE = 6
