@@ -31,6 +31,9 @@ STEM_LENGTHS = (4, 5, 6)
 STANDARD_ERRORS = 3.0
 LEAST_RELEVANCE = 0.2
 
+# One more term stands for the rest of a text, once per byte, so that the cosine sees how dense the others are.
+LENGTH_WEIGHT = 0.04
+
 # Next to the neighbours, the toxic share of examples without any term votes with this weight.
 PRIOR_VOTE = 0.5
 
@@ -52,10 +55,13 @@ class Vocabulary:
         return Counter(number for _, number in found)
 
     def vector(self, data: bytes) -> Vector:
-        """A text's TF-IDF vector of length 1, with logarithmic term frequencies."""
-        counts = np.array(sorted(self.counts(data).items()), np.int64).reshape(-1, 2)
-        weights = (1 + np.log(counts[:, 1])) * self.weights[counts[:, 0]]
-        return counts[:, 0], weights / (np.linalg.norm(weights) or 1.0)
+        """A text's TF-IDF vector of length 1, by the square roots of its frequencies. Without a term it is empty."""
+        counts = sorted(self.counts(data).items())
+        if not counts:
+            return np.empty(0, np.int64), np.empty(0)
+        terms, frequencies = np.array([*counts, (len(self.weights), len(data))]).T
+        weights = np.sqrt(frequencies) * np.append(self.weights[terms[:-1]], LENGTH_WEIGHT)
+        return terms, weights / np.linalg.norm(weights)
 
 
 @dataclass(frozen=True)
@@ -129,7 +135,7 @@ def fit_toxicity(
     ids, marks, *columns = (column.to_numpy() for column in table.columns)
     # One more clean example and a tenth of a toxic one keep the share strictly between 0 and 1.
     prior = (totals["toxic"] - marks.sum() + 0.1) / (totals["n"] - len(marks) + 1.1)
-    model = ToxicityModel(vocabulary, BlockMaxIndex(list(zip(*columns)), len(terms)), ids, marks, prior, k)
+    model = ToxicityModel(vocabulary, BlockMaxIndex(list(zip(*columns)), len(terms) + 1), ids, marks, prior, k)
     return replace(model, calibration=_calibrate(model, vectors))
 
 
