@@ -7,11 +7,11 @@ from pyspark import cloudpickle
 from bucketframe.plans.empty import empty_bucket
 from bucketframe.plans.export import export_bucket
 from bucketframe.plans.fill import fill_bucket
-from bucketframe.plans.listing import list_bucket
+from bucketframe.plans.listing import list_bucket, list_with_progress
 from bucketframe.plans.objects import copy_objects, delete_objects, read_objects, write_objects
 from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, Report
 from bucketframe.plans.saved_syncs import run_saved_syncs
-from bucketframe.plans.sync import migrate_live_bucket, mirror_bucket, sync_buckets
+from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, sync_buckets
 from bucketframe.sources.bucket import Bucket, BucketError
 from bucketframe.sources.catalog import open_bucket
 from bucketframe.sources.table_bucket import TableBucket
@@ -24,6 +24,7 @@ __all__ = [
     "JobFailed",
     "JobOptions",
     "JobStopped",
+    "MigrationUnfinished",
     "Report",
     "TableBucket",
     "copy_objects",
@@ -32,6 +33,7 @@ __all__ = [
     "export_bucket",
     "fill_bucket",
     "list_bucket",
+    "list_with_progress",
     "migrate_live_bucket",
     "mirror_bucket",
     "open_bucket",

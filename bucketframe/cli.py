@@ -13,10 +13,10 @@ from bucketframe.functions.styles import ALPHABETS, DEFAULT_STYLE
 from bucketframe.plans.empty import empty_bucket
 from bucketframe.plans.export import export_bucket
 from bucketframe.plans.fill import fill_bucket
-from bucketframe.plans.listing import list_bucket
+from bucketframe.plans.listing import list_bucket, list_with_progress
 from bucketframe.plans.run import JobFailed, JobOptions, Report
 from bucketframe.plans.saved_syncs import run_saved_syncs
-from bucketframe.plans.sync import migrate_live_bucket, mirror_bucket, sync_buckets
+from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, sync_buckets
 from bucketframe.queries import all_queries
 from bucketframe.sources.catalog import folder_bucket, open_bucket
 from bucketframe.sources.table_bucket import TableBucket
@@ -63,14 +63,17 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     listing = command(_list, "bucket", changes=False)
-    listing.add_argument("--summary", action="store_true", help="only count the objects")
+    manner = listing.add_mutually_exclusive_group()
+    manner.add_argument("--summary", action="store_true", help="only count the objects")
+    manner.add_argument("--progress", action="store_true", help="store each prefix's count while listing")
 
     sync = command(_sync, "origin", "dest")
     sync.add_argument("--delete", action="store_true", help="then delete the origin's objects: a migration")
     sync.add_argument("--verify", choices=["content", "key"], default="content", help="what must match to delete")
     sync.add_argument("--verbose", action="store_true", help="also store the missing keys as a table")
 
-    command(_migrate_live, "origin", "dest").add_argument("--max-passes", type=int, default=10)
+    live = command(_migrate_live, "origin", "dest")
+    live.add_argument("--max-passes", type=int, help="fail if objects are left after this many (default: no limit)")
     command(_mirror, "origin", "dest")
     command(_empty, "bucket")
     command(_export, "bucket", style=EVERY_KEY).add_argument("--folder", required=True, metavar="PATH")
@@ -109,6 +112,8 @@ def _print_report(*reports: Report) -> int:
 def _list(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Save a bucket's listing as a manifest."""
     bucket = open_bucket(spark, arguments.bucket)
+    if arguments.progress:
+        return _print_report(list_with_progress(bucket, _options(arguments)))
     return _print_report(list_bucket(bucket, _options(arguments), summary=arguments.summary))
 
 
@@ -122,7 +127,12 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _migrate_live(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Migrate a bucket that is still being written to, in repeated passes."""
     buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
-    return _print_report(*migrate_live_bucket(*buckets, _options(arguments), arguments.max_passes))
+    try:
+        return _print_report(*migrate_live_bucket(*buckets, _options(arguments), arguments.max_passes))
+    except MigrationUnfinished as unfinished:
+        _print_report(*unfinished.reports)
+        print(unfinished, file=sys.stderr)
+        return SOME_FAILED
 
 
 def _mirror(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -57,3 +57,12 @@ def out_of_scope_keys(listings: DataFrame) -> DataFrame:
     """The distinct keys that even the widest style skips, each with the `reason`."""
     skipped = filter_scope(listings, invert=True).select("bucket_name", "object_key").distinct()
     return skipped.withColumn("reason", skip_reason("object_key"))
+
+
+def filter_initials(manifest: DataFrame, initials: str) -> DataFrame:
+    """The rows whose key starts with one of the characters; all rows if none is given."""
+    if not initials:
+        return manifest
+    # The range lets a scan skip the parts of a table that is sorted by key.
+    in_range = (F.col("object_key") >= min(initials)) & (F.col("object_key") < chr(ord(max(initials)) + 1))
+    return manifest.where(in_range & F.substring("object_key", 1, 1).isin(*initials))

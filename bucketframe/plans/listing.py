@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+from itertools import batched
+from math import ceil
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketframe.functions.numbers import sum_or_zero
-from bucketframe.functions.styles import key_prefix
+from bucketframe.functions.styles import alphabet_of, key_prefix
+from bucketframe.operators.keyspace import filter_initials, prefix_table
 from bucketframe.plans.run import JobOptions, Report, Run
 from bucketframe.sources.bucket import Bucket
 
+log = logging.getLogger(__name__)
+
+PROGRESS_REPORTS = 4
+
 
 def list_bucket(bucket: Bucket, options: JobOptions = JobOptions(), *, summary: bool = False) -> Report:
     """Save the objects that the style covers as the table `manifest` in the run's folder.
@@ -27,3 +38,38 @@ def list_bucket(bucket: Bucket, options: JobOptions = JobOptions(), *, summary:
     else:
         run.snapshot("manifest", entries, **totals)
     return run.finish("n_objects")
+
+
+def list_with_progress(bucket: Bucket, options: JobOptions = JobOptions()) -> Report:
+    """Save a manifest like `list_bucket`, in waves of prefixes, and report on each wave before the next.
+
+    A report is stored as `progress/NUMBER` in the run's folder, and logged. It has a row for each newly
+    finished prefix, empty ones included: `key_prefix`, `n_objects`, `report_no`, `n_listed` (the keys so
+    far) and `n_open` (the prefixes still to list). The result has all as the table `progress`.
+    """
+    if options.style is None:
+        raise ValueError("progress is reported by prefix, and so needs a style")
+    bucket.check()
+    run, alphabet = Run("list", options, bucket), alphabet_of(options.style)
+    whole = None if bucket.lists_by_prefix else bucket.list(options.style, options.tasks)
+    waves = batched(sorted(alphabet), ceil(len(alphabet) / (options.waves or PROGRESS_REPORTS)))
+
+    manifests, reports, n_open = [], [], len(alphabet) ** 2
+    for number, initials in enumerate(map("".join, waves), start=1):
+        entries = bucket.list(options.style, options.tasks, initials) if whole is None else whole
+        manifest = filter_initials(entries, initials).select(
+            "object_key", key_prefix().alias("key_prefix"), "size_bytes"
+        )
+        totals = {"n_objects": F.count("*"), "total_bytes": F.sum("size_bytes")}
+        manifests.append(run.snapshot(f"manifest/{number}", manifest, **totals))
+
+        n_listed, n_open = run.counts["n_objects"], n_open - len(initials) * len(alphabet)
+        prefixes = prefix_table(run.spark, options.style).where(F.substring("key_prefix", 1, 1).isin(*initials))
+        counts = prefixes.select("key_prefix").join(manifests[-1].groupBy("key_prefix").count(), "key_prefix", "left")
+        state = f"{number} AS report_no", f"{n_listed}L AS n_listed", f"{n_open}L AS n_open"
+        report = counts.selectExpr("key_prefix", "ifnull(count, 0) AS n_objects", *state)
+        reports.append(run.snapshot(f"progress/{number}", report, n_prefixes=F.count("*")))
+        log.info("%s: report %d, %d keys listed, %d prefixes open", bucket.location, number, n_listed, n_open)
+
+    run.tables.update(manifest=reduce(DataFrame.union, manifests), progress=reduce(DataFrame.union, reports))
+    return run.finish("n_objects")

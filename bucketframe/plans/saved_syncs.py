@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict, deque
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -54,8 +55,7 @@ def run_saved_syncs(
         endpoints = configs.select(F.col("bucket_name").alias(f"{side}_bucket"), F.struct(*settings).alias(side))
         checked = checked.join(endpoints, f"{side}_bucket", "left")
 
-    def run_rule(rule: Row, earlier: list[Future]) -> tuple:
-        wait(earlier)
+    def run_rule(rule: Row) -> tuple:
         rule_options = replace(options, style=rule.prefix_style or DEFAULT_STYLE)
         origin_end, dest_end = Endpoint(**rule.origin.asDict()), Endpoint(**rule.dest.asDict())
         try:
@@ -73,14 +73,32 @@ def run_saved_syncs(
         outcome = ("failed", f"see {report.folder}") if report.n_failed else ("done", None)
         return rule.rule_id, *outcome, *(report.counts[count] for count in _COUNTS.values())
 
-    refused, runs, last_run = [], [], {}
+    # Every rule is a job to launch from here, so the rules, unlike any objects, are fetched.
+    fetched = list(checked.orderBy("rule_id").toLocalIterator())
+    refused = [(rule.rule_id, "refused", rule.problem) for rule in fetched if rule.problem]
+    outcomes = _run_in_turn([rule for rule in fetched if not rule.problem], run_rule, max_parallel)
+    return small_table(spark, refused + outcomes, _RESULT_SCHEMA)
+
+
+def _run_in_turn(rules: list[Row], run_rule: Callable[[Row], tuple], max_parallel: int) -> list[tuple]:
+    """Start each rule once it is first in line at both of its buckets. Until then it takes no thread."""
+    lines: dict[str, deque[Row]] = defaultdict(deque)
+    for rule in rules:
+        lines[rule.origin_bucket].append(rule)
+        lines[rule.dest_bucket].append(rule)
+
+    outcomes, candidates = [], rules
+    running: dict[Future, Row] = {}
     with ThreadPoolExecutor(max_parallel) as pool:
-        # Every rule is a job to launch from here, so the rules, unlike any objects, are fetched.
-        for rule in checked.orderBy("rule_id").toLocalIterator():
-            if rule.problem:
-                refused.append((rule.rule_id, "refused", rule.problem))
-                continue
-            buckets = (rule.origin_bucket, rule.dest_bucket)
-            runs.append(pool.submit(run_rule, rule, [last_run[name] for name in buckets if name in last_run]))
-            last_run.update(dict.fromkeys(buckets, runs[-1]))
-    return small_table(spark, refused + [run.result() for run in runs], _RESULT_SCHEMA)
+        while len(outcomes) < len(rules):
+            for rule in {id(rule): rule for rule in candidates}.values():
+                if lines[rule.origin_bucket][0] is rule and lines[rule.dest_bucket][0] is rule:
+                    running[pool.submit(run_rule, rule)] = rule
+            finished = next(iter(wait(running, return_when=FIRST_COMPLETED).done))
+            outcomes.append(finished.result())
+            rule = running.pop(finished)
+            freed = lines[rule.origin_bucket], lines[rule.dest_bucket]
+            for line in freed:
+                line.popleft()
+            candidates = [line[0] for line in freed if line]
+    return outcomes

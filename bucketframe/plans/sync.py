@@ -7,6 +7,7 @@ that snapshot, so an object that arrives during a run is neither copied nor dele
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,14 @@ CONTENTS_DIFFER = "contents differ"
 COPIED = f"{COPY}_{OK}"
 
 
+class MigrationUnfinished(RuntimeError):
+    """A live migration has made all the passes that it was allowed, and objects are still to be moved."""
+
+    def __init__(self, reports: list[Report], n_left: int):
+        super().__init__(f"{n_left} objects are left in the origin after {len(reports)} passes")
+        self.reports, self.n_left = reports, n_left
+
+
 def sync_buckets(
     origin: Bucket,
     dest: Bucket,
@@ -32,7 +41,8 @@ def sync_buckets(
 ) -> Report:
     """Copy the origin's objects whose key the destination lacks, with their user metadata.
 
-    Nothing at the destination is overwritten, except the keys in `outdated`. With `verbose`, the
+    Nothing at the destination is overwritten, except the keys in `outdated`. An object that arrives
+    there after the listing stays too, and its copy is recorded as a conflict. With `verbose`, the
     keys to copy are also written to the table `missing` in the run's folder.
 
     With `delete` this is a migration: once every copy has succeeded, the listed origin objects are
@@ -53,7 +63,13 @@ def sync_buckets(
     missing = Work(_entries(listing.where("missing"), "origin"), run.counts["n_missing"], run.counts["missing_bytes"])
     if verbose:
         run.snapshot("missing", missing.rows.drop("version"), n_reported=F.count("*"))
-    run.apply(COPY, missing, partial(dest.copy_from, origin))
+    if outdated is not None:
+        stale = missing.rows.join(outdated, "object_key", "left_semi")
+        stale = run.snapshot("outdated", stale, n_outdated=F.count("*"))
+        run.apply(COPY, Work(stale, run.counts["n_outdated"], missing.n_bytes), partial(dest.copy_from, origin))
+        new = missing.rows.join(stale, "object_key", "left_anti")
+        missing = Work(new, missing.n_objects - run.counts["n_outdated"], missing.n_bytes)
+    run.apply(COPY, missing, partial(dest.copy_from, origin, only_new=True))
     run.raise_on_failures(COPIED)
 
     if delete and not options.dry_run:
@@ -64,20 +80,30 @@ def sync_buckets(
 
 
 def migrate_live_bucket(
-    origin: Bucket, dest: Bucket, options: JobOptions = JobOptions(), max_passes: int = 10
+    origin: Bucket, dest: Bucket, options: JobOptions = JobOptions(), max_passes: int | None = None
 ) -> list[Report]:
     """Migrate a bucket whose keys are still being overwritten, in passes until one finds no work.
 
     A single migration never loses a newer version, but leaves it in the origin as a conflict. Here
     later passes replace the destination's copy wherever an earlier pass established that it is an
     older version of the origin's object. Nothing else may write to the destination meanwhile.
+
+    A normal return means that the migration is finished. If `max_passes` is given and does not
+    suffice, `MigrationUnfinished` is raised.
     """
+    if max_passes is not None and max_passes < 1:
+        raise ValueError("max_passes must be at least 1")
     reports, outdated = [], None
-    for _ in range(max_passes):
+    for n_passes in count(1):
         report = sync_buckets(origin, dest, options, delete=True, outdated=outdated)
         reports.append(report)
         if options.dry_run or report.counts["n_different"] == report.counts["n_origin"]:
             break
+        if n_passes == max_passes:
+            n_left = origin.list(options.style, options.tasks).count()
+            if n_left > report.counts["n_different"]:
+                raise MigrationUnfinished(reports, n_left)
+            break
         matched = (F.col("status") == OK) | (F.col("error_text") == CHANGED_SINCE_LISTING)
         settled = report.ledger.where((F.col("action_type") == DELETE) & matched).select("object_key")
         outdated = settled if outdated is None else materialize(outdated.union(settled).distinct(), "outdated")
@@ -147,25 +173,30 @@ def _bytes_where(condition: Column, size: str) -> Column:
 def _compare(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, digests: list[str]) -> DataFrame:
     """The origin entries of the keys on both sides, marked `different` if any given digest differs.
 
-    An object that cannot be read counts as different, with the reason in `error_text`.
+    Objects whose sizes are known to differ are not read. One that cannot be read counts as different,
+    with the reason in `error_text`.
     """
     common = listing.where("origin IS NOT NULL AND dest IS NOT NULL")
+    trust_sizes = origin.lists_true_sizes and dest.lists_true_sizes
+    alike = common.where("origin.size_bytes = dest.size_bytes") if trust_sizes else common
     tasks = run.tasks_for(
         run.counts["n_origin"] - run.counts["n_missing"], run.counts["origin_bytes"] - run.counts["missing_bytes"]
     )
-    compared = _entries(common, "origin")
+    facts = common.select("object_key", F.col("origin").alias("entry"))
     for side, bucket in (("origin", origin), ("dest", dest)):
-        digested = bucket.digests(_entries(common, side), tasks).select(
+        digested = bucket.digests(_entries(alike, side), tasks).select(
             "object_key", F.struct(*digests).alias(f"{side}_digests"), F.col("error_text").alias(f"{side}_error")
         )
-        compared = compared.join(digested, "object_key", "left")
+        facts = facts.unionByName(digested, allowMissingColumns=True)
+    # Each column has a value in at most one row of a key.
+    compared = facts.groupBy("object_key").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
 
     error = F.coalesce("origin_error", "dest_error")
     same = F.coalesce(error.isNull() & (F.col("origin_digests") == F.col("dest_digests")), F.lit(False))
     different = F.col("different")
     return run.snapshot(
         "comparison",
-        compared.select("object_key", "size_bytes", "version", (~same).alias("different"), error.alias("error_text")),
+        compared.select("object_key", "entry.*", (~same).alias("different"), error.alias("error_text")),
         n_different=F.count_if(different),
         different_bytes=_bytes_where(different, "size_bytes"),
     )

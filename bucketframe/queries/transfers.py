@@ -39,6 +39,11 @@ def list_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.list_bucket(saved_bucket(spark, data_dir, "origin_objects")).tables["manifest"]
 
 
+def listing_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prefix's key count, from the reports that are stored while the origin is still being listed."""
+    return listing.list_with_progress(saved_bucket(spark, data_dir, "origin_objects")).tables["progress"]
+
+
 def list_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the origin's objects each style covers, and how many it would skip."""
     return style_coverage(saved_bucket(spark, data_dir, "origin_objects").list(style=None))

@@ -7,10 +7,11 @@ from typing import Any, BinaryIO
 
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.endpoints import Endpoint
+from bucketframe.sources.key_ranges import list_or_split
 from bucketframe.sources.store_bucket import Entry, NoSuchKey, Shard
 
 ENTRIES_PER_SHARD = 20_000
-ACCEPTED, NOT_FOUND, PRECONDITION_FAILED = 202, 404, 412
+ACCEPTED, NOT_FOUND, ALREADY_EXISTS, PRECONDITION_FAILED = 202, 404, 409, 412
 
 
 class AzureClient:
@@ -46,17 +47,9 @@ class AzureClient:
         return self._container.get_blob_client(key).exists()
 
     def list(self, shard: Shard) -> Iterator[Entry | Shard]:
-        """Azure cannot start a listing at a key, so a large shard is divided by its folders instead."""
-        entries = []
-        for blob in self._container.list_blobs(name_starts_with=shard.prefix):
-            entries.append(_entry(blob))
-            if len(entries) > self._entries_per_shard:
-                break
-        else:
-            yield from entries
-            return
-        for item in self._container.walk_blobs(name_starts_with=shard.prefix, delimiter="/"):
-            yield _entry(item) if hasattr(item, "etag") else Shard(item.name)
+        start = {"start_from": shard.after} if shard.after else {}
+        blobs = self._container.list_blobs(name_starts_with=shard.prefix, **start)
+        return list_or_split(shard, map(_entry, blobs), self._entries_per_shard)
 
     def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
         try:
@@ -70,6 +63,15 @@ class AzureClient:
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
         self._container.upload_blob(key, body, metadata=metadata, overwrite=True)
 
+    def create(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> bool:
+        try:
+            self._container.upload_blob(key, body, metadata=metadata, overwrite=False)
+        except Exception as error:
+            if _status(error) not in (ALREADY_EXISTS, PRECONDITION_FAILED):
+                raise
+            return False
+        return True
+
     def delete(self, key: str, version: str | None) -> bool:
         condition = {"etag": version, "match_condition": self._if_not_modified} if version else {}
         try:

@@ -25,6 +25,7 @@ STATUSES = OK, FAILED, PLANNED, CONFLICT = "ok", "failed", "planned", "conflict"
 NO_SUCH_KEY = "no such key"
 NO_BODY = "the object has no body"
 CHANGED_SINCE_LISTING = "changed since it was listed"
+KEY_TAKEN = "another object arrived under this key"
 
 OUTCOME_SCHEMA = "object_key string, status string, size_bytes long, error_text string"
 READ_SCHEMA = "object_key string, size_bytes long, body binary, user_metadata map<string,string>, error_text string"
@@ -39,6 +40,12 @@ class Bucket(ABC):
 
     spark: SparkSession
 
+    # Whether listing some initials costs less than listing them all.
+    lists_by_prefix = True
+
+    # Whether a listed size is always the body's length, so that two sizes can tell two bodies apart.
+    lists_true_sizes = True
+
     @property
     @abstractmethod
     def location(self) -> str:
@@ -49,8 +56,8 @@ class Bucket(ABC):
         """Raise `BucketError` unless the bucket exists and allows what is asked."""
 
     @abstractmethod
-    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None) -> DataFrame:
-        """The entries of the objects that a style covers. No body is read."""
+    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None, initials: str = "") -> DataFrame:
+        """The entries of the objects that a style covers, perhaps only of some first characters. No body is read."""
 
     @abstractmethod
     def locate(self, keys: DataFrame) -> DataFrame:
@@ -76,9 +83,13 @@ class Bucket(ABC):
         outcome is a conflict. Otherwise only the entries' keys are needed.
         """
 
-    def copy_from(self, origin: Bucket, entries: DataFrame, tasks: int) -> DataFrame:
-        """Store the objects of another bucket's entries here."""
-        return self.put(origin.read(entries, tasks))
+    @abstractmethod
+    def copy_from(self, origin: Bucket, entries: DataFrame, tasks: int, only_new: bool = False) -> DataFrame:
+        """Store the objects of another bucket's entries here.
+
+        With `only_new`, the keys were absent when this bucket was listed. An object that has arrived
+        under one of them since then stays, and the outcome is a conflict.
+        """
 
     def digests(self, entries: DataFrame, tasks: int) -> DataFrame:
         """`object_key`, `body_digest`, `metadata_digest` and `error_text` of the entries' objects."""

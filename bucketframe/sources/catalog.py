@@ -65,5 +65,5 @@ def folder_bucket(spark: SparkSession, path: str, create: bool = False) -> Store
     root = paths.qualify(spark, path)
     connect = partial(FolderClient, quote(root, safe=":/@"))
     if create:
-        connect().create()
+        connect().create_root()
     return StoreBucket(spark, root, connect, threads=1, lists_by_prefix=False, can_delete=False)

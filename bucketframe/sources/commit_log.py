@@ -1,75 +1,115 @@
 """Parquet tables that change by whole commits.
 
-Each commit is a new subfolder, and counts once Spark has marked it finished. A write that stops
+Each commit is a new subfolder, and counts once an empty file in `_log` names it. A write that stops
 partway is therefore never seen, and a reader's files stay in place whatever is committed later.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketframe.sources import paths
-from bucketframe.sources.scratch import conform, new_folder, no_rows, save
+from bucketframe.sources.scratch import conform, new_folder, no_rows, save, save_counting
 
-COMMITS_PER_SNAPSHOT = 32
+COMMITS_PER_MERGE = 32
+
+# A commit that stands in for everything before it has this as its first number.
+BEGINNING = -1
 
 
 class Commit(NamedTuple):
-    """A finished subfolder. A snapshot stands in for all commits up to its number."""
+    """A finished subfolder, which stands in for the commits from `first` to `number`.
+
+    `level` counts the merges behind it, and `low` and `high` bound its rows' values of the log's span.
+    """
 
+    first: int
     number: int
-    is_snapshot: bool
-    path: str
+    level: int
+    low: int
+    high: int
+    folder: str
 
 
 class CommitLog:
-    """Rows of a fixed schema, each with the number of its `commit`."""
+    """Rows of a fixed schema, each with the number of its `commit`.
+
+    `span` may name two whole-number expressions, where a row starts and ends in time or in some other
+    order. Every commit then records their range, so that a reader can pass over it unopened.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, write_options: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        write_options: dict[str, str] | None = None,
+        span: tuple[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = f"{schema}, commit long"
         self._write_options = write_options
+        self._span = span
 
     def commits(self, before: int | None = None) -> list[Commit]:
-        """The latest snapshot and the commits after it, optionally only those below a number."""
-        finished = []
-        for name in paths.finished_writes(self.spark, self.path):
-            kind, number, _ = name.split("-")
-            if before is None or int(number) < before:
-                finished.append(Commit(int(number), kind == "snapshot", paths.join(self.path, name)))
-        finished.sort()
-        snapshots = [position for position, commit in enumerate(finished) if commit.is_snapshot]
-        return finished[max(snapshots, default=0) :]
+        """The commits that no other stands in for, in order, optionally only those below a number."""
+        entries = (name.split("_") for name in paths.names_in(self.spark, paths.join(self.path, "_log")))
+        finished = (Commit(*map(int, numbers), folder) for *numbers, folder in entries)
+        live = []
+        for commit in sorted(finished, key=lambda commit: (-commit.number, commit.first)):
+            if (before is None or commit.number < before) and (not live or commit.number < live[-1].first):
+                live.append(commit)
+        return live[::-1]
 
     def read(self, commits: list[Commit]) -> DataFrame:
         """The rows of the given commits."""
         if not commits:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
-
-    def next_number(self) -> int:
-        """A number above that of every finished commit. The first is 1."""
-        return max((commit.number for commit in self.commits()), default=0) + 1
-
-    def write(self, rows: DataFrame, number: int, snapshot: bool = False) -> DataFrame:
-        """Commit rows and return them as stored. Rows that have a `commit` column keep it."""
-        if "commit" not in rows.columns:
-            rows = rows.withColumn("commit", F.lit(number))
-        label = f"{'snapshot' if snapshot else 'commit'}-{number:012d}"
-        folder = new_folder(self.spark, label, self.path)
-        return save(conform(rows, self.schema), folder, options=self._write_options)
+        folders = (paths.join(self.path, commit.folder) for commit in commits)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        numbers = ", ".join(f"'{commit.folder}', {commit.number}L" for commit in commits)
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        return rows.withColumn("commit", F.expr(f"coalesce(commit, map({numbers})[{folder}])"))
+
+    def write(self, rows: DataFrame, number: int | None = None, first: int | None = None, level: int = 0) -> DataFrame:
+        """Commit rows and return them as stored. Rows that have a `commit` keep it.
+
+        Without a `number`, the commit claims the next free one once its rows are stored. Writers that
+        overlap are thus ordered by when they finish, and a commit that a reader has not seen is later
+        than all that it has.
+        """
+        path = new_folder(self.spark, "snapshot" if first == BEGINNING else "commit", self.path)
+        rows, bounds = conform(rows, self.schema), {"low": 0, "high": 0}
+        if self._span:
+            low, high = map(F.expr, self._span)
+            _, bounds = save_counting(rows.sortWithinPartitions(low), path, low=F.min(low), high=F.max(high))
+        else:
+            save(rows, path, options=self._write_options)
+        number = self._claim_number() if number is None else number
+        commit = Commit(number if first is None else first, number, level, **bounds, folder=path.rpartition("/")[2])
+        paths.create_new(self.spark, paths.join(self.path, "_log", "_".join(map(str, commit))))
+        return self.read([commit])
+
+    def _claim_number(self) -> int:
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        while not paths.create_new(self.spark, paths.join(self.path, "_claims", str(number))):
+            number += 1
+        return number
 
 
 class MergedTable:
     """A commit log whose rows are combined by `merge` when it is read, such as latest per key.
 
-    An update costs only its own rows. Commits are merged into a snapshot now and then, so reading
-    does not get slower with their number. There must be one writer at a time.
+    An update costs only its own rows. Every `commits_per_merge` commits of one level become one of the
+    next, so the commits to read and the rewrites of a row both grow only with the logarithm of the
+    history; with `None` nothing is ever rewritten. `merge` is thus applied to parts of the history too,
+    and must keep the rows that withdraw older ones. There must be one writer at a time.
     """
 
     def __init__(
@@ -78,19 +118,26 @@ class MergedTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
+        commits_per_merge: int | None = COMMITS_PER_MERGE,
+        span: tuple[str, str] | None = None,
     ):
-        self._log = CommitLog(spark, path, schema)
+        self._log = CommitLog(spark, path, schema, span=span)
         self._merge = merge
-        self._commits_per_snapshot = commits_per_snapshot
-
-    def rows(self, before: int | None = None) -> DataFrame:
-        """The stored rows, not yet merged, optionally as they were before a commit."""
-        return self._log.read(self._log.commits(before))
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """The merged rows, optionally as they were before a commit."""
-        return self._merge(self.rows(before)).drop("commit")
+        self._commits_per_merge = commits_per_merge
+        self._span = span
+
+    def rows(self, before: int | None = None, within: tuple[int, int] | None = None) -> DataFrame:
+        """The stored rows, not yet merged: perhaps as they were before a commit, or those whose span meets a range."""
+        commits = self._log.commits(before)
+        if within is None:
+            return self._log.read(commits)
+        (low, high), (start, end) = within, map(F.expr, self._span)
+        near = self._log.read([commit for commit in commits if commit.low <= high and commit.high >= low])
+        return near.where((start <= high) & (end >= low))
+
+    def current(self, before: int | None = None, within: tuple[int, int] | None = None) -> DataFrame:
+        """The result of merging `rows`."""
+        return self._merge(self.rows(before, within)).drop("commit")
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Commit rows and return them as stored.
@@ -98,17 +145,23 @@ class MergedTable:
         A stream passes its batch id as `number`. If that commit is already there, as when a batch
         is replayed after a restart, it is returned and nothing is written.
         """
-        number = self._log.next_number() if number is None else number
         commits = self._log.commits()
-        replayed = [commit for commit in commits if commit.number == number and not commit.is_snapshot]
+        number = max((commit.number for commit in commits), default=0) + 1 if number is None else number
+        replayed = [commit for commit in commits if commit.number == number and not commit.level]
         if replayed:
             return self._log.read(replayed).drop("commit")
         if commits and commits[-1].number >= number:
             raise ValueError(f"{self._log.path} is past commit {number}; was the stream's checkpoint replaced?")
-        if len(commits) > self._commits_per_snapshot:
-            self._log.write(self._merge(self._log.read(commits)), commits[-1].number, snapshot=True)
+        while peers := self._full_level(commits):
+            self._log.write(self._merge(self._log.read(peers)), peers[-1].number, peers[0].first, peers[0].level + 1)
+            commits = self._log.commits()
         return self._log.write(rows.drop("commit"), number).drop("commit")
 
+    def _full_level(self, commits: list[Commit]) -> list[Commit]:
+        """The latest commits, if enough of them are of one level."""
+        peers = list(takewhile(lambda commit: commit.level == commits[-1].level, reversed(commits)))
+        return peers[::-1] if self._commits_per_merge and len(peers) >= self._commits_per_merge else []
+
 
 def greatest_per_key(key: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:
     """A merge that keeps each key's greatest row by `order`, with nulls lowest."""

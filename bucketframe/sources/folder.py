@@ -33,7 +33,7 @@ class FolderClient:
         self._staging = f"{self._sidecar}/staging/{uuid.uuid4().hex}"
         self._entries_per_shard = entries_per_shard
 
-    def create(self) -> None:
+    def create_root(self) -> None:
         """Make the root if it is not there."""
         self._files.create_dir(self._root)
 
@@ -67,20 +67,25 @@ class FolderClient:
         return self._files.open_input_file(self._path_of(key)), metadata
 
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
+        if self.create(key, body, metadata):
+            return
+        # A repeated task finds its own files.
+        held, held_metadata = self.open(key)
+        with held:
+            if (digest_stream(held), held_metadata) != (digest_stream(body), metadata):
+                raise FileExistsError("the folder holds a different file under this key")
+
+    def create(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> bool:
         path = self._path_of(key)
         if self.has(key):
-            # A repeated task finds its own files.
-            held, held_metadata = self.open(key)
-            with held:
-                if (digest_stream(held), held_metadata) != (digest_stream(body), metadata):
-                    raise FileExistsError("the folder holds a different file under this key")
-            return
+            return False
         staged, metadata_path = f"{self._staging}/{uuid.uuid4().hex}", self._metadata_path(key)
         self._write(body, staged)
         if metadata or self._files.get_file_info(metadata_path).type == FileType.File:
             self._write(io.BytesIO(json.dumps(metadata).encode()), metadata_path)
         self._files.create_dir(path.rpartition("/")[0])
         self._files.move(staged, path)
+        return True
 
     def delete(self, key: str, version: str | None) -> bool:
         raise PermissionError("files are never removed from a folder")

@@ -12,6 +12,7 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow.fs
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -53,6 +54,34 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files, which must hold no comma. A folder that is not there has none."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    if not filesystem.exists(hadoop_path):
+        return []
+    # One string crosses from the JVM, rather than an object per file.
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(hadoop_path))
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)[1:-1]
+    parent = filesystem.makeQualified(hadoop_path).toString() + "/"
+    return listed.replace(parent, "").split(",") if listed else []
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, unless there is one. Of several callers at once, only one is told that it did."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    if filesystem.getUri().getScheme() == "file":
+        # Hadoop's local file system first looks and then creates, which two callers can both pass.
+        filesystem.mkdirs(hadoop_path.getParent())
+        return filesystem.pathToFile(hadoop_path).createNewFile()
+    try:
+        filesystem.create(hadoop_path, False).close()
+    except Py4JJavaError:
+        if not filesystem.exists(hadoop_path):
+            raise
+        return False
+    return True
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Create a small JSON file. It is an error if the file exists."""
     filesystem, hadoop_path = _resolve(spark, path)

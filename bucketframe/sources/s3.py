@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from os.path import commonprefix
+from itertools import count
 from typing import Any, BinaryIO
 
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.endpoints import Endpoint
+from bucketframe.sources.key_ranges import list_or_split
 from bucketframe.sources.store_bucket import Entry, NoSuchKey, Shard
 
-PAGES_PER_SHARD = 20
-MAX_SPLITS = 64
+ENTRIES_PER_SHARD = 20_000
 MAX_CONNECTIONS = 64
 MAX_ATTEMPTS = 10
 
+# An upload has at most 10,000 parts, so their size doubles after every thousand.
+FIRST_PART_BYTES = 8 * 2**20
+PARTS_PER_DOUBLING = 1_000
+
 # A grid has no regions, but requests must be signed for one.
 GRID_REGION = "us-east-1"
 
@@ -24,10 +28,10 @@ NOT_FOUND, PRECONDITION_FAILED = 404, 412
 class S3Client:
     """`sdk` is a boto3 S3 client."""
 
-    def __init__(self, sdk: Any, bucket_name: str, pages_per_shard: int = PAGES_PER_SHARD):
+    def __init__(self, sdk: Any, bucket_name: str, entries_per_shard: int = ENTRIES_PER_SHARD):
         self._sdk = sdk
         self._bucket = bucket_name
-        self._pages_per_shard = pages_per_shard
+        self._entries_per_shard = entries_per_shard
 
     @classmethod
     def connect(cls, endpoint: Endpoint, bucket_name: str) -> S3Client:
@@ -59,21 +63,17 @@ class S3Client:
         return self._answers(self._sdk.head_object, Key=key)
 
     def list(self, shard: Shard) -> Iterator[Entry | Shard]:
+        return list_or_split(shard, self._entries_from(shard), self._entries_per_shard)
+
+    def _entries_from(self, shard: Shard) -> Iterator[Entry]:
+        """Pages may be empty for any length of time, as where a versioned bucket holds only delete markers."""
         position = {"StartAfter": shard.after} if shard.after else {}
-        keys = []
-        for _ in range(self._pages_per_shard):
+        while True:
             page = self._sdk.list_objects_v2(Bucket=self._bucket, Prefix=shard.prefix, **position)
-            for item in page.get("Contents", ()):
-                if shard.until is not None and item["Key"] > shard.until:
-                    return
-                keys.append(item["Key"])
-                yield Entry(item["Key"], item["Size"], item["ETag"])
+            yield from (Entry(item["Key"], item["Size"], _version(item)) for item in page.get("Contents", ()))
             if not page["IsTruncated"]:
                 return
             position = {"ContinuationToken": page["NextContinuationToken"]}
-        if not keys:
-            raise OSError(f"{self._pages_per_shard} pages in a row were empty under {shard.prefix!r}")
-        yield from split_rest(shard, keys)
 
     def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
         try:
@@ -87,12 +87,44 @@ class S3Client:
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
         self._sdk.upload_fileobj(body, self._bucket, key, ExtraArgs={"Metadata": metadata})
 
+    def create(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> bool:
+        place = {"Bucket": self._bucket, "Key": key}
+        try:
+            part = _read_fully(body, FIRST_PART_BYTES)
+            if len(part) < FIRST_PART_BYTES:
+                self._sdk.put_object(**place, Body=part, Metadata=metadata, IfNoneMatch="*")
+            else:
+                self._create_in_parts(place, part, body, metadata)
+        except self._sdk.exceptions.ClientError as error:
+            if _status(error) != PRECONDITION_FAILED:
+                raise
+            return False
+        return True
+
+    def _create_in_parts(self, place: dict[str, str], part: bytes, rest: BinaryIO, metadata: dict[str, str]) -> None:
+        """The SDK's managed upload takes no condition."""
+        upload = place | {"UploadId": self._sdk.create_multipart_upload(**place, Metadata=metadata)["UploadId"]}
+        try:
+            parts = []
+            for number in count(1):
+                etag = self._sdk.upload_part(**upload, PartNumber=number, Body=part)["ETag"]
+                parts.append({"PartNumber": number, "ETag": etag})
+                if not (part := _read_fully(rest, FIRST_PART_BYTES << number // PARTS_PER_DOUBLING)):
+                    break
+            self._sdk.complete_multipart_upload(**upload, MultipartUpload={"Parts": parts}, IfNoneMatch="*")
+        except Exception:
+            self._sdk.abort_multipart_upload(**upload)
+            raise
+
     def delete(self, key: str, version: str | None) -> bool:
-        request = {"Bucket": self._bucket, "Key": key} | ({"IfMatch": version} if version else {})
+        request = {"Bucket": self._bucket, "Key": key}
         try:
             if version:
-                # Some stores ignore the condition on a delete, but all of them honour it here.
-                self._sdk.head_object(**request)
+                # Some stores ignore the condition on a delete, and it does not cover the time.
+                head = self._sdk.head_object(**request)
+                if _version(head) != version:
+                    return False
+                request["IfMatch"] = head["ETag"]
             self._sdk.delete_object(**request)
         except self._sdk.exceptions.ClientError as error:
             if _status(error) not in (NOT_FOUND, PRECONDITION_FAILED):
@@ -114,24 +146,18 @@ class S3Client:
         return True
 
 
-def split_rest(shard: Shard, listed: list[str]) -> list[Shard]:
-    """Cut what remains of a shard, after the keys listed so far, into adjoining key ranges.
-
-    The listed keys hint at how the rest is spelled, so cuts are made where the last key could go on
-    with another of their characters. Poor cuts only leave uneven shards, which are cut again.
-    """
-    last = listed[-1]
-    shared = len(commonprefix([listed[0], last]))
-    characters = set("".join(key[shared:] for key in listed))
-    cuts = sorted(
-        last[:position] + character
-        for position in range(len(shard.prefix), min(shared + 1, len(last)))
-        for character in characters
-        if character > last[position]
-    )
-    cuts = [cut for cut in cuts if shard.until is None or cut < shard.until]
-    cuts = cuts[:: len(cuts) // MAX_SPLITS + 1]
-    return [Shard(shard.prefix, after, until) for after, until in zip([last, *cuts], [*cuts, shard.until])]
+def _version(item: dict[str, Any]) -> str:
+    """The ETag shows only a new body; the time, which a HEAD gives in whole seconds, also shows new metadata."""
+    return f"{item['ETag']} {int(item['LastModified'].timestamp())}"
+
+
+def _read_fully(stream: BinaryIO, size: int) -> bytes:
+    """As many bytes as asked for, unless the stream ends. One read may give fewer."""
+    chunks = []
+    while size and (chunk := stream.read(size)):
+        chunks.append(chunk)
+        size -= len(chunk)
+    return b"".join(chunks)
 
 
 def _status(error: Any) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from contextlib import closing, suppress
@@ -24,11 +25,12 @@ from pyspark.sql.types import StructType
 
 from bucketframe.functions.objects import metadata_digest
 from bucketframe.functions.styles import DEFAULT_STYLE
-from bucketframe.operators.keyspace import filter_scope, prefix_table
+from bucketframe.operators.keyspace import filter_initials, filter_scope, prefix_table
 from bucketframe.sources.bucket import (
     CHANGED_SINCE_LISTING,
     CONFLICT,
     FAILED,
+    KEY_TAKEN,
     NO_SUCH_KEY,
     OK,
     OUTCOME_SCHEMA,
@@ -39,6 +41,8 @@ from bucketframe.sources.bucket import (
 )
 from bucketframe.sources.scratch import materialize_counting
 
+log = logging.getLogger(__name__)
+
 CHUNK_BYTES = 2**20
 BYTES_PER_BATCH = 32 * 2**20
 ROWS_PER_BATCH = 10_000
@@ -91,6 +95,9 @@ class StoreClient(Protocol):
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
         """Store an object so that its key appears only with the whole body and metadata."""
 
+    def create(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> bool:
+        """Like `put`, unless there is an object under the key; say if it was stored."""
+
     def delete(self, key: str, version: str | None) -> bool:
         """Delete an object unless a version is given and it has another; say if the key is gone."""
 
@@ -116,7 +123,7 @@ class StoreBucket(Bucket):
         self._location = location
         self._connect = connect
         self._threads = threads
-        self._lists_by_prefix = lists_by_prefix
+        self.lists_by_prefix = lists_by_prefix
         self._can_delete = can_delete
         self._redact = redact
 
@@ -130,14 +137,15 @@ class StoreBucket(Bucket):
         if not self._connect().exists():
             raise BucketError(f"there is no bucket at {self._location}")
 
-    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None) -> DataFrame:
+    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None, initials: str = "") -> DataFrame:
         """List the style's prefixes in parallel, then the parts of those that proved too large.
 
         Every pass is stored, so the store is asked for each page once however the listing is used.
         """
         tasks = tasks or self.spark.sparkContext.defaultParallelism
-        if style and self._lists_by_prefix:
-            prefixes = prefix_table(self.spark, style).select(F.col("key_prefix").alias("prefix"))
+        if style and self.lists_by_prefix:
+            prefixes = prefix_table(self.spark, style).select(F.col("key_prefix").alias("object_key"))
+            prefixes = filter_initials(prefixes, initials).toDF("prefix")
         else:
             prefixes = self.spark.range(1).select(F.lit("").alias("prefix"))
         shards = prefixes.withColumns({bound: F.lit(None).cast("string") for bound in ("after", "until")})
@@ -150,10 +158,12 @@ class StoreBucket(Bucket):
         passes = []
         while True:
             found = self._request(shards.repartition(tasks, *Shard._fields), _LISTED_SCHEMA, list_shard)
-            found, totals = materialize_counting(found, "listing", n_shards=F.count("prefix"))
+            counts = {"n_keys": F.count("object_key"), "n_shards": F.count("prefix")}
+            found, totals = materialize_counting(found, "listing", **counts)
+            log.info("%s: pass %d, %d keys, %d shards open", self._location, len(passes) + 1, *map(totals.get, counts))
             passes.append(found.where("object_key IS NOT NULL").select(*Entry._fields))
             if not totals["n_shards"]:
-                return filter_scope(reduce(DataFrame.union, passes), style)
+                return filter_initials(filter_scope(reduce(DataFrame.union, passes), style), initials)
             shards = found.where("prefix IS NOT NULL").select(*Shard._fields)
 
     def locate(self, keys: DataFrame) -> DataFrame:
@@ -167,13 +177,25 @@ class StoreBucket(Bucket):
         return self._request(_spread(keys, tasks), "object_key string", if_held)
 
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
-        def read_object(client: StoreClient, entry: Row) -> Row:
+        """Threads fetch only the first chunk of an object, so a task holds one large body at a time."""
+
+        def fetch_head(client: StoreClient, entry: Row) -> Row:
             stream, metadata = client.open(entry["object_key"])
-            with closing(stream):
-                body = stream.read()
-            return {"size_bytes": len(body), "body": body, "user_metadata": metadata}
+            return {"stream": stream, "head": stream.read(CHUNK_BYTES), "user_metadata": metadata}
+
+        def fetch_rest(client: StoreClient, begun: Row) -> Row:
+            if "error_text" in begun:
+                return begun
+            with closing(begun["stream"]) as stream:
+                body = begun["head"] + stream.read()
+            return {"size_bytes": len(body), "body": body, "user_metadata": begun["user_metadata"]}
 
-        return self._per_object(_spread(entries, tasks), READ_SCHEMA, read_object)
+        begin, finish = (_recording_errors(step, self._redact) for step in (fetch_head, fetch_rest))
+
+        def read_object(client: StoreClient, entry: Row) -> Iterable[Row]:
+            return chain.from_iterable(map(partial(finish, client), begin(client, entry)))
+
+        return self._request(_spread(entries, tasks), READ_SCHEMA, read_object)
 
     def digests(self, entries: DataFrame, tasks: int) -> DataFrame:
         def digest_object(client: StoreClient, entry: Row) -> Row:
@@ -184,32 +206,28 @@ class StoreBucket(Bucket):
         digested = self._per_object(_spread(entries, tasks), _DIGEST_SCHEMA, digest_object)
         return digested.select("object_key", "body_digest", metadata_digest().alias("metadata_digest"), "error_text")
 
-    def put(self, objects: DataFrame) -> DataFrame:
+    def put(self, objects: DataFrame, only_new: bool = False) -> DataFrame:
         def put_object(client: StoreClient, row: Row) -> Row:
             if row["error_text"]:
                 return {"status": FAILED, "error_text": row["error_text"]}
             metadata = {name: value or "" for name, value in row["user_metadata"] or ()}
-            client.put(row["object_key"], io.BytesIO(row["body"]), metadata)
-            return {"status": OK, "size_bytes": len(row["body"])}
+            return _store(client, row["object_key"], lambda: (io.BytesIO(row["body"]), metadata), only_new)
 
         return self._per_object(prepare_put(objects), OUTCOME_SCHEMA, put_object)
 
-    def copy_from(self, origin: Bucket, entries: DataFrame, tasks: int) -> DataFrame:
+    def copy_from(self, origin: Bucket, entries: DataFrame, tasks: int, only_new: bool = False) -> DataFrame:
         """Between two stores bodies are streamed, so objects of any size pass through little memory."""
         if not isinstance(origin, StoreBucket):
-            return super().copy_from(origin, entries, tasks)
+            return self.put(origin.read(entries, tasks), only_new)
 
         def copy_object(clients: tuple[StoreClient, StoreClient], entry: Row) -> Row:
             source, target = clients
-            stream, metadata = source.open(entry["object_key"])
-            with closing(stream):
-                target.put(entry["object_key"], stream, metadata)
-            return {"status": OK, "size_bytes": entry["size_bytes"]}
+            return _store(target, entry["object_key"], partial(source.open, entry["object_key"]), only_new)
 
         connect_origin, connect_dest = origin._connect, self._connect
         redact_origin, redact_dest = origin._redact, self._redact
         return _on_executors(
-            _spread(entries, tasks, "size_bytes"),
+            _deal_by_size(entries, tasks),
             OUTCOME_SCHEMA,
             lambda: (connect_origin(), connect_dest()),
             _recording_errors(copy_object, lambda text: redact_dest(redact_origin(text))),
@@ -252,6 +270,50 @@ def digest_stream(stream: BinaryIO) -> bytes:
     return digest.digest()
 
 
+class _CountedStream:
+    """A stream that knows how many bytes were read from it."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.n_bytes = stream, 0
+
+    def read(self, size: int | None = -1) -> bytes:
+        chunk = self._stream.read() if size is None or size < 0 else self._stream.read(size)
+        self.n_bytes += len(chunk)
+        return chunk
+
+
+def _store(client: StoreClient, key: str, open_source: Callable[[], tuple[BinaryIO, dict]], only_new: bool) -> Row:
+    """Stream an object into a store, and give the outcome with the bytes that it took."""
+    stream, metadata = open_source()
+    with closing(stream):
+        body = _CountedStream(stream)
+        if not only_new:
+            client.put(key, body, metadata)
+        if not only_new or client.create(key, body, metadata):
+            return {"status": OK, "size_bytes": body.n_bytes}
+    # The key is taken, perhaps only by what an earlier attempt of this task stored.
+    own = _describe(*open_source())
+    if own == _describe(*client.open(key)):
+        return {"status": OK, "size_bytes": own[0]}
+    return {"status": CONFLICT, "error_text": KEY_TAKEN}
+
+
+def _describe(stream: BinaryIO, metadata: dict[str, str]) -> tuple[int, bytes, dict[str, str]]:
+    """An object's size, digest and metadata. Some stores fold the case of metadata names."""
+    with closing(stream):
+        body = _CountedStream(stream)
+        digest = digest_stream(body)
+    return body.n_bytes, digest, {name.lower(): value for name, value in metadata.items()}
+
+
+def _deal_by_size(entries: DataFrame, tasks: int) -> DataFrame:
+    """Deal keys out in turn from the largest down, so that huge objects start first and in different tasks."""
+    largest_first = [F.desc("size_bytes"), "object_key"]
+    spread = _spread(entries, tasks, "size_bytes").sortWithinPartitions(*largest_first)
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(tasks)).cast("int")
+    return spread.withColumn("turn", turn).repartitionById(tasks, "turn").sortWithinPartitions(*largest_first)
+
+
 def _spread(entries: DataFrame, tasks: int, *columns: str) -> DataFrame:
     """Deal keys out by hash. Spark cannot do it unasked: it sees small rows, not slow requests."""
     return entries.select("object_key", *columns).repartition(tasks, "object_key")

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from bucketframe.functions.objects import body_length
 from bucketframe.functions.styles import DEFAULT_STYLE
-from bucketframe.operators.keyspace import filter_scope
+from bucketframe.operators.keyspace import filter_initials, filter_scope
 from bucketframe.sources import paths
 from bucketframe.sources.bucket import (
     CHANGED_SINCE_LISTING,
     CONFLICT,
     FAILED,
+    KEY_TAKEN,
     NO_SUCH_KEY,
     OK,
     READ_SCHEMA,
@@ -32,13 +33,14 @@ from bucketframe.sources.bucket import (
     BucketError,
     prepare_put,
 )
-from bucketframe.sources.commit_log import CommitLog
-from bucketframe.sources.scratch import no_rows
+from bucketframe.sources.commit_log import BEGINNING, CommitLog
+from bucketframe.sources.scratch import materialize, no_rows
 from bucketframe.sources.tables import OBJECTS_SCHEMA
 
 DESCRIPTOR = "bucket.json"
 BASE_COMMIT = 0
 ROWS_PER_READ = 512
+BYTES_PER_READ = 32 * 2**20
 VERSION_TYPE = "struct<commit: long, file: string, split: long, row: long>"
 
 # A row with `error_text` records a refused put. It is kept for the ledger and is not an object.
@@ -74,6 +76,7 @@ class TableBucket(Bucket):
         self._writable = paths.exists(spark, descriptor)
         settings = paths.read_json(spark, descriptor) if self._writable else {"base": self._path}
         self._base = settings.get("base")
+        self.lists_true_sizes = not self._base
         self._max_object_bytes = settings.get("max_object_bytes")
         self._changes = CommitLog(spark, paths.join(self._path, "changes"), _CHANGES_SCHEMA, _WRITE_OPTIONS)
 
@@ -104,23 +107,16 @@ class TableBucket(Bucket):
         if (write or delete) and not self._writable:
             raise BucketError(f"{self._path} is a plain table; create a bucket with it as the base to change it")
 
-    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None) -> DataFrame:
-        return filter_scope(self.scan("size_bytes", "version"), style)
+    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None, initials: str = "") -> DataFrame:
+        return filter_initials(filter_scope(self.scan("size_bytes", "version"), style), initials)
 
     def scan(self, *columns: Column | str) -> DataFrame:
-        base, changes = self._layers()
-        if changes is None:
-            return base.select("object_key", *columns)
-        # Bodies are reduced to the wanted columns before the newest row of each key is picked.
-        age = F.struct("version.commit", "deleted", "version.file", "version.row").alias("age")
-        rows = base.unionByName(changes).select("object_key", age, F.struct("deleted", *columns).alias("row"))
-        newest = rows.groupBy("object_key").agg(F.max_by("row", "age").alias("row"))
-        return newest.select("object_key", "row.*").where("NOT deleted").drop("deleted")
+        return _live(*self._layers(), *columns)
 
     def _layers(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the base, and the puts and deletes since, if there are any."""
         commits = self._changes.commits()
-        if self._base and not (commits and commits[0].is_snapshot):
+        if self._base and not (commits and commits[0].first == BEGINNING):
             base = self.spark.read.schema(OBJECTS_SCHEMA).parquet(self._base)
             base = base.withColumns({"deleted": F.lit(False), "version": row_version()})
         else:
@@ -134,7 +130,8 @@ class TableBucket(Bucket):
         return keys.select("object_key").join(self.list(style=None), "object_key", "left")
 
     def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
-        return self.scan().join(keys, "object_key", "left_semi")
+        asked = (None if rows is None else rows.join(keys, "object_key", "left_semi") for rows in self._layers())
+        return _live(*asked)
 
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
         if not all(paths.arrow_can_open(path) for path in (self._path, self._base) if path):
@@ -173,22 +170,31 @@ class TableBucket(Bucket):
             F.lit(False).alias("deleted"),
             error.alias("error_text"),
         )
-        stored = self._changes.write(changes, self._changes.next_number())
+        stored = self._changes.write(changes)
         status = F.when(F.isnull("error_text"), OK).otherwise(FAILED)
         return stored.select("object_key", status.alias("status"), "size_bytes", "error_text")
 
+    def copy_from(self, origin: Bucket, entries: DataFrame, tasks: int, only_new: bool = False) -> DataFrame:
+        """`only_new` looks for the keys just before the copy. A put that overlaps it wins if it finishes later."""
+        _, changes = self._layers()
+        if not only_new or changes is None:
+            return self.put(origin.read(entries, tasks))
+        taken = materialize(_newest(changes.join(entries, "object_key", "left_semi")), "taken-keys")
+        conflicts = taken.withColumns({"status": F.lit(CONFLICT), "error_text": F.lit(KEY_TAKEN)})
+        copies = self.put(origin.read(entries.join(taken, "object_key", "left_anti"), tasks))
+        return copies.unionByName(conflicts, allowMissingColumns=True)
+
     def delete(self, entries: DataFrame, tasks: int, if_unchanged: bool = False) -> DataFrame:
-        # A delete hides the rows of its own and earlier commits. Giving it the commit of the listed
-        # row leaves any later put in view, even one that lands while the delete is being written.
-        number = self._changes.next_number()
-        reach = F.col("version.commit") if if_unchanged else F.lit(number)
+        # A delete hides the rows of its own and earlier commits. Commits are numbered as they finish, so
+        # giving it the commit of the listed row leaves in view every put that the listing did not see.
+        reach = F.col("version.commit") if if_unchanged else F.lit(None).cast("long")
         marks = entries.select(
             "object_key",
             F.current_timestamp().alias("modified_at"),
             F.lit(True).alias("deleted"),
             reach.alias("commit"),
         )
-        stored = self._changes.write(marks, number)
+        stored = self._changes.write(marks)
 
         survived = F.lit(False)
         if if_unchanged:
@@ -209,10 +215,25 @@ class TableBucket(Bucket):
         The base and the earlier commits are no longer read afterwards, and may be expired.
         """
         self.check(write=True)
-        number = self._changes.next_number()
         objects = self.read(self.list(style=None), self.spark.sparkContext.defaultParallelism)
         live = objects.withColumns({"modified_at": F.current_timestamp(), "deleted": F.lit(False)})
-        self._changes.write(live, number, snapshot=True)
+        self._changes.write(live, first=BEGINNING)
+
+
+def _live(base: DataFrame, changes: DataFrame | None, *columns: Column | str) -> DataFrame:
+    """The key and the given expressions of every object. Only the changes are aggregated."""
+    objects = base.select("object_key", *columns)
+    if changes is None:
+        return objects
+    return objects.join(changes.select("object_key"), "object_key", "left_anti").unionByName(_newest(changes, *columns))
+
+
+def _newest(changes: DataFrame, *columns: Column | str) -> DataFrame:
+    # Bodies are reduced to the wanted columns before the newest row of each key is picked.
+    age = F.struct("version.commit", "deleted", "version.file", "version.row").alias("age")
+    rows = changes.select("object_key", age, F.struct("deleted", *columns).alias("row"))
+    newest = rows.groupBy("object_key").agg(F.max_by("row", "age").alias("row"))
+    return newest.select("object_key", "row.*").where("NOT deleted").drop("deleted")
 
 
 def row_version(commit: str = str(BASE_COMMIT)) -> Column:
@@ -236,10 +257,19 @@ def _take_rows(parquet: pq.ParquetFile, wanted: np.ndarray) -> Iterator[pa.Recor
     group_end = 0
     for group in range(parquet.num_row_groups):
         start, group_end = group_end, group_end + parquet.metadata.row_group(group).num_rows
-        batches = parquet.iter_batches(ROWS_PER_READ, [group], _OBJECT_COLUMNS.names, use_threads=False)
+        batches = _batches_of(parquet, group)
         while np.searchsorted(wanted, start) < np.searchsorted(wanted, group_end):
             batch = next(batches)
             first, last = np.searchsorted(wanted, [start, start + batch.num_rows])
             if first < last:
                 yield batch.take(wanted[first:last] - start).select(_OBJECT_COLUMNS.names).cast(_OBJECT_COLUMNS)
             start += batch.num_rows
+
+
+def _batches_of(parquet: pq.ParquetFile, group: int) -> Iterator[pa.RecordBatch]:
+    """A row group in batches of at most `BYTES_PER_READ` by the stored sizes, or of single rows."""
+    sizes = parquet.read_row_group(group, ["size_bytes"], use_threads=False)[0].fill_null(0).to_numpy()
+    n_rows = ROWS_PER_READ
+    while n_rows > 1 and np.add.reduceat(sizes, np.arange(0, len(sizes), n_rows)).max() > BYTES_PER_READ:
+        n_rows //= 2
+    yield from parquet.iter_batches(n_rows, [group], _OBJECT_COLUMNS.names, use_threads=False)

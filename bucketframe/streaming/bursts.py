@@ -11,6 +11,7 @@ from bucketframe.operators.history import with_target
 from bucketframe.operators.skew import lookup
 from bucketframe.sources import paths
 from bucketframe.sources.commit_log import MergedTable, greatest_per_key
+from bucketframe.sources.scratch import materialize_counting
 from bucketframe.streaming.runner import start_stream
 
 MAX_GAP = 60 * SECOND
@@ -19,6 +20,7 @@ MIN_FAILURES = 3
 _FAILURE = ["target_bucket", "entry_id", "object_key", "at"]
 _FAILURES_SCHEMA = "target_bucket string, entry_id long, object_key string, at long"
 _BURSTS_SCHEMA = "target_bucket string, first_at long, last_at long, n_failures long, n_objects long"
+_BURST = ["target_bucket", "first_at"]
 
 
 class FailureBursts:
@@ -31,8 +33,10 @@ class FailureBursts:
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = MAX_GAP):
         self._folder = folder
         self._max_gap = max_gap
-        self._failures = MergedTable(spark, paths.join(folder, "failures"), _FAILURES_SCHEMA)
-        self._bursts = MergedTable(spark, paths.join(folder, "bursts"), _BURSTS_SCHEMA, _standing_bursts)
+        failures, bursts = (paths.join(folder, name) for name in ("failures", "bursts"))
+        self._failures = MergedTable(spark, failures, _FAILURES_SCHEMA, span=("at", "at"))
+        latest = greatest_per_key(_BURST, ["commit", "n_failures"])
+        self._bursts = MergedTable(spark, bursts, _BURSTS_SCHEMA, latest, span=("first_at", "last_at"))
 
     def start(self, log: DataFrame, runs: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of transfer log entries; `runs` is a static table."""
@@ -41,15 +45,18 @@ class FailureBursts:
 
     def bursts(self, min_failures: int = MIN_FAILURES) -> DataFrame:
         """The bursts so far with at least `min_failures`, including those that may still go on."""
-        bursts = self._bursts.current().where(F.col("n_failures") >= min_failures)
+        bursts = self._bursts.current().where(F.col("n_failures") >= max(min_failures, 1))
         ends = (F.timestamp_micros(end).alias(end) for end in ("first_at", "last_at"))
         return bursts.select("target_bucket", *ends, "n_failures", "n_objects")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._failures.append(batch.distinct(), batch_id)
         reach = arrived.groupBy("target_bucket").agg(F.min("at").alias("first_new"), F.max("at").alias("last_new"))
+        reach, new = materialize_counting(reach, "new-failures", first=F.min("first_new"), last=F.max("last_new"))
+        # A burst's later rows span at least what its earlier ones do, so none that replaces one is passed over.
         touched = (
-            self._bursts.current(before=batch_id)
+            self._bursts.current(before=batch_id, within=(new["first"] - self._max_gap, new["last"] + self._max_gap))
+            .where("n_failures > 0")
             .join(reach, "target_bucket")
             .where(F.col("last_at") >= F.col("first_new") - self._max_gap)
             .where(F.col("first_at") <= F.col("last_new") + self._max_gap)
@@ -60,7 +67,9 @@ class FailureBursts:
             .groupBy("target_bucket")
             .agg(F.min("first_new").alias("since"), F.max("last_new").alias("until"))
         )
-        failures = lookup(self._failures.rows(), stretches, ["target_bucket"], "inner")
+        stretches, whole = materialize_counting(stretches, "stretches", since=F.min("since"), until=F.max("until"))
+        stored = self._failures.rows(within=(whole["since"], whole["until"]))
+        failures = lookup(stored, stretches, ["target_bucket"], "inner")
         found = find_bursts(failures.where("at BETWEEN since AND until").select(*_FAILURE).distinct(), self._max_gap)
         # A touched burst is withdrawn by a row without failures, unless one with its start replaces it.
         withdrawn = touched.withColumns({"n_failures": F.lit(0), "n_objects": F.lit(0)})
@@ -93,7 +102,3 @@ def find_bursts(failures: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
             F.count_distinct("object_key").alias("n_objects"),
         )
     )
-
-
-def _standing_bursts(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(["target_bucket", "first_at"], ["commit", "n_failures"])(rows).where("n_failures > 0")

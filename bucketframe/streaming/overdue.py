@@ -35,8 +35,9 @@ class OverdueCopies:
     def __init__(self, spark: SparkSession, folder: str, allowance: int = HOUR):
         self._folder = folder
         self._allowance = allowance
-        self._copies = MergedTable(spark, paths.join(folder, "copies"), _COPIES_SCHEMA, _first_and_last)
-        self._alerts = MergedTable(spark, paths.join(folder, "alerts"), _ALERTS_SCHEMA, _open_alerts)
+        copies, alerts = (paths.join(folder, name) for name in ("copies", "alerts"))
+        self._copies = MergedTable(spark, copies, _COPIES_SCHEMA, _first_and_last, span=("period", "period"))
+        self._alerts = MergedTable(spark, alerts, _ALERTS_SCHEMA, _served_or_not, span=("at", "at"))
 
     def start(
         self, events: DataFrame, log: DataFrame, runs: DataFrame, rules: DataFrame, every: str | None = None
@@ -48,7 +49,7 @@ class OverdueCopies:
 
     def alerts(self, as_of: datetime | None = None) -> DataFrame:
         """The unserved puts that were due before `as_of`; without it, as at the end of input, all of them."""
-        alerts = self._alerts.current().select(
+        alerts = self._alerts.current().where("NOT served").select(
             "event_id",
             "dest_bucket",
             F.col("origin_bucket").alias("bucket_name"),
@@ -62,7 +63,10 @@ class OverdueCopies:
         copies = batch.where("event_id IS NULL").withColumns({"period": period, "first_at": at, "last_at": at})
         new_copies = self._copies.append(_first_and_last(copies), batch_id)
 
-        waiting = _open_alerts(self._alerts.rows(before=batch_id).join(new_copies, _ROUTE, "left_semi"))
+        # A copy can only serve the puts of the allowance before it, so older alerts are not read.
+        first, last = (at or 0 for at in new_copies.agg(F.min("first_at"), F.max("last_at")).first())
+        near = self._alerts.rows(before=batch_id, within=(first - self._allowance, last))
+        waiting = _served_or_not(near.join(new_copies, _ROUTE, "left_semi")).where("NOT served")
         puts = batch.where("event_id IS NOT NULL").select(*_PUT).distinct()
         candidates = puts.withColumn("is_new", F.lit(True)).unionByName(
             waiting.select(*_PUT, F.lit(False).alias("is_new"))
@@ -79,8 +83,7 @@ class OverdueCopies:
         """Per key and period, the last copy in it and the first copy of the next period."""
         seen_from = F.expr("stack(2, period, last_at, NULL, period - 1, NULL, first_at)")
         return (
-            self._copies.rows()
-            .where(F.col("period").between(first_period, last_period + 1))
+            self._copies.rows(within=(first_period, last_period + 1))
             .select(*_ROUTE, seen_from.alias("period", "last_at", "next_at"))
             .groupBy(*_ROUTE, "period")
             .agg(F.max("last_at").alias("last_at"), F.min("next_at").alias("next_at"))
@@ -91,5 +94,5 @@ def _first_and_last(copies: DataFrame) -> DataFrame:
     return copies.groupBy(*_ROUTE, "period").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
-def _open_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(*_PUT).agg(F.bool_or("served").alias("served")).where("NOT served")
+def _served_or_not(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*_PUT).agg(F.bool_or("served").alias("served"))

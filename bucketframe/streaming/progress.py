@@ -33,7 +33,8 @@ class RunProgress:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._states = MergedTable(spark, paths.join(folder, "states"), _STATES_SCHEMA, _latest_state)
+        states = paths.join(folder, "states")
+        self._states = MergedTable(spark, states, _STATES_SCHEMA, _latest_state, span=("run_id", "run_id"))
         self._totals = MergedTable(spark, paths.join(folder, "totals"), _TOTALS_SCHEMA, _add_up)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -50,7 +51,7 @@ class RunProgress:
         latest = attempts.groupBy(*_OBJECT).agg(F.max("state").alias("state"))
         latest, runs = materialize_counting(latest, "latest-attempts", first=F.min("run_id"), last=F.max("run_id"))
         # Runs come and go, so the range of ids lets the scan skip most of what is stored.
-        stored = self._states.rows(before=batch_id).where(F.col("run_id").between(runs["first"], runs["last"]))
+        stored = self._states.rows(before=batch_id, within=(runs["first"], runs["last"]))
         previous = stored.join(latest, _OBJECT, "left_semi").groupBy(*_OBJECT).agg(F.max("state").alias("previous"))
         changed = latest.join(previous, _OBJECT, "left").where("previous IS NULL OR state > previous")
 

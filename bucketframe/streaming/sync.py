@@ -41,7 +41,7 @@ class ContinuousSync:
         self._folder = folder
         self._options = options
         self._decisions = MergedTable(spark, paths.join(folder, "decisions"), _DECISIONS_SCHEMA, _forget)
-        self._ledger = MergedTable(spark, paths.join(folder, "ledger"), _LEDGER_SCHEMA)
+        self._ledger = MergedTable(spark, paths.join(folder, "ledger"), _LEDGER_SCHEMA, commits_per_merge=None)
 
     def start(self, every: str | None = None, bytes_per_batch: int = BYTES_PER_MICRO_BATCH) -> StreamingQuery:
         """Follow the arrivals. A failed copy stops the stream, and a restart tries its batch again."""
@@ -64,7 +64,7 @@ class ContinuousSync:
         decisions = self._decisions.append(self._decide(arrivals, run.tasks_for(run.counts["n_arrivals"])), batch_id)
         to_copy = decisions.where("outcome = 'copied'").select("object_key", "size_bytes", "version")
         n_objects, n_bytes = to_copy.agg(F.count("*"), sum_or_zero("size_bytes")).first()
-        run.apply(COPY, Work(to_copy, n_objects, n_bytes), partial(self._dest.copy_from, self._origin))
+        run.apply(COPY, Work(to_copy, n_objects, n_bytes), partial(self._dest.copy_from, self._origin, only_new=True))
         run.raise_on_failures(COPIED)
         self._ledger.append(decisions, batch_id)
 

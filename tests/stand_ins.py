@@ -14,6 +14,7 @@ import sys
 import threading
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 from pyspark import cloudpickle
@@ -98,14 +99,22 @@ def _found(shelf: Shelf, key: str, etag: str | None = None) -> tuple[bytes, dict
     return found
 
 
+def _stamps(size: int, etag: str) -> dict:
+    return {"ETag": str(size), "LastModified": datetime.fromtimestamp(int(etag[:8], 16), UTC)}
+
+
 class StandInS3:
-    """Like some grids, it ignores the condition on a delete. Bulk deletes are XML and cannot carry NUL."""
+    """Like some grids, it ignores the condition on a delete. Bulk deletes are XML and cannot carry NUL.
+
+    As on S3, the ETag goes by the body alone, here by no more than its size, and every write has its own time.
+    """
 
     exceptions = SimpleNamespace(ClientError=HttpError)
 
     def __init__(self, shelf: Shelf, page_size: int = 1000):
         self._shelf = shelf
         self._page_size = page_size
+        self._uploads = {}
 
     def head_bucket(self, Bucket):
         if not self._shelf.exists:
@@ -113,7 +122,7 @@ class StandInS3:
 
     def list_objects_v2(self, Bucket, Prefix, StartAfter=None, ContinuationToken=None):
         found = self._shelf.page(Prefix, ContinuationToken or StartAfter, self._page_size + 1)
-        items = [{"Key": key, "Size": size, "ETag": etag} for key, size, etag in found[: self._page_size]]
+        items = [{"Key": key, "Size": size, **_stamps(size, etag)} for key, size, etag in found[: self._page_size]]
         page = {"IsTruncated": len(found) > self._page_size} | ({"Contents": items} if items else {})
         return page | ({"NextContinuationToken": items[-1]["Key"]} if page["IsTruncated"] else {})
 
@@ -121,8 +130,31 @@ class StandInS3:
         body, metadata, _ = _found(self._shelf, Key)
         return {"Body": io.BytesIO(body), "Metadata": metadata}
 
-    def head_object(self, Bucket, Key, IfMatch=None):
-        _found(self._shelf, Key, IfMatch)
+    def head_object(self, Bucket, Key):
+        body, _, etag = _found(self._shelf, Key)
+        return _stamps(len(body), etag)
+
+    def put_object(self, Bucket, Key, Body, Metadata, IfNoneMatch):
+        if self._shelf.get(Key):
+            raise HttpError(412)
+        self._shelf.put_all([(Key, Body, Metadata)])
+
+    def create_multipart_upload(self, Bucket, Key, Metadata):
+        self._uploads[Key] = Metadata, {}
+        return {"UploadId": Key}
+
+    def upload_part(self, Bucket, Key, UploadId, PartNumber, Body):
+        self._uploads[UploadId][1][str(PartNumber)] = Body
+        return {"ETag": str(PartNumber)}
+
+    def complete_multipart_upload(self, Bucket, Key, UploadId, MultipartUpload, IfNoneMatch):
+        metadata, parts = self._uploads[UploadId]
+        self.put_object(
+            Bucket, Key, b"".join(parts[part["ETag"]] for part in MultipartUpload["Parts"]), metadata, IfNoneMatch
+        )
+
+    def abort_multipart_upload(self, Bucket, Key, UploadId):
+        del self._uploads[UploadId]
 
     def upload_fileobj(self, Fileobj, Bucket, Key, ExtraArgs):
         self._shelf.put_all([(Key, Fileobj.read(), ExtraArgs["Metadata"])])
@@ -146,27 +178,21 @@ class StandInContainer:
     def exists(self):
         return self._shelf.exists
 
-    def list_blobs(self, name_starts_with) -> Iterator[SimpleNamespace]:
-        after = None
+    def list_blobs(self, name_starts_with, start_from=None) -> Iterator[SimpleNamespace]:
+        after = start_from
+        if start_from and start_from.startswith(name_starts_with) and (found := self._shelf.get(start_from)):
+            yield SimpleNamespace(name=start_from, size=len(found[0]), etag=found[2])
         while page := self._shelf.page(name_starts_with, after, self._page_size):
             yield from (SimpleNamespace(name=key, size=size, etag=etag) for key, size, etag in page)
             after = page[-1][0]
 
-    def walk_blobs(self, name_starts_with, delimiter) -> Iterator[SimpleNamespace]:
-        folders = set()
-        for blob in self.list_blobs(name_starts_with):
-            head, slash, _ = blob.name[len(name_starts_with) :].partition(delimiter)
-            if not slash:
-                yield blob
-            elif head not in folders:
-                folders.add(head)
-                yield SimpleNamespace(name=name_starts_with + head + slash)
-
     def download_blob(self, blob, decompress):
         body, metadata, _ = _found(self._shelf, blob)
         return SimpleNamespace(read=io.BytesIO(body).read, properties=SimpleNamespace(metadata=metadata))
 
     def upload_blob(self, name, data, metadata, overwrite):
+        if not overwrite and self._shelf.get(name):
+            raise HttpError(409)
         self._shelf.put_all([(name, data.read(), metadata)])
 
     def delete_blob(self, blob, etag=None, match_condition=None):
@@ -196,6 +222,6 @@ def stand_in_bucket(
     def connect():
         if endpoint.provider == "azure":
             return AzureClient(StandInContainer(Shelf(path), page_size), IF_NOT_MODIFIED, 2 * page_size)
-        return S3Client(StandInS3(Shelf(path), page_size), bucket_name, pages_per_shard=2)
+        return S3Client(StandInS3(Shelf(path), page_size), bucket_name, 2 * page_size)
 
     return StoreBucket(spark, endpoint.location_of(bucket_name), connect, threads=threads, redact=endpoint.redact)

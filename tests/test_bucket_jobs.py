@@ -8,15 +8,16 @@ import pytest
 from bucketframe.plans.empty import empty_bucket
 from bucketframe.plans.export import export_bucket
 from bucketframe.plans.fill import fill_bucket
-from bucketframe.plans.listing import list_bucket
+from bucketframe.plans.listing import list_bucket, list_with_progress
 from bucketframe.plans.objects import copy_objects, delete_objects, read_objects, write_objects
 from bucketframe.plans.rehearsal import benchmark_store
 from bucketframe.plans.run import JobOptions, JobStopped, stop_after
 from bucketframe.plans.sync import sync_buckets
+from bucketframe.queries import transfers
 from bucketframe.sources.catalog import folder_bucket
 from tests.awkward import CROWDED_KEYS, ODD_KEYS
 from tests.buckets import contents_of, ledger_of, make_bucket, object_rows, plain
-from tests.support import assert_same_rows, rows_of, sound_body
+from tests.support import assert_same_rows, read_rows, rows_of, sound_body
 
 COVERED = re.compile(r"[0-9a-zA-Z!_.*'()-]{2}")
 ODD_OBJECTS = {key: (key.encode(), {"n": str(len(key))}) for key in ODD_KEYS + CROWDED_KEYS if key}
@@ -26,6 +27,33 @@ def keys(spark, *names):
     return spark.createDataFrame([(name,) for name in names], "object_key string")
 
 
+@pytest.mark.parametrize("kind", ["table", "s3"])
+def test_progress_is_stored_while_the_listing_runs(spark, tmp_path, kind):
+    bucket, steps = make_bucket(
+        spark, tmp_path, kind, plain(**dict.fromkeys(["00", "00x", "7f", "f0", "F0", "f"], b""))
+    ), []
+    report = list_with_progress(
+        bucket, JobOptions("hex", waves=2, on_progress=lambda progress: steps.append(progress.step))
+    )
+
+    progress = report.tables["progress"]
+    assert steps == ["manifest/1", "progress/1", "manifest/2", "progress/2"]
+    assert_same_rows(progress.where("n_objects > 0"), [("00", 2, 1, 3, 128), ("7f", 1, 1, 3, 128), ("f0", 1, 2, 4, 0)])
+    assert progress.count() == progress.select("key_prefix").distinct().count() == 256
+    assert_same_rows(report.tables["manifest"].select("object_key"), [("00",), ("00x",), ("7f",), ("f0",)])
+
+
+def test_progress_reports_add_up_to_the_listing(spark, any_dir):
+    counts = Counter(key[:2] for (key,) in read_rows(any_dir, "origin_objects", "object_key") if COVERED.match(key))
+    result = transfers.listing_progress(spark, any_dir)
+    rows = rows_of(result)
+
+    assert [kind for _, kind in result.dtypes] == ["string", "bigint", "int", "bigint", "bigint"]
+    assert len({row[0] for row in rows}) == len(rows) == 4900 and all(counts[row[0]] == row[1] for row in rows)
+    expected = {(n, sum(row[1] for row in rows if row[2] <= n), sum(row[2] > n for row in rows)) for n in (1, 2, 3, 4)}
+    assert {row[2:] for row in rows} == expected
+
+
 @pytest.mark.parametrize(("kind", "tasks"), [("table", None), ("s3", 1), ("s3", 5), ("azure", 5)])
 def test_listing_finds_each_covered_key_once(spark, tmp_path, kind, tasks):
     report = list_bucket(make_bucket(spark, tmp_path, kind, ODD_OBJECTS), JobOptions(tasks=tasks))

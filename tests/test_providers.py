@@ -1,8 +1,10 @@
 """Addresses, endpoints and the provider clients. Every account name and secret here is made up."""
 
+import io
 import os
 import pickle
 import sys
+import threading
 from functools import partial
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -13,20 +15,22 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from bucketframe.plans.empty import empty_bucket
-from bucketframe.plans.objects import write_objects
+from bucketframe.plans.objects import copy_objects, read_objects, write_objects
 from bucketframe.plans.run import JobOptions
 from bucketframe.plans.saved_syncs import run_saved_syncs
 from bucketframe.plans.sync import sync_buckets
+from bucketframe.sources import s3
 from bucketframe.sources.azure import AzureClient
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.catalog import open_bucket
 from bucketframe.sources.endpoints import Endpoint
 from bucketframe.sources.folder import FolderClient
-from bucketframe.sources.s3 import S3Client, split_rest
-from bucketframe.sources.store_bucket import Entry, Shard, StoreBucket
+from bucketframe.sources.key_ranges import split_rest
+from bucketframe.sources.s3 import S3Client
+from bucketframe.sources.store_bucket import CHUNK_BYTES, Entry, Shard, StoreBucket
 from tests.buckets import contents_of, ledger_of, make_bucket, object_rows, plain
 from tests.stand_ins import IF_NOT_MODIFIED, Shelf, StandInContainer, StandInS3, shelf_path, stand_in_bucket
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, rows_of, table
 
 SECRET = "made-up-secret-key"
 
@@ -52,18 +56,68 @@ def shelf_of(keys):
 def test_split_listings_find_every_key_exactly_once(keys, prefix):
     shelf = shelf_of(keys)
     expected = sorted(key for key in keys if key.startswith(prefix))
-    for client in S3Client(StandInS3(shelf, 2), "b", 2), AzureClient(StandInContainer(shelf, 2), IF_NOT_MODIFIED, 3):
+    for client in S3Client(StandInS3(shelf, 2), "b", 4), AzureClient(StandInContainer(shelf, 2), IF_NOT_MODIFIED, 3):
         assert sorted(list_all(client, prefix)[0]) == expected
 
 
-def test_a_crowded_flat_prefix_is_listed_in_few_passes():
+@pytest.mark.parametrize("kind", ["s3", "azure"])
+def test_a_crowded_flat_prefix_is_listed_in_few_passes(kind):
     keys = [f"lo{number * 2_654_435_761 % 2**32:08x}" for number in range(20_000)]
-    found, n_passes = list_all(S3Client(StandInS3(shelf_of(keys), 10), "b", 2), "lo")
+    shelf = shelf_of(keys)
+    client = S3Client(StandInS3(shelf, 10), "b", 20) if kind == "s3" else AzureClient(
+        StandInContainer(shelf, 10), None, 20
+    )
+    found, n_passes = list_all(client, "lo")
 
+    assert sum(isinstance(item, Shard) for item in client.list(Shard("lo"))) > 10
     assert sorted(found) == sorted(keys)
     assert n_passes <= 6, "paging through it one shard at a time would take 1,000"
 
 
+def test_a_listing_goes_on_through_any_number_of_empty_pages():
+    store = StandInS3(shelf_of(["aa", "ab", "ac"]), 2)
+    empty_pages = [{"IsTruncated": True, "NextContinuationToken": ""}] * 50
+    sdk = SimpleNamespace(
+        list_objects_v2=lambda **asked: empty_pages.pop() if empty_pages else store.list_objects_v2(**asked)
+    )
+
+    assert list_all(S3Client(sdk, "b", 2))[0] == ["aa", "ab", "ac"]
+
+
+@pytest.mark.parametrize("size", [0, 3, 4, 8, 9, 50])
+def test_s3_creates_objects_of_any_size_but_replaces_none(monkeypatch, size):
+    monkeypatch.setattr(s3, "FIRST_PART_BYTES", 4)
+    monkeypatch.setattr(s3, "PARTS_PER_DOUBLING", 2)
+    shelf, body = shelf_of([]), bytes(range(size))
+    client = S3Client(StandInS3(shelf), "b")
+
+    assert client.create("key", io.BytesIO(body), {"a": "1"})
+    assert not client.create("key", io.BytesIO(body[::-1]), {})
+    assert shelf.contents() == {"key": (body, {"a": "1"})}
+
+
+def test_copies_between_stores_record_the_bytes_moved(spark, tmp_path):
+    origin, dest = make_bucket(
+        spark, tmp_path, "s3", plain(ab=b"12345", cd=b"")
+    ), make_bucket(spark, tmp_path, "azure", {})
+    report = copy_objects(spark.createDataFrame([("ab",), ("cd",)], "object_key string"), origin, dest)
+
+    assert_same_rows(report.ledger.select("object_key", "size_bytes"), [("ab", 5), ("cd", 0)])
+
+
+def test_threads_fetch_only_the_head_of_a_large_body(spark):
+    class WatchedBody(io.BytesIO):
+        def read(self, size=-1):
+            assert size == CHUNK_BYTES or threading.current_thread() is threading.main_thread()
+            return super().read(size)
+
+    client = SimpleNamespace(exists=lambda: True, open=lambda key: (WatchedBody(bytes(3 * 2**20)), {}))
+    keys = spark.range(8).selectExpr("string(id) AS object_key")
+    read = read_objects(keys, StoreBucket(spark, "s3://large", lambda: client))
+
+    assert rows_of(read.selectExpr("length(body)", "error_text").distinct()) == [(3 * 2**20, None)]
+
+
 def test_split_ranges_adjoin_and_end_where_the_shard_does():
     shards = split_rest(Shard("lo", None, "lo5"), ["lo00", "lo09", "lo13"])
 
@@ -172,10 +226,11 @@ def test_a_worker_that_dies_amid_its_copies_is_run_again(spark, tmp_path):
     objects = plain(**{f"key{number}": bytes([number]) for number in range(40)})
 
     class DyingClient(S3Client):
-        def put(self, key, body, metadata):
-            super().put(key, body, metadata)
+        def create(self, key, body, metadata):
+            created = super().create(key, body, metadata)
             if key == "key7" and TaskContext.get().attemptNumber() == 0:
                 os._exit(1)
+            return created
 
     def connect():
         return DyingClient(StandInS3(Shelf(str(tmp_path / "dest.sqlite"))), "dest")
@@ -227,6 +282,21 @@ def test_an_unreachable_store_fails_only_its_own_rule(spark, tmp_path):
     assert_same_rows(outcomes, [(1, "failed", "ConnectionError: no route"), (2, "done", None)])
 
 
+def test_a_chain_of_saved_syncs_holds_up_no_other_rule(spark):
+    other_started = threading.Event()
+
+    def connect(session, endpoint, bucket_name):
+        if bucket_name == "x":
+            other_started.set()
+        raise BucketError("in time" if other_started.wait(20) else "held up")
+
+    configs = table(spark, "bucket_configs", [(name, "s3", "north", None, "x") for name in "abxy"])
+    rules = table(spark, "sync_rules", [(1, "a", "b"), (2, "b", "a"), (3, "x", "y")])
+    outcomes = run_saved_syncs(rules, configs, connect=connect, max_parallel=2)
+
+    assert_same_rows(outcomes.select("rule_id", "problem"), [(rule_id, "in time") for rule_id in (1, 2, 3)])
+
+
 def test_saved_syncs_that_share_a_bucket_run_in_order(spark, tmp_path):
     stocked = {"a": plain(k1=b"a", k2=b"a"), "b": plain(k2=b"b"), "c": {}}
     shelves = {name: Shelf(shelf_path(str(tmp_path), name)).create() for name in stocked}

@@ -2,15 +2,18 @@
 
 import json
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from bucketframe.plans.objects import write_objects
 from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, ledger_totals, read_ledger, stop_after
-from bucketframe.plans.sync import migrate_live_bucket, mirror_bucket, sync_buckets
+from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, sync_buckets
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.catalog import folder_bucket
+from bucketframe.sources.commit_log import CommitLog
 from bucketframe.sources.table_bucket import TableBucket
 from tests.buckets import contents_of, ledger_of, make_bucket, object_rows, plain
 from tests.support import assert_same_rows
@@ -138,6 +141,75 @@ def test_live_migration_carries_overwrites_across_but_spares_foreign_objects(spa
     assert contents_of(origin) == {"stale": written["stale"], "z": ORIGIN["z"]}
 
 
+def test_a_live_migration_outlasts_its_writer_or_says_what_is_left(spark, buckets):
+    origin, dest = buckets(origin=plain(busy=b"0"), dest={})
+    versions = iter(range(1, 14))
+
+    def overwrite(progress):
+        if progress.step == "listing" and (version := next(versions, None)):
+            write_objects(spark.createDataFrame(object_rows(plain(busy=b"%d" % version))), origin)
+
+    with pytest.raises(MigrationUnfinished, match="1 objects are left in the origin after 2 passes"):
+        migrate_live_bucket(origin, buckets(dest={})[1], JobOptions(on_progress=overwrite), max_passes=2)
+    reports = migrate_live_bucket(origin, dest, JobOptions(on_progress=overwrite))
+
+    assert (len(reports), contents_of(origin), contents_of(dest)) == (13, {}, plain(busy=b"13"))
+
+
+def test_a_put_that_began_first_but_ends_after_the_listing_survives_a_migration(spark, buckets, monkeypatch):
+    origin, dest = buckets(origin={}, dest={})
+    claim, slow_put_stored, listed = CommitLog._claim_number, threading.Event(), threading.Event()
+
+    def claim_late(log):
+        if threading.current_thread() is not threading.main_thread():
+            slow_put_stored.set()
+            listed.wait(120)
+        return claim(log)
+
+    def finish_slow_put(progress):
+        if progress.step == "listing":
+            listed.set()
+            slow_put.result()
+
+    monkeypatch.setattr(CommitLog, "_claim_number", claim_late)
+    with ThreadPoolExecutor(1) as pool:
+        slow_put = pool.submit(write_objects, spark.createDataFrame(object_rows(plain(key=b"later"))), origin)
+        assert slow_put_stored.wait(120)
+        write_objects(spark.createDataFrame(object_rows(plain(key=b"earlier"))), origin)
+        report = sync_buckets(origin, dest, JobOptions(on_progress=finish_slow_put), delete=True)
+
+    assert (contents_of(origin), contents_of(dest)) == (plain(key=b"later"), plain(key=b"earlier"))
+    assert ledger_of(report.ledger) == {("key", "copy", "ok"), ("key", "delete", "conflict")}
+
+
+@pytest.mark.parametrize("kinds", PAIRS)
+def test_an_object_that_reaches_the_destination_after_the_listing_stays(spark, buckets, kinds):
+    origin, dest = buckets(*kinds, origin=plain(raced=b"ours", calm=b"ours"), dest={})
+    options = JobOptions(on_progress=writer(spark, dest, "listing", plain(raced=b"theirs")))
+    report = sync_buckets(origin, dest, options, delete=True)
+
+    assert (contents_of(origin), contents_of(dest)) == (plain(raced=b"ours"), plain(raced=b"theirs", calm=b"ours"))
+    assert ledger_of(report.ledger) == {("raced", "copy", "conflict"), ("calm", "copy", "ok"), ("calm", "delete", "ok")}
+
+
+def test_an_overwrite_of_only_the_metadata_survives_a_migration_from_s3(spark, buckets):
+    origin, dest = buckets("s3", origin=plain(key=b"body"), dest={})
+    written = {"key": (b"body", {"reviewed": "yes"})}
+    report = sync_buckets(origin, dest, JobOptions(on_progress=writer(spark, origin, "copy", written)), delete=True)
+
+    assert (contents_of(origin), report.counts["delete_conflict"]) == (written, 1)
+
+
+def test_objects_of_different_sizes_are_not_read_to_compare_them(buckets, monkeypatch):
+    origin, dest = buckets("s3", "azure", origin=plain(cut=b"whole", same=b"1"), dest=plain(cut=b"wh", same=b"1"))
+    digests, asked = origin.digests, []
+    monkeypatch.setattr(origin, "digests", lambda entries, tasks: asked.append(entries) or digests(entries, tasks))
+    report = sync_buckets(origin, dest, delete=True)
+
+    assert_same_rows(asked[0].select("object_key"), [("same",)])
+    assert ledger_of(report.ledger) == {("cut", "delete", "conflict"), ("same", "delete", "ok")}
+
+
 def test_a_migration_stopped_twice_loses_nothing_and_copies_nothing_twice(spark, buckets):
     objects = plain(**{f"key{number}": bytes([number]) for number in range(12)})
     origin, dest = buckets(origin=objects, dest={})

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from bucketframe.plans.fill import fill_bucket
 from bucketframe.plans.objects import delete_objects, read_objects, write_objects
 from bucketframe.plans.run import JobOptions
-from bucketframe.sources import paths
+from bucketframe.sources import paths, table_bucket
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.commit_log import MergedTable, greatest_per_key
 from bucketframe.sources.table_bucket import TableBucket
@@ -67,6 +69,19 @@ def test_reading_picks_rows_across_splits_and_row_groups_without_shuffling_bodie
     assert scans and not any("body" in line for line in scans)
 
 
+def test_batches_of_a_read_are_bounded_in_bytes(tmp_path):
+    objects = {f"key{number:03d}": (bytes(3 * 2**20 if number % 2 else 1), {}) for number in range(60)}
+    rows = pa.Table.from_pylist(
+        [{"object_key": key, "size_bytes": len(body), "body": body} for key, (body, _) in objects.items()],
+        table_bucket._OBJECT_COLUMNS,
+    )
+    pq.write_table(rows, tmp_path / "large.parquet")
+    batches = list(table_bucket._take_rows(pq.ParquetFile(tmp_path / "large.parquet"), np.arange(60)))
+
+    assert [key for batch in batches for key in batch["object_key"].to_pylist()] == list(objects)
+    assert max(batch.nbytes for batch in batches) <= table_bucket.BYTES_PER_READ
+
+
 def test_compressible_bodies_do_not_pile_up_in_one_row_group(spark, tmp_path):
     bucket = TableBucket.create(spark, str(tmp_path / "bucket"))
     with spark_settings(spark, {"parquet.block.size": str(2**20)}):
@@ -95,9 +110,9 @@ def test_a_bucket_is_not_created_over_something_else(spark, tmp_path):
         TableBucket.create(spark, str(tmp_path / "new"), base=str(tmp_path / "absent"))
 
 
-def test_merged_table_takes_each_batch_once_and_reads_the_same_through_snapshots(spark, tmp_path):
+def test_merged_table_takes_each_batch_once_and_reads_the_same_through_merges(spark, tmp_path):
     merge = greatest_per_key(["name"], ["commit"])
-    table = MergedTable(spark, str(tmp_path), "name string, value long", merge, commits_per_snapshot=2)
+    table = MergedTable(spark, str(tmp_path), "name string, value long", merge, commits_per_merge=2)
 
     def rows(*pairs):
         return spark.createDataFrame(pairs, "name string, value long")
@@ -112,3 +127,18 @@ def test_merged_table_takes_each_batch_once_and_reads_the_same_through_snapshots
     assert table.rows().count() < 10
     with pytest.raises(ValueError, match="checkpoint"):
         table.append(rows(("always", 0)), 0)
+
+
+def test_a_long_history_is_neither_read_nor_rewritten_by_later_batches(spark, tmp_path):
+    table, first_merge = MergedTable(spark, str(tmp_path), "at long", span=("at", "at")), set()
+    for batch_id in range(70):
+        table.append(spark.sql(f"SELECT {batch_id}L AS at"), batch_id)
+        if batch_id == 32:
+            first_merge = set(table.rows(within=(0, 31)).inputFiles())
+
+    assert first_merge and set(table.rows(within=(0, 31)).inputFiles()) == first_merge
+    assert len({Path(file).parent for file in table.rows().inputFiles()}) == 2 + 6
+    recent = table.rows(within=(68, 100))
+    assert sorted(rows_of(recent.select("at"))) == [(68,), (69,)]
+    assert len({Path(file).parent for file in recent.inputFiles()}) == 2
+    assert_same_rows(table.current(), [(at,) for at in range(70)])
