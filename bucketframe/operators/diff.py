@@ -17,7 +17,7 @@ from bucketframe.operators.keyspace import filter_scope
 from bucketframe.operators.listings import largest_size, latest_entries
 from bucketframe.operators.ordered import running_sum
 from bucketframe.operators.rules import PAIR, bucket_pairs, usable_rules
-from bucketframe.operators.skew import lookup
+from bucketframe.operators.skew import lookup, shuffle_width
 
 GIBIBYTE = 2**30
 
@@ -112,13 +112,16 @@ def copy_batches(listings: DataFrame, rules: DataFrame, batch_bytes: int = GIBIB
 def spot_check_sample(listings: DataFrame, rules: DataFrame, size: int = 100) -> DataFrame:
     """For each linked pair of buckets, the `size` common keys with the least MD5.
 
-    Ranking by a hash makes the sample repeatable. Spark keeps the best `size` keys of every
-    partition before the shuffle, so the window never sees a whole pair.
+    Ranking by a hash makes the sample repeatable. The best `size` keys of every lane are picked
+    first, so the last window never sees a whole pair, however large the sample.
     """
     sides = _count_sides(_entries_of_both_sides(listings, bucket_pairs(rules)), PAIR)
     common = sides.where("n_origin > 0 AND n_dest > 0")
     by_hash = Window.partitionBy(*PAIR).orderBy(F.md5("object_key"), "object_key")
-    picked = common.select(*PAIR, "object_key", F.row_number().over(by_hash).alias("pick"))
+    lane = F.pmod(F.xxhash64("object_key"), F.lit(shuffle_width(listings.sparkSession)))
+    in_lane = Window.partitionBy(*PAIR, lane).orderBy(F.md5("object_key"), "object_key")
+    finalists = common.withColumn("place", F.row_number().over(in_lane)).where(F.col("place") <= size)
+    picked = finalists.select(*PAIR, "object_key", F.row_number().over(by_hash).alias("pick"))
     totals = common.groupBy(*PAIR).agg(F.count("*").alias("n_candidates"))
     return picked.where(F.col("pick") <= size).join(totals, PAIR)
 

@@ -1,15 +1,21 @@
-"""Estimates from compact summaries. Every row is read, but only the summaries are shuffled in full."""
+"""Estimates from compact summaries.
+
+Every row is read, but only summaries and samples are shuffled. The exception is `request_latency`,
+which first shuffles a few columns of each log entry to remove the repeated ones.
+"""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bucketframe.functions.numbers import ceil_div, floor_div, sum_or_zero
+from bucketframe.functions.numbers import floor_div, sum_or_zero
 from bucketframe.functions.styles import key_prefix
 from bucketframe.operators.history import distinct_entries, with_target
-from bucketframe.operators.listings import distinct_keys
 from bucketframe.operators.skew import lookup, shuffle_width
+from bucketframe.sources.scratch import materialize, materialize_counting
 
 # Sketch sizes as powers of two, with the standard error that each gives.
 COUNT_SKETCH_BITS = 14  # 0.8%
@@ -19,8 +25,10 @@ OVERLAP_SKETCH_BITS = 12  # 0.008 in the share of common keys
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 LATENCY_ACCURACY = 2_000
 
-MARKS_PER_LANE = 400
-MAX_LANES = 1_024
+SKETCHES_PER_BLOCK = 32
+
+# With this many keys, any split of a bucket is off by 1% of its keys less than once in ten million times.
+SAMPLED_KEYS = 100_000
 
 
 def object_counts(listings: DataFrame) -> DataFrame:
@@ -54,18 +62,22 @@ def bucket_overlap(listings: DataFrame) -> DataFrame:
     """For every two buckets, the estimated share of common keys among the keys of either.
 
     Keys are never paired: each bucket is reduced to one theta sketch, and the result has one row
-    for every two sketches.
+    for every two sketches. These meet in blocks, so a sketch is shuffled once per block, not per pair.
     """
     sketches = listings.groupBy("bucket_name").agg(
         F.theta_sketch_agg(F.xxhash64("object_key"), OVERLAP_SKETCH_BITS).alias("sketch")
     )
-    names = listings.select("bucket_name").distinct().agg(F.sort_array(F.collect_list("bucket_name")).alias("names"))
-    later_names = F.slice("names", F.col("position") + 2, F.size("names"))
-    pairs = names.select("names", F.posexplode("names").alias("position", "bucket_a")).select(
-        "bucket_a", F.explode(later_names).alias("bucket_b")
-    )
-    for side in "ab":
-        pairs = pairs.join(sketches.toDF(f"bucket_{side}", f"sketch_{side}"), f"bucket_{side}")
+    sketches, totals = materialize_counting(sketches, "bucket-sketches", n=F.count("*"))
+    last_block = F.lit(max(ceil(totals["n"] / SKETCHES_PER_BLOCK) - 1, 0))
+    block = F.pmod(F.xxhash64("bucket_name"), last_block + 1).cast("int")
+
+    def side(name: str, own: str, other: str) -> DataFrame:
+        placed = sketches.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), last_block)))
+        placed = placed.withColumnsRenamed({"bucket_name": f"bucket_{name}", "sketch": f"sketch_{name}"})
+        return placed.repartition(shuffle_width(listings.sparkSession), "row", "column")
+
+    tiles = side("a", "row", "column").join(side("b", "column", "row").hint("merge"), ["row", "column"])
+    pairs = tiles.where("bucket_a < bucket_b")
 
     # Measuring the common keys within the union's own sample makes equal key sets give exactly 1.
     either = F.theta_union("sketch_a", "sketch_b", OVERLAP_SKETCH_BITS)
@@ -74,29 +86,23 @@ def bucket_overlap(listings: DataFrame) -> DataFrame:
     return pairs.select("bucket_a", "bucket_b", overlap.alias("overlap"))
 
 
-def key_ranges(listings: DataFrame, n_ranges: int = 16) -> DataFrame:
+def key_ranges(listings: DataFrame, n_ranges: int = 16, sampled_keys: int = SAMPLED_KEYS) -> DataFrame:
     """Split keys that divide each bucket of at least `n_ranges` keys into ranges of about equal count.
 
-    A bucket's keys are dealt into lanes by hash, and each lane is summarized by evenly spaced keys
-    that stand for the keys before them. Merging the summaries misplaces a split by at most
-    2 / `MARKS_PER_LANE` of the bucket plus one key; no chance is involved.
+    A first pass estimates each bucket's distinct keys. A second keeps about `sampled_keys` of them, those
+    with the least hashes, so repeats carry no weight and only the sample is shuffled and sorted. Smaller
+    buckets are kept whole and split exactly.
     """
-    lanes = min(shuffle_width(listings.sparkSession), MAX_LANES)
-    dealt = distinct_keys(listings).withColumn("lane", F.pmod(F.xxhash64("object_key"), F.lit(lanes)))
-    lane = Window.partitionBy("bucket_name", "lane").orderBy("object_key")
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = dealt.withColumns(
-        {"place": F.row_number().over(lane), "lane_size": F.count("*").over(lane.rowsBetween(*whole))}
-    )
-    spacing = ceil_div(F.col("lane_size"), MARKS_PER_LANE)
-    weighted = placed.withColumn("weight", (F.col("place") - 1) % spacing + 1)
-    marks = weighted.where((F.col("weight") == spacing) | (F.col("place") == F.col("lane_size")))
+    n_keys = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("object_key"), COUNT_SKETCH_BITS))
+    shares = materialize(listings.groupBy("bucket_name").agg((sampled_keys / n_keys).alias("share")), "sampled-shares")
+    draw = F.shiftrightunsigned(F.xxhash64("object_key"), 11) / float(2**53)
+    sample = lookup(listings.select("bucket_name", "object_key"), shares, ["bucket_name"], "inner")
+    sample = sample.where(draw < F.col("share")).drop("share").distinct()
 
     bucket = Window.partitionBy("bucket_name").orderBy("object_key")
-    ranked = marks.withColumns(
-        {"rank": F.sum("weight").over(bucket), "n_keys": F.sum("weight").over(bucket.rowsBetween(*whole))}
-    )
-    first_split = _splits_within(F.col("rank") - F.col("weight"), n_ranges) + 1
+    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = sample.withColumns({"rank": F.row_number().over(bucket).cast("long"), "n_keys": F.count("*").over(whole)})
+    first_split = _splits_within(F.col("rank") - 1, n_ranges) + 1
     last_split = F.least(_splits_within(F.col("rank"), n_ranges), F.lit(n_ranges - 1))
     return ranked.where((F.col("n_keys") >= n_ranges) & (first_split <= last_split)).select(
         "bucket_name",

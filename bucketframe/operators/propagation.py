@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bucketframe.functions.styles import covers, key_class, key_class_examples
 from bucketframe.operators.rules import usable_rules
+from bucketframe.operators.skew import lookup
 from bucketframe.sources.scratch import materialize, materialize_counting
 
 
@@ -15,6 +16,7 @@ def chained_sync_gains(listings: DataFrame, rules: DataFrame) -> DataFrame:
 
     All rules run at once in each round. A key then reaches a bucket along the shortest chain of
     rules that cover it, so the iteration runs over the rules alone and the listings are read once.
+    Keys of one class that the same buckets hold fare alike, so each such kind of key is solved once.
     """
     routes = shortest_routes(rules)
     # A bucket that already holds a key reaches itself sooner than any rule can bring the key.
@@ -23,13 +25,20 @@ def chained_sync_gains(listings: DataFrame, rules: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("key_class", "dest_bucket").orderBy("round_no", "via_rule")
     ranked = routes.unionByName(stays, allowMissingColumns=True).withColumn("rank", F.rank().over(best_first))
 
-    held = listings.select(F.col("bucket_name").alias("origin_bucket"), "object_key", key_class().alias("key_class"))
-    return (
-        held.join(materialize(ranked, "routes"), ["origin_bucket", "key_class"])
-        .groupBy(F.col("dest_bucket").alias("bucket_name"), "object_key")
+    holders = listings.groupBy("object_key").agg(F.sort_array(F.collect_set("bucket_name")).alias("holders"))
+    kind = F.unhex(F.md5(F.to_json(F.struct("key_class", "holders"))))
+    keys = materialize(holders.withColumn("key_class", key_class()).withColumn("kind", kind), "holders")
+
+    kinds = keys.select("kind", "key_class", "holders").distinct()
+    gains = (
+        kinds.select("kind", "key_class", F.explode("holders").alias("origin_bucket"))
+        .join(materialize(ranked, "routes"), ["origin_bucket", "key_class"])
+        .groupBy("kind", F.col("dest_bucket").alias("bucket_name"))
         .agg(F.min("round_no").alias("round_no"), F.min_by("via_rule", "rank").alias("via_rule"))
         .where("round_no > 0")
     )
+    gained = lookup(keys.select("object_key", "kind"), materialize(gains, "gains"), ["kind"], "inner")
+    return gained.select("bucket_name", "object_key", "round_no", "via_rule")
 
 
 def shortest_routes(rules: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from random import Random
 
 import pytest
 
+from bucketframe.operators.estimates import bucket_overlap, key_ranges
 from bucketframe.operators.key_filters import save_key_filters
 from bucketframe.queries import estimates, expand_sql, sql_specifications
 from bucketframe.sources.tables import read_table
-from tests.support import at, read_rows, rows_of, run_sql, write_tables
+from tests.support import at, read_rows, rows_of, run_sql, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +95,25 @@ def test_key_ranges(spark, tables):
         assert abs(rank - split * n_keys / 16) <= 0.005 * n_keys + 1
 
 
+def test_key_ranges_of_a_bucket_that_is_larger_than_the_sample(spark):
+    numbers = spark.range(600_000).selectExpr("if(id < 400000, id, id % 10) AS number")
+    listings = numbers.selectExpr("'b' AS bucket_name", "format_string('%07d', number) AS object_key")
+
+    splits = sorted(rows_of(key_ranges(listings)))
+    assert [split for _, split, _ in splits] == list(range(1, 16))
+    assert all(abs(int(key) + 1 - split * 25_000) <= 4_001 for _, split, key in splits)
+
+
+def test_buckets_of_different_blocks_are_paired_once(spark):
+    overlaps = rows_of(
+        bucket_overlap(table(spark, "listings", [(f"b{number:03}", str(number % 3)) for number in range(100)]))
+    )
+    expected = [
+        (f"b{one:03}", f"b{other:03}", float(one % 3 == other % 3)) for one, other in combinations(range(100), 2)
+    ]
+    assert sorted(overlaps) == expected
+
+
 def test_missing_objects(spark, tables):
     missing = grouped(row[:2] for row in rows_of(run_sql(tables, sql_specifications()["missing_objects"])))
 

@@ -3,7 +3,9 @@
 import re
 from itertools import accumulate
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +165,17 @@ def test_a_long_ring_of_syncs(spark):
     gains = chained_sync_gains(table(spark, "listings", [("b0", "key"), ("b12", "key")]), rules)
 
     assert_same_rows(gains, [(f"b{number}", "key", number % 12, number - 1) for number in range(20) if number % 12])
+
+
+def test_keys_that_a_whole_ring_shares_are_solved_once(spark):
+    rules = table(
+        spark, "sync_rules", [(number, f"b{number}", f"b{(number + 1) % 300}", "numeric") for number in range(300)]
+    )
+    listings = spark.range(300 * 1000).selectExpr(
+        "'b' || id % 300 AS bucket_name", "string(1000 + id DIV 300) AS object_key"
+    )
+
+    # Sent along every route, these rows would become 90 million.
+    gains = chained_sync_gains(listings.where("bucket_name != 'b7' OR object_key != '1000'"), rules)
+    assert_same_rows(gains, [("b7", "1000", 1, 6)])
+    assert sum(pq.read_metadata(urlparse(file).path).num_rows for file in gains.inputFiles()) == 1000 + 1
