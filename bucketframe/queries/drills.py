@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 from bucketframe.functions.objects import object_description
 from bucketframe.functions.payloads import payload
 from bucketframe.functions.styles import key_prefix
-from bucketframe.operators.fill import request_problem
 from bucketframe.plans.fill import fill_bucket
-from bucketframe.plans.rehearsal import benchmark_store, rehearse_migration
+from bucketframe.plans.rehearsal import rehearse_migration
 from bucketframe.plans.run import COPY, DELETE, PUT, JobFailed, JobOptions, JobStopped, Report, read_ledger, stop_after
 from bucketframe.plans.sync import sync_buckets
 from bucketframe.queries.saved_buckets import clone_of, keys_in, keys_with, objects_left, saved_bucket, side_by_side
 from bucketframe.sources.bucket import OK
 from bucketframe.sources.scratch import new_folder
 from bucketframe.sources.table_bucket import TableBucket
-from bucketframe.sources.tables import read_table
 
 
 def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,20 +89,6 @@ def fill_sync_verify_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse_migration(origin, dest, size=64, count=origin.list(style=None).count(), fill_style="hex")
 
 
-def store_throughput_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects per second of fill, list, sync and empty on table buckets in the shared folder.
-
-    Each trial has as many objects as the test bucket. The sizes are the least and the median that
-    saved fills of configured buckets ask for, and the task counts are half and twice the cores.
-    """
-    requests = read_table(spark, data_dir, "fill_requests").where(request_problem().isNull())
-    configured = requests.join(read_table(spark, data_dir, "bucket_configs"), "bucket_name", "left_semi")
-    sizes = configured.agg(F.percentile_approx("object_size", [0.0, 0.5])).first()[0] or [1024]
-    cores = spark.sparkContext.defaultParallelism
-    count = read_table(spark, data_dir, "test_objects").count()
-    return benchmark_store(partial(_new_bucket, spark), sorted(set(sizes)), [(cores + 1) // 2, 2 * cores], count)
-
-
 def _new_bucket(spark: SparkSession) -> TableBucket:
     return TableBucket.create(spark, new_folder(spark, "bucket"))
 
