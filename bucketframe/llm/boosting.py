@@ -55,7 +55,7 @@ def fit_boosted_trees(
     edges = examples.agg(*(F.percentile_approx(F.col(name).cast("double"), shares) for name in features)).first()
     rounded = [_round_up(name, sorted(set(values or ()))) for name, values in zip(features, edges)]
     binned = examples.groupBy(*rounded, "label").agg(F.count("*").alias("n"))
-    binned, totals = materialize_counting(binned, "binned-examples", n=F.sum("n"), ones=F.sum(F.col("n") * F.col("label")))
+    binned, totals = materialize_counting(binned, "binned-examples", n=F.sum("n"), ones=F.expr("sum(n * label)"))
 
     model = BoostedTrees((Tree({}, {1: log((totals["ones"] + 0.5) / (totals["n"] - totals["ones"] + 1))}),))
     for _ in range(n_trees):
@@ -77,9 +77,10 @@ def _grow(rows: DataFrame, features: Sequence[str], depth: int, rate: float) ->
     gradient, curvature = "n * (chance - label)", "n * chance * (1 - chance)"
     sums = [F.expr(f"double(sum(CAST({term} AS decimal(28, 12))))") for term in (gradient, curvature)]
     for level in range(depth):
-        cells = rows.selectExpr(f"{tree.sql(numbers=True)} AS node", "n", "chance", "label", f"posexplode(array({', '.join(features)}))")
+        open_rows = rows.withColumn("node", F.expr(tree.sql(numbers=True))).where(F.col("node") >= 2**level)
+        values = open_rows.select("node", "n", "chance", "label", F.posexplode(F.array(*features)))
         histograms = defaultdict(list)
-        for node, position, *cell in cells.where(F.col("node") >= 2**level).groupBy("node", "pos", "col").agg(*sums).collect():
+        for node, position, *cell in values.groupBy("node", "pos", "col").agg(*sums).collect():
             histograms[node, features[position]].append(tuple(cell))
         best = {}
         for (node, feature), cells in sorted(histograms.items()):

@@ -102,7 +102,7 @@ def fit_languages(
 
     The fit uses about `examples_per_language` rows of each language, drawn by a hash of the id, and of
     these `n_landmarks` in all, in equal shares. More languages than landmarks are refused. Only the
-    landmarks and sums of their number squared reach the driver.
+    landmarks and sums of their number squared are collected.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & _has_letter())
     counts = dict(labelled.groupBy("lang").count().limit(n_landmarks + 1).collect())
@@ -114,9 +114,9 @@ def fit_languages(
 
     number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     chance = F.get(F.lit([examples_per_language / counts[lang] for lang in languages]), number)
-    drawn = labelled.select(number.alias("language"), uniform("doc_id", "text", seed=seed).alias("draw"), text_bytes(), "lang")
-    examples = drawn.where(F.col("draw") < chance).drop("lang").repartition(TRAINING_TASKS)
-    examples = materialize(examples, "language-examples")
+    draw = uniform("doc_id", "text", seed=seed)
+    examples = labelled.where(draw < chance).select(number.alias("language"), draw.alias("draw"), text_bytes())
+    examples = materialize(examples.repartition(TRAINING_TASKS), "language-examples")
 
     packed = _landmarks(examples, kernel, n_landmarks // len(languages))
     gram, moments = _normal_equations(examples, kernel, packed, len(languages))

@@ -27,11 +27,12 @@ def document_sizes(docs: DataFrame, quality: Column | None = None) -> DataFrame:
     text has no words, and a quality that is null, not a number or too low becomes `LEAST_QUALITY`. Rows
     without an id are left out, and of rows that share one the largest stands for all.
     """
+    rated_by = F.regexp_count(text_or_empty(), F.lit(SYMBOLS)) if quality is None else quality
     measured = docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
-        (F.regexp_count(text_or_empty(), F.lit(SYMBOLS)) if quality is None else quality).cast("double").alias("rating"),
+        rated_by.cast("double").alias("rating"),
     )
     rating = 1 - F.try_divide("rating", "size") if quality is None else F.nanvl("rating", F.lit(0.0))
     sizes = one_row_per_id(materialize(measured, "sizes"), greatest="size")
@@ -96,9 +97,8 @@ def mix_sources(
     epochs = F.floor(F.try_divide("target", "source_size"))
     sampled = F.col("so_far") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     copies = F.when(F.col("size") > 0, epochs + sampled.cast("long")).otherwise(0)
-    return planned.select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
-    )
+    mix = planned.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return mix.withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:

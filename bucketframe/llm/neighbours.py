@@ -29,7 +29,8 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     """
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.ifnull(F.abs(value) < float("inf"), F.lit(False)))
-    return one_row_per_id(vectors.where(finite & F.exists("embedding", lambda value: value != 0)), "vec_id", "embedding")
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    return one_row_per_id(vectors.where(finite & nonzero), "vec_id", "embedding")
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class VantagePointIndex:
         """Index all `usable_vectors`. Shards go by a hash of the id, so a common vector burdens no task."""
         vectors = usable_vectors(rows)
         n_shards = max(1, ceil(vectors.count() / shard_size))
-        sharded = vectors.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), n_shards), "dimensions": F.size("embedding")})
+        sharded = _dealt(vectors, "shard", n_shards)
         schema = "shard long, dimensions int, ids array<long>, points array<double>, radii array<double>"
         trees = map_groups(sharded, ["shard", "dimensions"], _plant, schema, batch_rows=1)
         return cls(save(trees, path or new_folder(rows.sparkSession, "vantage-point-trees")), n_shards)
@@ -67,9 +68,9 @@ class VantagePointIndex:
             raise ValueError("relax must be at least 1")
         queries = materialize(usable_vectors(queries), "query-vectors")
         n_blocks = max(1, ceil(queries.count() / block_size))
-        blocks = queries.groupBy(F.pmod(F.xxhash64("vec_id"), n_blocks).alias("block"), F.size("embedding").alias("dimensions"))
-        blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")).select(
-            "block", "dimensions", F.col("queries.vec_id").alias("query_ids"), F.flatten("queries.embedding").alias("targets")
+        blocks = _dealt(queries, "block", n_blocks).groupBy("block", "dimensions")
+        blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")).selectExpr(
+            "block", "dimensions", "queries.vec_id AS query_ids", "flatten(queries.embedding) AS targets"
         )
 
         def spread(rows: DataFrame, over: str, n: int) -> DataFrame:
@@ -79,7 +80,7 @@ class VantagePointIndex:
         def step(tiles: Iterator[tuple]) -> Iterator[tuple]:
             for ids, points, radii, query_ids, targets in tiles:
                 tree = ids, points.reshape(len(ids), -1), radii
-                yield from _search_tree(*tree, query_ids, targets.reshape(len(query_ids), -1), k, relax)
+                yield from _search_tree(tree, query_ids, targets.reshape(len(query_ids), -1), k, relax)
 
         tiles = spread(self.trees, "block", n_blocks).join(
             spread(blocks, "shard", self.n_shards).hint("merge"), ["shard", "block", "dimensions"]
@@ -90,6 +91,10 @@ class VantagePointIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _dealt(vectors: DataFrame, part: str, n_parts: int) -> DataFrame:
+    return vectors.withColumns({part: F.pmod(F.xxhash64("vec_id"), n_parts), "dimensions": F.size("embedding")})
+
+
 def _distances(targets: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(targets - point).sum(axis=-1))
 
@@ -117,9 +122,10 @@ def _plant(shard: list[tuple]) -> Iterator[tuple]:
 
 
 def _search_tree(
-    ids: np.ndarray, points: np.ndarray, radii: np.ndarray, query_ids: np.ndarray, targets: np.ndarray, k: int, relax: float
+    tree: tuple[np.ndarray, np.ndarray, np.ndarray], query_ids: np.ndarray, targets: np.ndarray, k: int, relax: float
 ) -> Iterator[tuple]:
     """Walk one tree with a block of queries, which part ways at each node and visit their nearer half first."""
+    ids, points, radii = tree
     best, best_ids = np.full((len(targets), k), np.inf), np.zeros((len(targets), k), np.int64)
 
     def offer(asking: np.ndarray, low: int, high: int) -> np.ndarray:

@@ -80,7 +80,7 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     per_doc = materialize(merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans")), "redactions")
 
     docs = one_row_per_id(docs)
-    joined = attach(docs.select("doc_id", F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row")), per_doc)
+    joined = attach(docs.select("doc_id", F.struct("*").alias("row")), per_doc)
     # Slicing an array of characters takes time in proportion to the slice; `substring` would rescan the text.
     spans, chars = F.col("spans"), F.col("chars")
     split = joined.withColumn("chars", F.when(spans.isNotNull(), F.regexp_extract_all("row.text", F.lit("(?s)."), 0)))
@@ -88,11 +88,11 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     def between(start: Column, end: Column) -> Column:
         return F.array_join(F.slice(chars, (start + 1).cast("int"), (end - start).cast("int")), "")
 
-    marked = F.transform(
-        spans,
-        lambda span, at: F.concat(between(end_before(spans, at), span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]")),
-    )
-    text = F.concat(F.array_join(marked, ""), between(end_before(spans, F.size(spans)), F.size(chars)))
+    def gap_and_marker(span: Column, at: Column) -> Column:
+        return F.format_string("%s[%s]", between(end_before(spans, at), span["start"]), F.upper(span["kind"]))
+
+    rest = between(end_before(spans, F.size(spans)), F.size(chars))
+    text = F.concat(F.array_join(F.transform(spans, gap_and_marker), ""), rest)
     return split.select(F.col("row").withField("text", F.ifnull(text, "row.text")).alias("row")).select("row.*")
 
 

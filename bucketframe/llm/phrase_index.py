@@ -92,7 +92,7 @@ class PhraseIndex:
         rarest = self.postings.join(broadcast_if_small(ranked.where("rarity = 1"), n_slots), "term")
         found = rarest.select("phrase_id", "n_terms", "doc_id", (F.col("position") - F.col("at")).alias("start"))
         found = materialize(found, "candidates")
-        found = self._intersect(found, ranked.where("rarity = 2"), n_slots, F.least(F.col("n_terms") - 1, F.lit(1)), slop)
+        found = self._intersect(found, ranked.where("rarity = 2"), n_slots, F.expr("least(n_terms - 1, 1)"), slop)
         found = self._intersect(found, ranked.where("rarity > 2"), n_slots, F.col("n_terms") - 2, slop)
         return found.select("phrase_id", "doc_id", "start", (F.col("start") + F.col("n_terms")).alias("end"))
 

@@ -39,17 +39,17 @@ class ImportanceModel:
 
     log_ratios: np.ndarray
 
-    def weigh(self, docs: DataFrame, reference_ngrams: int = 256) -> DataFrame:
+    def weigh(self, docs: DataFrame, standard_ngrams: int = 256) -> DataFrame:
         """For each row of `doc_id`, `text`: `doc_id`, `n_ngrams` and `log_weight`, without a shuffle.
 
         The weight is the ratio of the two models' likelihoods of the whole text, scaled to a text of
-        `reference_ngrams`, so that length alone decides nothing. A null or empty text has a null weight.
+        `standard_ngrams`, so that length alone decides nothing. A null or empty text has a null weight.
         """
 
         def step(rows: Iterator[tuple]) -> Iterator[tuple]:
             for doc_id, data in rows:
                 ratios = self.log_ratios[hashed_ngrams(data, len(self.log_ratios))]
-                yield doc_id, len(ratios), float(ratios.mean()) * reference_ngrams if len(ratios) else None
+                yield doc_id, len(ratios), float(ratios.mean()) * standard_ngrams if len(ratios) else None
 
         rows = docs.select(F.col("doc_id").cast("long"), text_bytes())
         return map_partitions(rows, step, "doc_id long, n_ngrams long, log_weight double")

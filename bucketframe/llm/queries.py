@@ -72,7 +72,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the identifiers that the rules confirm, and all spans with those that were discovered."""
     docs = read_table(spark, data_dir, "documents")
-    span = F.struct(F.array_position(F.lit(list(RULES)), F.col("kind")).alias("order"), "start", "end", "kind", "by_rule")
+    order = F.array_position(F.lit(list(RULES)), F.col("kind"))
+    span = F.struct(order.alias("order"), "start", "end", "kind", "by_rule")
     per_doc = find_personal_data(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
     confirmed = F.filter("found", lambda span: span["by_rule"])
 
@@ -80,7 +81,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.ifnull(F.array_size(F.filter(confirmed, lambda span: span["kind"] == kind)), F.lit(0)).cast("long")
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", written)
 
     ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
     return ids.join(per_doc, "doc_id", "left").select(

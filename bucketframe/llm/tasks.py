@@ -16,7 +16,8 @@ from bucketframe.operators.skew import shuffle_width
 ROWS_PER_SLICE = 512
 
 _ASCII_BREAKS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
-_OTHER_BREAKS = re.compile("[ -¿ -⁯　-〃！-／]")
+# The blocks of Latin-1, general, CJK and full-width punctuation.
+_OTHER_BREAKS = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\uff01-\uff0f]")
 
 
 def map_partitions(

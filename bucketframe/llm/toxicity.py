@@ -88,8 +88,8 @@ class ToxicityModel:
             for doc_id, data in rows:
                 nearest, similarities = self._nearest(self.vocabulary.vector(data), self.k)
                 margin = self.calibration[0] * self._vote(nearest, similarities) + self.calibration[1]
-                evidence = self.example_ids[nearest].tolist(), similarities.tolist(), self.example_labels[nearest].tolist()
-                yield doc_id, float(_sigmoid(margin)), list(zip(*evidence))
+                evidence = self.example_ids[nearest], similarities, self.example_labels[nearest]
+                yield doc_id, float(_sigmoid(margin)), list(zip(*(column.tolist() for column in evidence)))
 
         schema = "doc_id long, score double, evidence array<struct<doc_id: long, similarity: double, label: int>>"
         return map_partitions(docs.select(F.col("doc_id").cast("long"), text_bytes()), step, schema)
@@ -110,7 +110,7 @@ def fit_toxicity(
     """Learn from the documents (`doc_id`, `text`) that have a label (`doc_id`, `toxic`).
 
     At most `max_examples` of them, drawn by a hash of the id, and `max_terms` terms are indexed, which
-    bounds what reaches the driver. Document frequencies are counted over all documents. The score is
+    bounds the size of the model. Document frequencies are counted over all documents. The score is
     calibrated by Platt's method on the vote that each example gets from the others.
 
     Null labels and labels without a document are ignored. Equal texts are one example, and where labels
@@ -156,7 +156,8 @@ def _select_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> tu
     n, toxic, z = F.col("sum(n)"), F.col("sum(toxic)"), STANDARD_ERRORS
     lower = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
     rated = counts.select("term", F.try_divide(lower - toxic_share, F.lit(1 - toxic_share)).alias("relevance"))
-    top = rated.where(F.col("relevance") >= LEAST_RELEVANCE).orderBy(F.desc("relevance"), "term").limit(max_terms).collect()
+    relevant = rated.where(F.col("relevance") >= LEAST_RELEVANCE)
+    top = relevant.orderBy(F.desc("relevance"), "term").limit(max_terms).collect()
     return [row.term for row in top], np.array([row.relevance for row in top], float)
 
 

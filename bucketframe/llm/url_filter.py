@@ -43,6 +43,10 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    def precedence(self) -> tuple[int, int, bool]:
+        """Of the rules that fit a URL, that with the greatest precedence decides."""
+        return len(self.host + self.path), len(self.host), self.verdict == "block"
+
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?`, `#` or the end, with A-Z in lower case; else empty."""
@@ -76,12 +80,14 @@ class UrlClassifier:
         and path and is scored like any other. Repeated rows and null ids come back as they are.
         """
         scored = _with_features(pages.select("page_id", "url"), self.suffixes, self.block_rate)
-        scored = scored.select("page_id", "host", "path", self.trees.probability().alias("score"), _ruling(rules).alias("ruling"))
+        scored = scored.withColumns({"score": self.trees.probability(), "ruling": _ruling(rules)})
         verdict = F.ifnull("ruling.verdict", F.when(F.col("score") >= threshold, "block").otherwise("allow"))
         return scored.select("page_id", "host", "path", "ruling.rule", verdict.alias("verdict"), "score")
 
 
-def fit_url_classifier(labelled: DataFrame, crawl: DataFrame, max_examples: int = 200_000, seed: int = 0) -> UrlClassifier:
+def fit_url_classifier(
+    labelled: DataFrame, crawl: DataFrame, max_examples: int = 200_000, seed: int = 0
+) -> UrlClassifier:
     """Learn from `url` and `label` (1: block). `crawl` has the `url`s among which suffixes are counted.
 
     The trees see at most `max_examples` distinct URLs, drawn by hash; suffix statistics cover all rows.
@@ -116,11 +122,12 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     """The `rule` and `verdict` of the best rule that fits, or null."""
     host, path = F.col("host"), F.col("path")
     rulings = []
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True):
+    for rule in sorted(rules, key=Rule.precedence, reverse=True):
         if rule.verdict not in ("allow", "block"):
             raise ValueError(f"a rule must allow or block, not {rule.verdict!r}")
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        rulings.append(F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))))
+        ruling = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        rulings.append(F.when(fits, ruling))
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
@@ -140,7 +147,8 @@ def _with_features(rows: DataFrame, suffixes: DataFrame, block_rate: float) -> D
         "suffix_share": F.ifnull("suffix_share", F.lit(0.0)),
         "suffix_block_rate": F.ifnull("suffix_block_rate", F.lit(float(block_rate))),
     }
-    return lookup(parsed, suffixes, ["suffix"]).withColumns({name: value.cast("double") for name, value in features.items()})
+    as_numbers = {name: value.cast("double") for name, value in features.items()}
+    return lookup(parsed, suffixes, ["suffix"]).withColumns(as_numbers)
 
 
 def _entropy(text: Column) -> Column:

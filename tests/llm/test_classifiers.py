@@ -31,7 +31,9 @@ def test_kernel_counts_shared_ngrams():
 def test_languages_of_unseen_and_odd_texts(spark):
     rng = random.Random(1)
     known = [(n, prose(rng, 30, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 60)]
-    model = fit_languages(documents(spark, [*known, known[0], (500, "abc", None), (501, "123", "dd"), (502, None, "dd")]), n_landmarks=60)
+    model = fit_languages(
+        documents(spark, [*known, known[0], (500, "abc", None), (501, "123", "dd"), (502, None, "dd")]), n_landmarks=60
+    )
     unseen = [(n, prose(rng, 8, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 20)]
     unseen += [unseen[0], (None, prose(rng, 400_000, ALPHABETS["cc"]), "cc"), *((*row, "und") for row in ODD_TEXTS[:4])]
 
@@ -102,7 +104,11 @@ def test_resampling_prefers_text_like_the_target(spark):
     rng = random.Random(3)
     vocabulary = words(rng, 50)
     good = [" ".join(rng.choices(vocabulary, k=n)) for n in [30] * 99 + [200_000]]
-    rows = [*enumerate(good[50:]), *((100 + n, text.replace(" ", " | ")) for n, text in enumerate(good[50:99])), (0, good[50])]
+    rows = [
+        *enumerate(good[50:]),
+        *((100 + n, text.replace(" ", " | ")) for n, text in enumerate(good[50:99])),
+        (0, good[50]),
+    ]
     docs = documents(spark, rows + ODD_TEXTS[:3] + ODD_TEXTS[-1:])
     weights = fit_importance(documents(spark, enumerate(good[:50])), docs.where("length(text) < 1000")).weigh(docs)
 
@@ -114,7 +120,9 @@ def test_resampling_prefers_text_like_the_target(spark):
 
 
 def test_gumbel_keys_sample_in_proportion_to_the_weights(spark):
-    weights = spark.range(40_000).select(F.col("id").alias("doc_id"), F.log(1 + 2 * (F.col("id") % 2)).alias("log_weight"))
+    weights = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.log(1 + 2 * (F.col("id") % 2)).alias("log_weight")
+    )
     heavy_share = gumbel_top_k(weights, 1000).where("selected").agg(F.avg(F.col("doc_id") % 2)).first()[0]
     assert heavy_share == pytest.approx(0.75, abs=0.04)
 

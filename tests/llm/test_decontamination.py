@@ -38,7 +38,9 @@ def test_contamination_matches_brute_force(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(1)
     long_item, other = prose(rng, 30), prose(rng, 13)
-    items = [(10, long_item), (9, long_item), (2, other), (2, other), (3, "Élan vital"), (4, "solo"), (5, None), (6, "...")]
+    items = [
+        (10, long_item), (9, long_item), (2, other), (2, other), (3, "Élan vital"), (4, "solo"), (5, None), (6, "...")
+    ]
     items += [(None, "no name here"), (7, "ab " * 14)]
     docs = [
         (1, f"{prose(rng, 5)} {long_item.upper().replace(' ', ', ')}"),
@@ -61,7 +63,12 @@ def test_contamination_matches_brute_force(spark, monkeypatch, broadcast_rows):
 
 
 def test_a_stored_index_finds_phrases_exactly_and_nearby(spark, tmp_path):
-    docs = [(1, "a red fox ran a red fox ran"), (2, "a red old fox ran"), (3, "a red big old fox ran"), (4, "ran ran a a red")]
+    docs = [
+        (1, "a red fox ran a red fox ran"),
+        (2, "a red old fox ran"),
+        (3, "a red big old fox ran"),
+        (4, "ran ran a a red"),
+    ]
     PhraseIndex.build(documents(spark, docs), str(tmp_path / "index"))
     index = PhraseIndex.open(spark, str(tmp_path / "index"))
     phrases = spark.range(1).select(F.lit(7).alias("phrase_id"), terms_of(F.lit("Red fox ran")).alias("terms"))

@@ -49,12 +49,17 @@ def test_mix_of_odd_sources_meets_its_targets(spark):
     sources = ["hot"] * 300 + ["Z", "a", "é", "𝔘", "\uffee", "", None] * 20 + ["tiny"]
     docs = [(n, "w\u00a0x\t" * rng.randint(0, 40), source) for n, source in enumerate(sources)]
     docs += [(800, "long " * 200_000, "huge"), (801, None, "wordless"), (802, " ", "wordless")]
-    frame = documents(spark, [(doc_id, text, None, source) for doc_id, text, source in [*docs, docs[0], (None, "a", "b")]])
+    frame = documents(
+        spark, [(doc_id, text, None, source) for doc_id, text, source in [*docs, docs[0], (None, "a", "b")]]
+    )
 
     mix = queries.plan_mix(frame)
     assert_sound_mix(mix, docs)
     assert_same_rows(queries.plan_mix(frame.repartition(7)), mix)
-    epochs = [(doc_id, epoch + 1, size) for doc_id, size, copies in rows_of(mix.select("doc_id", "size", "copies")) for epoch in range(copies)]
+    epochs = [
+        (doc_id, epoch + 1, size)
+        for doc_id, size, copies in rows_of(mix.select("doc_id", "size", "copies")) for epoch in range(copies)
+    ]
     assert_same_rows(repeat_documents(frame, mix).select("doc_id", "epoch", "taken"), epochs)
 
 

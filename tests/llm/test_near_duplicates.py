@@ -52,7 +52,9 @@ def test_only_ascii_case_and_white_space_are_ignored():
 def test_groups_match_brute_force_on_odd_rows(spark):
     rng = random.Random(1)
     base, long_text, chain = words(rng, 104), words(rng, 200_000), words(rng, 300)
-    texts = [" ".join(base), " ".join(base).upper(), " ".join(base[:79]), " ".join(base[26:]), "one two", "One  two", "one"]
+    texts = [
+        " ".join(base), " ".join(base).upper(), " ".join(base[:79]), " ".join(base[26:]), "one two", "One  two", "one"
+    ]
     texts += [" ".join(long_text), edited(rng, long_text, 50), "x " * 9, "x " * 5]
     texts += [" ".join(chain[at : at + 104]) for at in range(190, -1, -10)]
     docs = [*enumerate(texts), (0, "a lesser text"), *ODD_TEXTS]

@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, read_rows, rows_of
 def brute_force(vectors, query_ids, k):
     for query_id in query_ids:
         query = np.array(vectors[query_id], float)
-        others = {vec_id: vector for vec_id, vector in vectors.items() if vec_id != query_id and len(vector) == len(query)}
+        others = {
+            vec_id: vector for vec_id, vector in vectors.items() if vec_id != query_id and len(vector) == len(query)
+        }
         nearest = sorted((float(np.sqrt(((vector - query) ** 2).sum())), vec_id) for vec_id, vector in others.items())
         yield from ((query_id, rank, vec_id, score) for rank, (score, vec_id) in enumerate(nearest[:k], 1))
 
@@ -21,7 +23,9 @@ def test_factor_one_is_exact_with_ties_and_odd_vectors(spark):
     grid = np.random.default_rng(1).integers(1, 7, (900, 3)).astype(float).tolist()
     usable = dict(enumerate(grid + [[2.0, 2.0, 2.0]] * 300 + [[1.0], [3.0]]))
     odd = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, float("nan"), 1.0], [1.0, float("-inf"), 1.0]]
-    vectors = frame(spark, "embeddings", [*usable.items(), (0, usable[0]), (None, usable[0]), *zip(range(2000, 2600, 100), odd)])
+    vectors = frame(
+        spark, "embeddings", [*usable.items(), (0, usable[0]), (None, usable[0]), *zip(range(2000, 2600, 100), odd)]
+    )
 
     found = VantagePointIndex.build(vectors, shard_size=400).search(vectors.where("vec_id % 20 = 0"), 10, block_size=25)
     assert_same_rows(found, brute_force(usable, range(0, 1201, 20), 10))

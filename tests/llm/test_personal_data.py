@@ -28,12 +28,32 @@ PLAIN_RULES = {
 
 
 def plain_matches(text):
-    return [(kind, *match.span()) for kind, (rule, check) in PLAIN_RULES.items() for match in re.finditer(rule, text) if check(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (rule, check) in PLAIN_RULES.items() for match in re.finditer(rule, text) if check(match[0])
+    ]
 
 
 def test_rules_match_their_plain_patterns(spark):
     rng = random.Random(1)
-    pieces = ["a@b.c", "_", "@", ".", "1.2", "0255", "256", "4111 1111 1111 1111", "+1", "(20) 555-01", " ", " ", "-", "7", "𝔘é", "\n"]
+    pieces = [
+        "a@b.c",
+        "_",
+        "@",
+        ".",
+        "1.2",
+        "0255",
+        "256",
+        "4111 1111 1111 1111",
+        "+1",
+        "(20) 555-01",
+        " ",
+        " ",
+        "-",
+        "7",
+        "𝔘é",
+        "\n",
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "300.1.1.1.1", "000000000000000000001.2.3.4", "+4111111111111111@x.yz"]
     docs = [*enumerate(texts), (1, texts[1]), *ODD_TEXTS]
@@ -46,12 +66,21 @@ def test_rules_match_their_plain_patterns(spark):
 
 
 def test_very_long_runs_neither_stall_nor_overflow(spark):
-    texts = ["7" * 300_000, "7 " * 150_000, "a" * 300_000 + "1", "a." * 150_000 + "@", "x@" + "y." * 150_000 + "z", "é a@b.c" * 30_000]
+    texts = [
+        "7" * 300_000,
+        "7 " * 150_000,
+        "a" * 300_000 + "1",
+        "a." * 150_000 + "@",
+        "x@" + "y." * 150_000 + "z",
+        "é a@b.c" * 30_000,
+    ]
     docs = documents(spark, enumerate(texts))
     found = find_personal_data(docs)
 
     assert_same_rows(found.groupBy("doc_id").count(), [(4, 1), (5, 30_000)])
-    assert_same_rows(redact(docs, found).select("doc_id", "text"), enumerate([*texts[:4], "[EMAIL]", "é [EMAIL]" * 30_000]))
+    assert_same_rows(
+        redact(docs, found).select("doc_id", "text"), enumerate([*texts[:4], "[EMAIL]", "é [EMAIL]" * 30_000])
+    )
 
 
 def test_patterns_discover_identifiers_round_by_round(spark):
@@ -61,10 +90,14 @@ def test_patterns_discover_identifiers_round_by_round(spark):
     texts += [f"{prose(rng, 4)} order no. 55501{n:03} of 2024-01-{n + 10}" for n in range(20)]
     texts += [f"staff badge EMP-{n:04}" for n in range(12)] + ["fax 020 7946 2999"]
     docs = documents(spark, enumerate(texts))
-    seeds = spark.createDataFrame([("staff", f"emp-{n:04}") for n in range(11)] + [(None, None)], "kind string, value string")
+    seeds = spark.createDataFrame(
+        [("staff", f"emp-{n:04}") for n in range(11)] + [(None, None)], "kind string, value string"
+    )
 
     def discovered(**settings):
-        spans = rows_of(find_personal_data(docs, **settings).where("NOT by_rule").select("doc_id", "kind", "start", "end"))
+        spans = rows_of(
+            find_personal_data(docs, **settings).where("NOT by_rule").select("doc_id", "kind", "start", "end")
+        )
         return {(kind, texts[doc_id][start:end]) for doc_id, kind, start, end in spans}
 
     first_round = {("phone", f"020 7946 1{n:03}") for n in range(20)}
@@ -74,7 +107,13 @@ def test_patterns_discover_identifiers_round_by_round(spark):
 
 
 def test_redaction_changes_only_the_spans(spark):
-    rows = [(1, "𝔘 a@b.c, 10.0.0.1\n+1 555 010 0199!"), (2, "x 10.0.0.1@b.c"), (3, "version 1.2.3"), (3, "version 1.2.3"), *ODD_TEXTS]
+    rows = [
+        (1, "𝔘 a@b.c, 10.0.0.1\n+1 555 010 0199!"),
+        (2, "x 10.0.0.1@b.c"),
+        (3, "version 1.2.3"),
+        (3, "version 1.2.3"),
+        *ODD_TEXTS,
+    ]
     docs = documents(spark, rows)
     redacted = redact(docs, find_personal_data(docs))
 

@@ -44,7 +44,9 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
         if name == "pii":
             texts[205] = texts[205].replace("ann@example.org", "[EMAIL]")
         assert docs.columns == columns
-        assert_same_rows(docs.select("doc_id", "text", "n_chars"), [(n, text, len(text or "")) for n, text in texts.items()])
+        assert_same_rows(
+            docs.select("doc_id", "text", "n_chars"), [(n, text, len(text or "")) for n, text in texts.items()]
+        )
 
     mixed = rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).select("doc_id", "text", "epoch", "taken"))
     assert len(set(mixed)) == len(mixed) and {epoch for _, _, epoch, _ in mixed} == {1, 2}

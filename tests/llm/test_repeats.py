@@ -53,12 +53,17 @@ def test_removal_matches_brute_force(spark, keep_first, shard_suffixes):
     docs = [*enumerate(texts), (3, texts[3]), *ODD_TEXTS]
 
     result = rows_of(remove_repeats(documents(spark, docs), 30, keep_first, shard_suffixes))
-    plain = [(doc_id, size, [(span["start"], span["end"]) for span in spans], kept) for doc_id, size, spans, kept in result]
+    plain = [
+        (doc_id, size, [(span["start"], span["end"]) for span in spans], kept) for doc_id, size, spans, kept in result
+    ]
     assert sorted(plain) == list(brute_force(docs, 30, keep_first))
 
 
 def test_report_matches_brute_force(spark, data_dir):
     cut = brute_force(read_rows(data_dir, "documents", "doc_id", "text"), 400, keep_first=False)
-    expected = [(doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for doc_id, size, runs, kept in cut]
+    expected = [
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, runs, kept in cut
+    ]
     assert any(row[2] for row in expected)
     assert_same_rows(queries.repeated_passages(spark, data_dir), expected)

@@ -32,7 +32,9 @@ def test_of_rows_that_share_an_id_the_greatest_text_stays(spark):
 
 
 def test_spans_that_touch_or_nest_are_merged(spark):
-    ranges = spark.createDataFrame([(1, 0, 9), (1, 2, 3), (1, 9, 10), (1, 11, 12), (1, 11, 12)], "doc_id long, start int, end int")
+    ranges = spark.createDataFrame(
+        [(1, 0, 9), (1, 2, 3), (1, 9, 10), (1, 11, 12), (1, 11, 12)], "doc_id long, start int, end int"
+    )
     assert rows_of(merge_spans(ranges)) == [(1, [{"start": 0, "end": 10}, {"start": 11, "end": 12}])]
 
 

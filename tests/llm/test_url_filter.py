@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, plan_of
 def test_trees_learn_an_interaction(spark):
     rng = random.Random(1)
     points = [(rng.randrange(10) / 1, rng.randrange(10) / 1, rng.random()) for _ in range(1500)]
-    rows = spark.createDataFrame([(x, y, z, int((x > 2) != (y > 6))) for x, y, z in points], "x double, y double, z double, label int")
+    rows = spark.createDataFrame(
+        [(x, y, z, int((x > 2) != (y > 6))) for x, y, z in points], "x double, y double, z double, label int"
+    )
     model = fit_boosted_trees(rows.where("z < 0.7"), ["x", "y"], n_trees=4, depth=2)
     assert rows.where("z >= 0.7").where((model.probability() >= 0.5) != (F.col("label") == 1)).isEmpty()
 
@@ -49,7 +51,8 @@ def test_lexical_features_tell_unseen_sites_apart(spark):
     def url(bad):
         name, folder = words(rng, 2)
         if bad:
-            return f"http://{name}{rng.randrange(10**6)}.{rng.choice(['test', 'example'])}/{folder}?id={rng.randrange(999)}&a=1"
+            host = f"{name}{rng.randrange(10**6)}.{rng.choice(['test', 'example'])}"
+            return f"http://{host}/{folder}?id={rng.randrange(999)}&a=1"
         return f"https://www.{name}.example/{folder}/{rng.randrange(99)}"
 
     labelled = [(url(n % 4 == 0), int(n % 4 == 0)) for n in range(400)] + [(None, 0), ("http://a/", None)]
