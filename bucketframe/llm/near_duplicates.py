@@ -123,8 +123,8 @@ def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     These are the many documents that only share boilerplate, which would else be compared with each other.
     """
-    large = _count_blocks(members, similarity, "blocks").where("blocks > 1").select("place")
-    shingles = members.join(large, "place", "left_semi").select("place", "doc_id", "size", F.explode("shingles").alias("shingle"))
+    large = materialize(_count_blocks(members, similarity, "blocks").where("blocks > 1"), "large-places")
+    shingles = lookup(members, large, ["place"], "left_semi").select("place", "doc_id", "size", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("place", "shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
     own = holders.where("n = 1").groupBy("doc_id", "size").count()
     loners = own.where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size"))
