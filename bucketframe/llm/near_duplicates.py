@@ -50,18 +50,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = unique_texts(docs).select("doc_id", text_bytes())
     sketches = materialize(_sketches(texts, similarity.shingle_words), "sketches")
 
-    same_set = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    worded = sketches.where("n_shingles > 0")
+    same_set = worded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     copies = lookup(sketches.select("doc_id", "digest"), same_set.where("n > 1"), ["digest"], "inner")
     copies = materialize(copies.where("doc_id != first").select("doc_id", "first"), "copies")
-    distinct = sketches.where("n_shingles > 0").drop("digest").join(copies, "doc_id", "left_anti")
+    distinct = worded.drop("digest").join(copies, "doc_id", "left_anti")
 
     neighbourhoods = _with_roots(connected_components(_plausible_links(distinct, similarity)))
     components = _confirm(texts, neighbourhoods.toDF("doc_id", "place"), similarity)
 
     sized = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
-    grouped = lookup(sized.withColumn("first", F.ifnull("first", "doc_id")), components.toDF("first", "least"), ["first"])
-    component = F.ifnull("least", "first")
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    sized = sized.withColumn("first", F.ifnull("first", "doc_id"))
+    grouped = lookup(sized, components.toDF("first", "least"), ["first"])
+    grouped = grouped.select("doc_id", "n_shingles", F.ifnull("least", "first").alias("component_id"))
+    return grouped.withColumn("kept", F.col("component_id") == F.col("doc_id"))
 
 
 def _sketches(texts: DataFrame, width: int) -> DataFrame:
@@ -124,8 +126,9 @@ def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
     These are the many documents that only share boilerplate, which would else be compared with each other.
     """
     large = materialize(_count_blocks(members, similarity, "blocks").where("blocks > 1"), "large-places")
-    shingles = lookup(members, large, ["place"], "left_semi").select("place", "doc_id", "size", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("place", "shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+    shingles = lookup(members, large, ["place"], "left_semi").withColumn("shingle", F.explode("shingles"))
+    holder = (F.min(name).alias(name) for name in ("doc_id", "size"))
+    holders = shingles.groupBy("place", "shingle").agg(F.count("*").alias("n"), *holder)
     own = holders.where("n = 1").groupBy("doc_id", "size").count()
     loners = own.where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size"))
     return members.join(materialize(loners.select("doc_id"), "loners"), "doc_id", "left_anti")
@@ -181,7 +184,8 @@ def _links_in_tiles(tiles: DataFrame, component: Column, probes: Column, similar
 
         return _spanning_links(ids, np.array(labels), sum(probing), linked)
 
-    rows = tiles.select("place", "tile", probes.alias("probes"), "doc_id", component.alias("label"), "registers", "shingles")
+    rows = tiles.withColumns({"probes": probes, "label": component})
+    rows = rows.select("place", "tile", "probes", "doc_id", "label", "registers", "shingles")
     return map_groups(rows, ["place", "tile"], confirm, LINK_SCHEMA)
 
 
