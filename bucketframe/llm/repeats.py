@@ -4,11 +4,13 @@ One suffix array of a whole corpus would shuffle many times its size. Here suffi
 anchor of their first `length` bytes, so all that share so long a prefix meet in one shard, where the
 longest-previous-factor array tells which of them have an earlier match. Suffixes travel as segments of
 text, and only if their anchor occurs again; of equal segments, only the first travels.
+An anchor that is too common for one shard has its segments cut again, with longer anchors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -23,11 +25,13 @@ from bucketframe.llm.spans import end_before, merge_spans, spans_or_none
 from bucketframe.llm.suffixes import Segmenter, longest_previous_factors, suffix_array
 from bucketframe.llm.tasks import gather, map_partitions
 from bucketframe.operators.skew import lookup
-from bucketframe.sources.scratch import materialize
+from bucketframe.sources.scratch import materialize, materialize_counting
 
 # Small shards are sorted together until they hold this many suffixes.
 BATCH_SUFFIXES = 2048
 
+_RANGE = ["doc_id", "start", "end"]
+
 
 def remove_repeats(
     docs: DataFrame, length: int = 400, keep_first: bool = True, shard_suffixes: int = 40_000
@@ -36,7 +40,7 @@ def remove_repeats(
 
     Earlier means in a document with a smaller id or further up in the same one; strings may overlap
     but never cross documents, and are judged on the input. Without `keep_first` the first occurrence
-    goes as well. An anchor with more than `shard_suffixes` suffixes is split over several shards.
+    goes as well. `shard_suffixes` is the most suffixes that a task sorts for one anchor.
 
     Returns `doc_id`, `n_bytes`, `spans` (the maximal removed runs) and `kept`, the remaining UTF-8 bytes,
     which may be cut inside a character. A null text is empty. Rows without an id are left out, and rows
@@ -45,86 +49,88 @@ def remove_repeats(
     if length < 1:
         raise ValueError("length must be positive")
     texts = unique_texts(docs).select("doc_id", text_bytes())
-    segments = materialize(_segments(texts, length), "segments")
-    recurring = segments.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1")
-    segments = materialize(narrow(segments, recurring, ["anchor"]), "recurring-segments")
-
-    kinds = segments.groupBy("digest", "anchor", "weight").agg(F.count("*").alias("n"), F.min(_place()).alias("first"))
-    kinds = materialize(kinds, "distinct-segments")
-    copies = _repeated(segments, kinds, "digest", keep_first)
-
-    firsts = kinds.select("anchor", "weight", "first.*")
-    marks = materialize(_search_shards(_shards(texts, firsts, length, shard_suffixes), length, keep_first), "matches")
-    # The shards of a split anchor each leave one suffix of a kind, and those meet by fingerprint.
-    left = marks.where(F.col("fingerprint").isNotNull())
-    met = left.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min(_place()).alias("first"))
-    ranges = copies.unionByName(marks.where(F.col("fingerprint").isNull()).drop("fingerprint"))
-    ranges = ranges.unionByName(_repeated(left, met, "fingerprint", keep_first))
-
-    marked = attach(texts, materialize(merge_spans(ranges), "repeated-spans"))
+    pieces, found = texts.withColumn("base", F.lit(0)), []
+    for gram in sorted({max(1, length // 3), length - length // 20, length}):
+        segments = _recurring_segments(pieces, length, gram)
+        kinds = segments.groupBy("digest", "anchor", "weight")
+        kinds = materialize(kinds.agg(F.count("*").alias("n"), F.min(_place()).alias("first")), "distinct-segments")
+        copies = lookup(segments, kinds.where("n > 1").select("digest", "first"), ["digest"], "inner")
+        found.append((copies.where(_place() != F.col("first")) if keep_first else copies).select(*_RANGE))
+
+        # An anchor as long as the windows has few distinct segments, and so is never too common.
+        shards, n_crowded = _shards(pieces, kinds, length, shard_suffixes if gram < length else None)
+        found.append(_search_shards(shards.where("NOT crowded"), length, keep_first))
+        if not n_crowded:
+            break
+        pieces = shards.where("crowded").select("doc_id", "data", F.col("start").alias("base"))
+
+    marked = attach(texts, materialize(merge_spans(reduce(DataFrame.union, found)), "repeated-spans"))
     n_bytes = F.length("data").cast("long")
     return marked.select("doc_id", n_bytes.alias("n_bytes"), spans_or_none().alias("spans"), _remainder().alias("kept"))
 
 
 def _place() -> Column:
-    return F.struct("doc_id", "start", "end")
-
+    return F.struct(*_RANGE, "base")
 
-def _repeated(ranges: DataFrame, kinds: DataFrame, key: str, keep_first: bool) -> DataFrame:
-    """The ranges whose kind has more than one, perhaps without the first of each."""
-    repeated = lookup(ranges, kinds.where("n > 1").select(key, "first"), [key], "inner")
-    return (repeated.where(_place() != F.col("first")) if keep_first else repeated).select("doc_id", "start", "end")
 
+def _recurring_segments(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """Where the segments lie whose anchor may occur again, in pieces of text that start at byte `base`.
 
-def _segments(texts: DataFrame, length: int) -> DataFrame:
-    """Where the segments lie. One that holds its anchor twice may repeat within itself, and weighs two."""
+    A segment that holds its anchor twice may repeat within itself, and so weighs two.
+    """
 
     def step(rows: Iterator[tuple]) -> Iterator[tuple]:
-        segmenter = Segmenter(length)
-        for doc_id, data in rows:
+        segmenter = Segmenter(length, gram)
+        for doc_id, data, base in rows:
             for start, end, anchor, recurs in segmenter.segments(data):
-                yield doc_id, start, end, anchor, 1 + recurs, xxh3_128_digest(data[start:end])
+                yield doc_id, base, base + start, base + end, anchor, 1 + recurs, xxh3_128_digest(data[start:end])
 
-    return map_partitions(texts, step, "doc_id long, start int, end int, anchor long, weight int, digest binary")
+    schema = "doc_id long, base int, start int, end int, anchor long, weight int, digest binary"
+    segments = materialize(map_partitions(pieces, step, schema), "segments")
+    recurring = segments.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1")
+    return materialize(narrow(segments, recurring, ["anchor"]), "recurring-segments")
 
 
-def _shards(texts: DataFrame, segments: DataFrame, length: int, shard_suffixes: int) -> DataFrame:
-    """The bytes of the distinct segments that may share a window, with the `anchor` and `part` of their shard."""
-    n_suffixes = F.sum(F.col("end") - F.col("start") - length + 1)
-    anchors = segments.groupBy("anchor").agg(F.sum("weight").alias("n"), F.ceil(n_suffixes / shard_suffixes).alias("parts"))
-    contested = lookup(segments, anchors.where("n > 1"), ["anchor"], "inner")
-    wanted = contested.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "parts", "start", "end")).alias("wanted"))
+def _shards(pieces: DataFrame, kinds: DataFrame, length: int, limit: int | None) -> tuple[DataFrame, int]:
+    """The bytes of the distinct segments that may share a window, and how many have a `crowded` anchor."""
+    segments = kinds.select("anchor", "weight", "first.*")
+    crowded = F.sum(F.col("end") - F.col("start") - length + 1) > limit if limit else F.lit(False)
+    anchors = segments.groupBy("anchor").agg(F.sum("weight").alias("n"), crowded.alias("crowded"))
+    contested = lookup(segments, anchors.where("n > 1"), ["anchor"], "inner").groupBy("doc_id", "base")
+    wanted = contested.agg(F.collect_list(F.struct("anchor", "crowded", "start", "end")).alias("wanted"))
     wanted = materialize(wanted, "wanted-segments")
 
     def cut(segment: Column) -> Column:
-        return segment.withField("bytes", F.substring("data", segment["start"] + 1, segment["end"] - segment["start"]))
+        data = F.substring("data", segment["start"] - F.col("base") + 1, segment["end"] - segment["start"])
+        return segment.withField("data", data)
 
-    pieces = narrow(texts, wanted).join(wanted, "doc_id").select("doc_id", F.inline(F.transform("wanted", cut)))
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
-    return pieces.select("anchor", part.alias("part"), "doc_id", "start", (F.col("parts") > 1).alias("split"), "bytes")
+    shards = narrow(pieces, wanted, ["doc_id", "base"]).join(wanted, ["doc_id", "base"])
+    shards = shards.select("doc_id", F.inline(F.transform("wanted", cut)))
+    shards, totals = materialize_counting(shards, "shards", crowded=F.count_if("crowded"))
+    return shards, totals["crowded"]
 
 
 def _search_shards(shards: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Repeated ranges, and with a `fingerprint` the windows of split anchors that are first in their shard."""
+    """The ranges that repeat within their shard."""
 
     def step(rows: Iterator[tuple]) -> Iterator[tuple]:
         batch, n_suffixes = [], 0
-        for _, shard in groupby(rows, key=lambda row: row[:2]):
-            for row in shard:
-                batch.append(row[2:])
-                n_suffixes += len(row[-1]) - length + 1
+        for _, shard in groupby(rows, key=lambda row: row[0]):
+            for _, doc_id, start, data in shard:
+                batch.append((doc_id, start, data))
+                n_suffixes += len(data) - length + 1
             if n_suffixes >= BATCH_SUFFIXES:
                 yield from _search(batch, length, keep_first)
                 batch, n_suffixes = [], 0
         if batch:
             yield from _search(batch, length, keep_first)
 
-    schema = "doc_id long, start int, end int, fingerprint binary"
-    return map_partitions(gather(shards, ["anchor", "part"]), step, schema)
+    rows = gather(shards.select("anchor", "doc_id", "start", "data"), ["anchor"])
+    return map_partitions(rows, step, "doc_id long, start int, end int")
 
 
 def _search(segments: list[tuple], length: int, keep_first: bool) -> Iterator[tuple]:
-    doc_ids, starts, split, pieces = zip(*sorted(segments))
+    doc_ids, starts, pieces = zip(*sorted(segments))
     counts = np.array([len(piece) - length + 1 for piece in pieces])
     owner = np.repeat(np.arange(len(pieces)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -132,18 +138,14 @@ def _search(segments: list[tuple], length: int, keep_first: bool) -> Iterator[tu
     suffixes = sliding_window_view(text, length)[np.arange(len(owner)) + owner * (length - 1)]
 
     matched, sources = longest_previous_factors(*suffix_array(suffixes))
-    later = matched >= length
-    removed = later.copy()
+    removed = matched >= length
     if not keep_first:
-        removed[sources[later]] = True
+        removed[sources[removed]] = True
 
     docs, positions = np.array(doc_ids)[owner], np.array(starts)[owner] + offset
     joins_previous = np.concatenate([[False], removed[1:] & removed[:-1] & (offset[1:] > 0), [False]])
     firsts, lasts = np.flatnonzero(removed & ~joins_previous[:-1]), np.flatnonzero(removed & ~joins_previous[1:])
-    for doc_id, start, last in zip(docs[firsts].tolist(), positions[firsts].tolist(), positions[lasts].tolist()):
-        yield doc_id, start, last + length, None
-    for at in np.flatnonzero(np.array(split)[owner] & ~later):
-        yield int(docs[at]), int(positions[at]), int(positions[at]) + length, xxh3_128_digest(suffixes[at])
+    return zip(docs[firsts].tolist(), positions[firsts].tolist(), (positions[lasts] + length).tolist())
 
 
 def _remainder() -> Column:

@@ -9,20 +9,17 @@ import numpy as np
 # Longer texts are scanned in overlapping pieces of this many windows.
 PIECE_WINDOWS = 1 << 16
 
-# No segment holds more windows, even where a text repeats one short string for ever.
-SEGMENT_WINDOWS = 1024
-
 _BASE = 0x9E3779B97F4A7C15
 
 
 class Segmenter:
-    """Cuts a text's windows of `length` bytes into runs with one anchor, the least hash of their k-grams.
+    """Cuts a text's windows of `length` bytes into runs with one anchor, the least hash of any `gram` bytes.
 
     The anchor depends only on a window's bytes, so equal windows have the same anchor wherever they are.
     """
 
-    def __init__(self, length: int):
-        self.length, self.gram = length, max(1, length // 3)
+    def __init__(self, length: int, gram: int):
+        self.length, self.gram = length, gram
         self.powers = np.full(PIECE_WINDOWS + length, _BASE, np.uint64).cumprod()
         self.inverses = np.full(PIECE_WINDOWS + length, pow(_BASE, -1, 2**64), np.uint64).cumprod()
 
@@ -35,8 +32,9 @@ class Segmenter:
             cuts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)]
             for run_start, run_end in zip(cuts, cuts[1:]):
                 anchor = anchors[run_start]
-                for first in range(run_start, run_end, SEGMENT_WINDOWS):
-                    last = min(first + SEGMENT_WINDOWS, run_end) - 1
+                # Only a text that repeats a short string keeps an anchor for longer than this.
+                for first in range(run_start, run_end, self.length):
+                    last = min(first + self.length, run_end) - 1
                     recurs = np.count_nonzero(hashes[first : last + grams_per_window] == anchor) > 1
                     yield base + first, base + last + self.length, int(anchor), bool(recurs)
 
