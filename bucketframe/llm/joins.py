@@ -29,8 +29,11 @@ def narrow(rows: DataFrame, keys: DataFrame, on: Sequence[str] = ("doc_id",)) ->
 
 
 def attach(rows: DataFrame, extras: DataFrame, key: str = "doc_id") -> DataFrame:
-    """A left join that shuffles only the rows that are likely to have a partner."""
-    matched = narrow(rows, extras, [key]).join(extras, key, "left")
+    """A left join that shuffles only the rows that are likely to have a partner.
+
+    The extras are never broadcast, since the stored size of lists says little about their size in memory.
+    """
+    matched = narrow(rows, extras, [key]).join(extras.hint("merge"), key, "left")
     return matched.unionByName(_probe(rows, extras, [key], "left_anti"), allowMissingColumns=True)
 
 

@@ -104,7 +104,7 @@ def _shards(pieces: DataFrame, kinds: DataFrame, length: int, limit: int | None)
         data = F.substring("data", segment["start"] - F.col("base") + 1, segment["end"] - segment["start"])
         return segment.withField("data", data)
 
-    shards = narrow(pieces, wanted, ["doc_id", "base"]).join(wanted, ["doc_id", "base"])
+    shards = narrow(pieces, wanted, ["doc_id", "base"]).join(wanted.hint("merge"), ["doc_id", "base"])
     shards = shards.select("doc_id", F.inline(F.transform("wanted", cut)))
     shards, totals = materialize_counting(shards, "shards", crowded=F.count_if("crowded"))
     return shards, totals["crowded"]
