@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bucketframe.sources.scratch import materialize
+
 # The most rows of fixed width that may be broadcast.
 BROADCAST_ROWS = 500_000
 
@@ -44,6 +46,16 @@ def without(rows: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
     return _probe(rows, keys, [key], "left_anti").unionByName(spared)
 
 
+def among(rows: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
+    """A semi join that leaves the matching rows where they are. Rows without a key go.
+
+    A join of the keys alone finds the few that `narrow` lets through by mistake, and those are taken out.
+    """
+    likely = narrow(rows.where(F.col(key).isNotNull()), keys, [key])
+    strays = materialize(likely.select(key).join(keys.select(key), key, "left_anti"), "stray-keys")
+    return without(likely, strays, key)
+
+
 def _probe(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     word, bits = _place([F.col(name) for name in on])
     bloom = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))

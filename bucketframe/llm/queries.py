@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bucketframe.llm.corpus import binary_labels, read_table, unique_texts
 from bucketframe.llm.decontamination import find_contamination
-from bucketframe.llm.joins import narrow
+from bucketframe.llm.joins import among
 from bucketframe.llm.language import fit_languages
 from bucketframe.llm.mixing import document_sizes, mix_sources, weights_in_turn
 from bucketframe.llm.near_duplicates import near_duplicate_groups
@@ -128,8 +128,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = unique_texts(read_table(spark, data_dir, "documents"))
     labels = binary_labels(read_table(spark, data_dir, "labels"), "quality")
     labels, totals = materialize_counting(labels, "quality-labels", n=F.count("*"), good=F.sum("label"))
-    good = labels.where("label = 1")
-    model = fit_importance(narrow(docs, good).join(good, "doc_id", "left_semi"), docs)
+    model = fit_importance(among(docs, labels.where("label = 1")), docs)
     share = totals["good"] / totals["n"] if totals["n"] else 1.0
     return gumbel_top_k(model.weigh(docs), round(share * docs.count()))
 
