@@ -29,7 +29,15 @@ STEM_LENGTHS = (4, 5, 6)
 # A term's toxic share is taken this many standard errors low, and must still close this much of the gap
 # between the share of all examples and 1.
 STANDARD_ERRORS = 3.0
-LEAST_RELEVANCE = 0.2
+LEAST_RELEVANCE = 0.3
+
+# An example speaks for a term as often as it has it in so many words, but at most so many times. Long texts
+# hold most words by chance, whereas a few short ones that keep using a term are evidence enough.
+PASSAGE_WORDS = 400
+MOST_MENTIONS = 4
+
+# Mentions are counted in whole parts, whose sums are the same in any order.
+_PARTS = 1000
 
 # One more term stands for the rest of a text, once per byte, so that the cosine sees how dense the others are.
 LENGTH_WEIGHT = 0.04
@@ -140,20 +148,19 @@ def fit_toxicity(
 
 
 def _select_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> tuple[list[str], np.ndarray]:
-    """The terms with the highest relevance, by the Wilson lower bound of their toxic share."""
+    """The terms with the highest relevance, by the Wilson lower bound of the toxic share of their mentions."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for batch in batched(rows, EXAMPLES_PER_COUNT):
-            holders, toxic = Counter(), Counter()
+            total, toxic = Counter(), Counter()
             for data, _, label in batch:
-                words = {f" {word} " for word in plain_words(data).decode().split(" ") if word}
-                terms = words.union(word[: length + 1] for length in STEM_LENGTHS for word in words)
-                holders.update(terms)
-                toxic.update(terms if label else ())
-            yield from ((term, n, toxic[term]) for term, n in holders.items())
+                mentions = _mentions(data)
+                total.update(mentions)
+                toxic.update(mentions if label else ())
+            yield from ((term, n, toxic[term]) for term, n in total.items())
 
     counts = map_partitions(examples, count, "term string, n long, toxic long").groupBy("term").sum("n", "toxic")
-    n, toxic, z = F.col("sum(n)"), F.col("sum(toxic)"), STANDARD_ERRORS
+    n, toxic, z = F.col("sum(n)") / _PARTS, F.col("sum(toxic)") / _PARTS, STANDARD_ERRORS
     lower = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
     rated = counts.select("term", F.try_divide(lower - toxic_share, F.lit(1 - toxic_share)).alias("relevance"))
     relevant = rated.where(F.col("relevance") >= LEAST_RELEVANCE)
@@ -161,6 +168,15 @@ def _select_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> tu
     return [row.term for row in top], np.array([row.relevance for row in top], float)
 
 
+def _mentions(data: bytes) -> dict[str, int]:
+    """How much a text speaks for each of its words and stems, in parts of a mention and never zero."""
+    words = [word for word in plain_words(data).decode().split(" ") if word]
+    counts = Counter([f" {word} " for word in words])
+    counts.update([f" {word[:length]}" for length in STEM_LENGTHS for word in words if len(word) >= length])
+    each, most = max(1, _PARTS * PASSAGE_WORDS // max(len(words), PASSAGE_WORDS)), _PARTS * MOST_MENTIONS
+    return {term: min(n * each, most) for term, n in counts.items()}
+
+
 def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Smoothed inverse document frequencies. The slot after the last term counts all documents."""
     n_terms = len(vocabulary.weights)

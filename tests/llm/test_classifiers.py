@@ -88,6 +88,21 @@ def test_toxicity_of_unseen_and_odd_texts(spark):
         assert not toxic or (len(evidence) == model.k and all(example["doc_id"] % 6 == 0 for example in evidence))
 
 
+def test_few_toxic_examples_outweigh_chance_mentions_in_long_texts(spark):
+    rng = random.Random(4)
+    vocabulary = words(rng, 300)
+
+    def text(n_words, n_insults):
+        return " ".join(rng.choices(vocabulary, k=n_words) + ["zorg" + ending for ending in words(rng, n_insults)])
+
+    known = [text(40, 4) for _ in range(4)] + [text(8000, 1) for _ in range(6)] + [text(40, 0) for _ in range(90)]
+    labels = frame(spark, "labels", [(n, None, int(n < 4)) for n in range(len(known))])
+    model = fit_toxicity(documents(spark, enumerate(known)), labels)
+
+    scored = model.score(documents(spark, enumerate([text(40, 3), text(8000, 1), text(40, 0)])))
+    assert_same_rows(scored.select("doc_id", F.col("score") >= 0.5), [(0, True), (1, False), (2, False)])
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     assert [row[1] < 0.5 for row in rows_of(fit_toxicity(docs, frame(spark, "labels", [])).score(docs))] == [True, True]
