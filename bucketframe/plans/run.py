@@ -29,8 +29,10 @@ log = logging.getLogger(__name__)
 LEDGER_SCHEMA = "object_key string, action_type string, status string, size_bytes long, error_text string"
 COPY, PUT, DELETE = "copy", "put", "delete"
 
-OBJECTS_PER_WAVE = 10**9
-BYTES_PER_WAVE = 10 * 2**40
+# A stop leaves at most one wave out of the ledger, so a wave is only as large as a big cluster needs to be busy.
+OBJECTS_PER_WAVE = 5 * 10**7
+BYTES_PER_WAVE = 2 * 2**40
+MAX_RUNS_PER_WAVE = 64
 MIN_OBJECTS_PER_TASK = 500
 MAX_OBJECTS_PER_TASK = 10**6
 MAX_BYTES_PER_TASK = 2**30
@@ -227,7 +229,8 @@ class Run:
             return [rows] if n_waves else []
         # Waves are dealt whole runs of neighbouring rows, so no part of a table is read by many.
         order = "version" if "version" in rows.columns else "object_key"
-        runs = rows.repartitionByRange(n_waves * shuffle_width(self.spark), order, "object_key")
+        n_runs = n_waves * min(shuffle_width(self.spark), MAX_RUNS_PER_WAVE)
+        runs = rows.repartitionByRange(n_runs, order, "object_key")
         dealt = runs.withColumn("wave", F.spark_partition_id() % n_waves)
         stored = save(dealt, new_folder(self.spark, f"{action}-waves", self.folder), "wave")
         return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves)]

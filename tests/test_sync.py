@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from bucketframe.plans import run
 from bucketframe.plans.objects import write_objects
 from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, ledger_totals, read_ledger, stop_after
 from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, sync_buckets
@@ -229,6 +230,20 @@ def test_a_migration_stopped_twice_loses_nothing_and_copies_nothing_twice(spark,
     assert (contents_of(origin), contents_of(dest)) == ({}, objects)
 
 
+@pytest.mark.parametrize(("limit", "value"), [("OBJECTS_PER_WAVE", 4), ("BYTES_PER_WAVE", 40)])
+def test_a_large_job_is_cut_into_waves_that_each_reach_the_ledger(spark, buckets, monkeypatch, limit, value):
+    monkeypatch.setattr(run, limit, value)
+    monkeypatch.setattr(run, "MAX_RUNS_PER_WAVE", 2)
+    origin, dest = buckets(origin=plain(**{f"key{number}": bytes(10) for number in range(12)}), dest={})
+
+    with pytest.raises(JobStopped) as stop:
+        sync_buckets(origin, dest, JobOptions(on_progress=stop_after("copy")))
+
+    arrived = contents_of(dest)
+    assert (stop.value.progress.n_waves, len(arrived)) == (3, 4)
+    assert ledger_of(read_ledger(spark, stop.value.progress.folder)) == {(key, "copy", "ok") for key in arrived}
+
+
 @pytest.mark.parametrize("kinds", [("table", "table"), ("azure", "s3")], ids="-to-".join)
 def test_mirror_replaces_and_deletes_only_what_differs(buckets, kinds):
     origin, dest = buckets(*kinds, origin=ORIGIN | plain(twin=b"equal"), dest=DEST | plain(twin=b"equal", y=b"skipped"))
