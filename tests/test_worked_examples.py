@@ -1,5 +1,6 @@
 """Reports on a few rows each, against results that were worked out by hand from their definitions."""
 
+import json
 from datetime import date
 
 import pytest
@@ -24,6 +25,15 @@ def entry(entry_id, run_id, key, action, status, start, duration_ms=None, size=N
     return entry_id, run_id, key, action, status, 1, size, error, at(start), duration_ms
 
 
+def stored(key, body, metadata=None):
+    """An object whose listed size is wrong, as comparisons must go by the body."""
+    return key, 99, body, metadata, at(0)
+
+
+def fetch(listing_id, marker, next_marker, status=200, payload=None, seconds=0):
+    return listing_id, "a", "", marker, next_marker, status, payload, at(seconds)
+
+
 def test_missing_objects_keep_repeats_and_compare_keys_exactly(report):
     listings = [("a", "ab", 1), ("a", "ab", 1), ("a", "cd", 2), ("a", "cd", 3), ("a", "zz", None), ("a", "z", 9)]
     listings += [("b", "AB"), ("b", "ab "), ("b", "cd"), ("b", "cd")]
@@ -190,3 +200,124 @@ def test_traffic_is_counted_by_utc_day_and_lower_case_cloud(report):
         (date(2025, 3, 1), "s3", "unknown", 1, 1, 7, 0.5), (date(2025, 3, 2), "unknown", "unknown", 0, 1, 0, 1.0)
     ]
     assert_same_rows(traffic, expected)
+
+
+def test_a_difference_in_size_goes_before_one_in_content_or_metadata(report):
+    origin = [stored("_", b""), stored("size", b"ab", {"a": "1"}), stored("content", b"ab", {"a": "1"})]
+    origin += [stored("meta", b"x", {"a": "1"}), stored("order", b"x", {"a": "", "b": "2"}), stored("bare", b"")]
+    dest = [stored("_ ", b"x"), stored("size", b"abc"), stored("content", b"ba")]
+    dest += [stored("meta", b"x", {"A": "1"}), stored("order", b"x", {"b": "2", "a": None}), stored("bare", b"", {})]
+
+    expected = [("_", "origin_only", 0, None), ("_ ", "dest_only", None, 1), ("size", "size_differs", 2, 3)]
+    expected += [("content", "content_differs", 2, 2), ("meta", "metadata_differs", 1, 1)]
+    expected += [("order", "same", 1, 1), ("bare", "same", 0, 0)]
+    assert_same_rows(report("reconcile_buckets", origin_objects=origin, dest_objects=dest), expected)
+
+
+def test_a_null_metadata_value_is_empty_but_not_absent(report):
+    origin = [stored("k", b"x", {"blank": None, "gone": None, "tier": "hot"}), stored("bare", b"x")]
+    origin += [stored("alone", b"x", {"a": "1"})]
+    dest = [stored("k", b"y", {"blank": "", "tier": "hot "}), stored("bare", b"x", {"new": "1"})]
+
+    expected = [("k", "gone", "lost", "", None), ("k", "tier", "changed", "hot", "hot ")]
+    expected += [("bare", "new", "added", None, "1")]
+    assert_same_rows(report("metadata_drift", origin_objects=origin, dest_objects=dest), expected)
+
+
+def test_only_missing_objects_with_bytes_count_as_renamed(report):
+    origin = [stored("one", b"abc"), stored("two", b"abc"), stored("held", b"abc"), stored("blank", b"")]
+    origin += [stored("other", b"abd")]
+    dest = [stored("held", b"abc"), stored("Z", b"abc", {"a": "1"}), stored("é", b"abc"), stored("void", b"")]
+
+    renamed = report("renamed_objects", origin_objects=origin, dest_objects=dest)
+    assert_same_rows(renamed, [("one", 3, 3, "Z"), ("two", 3, 3, "Z")])
+
+
+def test_a_chain_of_pages_follows_the_latest_good_fetches(report):
+    pages = [fetch(1, None, "old"), fetch(1, None, "m", seconds=1), fetch(1, "m", None), fetch(1, "old", None)]
+    pages += [fetch(2, None, "m"), fetch(2, "m", None, status=503), fetch(2, "M", None)]
+    pages += [fetch(3, None, "m"), fetch(3, "m", "n"), fetch(3, "n", "m"), fetch(3, "n", None)]
+    pages += [fetch(4, None, "m", status=None), fetch(4, "m", None), fetch(5, None, None, status=500)]
+
+    expected = [(1, "complete", 2, 1, None), (2, "broken", 1, 1, "m"), (3, "loop", 3, 0, None)]
+    expected += [(4, "no_first_page", 0, 1, None), (5, "no_first_page", 0, 0, None)]
+    assert_same_rows(report("listing_page_chains", list_pages=pages), expected)
+
+
+def test_only_keys_from_uris_are_decoded_and_only_once(report):
+    uris = ["d/e+f%2520g", "%C3%A9", "bad%2", "%FF", ""]
+    entries = [{"key": "a%20b", "size": 1}, {"key": "a%20b", "size": 7}, {"key": "", "size": 1}, {"size": 1}]
+    entries += [{"uri": f"https://store.test/a/{path}"} for path in uris]
+    lost = json.dumps({"entries": [{"key": "lost", "size": 1}]})
+    pages = [fetch(1, None, "m", payload=json.dumps({"entries": entries})), fetch(1, "m", None, payload=lost[:-1])]
+    pages += [fetch(2, None, None, status=500, payload=lost)]
+
+    expected = [("a", "a%20b", 7), ("a", "d/e+f%20g", None), ("a", "é", None)]
+    assert_same_rows(report("list_objects_from_pages", list_pages=pages), expected)
+
+
+def test_an_event_applies_unless_it_is_older_than_the_listing(report):
+    listings = [("a", key, 1, "x", at(5)) for key in ("newer", "tied", "deleted", "tagged")] + [("a", "undated", 1)]
+    events = [(1, "newer", "delete", 4), (2, "tied", "put", 5), (3, "deleted", "put", 6), (4, "deleted", "delete", 6)]
+    events += [(5, "tagged", "tag", 9), (6, "undated", "delete", 0), (7, "new", "put", 1), (8, "new", "delete", 0)]
+    notices = [(event_id, "a", key, kind, None, None, at(time), at(10)) for event_id, key, kind, time in events * 2]
+
+    expected = [("a", "newer", 1, "x", at(5)), ("a", "tagged", 1, "x", at(5))]
+    expected += [("a", "tied", None, None, at(5)), ("a", "new", None, None, at(1))]
+    assert_same_rows(report("merge_events_into_manifest", listings=listings, object_events=notices), expected)
+
+
+def test_a_key_goes_round_a_ring_as_far_as_the_styles_cover_it(report):
+    listings = [("a", "12"), ("a", "12"), ("a", "zz"), ("c", "zz"), ("a", "z")]
+    rules = [(5, "a", "b"), (1, "a", "b", "NUMERIC"), (2, "b", "c", "hex"), (3, "c", "a"), (4, "c", "d", None, True)]
+    rules += [(6, "a", "d", "unknown"), (7, "d", "d")]
+
+    expected = [("b", "12", 1, 1), ("c", "12", 2, 2), ("d", "12", 3, 4), ("b", "zz", 1, 5), ("d", "zz", 1, 4)]
+    assert_same_rows(report("chained_sync_rounds", listings=listings, sync_rules=rules), expected)
+
+
+def test_equally_heavy_prefixes_are_ranked_by_code_point(report):
+    listings = [("a", "zz1", 2), ("a", "zz1", 5), ("a", "zz2", None), ("a", "z", 9), ("a", "é1", 9)]
+    listings += [("a", key, 1) for key in ("ac", "ab", "aa", "_a", "Aa", "0a")]
+
+    expected = [("a", 1, "zz", 2, 5, 0.25, 7)]
+    expected += [("a", place, prefix, 1, 1, 0.125, 7) for place, prefix in enumerate(["0a", "Aa", "_a", "aa"], 2)]
+    assert_same_rows(report("prefix_skew", listings=listings), expected)
+
+
+def test_surplus_under_one_prefix_does_not_lower_the_need_of_another(report):
+    listings = [("a", key) for key in ("00a", "00b", "00c", "01", "01", "0")]
+    requests = [(1, "a", "Numeric", 101, 4), (2, "a", "numeric", 100, 3), (3, "a", "numeric", None, 4)]
+    requests += [(4, "a", "digits", 1, 4), (5, "none", "numeric", 2**40, 4)]
+
+    expected = [(1, "00", 2, 3, 0), (1, "01", 2, 1, 1), *((1, f"{n:02}", 2, 0, 2) for n in range(2, 100))]
+    expected += [(5, f"{n:02}", 10_995_116_278, 0, 10_995_116_278) for n in range(100)]
+    assert_same_rows(report("fill_plan", listings=listings, fill_requests=requests), expected)
+
+
+def test_a_rule_is_refused_for_its_first_problem_and_the_origin_comes_first(report):
+    configs = [("s3", "S3", "north", None, ""), ("blank", "s3", "", None, None), ("grid", "grid", "north", "", "me")]
+    configs += [("spaced", "azure ", None, None, "me"), ("nobody", "azure")]
+    rules = [(1, "x", "x", "bad"), (2, "x", "s3", "hex "), (3, "S3", "blank"), (4, "blank", "x"), (5, "s3", "grid")]
+    rules += [(6, "s3", "spaced", "HEX"), (7, "nobody", "grid"), (8, "s3", "fine", "ALL")]
+
+    expected = [(1, "same_bucket", None), (2, "unknown_style", None), (3, "no_config", "origin")]
+    expected += [(4, "no_region", "origin"), (5, "no_endpoint", "dest"), (6, "unknown_cloud", "dest")]
+    expected += [(7, "no_account", "origin"), (8, None, None)]
+    configs += [("fine", "Azure", None, None, "me")]
+    assert_same_rows(report("validate_sync_rules", sync_rules=rules, bucket_configs=configs), expected)
+
+
+def test_a_copy_is_stale_by_the_latest_digests_of_both_sides(report):
+    listings = [("a", "k1", 1, "x", at(2)), ("b", "k1", 1, "y", at(1)), ("a", "k2", 1, "x"), ("b", "k2")]
+    listings += [("a", "k3", 1, "old", at(0)), ("a", "k3", 1, "y", at(1)), ("b", "k3", 1, "y", at(0))]
+    rules = [(1, "a", "b"), (2, "b", "a"), (3, "a", "b", "hex")]
+
+    expected = [(1, "k1", "x", "y", True), (2, "k1", "y", "x", False)]
+    assert_same_rows(report("stale_copies", listings=listings, sync_rules=rules), expected)
+
+
+def test_prefixes_with_equal_counts_may_still_differ(report):
+    listings = [("a", "aa1"), ("a", "aa1"), ("b", "aa1"), ("a", "bb1"), ("b", "bb2"), ("a", "cc1"), ("b", "dd1")]
+    differing = report("differing_prefixes", listings=listings, sync_rules=[(1, "a", "b"), (2, "a", "b")])
+    assert_same_rows(differing, [("a", "b", "bb", 1, 1), ("a", "b", "cc", 1, 0), ("a", "b", "dd", 0, 1)])
