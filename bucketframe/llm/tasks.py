@@ -30,6 +30,7 @@ def map_partitions(
         for results in batched(step(_tuples(batches)), batch_rows):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*results), arrow_schema)]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -66,6 +67,12 @@ def plain_words(data: bytes) -> bytes:
     return b" " + text.encode().translate(_ASCII_BREAKS) + b" "
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and what it keeps is lacking in later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_PER_SLICE):
