@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from bucketframe.llm.block_max import BlockMaxIndex, Vector
 from bucketframe.llm.corpus import binary_labels, text_bytes, uniform, unique_texts
-from bucketframe.llm.joins import narrow
+from bucketframe.llm.joins import broadcast_if_small, narrow
+from bucketframe.llm.near_duplicates import near_duplicate_groups
 from bucketframe.llm.tasks import map_partitions, plain_words
+from bucketframe.operators.skew import lookup
 from bucketframe.sources.scratch import materialize, materialize_counting
 
 # Besides whole words, their first so many letters are terms, which stands in for stemming in any language.
@@ -39,6 +41,9 @@ MOST_MENTIONS = 4
 # Mentions are counted in whole parts, whose sums are the same in any order.
 _PARTS = 1000
 
+# An example has so many shares, which a group of near copies divides among its members.
+_SHARES = 10**8
+
 # One more term stands for the rest of a text, once per byte, so that the cosine sees how dense the others are.
 LENGTH_WEIGHT = 0.04
 
@@ -113,14 +118,17 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 5_000, k: int = 15, seed: int = 0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, *, k: int = 15, seed: int = 0
 ) -> ToxicityModel:
     """Learn from the documents (`doc_id`, `text`) that have a label (`doc_id`, `toxic`).
 
-    At most `max_examples` of them, drawn by a hash of the id, and `max_terms` terms are indexed, which
-    bounds the size of the model. Document frequencies are counted over all documents. The score is
+    At most `max_examples` of them, drawn by a hash of the id, are indexed, which bounds the size of the
+    model. Every relevant term is kept. Document frequencies are counted over all documents. The score is
     calibrated by Platt's method on the vote that each example gets from the others.
 
+    Near copies are all indexed, but a group of them counts as one example in the choice of terms, the
+    prior and the calibration. Otherwise the ordinary words of a much copied toxic text would pass for insults.
+
     Null labels and labels without a document are ignored. Equal texts are one example, and where labels
     conflict toxic wins. Without toxic examples every text gets the same low score.
     """
@@ -129,52 +137,64 @@ def fit_toxicity(
     drawn = materialize(labelled.orderBy(uniform("doc_id", seed=seed), "doc_id").limit(max_examples), "drawn-labels")
     examples = narrow(texts, drawn).join(drawn, "doc_id").groupBy("data")
     examples = examples.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-    examples, totals = materialize_counting(examples, "examples", n=F.count("*"), toxic=F.sum("label"))
+    examples, totals = _with_shares(materialize(examples, "examples"))
 
-    terms, relevance = _select_terms(examples, totals["toxic"] / max(totals["n"], 1), max_terms)
+    terms, relevance = _select_terms(examples, totals["toxic"] / max(totals["shares"], 1))
     vocabulary = Vocabulary(terms, relevance**2 * _inverse_frequencies(texts, Vocabulary(terms, relevance)))
 
     def vectorize(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc_id, label, *vocabulary.vector(data)) for data, doc_id, label in rows)
+        return ((doc_id, label, shares, *vocabulary.vector(data)) for data, doc_id, label, shares in rows)
 
-    schema = "doc_id long, label int, terms array<long>, weights array<double>"
+    schema = "doc_id long, label int, shares long, terms array<long>, weights array<double>"
     vectors = materialize(map_partitions(examples, vectorize, schema), "example-vectors")
     table = vectors.where(F.size("terms") > 0).toArrow().sort_by("doc_id")
-    ids, marks, *columns = (column.to_numpy() for column in table.columns)
+    ids, marks, shares, *columns = (column.to_numpy() for column in table.columns)
     # One more clean example and a tenth of a toxic one keep the share strictly between 0 and 1.
-    prior = (totals["toxic"] - marks.sum() + 0.1) / (totals["n"] - len(marks) + 1.1)
+    prior = (totals["toxic"] - shares @ marks + 0.1 * _SHARES) / (totals["shares"] - shares.sum() + 1.1 * _SHARES)
     model = ToxicityModel(vocabulary, BlockMaxIndex(list(zip(*columns)), len(terms) + 1), ids, marks, prior, k)
     return replace(model, calibration=_calibrate(model, vectors))
 
 
-def _select_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> tuple[list[str], np.ndarray]:
-    """The terms with the highest relevance, by the Wilson lower bound of the toxic share of their mentions."""
+def _with_shares(examples: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Give each example its `shares` of its group of near copies, and total those of all and of the toxic ones."""
+    groups = near_duplicate_groups(examples.select("doc_id", F.col("data").cast("string").alias("text")))
+    groups = materialize(groups.select("doc_id", "component_id"), "example-groups")
+    each = groups.groupBy("component_id").agg(F.ceil(_SHARES / F.count("*")).alias("shares"))
+    shares = lookup(groups, each, ["component_id"], "inner").join(examples.select("doc_id", "label"), "doc_id")
+    sums = {"n": F.count("*"), "shares": F.sum("shares"), "toxic": F.sum(F.col("shares") * F.col("label"))}
+    shares, totals = materialize_counting(shares.select("doc_id", "label", "shares"), "example-shares", **sums)
+    examples = examples.join(broadcast_if_small(shares.drop("label"), totals["n"]), "doc_id")
+    return examples.select("data", "doc_id", "label", "shares"), totals
+
+
+def _select_terms(examples: DataFrame, toxic_share: float) -> tuple[list[str], np.ndarray]:
+    """All relevant terms, and their relevance by the Wilson lower bound of the toxic share of their mentions."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for batch in batched(rows, EXAMPLES_PER_COUNT):
             total, toxic = Counter(), Counter()
-            for data, _, label in batch:
-                mentions = _mentions(data)
+            for data, _, label, shares in batch:
+                mentions = _mentions(data, shares)
                 total.update(mentions)
                 toxic.update(mentions if label else ())
             yield from ((term, n, toxic[term]) for term, n in total.items())
 
     counts = map_partitions(examples, count, "term string, n long, toxic long").groupBy("term").sum("n", "toxic")
-    n, toxic, z = F.col("sum(n)") / _PARTS, F.col("sum(toxic)") / _PARTS, STANDARD_ERRORS
+    n, toxic, z = F.col("sum(n)") / (_PARTS * _SHARES), F.col("sum(toxic)") / (_PARTS * _SHARES), STANDARD_ERRORS
     lower = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
     rated = counts.select("term", F.try_divide(lower - toxic_share, F.lit(1 - toxic_share)).alias("relevance"))
-    relevant = rated.where(F.col("relevance") >= LEAST_RELEVANCE)
-    top = relevant.orderBy(F.desc("relevance"), "term").limit(max_terms).collect()
-    return [row.term for row in top], np.array([row.relevance for row in top], float)
+    relevant = rated.where(F.col("relevance") >= LEAST_RELEVANCE).toArrow()
+    relevant = relevant.sort_by([("relevance", "descending"), ("term", "ascending")])
+    return relevant["term"].to_pylist(), relevant["relevance"].to_numpy()
 
 
-def _mentions(data: bytes) -> dict[str, int]:
-    """How much a text speaks for each of its words and stems, in parts of a mention and never zero."""
+def _mentions(data: bytes, shares: int) -> dict[str, int]:
+    """How much a text speaks for each of its words and stems, in parts of a mention times shares and never zero."""
     words = [word for word in plain_words(data).decode().split(" ") if word]
     counts = Counter([f" {word} " for word in words])
     counts.update([f" {word[:length]}" for length in STEM_LENGTHS for word in words if len(word) >= length])
     each, most = max(1, _PARTS * PASSAGE_WORDS // max(len(words), PASSAGE_WORDS)), _PARTS * MOST_MENTIONS
-    return {term: min(n * each, most) for term, n in counts.items()}
+    return {term: shares * min(n * each, most) for term, n in counts.items()}
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -197,19 +217,19 @@ def _calibrate(model: ToxicityModel, vectors: DataFrame) -> tuple[float, float]:
     """A logistic fit of the labels to leave-one-out votes, drawn towards the vote itself when they are few."""
 
     def vote(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, label, *vector in rows:
+        for doc_id, label, shares, *vector in rows:
             nearest, similarities = model._nearest(tuple(vector), model.k + 1)
             others = np.flatnonzero(model.example_ids[nearest] != doc_id)[: model.k]
-            yield doc_id, model._vote(nearest[others], similarities[others]), label
+            yield doc_id, model._vote(nearest[others], similarities[others]), label, shares / _SHARES
 
-    table = map_partitions(vectors, vote, "doc_id long, vote double, label int").toArrow().sort_by("doc_id")
-    votes, labels = table["vote"].to_numpy(), table["label"].to_numpy()
+    table = map_partitions(vectors, vote, "doc_id long, vote double, label int, weight double").toArrow()
+    _, votes, labels, weights = (column.to_numpy() for column in table.sort_by("doc_id").columns)
     inputs, start = np.column_stack([votes, np.ones(len(votes))]), np.array([1.0, 0.0])
     fitted = start.copy()
     for _ in range(100):
         chances = _sigmoid(inputs @ fitted)
-        gradient = inputs.T @ (chances - labels) + (fitted - start)
-        step = np.linalg.solve((inputs.T * (chances * (1 - chances))) @ inputs + np.eye(2), gradient)
+        gradient = inputs.T @ (weights * (chances - labels)) + (fitted - start)
+        step = np.linalg.solve((inputs.T * (weights * chances * (1 - chances))) @ inputs + np.eye(2), gradient)
         fitted -= step / max(1.0, 2 * np.abs(step).max())
     return max(float(fitted[0]), 0.0), float(fitted[1])
 

@@ -103,6 +103,46 @@ def test_few_toxic_examples_outweigh_chance_mentions_in_long_texts(spark):
     assert_same_rows(scored.select("doc_id", F.col("score") >= 0.5), [(0, True), (1, False), (2, False)])
 
 
+@pytest.mark.parametrize("insults_in_copies", [125, 0])
+def test_near_copies_of_a_long_toxic_text_count_as_one_example(spark, insults_in_copies):
+    rng = random.Random(5)
+    vocabulary, insults = words(rng, 300), [letter + "zorgwux" for letter in "qrstuvwxyz"]
+    ordinary = words(rng, 2500)
+    original = ordinary + insults[:1] * insults_in_copies
+    rng.shuffle(original)
+
+    def text(used):
+        return " ".join(rng.choices(vocabulary, k=40) + used)
+
+    def near_copy():
+        return " ".join(rng.choice(vocabulary) if rng.random() < 0.004 else word for word in original)
+
+    known = [(text([insults[n % 10]] * 2), 1) for n in range(100)] + [(text([]), 0) for _ in range(500)]
+    known += [(near_copy(), 1) for _ in range(300)]
+    labels = frame(spark, "labels", [(n, None, toxic) for n, (_, toxic) in enumerate(known)])
+    model = fit_toxicity(documents(spark, [(n, body) for n, (body, _) in enumerate(known)]), labels)
+
+    toxic = [text([insult] * 2) for insult in insults] + [near_copy()] * bool(insults_in_copies)
+    clean = [text([]), " ".join(ordinary[:40]), " ".join(ordinary)]
+    scores = dict(rows_of(model.score(documents(spark, enumerate(toxic + clean))).select("doc_id", "score")))
+    assert [n for n in sorted(scores) if scores[n] > 0.9] == list(range(len(toxic)))
+    assert all(scores[len(toxic) + n] < 0.1 for n in range(len(clean)))
+    assert len(model.example_ids) == (400 if insults_in_copies else 100)
+
+
+def test_every_relevant_term_is_kept(spark):
+    rng = random.Random(6)
+    vocabulary, insults = words(rng, 300), ["".join(rng.choices("qrstuvwxyz", k=9)) for _ in range(2000)]
+    toxic = [" ".join(rng.sample(insults[at : at + 100] * 4, 400)) for at in [*range(0, 2000, 100)] * 3]
+    known = toxic + [" ".join(rng.choices(vocabulary, k=40)) for _ in range(240)]
+    labels = frame(spark, "labels", [(n, None, int(n < len(toxic))) for n in range(len(known))])
+    model = fit_toxicity(documents(spark, enumerate(known)), labels)
+
+    terms = {term for word in insults for term in (f" {word} ", f" {word[:4]}", f" {word[:5]}", f" {word[:6]}")}
+    assert len(terms) > 7000 and set(model.vocabulary.automaton.keys()) == terms
+    assert model.score(documents(spark, enumerate(insults))).where("size(evidence) = 0").isEmpty()
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     assert [row[1] < 0.5 for row in rows_of(fit_toxicity(docs, frame(spark, "labels", [])).score(docs))] == [True, True]
