@@ -23,6 +23,7 @@ from bucketframe.llm.phrase_index import PhraseIndex
 from bucketframe.llm.quality import fit_importance, gumbel_top_k
 from bucketframe.llm.repeats import remove_repeats
 from bucketframe.llm.spans import covered
+from bucketframe.llm.substrings import remove_repeated_windows
 from bucketframe.llm.toxicity import fit_toxicity
 from bucketframe.llm.url_filter import Rule, fit_url_classifier, label_by_words
 from bucketframe.sources.scratch import materialize_counting
@@ -104,6 +105,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any occurrence, the first included, of a repeated 35 words."""
+    cut = remove_repeated_windows(read_table(spark, data_dir, "documents"), length=35).select(
+        "doc_id", "n_words", covered(F.col("spans")).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+    return _with_removed_share(cut, "n_words")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page. The crawl has no labels, so abusive words in host names stand in for them."""
     pages = read_table(spark, data_dir, "pages")
@@ -150,5 +159,10 @@ def sql_specification(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
 
 
+def _with_removed_share(cut: DataFrame, size: str) -> DataFrame:
+    removed = F.col("n_removed")
+    return cut.withColumns({"removed_share": removed / F.greatest(size, F.lit(1)), "has_repeats": removed > 0})
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
