@@ -6,19 +6,29 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from bucketframe.functions.styles import ALPHABETS, DEFAULT_STYLE
+from bucketframe.operators.diff import missing_in_manifests
+from bucketframe.operators.parts import DEFAULT_PART_BYTES
+from bucketframe.plans.audit import audit_bucket
 from bucketframe.plans.empty import empty_bucket
 from bucketframe.plans.export import export_bucket
 from bucketframe.plans.fill import fill_bucket
-from bucketframe.plans.listing import list_bucket, list_with_progress
+from bucketframe.plans.listing import list_bucket, list_to_shards, list_with_progress
+from bucketframe.plans.parts import copy_in_parts
 from bucketframe.plans.run import JobFailed, JobOptions, Report
 from bucketframe.plans.saved_syncs import run_saved_syncs
 from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, sync_buckets
+from bucketframe.plans.write_log import WriteLogSync
 from bucketframe.queries import all_queries
+from bucketframe.sources.bucketed_manifests import open_bucketed_manifest
 from bucketframe.sources.catalog import folder_bucket, open_bucket
+from bucketframe.sources.digest_store import DigestStore
+from bucketframe.sources.scratch import save_counting
 from bucketframe.sources.table_bucket import TableBucket
 
 EVERY_KEY = "none"
@@ -49,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(run, *buckets: str, style: str | None = DEFAULT_STYLE, changes: bool = True) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, style=None, dry_run=False, waves=None)
+        added.set_defaults(run=run, style=None, dry_run=False, waves=None, retries=JobOptions.retries, resume=None)
         for bucket in buckets:
             added.add_argument(f"--{bucket}", required=True, metavar="ADDRESS", help=_ADDRESS)
         if style:
@@ -60,8 +70,16 @@ def _parser() -> argparse.ArgumentParser:
         if changes:
             added.add_argument("--dry-run", action="store_true", help="record what would be done and change nothing")
             added.add_argument("--waves", type=int, help="store the work in this many steps")
+            added.add_argument("--retries", type=int, help="further attempts at failures that may pass")
+            added.add_argument("--resume", metavar="RUN_FOLDER", help="go on from an earlier run without listing again")
         return added
 
+    def in_parts(added: argparse.ArgumentParser) -> None:
+        added.add_argument("--part-bytes", type=int, default=DEFAULT_PART_BYTES, help="default: %(default)s")
+
+    def comparing(added: argparse.ArgumentParser) -> None:
+        added.add_argument("--digests", metavar="PATH", help="keep digests here, to read unchanged objects only once")
+
     listing = command(_list, "bucket", changes=False)
     manner = listing.add_mutually_exclusive_group()
     manner.add_argument("--summary", action="store_true", help="only count the objects")
@@ -74,13 +92,30 @@ def _parser() -> argparse.ArgumentParser:
 
     live = command(_migrate_live, "origin", "dest")
     live.add_argument("--max-passes", type=int, help="fail if objects are left after this many (default: no limit)")
-    command(_mirror, "origin", "dest")
+    for added in (sync, live, command(_mirror, "origin", "dest")):
+        comparing(added)
+
+    logged = command(_sync_log, "origin", "dest", changes=False)
+    logged.add_argument("--writes", required=True, metavar="PATH", help="Parquet table of the origin's writes")
+    logged.add_argument("--state", required=True, metavar="PATH", help="folder that records the finished dates")
+    logged.add_argument("--before", type=date.fromisoformat, help="the first date to leave out (default: today in UTC)")
+
+    manifest = command(_manifest, "bucket", changes=False)
+    manifest.add_argument("--output", required=True, metavar="PATH")
+    manifest.add_argument("--shards", type=int, required=True, help="the same for all manifests that are compared")
+    diff = commands.add_parser("diff", help=_diff.__doc__)
+    diff.set_defaults(run=_diff)
+    for name in ("origin", "dest", "output"):
+        diff.add_argument(f"--{name}", required=True, metavar="PATH")
+
     command(_empty, "bucket")
     command(_export, "bucket", style=EVERY_KEY).add_argument("--folder", required=True, metavar="PATH")
 
     fill = command(_fill, "bucket")
     fill.add_argument("--size", type=int, required=True, help="bytes per object, at least 4")
     fill.add_argument("--count", type=int, required=True, help="objects wanted; rounded up per prefix")
+    for added in (fill, command(_copy_in_parts, "origin", "dest"), command(_audit, "bucket", changes=False)):
+        in_parts(added)
 
     saved = command(_saved_syncs, style=None)
     saved.add_argument("--rules", required=True, metavar="PATH", help="Parquet table of sync rules")
@@ -101,7 +136,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _options(arguments: argparse.Namespace) -> JobOptions:
     style = None if arguments.style == EVERY_KEY else arguments.style
-    return JobOptions(style, arguments.dry_run, arguments.tasks, arguments.waves, arguments.work_dir)
+    settings = ("dry_run", "tasks", "waves", "work_dir", "retries", "resume")
+    return JobOptions(style, **{name: getattr(arguments, name) for name in settings})
+
+
+def _digests(spark: SparkSession, arguments: argparse.Namespace) -> DigestStore | None:
+    return DigestStore(spark, arguments.digests) if arguments.digests else None
 
 
 def _print_report(*reports: Report) -> int:
@@ -121,14 +161,44 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Copy the objects that the destination lacks."""
     buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
     flags = {"delete": arguments.delete, "verify": arguments.verify, "verbose": arguments.verbose}
-    return _print_report(sync_buckets(*buckets, _options(arguments), **flags))
+    return _print_report(sync_buckets(*buckets, _options(arguments), **flags, digests=_digests(spark, arguments)))
+
+
+def _sync_log(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Sync once, and from then on carry over the writes that the origin has logged."""
+    buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
+    replica = WriteLogSync(*buckets, arguments.state, _options(arguments))
+    reports = replica.catch_up(spark.read.parquet(arguments.writes), arguments.before or datetime.now(UTC).date())
+    print(f"last finished date: {replica.last_date()}")
+    return _print_report(*reports)
+
+
+def _copy_in_parts(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Copy the objects that the destination lacks as byte ranges, many at once."""
+    buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
+    return _print_report(copy_in_parts(*buckets, arguments.part_bytes, _options(arguments)))
+
+
+def _manifest(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Save a bucket's listing in sorted shards, for comparisons without a shuffle."""
+    bucket = open_bucket(spark, arguments.bucket)
+    return _print_report(list_to_shards(bucket, arguments.output, arguments.shards, _options(arguments)))
+
+
+def _diff(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Save the entries of one sharded manifest whose key another lacks."""
+    manifests = (open_bucketed_manifest(spark, path) for path in (arguments.origin, arguments.dest))
+    _, totals = save_counting(missing_in_manifests(*manifests), arguments.output, n_missing=F.count("*"))
+    print(f"n_missing={totals['n_missing']}; see {arguments.output}")
+    return SUCCESS
 
 
 def _migrate_live(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Migrate a bucket that is still being written to, in repeated passes."""
     buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
+    settings = _options(arguments), arguments.max_passes, _digests(spark, arguments)
     try:
-        return _print_report(*migrate_live_bucket(*buckets, _options(arguments), arguments.max_passes))
+        return _print_report(*migrate_live_bucket(*buckets, *settings))
     except MigrationUnfinished as unfinished:
         _print_report(*unfinished.reports)
         print(unfinished, file=sys.stderr)
@@ -138,7 +208,7 @@ def _migrate_live(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _mirror(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Make the destination equal the origin."""
     buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
-    return _print_report(mirror_bucket(*buckets, _options(arguments)))
+    return _print_report(mirror_bucket(*buckets, _options(arguments), _digests(spark, arguments)))
 
 
 def _empty(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -149,7 +219,15 @@ def _empty(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _fill(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Top a bucket up with checksummed test objects."""
     bucket = open_bucket(spark, arguments.bucket)
-    return _print_report(fill_bucket(bucket, arguments.size, arguments.count, _options(arguments)))
+    report = fill_bucket(bucket, arguments.size, arguments.count, _options(arguments), part_bytes=arguments.part_bytes)
+    return _print_report(report)
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Check every object against the checksum in its last four bytes."""
+    report = audit_bucket(open_bucket(spark, arguments.bucket), _options(arguments), part_bytes=arguments.part_bytes)
+    print(report)
+    return SOME_FAILED if report.counts["n_invalid"] else SUCCESS
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -12,18 +12,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHECKSUM_BYTES = 4
-MAX_PAYLOAD_BYTES = 2**31 - 1
 
 
-def ramp(size: Column) -> Column:
-    """`size` bytes that count from 0 to 255 over and over."""
-    return F.rpad(F.lit(b""), size.cast("int"), F.lit(bytes(range(256))))
+def ramp(size: Column, first_byte: Column | None = None) -> Column:
+    """`size` bytes that count from 0 to 255 over and over, perhaps taken up at an offset."""
+    cycle = F.lit(bytes(range(256)))
+    if first_byte is not None:
+        cycle = F.substr(F.concat(cycle, cycle), (first_byte % 256).cast("int") + 1, F.lit(256))
+    return F.rpad(F.lit(b""), size.cast("int"), cycle)
+
+
+def checksum_bytes(crc: Column) -> Column:
+    """A checksum as it ends a body."""
+    return F.unhex(F.lpad(F.hex(crc), 2 * CHECKSUM_BYTES, "0"))
 
 
 def payload(size: Column) -> Column:
     """The test body of a size, which must be at least four bytes."""
     data = ramp(size - CHECKSUM_BYTES)
-    return F.concat(data, F.unhex(F.lpad(F.hex(F.crc32(data)), 2 * CHECKSUM_BYTES, "0")))
+    return F.concat(data, checksum_bytes(F.crc32(data)))
 
 
 def stored_checksum(body: Column | str) -> Column:

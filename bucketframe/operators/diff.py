@@ -17,7 +17,7 @@ from bucketframe.operators.keyspace import filter_scope
 from bucketframe.operators.listings import largest_size, latest_entries
 from bucketframe.operators.ordered import running_sum
 from bucketframe.operators.rules import PAIR, bucket_pairs, usable_rules
-from bucketframe.operators.skew import lookup, shuffle_width
+from bucketframe.operators.skew import ROWS_PER_BLOCK, lookup, shuffle_width
 
 GIBIBYTE = 2**30
 
@@ -49,6 +49,23 @@ def missing_objects_by_rule(listings: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(offered, held, ["dest_bucket", "object_key"], "left_anti").drop("dest_bucket")
 
 
+def missing_in_manifests(origin: DataFrame, dest: DataFrame) -> DataFrame:
+    """`missing_objects` for two bucketed manifests, which are merged shard by shard without a shuffle."""
+    return _repeated(origin.join(dest.hint("merge"), "object_key", "left_anti"))
+
+
+def missing_in_manifest_by_rule(manifest: DataFrame, rules: DataFrame) -> DataFrame:
+    """`missing_objects_by_rule` for one bucketed manifest of all buckets, whose entries are not shuffled.
+
+    All entries of a key lie in one shard, so the buckets that hold it are found right there.
+    """
+    entries = filter_scope(manifest)
+    holders = entries.groupBy("object_key").agg(F.collect_set("bucket_name").alias("holders"))
+    offered = offered_entries(entries.join(holders.hint("merge"), "object_key", "left"), rules)
+    missing = offered.where(~F.ifnull(F.array_contains("holders", F.col("dest_bucket")), F.lit(False)))
+    return _repeated(missing.select("rule_id", "object_key", "size_bytes", "n_entries"))
+
+
 def sync_summary_by_rule(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """The counts of `sync_summary` for each rule, with zeros if neither bucket lists anything."""
     no_keys = usable_rules(rules).select("rule_id")
@@ -173,3 +190,11 @@ def _summarize(keys: DataFrame, by: Sequence[str]) -> DataFrame:
         sum_or_zero(F.when(missing, F.col("n_origin"))).alias("n_missing"),
         F.count_if(missing).alias("n_to_copy"),
     )
+
+
+def _repeated(counted: DataFrame) -> DataFrame:
+    """Each row `n_entries` times. Doing it in blocks keeps the arrays short, however often a row was listed."""
+    n = F.col("n_entries")
+    blocks = counted.withColumn("n_entries", F.explode(F.sequence(n, F.lit(1), F.lit(-ROWS_PER_BLOCK))))
+    copies = F.array_repeat(F.lit(0), F.least(n, F.lit(ROWS_PER_BLOCK)).cast("int"))
+    return blocks.withColumn("n_entries", F.explode(copies)).drop("n_entries")

@@ -30,3 +30,9 @@ def latest_entries(listings: DataFrame) -> DataFrame:
     """Every object's most recently modified entry. Ties go to the greater size, then digest."""
     latest = F.max(F.struct("modified_at", "size_bytes", "content_md5"))
     return listings.groupBy(*OBJECT).agg(latest.alias("latest")).select(*OBJECT, "latest.*")
+
+
+def greatest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Each key's greatest row by `order`, with nulls lowest."""
+    others = [name for name in rows.columns if name not in key + order]
+    return rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("row")).select(*key, "row.*")

@@ -22,6 +22,13 @@ def bucket_pairs(rules: DataFrame) -> DataFrame:
     return rules.where("origin_bucket != dest_bucket").select(*PAIR).distinct()
 
 
+def first_in_line(rules: DataFrame) -> DataFrame:
+    """The rules that have the least id at both of their buckets. No two of them share a bucket."""
+    uses = rules.select("rule_id", F.explode(F.array(*PAIR)).alias("bucket_name"))
+    firsts = uses.groupBy("bucket_name").agg(F.min("rule_id").alias("rule_id"))
+    return rules.join(firsts.groupBy("rule_id").count().where("count = 2"), "rule_id", "left_semi")
+
+
 def validate_rules(rules: DataFrame, configs: DataFrame) -> DataFrame:
     """The rules with their first `problem`, null if they can run, and the `side` that has it."""
     checked = rules

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from bucketframe.plans.run import DELETE, JobOptions, Report, Run, Work
+from bucketframe.plans.ledger import DELETE
+from bucketframe.plans.run import JobOptions, Report, Run, Work
 from bucketframe.sources.bucket import OK, Bucket
 
 DELETED = f"{DELETE}_{OK}"
@@ -18,8 +19,9 @@ def empty_bucket(bucket: Bucket, options: JobOptions = JobOptions()) -> Report:
     """
     bucket.check(delete=not options.dry_run)
     run = Run("empty", options, bucket)
-    entries = bucket.list(options.style, options.tasks).drop("version")
-    listing = run.snapshot("listing", entries, n_objects=F.count("*"))
+    listing = run.snapshot_once(
+        "listing", lambda: bucket.list(options.style, options.tasks).drop("version"), n_objects=F.count("*")
+    )
     run.apply(DELETE, Work(listing, run.counts["n_objects"]), bucket.delete)
     run.raise_on_failures(DELETED)
     return run.finish(DELETED)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketframe.functions.keys import parent_folder, path_problem, slash_count
-from bucketframe.plans.run import COPY, JobOptions, Report, Run, Work, check_pair
+from bucketframe.plans.ledger import COPY
+from bucketframe.plans.run import JobOptions, Report, Run, Work, check_pair
 from bucketframe.sources.bucket import FAILED, OK, Bucket
 
 

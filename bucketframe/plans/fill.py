@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bucketframe.functions.payloads import CHECKSUM_BYTES, MAX_PAYLOAD_BYTES
+from bucketframe.functions.payloads import CHECKSUM_BYTES
+from bucketframe.operators.chunked_payloads import generate_parts, payload_checksums
 from bucketframe.operators.fill import fill_plan, generate_keys, generate_payloads, prefix_states
-from bucketframe.plans.run import PUT, JobOptions, Report, Run, Work
+from bucketframe.operators.listings import largest_size
+from bucketframe.operators.parts import DEFAULT_PART_BYTES, MAX_PART_BYTES, PartLayout
+from bucketframe.operators.skew import lookup
+from bucketframe.plans.ledger import PUT
+from bucketframe.plans.parts import upload_in_parts
+from bucketframe.plans.run import JobOptions, Report, Run, Work
 from bucketframe.sources.bucket import OK, Bucket
 
 CREATED = f"{PUT}_{OK}"
 
 
-def fill_bucket(bucket: Bucket, size: int, count: int, options: JobOptions = JobOptions(), *, seed: str = "") -> Report:
+def fill_bucket(
+    bucket: Bucket,
+    size: int,
+    count: int,
+    options: JobOptions = JobOptions(),
+    *,
+    seed: str = "",
+    part_bytes: int = DEFAULT_PART_BYTES,
+) -> Report:
     """Add checksummed objects of `size` bytes until every prefix has its share of `count`.
 
     The share is rounded up, so a count of 1,000 makes 4,900 objects with the default style. Running
     the job again creates only what is still lacking. The plan per prefix is kept as the table
-    `plan` in the run's folder. Raises `JobFailed` if any object could not be stored.
+    `plan` in the run's folder. Objects of more than `part_bytes` are made and stored in parts, so they
+    may be far larger than a task's memory. Raises `JobFailed` if any object could not be stored.
     """
-    if size is None or not CHECKSUM_BYTES <= size <= MAX_PAYLOAD_BYTES:
-        raise ValueError(f"size must be from {CHECKSUM_BYTES} to {MAX_PAYLOAD_BYTES} bytes, not {size}")
+    layout = bucket.layout_for(part_bytes)
+    if size is None or not CHECKSUM_BYTES <= size <= layout.max_parts * MAX_PART_BYTES:
+        raise ValueError(f"size must be from {CHECKSUM_BYTES} to {layout.max_parts * MAX_PART_BYTES} bytes, not {size}")
     if count is None or options.style is None:
         raise ValueError("a fill needs a count and a prefix style")
     bucket.check(write=not options.dry_run)
-    run = Run("fill", options, bucket)
+    run = Run("fill", options, bucket, size=size, count=count, seed=seed, part_bytes=part_bytes)
 
     name = F.lit(bucket.location)
     request = bucket.spark.range(1).select(
@@ -34,15 +52,53 @@ def fill_bucket(bucket: Bucket, size: int, count: int, options: JobOptions = Job
         F.lit(count).cast("long").alias("object_count"),
         F.lit(size).cast("long").alias("size_bytes"),
     )
-    states = prefix_states(bucket.list(options.style, options.tasks).withColumn("bucket_name", name))
-    plan = run.snapshot("plan", fill_plan(request, states), n_existing=F.sum("n_existing"), n_new=F.sum("to_create"))
+
+    def make_plan() -> DataFrame:
+        entries = bucket.list(options.style, options.tasks)
+        return fill_plan(request, prefix_states(entries.withColumn("bucket_name", name)))
 
     def create(keys: DataFrame, tasks: int) -> DataFrame:
         # Bodies are made after the last shuffle, in the tasks that store them.
         return bucket.put(generate_payloads(keys.repartition(tasks, "object_key")))
 
+    plan = run.snapshot_once("plan", make_plan, n_existing=F.sum("n_existing"), n_new=F.sum("to_create"))
     n_new = run.counts["n_new"]
-    keys = generate_keys(plan, seed, run.tasks_for(n_new)).select("object_key", "size_bytes")
-    run.apply(PUT, Work(keys, n_new, n_new * size), create)
+    keys = Work(generate_keys(plan, seed, run.tasks_for(n_new)).select("object_key", "size_bytes"), n_new, n_new * size)
+    if size <= part_bytes or options.dry_run:
+        run.apply(PUT, keys, create)
+    else:
+        _create_in_parts(run, bucket, keys, layout)
+    run.raise_on_failures(CREATED)
+    return run.finish(CREATED)
+
+
+def fill_like(
+    manifest: DataFrame, bucket: Bucket, options: JobOptions = JobOptions(), *, part_bytes: int = DEFAULT_PART_BYTES
+) -> Report:
+    """Create a test object for each `object_key` and `size_bytes` of a manifest, whatever its prefix.
+
+    The bucket then has the shape of a real one, to rehearse a transfer with. Objects are made in parts.
+    Of a repeated key the largest size counts. Sizes without room for a checksum are counted as
+    `n_rejected`, and a key that the bucket holds with other content is a conflict.
+    """
+    layout = bucket.layout_for(part_bytes)
+    bucket.check(write=not options.dry_run)
+    run = Run("fill-like", options, bucket, part_bytes=part_bytes)
+    sizes = manifest.where("object_key IS NOT NULL").groupBy("object_key").agg(largest_size().alias("size_bytes"))
+    fits = F.col("size_bytes") >= CHECKSUM_BYTES
+    totals = {"n_new": F.count_if(fits), "n_rejected": F.count_if(~fits), "total_bytes": F.sum("size_bytes")}
+    sizes = run.snapshot_once("sizes", lambda: sizes, **totals)
+    _create_in_parts(run, bucket, Work(sizes.where(fits), run.counts["n_new"], run.counts["total_bytes"]), layout)
     run.raise_on_failures(CREATED)
     return run.finish(CREATED)
+
+
+def _create_in_parts(run: Run, bucket: Bucket, keys: Work, layout: PartLayout) -> None:
+    def make(parts: DataFrame, tasks: int) -> DataFrame:
+        made = generate_parts(parts.repartition(tasks, "object_key", "part_no"))
+        return made.withColumn("error_text", F.lit(None).cast("string"))
+
+    checksums = run.snapshot("checksums", payload_checksums(keys.rows, layout), n_sizes=F.count("*"))
+    objects = lookup(keys.rows, checksums, ["size_bytes"], "inner")
+    objects = objects.withColumn("user_metadata", F.lit(None).cast("map<string,string>"))
+    upload_in_parts(run, PUT, bucket, replace(keys, rows=objects), layout, make)

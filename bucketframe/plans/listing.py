@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from bucketframe.functions.numbers import sum_or_zero
 from bucketframe.functions.styles import alphabet_of, key_prefix
-from bucketframe.operators.keyspace import filter_initials, prefix_table
+from bucketframe.operators.keyspace import prefix_table
 from bucketframe.plans.run import JobOptions, Report, Run
-from bucketframe.sources.bucket import Bucket
+from bucketframe.sources.bucket import Bucket, ListingPass
+from bucketframe.sources.bucketed_manifests import save_bucketed_manifest
+from bucketframe.sources.scratch import materialize_counting
 
 log = logging.getLogger(__name__)
 
-PROGRESS_REPORTS = 4
+PROGRESS_WAVES = 4
 
 
 def list_bucket(bucket: Bucket, options: JobOptions = JobOptions(), *, summary: bool = False) -> Report:
@@ -40,36 +42,66 @@ def list_bucket(bucket: Bucket, options: JobOptions = JobOptions(), *, summary:
     return run.finish("n_objects")
 
 
+def list_to_shards(bucket: Bucket, path: str, n_shards: int, options: JobOptions = JobOptions()) -> Report:
+    """Save the objects that the style covers as a bucketed manifest at a new path; it is the table `manifest`.
+
+    `missing_in_manifests` compares two such manifests with equal `n_shards` without a shuffle, however
+    often. `shards_for` suggests a number for the larger of them.
+    """
+    bucket.check()
+    run = Run("list", options, bucket)
+    entries = bucket.list(options.style, options.tasks).select("object_key", "size_bytes")
+    run.tables["manifest"] = save_bucketed_manifest(entries, path, n_shards)
+    run.counts["n_objects"] = run.tables["manifest"].count()
+    return run.finish("n_objects")
+
+
 def list_with_progress(bucket: Bucket, options: JobOptions = JobOptions()) -> Report:
-    """Save a manifest like `list_bucket`, in waves of prefixes, and report on each wave before the next.
+    """Save a manifest like `list_bucket`, and report after each pass of the listing that finishes a prefix.
+
+    Prefixes are taken up in waves. One that needs further passes is reported when they are done, and
+    holds back no other.
 
     A report is stored as `progress/NUMBER` in the run's folder, and logged. It has a row for each newly
-    finished prefix, empty ones included: `key_prefix`, `n_objects`, `report_no`, `n_listed` (the keys so
-    far) and `n_open` (the prefixes still to list). The result has all as the table `progress`.
+    finished prefix, empty ones included: `key_prefix`, `n_objects`, `report_no`, `n_listed` (the keys of
+    all prefixes reported so far) and `n_open` (the prefixes still to come). The result has all as `progress`.
     """
     if options.style is None:
         raise ValueError("progress is reported by prefix, and so needs a style")
     bucket.check()
     run, alphabet = Run("list", options, bucket), alphabet_of(options.style)
-    whole = None if bucket.lists_by_prefix else bucket.list(options.style, options.tasks)
-    waves = batched(sorted(alphabet), ceil(len(alphabet) / (options.waves or PROGRESS_REPORTS)))
-
-    manifests, reports, n_open = [], [], len(alphabet) ** 2
-    for number, initials in enumerate(map("".join, waves), start=1):
-        entries = bucket.list(options.style, options.tasks, initials) if whole is None else whole
-        manifest = filter_initials(entries, initials).select(
-            "object_key", key_prefix().alias("key_prefix"), "size_bytes"
-        )
+    waves = batched(sorted(alphabet), ceil(len(alphabet) / (options.waves or PROGRESS_WAVES)))
+
+    waiting = prefix_table(run.spark, options.style).select("key_prefix", F.lit(0).alias("n_objects"))
+    manifests, reports, n_listed, n_open = [], [], 0, len(alphabet) ** 2
+    for found in bucket.list_in_passes(options.style, options.tasks, ["".join(wave) for wave in waves]):
+        manifest = found.entries.select("object_key", key_prefix().alias("key_prefix"), "size_bytes")
         totals = {"n_objects": F.count("*"), "total_bytes": F.sum("size_bytes")}
-        manifests.append(run.snapshot(f"manifest/{number}", manifest, **totals))
+        manifests.append(run.snapshot(f"manifest/{len(manifests) + 1}", manifest, **totals))
 
-        n_listed, n_open = run.counts["n_objects"], n_open - len(initials) * len(alphabet)
-        prefixes = prefix_table(run.spark, options.style).where(F.substring("key_prefix", 1, 1).isin(*initials))
-        counts = prefixes.select("key_prefix").join(manifests[-1].groupBy("key_prefix").count(), "key_prefix", "left")
-        state = f"{number} AS report_no", f"{n_listed}L AS n_listed", f"{n_open}L AS n_open"
-        report = counts.selectExpr("key_prefix", "ifnull(count, 0) AS n_objects", *state)
-        reports.append(run.snapshot(f"progress/{number}", report, n_prefixes=F.count("*")))
-        log.info("%s: report %d, %d keys listed, %d prefixes open", bucket.location, number, n_listed, n_open)
+        news = {"n_prefixes": F.count_if("finished"), "n_keys": F.sum(F.when(F.col("finished"), F.col("n_objects")))}
+        tally, news = materialize_counting(_tally(waiting, manifests[-1], found), "prefix-counts", **news)
+        waiting = tally.where("NOT finished").drop("finished")
+        if news["n_prefixes"]:
+            number, n_listed, n_open = len(reports) + 1, n_listed + news["n_keys"], n_open - news["n_prefixes"]
+            state = f"{number} AS report_no", f"{n_listed}L AS n_listed", f"{n_open}L AS n_open"
+            report = tally.where("finished").selectExpr("key_prefix", "n_objects", *state)
+            reports.append(run.snapshot(f"progress/{number}", report, n_prefixes=F.count("*")))
+            log.info("%s: report %d, %d keys listed, %d prefixes open", bucket.location, number, n_listed, n_open)
 
     run.tables.update(manifest=reduce(DataFrame.union, manifests), progress=reduce(DataFrame.union, reports))
     return run.finish("n_objects")
+
+
+def _tally(waiting: DataFrame, manifest: DataFrame, found: ListingPass) -> DataFrame:
+    """The prefixes not yet reported, with their keys so far and whether the pass has `finished` them."""
+    facts = (
+        waiting.selectExpr("key_prefix", "n_objects", "true AS waiting", "false AS busy")
+        .union(manifest.selectExpr("key_prefix", "1", "false", "false"))
+        .union(found.open_prefixes.selectExpr("key_prefix", "0", "false", "true"))
+    )
+    summed = facts.groupBy("key_prefix").agg(
+        F.sum("n_objects").alias("n_objects"), F.bool_or("waiting").alias("waiting"), F.bool_or("busy").alias("busy")
+    )
+    begun = F.contains(F.lit(found.begun), F.substring("key_prefix", 1, 1))
+    return summed.where("waiting").select("key_prefix", "n_objects", (begun & ~F.col("busy")).alias("finished"))

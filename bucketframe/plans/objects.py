@@ -11,8 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bucketframe.plans.run import COPY, DELETE, PUT, JobOptions, Report, Run, Work, check_pair
-from bucketframe.sources.bucket import OK, PLANNED, Bucket
+from bucketframe.functions.numbers import sum_or_zero
+from bucketframe.functions.objects import body_length
+from bucketframe.plans.ledger import COPY, DELETE, PUT
+from bucketframe.plans.run import JobOptions, Report, Run, Work, check_pair
+from bucketframe.sources.bucket import OK, Bucket, prepare_put
+from bucketframe.sources.places import rows_at, with_places
 
 
 def read_objects(keys: DataFrame, bucket: Bucket, options: JobOptions = JobOptions()) -> DataFrame:
@@ -26,13 +30,23 @@ def read_objects(keys: DataFrame, bucket: Bucket, options: JobOptions = JobOptio
 def write_objects(objects: DataFrame, bucket: Bucket, options: JobOptions = JobOptions()) -> Report:
     """Store each row's `body` and `user_metadata` under its key, replacing what is there.
 
-    The rows are stored from the partitions they are in, so no body is shuffled.
+    A large input is cut into waves of consecutive rows under a budget of bytes, by `size_bytes` if the
+    rows have it. Each wave scans only its own files, and stores its rows from the splits they are in,
+    so no body is shuffled and a stop keeps the finished waves. Input that is not read from Parquet is
+    first stored in the run's folder, unless one wave is enough.
     """
     bucket.check(write=not options.dry_run)
     run = Run("write", options, bucket)
-    keyed = objects.where("object_key IS NOT NULL")
-    planned = keyed.select("object_key", F.lit(PLANNED).alias("status"), F.length("body").alias("size_bytes"))
-    run.record(PUT, planned if options.dry_run else bucket.put(keyed))
+    keyed = prepare_put(objects.where("object_key IS NOT NULL"))
+    if "size_bytes" not in objects.columns:
+        keyed = keyed.withColumn("size_bytes", body_length())
+    totals = keyed.agg(F.count("*"), sum_or_zero("size_bytes")).first()
+    if run.waves_for(*totals) <= 1 and not options.resume:
+        run.apply(PUT, Work(keyed, *totals), lambda rows, _: bucket.put(rows))
+    else:
+        placed = with_places(keyed, run.folder)
+        entries = Work(placed.select("object_key", "size_bytes", "version"), *totals, consecutive=True)
+        run.apply(PUT, entries, lambda wave, _: bucket.put(rows_at(placed, wave).found))
     return run.finish(f"{PUT}_{OK}")
 
 

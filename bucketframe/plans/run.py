@@ -1,8 +1,9 @@
 """What all jobs share: options, checks before the start, waves of work, the ledger and the report.
 
 A run keeps its listing, ledger and report in a new folder of its own. It works in waves, each
-stored before the next begins, so a run that stops loses at most one wave. There is no state to
-resume from other than the buckets: running the job again lists them and does what is left.
+stored before the next begins, so a run that stops loses at most one wave. Failures that may pass are
+taken from the ledger and tried again. A job that has stopped or failed can be run again, which lists
+the buckets and does what is left, or be resumed from its folder, which lists nothing.
 """
 
 from __future__ import annotations
@@ -11,31 +12,35 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bucketframe.functions.numbers import sum_or_zero
+from bucketframe.functions.numbers import floor_div
 from bucketframe.functions.styles import DEFAULT_STYLE, alphabet_of
+from bucketframe.operators.ordered import running_sum
 from bucketframe.operators.skew import shuffle_width
+from bucketframe.plans.ledger import ATTEMPT_SCHEMA, COPY, DELETE, PUT, part_path, read_ledger, read_outcomes
 from bucketframe.sources import paths
-from bucketframe.sources.bucket import FAILED, PLANNED, STATUSES, Bucket, BucketError
-from bucketframe.sources.scratch import conform, new_folder, no_rows, save, save_counting
+from bucketframe.sources.bucket import CONFLICT, FAILED, OK, PLANNED, STATUSES, Bucket, BucketError, may_pass
+from bucketframe.sources.scratch import conform, new_folder, save, save_counting
 
 log = logging.getLogger(__name__)
 
-LEDGER_SCHEMA = "object_key string, action_type string, status string, size_bytes long, error_text string"
-COPY, PUT, DELETE = "copy", "put", "delete"
-
 # A stop leaves at most one wave out of the ledger, so a wave is only as large as a big cluster needs to be busy.
 OBJECTS_PER_WAVE = 5 * 10**7
 BYTES_PER_WAVE = 2 * 2**40
 MAX_RUNS_PER_WAVE = 64
 MIN_OBJECTS_PER_TASK = 500
+MIN_BYTES_PER_TASK = 64 * 2**20
 MAX_OBJECTS_PER_TASK = 10**6
 MAX_BYTES_PER_TASK = 2**30
+MAX_PAUSE_SECONDS = 300
+
+Perform = Callable[[DataFrame, int], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -55,6 +60,10 @@ class JobOptions:
     `style` is the prefix style, or `None` for every key. `tasks` and `waves` follow from the amount
     of work unless they are given. The run's folder is made in `work_dir`, by default the shared
     checkpoint folder. `on_progress` is called after every step and may raise to stop the run.
+
+    What fails in a wave for a reason that may pass is tried up to `retries` times more, each time with
+    half as many tasks and after twice as long a pause, the first of `pause_seconds`. `resume` is the
+    folder of an earlier run of the same job: its listing is used again, and what it settled is skipped.
     """
 
     style: str | None = DEFAULT_STYLE
@@ -63,6 +72,9 @@ class JobOptions:
     waves: int | None = None
     work_dir: str | None = None
     on_progress: Callable[[Progress], None] | None = None
+    retries: int = 3
+    pause_seconds: float = 1.0
+    resume: str | None = None
 
     def __post_init__(self) -> None:
         if self.style is not None:
@@ -70,14 +82,17 @@ class JobOptions:
         for name in ("tasks", "waves"):
             if getattr(self, name) is not None and getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        if min(self.retries, self.pause_seconds) < 0:
+            raise ValueError("retries and pause_seconds must not be negative")
 
 
 @dataclass(frozen=True)
 class Report:
     """How a run ended.
 
-    `counts` has what the run listed and, under names such as `copy_ok`, what its ledger holds.
-    `tables` has the other tables in its folder, such as the listing that it worked from.
+    `counts` has what the run listed and, under names such as `copy_ok`, how its own operations ended.
+    The ledger also has what a resumed run had settled. `tables` has the other tables in its folder,
+    such as the listing that it worked from.
     """
 
     job: str
@@ -126,11 +141,15 @@ def stop_after(step: str, wave: int = 1) -> Callable[[Progress], None]:
 
 @dataclass(frozen=True)
 class Work:
-    """Stored rows to act on, one per object, and how much they amount to."""
+    """Stored rows to act on, one per object or part, and how much they amount to.
+
+    Waves of `consecutive` work follow the order of the rows' `version`, and each keeps to the budget in bytes.
+    """
 
     rows: DataFrame
     n_objects: int
     n_bytes: int = 0
+    consecutive: bool = False
 
 
 def _n_failed(counts: Counter[str]) -> int:
@@ -143,24 +162,15 @@ def check_pair(origin: Bucket, dest: Bucket) -> None:
         raise BucketError(f"{origin.location} and {dest.location} are the same bucket, or one holds the other")
 
 
-def read_ledger(spark: SparkSession, run_folder: str) -> DataFrame:
-    """The ledger of a run, finished or not: one row per object and action."""
-    folder = paths.join(run_folder, "ledger")
-    parts = [paths.join(folder, name) for name in paths.finished_writes(spark, folder)]
-    return spark.read.schema(LEDGER_SCHEMA).parquet(*parts) if parts else no_rows(spark, LEDGER_SCHEMA)
-
-
-def ledger_totals(ledger: DataFrame) -> DataFrame:
-    """`n_objects` and `total_bytes` of a ledger by action and status."""
-    return ledger.groupBy("action_type", "status").agg(
-        F.count("*").alias("n_objects"), sum_or_zero("size_bytes").alias("total_bytes")
-    )
+def _identity(rows: DataFrame) -> list[str]:
+    """The columns that tell the rows of some work apart."""
+    return [name for name in ("object_key", "part_no") if name in rows.columns]
 
 
 class Run:
-    """One execution of a job over some buckets."""
+    """One execution of a job over some buckets. A run that resumes it must have the same `arguments`."""
 
-    def __init__(self, job: str, options: JobOptions, *buckets: Bucket):
+    def __init__(self, job: str, options: JobOptions, *buckets: Bucket, **arguments: int | str):
         self.job = job
         self.options = options
         self.spark = buckets[0].spark
@@ -169,41 +179,68 @@ class Run:
         self.tables: dict[str, DataFrame] = {}
         self._started = time.monotonic()
         self._n_parts = 0
+        self._resumed: list[str] = []
+        self._settled: DataFrame | None = None
         folder = paths.qualify(self.spark, self.folder)
         for bucket in buckets:
             if paths.overlap(folder, bucket.location):
                 raise BucketError(f"the work folder {self.folder} lies inside {bucket.location}")
 
+        task = {"job": job, "buckets": [bucket.location for bucket in buckets], "style": options.style, **arguments}
+        if options.resume:
+            self._resume(options.resume, task)
+        paths.write_json(self.spark, paths.join(self.folder, "run.json"), {"task": task, "resumed": self._resumed})
+
     def snapshot(self, name: str, rows: DataFrame, **counts: Column) -> DataFrame:
         """Store rows in the run's folder, so later steps see them unchanged, and add to `counts`."""
         self.tables[name], totals = save_counting(rows, paths.join(self.folder, name), **counts)
         self.counts.update(totals)
-        self._notify(Progress(self.folder, name))
+        self.notify(Progress(self.folder, name))
         return self.tables[name]
 
-    def apply(self, action: str, work: Work, perform: Callable[[DataFrame, int], DataFrame]) -> None:
+    def snapshot_once(self, name: str, find_rows: Callable[[], DataFrame], **counts: Column) -> DataFrame:
+        """Like `snapshot`, but if a resumed run has stored these rows, they are not found again."""
+        stored = next((run for run in self._resumed if name in paths.finished_writes(self.spark, run)), None)
+        rows = self.spark.read.parquet(paths.join(stored, name)) if stored else find_rows()
+        return self.snapshot(name, rows, **counts)
+
+    def unsettled(self, action: str, rows: DataFrame) -> DataFrame:
+        """The rows for which no resumed run has seen an action through."""
+        if self._settled is None:
+            return rows
+        return rows.join(self._settled.where(F.col("action_type") == action), _identity(rows), "left_anti")
+
+    def apply(self, action: str, work: Work, perform: Perform) -> None:
         """Call `perform(rows, tasks)` for each wave and record its outcomes; a dry run only plans."""
+        if self._settled is not None:
+            left, folder = self.unsettled(action, work.rows), new_folder(self.spark, f"{action}-left", self.folder)
+            left, totals = save_counting(left, folder, n_objects=F.count("*"), n_bytes=F.sum("size_bytes"))
+            work = replace(work, rows=left, n_objects=totals["n_objects"], n_bytes=min(totals["n_bytes"], work.n_bytes))
         if self.options.dry_run:
             self.record(action, work.rows.withColumn("status", F.lit(PLANNED)))
             return
-        n_waves = self.options.waves or ceil(max(work.n_objects / OBJECTS_PER_WAVE, work.n_bytes / BYTES_PER_WAVE))
-        n_waves = min(n_waves, work.n_objects)
-        for wave, rows in enumerate(self._waves(action, work.rows, n_waves), start=1):
-            self.record(action, perform(rows, self.tasks_for(work.n_objects / n_waves, work.n_bytes / n_waves)))
-            self._notify(Progress(self.folder, action, wave, n_waves))
+        waves = self._waves(action, work)
+        for number, rows in enumerate(waves, start=1):
+            self._attempt(action, rows, perform, self.tasks_for(work.n_objects / len(waves), work.n_bytes / len(waves)))
+            self.notify(Progress(self.folder, action, number, len(waves)))
 
     def record(self, action: str, outcomes: DataFrame) -> None:
-        """Add outcomes to the ledger. This is the one evaluation that performs their requests."""
+        """Add outcomes to the ledger as they are, without a retry."""
         self._n_parts += 1
-        entries = conform(outcomes.withColumn("action_type", F.lit(action)), LEDGER_SCHEMA)
-        statuses = {f"{action}_{status}": F.expr(f"count_if(status = '{status}')") for status in STATUSES}
-        part = paths.join(self.folder, "ledger", f"{self._n_parts:06d}-{action}")
-        _, totals = save_counting(entries, part, **statuses)
-        self.counts.update(+Counter(totals))
+        self._store(action, outcomes, 1, None)
+
+    def outcomes(self, action: str) -> DataFrame:
+        """How an action has ended so far for each object or part."""
+        return read_outcomes(self.spark, self.folder).where(F.col("action_type") == action)
+
+    def waves_for(self, n_objects: int, n_bytes: int) -> int:
+        """How many waves some work takes."""
+        return min(self.options.waves or ceil(max(n_objects / OBJECTS_PER_WAVE, n_bytes / BYTES_PER_WAVE)), n_objects)
 
     def tasks_for(self, n_objects: float, n_bytes: float = 0) -> int:
         """Enough tasks to use every core, and more if a lost task would otherwise cost too much."""
-        busy = min(n_objects / MIN_OBJECTS_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        worthwhile = max(n_objects / MIN_OBJECTS_PER_TASK, n_bytes / MIN_BYTES_PER_TASK)
+        busy = min(worthwhile, self.spark.sparkContext.defaultParallelism)
         needed = max(1, busy, n_objects / MAX_OBJECTS_PER_TASK, n_bytes / MAX_BYTES_PER_TASK)
         return self.options.tasks or ceil(needed)
 
@@ -224,18 +261,73 @@ class Run:
         log.log(logging.ERROR if report.n_failed else logging.INFO, "%s", report)
         return report
 
-    def _waves(self, action: str, rows: DataFrame, n_waves: int) -> list[DataFrame]:
-        if n_waves <= 1:
-            return [rows] if n_waves else []
-        # Waves are dealt whole runs of neighbouring rows, so no part of a table is read by many.
-        order = "version" if "version" in rows.columns else "object_key"
-        n_runs = n_waves * min(shuffle_width(self.spark), MAX_RUNS_PER_WAVE)
-        runs = rows.repartitionByRange(n_runs, order, "object_key")
-        dealt = runs.withColumn("wave", F.spark_partition_id() % n_waves)
-        stored = save(dealt, new_folder(self.spark, f"{action}-waves", self.folder), "wave")
-        return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves)]
-
-    def _notify(self, progress: Progress) -> None:
+    def notify(self, progress: Progress) -> None:
+        """Tell the caller that a step is finished and stored."""
         log.debug("%s: finished %s, wave %d of %d", self.job, progress.step, progress.wave, progress.n_waves)
         if self.options.on_progress:
             self.options.on_progress(progress)
+
+    def _resume(self, folder: str, task: dict) -> None:
+        """Start the ledger with what an earlier run has settled."""
+        path = paths.join(folder, "run.json")
+        earlier = paths.read_json(self.spark, path) if paths.exists(self.spark, path) else {}
+        if earlier.get("task") != task:
+            raise ValueError(f"{folder} is not the folder of a run of this job with these buckets and arguments")
+        self._resumed = [folder, *earlier["resumed"]]
+        settled = read_outcomes(self.spark, folder).where(F.col("status").isin(OK, CONFLICT))
+        self._settled, totals = save_counting(settled, part_path(self.folder, 0, "resumed", 1), n_resumed=F.count("*"))
+        self.counts.update(totals)
+
+    def _attempt(self, action: str, rows: DataFrame, perform: Perform, tasks: int) -> None:
+        """Work off a wave, and then ever more gently those of its rows whose failure may pass."""
+        self._n_parts += 1
+        todo = rows
+        for attempt in count(1):
+            outcomes, n_passing = self._store(action, perform(todo, tasks), attempt, tasks)
+            if not n_passing or attempt > self.options.retries:
+                return
+            self.counts.update({f"{action}_{FAILED}": -n_passing, f"{action}_retried": n_passing})
+            # Tasks beyond the number of cores only queue, so they put no load on a store.
+            tasks = ceil(min(tasks, self.spark.sparkContext.defaultParallelism) / 2)
+            log.warning("%s: %d attempts to %s failed; retrying with %d tasks", self.job, n_passing, action, tasks)
+            time.sleep(min(self.options.pause_seconds * 2 ** (attempt - 1), MAX_PAUSE_SECONDS))
+            todo = rows.join(outcomes.where(may_pass()), _identity(rows), "left_semi")
+
+    def _store(self, action: str, outcomes: DataFrame, attempt: int, tasks: int | None) -> tuple[DataFrame, int]:
+        """The one evaluation of outcomes, which performs their requests. Also says how many failures may pass."""
+        labels = {"action_type": F.lit(action), "attempt": F.lit(attempt), "n_tasks": F.lit(tasks).cast("int")}
+        entries = conform(outcomes.withColumns(labels), ATTEMPT_SCHEMA)
+        statuses = {f"{action}_{status}": F.expr(f"count_if(status = '{status}')") for status in STATUSES}
+        path = part_path(self.folder, self._n_parts, action, attempt)
+        stored, totals = save_counting(entries, path, n_passing=F.count_if(may_pass()), **statuses)
+        n_passing = totals.pop("n_passing")
+        self.counts.update(+Counter(totals))
+        return stored, n_passing
+
+    def _waves(self, action: str, work: Work) -> list[DataFrame]:
+        n_waves = self.waves_for(work.n_objects, work.n_bytes)
+        if n_waves <= 1:
+            return [work.rows] if n_waves else []
+        dealt = _in_stretches(work, n_waves) if work.consecutive else _in_turns(work.rows, n_waves)
+        stored = save(dealt, new_folder(self.spark, f"{action}-waves", self.folder), "wave")
+        numbers = sorted(row.wave for row in stored.select("wave").distinct().collect())
+        return [stored.where(F.col("wave") == number).drop("wave") for number in numbers]
+
+
+def _in_turns(rows: DataFrame, n_waves: int) -> DataFrame:
+    """Waves are dealt whole runs of neighbouring rows, so no part of a table is read by many."""
+    order = ["version"] if "version" in rows.columns else []
+    n_runs = n_waves * min(shuffle_width(rows.sparkSession), MAX_RUNS_PER_WAVE)
+    runs = rows.repartitionByRange(n_runs, *order, *_identity(rows))
+    return runs.withColumn("wave", F.spark_partition_id() % n_waves)
+
+
+def _in_stretches(work: Work, n_waves: int) -> DataFrame:
+    """A wave ends where it has its share of the bytes, or the most objects, so it is over by less than one object."""
+    rows = work.rows.withColumns({"all": F.lit(0), "one": F.lit(1), "bytes": F.ifnull("size_bytes", F.lit(0))})
+    rows = running_sum(rows, ["all"], ["version"], "bytes", "bytes_so_far")
+    wave = floor_div(F.col("bytes_so_far") - F.col("bytes"), ceil(work.n_bytes / n_waves) or 1)
+    if work.n_objects > OBJECTS_PER_WAVE:
+        rows = running_sum(rows, ["all"], ["version"], "one", "objects_so_far")
+        wave += floor_div(F.col("objects_so_far") - 1, OBJECTS_PER_WAVE)
+    return rows.select(*work.rows.columns, wave.alias("wave"))

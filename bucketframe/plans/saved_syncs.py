@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict, deque
 from collections.abc import Callable
-from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bucketframe.functions.styles import DEFAULT_STYLE
-from bucketframe.operators.rules import validate_rules
+from bucketframe.operators.rules import first_in_line, validate_rules
 from bucketframe.plans.run import JobFailed, JobOptions
 from bucketframe.plans.sync import sync_buckets
+from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import Bucket, BucketError
 from bucketframe.sources.catalog import cloud_bucket
 from bucketframe.sources.endpoints import Endpoint
-from bucketframe.sources.scratch import small_table
+from bucketframe.sources.scratch import materialize, new_folder, small_table
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,8 @@ def run_saved_syncs(
     """Run every rule that passes `validate_rules`, and return each rule's `outcome` and counts.
 
     Rules that share a bucket run one after the other in order of id, since a migration must see
-    what the rules before it did; others run side by side. A rule that is refused or fails does not
-    stop the rest. `configs` may have a column `secret_env`, as in `Endpoint`.
+    what the rules before it did; others run side by side, in waves of up to `max_parallel`. A rule that
+    is refused or fails does not stop the rest. `configs` may have a column `secret_env`, as in `Endpoint`.
     """
     spark = rules.sparkSession
     settings = [name for name in Endpoint.__dataclass_fields__ if name in configs.columns]
@@ -73,32 +73,12 @@ def run_saved_syncs(
         outcome = ("failed", f"see {report.folder}") if report.n_failed else ("done", None)
         return rule.rule_id, *outcome, *(report.counts[count] for count in _COUNTS.values())
 
-    # Every rule is a job to launch from here, so the rules, unlike any objects, are fetched.
-    fetched = list(checked.orderBy("rule_id").toLocalIterator())
-    refused = [(rule.rule_id, "refused", rule.problem) for rule in fetched if rule.problem]
-    outcomes = _run_in_turn([rule for rule in fetched if not rule.problem], run_rule, max_parallel)
-    return small_table(spark, refused + outcomes, _RESULT_SCHEMA)
-
-
-def _run_in_turn(rules: list[Row], run_rule: Callable[[Row], tuple], max_parallel: int) -> list[tuple]:
-    """Start each rule once it is first in line at both of its buckets. Until then it takes no thread."""
-    lines: dict[str, deque[Row]] = defaultdict(deque)
-    for rule in rules:
-        lines[rule.origin_bucket].append(rule)
-        lines[rule.dest_bucket].append(rule)
-
-    outcomes, candidates = [], rules
-    running: dict[Future, Row] = {}
+    checked = materialize(checked, "checked-rules")
+    outcomes = BatchTable(spark, new_folder(spark, "saved-syncs", options.work_dir), _RESULT_SCHEMA)
+    outcomes.append(checked.where("problem IS NOT NULL").withColumn("outcome", F.lit("refused")))
     with ThreadPoolExecutor(max_parallel) as pool:
-        while len(outcomes) < len(rules):
-            for rule in {id(rule): rule for rule in candidates}.values():
-                if lines[rule.origin_bucket][0] is rule and lines[rule.dest_bucket][0] is rule:
-                    running[pool.submit(run_rule, rule)] = rule
-            finished = next(iter(wait(running, return_when=FIRST_COMPLETED).done))
-            outcomes.append(finished.result())
-            rule = running.pop(finished)
-            freed = lines[rule.origin_bucket], lines[rule.dest_bucket]
-            for line in freed:
-                line.popleft()
-            candidates = [line[0] for line in freed if line]
-    return outcomes
+        while True:
+            ready = first_in_line(checked.join(outcomes.rows(), "rule_id", "left_anti"))
+            if not (wave := ready.orderBy("rule_id").take(max_parallel)):
+                return outcomes.rows().drop("batch")
+            outcomes.append(small_table(spark, list(pool.map(run_rule, wave)), _RESULT_SCHEMA))

@@ -13,9 +13,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bucketframe.plans.run import COPY, DELETE, JobOptions, Report, Run, Work, check_pair, read_ledger
+from bucketframe.plans.ledger import COPY, DELETE
+from bucketframe.plans.run import JobOptions, Report, Run, Work, check_pair
 from bucketframe.sources.bucket import CHANGED_SINCE_LISTING, CONFLICT, FAILED, OK, Bucket
-from bucketframe.sources.scratch import materialize
+from bucketframe.sources.digest_store import DigestStore
+from bucketframe.sources.scratch import materialize, materialize_counting
 
 CONTENTS_DIFFER = "contents differ"
 COPIED = f"{COPY}_{OK}"
@@ -38,6 +40,7 @@ def sync_buckets(
     verify: Literal["content", "key"] = "content",
     verbose: bool = False,
     outdated: DataFrame | None = None,
+    digests: DigestStore | None = None,
 ) -> Report:
     """Copy the origin's objects whose key the destination lacks, with their user metadata.
 
@@ -48,7 +51,8 @@ def sync_buckets(
     With `delete` this is a migration: once every copy has succeeded, the listed origin objects are
     deleted. One that was already at the destination is deleted only if the bytes there are the
     same, unless `verify` is "key"; otherwise it stays and is recorded as a conflict, as is one that
-    was overwritten during the run. A dry run changes neither bucket, even with `delete`.
+    was overwritten during the run. A dry run changes neither bucket, even with `delete`. With
+    `digests`, the comparison reads only the objects whose present version has not been read before.
 
     Raises `JobFailed` if any operation fails. After a failed copy nothing is deleted.
     """
@@ -59,8 +63,8 @@ def sync_buckets(
     dest.check(write=not options.dry_run)
     run = Run("migrate" if delete else "sync", options, origin, dest)
 
-    listing = _snapshot_listings(run, origin, dest, outdated)
-    missing = Work(_entries(listing.where("missing"), "origin"), run.counts["n_missing"], run.counts["missing_bytes"])
+    listing = snapshot_listings(run, origin, dest, outdated)
+    missing = missing_work(run, listing)
     if verbose:
         run.snapshot("missing", missing.rows.drop("version"), n_reported=F.count("*"))
     if outdated is not None:
@@ -73,14 +77,18 @@ def sync_buckets(
     run.raise_on_failures(COPIED)
 
     if delete and not options.dry_run:
-        confirmed = _confirmed_entries(run, origin, dest, listing, verify)
+        confirmed = _confirmed_entries(run, origin, dest, run.unsettled(DELETE, listing), verify, digests)
         run.apply(DELETE, confirmed, partial(origin.delete, if_unchanged=True))
         run.raise_on_failures(COPIED)
     return run.finish(COPIED)
 
 
 def migrate_live_bucket(
-    origin: Bucket, dest: Bucket, options: JobOptions = JobOptions(), max_passes: int | None = None
+    origin: Bucket,
+    dest: Bucket,
+    options: JobOptions = JobOptions(),
+    max_passes: int | None = None,
+    digests: DigestStore | None = None,
 ) -> list[Report]:
     """Migrate a bucket whose keys are still being overwritten, in passes until one finds no work.
 
@@ -88,14 +96,19 @@ def migrate_live_bucket(
     later passes replace the destination's copy wherever an earlier pass established that it is an
     older version of the origin's object. Nothing else may write to the destination meanwhile.
 
+    Later passes list only what is left of the origin, and ask the destination for just those keys. With
+    `digests`, they do not read standing conflicts again. Given a write log, use `WriteLogSync` instead.
+
     A normal return means that the migration is finished. If `max_passes` is given and does not
     suffice, `MigrationUnfinished` is raised.
     """
     if max_passes is not None and max_passes < 1:
         raise ValueError("max_passes must be at least 1")
+    if options.resume:
+        raise ValueError("a live migration cannot be resumed from one of its passes")
     reports, outdated = [], None
     for n_passes in count(1):
-        report = sync_buckets(origin, dest, options, delete=True, outdated=outdated)
+        report = sync_buckets(origin, dest, options, delete=True, outdated=outdated, digests=digests)
         reports.append(report)
         if options.dry_run or report.counts["n_different"] == report.counts["n_origin"]:
             break
@@ -110,19 +123,24 @@ def migrate_live_bucket(
     return reports
 
 
-def mirror_bucket(origin: Bucket, dest: Bucket, options: JobOptions = JobOptions()) -> Report:
+def mirror_bucket(
+    origin: Bucket, dest: Bucket, options: JobOptions = JobOptions(), digests: DigestStore | None = None
+) -> Report:
     """Make the destination's objects equal the origin's, in body and metadata.
 
     Missing objects are copied, differing ones replaced and equal ones left alone. Objects that only
     the destination has are deleted last, and only if every copy succeeded.
+
+    With `digests`, only versions that no earlier run has read are read; the report has them as `n_read`.
+    The copies are then digested too, so that the next mirror reads nothing but what has changed since.
     """
     check_pair(origin, dest)
     origin.check()
     dest.check(write=not options.dry_run, delete=not options.dry_run)
     run = Run("mirror", options, origin, dest)
 
-    listing = _snapshot_listings(run, origin, dest)
-    compared = _compare(run, origin, dest, listing, ["body_digest", "metadata_digest"])
+    listing = snapshot_listings(run, origin, dest)
+    compared = _compare(run, origin, dest, listing, ["body_digest", "metadata_digest"], digests)
     stale = compared.where("different").select("object_key", "size_bytes", "version")
     to_copy = Work(
         _entries(listing.where("missing"), "origin").unionByName(stale),
@@ -131,6 +149,10 @@ def mirror_bucket(origin: Bucket, dest: Bucket, options: JobOptions = JobOptions
     )
     run.apply(COPY, to_copy, partial(dest.copy_from, origin))
     run.raise_on_failures(COPIED)
+    if digests and to_copy.n_objects and not options.dry_run:
+        tasks = run.tasks_for(to_copy.n_objects, to_copy.n_bytes)
+        digests.digests(origin, to_copy.rows, tasks)
+        digests.digests(dest, dest.holding(to_copy.rows.select("object_key"), tasks), tasks)
 
     n_common = run.counts["n_origin"] - run.counts["n_missing"]
     extra = Work(_entries(listing.where("origin IS NULL"), "dest"), run.counts["n_dest"] - n_common)
@@ -139,21 +161,31 @@ def mirror_bucket(origin: Bucket, dest: Bucket, options: JobOptions = JobOptions
     return run.finish(COPIED)
 
 
-def _snapshot_listings(run: Run, origin: Bucket, dest: Bucket, outdated: DataFrame | None = None) -> DataFrame:
-    """Every listed key with its `origin` and `dest` entry, null where absent, and whether it is `missing`."""
-    origin_side, dest_side = (
-        bucket.list(run.options.style, run.options.tasks).select(
-            "object_key", F.struct("size_bytes", "version").alias(side)
+def snapshot_listings(run: Run, origin: Bucket, dest: Bucket, outdated: DataFrame | None = None) -> DataFrame:
+    """Every listed key with its `origin` and `dest` entry, null where absent, and whether it is `missing`.
+
+    The keys in `outdated` count as missing. They come from an earlier pass of a migration, which has
+    left little of the origin, so the destination is then asked for the origin's keys instead of listed.
+    """
+
+    def list_both() -> DataFrame:
+        offered = origin.list(run.options.style, run.options.tasks)
+        if outdated is None:
+            held = dest.list(run.options.style, run.options.tasks)
+        else:
+            offered, totals = materialize_counting(offered, "left-in-origin", n=F.count("*"))
+            asked = offered.select("object_key").join(outdated, "object_key", "left_anti")
+            held = dest.holding(asked, run.tasks_for(totals["n"]))
+        origin_side, dest_side = (
+            entries.select("object_key", F.struct("size_bytes", "version").alias(side))
+            for side, entries in (("origin", offered), ("dest", held))
         )
-        for side, bucket in (("origin", origin), ("dest", dest))
-    )
-    if outdated is not None:
-        dest_side = dest_side.join(outdated, "object_key", "left_anti")
+        return origin_side.join(dest_side, "object_key", "full").withColumn("missing", F.isnull("dest"))
+
     missing = F.col("missing")
-    both = origin_side.join(dest_side, "object_key", "full").withColumn("missing", F.isnull("dest"))
-    return run.snapshot(
+    return run.snapshot_once(
         "listing",
-        both,
+        list_both,
         n_origin=F.count("origin"),
         n_dest=F.count("dest"),
         n_missing=F.count_if(missing),
@@ -162,6 +194,11 @@ def _snapshot_listings(run: Run, origin: Bucket, dest: Bucket, outdated: DataFra
     )
 
 
+def missing_work(run: Run, listing: DataFrame) -> Work:
+    """The origin entries that the destination lacks, from `snapshot_listings`."""
+    return Work(_entries(listing.where("missing"), "origin"), run.counts["n_missing"], run.counts["missing_bytes"])
+
+
 def _entries(listing: DataFrame, side: str) -> DataFrame:
     return listing.where(F.isnotnull(side)).select("object_key", f"{side}.*")
 
@@ -170,11 +207,13 @@ def _bytes_where(condition: Column, size: str) -> Column:
     return F.sum(F.when(condition, F.col(size)))
 
 
-def _compare(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, digests: list[str]) -> DataFrame:
+def _compare(
+    run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, digests: list[str], store: DigestStore | None
+) -> DataFrame:
     """The origin entries of the keys on both sides, marked `different` if any given digest differs.
 
     Objects whose sizes are known to differ are not read. One that cannot be read counts as different,
-    with the reason in `error_text`.
+    with the reason in `error_text`. `origin_read` and `dest_read` tell which bodies this run has read.
     """
     common = listing.where("origin IS NOT NULL AND dest IS NOT NULL")
     trust_sizes = origin.lists_true_sizes and dest.lists_true_sizes
@@ -184,8 +223,15 @@ def _compare(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, digests
     )
     facts = common.select("object_key", F.col("origin").alias("entry"))
     for side, bucket in (("origin", origin), ("dest", dest)):
-        digested = bucket.digests(_entries(alike, side), tasks).select(
-            "object_key", F.struct(*digests).alias(f"{side}_digests"), F.col("error_text").alias(f"{side}_error")
+        if store:
+            digested = store.digests(bucket, _entries(alike, side), tasks)
+        else:
+            digested = bucket.digests(_entries(alike, side), tasks).withColumn("was_read", F.lit(True))
+        digested = digested.select(
+            "object_key",
+            F.struct(*digests).alias(f"{side}_digests"),
+            F.col("error_text").alias(f"{side}_error"),
+            F.col("was_read").alias(f"{side}_read"),
         )
         facts = facts.unionByName(digested, allowMissingColumns=True)
     # Each column has a value in at most one row of a key.
@@ -193,23 +239,30 @@ def _compare(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, digests
 
     error = F.coalesce("origin_error", "dest_error")
     same = F.coalesce(error.isNull() & (F.col("origin_digests") == F.col("dest_digests")), F.lit(False))
-    different = F.col("different")
+    different, reads = F.col("different"), ("origin_read", "dest_read")
+    verdicts = compared.select("object_key", "entry.*", (~same).alias("different"), error.alias("error_text"), *reads)
     return run.snapshot(
         "comparison",
-        compared.select("object_key", "entry.*", (~same).alias("different"), error.alias("error_text")),
+        verdicts.fillna(False, reads),
+        n_read=sum(map(F.count_if, reads)),
         n_different=F.count_if(different),
         different_bytes=_bytes_where(different, "size_bytes"),
     )
 
 
-def _confirmed_entries(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, verify: str) -> Work:
+def _confirmed_entries(
+    run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, verify: str, store: DigestStore | None
+) -> Work:
     """The origin entries that are safe to delete: copied by this run's ledger, or found at the destination."""
-    copies = read_ledger(run.spark, run.folder).where((F.col("action_type") == COPY) & (F.col("status") == OK))
+    copies = run.outcomes(COPY).where(F.col("status") == OK).select("object_key")
+    if run.options.resume:
+        # Some copies may be days old, so the destination must show that it still has them.
+        copies = dest.holding(run.unsettled(DELETE, copies), run.tasks_for(run.counts["n_missing"]))
     copied = _entries(listing.where("missing"), "origin").join(copies, "object_key", "left_semi")
     if verify == "key":
         return Work(copied.unionByName(_entries(listing.where("NOT missing"), "origin")), run.counts["n_origin"])
 
-    compared = _compare(run, origin, dest, listing, ["body_digest"])
+    compared = _compare(run, origin, dest, listing, ["body_digest"], store)
     if run.counts["n_different"]:
         kept = compared.where("different").select(
             "object_key",

@@ -15,13 +15,16 @@ from bucketframe.functions.objects import object_description
 from bucketframe.functions.payloads import payload
 from bucketframe.functions.styles import key_prefix
 from bucketframe.plans.fill import fill_bucket
+from bucketframe.plans.ledger import COPY, DELETE, PUT, read_ledger
+from bucketframe.plans.objects import write_objects
 from bucketframe.plans.rehearsal import rehearse_migration
-from bucketframe.plans.run import COPY, DELETE, PUT, JobFailed, JobOptions, JobStopped, Report, read_ledger, stop_after
+from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, Report, stop_after
 from bucketframe.plans.sync import sync_buckets
 from bucketframe.queries.saved_buckets import clone_of, keys_in, keys_with, objects_left, saved_bucket, side_by_side
 from bucketframe.sources.bucket import OK
 from bucketframe.sources.scratch import new_folder
 from bucketframe.sources.table_bucket import TableBucket
+from bucketframe.sources.tables import read_table
 
 
 def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,21 @@ def fill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return prefixes.join(counts, "key_prefix", "left").fillna(0)
 
 
+def write_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destination after a write of all origin objects that stopped after half its bytes and was resumed.
+
+    `n_puts` is how often the two runs together stored each key.
+    """
+    objects, bucket = read_table(spark, data_dir, "origin_objects"), clone_of(spark, data_dir, "dest_objects")
+    try:
+        report = write_objects(objects, bucket, JobOptions(waves=2, on_progress=stop_after(PUT)))
+    except JobStopped as stop:
+        report = write_objects(objects, _reopened(bucket), JobOptions(resume=stop.progress.folder))
+    puts = report.ledger.where(F.col("status") == OK).groupBy("object_key").agg(F.count("*").alias("n_puts"))
+    held = side_by_side(bucket.scan(*object_description()), puts, how="left").fillna(0, "n_puts")
+    return held.select("object_key", "n_puts", "n_bytes", "body_md5", "meta")
+
+
 def migrate_with_failed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each object in scope is after a migration to a bucket that refuses bodies over 512 bytes."""
     origin = clone_of(spark, data_dir, "origin_objects")

@@ -7,16 +7,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketframe.functions.objects import body_length
+from bucketframe.functions.objects import body_length, object_description
 from bucketframe.functions.payloads import CHECKSUM_BYTES, stored_checksum
 from bucketframe.operators import fill
 from bucketframe.operators.listings import distinct_keys
 from bucketframe.operators.skew import lookup
+from bucketframe.plans.audit import audit_bucket
+from bucketframe.plans.fill import fill_like
+from bucketframe.plans.run import JobOptions
+from bucketframe.queries.saved_buckets import saved_bucket
 from bucketframe.sources.scratch import materialize, new_folder, report_findings, save_counting
+from bucketframe.sources.table_bucket import TableBucket
 from bucketframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The saved objects are small, and so are their parts.
+PART_BYTES = 256
+
 
 def fill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many objects each saved fill must still create under each prefix.
@@ -63,6 +71,21 @@ def verify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill.verify_payloads(read_table(spark, data_dir, "test_objects"))
 
 
+def generate_payloads_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new bucket of test objects with the origin's keys and sizes, made and stored in parts, as read back."""
+    bucket = TableBucket.create(spark, new_folder(spark, "bucket"))
+    report = fill_like(read_table(spark, data_dir, "origin_objects"), bucket, part_bytes=PART_BYTES)
+    n_parts = report.tables["parts"].groupBy("object_key").agg(F.count("*").alias("n_parts"))
+    made = bucket.scan(*object_description(), stored_checksum("body").alias("crc")).drop("meta")
+    return made.join(n_parts, "object_key")
+
+
+def verify_payloads_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `verify_payloads`, but from byte ranges whose checksums are combined, as huge objects need it."""
+    report = audit_bucket(saved_bucket(spark, data_dir, "test_objects"), JobOptions(style=None), part_bytes=PART_BYTES)
+    return report.tables["checksums"].drop("error_text")
+
+
 def diagnose_payload_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How and where each bad object of the filled bucket departs from the test pattern."""
     return fill.diagnose_damage(read_table(spark, data_dir, "test_objects"))

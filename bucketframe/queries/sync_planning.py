@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bucketframe.operators import diff, inventory, keyspace, propagation
 from bucketframe.operators.rules import validate_rules
+from bucketframe.sources.bucketed_manifests import save_bucketed_manifest, shards_for
 from bucketframe.sources.scratch import new_folder, save_counting
 from bucketframe.sources.tables import read_table
 
@@ -37,6 +38,14 @@ def missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.missing_objects_by_rule(*_listings_and_rules(spark, data_dir))
 
 
+def missing_objects_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same entries from a bucketed manifest, which later runs and other rules can use without a shuffle."""
+    listings, rules = _listings_and_rules(spark, data_dir)
+    entries = listings.select("bucket_name", "object_key", "size_bytes")
+    manifest = save_bucketed_manifest(entries, new_folder(spark, "manifest"), shards_for(spark, entries.count()))
+    return diff.missing_in_manifest_by_rule(manifest, rules)
+
+
 def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin, destination and missing counts of every rule."""
     return diff.sync_summary_by_rule(*_listings_and_rules(spark, data_dir))

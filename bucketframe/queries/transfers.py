@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from bucketframe.functions.objects import clean_metadata, object_description
 from bucketframe.functions.styles import key_prefix
 from bucketframe.operators.inventory import style_coverage
-from bucketframe.plans import empty, export, fill, listing, objects, sync
-from bucketframe.plans.run import COPY, DELETE, PUT, JobOptions
+from bucketframe.operators.skew import lookup
+from bucketframe.plans import empty, export, fill, listing, objects, parts, sync
+from bucketframe.plans.ledger import COPY, DELETE, PUT
+from bucketframe.plans.run import JobOptions
+from bucketframe.plans.write_log import WriteLogSync
 from bucketframe.queries.saved_buckets import clone_of, keys_in, keys_with, objects_left, saved_bucket, side_by_side
 from bucketframe.sources.bucket import CONFLICT, FAILED, OK
 from bucketframe.sources.catalog import folder_bucket
@@ -88,6 +91,24 @@ def migrate_bucket_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects_left(origin, dest)
 
 
+def sync_from_write_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily pass over the origin's write log changed under each written key, after one full sync."""
+    origin, dest = saved_bucket(spark, data_dir, "origin_objects"), clone_of(spark, data_dir, "dest_objects")
+    replica = WriteLogSync(origin, dest, new_folder(spark, "write-log-sync"))
+    replica.catch_up(read_table(spark, data_dir, "origin_writes"))
+    passes = replica.ledger().where("pass_date IS NOT NULL")
+    return passes.select("pass_date", "object_key", "write_id", "n_writes", "change", "body_md5", "meta")
+
+
+def copy_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 256-byte part in which the missing objects were copied, with the object that it became part of."""
+    dest = clone_of(spark, data_dir, "dest_objects")
+    report = parts.copy_in_parts(saved_bucket(spark, data_dir, "origin_objects"), dest, part_bytes=256)
+    stored = report.tables["parts"].withColumnRenamed("size_bytes", "n_bytes")
+    completed = lookup(stored, dest.scan(*object_description()).drop("n_bytes"), ["object_key"])
+    return completed.select("object_key", "part_no", "first_byte", "n_bytes", "part_md5", "body_md5", "meta")
+
+
 def mirror_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """What making the destination equal the origin changed under each of its keys."""
     dest = clone_of(spark, data_dir, "dest_objects")

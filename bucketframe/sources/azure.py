@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, BinaryIO
 
-from bucketframe.sources.bucket import BucketError
+from bucketframe.sources.bucket import BucketError, PartLimits
 from bucketframe.sources.endpoints import Endpoint
 from bucketframe.sources.key_ranges import list_or_split
-from bucketframe.sources.store_bucket import Entry, NoSuchKey, Shard
+from bucketframe.sources.store_client import Entry, NoSuchKey, ObjectChanged, Shard
 
 ENTRIES_PER_SHARD = 20_000
+PART_LIMITS = PartLimits(max_parts=50_000)
 ACCEPTED, NOT_FOUND, ALREADY_EXISTS, PRECONDITION_FAILED = 202, 404, 409, 412
 
 
@@ -43,8 +46,13 @@ class AzureClient:
     def exists(self) -> bool:
         return self._container.exists()
 
-    def has(self, key: str) -> bool:
-        return self._container.get_blob_client(key).exists()
+    def stat(self, key: str) -> Entry:
+        with _reading(key):
+            return _entry(self._container.get_blob_client(key).get_blob_properties())
+
+    def metadata(self, key: str) -> dict[str, str]:
+        with _reading(key):
+            return self._container.get_blob_client(key).get_blob_properties().metadata or {}
 
     def list(self, shard: Shard) -> Iterator[Entry | Shard]:
         start = {"start_from": shard.after} if shard.after else {}
@@ -52,14 +60,15 @@ class AzureClient:
         return list_or_split(shard, map(_entry, blobs), self._entries_per_shard)
 
     def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
-        try:
+        with _reading(key):
             download = self._container.download_blob(key, decompress=False)
-        except Exception as error:
-            if _status(error) == NOT_FOUND:
-                raise NoSuchKey(key) from error
-            raise
         return _Download(download), download.properties.metadata or {}
 
+    def read_range(self, key: str, version: str, first_byte: int, n_bytes: int) -> bytes:
+        asked = {"offset": first_byte, "length": n_bytes, "etag": version, "match_condition": self._if_not_modified}
+        with _reading(key):
+            return self._container.download_blob(key, decompress=False, **asked).read()
+
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
         self._container.upload_blob(key, body, metadata=metadata, overwrite=True)
 
@@ -72,6 +81,27 @@ class AzureClient:
             return False
         return True
 
+    def begin_upload(self, key: str, metadata: dict[str, str]) -> str:
+        """Blocks are staged without an upload. The id only keeps them apart from those of other writers."""
+        return uuid.uuid4().hex
+
+    def put_part(self, key: str, upload_id: str, part_no: int, body: bytes) -> str:
+        """A block cannot be empty, so an empty part has no receipt."""
+        block_id = f"{upload_id}{part_no:06d}" if body else ""
+        if block_id:
+            self._container.get_blob_client(key).stage_block(block_id, body)
+        return block_id
+
+    def complete_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        blocks = [block_id for block_id in receipts if block_id]
+        try:
+            self._container.get_blob_client(key).commit_block_list(blocks, metadata=metadata, if_none_match="*")
+        except Exception as error:
+            if _status(error) not in (ALREADY_EXISTS, PRECONDITION_FAILED):
+                raise
+            return False
+        return True
+
     def delete(self, key: str, version: str | None) -> bool:
         condition = {"etag": version, "match_condition": self._if_not_modified} if version else {}
         try:
@@ -97,8 +127,19 @@ class _Download:
         """A download holds no connection between reads."""
 
 
+@contextmanager
+def _reading(key: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        if refusal := {NOT_FOUND: NoSuchKey, PRECONDITION_FAILED: ObjectChanged}.get(_status(error)):
+            raise refusal(key) from error
+        raise
+
+
 def _entry(blob: Any) -> Entry:
-    return Entry(blob.name, blob.size, blob.etag)
+    """An ETag is quoted in a blob's properties, but not in a listing."""
+    return Entry(blob.name, blob.size, blob.etag.strip('"'))
 
 
 def _status(error: Exception) -> int | None:

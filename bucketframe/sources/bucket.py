@@ -1,10 +1,11 @@
 """What jobs need from a bucket, whatever holds its objects.
 
-Three kinds of DataFrame pass through this interface:
+Four kinds of DataFrame pass through this interface:
 
 * entries: `object_key`, `size_bytes` and `version`, which only the bucket itself interprets;
 * objects: `object_key`, `size_bytes`, `body`, `user_metadata`, and `error_text` if a read failed;
-* outcomes: `object_key`, `status`, `size_bytes` and `error_text`, one row per object changed.
+* parts: byte ranges of entries or of uploads, as `PartLayout.cut` makes them;
+* outcomes: `object_key`, `status`, `size_bytes` and `error_text`, one row per object or part changed.
 
 Computing outcomes may be what changes the bucket, so they must be evaluated exactly once. The jobs
 in `bucketframe.plans` do that by writing them to a ledger; use those rather than these methods.
@@ -13,19 +14,37 @@ in `bucketframe.plans` do that by writing them to a ledger; use those rather tha
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketframe.functions.objects import body_digest, metadata_digest
 from bucketframe.functions.styles import DEFAULT_STYLE
-from bucketframe.sources.scratch import conform
+from bucketframe.operators.keyspace import filter_initials
+from bucketframe.operators.parts import MAX_PARTS, PartLayout
+from bucketframe.sources.scratch import conform, no_rows
 
 STATUSES = OK, FAILED, PLANNED, CONFLICT = "ok", "failed", "planned", "conflict"
 NO_SUCH_KEY = "no such key"
 NO_BODY = "the object has no body"
 CHANGED_SINCE_LISTING = "changed since it was listed"
 KEY_TAKEN = "another object arrived under this key"
+NO_SUCH_UPLOAD = "the upload has expired"
+TOO_LARGE = "the bucket takes no object over"
+
+# How the errors begin that another attempt would only meet again. All others may pass.
+LASTING_ERRORS = (
+    NO_SUCH_KEY,
+    NO_BODY,
+    CHANGED_SINCE_LISTING,
+    NO_SUCH_UPLOAD,
+    TOO_LARGE,
+    "FileExistsError",
+    "PermissionError",
+    "ValueError",
+)
 
 OUTCOME_SCHEMA = "object_key string, status string, size_bytes long, error_text string"
 READ_SCHEMA = "object_key string, size_bytes long, body binary, user_metadata map<string,string>, error_text string"
@@ -35,13 +54,31 @@ class BucketError(ValueError):
     """A bucket is missing, badly configured or unfit for the job."""
 
 
+class PartLimits(NamedTuple):
+    """What a store demands of an upload in parts. The last part may be smaller."""
+
+    min_part_bytes: int = 1
+    max_parts: int = MAX_PARTS
+
+
+class ListingPass(NamedTuple):
+    """What one step of a listing has found.
+
+    `begun` has the first characters whose keys have been taken up so far, and `open_prefixes` a
+    `key_prefix` for each piece of work among them that is left for a later pass.
+    """
+
+    entries: DataFrame
+    begun: str
+    open_prefixes: DataFrame
+
+
 class Bucket(ABC):
     """A collection of objects under unique keys."""
 
     spark: SparkSession
 
-    # Whether listing some initials costs less than listing them all.
-    lists_by_prefix = True
+    part_limits = PartLimits()
 
     # Whether a listed size is always the body's length, so that two sizes can tell two bodies apart.
     lists_true_sizes = True
@@ -56,8 +93,14 @@ class Bucket(ABC):
         """Raise `BucketError` unless the bucket exists and allows what is asked."""
 
     @abstractmethod
-    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None, initials: str = "") -> DataFrame:
-        """The entries of the objects that a style covers, perhaps only of some first characters. No body is read."""
+    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None) -> DataFrame:
+        """The entries of the objects that a style covers. No body is read."""
+
+    def list_in_passes(self, style: str | None, tasks: int | None, waves: Sequence[str]) -> Iterator[ListingPass]:
+        """The same entries step by step. Each wave names first characters, and the next pass takes them up."""
+        entries, nothing_open = self.list(style, tasks), no_rows(self.spark, "key_prefix string")
+        for number, initials in enumerate(waves, start=1):
+            yield ListingPass(filter_initials(entries, initials), "".join(waves[:number]), nothing_open)
 
     @abstractmethod
     def locate(self, keys: DataFrame) -> DataFrame:
@@ -65,12 +108,23 @@ class Bucket(ABC):
 
     @abstractmethod
     def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
-        """Those of the distinct keys that the bucket holds. For a few keys this beats a listing."""
+        """The entries of those of the distinct keys that the bucket holds. For a few keys this beats a listing."""
+
+    @abstractmethod
+    def describe(self, entries: DataFrame, tasks: int) -> DataFrame:
+        """The entries with their bodies' true `size_bytes`, and `user_metadata` or `error_text`."""
 
     @abstractmethod
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
         """The objects of the entries. An absent or unreadable one has `error_text` and no body."""
 
+    @abstractmethod
+    def read_parts(self, parts: DataFrame, layout: PartLayout, tasks: int) -> DataFrame:
+        """Parts of described entries, spread over the tasks, each with its `body` or an `error_text`.
+
+        All bytes come from the entry's version, so parts of two versions are never mixed.
+        """
+
     @abstractmethod
     def put(self, objects: DataFrame) -> DataFrame:
         """Store objects, each with its body and metadata at once, replacing what is there."""
@@ -91,6 +145,24 @@ class Bucket(ABC):
         under one of them since then stays, and the outcome is a conflict.
         """
 
+    @abstractmethod
+    def begin_uploads(self, objects: DataFrame, tasks: int) -> DataFrame:
+        """Outcomes with an `upload_id` for each `object_key`, `size_bytes` and `user_metadata`. No key appears yet."""
+
+    @abstractmethod
+    def put_parts(self, parts: DataFrame, layout: PartLayout) -> DataFrame:
+        """Store parts of uploads, each on its own. Outcomes have the `part_md5` of what was stored, and a `receipt`."""
+
+    @abstractmethod
+    def complete_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
+        """Make objects of uploads whose outcomes are listed in order in `parts`. A taken key is a conflict."""
+
+    def layout_for(self, part_bytes: int) -> PartLayout:
+        """How to cut objects for an upload here. Raises `BucketError` if the parts are too small."""
+        if part_bytes < self.part_limits.min_part_bytes:
+            raise BucketError(f"{self.location} takes no parts under {self.part_limits.min_part_bytes} bytes")
+        return PartLayout(part_bytes, self.part_limits.max_parts)
+
     def digests(self, entries: DataFrame, tasks: int) -> DataFrame:
         """`object_key`, `body_digest`, `metadata_digest` and `error_text` of the entries' objects."""
         return self.read(entries, tasks).select(
@@ -113,3 +185,13 @@ def prepare_put(objects: DataFrame) -> DataFrame:
     """Objects with every column of a read. Metadata is optional, and a null body is that object's error."""
     complete = conform(objects, READ_SCHEMA)
     return complete.withColumn("error_text", F.coalesce("error_text", F.when(F.isnull("body"), NO_BODY)))
+
+
+def with_status(outcomes: DataFrame) -> DataFrame:
+    """Add `status`: failed where there is an `error_text`, and otherwise ok."""
+    return outcomes.withColumn("status", F.when(F.isnull("error_text"), OK).otherwise(FAILED))
+
+
+def may_pass() -> Column:
+    """Whether an outcome is a failure that is worth another attempt."""
+    return F.expr(f"status = '{FAILED}' AND NOT ifnull(error_text, '') RLIKE '^({'|'.join(LASTING_ERRORS)})'")

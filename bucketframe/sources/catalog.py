@@ -7,12 +7,10 @@ from urllib.parse import parse_qsl, quote, urlsplit
 
 from pyspark.sql import SparkSession
 
-from bucketframe.sources import paths
-from bucketframe.sources.azure import AzureClient
+from bucketframe.sources import azure, paths, s3
 from bucketframe.sources.bucket import Bucket, BucketError
 from bucketframe.sources.endpoints import Endpoint
 from bucketframe.sources.folder import FolderClient
-from bucketframe.sources.s3 import S3Client
 from bucketframe.sources.store_bucket import StoreBucket
 from bucketframe.sources.table_bucket import TableBucket
 
@@ -55,9 +53,10 @@ def open_bucket(spark: SparkSession, address: str) -> Bucket:
 def cloud_bucket(spark: SparkSession, endpoint: Endpoint, bucket_name: str) -> StoreBucket:
     """A bucket or container of a provider."""
     endpoint.validate()
-    client = AzureClient if endpoint.provider == "azure" else S3Client
+    is_azure = endpoint.provider == "azure"
+    client, limits = (azure.AzureClient, azure.PART_LIMITS) if is_azure else (s3.S3Client, s3.PART_LIMITS)
     connect = partial(client.connect, endpoint, bucket_name)
-    return StoreBucket(spark, endpoint.location_of(bucket_name), connect, redact=endpoint.redact)
+    return StoreBucket(spark, endpoint.location_of(bucket_name), connect, part_limits=limits, redact=endpoint.redact)
 
 
 def folder_bucket(spark: SparkSession, path: str, create: bool = False) -> StoreBucket:

@@ -10,15 +10,16 @@ from __future__ import annotations
 import hashlib
 import io
 import json
+import os
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
 
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType, LocalFileSystem
 
 from bucketframe.sources import paths
-from bucketframe.sources.store_bucket import CHUNK_BYTES, Entry, NoSuchKey, Shard, digest_stream
+from bucketframe.sources.store_client import CHUNK_BYTES, Entry, NoSuchKey, ObjectChanged, Shard, digest_stream
 
 SIDECAR_SUFFIX = ".sidecar"
 ENTRIES_PER_SHARD = 10_000
@@ -42,29 +43,58 @@ class FolderClient:
 
     def list(self, shard: Shard) -> Iterator[Entry | Shard]:
         """Walk down from the shard's folder, and hand on the folders not reached within the budget."""
-        folders, n_seen = [shard.prefix], 0
+        folders, n_seen = [shard], 0
         while folders and n_seen < self._entries_per_shard:
-            for info in self._files.get_file_info(FileSelector(f"{self._root}/{folders.pop()}")):
+            for item in self._children(folders.pop().prefix):
                 n_seen += 1
-                key = info.path[len(self._root) + 1 :]
-                if info.type == FileType.Directory:
-                    folders.append(key + "/")
-                elif info.type == FileType.File:
-                    yield Entry(key, info.size, f"{info.mtime_ns}-{info.size}")
-        yield from map(Shard, folders)
-
-    def has(self, key: str) -> bool:
-        return _can_be_path(key) and self._files.get_file_info(self._path_of(key)).type == FileType.File
-
-    def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
-        if not self.has(key):
+                if isinstance(item, Shard) and n_seen < self._entries_per_shard:
+                    folders.append(item)
+                else:
+                    yield item
+        yield from folders
+
+    def _children(self, prefix: str) -> Iterator[Entry | Shard]:
+        """A mounted folder's names are streamed without sizes, since each size costs a request of its own.
+
+        Other file systems give a folder's sizes together with its names.
+        """
+        if isinstance(self._files, LocalFileSystem):
+            with os.scandir(f"{self._root}/{prefix}") as children:
+                for child in children:
+                    if child.is_dir():
+                        yield Shard(f"{prefix}{child.name}/")
+                    elif child.is_file():
+                        yield Entry(prefix + child.name)
+            return
+        for info in self._files.get_file_info(FileSelector(f"{self._root}/{prefix}")):
+            if info.type == FileType.Directory:
+                yield Shard(f"{prefix}{info.base_name}/")
+            elif info.is_file:
+                yield _entry(prefix + info.base_name, info)
+
+    def stat(self, key: str) -> Entry:
+        if not _can_be_path(key) or not (info := self._files.get_file_info(self._path_of(key))).is_file:
             raise NoSuchKey(key)
+        return _entry(key, info)
+
+    def metadata(self, key: str) -> dict[str, str]:
         try:
             with self._files.open_input_file(self._metadata_path(key)) as source:
-                metadata = json.loads(source.read())
+                return json.loads(source.read())
         except FileNotFoundError:
-            metadata = {}
-        return self._files.open_input_file(self._path_of(key)), metadata
+            return {}
+
+    def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
+        self.stat(key)
+        return self._files.open_input_file(self._path_of(key)), self.metadata(key)
+
+    def read_range(self, key: str, version: str, first_byte: int, n_bytes: int) -> bytes:
+        self.stat(key)
+        with self._files.open_input_file(self._path_of(key)) as source:
+            body = source.read_at(n_bytes, first_byte)
+        if self.stat(key).version != version:
+            raise ObjectChanged(key)
+        return body
 
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
         if self.create(key, body, metadata):
@@ -76,22 +106,47 @@ class FolderClient:
                 raise FileExistsError("the folder holds a different file under this key")
 
     def create(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> bool:
+        return self._create(key, [body], metadata)
+
+    def begin_upload(self, key: str, metadata: dict[str, str]) -> str:
+        self._path_of(key)
+        return uuid.uuid4().hex
+
+    def put_part(self, key: str, upload_id: str, part_no: int, body: bytes) -> str:
+        receipt = f"{part_no}-{uuid.uuid4().hex}"
+        self._write([io.BytesIO(body)], self._part_path(upload_id, receipt))
+        return receipt
+
+    def complete_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        """Files cannot be joined in place, so the parts are copied once more."""
+
+        def parts() -> Iterator[BinaryIO]:
+            for receipt in receipts:
+                with self._files.open_input_file(self._part_path(upload_id, receipt)) as part:
+                    yield part
+
+        return self._create(key, parts(), metadata)
+
+    def delete(self, key: str, version: str | None) -> bool:
+        raise PermissionError("files are never removed from a folder")
+
+    def delete_many(self, keys: Sequence[str]) -> set[str]:
+        return set()
+
+    def _create(self, key: str, pieces: Iterable[BinaryIO], metadata: dict[str, str]) -> bool:
         path = self._path_of(key)
-        if self.has(key):
+        if self._files.get_file_info(path).is_file:
             return False
         staged, metadata_path = f"{self._staging}/{uuid.uuid4().hex}", self._metadata_path(key)
-        self._write(body, staged)
-        if metadata or self._files.get_file_info(metadata_path).type == FileType.File:
-            self._write(io.BytesIO(json.dumps(metadata).encode()), metadata_path)
+        self._write(pieces, staged)
+        if metadata or self._files.get_file_info(metadata_path).is_file:
+            self._write([io.BytesIO(json.dumps(metadata).encode())], metadata_path)
         self._files.create_dir(path.rpartition("/")[0])
         self._files.move(staged, path)
         return True
 
-    def delete(self, key: str, version: str | None) -> bool:
-        raise PermissionError("files are never removed from a folder")
-
-    def delete_many(self, keys: Sequence[str]) -> set[str]:
-        return set()
+    def _part_path(self, upload_id: str, receipt: str) -> str:
+        return f"{self._sidecar}/staging/{upload_id}/{receipt}"
 
     def _path_of(self, key: str) -> str:
         if not _can_be_path(key):
@@ -102,10 +157,15 @@ class FolderClient:
         name = hashlib.sha256(key.encode()).hexdigest()
         return f"{self._sidecar}/metadata/{name[:2]}/{name}.json"
 
-    def _write(self, content: BinaryIO, path: str) -> None:
+    def _write(self, pieces: Iterable[BinaryIO], path: str) -> None:
         self._files.create_dir(path.rpartition("/")[0])
         with self._files.open_output_stream(path, compression=None) as sink:
-            shutil.copyfileobj(content, sink, CHUNK_BYTES)
+            for piece in pieces:
+                shutil.copyfileobj(piece, sink, CHUNK_BYTES)
+
+
+def _entry(key: str, info: FileInfo) -> Entry:
+    return Entry(key, info.size, f"{info.mtime_ns}-{info.size}")
 
 
 def _can_be_path(key: str) -> bool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
-from bucketframe.sources.store_bucket import Entry, Shard
+from bucketframe.sources.store_client import Entry, Shard
 
 MAX_SPLITS = 64
 

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketframe.operators.listings import OBJECT
-from bucketframe.sources.commit_log import MergedTable, greatest_per_key
+from bucketframe.operators.listings import OBJECT, greatest_per_key
+from bucketframe.sources.batch_table import BatchTable
 
 _SCHEMA = (
     "bucket_name string, object_key string, modified_at timestamp, event_id long, size_bytes long, "
     "content_md5 string, deleted boolean"
 )
 
-# A listed entry has no event id, so an event of the same instant outranks it.
-_newest = greatest_per_key(OBJECT, ["modified_at", "event_id", "size_bytes", "content_md5"])
-
 
 class ManifestTable:
     """For every key, the newest of its listed entries and its put and delete events.
@@ -25,7 +22,7 @@ class ManifestTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _SCHEMA, _newest)
+        self._table = BatchTable(spark, path, _SCHEMA)
 
     def add_listings(self, listings: DataFrame) -> None:
         """Store listed entries."""
@@ -47,4 +44,9 @@ class ManifestTable:
 
     def objects(self) -> DataFrame:
         """The objects that exist now, each with the `event_id` that last put it, if any did."""
-        return self._table.current().where("NOT deleted").drop("deleted")
+        return _newest(self._table.rows().drop("batch")).where("NOT deleted").drop("deleted")
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """A listed entry has no event id, so an event of the same instant outranks it."""
+    return greatest_per_key(rows, OBJECT, ["modified_at", "event_id", "size_bytes", "content_md5"])

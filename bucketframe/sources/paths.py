@@ -12,9 +12,10 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow.fs
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder."""
@@ -48,38 +49,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(hadoop_path)
 
 
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders that Spark has written to the end."""
-    filesystem, pattern = _resolve(spark, join(folder, "*", "_SUCCESS"))
-    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
+def finished_writes(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The subfolders that match a pattern and were written to the end, as paths relative to the folder."""
+    filesystem, markers = _resolve(spark, join(folder, pattern, SUCCESS_MARKER))
+    found = (marker.getPath().toString().split("/") for marker in filesystem.globStatus(markers) or [])
+    return sorted("/".join(names[-2 - pattern.count("/") : -1]) for names in found)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's files, which must hold no comma. A folder that is not there has none."""
-    filesystem, hadoop_path = _resolve(spark, folder)
-    if not filesystem.exists(hadoop_path):
-        return []
-    # One string crosses from the JVM, rather than an object per file.
-    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(hadoop_path))
-    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)[1:-1]
-    parent = filesystem.makeQualified(hadoop_path).toString() + "/"
-    return listed.replace(parent, "").split(",") if listed else []
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Give a folder the marker with which Spark ends a write."""
+    filesystem, marker = _resolve(spark, join(folder, SUCCESS_MARKER))
+    filesystem.create(marker, False).close()
 
 
-def create_new(spark: SparkSession, path: str) -> bool:
-    """Create an empty file, unless there is one. Of several callers at once, only one is told that it did."""
-    filesystem, hadoop_path = _resolve(spark, path)
-    if filesystem.getUri().getScheme() == "file":
-        # Hadoop's local file system first looks and then creates, which two callers can both pass.
-        filesystem.mkdirs(hadoop_path.getParent())
-        return filesystem.pathToFile(hadoop_path).createNewFile()
-    try:
-        filesystem.create(hadoop_path, False).close()
-    except Py4JJavaError:
-        if not filesystem.exists(hadoop_path):
-            raise
-        return False
-    return True
+def rename(spark: SparkSession, folder: str, new_path: str) -> None:
+    """Give a folder that has just been written its final, unused path."""
+    (filesystem, old), (_, new) = _resolve(spark, folder), _resolve(spark, new_path)
+    if not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
+        raise OSError(f"{folder} could not be renamed to {new_path}")
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
@@ -108,15 +95,6 @@ def arrow_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=punctuation))
 
 
-def arrow_can_open(path: str) -> bool:
-    """Whether Arrow has a file system for a qualified path."""
-    try:
-        arrow_filesystem(path)
-    except (OSError, ValueError, NotImplementedError):
-        return False
-    return True
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

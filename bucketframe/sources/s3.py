@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, suppress
 from itertools import count
 from typing import Any, BinaryIO
 
-from bucketframe.sources.bucket import BucketError
+from bucketframe.sources.bucket import BucketError, PartLimits
 from bucketframe.sources.endpoints import Endpoint
 from bucketframe.sources.key_ranges import list_or_split
-from bucketframe.sources.store_bucket import Entry, NoSuchKey, Shard
+from bucketframe.sources.store_client import Entry, NoSuchKey, NoSuchUpload, ObjectChanged, Refusal, Shard, read_fully
 
 ENTRIES_PER_SHARD = 20_000
 MAX_CONNECTIONS = 64
 MAX_ATTEMPTS = 10
 
-# An upload has at most 10,000 parts, so their size doubles after every thousand.
+PART_LIMITS = PartLimits(min_part_bytes=5 * 2**20, max_parts=10_000)
+
+# To stay within those limits, the parts of a stream of unknown length double in size after every thousand.
 FIRST_PART_BYTES = 8 * 2**20
 PARTS_PER_DOUBLING = 1_000
 
 # A grid has no regions, but requests must be signed for one.
 GRID_REGION = "us-east-1"
 
-NOT_FOUND, PRECONDITION_FAILED = 404, 412
+NOT_FOUND, PRECONDITION_FAILED, RANGE_NOT_SATISFIABLE = 404, 412, 416
 
 
 class S3Client:
@@ -57,10 +60,18 @@ class S3Client:
         return cls(sdk, bucket_name)
 
     def exists(self) -> bool:
-        return self._answers(self._sdk.head_bucket)
+        try:
+            self._ask(self._sdk.head_bucket)
+        except NoSuchKey:
+            return False
+        return True
+
+    def stat(self, key: str) -> Entry:
+        head = self._ask(self._sdk.head_object, Key=key)
+        return Entry(key, head["ContentLength"], _version(head))
 
-    def has(self, key: str) -> bool:
-        return self._answers(self._sdk.head_object, Key=key)
+    def metadata(self, key: str) -> dict[str, str]:
+        return self._ask(self._sdk.head_object, Key=key)["Metadata"]
 
     def list(self, shard: Shard) -> Iterator[Entry | Shard]:
         return list_or_split(shard, self._entries_from(shard), self._entries_per_shard)
@@ -76,46 +87,70 @@ class S3Client:
             position = {"ContinuationToken": page["NextContinuationToken"]}
 
     def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
-        try:
-            response = self._sdk.get_object(Bucket=self._bucket, Key=key)
-        except self._sdk.exceptions.ClientError as error:
-            if _status(error) == NOT_FOUND:
-                raise NoSuchKey(key) from error
-            raise
+        response = self._ask(self._sdk.get_object, Key=key)
         return response["Body"], response["Metadata"]
 
+    def read_range(self, key: str, version: str, first_byte: int, n_bytes: int) -> bytes:
+        response = self._ask(self._sdk.get_object, Key=key, Range=f"bytes={first_byte}-{first_byte + n_bytes - 1}")
+        with closing(response["Body"]) as body:
+            if _version(response) != version:
+                raise ObjectChanged(key)
+            return read_fully(body, n_bytes)
+
     def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
         self._sdk.upload_fileobj(body, self._bucket, key, ExtraArgs={"Metadata": metadata})
 
     def create(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> bool:
-        place = {"Bucket": self._bucket, "Key": key}
+        part = read_fully(body, FIRST_PART_BYTES)
+        if len(part) == FIRST_PART_BYTES:
+            return self._create_in_parts(key, part, body, metadata)
         try:
-            part = _read_fully(body, FIRST_PART_BYTES)
-            if len(part) < FIRST_PART_BYTES:
-                self._sdk.put_object(**place, Body=part, Metadata=metadata, IfNoneMatch="*")
-            else:
-                self._create_in_parts(place, part, body, metadata)
+            self._sdk.put_object(Bucket=self._bucket, Key=key, Body=part, Metadata=metadata, IfNoneMatch="*")
         except self._sdk.exceptions.ClientError as error:
             if _status(error) != PRECONDITION_FAILED:
                 raise
             return False
         return True
 
-    def _create_in_parts(self, place: dict[str, str], part: bytes, rest: BinaryIO, metadata: dict[str, str]) -> None:
+    def _create_in_parts(self, key: str, part: bytes, rest: BinaryIO, metadata: dict[str, str]) -> bool:
         """The SDK's managed upload takes no condition."""
-        upload = place | {"UploadId": self._sdk.create_multipart_upload(**place, Metadata=metadata)["UploadId"]}
+        upload_id, receipts = self.begin_upload(key, metadata), []
         try:
-            parts = []
             for number in count(1):
-                etag = self._sdk.upload_part(**upload, PartNumber=number, Body=part)["ETag"]
-                parts.append({"PartNumber": number, "ETag": etag})
-                if not (part := _read_fully(rest, FIRST_PART_BYTES << number // PARTS_PER_DOUBLING)):
-                    break
-            self._sdk.complete_multipart_upload(**upload, MultipartUpload={"Parts": parts}, IfNoneMatch="*")
+                receipts.append(self.put_part(key, upload_id, number, part))
+                if not (part := read_fully(rest, FIRST_PART_BYTES << number // PARTS_PER_DOUBLING)):
+                    return self.complete_upload(key, upload_id, receipts, metadata)
         except Exception:
-            self._sdk.abort_multipart_upload(**upload)
+            self._abort_upload(key, upload_id)
             raise
 
+    def begin_upload(self, key: str, metadata: dict[str, str]) -> str:
+        return self._sdk.create_multipart_upload(Bucket=self._bucket, Key=key, Metadata=metadata)["UploadId"]
+
+    def put_part(self, key: str, upload_id: str, part_no: int, body: bytes) -> str:
+        part = {"Key": key, "UploadId": upload_id, "PartNumber": part_no, "Body": body}
+        return self._ask(self._sdk.upload_part, NoSuchUpload, **part)["ETag"]
+
+    def complete_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        parts = [{"PartNumber": number, "ETag": etag} for number, etag in enumerate(receipts, start=1)]
+        upload = {"Key": key, "UploadId": upload_id, "MultipartUpload": {"Parts": parts}, "IfNoneMatch": "*"}
+        try:
+            self._ask(self._sdk.complete_multipart_upload, NoSuchUpload, **upload)
+        except NoSuchUpload:
+            # An upload is also gone once it has been completed, and then its key is there.
+            self._ask(self._sdk.head_object, NoSuchUpload, Key=key)
+            return False
+        except self._sdk.exceptions.ClientError as error:
+            if _status(error) != PRECONDITION_FAILED:
+                raise
+            self._abort_upload(key, upload_id)
+            return False
+        return True
+
+    def _abort_upload(self, key: str, upload_id: str) -> None:
+        with suppress(NoSuchUpload):
+            self._ask(self._sdk.abort_multipart_upload, NoSuchUpload, Key=key, UploadId=upload_id)
+
     def delete(self, key: str, version: str | None) -> bool:
         request = {"Bucket": self._bucket, "Key": key}
         try:
@@ -136,14 +171,13 @@ class S3Client:
         response = self._sdk.delete_objects(Bucket=self._bucket, Delete={"Objects": [{"Key": key} for key in keys]})
         return {item["Key"] for item in response.get("Deleted", ())}.intersection(keys)
 
-    def _answers(self, head: Callable[..., Any], **request: str) -> bool:
+    def _ask(self, call: Callable[..., Any], not_found: type[Refusal] = NoSuchKey, **request: Any) -> Any:
         try:
-            head(Bucket=self._bucket, **request)
+            return call(Bucket=self._bucket, **request)
         except self._sdk.exceptions.ClientError as error:
-            if _status(error) == NOT_FOUND:
-                return False
+            if refusal := {NOT_FOUND: not_found, RANGE_NOT_SATISFIABLE: ObjectChanged}.get(_status(error)):
+                raise refusal(request.get("Key")) from error
             raise
-        return True
 
 
 def _version(item: dict[str, Any]) -> str:
@@ -151,14 +185,5 @@ def _version(item: dict[str, Any]) -> str:
     return f"{item['ETag']} {int(item['LastModified'].timestamp())}"
 
 
-def _read_fully(stream: BinaryIO, size: int) -> bytes:
-    """As many bytes as asked for, unless the stream ends. One read may give fewer."""
-    chunks = []
-    while size and (chunk := stream.read(size)):
-        chunks.append(chunk)
-        size -= len(chunk)
-    return b"".join(chunks)
-
-
 def _status(error: Any) -> int:
     return error.response["ResponseMetadata"]["HTTPStatusCode"]

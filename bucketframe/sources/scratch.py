@@ -20,6 +20,8 @@ from bucketframe.sources import paths
 
 log = logging.getLogger(__name__)
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach."""
@@ -41,7 +43,7 @@ def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
 
 def save(rows: DataFrame, path: str, *partition_by: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).options(**options or {})
+    writer = rows.write.option(MARK_SUCCESS, True).options(**options or {})
     writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -11,98 +11,56 @@ import hashlib
 import io
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from contextlib import closing, suppress
-from functools import cache, partial, reduce
-from itertools import batched, chain, islice
-from typing import Any, BinaryIO, NamedTuple, Protocol
+from functools import partial, reduce
+from itertools import chain, count, islice
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from bucketframe.functions.objects import metadata_digest
-from bucketframe.functions.styles import DEFAULT_STYLE
+from bucketframe.functions.styles import DEFAULT_STYLE, key_prefix
 from bucketframe.operators.keyspace import filter_initials, filter_scope, prefix_table
+from bucketframe.operators.parts import PartLayout
 from bucketframe.sources.bucket import (
     CHANGED_SINCE_LISTING,
     CONFLICT,
     FAILED,
     KEY_TAKEN,
-    NO_SUCH_KEY,
     OK,
     OUTCOME_SCHEMA,
     READ_SCHEMA,
     Bucket,
     BucketError,
+    ListingPass,
+    PartLimits,
     prepare_put,
 )
-from bucketframe.sources.scratch import materialize_counting
+from bucketframe.sources.requests import Request, Row, on_executors, recording_errors
+from bucketframe.sources.scratch import conform, materialize_counting, no_rows
+from bucketframe.sources.store_client import (
+    CHUNK_BYTES,
+    KEYS_PER_DELETE,
+    Entry,
+    NoSuchKey,
+    Shard,
+    StoreClient,
+    digest_stream,
+    read_fully,
+)
 
 log = logging.getLogger(__name__)
 
-CHUNK_BYTES = 2**20
-BYTES_PER_BATCH = 32 * 2**20
-ROWS_PER_BATCH = 10_000
-REQUESTS_PER_THREAD = 2
 ENTRIES_AHEAD = 25_000
-KEYS_PER_DELETE = 256
+
+# A task uses only as many threads as it takes to keep this many bytes of parts under way.
+PART_BYTES_IN_FLIGHT = 64 * 2**20
 
 _LISTED_SCHEMA = "object_key string, size_bytes long, version string, prefix string, after string, until string"
+_ENTRY_SCHEMA = "object_key string, size_bytes long, version string"
 _DIGEST_SCHEMA = "object_key string, body_digest binary, user_metadata map<string,string>, error_text string"
-
-Row = dict[str, Any]
-Request = Callable[[Any, Any], Iterable[Row]]
-
-
-class Entry(NamedTuple):
-    """A listed object. `version` changes whenever the object is replaced."""
-
-    object_key: str
-    size_bytes: int
-    version: str
-
-
-class Shard(NamedTuple):
-    """The keys that start with `prefix`, are greater than `after` and are at most `until`."""
-
-    prefix: str
-    after: str | None = None
-    until: str | None = None
-
-
-class NoSuchKey(Exception):
-    """The store holds no object under a key."""
-
-
-class StoreClient(Protocol):
-    """One connection to one bucket. Several threads use it at once."""
-
-    def exists(self) -> bool:
-        """Whether the bucket is there."""
-
-    def list(self, shard: Shard) -> Iterator[Entry | Shard]:
-        """A shard's entries. What is too much for one task comes back as smaller shards."""
-
-    def has(self, key: str) -> bool:
-        """Whether there is an object under a key."""
-
-    def open(self, key: str) -> tuple[BinaryIO, dict[str, str]]:
-        """An object's body as a stream, and its user metadata. Raises `NoSuchKey`."""
-
-    def put(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> None:
-        """Store an object so that its key appears only with the whole body and metadata."""
-
-    def create(self, key: str, body: BinaryIO, metadata: dict[str, str]) -> bool:
-        """Like `put`, unless there is an object under the key; say if it was stored."""
-
-    def delete(self, key: str, version: str | None) -> bool:
-        """Delete an object unless a version is given and it has another; say if the key is gone."""
-
-    def delete_many(self, keys: Sequence[str]) -> set[str]:
-        """Delete up to `KEYS_PER_DELETE` objects in one request, and return the keys that are gone."""
+_PART_SCHEMA = f"{OUTCOME_SCHEMA}, upload_id string, part_no int, first_byte long, part_md5 string, receipt string"
 
 
 class StoreBucket(Bucket):
@@ -117,13 +75,15 @@ class StoreBucket(Bucket):
         threads: int = 16,
         lists_by_prefix: bool = True,
         can_delete: bool = True,
+        part_limits: PartLimits = PartLimits(),
         redact: Callable[[str], str] = str,
     ):
         self.spark = spark
         self._location = location
         self._connect = connect
         self._threads = threads
-        self.lists_by_prefix = lists_by_prefix
+        self._lists_by_prefix = lists_by_prefix
+        self.part_limits = part_limits
         self._can_delete = can_delete
         self._redact = redact
 
@@ -137,44 +97,62 @@ class StoreBucket(Bucket):
         if not self._connect().exists():
             raise BucketError(f"there is no bucket at {self._location}")
 
-    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None, initials: str = "") -> DataFrame:
-        """List the style's prefixes in parallel, then the parts of those that proved too large.
+    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None) -> DataFrame:
+        return reduce(DataFrame.union, (found.entries for found in self.list_in_passes(style, tasks, [""])))
+
+    def list_in_passes(self, style: str | None, tasks: int | None, waves: Sequence[str]) -> Iterator[ListingPass]:
+        """List prefixes in parallel. The next pass takes what proved too large, and the names that came without a size.
 
         Every pass is stored, so the store is asked for each page once however the listing is used.
         """
-        tasks = tasks or self.spark.sparkContext.defaultParallelism
-        if style and self.lists_by_prefix:
-            prefixes = prefix_table(self.spark, style).select(F.col("key_prefix").alias("object_key"))
-            prefixes = filter_initials(prefixes, initials).toDF("prefix")
-        else:
-            prefixes = self.spark.range(1).select(F.lit("").alias("prefix"))
-        shards = prefixes.withColumns({bound: F.lit(None).cast("string") for bound in ("after", "until")})
 
-        def list_shard(client: StoreClient, shard: Row) -> Iterable[Row]:
-            found = (item._asdict() for item in client.list(Shard(**shard)))
+        def look(client: StoreClient, row: Row) -> Iterable[Row]:
+            if row["prefix"] is None:
+                return _entry_if_held(client, row)
+            found = (item._asdict() for item in client.list(Shard(*map(row.get, Shard._fields))))
             # A thread reads ahead. What is left of a shard that cannot be split is streamed.
             return chain(list(islice(found, ENTRIES_AHEAD)), found)
 
-        passes = []
-        while True:
-            found = self._request(shards.repartition(tasks, *Shard._fields), _LISTED_SCHEMA, list_shard)
-            counts = {"n_keys": F.count("object_key"), "n_shards": F.count("prefix")}
+        tasks = tasks or self.spark.sparkContext.defaultParallelism
+        waves = waves if style and self._lists_by_prefix else ["".join(waves)]
+        todo = no_rows(self.spark, _LISTED_SCHEMA)
+        for number in count(1):
+            if number <= len(waves):
+                todo = todo.union(self._first_shards(style, waves[number - 1]))
+            found = self._request(todo.repartition(tasks, *todo.columns), _LISTED_SCHEMA, look)
+            counts = {"n_keys": F.count("size_bytes"), "n_open": F.count_if(F.isnull("size_bytes"))}
             found, totals = materialize_counting(found, "listing", **counts)
-            log.info("%s: pass %d, %d keys, %d shards open", self._location, len(passes) + 1, *map(totals.get, counts))
-            passes.append(found.where("object_key IS NOT NULL").select(*Entry._fields))
-            if not totals["n_shards"]:
-                return filter_initials(filter_scope(reduce(DataFrame.union, passes), style), initials)
-            shards = found.where("prefix IS NOT NULL").select(*Shard._fields)
+            log.info("%s: pass %d, %d keys, %d shards and names open", self._location, number, *map(totals.get, counts))
+
+            entries = filter_scope(found.where("object_key IS NOT NULL"), style)
+            todo = found.where("prefix IS NOT NULL").union(entries.where("size_bytes IS NULL"))
+            open_prefixes = todo.select(key_prefix(F.coalesce("prefix", "object_key")).alias("key_prefix"))
+            entries = entries.where("size_bytes IS NOT NULL").select(*Entry._fields)
+            yield ListingPass(entries, "".join(waves[:number]), open_prefixes)
+            if number >= len(waves) and not totals["n_open"]:
+                return
+
+    def _first_shards(self, style: str | None, initials: str) -> DataFrame:
+        if style and self._lists_by_prefix:
+            prefixes = filter_initials(prefix_table(self.spark, style).selectExpr("key_prefix AS object_key"), initials)
+        else:
+            prefixes = self.spark.range(1).select(F.lit(""))
+        return conform(prefixes.toDF("prefix"), _LISTED_SCHEMA)
 
     def locate(self, keys: DataFrame) -> DataFrame:
         unknown = {"size_bytes": F.lit(None).cast("long"), "version": F.lit(None).cast("string")}
         return keys.select("object_key").withColumns(unknown)
 
     def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
-        def if_held(client: StoreClient, entry: Row) -> list[Row]:
-            return [entry] if client.has(entry["object_key"]) else []
+        return self._request(_spread(keys, tasks), _ENTRY_SCHEMA, _entry_if_held)
+
+    def describe(self, entries: DataFrame, tasks: int) -> DataFrame:
+        def describe_object(client: StoreClient, entry: Row) -> Row:
+            found, metadata = client.stat(entry["object_key"]), client.metadata(entry["object_key"])
+            return found._asdict() | {"user_metadata": metadata}
 
-        return self._request(_spread(keys, tasks), "object_key string", if_held)
+        schema = f"{_ENTRY_SCHEMA}, user_metadata map<string,string>, error_text string"
+        return self._per_object(_spread(entries, tasks), schema, describe_object)
 
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
         """Threads fetch only the first chunk of an object, so a task holds one large body at a time."""
@@ -190,13 +168,26 @@ class StoreBucket(Bucket):
                 body = begun["head"] + stream.read()
             return {"size_bytes": len(body), "body": body, "user_metadata": begun["user_metadata"]}
 
-        begin, finish = (_recording_errors(step, self._redact) for step in (fetch_head, fetch_rest))
+        begin, finish = (recording_errors(step, self._redact) for step in (fetch_head, fetch_rest))
 
         def read_object(client: StoreClient, entry: Row) -> Iterable[Row]:
             return chain.from_iterable(map(partial(finish, client), begin(client, entry)))
 
         return self._request(_spread(entries, tasks), READ_SCHEMA, read_object)
 
+    def read_parts(self, parts: DataFrame, layout: PartLayout, tasks: int) -> DataFrame:
+        def read_part(client: StoreClient, part: Row) -> Row:
+            asked = (part[name] for name in ("object_key", "version", "first_byte", "size_bytes"))
+            body = client.read_range(*asked) if part["size_bytes"] else b""
+            if len(body) != part["size_bytes"]:
+                raise EOFError(f"{len(body)} of {part['size_bytes']} bytes arrived")
+            return {"body": body}
+
+        request = recording_errors(read_part, self._redact, keep=parts.columns)
+        schema = f"{parts.schema.toDDL()}, body binary, error_text string"
+        spread = parts.repartition(tasks, "object_key", "part_no")
+        return on_executors(spread, schema, self._connect, request, self._threads_for(layout))
+
     def digests(self, entries: DataFrame, tasks: int) -> DataFrame:
         def digest_object(client: StoreClient, entry: Row) -> Row:
             stream, metadata = client.open(entry["object_key"])
@@ -210,15 +201,14 @@ class StoreBucket(Bucket):
         def put_object(client: StoreClient, row: Row) -> Row:
             if row["error_text"]:
                 return {"status": FAILED, "error_text": row["error_text"]}
-            metadata = {name: value or "" for name, value in row["user_metadata"] or ()}
-            return _store(client, row["object_key"], lambda: (io.BytesIO(row["body"]), metadata), only_new)
+            return _store(client, row["object_key"], lambda: (io.BytesIO(row["body"]), _metadata_of(row)), only_new)
 
         return self._per_object(prepare_put(objects), OUTCOME_SCHEMA, put_object)
 
     def copy_from(self, origin: Bucket, entries: DataFrame, tasks: int, only_new: bool = False) -> DataFrame:
         """Between two stores bodies are streamed, so objects of any size pass through little memory."""
         if not isinstance(origin, StoreBucket):
-            return self.put(origin.read(entries, tasks), only_new)
+            return self.put(origin.read(entries, tasks).coalesce(tasks), only_new)
 
         def copy_object(clients: tuple[StoreClient, StoreClient], entry: Row) -> Row:
             source, target = clients
@@ -226,21 +216,50 @@ class StoreBucket(Bucket):
 
         connect_origin, connect_dest = origin._connect, self._connect
         redact_origin, redact_dest = origin._redact, self._redact
-        return _on_executors(
+        return on_executors(
             _deal_by_size(entries, tasks),
             OUTCOME_SCHEMA,
             lambda: (connect_origin(), connect_dest()),
-            _recording_errors(copy_object, lambda text: redact_dest(redact_origin(text))),
+            recording_errors(copy_object, lambda text: redact_dest(redact_origin(text))),
             max(self._threads, origin._threads),
         )
 
+    def begin_uploads(self, objects: DataFrame, tasks: int) -> DataFrame:
+        def begin(client: StoreClient, row: Row) -> Row:
+            return {"status": OK, "upload_id": client.begin_upload(row["object_key"], _metadata_of(row))}
+
+        return self._per_object(_spread(objects, tasks, "user_metadata"), f"{OUTCOME_SCHEMA}, upload_id string", begin)
+
+    def put_parts(self, parts: DataFrame, layout: PartLayout) -> DataFrame:
+        def put_part(client: StoreClient, part: Row) -> Row:
+            if part["error_text"]:
+                return {"status": FAILED, "error_text": part["error_text"]}
+            body = part["body"]
+            receipt = client.put_part(part["object_key"], part["upload_id"], part["part_no"], body)
+            return {"status": OK, "size_bytes": len(body), "part_md5": _md5(body), "receipt": receipt}
+
+        naming = ["object_key", "upload_id", "part_no", "first_byte"]
+        request, rows = recording_errors(put_part, self._redact, naming), parts.select(*naming, "body", "error_text")
+        return on_executors(rows, _PART_SCHEMA, self._connect, request, self._threads_for(layout))
+
+    def complete_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
+        def complete(client: StoreClient, upload: Row) -> Row:
+            receipts = [part["receipt"] for part in upload["parts"]]
+            created = client.complete_upload(upload["object_key"], upload["upload_id"], receipts, _metadata_of(upload))
+            if created or _holds_upload(client, upload):
+                return {"status": OK, "size_bytes": upload["size_bytes"]}
+            return {"status": CONFLICT, "error_text": KEY_TAKEN}
+
+        spread = _spread(uploads, tasks, "upload_id", "size_bytes", "user_metadata", "parts")
+        return self._per_object(spread, OUTCOME_SCHEMA, complete)
+
     def delete(self, entries: DataFrame, tasks: int, if_unchanged: bool = False) -> DataFrame:
         def delete_object(client: StoreClient, entry: Row) -> Row:
             if client.delete(entry["object_key"], entry.get("version")):
                 return {"status": OK}
             return {"status": CONFLICT, "error_text": CHANGED_SINCE_LISTING}
 
-        delete_singly = _recording_errors(delete_object, self._redact)
+        delete_singly = recording_errors(delete_object, self._redact)
         if if_unchanged:
             return self._request(_spread(entries, tasks, "version"), OUTCOME_SCHEMA, delete_singly)
 
@@ -253,21 +272,16 @@ class StoreBucket(Bucket):
             return [{"object_key": key, "status": OK} for key in gone] + list(chain.from_iterable(others))
 
         keys = _spread(entries, tasks)
-        return _on_executors(keys, OUTCOME_SCHEMA, self._connect, delete_together, self._threads, KEYS_PER_DELETE)
+        return on_executors(keys, OUTCOME_SCHEMA, self._connect, delete_together, self._threads, KEYS_PER_DELETE)
 
     def _per_object(self, rows: DataFrame, schema: str, request: Callable[[StoreClient, Row], Row]) -> DataFrame:
-        return self._request(rows, schema, _recording_errors(request, self._redact))
+        return self._request(rows, schema, recording_errors(request, self._redact))
 
     def _request(self, rows: DataFrame, schema: str, request: Request) -> DataFrame:
-        return _on_executors(rows, schema, self._connect, request, self._threads)
-
+        return on_executors(rows, schema, self._connect, request, self._threads)
 
-def digest_stream(stream: BinaryIO) -> bytes:
-    """The SHA-256 of what is left in a stream, read a chunk at a time."""
-    digest = hashlib.sha256()
-    while chunk := stream.read(CHUNK_BYTES):
-        digest.update(chunk)
-    return digest.digest()
+    def _threads_for(self, layout: PartLayout) -> int:
+        return max(1, min(self._threads, PART_BYTES_IN_FLIGHT // layout.part_bytes))
 
 
 class _CountedStream:
@@ -299,11 +313,39 @@ def _store(client: StoreClient, key: str, open_source: Callable[[], tuple[Binary
 
 
 def _describe(stream: BinaryIO, metadata: dict[str, str]) -> tuple[int, bytes, dict[str, str]]:
-    """An object's size, digest and metadata. Some stores fold the case of metadata names."""
+    """An object's size, digest and metadata."""
     with closing(stream):
         body = _CountedStream(stream)
         digest = digest_stream(body)
-    return body.n_bytes, digest, {name.lower(): value for name, value in metadata.items()}
+    return body.n_bytes, digest, _folded(metadata)
+
+
+def _holds_upload(client: StoreClient, upload: Row) -> bool:
+    """Whether the object under an upload's key is made of its parts, as when an earlier attempt completed it."""
+    stream, metadata = client.open(upload["object_key"])
+    with closing(stream):
+        same_parts = all(_md5(read_fully(stream, part["size_bytes"])) == part["part_md5"] for part in upload["parts"])
+        return same_parts and not stream.read(1) and _folded(metadata) == _folded(_metadata_of(upload))
+
+
+def _entry_if_held(client: StoreClient, row: Row) -> list[Row]:
+    try:
+        return [client.stat(row["object_key"])._asdict()]
+    except NoSuchKey:
+        return []
+
+
+def _metadata_of(row: Row) -> dict[str, str]:
+    return {name: value or "" for name, value in row["user_metadata"] or ()}
+
+
+def _folded(metadata: dict[str, str]) -> dict[str, str]:
+    """Some stores fold the case of metadata names."""
+    return {name.lower(): value for name, value in metadata.items()}
+
+
+def _md5(data: bytes) -> str:
+    return hashlib.md5(data, usedforsecurity=False).hexdigest()
 
 
 def _deal_by_size(entries: DataFrame, tasks: int) -> DataFrame:
@@ -317,61 +359,3 @@ def _deal_by_size(entries: DataFrame, tasks: int) -> DataFrame:
 def _spread(entries: DataFrame, tasks: int, *columns: str) -> DataFrame:
     """Deal keys out by hash. Spark cannot do it unasked: it sees small rows, not slow requests."""
     return entries.select("object_key", *columns).repartition(tasks, "object_key")
-
-
-def _recording_errors(request: Callable[[Any, Row], Row], redact: Callable[[str], str]) -> Request:
-    """Turn a request's failure into a row, so that one bad object does not stop the others."""
-
-    def guarded(client: Any, row: Row) -> list[Row]:
-        try:
-            result = request(client, row)
-        except NoSuchKey:
-            result = {"status": FAILED, "error_text": NO_SUCH_KEY}
-        except Exception as error:
-            result = {"status": FAILED, "error_text": redact(f"{type(error).__name__}: {error}")}
-        return [{"object_key": row["object_key"], **result}]
-
-    return guarded
-
-
-def _on_executors(
-    rows: DataFrame, schema: str, connect: Callable[[], Any], request: Request, threads: int, group_size: int = 0
-) -> DataFrame:
-    """Make one request per row, or per group of rows, on the executors, with one client per task."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-        todo = chain.from_iterable(batch.to_pylist() for batch in batches)
-        client = cache(connect)
-        requests = (partial(request, client(), item) for item in (batched(todo, group_size) if group_size else todo))
-        return chain.from_iterable(_in_parallel(requests, threads))
-
-    return rows.mapInArrow(lambda batches: _in_batches(results(batches), arrow_schema), schema)
-
-
-def _in_parallel(requests: Iterable[Callable[[], Iterable[Row]]], threads: int) -> Iterator[Iterable[Row]]:
-    """Results as they finish, with a bounded number of requests waiting. A slow one holds up no other."""
-    if threads == 1:
-        yield from (request() for request in requests)
-        return
-    with ThreadPoolExecutor(threads) as pool:
-        running = set()
-        for request in requests:
-            running.add(pool.submit(request))
-            if len(running) >= threads * REQUESTS_PER_THREAD:
-                finished, running = wait(running, return_when=FIRST_COMPLETED)
-                yield from (future.result() for future in finished)
-        yield from (future.result() for future in as_completed(running))
-
-
-def _in_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Pack rows into batches that are bounded in both rows and body bytes."""
-    pending, pending_bytes = [], 0
-    for row in rows:
-        pending.append(row)
-        pending_bytes += len(row.get("body", b""))
-        if len(pending) >= ROWS_PER_BATCH or pending_bytes >= BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, pending_bytes = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)

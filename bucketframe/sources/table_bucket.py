@@ -1,69 +1,49 @@
 """A bucket kept as Parquet, one row per object. It suits the many small objects of a staging area.
 
 The bucket starts as a copy-on-write clone of a table of objects, or empty. Puts and deletes are
-commits to its own folder, so each batch of changes appears whole or not at all. An entry's version
-is the place of its row, which lets jobs shuffle places while bodies go straight from file to file.
+batches of rows in its own folder, and a key's newest row counts. An entry's version is the place
+of its row, which lets jobs shuffle places while bodies go straight from file to file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+import uuid
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketframe.functions.objects import body_length
+from bucketframe.functions.objects import body_digest, body_length, metadata_digest
 from bucketframe.functions.styles import DEFAULT_STYLE
-from bucketframe.operators.keyspace import filter_initials, filter_scope
+from bucketframe.operators.keyspace import filter_scope
+from bucketframe.operators.parts import PartLayout, joined_body
 from bucketframe.sources import paths
+from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import (
     CHANGED_SINCE_LISTING,
     CONFLICT,
-    FAILED,
     KEY_TAKEN,
     NO_SUCH_KEY,
     OK,
-    READ_SCHEMA,
+    TOO_LARGE,
     Bucket,
     BucketError,
     prepare_put,
+    with_status,
 )
-from bucketframe.sources.commit_log import BEGINNING, CommitLog
-from bucketframe.sources.scratch import materialize, no_rows
+from bucketframe.sources.places import BODY_OPTIONS, PLACE_TYPE, row_place, rows_at
+from bucketframe.sources.scratch import materialize_counting, no_rows
 from bucketframe.sources.tables import OBJECTS_SCHEMA
 
 DESCRIPTOR = "bucket.json"
-BASE_COMMIT = 0
-ROWS_PER_READ = 512
-BYTES_PER_READ = 32 * 2**20
-VERSION_TYPE = "struct<commit: long, file: string, split: long, row: long>"
+
+# A body is one value in a row.
+MAX_BODY_BYTES = 2**31 - 2**20
 
 # A row with `error_text` records a refused put. It is kept for the ledger and is not an object.
-_CHANGES_SCHEMA = f"{OBJECTS_SCHEMA}, deleted boolean, error_text string"
-
-# Parquet ends a row group by its encoded size, while readers hold it decoded. Compressible bodies
-# would let gigabytes into one group, so bodies are stored as they are, and sizes are checked often.
-_WRITE_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary#body": "false",
-    "parquet.column.statistics.enabled#body": "false",
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "100",
-}
-
-_OBJECT_COLUMNS = pa.schema(
-    {
-        "object_key": pa.string(),
-        "size_bytes": pa.int64(),
-        "body": pa.binary(),
-        "user_metadata": pa.map_(pa.string(), pa.string()),
-    }
-)
+# A delete that `hides` a version ranks just above that row, and so below any later put.
+_CHANGES_SCHEMA = f"{OBJECTS_SCHEMA}, deleted boolean, hides {PLACE_TYPE}, error_text string"
+_PARTS_SCHEMA = "object_key string, upload_id string, part_no int, first_byte long, body binary, error_text string"
 
 
 class TableBucket(Bucket):
@@ -77,8 +57,12 @@ class TableBucket(Bucket):
         settings = paths.read_json(spark, descriptor) if self._writable else {"base": self._path}
         self._base = settings.get("base")
         self.lists_true_sizes = not self._base
-        self._max_object_bytes = settings.get("max_object_bytes")
-        self._changes = CommitLog(spark, paths.join(self._path, "changes"), _CHANGES_SCHEMA, _WRITE_OPTIONS)
+        limit = settings.get("max_object_bytes")
+        self._max_object_bytes = MAX_BODY_BYTES if limit is None else limit
+        self._changes, self._snapshots, self._parts = (
+            BatchTable(spark, paths.join(self._path, name), schema, options=BODY_OPTIONS)
+            for name, schema in (("changes", _CHANGES_SCHEMA), ("snapshots", OBJECTS_SCHEMA), ("parts", _PARTS_SCHEMA))
+        )
 
     @classmethod
     def create(
@@ -107,60 +91,37 @@ class TableBucket(Bucket):
         if (write or delete) and not self._writable:
             raise BucketError(f"{self._path} is a plain table; create a bucket with it as the base to change it")
 
-    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None, initials: str = "") -> DataFrame:
-        return filter_initials(filter_scope(self.scan("size_bytes", "version"), style), initials)
+    def list(self, style: str | None = DEFAULT_STYLE, tasks: int | None = None) -> DataFrame:
+        return filter_scope(self.scan("size_bytes", "version"), style)
 
     def scan(self, *columns: Column | str) -> DataFrame:
         return _live(*self._layers(), *columns)
 
-    def _layers(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the base, and the puts and deletes since, if there are any."""
-        commits = self._changes.commits()
-        if self._base and not (commits and commits[0].first == BEGINNING):
-            base = self.spark.read.schema(OBJECTS_SCHEMA).parquet(self._base)
-            base = base.withColumns({"deleted": F.lit(False), "version": row_version()})
-        else:
-            base = no_rows(self.spark, f"{OBJECTS_SCHEMA}, deleted boolean, version {VERSION_TYPE}")
-        if not commits:
-            return base, None
-        changes = self._changes.read(commits).where("error_text IS NULL")
-        return base, changes.withColumn("version", row_version("commit")).select(*base.columns)
-
     def locate(self, keys: DataFrame) -> DataFrame:
-        return keys.select("object_key").join(self.list(style=None), "object_key", "left")
+        return keys.select("object_key").join(self.holding(keys), "object_key", "left")
 
-    def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
+    def holding(self, keys: DataFrame, tasks: int | None = None) -> DataFrame:
         asked = (None if rows is None else rows.join(keys, "object_key", "left_semi") for rows in self._layers())
-        return _live(*asked)
+        return _live(*asked, "size_bytes", "version")
+
+    def describe(self, entries: DataFrame, tasks: int) -> DataFrame:
+        found = self._objects_at(entries).withColumn("size_bytes", body_length())
+        return found.select("object_key", "size_bytes", "version", "user_metadata", "error_text")
 
     def read(self, entries: DataFrame, tasks: int) -> DataFrame:
-        if not all(paths.arrow_can_open(path) for path in (self._path, self._base) if path):
-            return self._read_by_join(entries)
-        # Each task gets a stretch of neighbouring rows, so few row groups are opened by more than one.
-        order = ["file", "split", "chunk"]
-        chunks = (
-            entries.where("version IS NOT NULL")
-            .groupBy("version.file", "version.split", F.expr(f"version.row DIV {ROWS_PER_READ}").alias("chunk"))
-            .agg(F.sort_array(F.collect_list("version.row")).alias("rows"))
-        )
-        stretches = chunks.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        objects = stretches.mapInArrow(_read_chunks, READ_SCHEMA)
-        absent = entries.where("version IS NULL").select("object_key", F.lit(NO_SUCH_KEY).alias("error_text"))
-        return objects.unionByName(absent, allowMissingColumns=True)
+        """The splits of the files that hold the objects are the tasks, however many are asked for."""
+        return self._objects_at(entries).drop("version")
 
-    def _read_by_join(self, entries: DataFrame) -> DataFrame:
-        """For file systems that only Hadoop can reach. The result is the same, but bodies are shuffled."""
-        base, changes = self._layers()
-        place = ["object_key", "version.file", "version.row"]
-        rows = (base if changes is None else base.unionByName(changes)).select(*place, *_OBJECT_COLUMNS.names[1:])
-        objects = entries.select(*place).join(rows, ["object_key", "file", "row"], "left").drop("file", "row")
-        return objects.withColumn("error_text", F.when(F.isnull("body"), NO_SUCH_KEY))
+    def read_parts(self, parts: DataFrame, layout: PartLayout, tasks: int) -> DataFrame:
+        """A row can only be read whole. It is cut where it is read, and its parts are then dealt out."""
+        objects = rows_at(self._all_rows(), parts).found
+        cut = layout.cut_bodies(objects.select("object_key", "body")).select("object_key", "part_no", "body")
+        wanted, cut = (side.repartition(tasks, "object_key", "part_no") for side in (parts, cut))
+        found = wanted.join(cut.hint("merge"), ["object_key", "part_no"], "left")
+        return found.withColumn("error_text", F.when(F.isnull("body"), NO_SUCH_KEY))
 
     def put(self, objects: DataFrame) -> DataFrame:
-        error = F.col("error_text")
-        if self._max_object_bytes is not None:
-            refusal = f"the bucket takes no object over {self._max_object_bytes} bytes"
-            error = F.coalesce(error, F.when(body_length() > self._max_object_bytes, refusal))
+        error = F.coalesce("error_text", self._refusal(body_length()))
         changes = prepare_put(objects).select(
             "object_key",
             body_length().alias("size_bytes"),
@@ -170,38 +131,45 @@ class TableBucket(Bucket):
             F.lit(False).alias("deleted"),
             error.alias("error_text"),
         )
-        stored = self._changes.write(changes)
-        status = F.when(F.isnull("error_text"), OK).otherwise(FAILED)
-        return stored.select("object_key", status.alias("status"), "size_bytes", "error_text")
+        return with_status(self._changes.append(changes).select("object_key", "size_bytes", "error_text"))
 
     def copy_from(self, origin: Bucket, entries: DataFrame, tasks: int, only_new: bool = False) -> DataFrame:
         """`only_new` looks for the keys just before the copy. A put that overlaps it wins if it finishes later."""
-        _, changes = self._layers()
-        if not only_new or changes is None:
-            return self.put(origin.read(entries, tasks))
-        taken = materialize(_newest(changes.join(entries, "object_key", "left_semi")), "taken-keys")
-        conflicts = taken.withColumns({"status": F.lit(CONFLICT), "error_text": F.lit(KEY_TAKEN)})
-        copies = self.put(origin.read(entries.join(taken, "object_key", "left_anti"), tasks))
-        return copies.unionByName(conflicts, allowMissingColumns=True)
+        if only_new:
+            return self._create(entries, lambda chosen: origin.read(chosen, tasks))
+        return self.put(origin.read(entries, tasks))
+
+    def begin_uploads(self, objects: DataFrame, tasks: int) -> DataFrame:
+        begun = {"upload_id": F.lit(uuid.uuid4().hex), "error_text": self._refusal(F.col("size_bytes"))}
+        return with_status(objects.withColumns(begun).select("object_key", *begun))
+
+    def put_parts(self, parts: DataFrame, layout: PartLayout) -> DataFrame:
+        stored = self._parts.append(parts)
+        facts = {"size_bytes": body_length(), "part_md5": F.md5("body"), "receipt": F.col("batch").cast("string")}
+        return with_status(stored.withColumns(facts).drop("body", "batch"))
+
+    def complete_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
+        def assemble(chosen: DataFrame) -> DataFrame:
+            (first_batch,) = chosen.agg(F.min(F.array_min(F.col("parts.receipt").cast("array<long>")))).first()
+            upload = ["object_key", "upload_id"]
+            parts = self._parts.rows(since=first_batch).where("error_text IS NULL").join(chosen, upload, "left_semi")
+            bodies = parts.groupBy(*upload).agg(joined_body().alias("body"))
+            objects = chosen.drop("parts").join(bodies.hint("merge"), upload, "left")
+            return objects.withColumn("body", F.when(body_length() == F.col("size_bytes"), F.col("body")))
+
+        return self._create(uploads, assemble)
 
     def delete(self, entries: DataFrame, tasks: int, if_unchanged: bool = False) -> DataFrame:
-        # A delete hides the rows of its own and earlier commits. Commits are numbered as they finish, so
-        # giving it the commit of the listed row leaves in view every put that the listing did not see.
-        reach = F.col("version.commit") if if_unchanged else F.lit(None).cast("long")
         marks = entries.select(
             "object_key",
             F.current_timestamp().alias("modified_at"),
             F.lit(True).alias("deleted"),
-            reach.alias("commit"),
+            (F.col("version") if if_unchanged else F.lit(None).cast(PLACE_TYPE)).alias("hides"),
         )
-        stored = self._changes.write(marks)
-
-        survived = F.lit(False)
+        stored, survived = self._changes.append(marks), F.lit(False)
         if if_unchanged:
-            puts = self._changes.read(self._changes.commits()).where("NOT deleted AND error_text IS NULL")
-            last_puts = puts.groupBy("object_key").agg(F.max("commit").alias("last_put"))
-            stored = stored.join(last_puts, "object_key", "left")
-            survived = F.col("last_put") > F.col("commit")
+            stored = stored.join(_newest(self._layers()[1], F.lit(True).alias("survived")), "object_key", "left")
+            survived = F.col("survived")
         return stored.select(
             "object_key",
             F.when(survived, CONFLICT).otherwise(OK).alias("status"),
@@ -212,12 +180,63 @@ class TableBucket(Bucket):
     def compact(self) -> None:
         """Rewrite the live objects as one snapshot. Nothing else may write to the bucket meanwhile.
 
-        The base and the earlier commits are no longer read afterwards, and may be expired.
+        The base and the earlier batches are no longer read afterwards, and may be expired.
         """
         self.check(write=True)
-        objects = self.read(self.list(style=None), self.spark.sparkContext.defaultParallelism)
-        live = objects.withColumns({"modified_at": F.current_timestamp(), "deleted": F.lit(False)})
-        self._changes.write(live, first=BEGINNING)
+        objects = self._objects_at(self.list(style=None)).withColumn("modified_at", F.current_timestamp())
+        self._snapshots.append(objects, self._changes.last_batch() or 0)
+
+    def _layers(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the base or the last snapshot, and the puts and deletes since, if there are any."""
+        compacted = self._snapshots.last_batch()
+        if compacted is not None:
+            base = self._snapshots.rows(since=compacted).withColumn("version", row_place("batch")).drop("batch")
+        elif self._base:
+            base = self.spark.read.schema(OBJECTS_SCHEMA).parquet(self._base).withColumn("version", row_place())
+        else:
+            base = no_rows(self.spark, f"{OBJECTS_SCHEMA}, version {PLACE_TYPE}")
+        columns = "object_key", "size_bytes", "body", "user_metadata", "modified_at"
+        base = base.select(*columns, F.lit(False).alias("deleted"), "version")
+        if self._changes.last_batch() in (None, compacted):
+            return base, None
+        changes = self._changes.rows(since=(compacted or 0) + 1).where("error_text IS NULL")
+        return base, changes.select(*columns, "deleted", row_place("batch").alias("version"), "hides")
+
+    def _all_rows(self) -> DataFrame:
+        base, changes = self._layers()
+        return base if changes is None else base.unionByName(changes.drop("hides"))
+
+    def _objects_at(self, entries: DataFrame) -> DataFrame:
+        found, absent = rows_at(self._all_rows(), entries)
+        found = found.select("object_key", "size_bytes", "body", "user_metadata", "version")
+        absent = absent.select("object_key", F.lit(NO_SUCH_KEY).alias("error_text"))
+        return found.unionByName(absent, allowMissingColumns=True)
+
+    def _refusal(self, size: Column) -> Column:
+        return F.when(size > self._max_object_bytes, f"{TOO_LARGE} {self._max_object_bytes} bytes")
+
+    def _create(self, entries: DataFrame, objects_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Put the entries' objects where their key is free. An equal object there is an earlier attempt's."""
+        _, changes = self._layers()
+        if changes is None:
+            return self.put(objects_of(entries))
+        taken = _newest(changes.join(entries.select("object_key"), "object_key", "left_semi"), "version")
+        taken, totals = materialize_counting(taken, "taken-keys", n=F.count("*"))
+        if not totals["n"]:
+            return self.put(objects_of(entries))
+
+        free, contested = (entries.join(taken, "object_key", how) for how in ("left_anti", "left_semi"))
+        digests = F.struct(body_digest().alias("body"), metadata_digest().alias("metadata"))
+        ours = objects_of(contested).select("object_key", body_length().alias("size_bytes"), digests.alias("ours"))
+        theirs = self._objects_at(taken).select("object_key", digests.alias("theirs"))
+        same = F.col("ours") == F.col("theirs")
+        compared = ours.join(theirs, "object_key").select(
+            "object_key",
+            F.when(same, OK).otherwise(CONFLICT).alias("status"),
+            F.when(same, F.col("size_bytes")).alias("size_bytes"),
+            F.when(~same, KEY_TAKEN).alias("error_text"),
+        )
+        return self.put(objects_of(free)).unionByName(compared)
 
 
 def _live(base: DataFrame, changes: DataFrame | None, *columns: Column | str) -> DataFrame:
@@ -229,47 +248,10 @@ def _live(base: DataFrame, changes: DataFrame | None, *columns: Column | str) ->
 
 
 def _newest(changes: DataFrame, *columns: Column | str) -> DataFrame:
+    # Files rank by name, which stays the same if the bucket is moved.
+    place = F.coalesce("hides", "version")
+    age = F.struct(place["batch"], F.substring_index(place["file"], "/", -1), place["row"], "deleted").alias("age")
     # Bodies are reduced to the wanted columns before the newest row of each key is picked.
-    age = F.struct("version.commit", "deleted", "version.file", "version.row").alias("age")
     rows = changes.select("object_key", age, F.struct("deleted", *columns).alias("row"))
     newest = rows.groupBy("object_key").agg(F.max_by("row", "age").alias("row"))
     return newest.select("object_key", "row.*").where("NOT deleted").drop("deleted")
-
-
-def row_version(commit: str = str(BASE_COMMIT)) -> Column:
-    """The version of the row being scanned: its commit, its file, the split of that file, its place."""
-    place = "_metadata.file_path AS file, _metadata.file_block_start AS split, _metadata.row_index AS row"
-    return F.expr(f"struct(bigint({commit}) AS commit, {place})")
-
-
-def _read_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks:
-        for file, of_file in groupby(zip(batch["file"].to_pylist(), batch["rows"]), key=itemgetter(0)):
-            wanted = np.concatenate([rows.values.to_numpy() for _, rows in of_file])
-            filesystem, path = paths.arrow_filesystem(file)
-            with filesystem.open_input_file(path) as source:
-                for objects in _take_rows(pq.ParquetFile(source, buffer_size=2**20), wanted):
-                    yield objects.append_column("error_text", pa.nulls(objects.num_rows, pa.string()))
-
-
-def _take_rows(parquet: pq.ParquetFile, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows with the given ascending numbers. A row group is read only as far as its last wanted row."""
-    group_end = 0
-    for group in range(parquet.num_row_groups):
-        start, group_end = group_end, group_end + parquet.metadata.row_group(group).num_rows
-        batches = _batches_of(parquet, group)
-        while np.searchsorted(wanted, start) < np.searchsorted(wanted, group_end):
-            batch = next(batches)
-            first, last = np.searchsorted(wanted, [start, start + batch.num_rows])
-            if first < last:
-                yield batch.take(wanted[first:last] - start).select(_OBJECT_COLUMNS.names).cast(_OBJECT_COLUMNS)
-            start += batch.num_rows
-
-
-def _batches_of(parquet: pq.ParquetFile, group: int) -> Iterator[pa.RecordBatch]:
-    """A row group in batches of at most `BYTES_PER_READ` by the stored sizes, or of single rows."""
-    sizes = parquet.read_row_group(group, ["size_bytes"], use_threads=False)[0].fill_null(0).to_numpy()
-    n_rows = ROWS_PER_READ
-    while n_rows > 1 and np.add.reduceat(sizes, np.arange(0, len(sizes), n_rows)).max() > BYTES_PER_READ:
-        n_rows //= 2
-    yield from parquet.iter_batches(n_rows, [group], _OBJECT_COLUMNS.names, use_threads=False)

@@ -34,6 +34,10 @@ SCHEMAS = {
         "entry_id long, run_id long, object_key string, action_type string, status string, attempt int, "
         "size_bytes long, error_text string, started_at timestamp, duration_ms long"
     ),
+    "origin_writes": (
+        "write_id long, object_key string, size_bytes long, body binary, user_metadata map<string,string>, "
+        "written_at timestamp"
+    ),
     "bucket_configs": (
         "bucket_name string, cloud string, cloud_region string, endpoint_url string, account_name string"
     ),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bucketframe.functions.numbers import MINUTE, sum_or_zero, utc_hour
+from bucketframe.operators.listings import greatest_per_key
 from bucketframe.operators.skew import thin_repeats
 from bucketframe.sources import paths
-from bucketframe.sources.commit_log import MergedTable, greatest_per_key
+from bucketframe.sources.batch_table import BatchTable
 from bucketframe.streaming.runner import start_stream
 
 LATE_AFTER = 10 * MINUTE
@@ -32,7 +33,7 @@ class BucketActivity:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._hours = MergedTable(spark, paths.join(folder, "hours"), _SCHEMA, greatest_per_key(_HOUR, ["commit"]))
+        self._hours = BatchTable(spark, paths.join(folder, "hours"), _SCHEMA)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of change notices."""
@@ -61,7 +62,7 @@ class BucketActivity:
 
     def hourly_totals(self) -> DataFrame:
         """The totals so far."""
-        return self._hours.current()
+        return greatest_per_key(self._hours.rows(), _HOUR, ["batch"]).drop("batch")
 
     def _store(self, changed_hours: DataFrame, batch_id: int) -> None:
         # A replayed batch must be computed even if it is already stored, or Spark's state would

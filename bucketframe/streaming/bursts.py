@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bucketframe.functions.numbers import SECOND, floor_div
+from bucketframe.functions.numbers import DAY, HOUR, SECOND, floor_div
 from bucketframe.operators.history import with_target
+from bucketframe.operators.listings import greatest_per_key
 from bucketframe.operators.skew import lookup
 from bucketframe.sources import paths
-from bucketframe.sources.commit_log import MergedTable, greatest_per_key
-from bucketframe.sources.scratch import materialize_counting
+from bucketframe.sources.batch_table import BatchTable, periods_of
+from bucketframe.sources.scratch import materialize
 from bucketframe.streaming.runner import start_stream
 
 MAX_GAP = 60 * SECOND
@@ -21,22 +22,23 @@ _FAILURE = ["target_bucket", "entry_id", "object_key", "at"]
 _FAILURES_SCHEMA = "target_bucket string, entry_id long, object_key string, at long"
 _BURSTS_SCHEMA = "target_bucket string, first_at long, last_at long, n_failures long, n_objects long"
 _BURST = ["target_bucket", "first_at"]
+_HOUR = ["target_bucket", "hour"]
 
 
 class FailureBursts:
     """A burst is a target's consecutive failures that are at most `max_gap` microseconds apart.
 
     A late failure can extend a burst backwards or join two, so failures are stored, and each batch
-    finds the bursts anew in just the stretch of time that it touches for each target.
+    finds anew just the bursts that reach into the hours of its own failures. Both tables are partitioned
+    by day, and a burst is stored under every day on which a failure could extend it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = MAX_GAP):
         self._folder = folder
         self._max_gap = max_gap
         failures, bursts = (paths.join(folder, name) for name in ("failures", "bursts"))
-        self._failures = MergedTable(spark, failures, _FAILURES_SCHEMA, span=("at", "at"))
-        latest = greatest_per_key(_BURST, ["commit", "n_failures"])
-        self._bursts = MergedTable(spark, bursts, _BURSTS_SCHEMA, latest, span=("first_at", "last_at"))
+        self._failures = BatchTable(spark, failures, _FAILURES_SCHEMA, floor_div(F.col("at"), DAY))
+        self._bursts = BatchTable(spark, bursts, _BURSTS_SCHEMA, _every(DAY, margin=max_gap))
 
     def start(self, log: DataFrame, runs: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of transfer log entries; `runs` is a static table."""
@@ -45,31 +47,24 @@ class FailureBursts:
 
     def bursts(self, min_failures: int = MIN_FAILURES) -> DataFrame:
         """The bursts so far with at least `min_failures`, including those that may still go on."""
-        bursts = self._bursts.current().where(F.col("n_failures") >= max(min_failures, 1))
+        bursts = _latest(self._bursts.rows()).where(F.col("n_failures") >= max(min_failures, 1))
         ends = (F.timestamp_micros(end).alias(end) for end in ("first_at", "last_at"))
         return bursts.select("target_bucket", *ends, "n_failures", "n_objects")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._failures.append(batch.distinct(), batch_id)
-        reach = arrived.groupBy("target_bucket").agg(F.min("at").alias("first_new"), F.max("at").alias("last_new"))
-        reach, new = materialize_counting(reach, "new-failures", first=F.min("first_new"), last=F.max("last_new"))
+        new = arrived.groupBy("target_bucket", floor_div(F.col("at"), HOUR).alias("hour"))
+        new = new.agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
         # A burst's later rows span at least what its earlier ones do, so none that replaces one is passed over.
-        touched = (
-            self._bursts.current(before=batch_id, within=(new["first"] - self._max_gap, new["last"] + self._max_gap))
-            .where("n_failures > 0")
-            .join(reach, "target_bucket")
-            .where(F.col("last_at") >= F.col("first_new") - self._max_gap)
-            .where(F.col("first_at") <= F.col("last_new") + self._max_gap)
-            .select("target_bucket", "first_at", "last_at")
-        )
-        stretches = (
-            reach.union(touched)
-            .groupBy("target_bucket")
-            .agg(F.min("first_new").alias("since"), F.max("last_new").alias("until"))
-        )
-        stretches, whole = materialize_counting(stretches, "stretches", since=F.min("since"), until=F.max("until"))
-        stored = self._failures.rows(within=(whole["since"], whole["until"]))
-        failures = lookup(stored, stretches, ["target_bucket"], "inner")
+        near = _latest(self._bursts.rows(before=batch_id, periods=periods_of(arrived, F.col("period"))))
+        near = near.where("n_failures > 0").withColumn("hour", _every(HOUR, margin=self._max_gap))
+        touched = near.join(new, _HOUR, "left_semi").select(*_BURST, "last_at").distinct()
+
+        stretches = new.unionByName(touched.withColumn("hour", _every(HOUR))).groupBy(*_HOUR)
+        stretches = stretches.agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+        stretches = materialize(stretches, "stretches")
+        stored = self._failures.rows(periods=periods_of(stretches, floor_div(F.col("hour"), DAY // HOUR)))
+        failures = lookup(stored.withColumn("hour", floor_div(F.col("at"), HOUR)), stretches, _HOUR, "inner")
         found = find_bursts(failures.where("at BETWEEN since AND until").select(*_FAILURE).distinct(), self._max_gap)
         # A touched burst is withdrawn by a row without failures, unless one with its start replaces it.
         withdrawn = touched.withColumns({"n_failures": F.lit(0), "n_objects": F.lit(0)})
@@ -102,3 +97,13 @@ def find_bursts(failures: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
             F.count_distinct("object_key").alias("n_objects"),
         )
     )
+
+
+def _latest(bursts: DataFrame) -> DataFrame:
+    return greatest_per_key(bursts.drop("period"), _BURST, ["batch", "n_failures"])
+
+
+def _every(unit: int, margin: int = 0) -> Column:
+    """Repeats a burst for each hour or day that it spans, with a margin on both sides."""
+    first, last = F.col("first_at") - margin, F.col("last_at") + margin
+    return F.explode(F.sequence(floor_div(first, unit), floor_div(last, unit)))

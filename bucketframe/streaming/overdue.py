@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,14 +13,17 @@ from bucketframe.operators.history import puts_to_replicate, successful_copies
 from bucketframe.operators.rules import PAIR
 from bucketframe.operators.skew import lookup
 from bucketframe.sources import paths
-from bucketframe.sources.commit_log import MergedTable
-from bucketframe.sources.scratch import materialize_counting
+from bucketframe.sources.batch_table import BatchTable, periods_of
+from bucketframe.sources.scratch import materialize
 from bucketframe.streaming.runner import start_stream
 
+# Both tables are partitioned by periods of this many slots, which is a day with the usual allowance.
+SLOTS_PER_PERIOD = 24
+
 _ROUTE = [*PAIR, "object_key"]
 _PUT = [*_ROUTE, "event_id", "at"]
 _ROUTE_SCHEMA = "origin_bucket string, dest_bucket string, object_key string"
-_COPIES_SCHEMA = f"{_ROUTE_SCHEMA}, period long, first_at long, last_at long"
+_COPIES_SCHEMA = f"{_ROUTE_SCHEMA}, slot long, first_at long, last_at long"
 _ALERTS_SCHEMA = f"{_ROUTE_SCHEMA}, event_id long, at long, served boolean"
 
 
@@ -28,16 +31,16 @@ class OverdueCopies:
     """A put is served by a successful copy of its key that starts at most `allowance` microseconds later.
 
     An unserved put is stored as an alert, which a copy withdraws however late its entry arrives.
-    Copies are kept only as the first and last of each key in each period as long as the allowance.
-    A put's wait touches two periods, so two lookups decide it and puts are never paired with copies.
+    Copies are kept only as the first and last of each key in each slot as long as the allowance.
+    A put's wait touches two slots, so two lookups decide it and puts are never paired with copies.
     """
 
     def __init__(self, spark: SparkSession, folder: str, allowance: int = HOUR):
         self._folder = folder
         self._allowance = allowance
         copies, alerts = (paths.join(folder, name) for name in ("copies", "alerts"))
-        self._copies = MergedTable(spark, copies, _COPIES_SCHEMA, _first_and_last, span=("period", "period"))
-        self._alerts = MergedTable(spark, alerts, _ALERTS_SCHEMA, _served_or_not, span=("at", "at"))
+        self._copies = BatchTable(spark, copies, _COPIES_SCHEMA, _period(F.col("slot")))
+        self._alerts = BatchTable(spark, alerts, _ALERTS_SCHEMA, _period(floor_div(F.col("at"), allowance)))
 
     def start(
         self, events: DataFrame, log: DataFrame, runs: DataFrame, rules: DataFrame, every: str | None = None
@@ -49,7 +52,7 @@ class OverdueCopies:
 
     def alerts(self, as_of: datetime | None = None) -> DataFrame:
         """The unserved puts that were due before `as_of`; without it, as at the end of input, all of them."""
-        alerts = self._alerts.current().where("NOT served").select(
+        alerts = _served_or_not(self._alerts.rows()).where("NOT served").select(
             "event_id",
             "dest_bucket",
             F.col("origin_bucket").alias("bucket_name"),
@@ -59,39 +62,45 @@ class OverdueCopies:
         return alerts if as_of is None else alerts.where(F.col("due_at") < as_of)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        at, period = F.col("at"), floor_div(F.col("at"), self._allowance)
-        copies = batch.where("event_id IS NULL").withColumns({"period": period, "first_at": at, "last_at": at})
+        at, slot = F.col("at"), floor_div(F.col("at"), self._allowance)
+        copies = batch.where("event_id IS NULL").withColumns({"slot": slot, "first_at": at, "last_at": at})
         new_copies = self._copies.append(_first_and_last(copies), batch_id)
 
-        # A copy can only serve the puts of the allowance before it, so older alerts are not read.
-        first, last = (at or 0 for at in new_copies.agg(F.min("first_at"), F.max("last_at")).first())
-        near = self._alerts.rows(before=batch_id, within=(first - self._allowance, last))
+        # A copy can only serve the puts of its own slot and the one before, so no other alerts are read.
+        near = self._alerts.rows(before=batch_id, periods=_periods_touched(new_copies, -1))
         waiting = _served_or_not(near.join(new_copies, _ROUTE, "left_semi")).where("NOT served")
         puts = batch.where("event_id IS NOT NULL").select(*_PUT).distinct()
         candidates = puts.withColumn("is_new", F.lit(True)).unionByName(
             waiting.select(*_PUT, F.lit(False).alias("is_new"))
         )
-        candidates, periods = materialize_counting(
-            candidates.withColumn("period", period), "waits", first=F.min("period"), last=F.max("period")
-        )
-        checked = lookup(candidates, self._copies_around(periods["first"], periods["last"]), [*_ROUTE, "period"])
+        candidates = materialize(candidates.withColumn("slot", slot), "waits")
+        checked = lookup(candidates, self._copies_around(candidates), [*_ROUTE, "slot"])
         served = F.coalesce((F.col("last_at") >= at) | (F.col("next_at") <= at + self._allowance), F.lit(False))
         # New puts matter if they are unserved, and stored alerts if they are served.
         self._alerts.append(checked.withColumn("served", served).where("served != is_new"), batch_id)
 
-    def _copies_around(self, first_period: int, last_period: int) -> DataFrame:
-        """Per key and period, the last copy in it and the first copy of the next period."""
-        seen_from = F.expr("stack(2, period, last_at, NULL, period - 1, NULL, first_at)")
+    def _copies_around(self, puts: DataFrame) -> DataFrame:
+        """Per key and slot, the last copy in it and the first copy of the next slot."""
+        seen_from = F.expr("stack(2, slot, last_at, NULL, slot - 1, NULL, first_at)")
         return (
-            self._copies.rows(within=(first_period, last_period + 1))
-            .select(*_ROUTE, seen_from.alias("period", "last_at", "next_at"))
-            .groupBy(*_ROUTE, "period")
+            self._copies.rows(periods=_periods_touched(puts, 1))
+            .select(*_ROUTE, seen_from.alias("slot", "last_at", "next_at"))
+            .groupBy(*_ROUTE, "slot")
             .agg(F.max("last_at").alias("last_at"), F.min("next_at").alias("next_at"))
         )
 
 
+def _period(slot: Column) -> Column:
+    return floor_div(slot, SLOTS_PER_PERIOD)
+
+
+def _periods_touched(rows: DataFrame, step: int) -> list[int]:
+    """The periods of the rows' slots, and of the slots one step on."""
+    return periods_of(rows, F.explode(F.array(_period(F.col("slot")), _period(F.col("slot") + step))))
+
+
 def _first_and_last(copies: DataFrame) -> DataFrame:
-    return copies.groupBy(*_ROUTE, "period").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    return copies.groupBy(*_ROUTE, "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
 def _served_or_not(alerts: DataFrame) -> DataFrame:

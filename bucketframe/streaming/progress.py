@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bucketframe.functions.numbers import sum_or_zero
+from bucketframe.functions.numbers import floor_div, sum_or_zero
 from bucketframe.operators.history import attempted
 from bucketframe.sources import paths
-from bucketframe.sources.commit_log import MergedTable, greatest_per_key
-from bucketframe.sources.scratch import materialize_counting
+from bucketframe.sources.batch_table import BatchTable, periods_of
+from bucketframe.sources.scratch import materialize
 from bucketframe.streaming.runner import start_stream
 
+# Runs come and go in order of id, so a batch touches few of the partitions that their states lie in.
+RUNS_PER_PERIOD = 4096
+N_PERIODS = 256
+
 _ACTION = ["run_id", "action_type"]
 _OBJECT = [*_ACTION, "object_key"]
 _STATE_TYPE = "struct<started_at: timestamp, entry_id: long, ok: boolean, size_bytes: long>"
@@ -21,8 +25,6 @@ _TOTALS_SCHEMA = (
     "run_id long, action_type string, n_done long, n_failing long, done_bytes long, last_started_at timestamp"
 )
 
-_latest_state = greatest_per_key(_OBJECT, ["state"])
-
 
 class RunProgress:
     """Objects done, objects still failing and bytes moved, per run and action.
@@ -33,9 +35,8 @@ class RunProgress:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        states = paths.join(folder, "states")
-        self._states = MergedTable(spark, states, _STATES_SCHEMA, _latest_state, span=("run_id", "run_id"))
-        self._totals = MergedTable(spark, paths.join(folder, "totals"), _TOTALS_SCHEMA, _add_up)
+        self._states = BatchTable(spark, paths.join(folder, "states"), _STATES_SCHEMA, _period())
+        self._totals = BatchTable(spark, paths.join(folder, "totals"), _TOTALS_SCHEMA)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of transfer log entries."""
@@ -45,13 +46,11 @@ class RunProgress:
 
     def totals(self) -> DataFrame:
         """The progress so far."""
-        return self._totals.current()
+        return _add_up(self._totals.rows())
 
     def _handle(self, attempts: DataFrame, batch_id: int) -> None:
-        latest = attempts.groupBy(*_OBJECT).agg(F.max("state").alias("state"))
-        latest, runs = materialize_counting(latest, "latest-attempts", first=F.min("run_id"), last=F.max("run_id"))
-        # Runs come and go, so the range of ids lets the scan skip most of what is stored.
-        stored = self._states.rows(before=batch_id, within=(runs["first"], runs["last"]))
+        latest = materialize(attempts.groupBy(*_OBJECT).agg(F.max("state").alias("state")), "latest-attempts")
+        stored = self._states.rows(before=batch_id, periods=periods_of(latest, _period()))
         previous = stored.join(latest, _OBJECT, "left_semi").groupBy(*_OBJECT).agg(F.max("state").alias("previous"))
         changed = latest.join(previous, _OBJECT, "left").where("previous IS NULL OR state > previous")
 
@@ -64,6 +63,10 @@ class RunProgress:
         self._totals.append(_add_up(differences), batch_id)
 
 
+def _period() -> Column:
+    return F.pmod(floor_div(F.col("run_id"), RUNS_PER_PERIOD), F.lit(N_PERIODS))
+
+
 def _share(state: str) -> dict[str, Column]:
     """What an object in a state adds to each total; nothing if the state is null."""
     ok = F.col(f"{state}.ok")

@@ -11,17 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from bucketframe.functions.numbers import sum_or_zero
 from bucketframe.functions.styles import in_scope
 from bucketframe.operators.skew import lookup
-from bucketframe.plans.run import COPY, JobOptions, Run, Work, check_pair
+from bucketframe.plans.ledger import COPY
+from bucketframe.plans.run import JobOptions, Run, Work, check_pair
 from bucketframe.plans.sync import COPIED
 from bucketframe.sources import paths
-from bucketframe.sources.bucket import Bucket
-from bucketframe.sources.commit_log import MergedTable
-from bucketframe.sources.table_bucket import VERSION_TYPE, TableBucket, row_version
+from bucketframe.sources.batch_table import BatchTable
+from bucketframe.sources.bucket import OK, Bucket
+from bucketframe.sources.places import PLACE_TYPE, row_place
+from bucketframe.sources.table_bucket import TableBucket
 from bucketframe.sources.tables import BYTES_PER_MICRO_BATCH, OBJECTS_SCHEMA, stream_parquet
 from bucketframe.streaming.runner import start_stream
 
 _LEDGER_SCHEMA = "object_key string, size_bytes long, outcome string"
-_DECISIONS_SCHEMA = f"{_LEDGER_SCHEMA}, version {VERSION_TYPE}"
+_DECISIONS_SCHEMA = f"{_LEDGER_SCHEMA}, version {PLACE_TYPE}"
 
 
 class ContinuousSync:
@@ -31,17 +33,17 @@ class ContinuousSync:
     The destination is asked about the keys of each batch and is never listed.
     What to copy is decided and stored before any copy is made. A batch that is replayed after a
     stop therefore repeats the same copies, instead of taking its own for objects that were there.
+    An arrival counts as copied only if its copy says so: another writer may have taken the key meanwhile.
     """
 
     def __init__(self, arrivals_path: str, dest: Bucket, folder: str, options: JobOptions = JobOptions()):
         spark = dest.spark
-        self._arrivals_path = arrivals_path
         self._origin = TableBucket(spark, arrivals_path)
         self._dest = dest
         self._folder = folder
         self._options = options
-        self._decisions = MergedTable(spark, paths.join(folder, "decisions"), _DECISIONS_SCHEMA, _forget)
-        self._ledger = MergedTable(spark, paths.join(folder, "ledger"), _LEDGER_SCHEMA, commits_per_merge=None)
+        self._decisions = BatchTable(spark, paths.join(folder, "decisions"), _DECISIONS_SCHEMA)
+        self._ledger = BatchTable(spark, paths.join(folder, "ledger"), _LEDGER_SCHEMA)
 
     def start(self, every: str | None = None, bytes_per_batch: int = BYTES_PER_MICRO_BATCH) -> StreamingQuery:
         """Follow the arrivals. A failed copy stops the stream, and a restart tries its batch again."""
@@ -50,13 +52,13 @@ class ContinuousSync:
         check_pair(self._origin, self._dest)
         self._origin.check()
         self._dest.check(write=True)
-        objects = stream_parquet(self._dest.spark, self._arrivals_path, OBJECTS_SCHEMA, bytes_per_batch)
-        arrivals = objects.select("object_key", "size_bytes", row_version().alias("version"))
+        objects = stream_parquet(self._dest.spark, self._origin.location, OBJECTS_SCHEMA, bytes_per_batch)
+        arrivals = objects.select("object_key", "size_bytes", row_place().alias("version"))
         return start_stream(arrivals, self._folder, self._handle, every)
 
     def ledger(self) -> DataFrame:
         """One row per arrival handled so far, with its `outcome`: `out_of_scope`, `present` or `copied`."""
-        return self._ledger.current()
+        return self._ledger.rows().drop("batch")
 
     def _handle(self, arrivals: DataFrame, batch_id: int) -> None:
         run = Run("sync-batch", self._options, self._origin, self._dest)
@@ -66,7 +68,11 @@ class ContinuousSync:
         n_objects, n_bytes = to_copy.agg(F.count("*"), sum_or_zero("size_bytes")).first()
         run.apply(COPY, Work(to_copy, n_objects, n_bytes), partial(self._dest.copy_from, self._origin, only_new=True))
         run.raise_on_failures(COPIED)
-        self._ledger.append(decisions, batch_id)
+
+        results = lookup(decisions, run.outcomes(COPY).select("object_key", "status"), ["object_key"])
+        forestalled = (F.col("outcome") == "copied") & (F.col("status") != OK)
+        outcome = F.when(forestalled, "present").otherwise(F.col("outcome"))
+        self._ledger.append(results.withColumn("outcome", outcome), batch_id)
 
     def _decide(self, arrivals: DataFrame, tasks: int) -> DataFrame:
         """Of several arrivals under one new key, the first is copied and the others find it present."""
@@ -76,8 +82,3 @@ class ContinuousSync:
         is_first = F.col("version") == F.col("first")
         outcome = F.when(~covered, "out_of_scope").when(is_first, "copied").otherwise("present")
         return lookup(arrivals, new_keys, ["object_key"]).withColumn("outcome", outcome)
-
-
-def _forget(decisions: DataFrame) -> DataFrame:
-    """Only the batch in progress can be replayed, so earlier decisions need not be carried along."""
-    return decisions.limit(0)

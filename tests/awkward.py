@@ -81,6 +81,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             )
             for number, count in enumerate([None, -5, 0, 1, 256, 257, 6_000_000_000, 2**63 - 1] * 3)
         ],
+        "origin_writes": _writes(random),
     }
 
 
@@ -94,6 +95,16 @@ def _objects(random: Random, keys: list[str]) -> list[tuple]:
     return [(key, random.choice([size, size, 3, 260]), *rest) for key, size, *rest in objects]
 
 
+def _writes(random: Random) -> list[tuple]:
+    """Writes on three dates that tie in time, fall on midnight and often go to one key."""
+    keys, times = [*ODD_KEYS, "ab twin", "new key", *["ab/c"] * 30], [-1e-6, 0, 0, 86_399.999999, 259_200, 259_201]
+    bodies = {write_id: random.choice(BODIES) for write_id in random.sample(range(5000), 900)}
+    return [
+        (write_id, random.choice(keys), len(body), body, random.choice(METADATA), at(random.choice(times)))
+        for write_id, body in bodies.items()
+    ]
+
+
 def _test_objects(random: Random) -> list[tuple]:
     def flipped(body: bytes, *positions: int) -> bytes:
         return bytes(byte ^ (position in positions) for position, byte in enumerate(body))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from bucketframe.sources.bucket import Bucket
 from bucketframe.sources.endpoints import Endpoint
+from bucketframe.sources.store_bucket import StoreBucket
 from bucketframe.sources.table_bucket import TableBucket
 from bucketframe.sources.tables import OBJECTS_SCHEMA
-from tests.stand_ins import Shelf, shelf_path, stand_in_bucket
+from tests.stand_ins import HttpError, Shelf, shelf_path, stand_in_bucket
 from tests.support import arrow_table, at, rows_of
 
 ENDPOINTS = {
@@ -43,6 +47,39 @@ def make_bucket(spark, folder: Path, kind: str, contents: Contents, **table_sett
     return stand_in_bucket(str(folder), spark, ENDPOINTS[kind], name, page_size=3, threads=3)
 
 
+def unreliable(bucket: StoreBucket, notes: Path, failures: dict[tuple, int]) -> Callable[[], list[dict]]:
+    """Make some of a store's calls fail so many times. A call's name is its method, its key and its numbers.
+
+    Returns a function that gives all calls so far, each with its `name` and the `task` that made it.
+    """
+    connect, log = bucket._connect, str(notes / f"{uuid.uuid4().hex}.calls")
+    Path(log).touch()
+
+    def calls() -> list[dict]:
+        with open(log) as lines:
+            return [json.loads(line) for line in lines if line.endswith("\n")]
+
+    class Watched:
+        def __init__(self):
+            self._client = connect()
+
+        def __getattr__(self, method):
+            def call(*arguments):
+                keys = [value for value in arguments[:1] if isinstance(value, str)]
+                name = [method, *keys, *(value for value in arguments if isinstance(value, int))]
+                with open(log, "a") as lines:
+                    task = TaskContext.get() and TaskContext.get().taskAttemptId()
+                    lines.write(json.dumps({"name": name, "task": task}) + "\n")
+                if tuple(name) in failures and sum(made["name"] == name for made in calls()) <= failures[tuple(name)]:
+                    raise HttpError(503)
+                return getattr(self._client, method)(*arguments)
+
+            return call
+
+    bucket._connect = Watched
+    return calls
+
+
 def contents_of(bucket: Bucket) -> Contents:
     rows = rows_of(bucket.scan("body", "user_metadata"))
     contents = {key: (body, dict(metadata or ())) for key, body, metadata in rows}

@@ -41,6 +41,7 @@ class Shelf:
     def create(self) -> Shelf:
         self._execute("PRAGMA journal_mode = WAL")
         self._execute("CREATE TABLE IF NOT EXISTS objects (key BLOB PRIMARY KEY, body BLOB, metadata TEXT, etag TEXT)")
+        self._execute("CREATE TABLE IF NOT EXISTS staged (name TEXT PRIMARY KEY, content BLOB)")
         self.exists = True
         return self
 
@@ -56,6 +57,16 @@ class Shelf:
     def delete(self, key: str) -> None:
         self._execute("DELETE FROM objects WHERE key = ?", key.encode())
 
+    def stage(self, name: str, content: bytes | None) -> None:
+        """Keep a part or an upload out of sight, or with `None` forget it."""
+        self._execute("INSERT OR REPLACE INTO staged VALUES (?, ?)", name, content)
+
+    def staged(self, name: str) -> bytes:
+        found = self._execute("SELECT content FROM staged WHERE name = ? AND content IS NOT NULL", name)
+        if not found:
+            raise HttpError(404)
+        return found[0][0]
+
     def page(self, prefix: str, after: str | None, limit: int) -> list[tuple[str, int, str]]:
         lowest = max(prefix.encode(), after.encode() + b"\0" if after is not None else b"")
         found = self._execute(
@@ -114,7 +125,6 @@ class StandInS3:
     def __init__(self, shelf: Shelf, page_size: int = 1000):
         self._shelf = shelf
         self._page_size = page_size
-        self._uploads = {}
 
     def head_bucket(self, Bucket):
         if not self._shelf.exists:
@@ -126,13 +136,16 @@ class StandInS3:
         page = {"IsTruncated": len(found) > self._page_size} | ({"Contents": items} if items else {})
         return page | ({"NextContinuationToken": items[-1]["Key"]} if page["IsTruncated"] else {})
 
-    def get_object(self, Bucket, Key):
-        body, metadata, _ = _found(self._shelf, Key)
-        return {"Body": io.BytesIO(body), "Metadata": metadata}
+    def get_object(self, Bucket, Key, Range=None):
+        body, metadata, etag = _found(self._shelf, Key)
+        first, last = map(int, Range.removeprefix("bytes=").split("-")) if Range else (0, len(body))
+        if Range and first >= len(body):
+            raise HttpError(416)
+        return {"Body": io.BytesIO(body[first : last + 1]), "Metadata": metadata, **_stamps(len(body), etag)}
 
     def head_object(self, Bucket, Key):
-        body, _, etag = _found(self._shelf, Key)
-        return _stamps(len(body), etag)
+        body, metadata, etag = _found(self._shelf, Key)
+        return {"ContentLength": len(body), "Metadata": metadata, **_stamps(len(body), etag)}
 
     def put_object(self, Bucket, Key, Body, Metadata, IfNoneMatch):
         if self._shelf.get(Key):
@@ -140,21 +153,23 @@ class StandInS3:
         self._shelf.put_all([(Key, Body, Metadata)])
 
     def create_multipart_upload(self, Bucket, Key, Metadata):
-        self._uploads[Key] = Metadata, {}
-        return {"UploadId": Key}
+        self._shelf.stage(upload_id := uuid.uuid4().hex, json.dumps(Metadata).encode())
+        return {"UploadId": upload_id}
 
     def upload_part(self, Bucket, Key, UploadId, PartNumber, Body):
-        self._uploads[UploadId][1][str(PartNumber)] = Body
-        return {"ETag": str(PartNumber)}
+        self._shelf.staged(UploadId)
+        self._shelf.stage(etag := f"{UploadId}/{PartNumber}", Body)
+        return {"ETag": etag}
 
     def complete_multipart_upload(self, Bucket, Key, UploadId, MultipartUpload, IfNoneMatch):
-        metadata, parts = self._uploads[UploadId]
-        self.put_object(
-            Bucket, Key, b"".join(parts[part["ETag"]] for part in MultipartUpload["Parts"]), metadata, IfNoneMatch
-        )
+        metadata = json.loads(self._shelf.staged(UploadId))
+        body = b"".join(self._shelf.staged(part["ETag"]) for part in MultipartUpload["Parts"])
+        self.put_object(Bucket, Key, body, metadata, IfNoneMatch)
+        self._shelf.stage(UploadId, None)
 
     def abort_multipart_upload(self, Bucket, Key, UploadId):
-        del self._uploads[UploadId]
+        self._shelf.staged(UploadId)
+        self._shelf.stage(UploadId, None)
 
     def upload_fileobj(self, Fileobj, Bucket, Key, ExtraArgs):
         self._shelf.put_all([(Key, Fileobj.read(), ExtraArgs["Metadata"])])
@@ -186,8 +201,9 @@ class StandInContainer:
             yield from (SimpleNamespace(name=key, size=size, etag=etag) for key, size, etag in page)
             after = page[-1][0]
 
-    def download_blob(self, blob, decompress):
-        body, metadata, _ = _found(self._shelf, blob)
+    def download_blob(self, blob, decompress, offset=0, length=None, etag=None, match_condition=None):
+        body, metadata, _ = _found(self._shelf, blob, etag if match_condition == IF_NOT_MODIFIED else None)
+        body = body[offset:][:length]
         return SimpleNamespace(read=io.BytesIO(body).read, properties=SimpleNamespace(metadata=metadata))
 
     def upload_blob(self, name, data, metadata, overwrite):
@@ -206,7 +222,27 @@ class StandInContainer:
             yield SimpleNamespace(status_code=status)
 
     def get_blob_client(self, blob):
-        return SimpleNamespace(exists=lambda: self._shelf.get(blob) is not None)
+        return StandInBlob(self._shelf, blob)
+
+
+class StandInBlob:
+    def __init__(self, shelf: Shelf, name: str):
+        self._shelf = shelf
+        self._name = name
+
+    def get_blob_properties(self):
+        body, metadata, etag = _found(self._shelf, self._name)
+        return SimpleNamespace(name=self._name, size=len(body), etag=f'"{etag}"', metadata=metadata)
+
+    def stage_block(self, block_id, data):
+        if not data:
+            raise HttpError(400)
+        self._shelf.stage(block_id, data)
+
+    def commit_block_list(self, block_list, metadata, if_none_match):
+        if self._shelf.get(self._name):
+            raise HttpError(409)
+        self._shelf.put_all([(self._name, b"".join(map(self._shelf.staged, block_list)), metadata)])
 
 
 def shelf_path(folder: str, bucket_name: str) -> str:

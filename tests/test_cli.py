@@ -5,6 +5,7 @@ import re
 import pytest
 
 from bucketframe.cli import main
+from tests.support import at, write_tables
 
 
 @pytest.fixture
@@ -43,3 +44,20 @@ def test_refusals_have_their_own_exit_status(run, tmp_path):
 def test_a_query_is_written_to_a_new_folder(spark, run, awkward_dir, tmp_path):
     run("query", "list_bucket_summary", "--data", awkward_dir, "--output", tmp_path / "summary")
     assert spark.read.parquet(str(tmp_path / "summary")).count() == 6
+
+
+def test_parts_audit_manifests_and_a_write_log(spark, run, tmp_path):
+    origin, dest = (run("create", tmp_path / name).strip() for name in ("origin", "dest"))
+    pair = "--origin", origin, "--dest", dest
+    run("fill", "--bucket", origin, "--size", 8, "--count", 1, "--style", "numeric")
+
+    for name, bucket in (("full", origin), ("none", dest)):
+        run("manifest", "--bucket", bucket, "--output", tmp_path / name, "--shards", 2)
+    manifests = "--origin", tmp_path / "full", "--dest", tmp_path / "none"
+    assert "n_missing=100" in run("diff", *manifests, "--output", tmp_path / "missing")
+    assert re.search("part_ok=300.*copy_ok=100", run("copy-in-parts", *pair, "--part-bytes", 3, "--retries", 0))
+
+    tables = write_tables(tmp_path / "tables", origin_writes=[(1, "no checksum", 5, b"plain", None, at(0))])
+    log = "--writes", f"{tables}/origin_writes.parquet", "--state", tmp_path / "state"
+    assert "last finished date: 2025-03-01" in run("sync-log", *pair, *log)
+    assert re.search("n_objects=101.*n_invalid=1", run("audit", "--bucket", dest, "--part-bytes", 5, status=1))

@@ -27,7 +27,8 @@ from bucketframe.sources.endpoints import Endpoint
 from bucketframe.sources.folder import FolderClient
 from bucketframe.sources.key_ranges import split_rest
 from bucketframe.sources.s3 import S3Client
-from bucketframe.sources.store_bucket import CHUNK_BYTES, Entry, Shard, StoreBucket
+from bucketframe.sources.store_bucket import StoreBucket
+from bucketframe.sources.store_client import CHUNK_BYTES, Entry, Shard
 from tests.buckets import contents_of, ledger_of, make_bucket, object_rows, plain
 from tests.stand_ins import IF_NOT_MODIFIED, Shelf, StandInContainer, StandInS3, shelf_path, stand_in_bucket
 from tests.support import assert_same_rows, rows_of, table

@@ -9,12 +9,13 @@ from pathlib import Path
 import pytest
 
 from bucketframe.plans import run
+from bucketframe.plans.ledger import ledger_totals, read_ledger
 from bucketframe.plans.objects import write_objects
-from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, ledger_totals, read_ledger, stop_after
+from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, stop_after
 from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, sync_buckets
+from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.catalog import folder_bucket
-from bucketframe.sources.commit_log import CommitLog
 from bucketframe.sources.table_bucket import TableBucket
 from tests.buckets import contents_of, ledger_of, make_bucket, object_rows, plain
 from tests.support import assert_same_rows
@@ -159,7 +160,7 @@ def test_a_live_migration_outlasts_its_writer_or_says_what_is_left(spark, bucket
 
 def test_a_put_that_began_first_but_ends_after_the_listing_survives_a_migration(spark, buckets, monkeypatch):
     origin, dest = buckets(origin={}, dest={})
-    claim, slow_put_stored, listed = CommitLog._claim_number, threading.Event(), threading.Event()
+    claim, slow_put_stored, listed = BatchTable._next_batch, threading.Event(), threading.Event()
 
     def claim_late(log):
         if threading.current_thread() is not threading.main_thread():
@@ -172,7 +173,7 @@ def test_a_put_that_began_first_but_ends_after_the_listing_survives_a_migration(
             listed.set()
             slow_put.result()
 
-    monkeypatch.setattr(CommitLog, "_claim_number", claim_late)
+    monkeypatch.setattr(BatchTable, "_next_batch", claim_late)
     with ThreadPoolExecutor(1) as pool:
         slow_put = pool.submit(write_objects, spark.createDataFrame(object_rows(plain(key=b"later"))), origin)
         assert slow_put_stored.wait(120)

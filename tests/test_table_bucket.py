@@ -1,9 +1,8 @@
-"""The Parquet bucket and the commit log below it."""
+"""The Parquet bucket and the tables of batches below it."""
 
+import re
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from bucketframe.plans.fill import fill_bucket
 from bucketframe.plans.objects import delete_objects, read_objects, write_objects
 from bucketframe.plans.run import JobOptions
-from bucketframe.sources import paths, table_bucket
+from bucketframe.sources import places
+from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import BucketError
-from bucketframe.sources.commit_log import MergedTable, greatest_per_key
+from bucketframe.sources.scratch import materialize
 from bucketframe.sources.table_bucket import TableBucket
 from tests.buckets import contents_of, make_bucket, object_rows, plain
 from tests.support import assert_same_rows, plan_of, rows_of, spark_settings
@@ -29,14 +29,16 @@ def test_changes_apply_in_order_and_survive_compaction(spark, tmp_path):
     bucket.compact()
     reopened = TableBucket(spark, bucket.location)
     assert contents_of(reopened) == expected
-    assert all("/snapshot-" in file for file in reopened.scan().inputFiles())
+    assert all("/snapshots/" in file for file in reopened.scan().inputFiles())
+    delete_objects(spark.createDataFrame([("kept",)], "object_key string"), reopened)
+    assert contents_of(reopened) == {"back": expected["back"]}
 
 
 def test_a_write_that_dies_partway_leaves_no_object(spark, tmp_path):
     bucket = make_bucket(spark, tmp_path, "table", plain(ab=b"before"))
     body = F.when(F.col("id") == 99, F.raise_error(F.lit("executor lost"))).otherwise(F.lit(b"half"))
     objects = spark.range(0, 100, 1, 4).select(
-        F.format_string("key%d", "id").alias("object_key"), body.alias("body"), F.create_map().alias("user_metadata")
+        F.format_string("key%d", "id").alias("object_key"), body.alias("body"), F.lit(4).alias("size_bytes")
     )
     with pytest.raises(Exception, match="executor lost"):
         write_objects(objects, bucket)
@@ -44,9 +46,9 @@ def test_a_write_that_dies_partway_leaves_no_object(spark, tmp_path):
     assert contents_of(bucket) == plain(ab=b"before")
 
 
-def test_files_of_an_unfinished_commit_are_ignored(spark, tmp_path):
+def test_files_of_an_unfinished_write_are_ignored(spark, tmp_path):
     bucket = make_bucket(spark, tmp_path, "table", {})
-    unfinished = Path(bucket.location.removeprefix("file:"), "changes", "commit-000000000001-dead")
+    unfinished = Path(bucket.location.removeprefix("file:"), "changes", "batch=1", "write=dead")
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(b"PAR1 made up: cut off")
 
@@ -58,28 +60,27 @@ def test_reading_picks_rows_across_splits_and_row_groups_without_shuffling_bodie
     bucket = make_bucket(spark, tmp_path, "table", objects)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         entries = bucket.list().where("size_bytes % 7 = 0 OR size_bytes = 399")
-        assert entries.select("version.split").distinct().count() > 2
+        assert entries.select(F.spark_partition_id()).distinct().count() > 2
         read = bucket.read(entries, tasks=3)
         found = {
             key: (body, dict(meta)) for key, body, meta in rows_of(read.select("object_key", "body", "user_metadata"))
         }
 
     assert found == {key: stored for key, stored in objects.items() if len(stored[0]) % 7 == 0 or key == "key399"}
-    scans = [line for line in plan_of(read).splitlines() if line.startswith("ReadSchema")]
-    assert scans and not any("body" in line for line in scans)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(read))
+    assert shuffled and not any("body#" in columns for columns in shuffled) and "Arrow" not in plan_of(read)
 
 
-def test_batches_of_a_read_are_bounded_in_bytes(tmp_path):
-    objects = {f"key{number:03d}": (bytes(3 * 2**20 if number % 2 else 1), {}) for number in range(60)}
-    rows = pa.Table.from_pylist(
-        [{"object_key": key, "size_bytes": len(body), "body": body} for key, (body, _) in objects.items()],
-        table_bucket._OBJECT_COLUMNS,
-    )
-    pq.write_table(rows, tmp_path / "large.parquet")
-    batches = list(table_bucket._take_rows(pq.ParquetFile(tmp_path / "large.parquet"), np.arange(60)))
+def test_reading_opens_only_the_files_that_it_needs_and_notices_replaced_ones(spark, tmp_path):
+    for name in ("wanted", "replaced", "unasked"):
+        pq.write_table(object_rows(plain(**{name: b"first"})), tmp_path / f"{name}.parquet")
+    bucket = TableBucket(spark, str(tmp_path))
+    entries = materialize(bucket.list().where("object_key != 'unasked'"), "entries")
+    pq.write_table(object_rows(plain(other=b"second")), tmp_path / "replaced.parquet")
+    (tmp_path / "unasked.parquet").write_bytes(b"made up: not Parquet, so that reading it fails")
 
-    assert [key for batch in batches for key in batch["object_key"].to_pylist()] == list(objects)
-    assert max(batch.nbytes for batch in batches) <= table_bucket.BYTES_PER_READ
+    read = bucket.read(entries, tasks=1).select("object_key", "body", "error_text")
+    assert_same_rows(read, [("wanted", b"first", None), ("replaced", None, "no such key")])
 
 
 def test_compressible_bodies_do_not_pile_up_in_one_row_group(spark, tmp_path):
@@ -92,14 +93,16 @@ def test_compressible_bodies_do_not_pile_up_in_one_row_group(spark, tmp_path):
     assert max(layout.row_group(group).num_rows for group in range(layout.num_row_groups)) <= 17
 
 
-def test_a_file_system_that_arrow_lacks_is_read_by_a_join(spark, tmp_path, monkeypatch):
-    assert not paths.arrow_can_open("unheard://host/bucket")
-    monkeypatch.setattr(paths, "arrow_can_open", lambda path: False)
+@pytest.mark.parametrize("bound", ["MAX_FILES_NAMED", "MAX_MASKS_BROADCAST"])
+def test_too_many_places_to_broadcast_are_read_by_a_plain_join(spark, tmp_path, monkeypatch, bound):
+    monkeypatch.setattr(places, bound, 1)
     bucket = make_bucket(spark, tmp_path, "table", plain(kept=b"base", replaced=b"base", unasked=b"base"))
     write_objects(spark.createDataFrame(object_rows(plain(replaced=b"new"))), bucket)
     keys = spark.createDataFrame([("kept",), ("replaced",), ("absent",)], "object_key string")
 
-    read = read_objects(keys, bucket).select("object_key", "body", "error_text")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        read = read_objects(keys, bucket).select("object_key", "body", "error_text")
+        assert "Broadcast" not in plan_of(read)
     assert_same_rows(read, [("kept", b"base", None), ("replaced", b"new", None), ("absent", None, "no such key")])
 
 
@@ -110,35 +113,17 @@ def test_a_bucket_is_not_created_over_something_else(spark, tmp_path):
         TableBucket.create(spark, str(tmp_path / "new"), base=str(tmp_path / "absent"))
 
 
-def test_merged_table_takes_each_batch_once_and_reads_the_same_through_merges(spark, tmp_path):
-    merge = greatest_per_key(["name"], ["commit"])
-    table = MergedTable(spark, str(tmp_path), "name string, value long", merge, commits_per_merge=2)
-
-    def rows(*pairs):
-        return spark.createDataFrame(pairs, "name string, value long")
-
-    for batch_id in range(5):
-        table.append(rows(("always", 10 - batch_id), (f"only{batch_id}", batch_id)), batch_id)
-    replayed = table.append(rows(("always", 99)), 4)
+def test_a_table_takes_each_batch_once_and_prunes_its_periods(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "at long", period=F.expr("at DIV 10"))
+    for batch_id in range(4):
+        table.append(spark.sql(f"SELECT explode(array({batch_id}, 10 + {batch_id})) AS at"), batch_id)
+    replayed = table.append(spark.sql("SELECT 99 AS at"), 3)
 
-    assert_same_rows(replayed, [("always", 6), ("only4", 4)])
-    assert_same_rows(table.current(), [("always", 6), *((f"only{number}", number) for number in range(5))])
-    assert_same_rows(table.current(before=4), [("always", 7), *((f"only{number}", number) for number in range(4))])
-    assert table.rows().count() < 10
+    assert_same_rows(replayed, [(3, 3, 0), (13, 3, 1)])
+    assert_same_rows(table.rows(since=1, before=3).select("at"), [(1,), (2,), (11,), (12,)])
+    assert_same_rows(table.append(spark.sql("SELECT 20 AS at")), [(20, 4, 2)])
+    recent = table.rows(periods=[1, 2]).select("at")
+    assert_same_rows(recent, [(10,), (11,), (12,), (13,), (20,)])
+    assert re.search(r"PartitionFilters: \[period#\d+L IN \(1,2\)\]", plan_of(recent))
     with pytest.raises(ValueError, match="checkpoint"):
-        table.append(rows(("always", 0)), 0)
-
-
-def test_a_long_history_is_neither_read_nor_rewritten_by_later_batches(spark, tmp_path):
-    table, first_merge = MergedTable(spark, str(tmp_path), "at long", span=("at", "at")), set()
-    for batch_id in range(70):
-        table.append(spark.sql(f"SELECT {batch_id}L AS at"), batch_id)
-        if batch_id == 32:
-            first_merge = set(table.rows(within=(0, 31)).inputFiles())
-
-    assert first_merge and set(table.rows(within=(0, 31)).inputFiles()) == first_merge
-    assert len({Path(file).parent for file in table.rows().inputFiles()}) == 2 + 6
-    recent = table.rows(within=(68, 100))
-    assert sorted(rows_of(recent.select("at"))) == [(68,), (69,)]
-    assert len({Path(file).parent for file in recent.inputFiles()}) == 2
-    assert_same_rows(table.current(), [(at,) for at in range(70)])
+        table.append(spark.sql("SELECT 0 AS at"), 0)
