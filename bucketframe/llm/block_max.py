@@ -2,57 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-# A sparse vector: its term numbers, and their weights, none negative.
-Vector = tuple[np.ndarray, np.ndarray]
+# The lists of the most frequent terms are stored with their zeros, and scored by one matrix product.
+DENSE_LISTS = 384
+
+
+class Vectors(NamedTuple):
+    """`n` sparse vectors: for each of their weights, none negative, the vector's number and the term's."""
+
+    n: int
+    holders: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Vectors:
+        """The same vectors with only some of their weights."""
+        return Vectors(self.n, self.holders[chosen], self.terms[chosen], self.weights[chosen])
 
 
 class BlockMaxIndex:
     """Posting lists cut at the same vector numbers, so that the block maxima of a query's terms add up.
 
-    Their sum bounds every score in a block. Blocks are scored from the highest bound down, and the search
-    ends once no bound reaches the k-th best score (Ding and Suel, 2011; Mallia et al., 2024).
+    Their sum bounds every score in a block. A query first visits the block with the highest bound, and then
+    only those whose bound reaches its k-th best score (Ding and Suel, 2011; Mallia et al., 2024).
     """
 
-    def __init__(self, vectors: Sequence[Vector], n_terms: int, block_size: int = 32):
-        self.n_vectors, self.n_blocks = len(vectors), len(vectors) // block_size + 1
-        terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
-        by_term = np.argsort(terms, kind="stable")
-        self.holders = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])[by_term]
-        self.weights = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])[by_term]
-
-        runs, firsts = np.unique(terms[by_term] * self.n_blocks + self.holders // block_size, return_index=True)
-        self.run_block, self.run_edges = runs % self.n_blocks, np.append(firsts, len(terms))
-        self.run_max = np.maximum.reduceat(self.weights, firsts) if len(firsts) else np.empty(0)
-        self.term_edges = np.searchsorted(runs // self.n_blocks, np.arange(n_terms + 1))
-
-    def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and scores of the k best vectors that share a term with the query; ties to the first."""
-        runs, lengths = _members(self.term_edges, query[0])
-        factors, blocks = np.repeat(query[1], lengths), self.run_block[runs]
-        bounds = np.bincount(blocks, factors * self.run_max[runs], self.n_blocks)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-
-        best, scores, n_taken = np.empty(0, np.int64), np.empty(0), k
-        while len(waiting):
-            taken = np.zeros(self.n_blocks, bool)
-            taken[waiting[:n_taken]] = True
-            chosen = taken[blocks]
-            postings, lengths = _members(self.run_edges, runs[chosen])
-            holders, slots = np.unique(self.holders[postings], return_inverse=True)
-            sums = np.bincount(slots, np.repeat(factors[chosen], lengths) * self.weights[postings])
-            best, scores = np.concatenate([best, holders]), np.concatenate([scores, sums])
-            top = np.lexsort((best, -scores))[:k]
-            best, scores, waiting, n_taken = best[top], scores[top], waiting[n_taken:], 4 * n_taken
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return best, scores
-
-
-def _members(edges: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions within some groups, where group g runs from `edges[g]` to `edges[g + 1]`, and their counts."""
-    starts, lengths = edges[groups], edges[groups + 1] - edges[groups]
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths
+    def __init__(self, vectors: Vectors, n_terms: int, block_size: int = 512, dense_lists: int = DENSE_LISTS):
+        self.block_size, self.n_blocks = block_size, max(1, -(-vectors.n // block_size))
+        self.block_max = np.zeros((self.n_blocks, n_terms), vectors.weights.dtype)
+        np.maximum.at(self.block_max, (vectors.holders // block_size, vectors.terms), vectors.weights)
+
+        frequent = np.argsort(-np.bincount(vectors.terms, minlength=n_terms), kind="stable")[:dense_lists]
+        self.dense_place, self.n_dense = np.full(n_terms, -1, np.int16), len(frequent)
+        self.dense_place[frequent] = np.arange(self.n_dense)
+        self.dense, rare = self._split(vectors._replace(n=self.n_blocks * block_size))
+
+        lists = rare.holders.astype(np.int64) // block_size * n_terms + rare.terms
+        order = np.argsort(lists, kind="stable")
+        self.slots, self.weights = (rare.holders[order] % block_size).astype(np.int32), rare.weights[order]
+        self.list_edges = np.searchsorted(lists[order], np.arange(self.n_blocks * n_terms + 1)).astype(np.int32)
+
+    def nearest(self, queries: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, the numbers and scores of the k best vectors that share a term with it; ties to the first."""
+        scores, kth = self.score_blocks(queries, k)
+        asking, numbers = np.nonzero((scores >= kth[:, None]) & (scores > 0))
+        order = np.lexsort((numbers, -scores[asking, numbers], asking))
+        for query, (start, end) in enumerate(pairwise(np.searchsorted(asking, np.arange(queries.n + 1)))):
+            best = numbers[order[start:end][:k]]
+            yield best, scores[query, best]
+
+    def score_blocks(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's scores, which stay zero in the blocks that it skips, and the k-th best of them."""
+        products = (queries.weights.astype(float) * maxima[queries.terms] for maxima in self.block_max)
+        bounds = np.array([np.bincount(queries.holders, terms, queries.n) for terms in products])
+        goes_first = np.arange(self.n_blocks)[:, None] == bounds.argmax(axis=0)
+        dense, rare = self._split(queries)
+
+        scores, best = np.zeros((queries.n, self.n_blocks, self.block_size)), np.zeros((queries.n, k))
+        for due in (goes_first, ~goes_first):
+            for block in range(self.n_blocks):
+                if (asking := due[block] & (bounds[block] > 0) & (bounds[block] >= best[:, 0])).any():
+                    found = scores[asking, block] = self._score(block, asking, dense, rare)
+                    best[asking] = np.partition(np.hstack([best[asking], found]), -k, axis=1)[:, -k:]
+        return scores.reshape(queries.n, self.n_blocks * self.block_size), best[:, 0]
+
+    def _score(self, block: int, asking: np.ndarray, dense: np.ndarray, rare: Vectors) -> np.ndarray:
+        """The scores of some queries with every vector of a block."""
+        scores = dense[asking] @ self.dense[block * self.block_size : (block + 1) * self.block_size].T
+        rare = rare.where(asking[rare.holders])
+        edges = self.list_edges[block * self.block_max.shape[1] :]
+        starts = edges[rare.terms]
+        lengths = edges[rare.terms + 1] - starts
+        sources = np.repeat(np.arange(len(lengths)), lengths)
+        postings = (starts - np.cumsum(lengths) + lengths)[sources] + np.arange(len(sources))
+
+        cells = (np.cumsum(asking) - 1)[rare.holders[sources]] * self.block_size + self.slots[postings]
+        products = rare.weights[sources].astype(float) * self.weights[postings]
+        return scores + np.bincount(cells, products, scores.size).reshape(scores.shape)
+
+    def _split(self, vectors: Vectors) -> tuple[np.ndarray, Vectors]:
+        """The weights of the frequent terms as a matrix, and the others as they are."""
+        places = self.dense_place[vectors.terms]
+        dense, frequent = np.zeros((vectors.n, self.n_dense)), places >= 0
+        dense[vectors.holders[frequent], places[frequent]] = vectors.weights[frequent]
+        return dense, vectors.where(~frequent)

@@ -1,38 +1,44 @@
 """Scores toxicity by the labelled examples nearest to a text, and names them as evidence.
 
-An insult is a few words in a long text, so plain TF-IDF neighbours would only share its topic. The
-vocabulary is therefore the words and word stems that labelled toxic texts have significantly more
-often, and a term's weight grows with that evidence. Within it, cosines and neighbours are exact.
+An insult is a few words in a long text, so plain TF-IDF neighbours would only share its topic. Every word
+of the examples is a term, but the IDF of those that toxic texts have significantly more often is boosted
+by that evidence, and their stems are terms too. Every text is searched, and its neighbours are exact.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from bucketframe.llm.block_max import BlockMaxIndex, Vector
+from bucketframe.llm.block_max import BlockMaxIndex, Vectors
 from bucketframe.llm.corpus import binary_labels, text_bytes, uniform, unique_texts
 from bucketframe.llm.joins import broadcast_if_small, narrow
 from bucketframe.llm.near_duplicates import near_duplicate_groups
-from bucketframe.llm.tasks import map_partitions, plain_words
+from bucketframe.llm.tasks import gather, map_partitions, plain_words
 from bucketframe.operators.skew import lookup
 from bucketframe.sources.scratch import materialize, materialize_counting
 
-# Besides whole words, their first so many letters are terms, which stands in for stemming in any language.
+# A word's first so many letters are its stems, which stands in for stemming in any language.
 STEM_LENGTHS = (4, 5, 6)
 
 # A term's toxic share is taken this many standard errors low, and must still close this much of the gap
-# between the share of all examples and 1.
+# between the share of all examples and 1 to earn a boost.
 STANDARD_ERRORS = 3.0
 LEAST_RELEVANCE = 0.3
 
+# Every term's IDF counts with this factor, to which its squared relevance is added if it has earned a boost.
+PLAIN_FACTOR = 0.01
+
 # An example speaks for a term as often as it has it in so many words, but at most so many times. Long texts
 # hold most words by chance, whereas a few short ones that keep using a term are evidence enough.
 PASSAGE_WORDS = 400
@@ -45,36 +51,56 @@ _PARTS = 1000
 _SHARES = 10**8
 
 # One more term stands for the rest of a text, once per byte, so that the cosine sees how dense the others are.
-LENGTH_WEIGHT = 0.04
+LENGTH_WEIGHT = 0.02
 
-# Next to the neighbours, the toxic share of examples without any term votes with this weight.
+# Next to the neighbours, the toxic share of examples without a boosted term votes with this weight.
 PRIOR_VOTE = 0.5
 
+# Weights are multiples of this, so that their products add up exactly, and thus alike in any batch.
+_WEIGHT_STEP = 2.0**-24
+
 EXAMPLES_PER_COUNT = 2000
+TERMS_PER_ROW = 1024
+TEXTS_PER_SEARCH = 96
+BYTES_PER_SEARCH = 2**20
 
 
 class Vocabulary:
-    """Weighted terms, found in one pass over a text. A term starts with a space, and a whole word ends with one."""
+    """Weighted terms. A term starts with a space, and a whole word ends with one. The last weight is the length's."""
 
     def __init__(self, terms: Sequence[str], weights: np.ndarray):
-        self.weights, self.automaton = weights, ahocorasick.Automaton()
+        self.weights, self._stems = np.append(weights, LENGTH_WEIGHT), ahocorasick.Automaton()
+        words = {}
         for number, term in enumerate(terms):
-            self.automaton.add_word(term, number)
-        self.automaton.make_automaton()
-
-    def counts(self, data: bytes) -> Counter[int]:
-        """How often each term, by its number, is in a text."""
-        found = self.automaton.iter(plain_words(data).decode()) if len(self.weights) else ()
-        return Counter(number for _, number in found)
-
-    def vector(self, data: bytes) -> Vector:
-        """A text's TF-IDF vector of length 1, by the square roots of its frequencies. Without a term it is empty."""
-        counts = sorted(self.counts(data).items())
-        if not counts:
-            return np.empty(0, np.int64), np.empty(0)
-        terms, frequencies = np.array([*counts, (len(self.weights), len(data))]).T
-        weights = np.sqrt(frequencies) * np.append(self.weights[terms[:-1]], LENGTH_WEIGHT)
-        return terms, weights / np.linalg.norm(weights)
+            if term.endswith(" "):
+                words[xxh3_64_intdigest(term[1:-1])] = number
+            else:
+                self._stems.add_word(term, number)
+        self._stems.make_automaton()
+        # A word that is not found has place -1, and so the last number.
+        self._hashes = pd.Index(np.fromiter(words, np.uint64))
+        self._numbers = np.array([*words.values(), -1], np.int32)
+
+    def counts(self, texts: Sequence[bytes]) -> Vectors:
+        """How often each text has each term. Words that no example has can match none, and count only as length."""
+        plain = [plain_words(data) for data in texts]
+        hashes = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in plain]
+        stems = [[number for _, number in self._stems.iter(text.decode())] if self._stems else [] for text in plain]
+        words = self._numbers[self._hashes.get_indexer(np.concatenate(hashes))]
+
+        terms = np.concatenate([words, np.fromiter(chain.from_iterable(stems), np.int32)])
+        holders = np.repeat(np.tile(np.arange(len(texts)), 2), [*map(len, hashes), *map(len, stems)])
+        pairs, counts = np.unique((holders * len(self.weights) + terms)[terms >= 0], return_counts=True)
+        return Vectors(len(texts), *np.divmod(pairs, len(self.weights)), counts)
+
+    def vectors(self, texts: Sequence[bytes]) -> Vectors:
+        """TF-IDF vectors of length 1, by the square roots of the frequencies. That of an empty text is empty."""
+        sizes = np.array([len(data) for data in texts])
+        lengths = Vectors(len(texts), np.arange(len(texts)), np.full(len(texts), len(self.weights) - 1), sizes)
+        holders, terms, counts = map(np.concatenate, zip(self.counts(texts)[1:], lengths.where(sizes > 0)[1:]))
+        weights = np.sqrt(counts) * self.weights[terms]
+        weights /= np.sqrt(np.bincount(holders, weights**2, len(texts)))[holders]
+        return Vectors(len(texts), holders, terms, (np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP).astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -92,23 +118,26 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of `doc_id`, `text`: `doc_id`, `score` from 0 to 1 and `evidence`, without a shuffle.
 
-        The evidence lists the nearest examples (`doc_id`, `similarity`, `label`), ties to the smaller id. A
-        text that is null, empty or has no term has none, and gets the score of such examples. Rows are scored
-        on their own, so repeated rows and null ids come back as they are.
+        The evidence lists the nearest examples (`doc_id`, `similarity`, `label`); ties go to toxic ones, and
+        then to the smaller id. A null or empty text has none, and gets the score of the prior. Texts of any
+        length are read whole. Rows are scored on their own, so repeated rows and null ids come back as they
+        are, and an empty table gives no rows.
         """
 
         def step(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for doc_id, data in rows:
-                nearest, similarities = self._nearest(self.vocabulary.vector(data), self.k)
+            for (_, doc_id), nearest, similarities in self._search(rows, self.k):
                 margin = self.calibration[0] * self._vote(nearest, similarities) + self.calibration[1]
                 evidence = self.example_ids[nearest], similarities, self.example_labels[nearest]
                 yield doc_id, float(_sigmoid(margin)), list(zip(*(column.tolist() for column in evidence)))
 
         schema = "doc_id long, score double, evidence array<struct<doc_id: long, similarity: double, label: int>>"
-        return map_partitions(docs.select(F.col("doc_id").cast("long"), text_bytes()), step, schema)
+        return map_partitions(docs.select(text_bytes(), F.col("doc_id").cast("long")), step, schema, batch_rows=1024)
 
-    def _nearest(self, vector: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.index.nearest(vector, k) if len(vector[0]) else vector
+    def _search(self, rows: Iterable[tuple], k: int) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+        """Each row, which starts with a text, with the numbers and similarities of its nearest examples."""
+        for batch in _batches(rows):
+            found = self.index.nearest(self.vocabulary.vectors([row[0] for row in batch]), k)
+            yield from ((row, *nearest) for row, nearest in zip(batch, found))
 
     def _vote(self, nearest: np.ndarray, similarities: np.ndarray) -> float:
         """The log odds of the neighbours' vote, in which each counts with its squared similarity."""
@@ -118,19 +147,28 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, *, k: int = 15, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 50_000,
+    *,
+    max_indexed: int = 2_048,
+    max_indexed_bytes: int = 32 * 2**20,
+    k: int = 15,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents (`doc_id`, `text`) that have a label (`doc_id`, `toxic`).
 
-    At most `max_examples` of them, drawn by a hash of the id, are indexed, which bounds the size of the
-    model. Every relevant term is kept. Document frequencies are counted over all documents. The score is
-    calibrated by Platt's method on the vote that each example gets from the others.
+    The boosts are learned from at most `max_examples` of them, drawn by a hash of the id. Of those, whole
+    texts up to `max_indexed` and `max_indexed_bytes` are indexed, at most half of either for each label.
+    That bounds the model, which every task gets, and the cost of a search. Document frequencies are
+    counted over all documents. The score is calibrated by Platt's method on the vote that each indexed
+    example gets from the others, with the labels weighted back to their true shares.
 
-    Near copies are all indexed, but a group of them counts as one example in the choice of terms, the
-    prior and the calibration. Otherwise the ordinary words of a much copied toxic text would pass for insults.
+    A group of near copies counts as one example, and one text stands for it in the index. Otherwise the
+    ordinary words of a much copied toxic text would pass for insults.
 
     Null labels and labels without a document are ignored. Equal texts are one example, and where labels
-    conflict toxic wins. Without toxic examples every text gets the same low score.
+    conflict toxic wins. Without toxic examples every text gets a low score.
     """
     texts = unique_texts(docs).select("doc_id", text_bytes())
     labelled = binary_labels(labels, "toxic").join(texts.select("doc_id"), "doc_id", "left_semi")
@@ -139,53 +177,88 @@ def fit_toxicity(
     examples = examples.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     examples, totals = _with_shares(materialize(examples, "examples"))
 
-    terms, relevance = _select_terms(examples, totals["toxic"] / max(totals["shares"], 1))
-    vocabulary = Vocabulary(terms, relevance**2 * _inverse_frequencies(texts, Vocabulary(terms, relevance)))
+    chosen = _choose_indexed(examples, max_indexed // 2, max_indexed_bytes // 2, seed)
+    marked = examples.join(broadcast_if_small(chosen, max_indexed), "doc_id", "left")
+    marked = marked.select("data", "doc_id", "label", "shares", "indexed")
+    indexed = materialize(marked.where("indexed").select("data", "doc_id", "label"), "indexed-examples")
 
-    def vectorize(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc_id, label, shares, *vocabulary.vector(data)) for data, doc_id, label, shares in rows)
+    terms, relevance = _rate_terms(marked, totals["toxic"] / max(totals["shares"], 1))
+    inverse_frequencies = _inverse_frequencies(texts, Vocabulary(terms, relevance))
+    vocabulary = Vocabulary(terms, (PLAIN_FACTOR + relevance**2) * inverse_frequencies)
+
+    # With toxic and clean examples in blocks of their own, a text can skip those of the other kind.
+    table = indexed.toArrow().sort_by([("label", "descending"), ("doc_id", "ascending")])
+    ids, marks = table["doc_id"].to_numpy(), table["label"].to_numpy()
+    vectors = vocabulary.vectors(table["data"].to_pylist() or [b""])
+    n_groups = np.array([totals["shares"] - totals["toxic"], totals["toxic"]]) / _SHARES
+    label_weights = n_groups / np.maximum(np.bincount(marks, minlength=2), 1)
 
-    schema = "doc_id long, label int, shares long, terms array<long>, weights array<double>"
-    vectors = materialize(map_partitions(examples, vectorize, schema), "example-vectors")
-    table = vectors.where(F.size("terms") > 0).toArrow().sort_by("doc_id")
-    ids, marks, shares, *columns = (column.to_numpy() for column in table.columns)
     # One more clean example and a tenth of a toxic one keep the share strictly between 0 and 1.
-    prior = (totals["toxic"] - shares @ marks + 0.1 * _SHARES) / (totals["shares"] - shares.sum() + 1.1 * _SHARES)
-    model = ToxicityModel(vocabulary, BlockMaxIndex(list(zip(*columns)), len(terms) + 1), ids, marks, prior, k)
-    return replace(model, calibration=_calibrate(model, vectors))
+    unboosted = np.delete(marks, vectors.holders[np.append(relevance, 0)[vectors.terms] > 0])
+    prior = (label_weights[unboosted] @ unboosted + 0.1) / (label_weights[unboosted].sum() + 1.1)
+    model = ToxicityModel(vocabulary, BlockMaxIndex(vectors, len(terms) + 1), ids, marks, prior, k)
+    return replace(model, calibration=_calibrate(model, indexed, label_weights))
+
+
+def _batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Rows that start with a text, a few at a time, and long ones alone."""
+    batch, n_bytes = [], 0
+    for row in rows:
+        batch.append(row)
+        n_bytes += len(row[0])
+        if len(batch) == TEXTS_PER_SEARCH or n_bytes >= BYTES_PER_SEARCH:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch
 
 
 def _with_shares(examples: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Give each example its `shares` of its group of near copies, and total those of all and of the toxic ones."""
+    """Give each example its group of near copies and its `shares` of that; total those of all and of the toxic."""
     groups = near_duplicate_groups(examples.select("doc_id", F.col("data").cast("string").alias("text")))
     groups = materialize(groups.select("doc_id", "component_id"), "example-groups")
     each = groups.groupBy("component_id").agg(F.ceil(_SHARES / F.count("*")).alias("shares"))
     shares = lookup(groups, each, ["component_id"], "inner").join(examples.select("doc_id", "label"), "doc_id")
     sums = {"n": F.count("*"), "shares": F.sum("shares"), "toxic": F.sum(F.col("shares") * F.col("label"))}
-    shares, totals = materialize_counting(shares.select("doc_id", "label", "shares"), "example-shares", **sums)
-    examples = examples.join(broadcast_if_small(shares.drop("label"), totals["n"]), "doc_id")
-    return examples.select("data", "doc_id", "label", "shares"), totals
+    shares, totals = materialize_counting(shares, "example-shares", **sums)
+    return examples.join(broadcast_if_small(shares.drop("label"), totals["n"]), "doc_id"), totals
 
 
-def _select_terms(examples: DataFrame, toxic_share: float) -> tuple[list[str], np.ndarray]:
-    """All relevant terms, and their relevance by the Wilson lower bound of the toxic share of their mentions."""
+def _choose_indexed(examples: DataFrame, n_per_label: int, bytes_per_label: int, seed: int) -> DataFrame:
+    """The `doc_id`s to index: the first of each group of near copies and label, drawn until a bound is reached."""
+    firsts = examples.groupBy("component_id", "label").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by(F.length("data"), "doc_id").alias("n_bytes")
+    )
+    drawn = Window.partitionBy("label").orderBy(uniform("doc_id", seed=seed), "doc_id")
+    fits = (F.row_number().over(drawn) <= n_per_label) & (F.sum("n_bytes").over(drawn) <= bytes_per_label)
+    marked = firsts.where(F.col("n_bytes") <= bytes_per_label).select("doc_id", fits.alias("indexed"))
+    return materialize(marked.where("indexed"), "indexed-ids")
+
+
+def _rate_terms(examples: DataFrame, toxic_share: float) -> tuple[list[str], np.ndarray]:
+    """All words and the boosted stems of the indexed examples, with the relevance of those that earn a boost.
+
+    It goes by the Wilson lower bound of the toxic share of a term's mentions in all examples.
+    """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for batch in batched(rows, EXAMPLES_PER_COUNT):
-            total, toxic = Counter(), Counter()
-            for data, _, label, shares in batch:
+            total, toxic, in_index = Counter(), Counter(), set()
+            for data, _, label, shares, indexed in batch:
                 mentions = _mentions(data, shares)
                 total.update(mentions)
                 toxic.update(mentions if label else ())
-            yield from ((term, n, toxic[term]) for term, n in total.items())
+                in_index.update(mentions if indexed else ())
+            yield from ((term, n, toxic[term], int(term in in_index)) for term, n in total.items())
 
-    counts = map_partitions(examples, count, "term string, n long, toxic long").groupBy("term").sum("n", "toxic")
+    counts = map_partitions(examples, count, "term string, n long, toxic long, indexed int").groupBy("term").sum()
     n, toxic, z = F.col("sum(n)") / (_PARTS * _SHARES), F.col("sum(toxic)") / (_PARTS * _SHARES), STANDARD_ERRORS
     lower = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
-    rated = counts.select("term", F.try_divide(lower - toxic_share, F.lit(1 - toxic_share)).alias("relevance"))
-    relevant = rated.where(F.col("relevance") >= LEAST_RELEVANCE).toArrow()
-    relevant = relevant.sort_by([("relevance", "descending"), ("term", "ascending")])
-    return relevant["term"].to_pylist(), relevant["relevance"].to_numpy()
+    relevance = F.try_divide(lower - toxic_share, F.lit(1 - toxic_share))
+    earned = F.when(relevance >= LEAST_RELEVANCE, relevance).otherwise(0.0)
+    rated = counts.where(F.col("sum(indexed)") > 0).select("term", earned.alias("relevance"))
+    table = rated.where("endswith(term, ' ') OR relevance > 0").toArrow().sort_by("term")
+    return table["term"].to_pylist(), table["relevance"].to_numpy()
 
 
 def _mentions(data: bytes, shares: int) -> dict[str, int]:
@@ -198,32 +271,41 @@ def _mentions(data: bytes, shares: int) -> dict[str, int]:
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Smoothed inverse document frequencies. The slot after the last term counts all documents."""
-    n_terms = len(vocabulary.weights)
+    """Smoothed inverse document frequencies over all texts, which the slot of the length counts."""
+    n_slots = len(vocabulary.weights)
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        holders = Counter()
-        for _, data in rows:
-            holders.update([n_terms, *vocabulary.counts(data)])
-        return iter(holders.items())
-
-    frequencies = np.zeros(n_terms + 1)
-    for term, n in map_partitions(texts, count, "term int, n long").groupBy("term").sum("n").collect():
-        frequencies[term] = n
+        holders = np.zeros(n_slots, np.int64)
+        for batch in _batches(rows):
+            np.add.at(holders, vocabulary.counts([data for (data,) in batch]).terms, 1)
+            holders[-1] += len(batch)
+        return ((start, holders[start : start + TERMS_PER_ROW]) for start in range(0, n_slots, TERMS_PER_ROW))
+
+    def add_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((start, sum(counts for _, counts in parts)) for start, parts in groupby(rows, key=itemgetter(0)))
+
+    schema = "start int, counts array<long>"
+    summed = map_partitions(gather(map_partitions(texts.select("data"), count, schema, 16), ["start"]), add_up, schema)
+    frequencies = np.zeros(n_slots)
+    for start, counts in summed.collect():
+        frequencies[start : start + len(counts)] = counts
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _calibrate(model: ToxicityModel, vectors: DataFrame) -> tuple[float, float]:
+def _calibrate(model: ToxicityModel, indexed: DataFrame, label_weights: np.ndarray) -> tuple[float, float]:
     """A logistic fit of the labels to leave-one-out votes, drawn towards the vote itself when they are few."""
 
     def vote(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, label, shares, *vector in rows:
-            nearest, similarities = model._nearest(tuple(vector), model.k + 1)
+        for (_, doc_id, label), nearest, similarities in model._search(rows, model.k + 1):
             others = np.flatnonzero(model.example_ids[nearest] != doc_id)[: model.k]
-            yield doc_id, model._vote(nearest[others], similarities[others]), label, shares / _SHARES
+            yield doc_id, model._vote(nearest[others], similarities[others]), label
+
+    table = map_partitions(indexed, vote, "doc_id long, vote double, label int").toArrow()
+    _, votes, labels = (column.to_numpy() for column in table.sort_by("doc_id").columns)
+    return _fit_logistic(votes, labels, label_weights[labels])
+
 
-    table = map_partitions(vectors, vote, "doc_id long, vote double, label int, weight double").toArrow()
-    _, votes, labels, weights = (column.to_numpy() for column in table.sort_by("doc_id").columns)
+def _fit_logistic(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     inputs, start = np.column_stack([votes, np.ones(len(votes))]), np.array([1.0, 0.0])
     fitted = start.copy()
     for _ in range(100):
