@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bucketframe.models import copy_failure, copy_time, task_count
 from bucketframe.models.features import copy_attempts
 from bucketframe.models.sync_forecast import forecast_syncs
+from bucketframe.operators import throughput
 from bucketframe.operators.diff import objects_to_copy
 from bucketframe.sources.tables import read_table
 
@@ -33,6 +34,11 @@ def recommend_task_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_count.recommend_task_count(*_history(spark, data_dir))
 
 
+def task_count_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The throughput and error rate that large syncs measured at each task count, and the count to use."""
+    return throughput.task_count_curves(read_table(spark, data_dir, "sync_samples"))
+
+
 def sync_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each rule's outstanding copies will take and how many will fail, by models of all history."""
     transfers, runs, configs = _history(spark, data_dir)

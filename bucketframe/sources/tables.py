@@ -38,6 +38,10 @@ SCHEMAS = {
         "write_id long, object_key string, size_bytes long, body binary, user_metadata map<string,string>, "
         "written_at timestamp"
     ),
+    "sync_samples": (
+        "sample_id long, sync_id long, origin_bucket string, dest_bucket string, n_tasks int, "
+        "started_at timestamp, duration_ms long, n_copied long, n_server_errors long"
+    ),
     "bucket_configs": (
         "bucket_name string, cloud string, cloud_region string, endpoint_url string, account_name string"
     ),

@@ -82,6 +82,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for number, count in enumerate([None, -5, 0, 1, 256, 257, 6_000_000_000, 2**63 - 1] * 3)
         ],
         "origin_writes": _writes(random),
+        "sync_samples": _samples(random),
     }
 
 
@@ -105,6 +106,12 @@ def _writes(random: Random) -> list[tuple]:
     ]
 
 
+def _samples(random: Random) -> list[tuple]:
+    choices = [None, 16, 64, 4900], [at(0)], [None, 0, 1000, 60_000], [None, 0, 99, 6000], [None, 0, 0, 1, 70]
+    samples = [(number, 1, *random.sample(BUCKETS[:4], 2), *map(random.choice, choices)) for number in range(300)]
+    return samples + samples[:40]
+
+
 def _test_objects(random: Random) -> list[tuple]:
     def flipped(body: bytes, *positions: int) -> bytes:
         return bytes(byte ^ (position in positions) for position, byte in enumerate(body))
