@@ -42,13 +42,8 @@ def copy_in_parts(
     run = Run("copy-in-parts", options, origin, dest, part_bytes=part_bytes)
 
     missing = missing_work(run, snapshot_listings(run, origin, dest))
-    # A listed size is only what the store reports, whereas parts are cut by the body's own length.
-    objects = run.snapshot_once(
-        "objects",
-        lambda: origin.describe(missing.rows, run.tasks_for(missing.n_objects)),
-        n_unreadable=F.count("error_text"),
-        body_bytes=F.sum("size_bytes"),
-    )
+    totals = {"n_unreadable": F.count("error_text"), "body_bytes": F.sum("size_bytes")}
+    objects = run.snapshot("objects", _described(run, origin, missing), **totals)
     if run.counts["n_unreadable"]:
         run.record(COPY, objects.where("error_text IS NOT NULL").withColumn("status", F.lit(FAILED)))
     work = Work(objects.where("error_text IS NULL").drop("error_text"), missing.n_objects, run.counts["body_bytes"])
@@ -96,3 +91,12 @@ def upload_in_parts(
     if run.counts["n_incomplete"]:
         run.record(action, uploads.where("error_text IS NOT NULL").withColumn("status", F.lit(FAILED)))
     run.apply(action, replace(objects, rows=uploads.where("error_text IS NULL")), dest.complete_uploads)
+
+
+def _described(run: Run, origin: Bucket, missing: Work) -> DataFrame:
+    """The objects with their bodies' own lengths. Those that a resumed run has begun keep the version that it saw."""
+    tasks, earlier = run.tasks_for(missing.n_objects), run.inherited("objects")
+    if earlier is None:
+        return origin.describe(missing.rows, tasks)
+    begun = earlier.where("error_text IS NULL")
+    return begun.unionByName(origin.describe(missing.rows.join(begun, "object_key", "left_anti"), tasks))

@@ -200,9 +200,13 @@ class Run:
 
     def snapshot_once(self, name: str, find_rows: Callable[[], DataFrame], **counts: Column) -> DataFrame:
         """Like `snapshot`, but if a resumed run has stored these rows, they are not found again."""
-        stored = next((run for run in self._resumed if name in paths.finished_writes(self.spark, run)), None)
-        rows = self.spark.read.parquet(paths.join(stored, name)) if stored else find_rows()
-        return self.snapshot(name, rows, **counts)
+        rows = self.inherited(name)
+        return self.snapshot(name, find_rows() if rows is None else rows, **counts)
+
+    def inherited(self, name: str) -> DataFrame | None:
+        """The latest snapshot of a name that a resumed run has stored, if any."""
+        folder = next((run for run in self._resumed if name in paths.finished_writes(self.spark, run)), None)
+        return folder and self.spark.read.parquet(paths.join(folder, name))
 
     def unsettled(self, action: str, rows: DataFrame) -> DataFrame:
         """The rows for which no resumed run has seen an action through."""

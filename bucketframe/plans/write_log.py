@@ -16,7 +16,7 @@ from bucketframe.plans.run import JobOptions, Progress, Report, Run, Work, check
 from bucketframe.plans.sync import COPIED, sync_buckets
 from bucketframe.sources import paths
 from bucketframe.sources.batch_table import BatchTable, periods_of
-from bucketframe.sources.bucket import NO_SUCH_KEY, Bucket, with_status
+from bucketframe.sources.bucket import NO_SUCH_KEY, Bucket, BucketError, with_status
 from bucketframe.sources.places import BODY_OPTIONS, PLACE_TYPE, row_place, rows_at, with_places
 from bucketframe.sources.scratch import materialize
 
@@ -101,6 +101,9 @@ class WriteLogSync:
         self._origin.check()
         self._dest.check(write=True)
         spark, path = self._dest.spark, paths.join(self._folder, "job.json")
+        for bucket in (self._origin, self._dest):
+            if paths.overlap(paths.qualify(spark, self._folder), bucket.location):
+                raise BucketError(f"the folder {self._folder} overlaps {bucket.location}")
         job = {"origin": self._origin.location, "dest": self._dest.location, "style": self._options.style}
         if not paths.exists(spark, path):
             paths.write_json(spark, path, job)

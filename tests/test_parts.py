@@ -105,6 +105,17 @@ def test_versions_are_never_mixed_and_a_taken_key_is_never_replaced(spark, tmp_p
     )
 
 
+def test_an_object_that_could_not_be_described_is_taken_up_by_a_resumed_run(spark, tmp_path):
+    origin, dest = make_bucket(spark, tmp_path, "s3", OBJECTS), make_bucket(spark, tmp_path, "azure", {})
+    unreliable(origin, tmp_path, {("stat", "large"): 1})
+    with pytest.raises(JobFailed) as failure:
+        copy_in_parts(origin, dest, 100, JobOptions(style=None))
+    report = copy_in_parts(origin, dest, 100, JobOptions(style=None, resume=failure.value.report.folder))
+
+    assert (report.counts["part_ok"], contents_of(dest)) == (2, OBJECTS)
+    assert ledger_of(report.ledger) == {(key, "copy", "ok") for key in OBJECTS}
+
+
 def test_unfit_part_sizes_are_refused_and_a_dry_run_stores_nothing(spark, tmp_path):
     origin, dest = make_bucket(spark, tmp_path, "table", OBJECTS), make_bucket(spark, tmp_path, "table", {})
     with pytest.raises(BucketError, match="no parts under 5242880 bytes"):

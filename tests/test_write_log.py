@@ -6,11 +6,13 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from bucketframe.plans.objects import write_objects
 from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, stop_after
+from bucketframe.plans.sync import sync_buckets
 from bucketframe.plans.write_log import WriteLogSync, newest_writes
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.tables import SCHEMAS
-from tests.buckets import contents_of, make_bucket, plain, unreliable
+from tests.buckets import contents_of, make_bucket, object_rows, plain, unreliable
 from tests.support import arrow_table, assert_same_rows, at, plan_of, rows_of, spark_settings, table
 
 DAY = 86_400
@@ -66,6 +68,11 @@ def test_daily_passes_list_nothing_and_touch_only_written_keys(spark, tmp_path,
     assert_same_rows(passes_of(replica), PASSES)
     assert "1 writes reached the log after their date" in caplog.text
 
+    # The origin has taken the same writes, so the migration that ends it all only has to delete.
+    write_objects(spark.createDataFrame(object_rows(CURRENT)), origin)
+    final = sync_buckets(origin, dest, JobOptions(style=None), delete=True)
+    assert (final.counts["copy_ok"], final.counts["delete_ok"]) == (0, len(CURRENT))
+
 
 def test_a_pass_that_stopped_after_its_writes_still_reports_what_it_changed(spark, tmp_path):
     origin, dest = make_bucket(spark, tmp_path, "table", ORIGIN), make_bucket(spark, tmp_path, "table", DEST)
