@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketframe.functions.numbers import DAY, period_number, sum_or_zero
-from bucketframe.functions.objects import body_digest, body_length, metadata_digest, object_description
+from bucketframe.functions.objects import body_digest, body_length, metadata_digest, metadata_text
 from bucketframe.operators.keyspace import filter_scope
 from bucketframe.plans.ledger import COPY, LEDGER_SCHEMA
 from bucketframe.plans.run import JobOptions, Progress, Report, Run, Work, check_pair
 from bucketframe.plans.sync import COPIED, sync_buckets
 from bucketframe.sources import paths
-from bucketframe.sources.batch_table import BatchTable, periods_of
+from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import NO_SUCH_KEY, Bucket, BucketError, with_status
 from bucketframe.sources.places import BODY_OPTIONS, PLACE_TYPE, row_place, rows_at, with_places
 from bucketframe.sources.scratch import materialize
@@ -27,15 +28,28 @@ CREATED, REPLACED, UNCHANGED = "created", "replaced", "unchanged"
 # The action of a pass that finds an object as it should be.
 SKIP = "skip"
 
+# What a key costs in a hash table, besides its own bytes.
+_BYTES_PER_KEY = 64
+
 _EPOCH = date(1970, 1, 1)
 _WRITE = "day long, object_key string, write_id long, n_writes long"
-_NEWEST_SCHEMA = f"{_WRITE}, body binary, user_metadata map<string,string>"
+_NEWEST_SCHEMA = f"{_WRITE}, size_bytes long, body binary, user_metadata map<string,string>"
 _DECISION_SCHEMA = f"{_WRITE}, change string, size_bytes long, version {PLACE_TYPE}"
 _PASS_SCHEMA = (
     f"pass_date date, {LEDGER_SCHEMA}, write_id long, n_writes long, change string, body_md5 string, meta string"
 )
 
 
+class _Day(NamedTuple):
+    """A date of the log, counted from the epoch, and how much its pass has to do at most."""
+
+    number: int
+    n_writes: int
+    n_keys: int
+    key_bytes: int
+    body_bytes: int
+
+
 class WriteLogSync:
     """One full sync, and then one pass per UTC date that carries over each written key's newest version.
 
@@ -73,7 +87,7 @@ class WriteLogSync:
 
         self._take_new_dates(writes, before)
         done, end = self._passes.last_batch(), ((before or date.max) - _EPOCH).days
-        days = [day for day in self._days_taken() if (done is None or day > done) and day < end]
+        days = [day for day in self._days_taken() if (done is None or day.number > done) and day.number < end]
         for number, day in enumerate(days, start=1):
             run = Run("write-log-pass", self._options, self._origin, self._dest)
             self._carry_over(run, day)
@@ -110,8 +124,10 @@ class WriteLogSync:
         elif paths.read_json(spark, path) != job:
             raise ValueError(f"{self._folder} holds the state of a sync of other buckets or another style")
 
-    def _days_taken(self) -> list[int]:
-        return periods_of(self._newest.rows(), F.col("period"))
+    def _days_taken(self) -> list[_Day]:
+        key_bytes = F.when(F.isnotnull("n_writes"), F.octet_length("object_key") + _BYTES_PER_KEY)
+        totals = F.sum("n_writes"), F.count("n_writes"), F.sum(key_bytes), sum_or_zero("size_bytes")
+        return sorted(_Day(*row) for row in self._newest.rows().groupBy("period").agg(*totals).collect())
 
     def _take_new_dates(self, writes: DataFrame, before: date | None) -> None:
         """Store each new date's newest writes in a partition of their own, so that its pass reads no other's.
@@ -124,34 +140,40 @@ class WriteLogSync:
         if before is not None:
             dated = dated.where(F.col("written_at") < F.timestamp_micros(F.lit((before - _EPOCH).days * DAY)))
         if taken := self._days_taken():
-            is_new = F.col("written_at") >= F.timestamp_micros(F.lit((taken[-1] + 1) * DAY))
-            (n_known,) = self._newest.rows().agg(sum_or_zero("n_writes")).first()
-            if (n_late := dated.where(~is_new).count() - n_known) > 0:
+            is_new = F.col("written_at") >= F.timestamp_micros(F.lit((taken[-1].number + 1) * DAY))
+            if (n_late := dated.where(~is_new).count() - sum(day.n_writes for day in taken)) > 0:
                 log.warning("%d writes reached the log after their date; mirror the buckets to carry them over", n_late)
             dated = dated.where(is_new)
 
         contents, counts = newest_writes(dated, ["day", "object_key"], self._folder)
+        contents = contents.withColumn("size_bytes", body_length())
         self._newest.append(contents.unionByName(counts, allowMissingColumns=True))
 
-    def _carry_over(self, run: Run, day: int) -> None:
+    def _carry_over(self, run: Run, day: _Day) -> None:
         """What to change is stored first, so a repeated pass does not take its own writes for unchanged objects."""
-        stored = self._newest.rows(periods=[day])
+        stored = self._newest.rows(periods=[day.number])
         contents = stored.where("n_writes IS NULL").withColumn("version", row_place())
         counts = stored.where("n_writes IS NOT NULL").select("day", "object_key", "write_id", "n_writes")
-        held = run.snapshot("before", self._dest.locate(counts), n_keys=F.count("*"), held_bytes=F.sum("size_bytes"))
-        tasks = run.tasks_for(run.counts["n_keys"], run.counts["held_bytes"])
-        decisions = self._decisions.append(_decide(counts, contents, self._dest.digests(held, tasks)), day)
 
+        def held() -> DataFrame:
+            return self._dest.fingerprints(counts, day.key_bytes, run.tasks_for(day.n_keys, day.body_bytes))
+
+        def put(changes: DataFrame, tasks: int) -> DataFrame:
+            return self._dest.put(rows_at(contents, changes).found.coalesce(tasks))
+
+        decisions = self._decisions.append(_decide(counts, contents, held()), day.number)
         changes = decisions.where(F.col("change") != UNCHANGED).select("object_key", "size_bytes", "version")
-        work = Work(changes, *changes.agg(F.count("*"), sum_or_zero("size_bytes")).first())
-        run.apply(COPY, work, lambda wave, tasks: self._dest.put(rows_at(contents, wave).found.coalesce(tasks)))
+        run.counts.update(n_writes=day.n_writes, n_keys=day.n_keys)
+        run.apply(COPY, Work(changes, day.n_keys, day.body_bytes), put)
         run.raise_on_failures(COPIED)
 
-        held = run.snapshot("after", self._dest.locate(counts), n_read_back=F.count("*"))
-        found = self._dest.read(held, tasks).select("object_key", *object_description(), "error_text")
-        action = F.when(F.col("change") == UNCHANGED, SKIP).otherwise(COPY)
-        entries = with_status(decisions.join(found, "object_key")).withColumn("action_type", action)
-        self._passes.append(entries.withColumn("pass_date", F.date_from_unix_date(F.lit(day))), day)
+        facts = {
+            "pass_date": F.date_from_unix_date(F.lit(day.number)),
+            "action_type": F.when(F.col("change") == UNCHANGED, SKIP).otherwise(COPY),
+            "error_text": F.when(F.isnull("body_md5"), F.ifnull("error_text", F.lit(NO_SUCH_KEY))),
+            "meta": F.when(F.isnotnull("body_md5"), metadata_text()),
+        }
+        self._passes.append(with_status(decisions.join(held(), "object_key", "left").withColumns(facts)), day.number)
 
 
 def newest_writes(writes: DataFrame, group: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
@@ -169,13 +191,9 @@ def newest_writes(writes: DataFrame, group: list[str], folder: str) -> tuple[Dat
 
 def _decide(counts: DataFrame, contents: DataFrame, held: DataFrame) -> DataFrame:
     """Each written key's `change`, from the digests of its newest write and of the object that is held."""
-    written = contents.select(
-        "object_key",
-        "version",
-        body_length().alias("size_bytes"),
-        body_digest().alias("new_body"),
-        metadata_digest().alias("new_metadata"),
-    )
-    same = (F.col("new_body") == F.col("body_digest")) & (F.col("new_metadata") == F.col("metadata_digest"))
-    change = F.when(F.col("error_text") == NO_SUCH_KEY, CREATED).when(same, UNCHANGED).otherwise(REPLACED)
-    return counts.join(written, "object_key").join(held, "object_key").withColumn("change", change)
+    digests = body_digest().alias("new_body"), metadata_digest().alias("new_metadata")
+    written = counts.join(contents.select("object_key", "version", "size_bytes", *digests), "object_key")
+    absent = F.isnull("body_digest") & F.isnull("error_text")
+    same = (F.col("new_body") == F.col("body_digest")) & (F.col("new_metadata") == metadata_digest())
+    change = F.when(absent, CREATED).when(same, UNCHANGED).otherwise(REPLACED)
+    return written.join(held, "object_key", "left").withColumn("change", change)

@@ -110,6 +110,13 @@ class Bucket(ABC):
     def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
         """The entries of those of the distinct keys that the bucket holds. For a few keys this beats a listing."""
 
+    @abstractmethod
+    def fingerprints(self, keys: DataFrame, key_bytes: int, tasks: int) -> DataFrame:
+        """`body_digest`, `body_md5` and `user_metadata`, or `error_text`, for those of the distinct keys that are held.
+
+        `key_bytes` is the room that the keys take in memory.
+        """
+
     @abstractmethod
     def describe(self, entries: DataFrame, tasks: int) -> DataFrame:
         """The entries with their bodies' true `size_bytes`, and `user_metadata` or `error_text`."""

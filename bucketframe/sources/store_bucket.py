@@ -28,6 +28,7 @@ from bucketframe.sources.bucket import (
     CONFLICT,
     FAILED,
     KEY_TAKEN,
+    NO_SUCH_KEY,
     OK,
     OUTCOME_SCHEMA,
     READ_SCHEMA,
@@ -146,6 +147,16 @@ class StoreBucket(Bucket):
     def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
         return self._request(_spread(keys, tasks), _ENTRY_SCHEMA, _entry_if_held)
 
+    def fingerprints(self, keys: DataFrame, key_bytes: int, tasks: int) -> DataFrame:
+        def fingerprint(client: StoreClient, entry: Row) -> Row:
+            (stream, metadata), md5 = client.open(entry["object_key"]), hashlib.md5(usedforsecurity=False)
+            with closing(stream):
+                digest = digest_stream(stream, md5.update)
+            return {"body_digest": digest, "body_md5": md5.hexdigest(), "user_metadata": metadata}
+
+        found = self._per_object(_spread(keys, tasks), f"{_DIGEST_SCHEMA}, body_md5 string", fingerprint)
+        return found.where(~F.equal_null("error_text", F.lit(NO_SUCH_KEY)))
+
     def describe(self, entries: DataFrame, tasks: int) -> DataFrame:
         def describe_object(client: StoreClient, entry: Row) -> Row:
             found, metadata = client.stat(entry["object_key"]), client.metadata(entry["object_key"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple, Protocol
 
 from bucketframe.sources.bucket import CHANGED_SINCE_LISTING, NO_SUCH_KEY, NO_SUCH_UPLOAD
@@ -98,11 +98,12 @@ class StoreClient(Protocol):
         """Delete up to `KEYS_PER_DELETE` objects in one request, and return the keys that are gone."""
 
 
-def digest_stream(stream: BinaryIO) -> bytes:
-    """The SHA-256 of what is left in a stream, read a chunk at a time."""
+def digest_stream(stream: BinaryIO, *also: Callable[[bytes], None]) -> bytes:
+    """The SHA-256 of what is left in a stream, read a chunk at a time. Other hashes may `also` be fed the chunks."""
     digest = hashlib.sha256()
     while chunk := stream.read(CHUNK_BYTES):
-        digest.update(chunk)
+        for update in (digest.update, *also):
+            update(chunk)
     return digest.digest()
 
 

@@ -32,7 +32,7 @@ from bucketframe.sources.bucket import (
     with_status,
 )
 from bucketframe.sources.places import BODY_OPTIONS, PLACE_TYPE, row_place, rows_at
-from bucketframe.sources.scratch import materialize_counting, no_rows
+from bucketframe.sources.scratch import materialize, materialize_counting, no_rows
 from bucketframe.sources.tables import OBJECTS_SCHEMA
 
 DESCRIPTOR = "bucket.json"
@@ -40,6 +40,8 @@ DESCRIPTOR = "bucket.json"
 # A body is one value in a row.
 MAX_BODY_BYTES = 2**31 - 2**20
 
+MAX_KEY_BYTES_BROADCAST = 64 * 2**20
+
 # A row with `error_text` records a refused put. It is kept for the ledger and is not an object.
 # A delete that `hides` a version ranks just above that row, and so below any later put.
 _CHANGES_SCHEMA = f"{OBJECTS_SCHEMA}, deleted boolean, hides {PLACE_TYPE}, error_text string"
@@ -101,8 +103,16 @@ class TableBucket(Bucket):
         return keys.select("object_key").join(self.holding(keys), "object_key", "left")
 
     def holding(self, keys: DataFrame, tasks: int | None = None) -> DataFrame:
-        asked = (None if rows is None else rows.join(keys, "object_key", "left_semi") for rows in self._layers())
-        return _live(*asked, "size_bytes", "version")
+        return self._scan_keys(keys, "size_bytes", "version")
+
+    def fingerprints(self, keys: DataFrame, key_bytes: int, tasks: int) -> DataFrame:
+        """A few keys are broadcast to the scan. Of many, the places are looked up first."""
+        columns = body_digest().alias("body_digest"), F.md5("body").alias("body_md5"), "user_metadata"
+        if key_bytes <= MAX_KEY_BYTES_BROADCAST:
+            found = self._scan_keys(F.broadcast(keys.select("object_key")), *columns)
+            return found.withColumn("error_text", F.lit(None).cast("string"))
+        entries = materialize(self.holding(keys), "held-keys")
+        return self._objects_at(entries).select("object_key", *columns, "error_text")
 
     def describe(self, entries: DataFrame, tasks: int) -> DataFrame:
         found = self._objects_at(entries).withColumn("size_bytes", body_length())
@@ -202,6 +212,10 @@ class TableBucket(Bucket):
         changes = self._changes.rows(since=(compacted or 0) + 1).where("error_text IS NULL")
         return base, changes.select(*columns, "deleted", row_place("batch").alias("version"), "hides")
 
+    def _scan_keys(self, keys: DataFrame, *columns: Column | str) -> DataFrame:
+        asked = (None if rows is None else rows.join(keys, "object_key", "left_semi") for rows in self._layers())
+        return _live(*asked, *columns)
+
     def _all_rows(self) -> DataFrame:
         base, changes = self._layers()
         return base if changes is None else base.unionByName(changes.drop("hides"))

@@ -10,6 +10,7 @@ from bucketframe.plans.objects import write_objects
 from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, stop_after
 from bucketframe.plans.sync import sync_buckets
 from bucketframe.plans.write_log import WriteLogSync, newest_writes
+from bucketframe.sources import table_bucket
 from bucketframe.sources.bucket import BucketError
 from bucketframe.sources.tables import SCHEMAS
 from tests.buckets import contents_of, make_bucket, object_rows, plain, unreliable
@@ -74,12 +75,14 @@ def test_daily_passes_list_nothing_and_touch_only_written_keys(spark, tmp_path,
     assert (final.counts["copy_ok"], final.counts["delete_ok"]) == (0, len(CURRENT))
 
 
-def test_a_pass_that_stopped_after_its_writes_still_reports_what_it_changed(spark, tmp_path):
+def test_a_pass_that_stopped_after_its_writes_still_reports_what_it_changed(spark, tmp_path, monkeypatch):
     origin, dest = make_bucket(spark, tmp_path, "table", ORIGIN), make_bucket(spark, tmp_path, "table", DEST)
     writes, folder = table(spark, "origin_writes", WRITES), str(tmp_path / "job")
+    WriteLogSync(origin, dest, folder).catch_up(writes, before=FIRST)
     with pytest.raises(JobStopped):
-        WriteLogSync(origin, dest, folder, JobOptions(on_progress=stop_after("after"))).catch_up(writes)
+        WriteLogSync(origin, dest, folder, JobOptions(on_progress=stop_after("copy"))).catch_up(writes)
 
+    monkeypatch.setattr(table_bucket, "MAX_KEY_BYTES_BROADCAST", 0)
     replica = WriteLogSync(origin, dest, folder)
     assert [report.counts["copy_ok"] for report in replica.catch_up(writes)] == [2, 2]
     assert replica.catch_up(writes) == []
