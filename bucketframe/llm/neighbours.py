@@ -1,22 +1,32 @@
-"""Nearest neighbours by Euclidean distance, with a vantage-point tree per shard (Yianilos, 1993)."""
+"""Nearest neighbours by Euclidean distance, with a vantage-point tree per shard (Yianilos, 1993).
+
+Top-level vantage points divide space into cells, and each cell's vectors into shards. The trees stay
+where they are stored, and bounded blocks of queries are sent past them. A query first searches its own
+cell, and takes the k-th distance found there along to skip the other cells and branches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bucketframe.llm.corpus import one_row_per_id
+from bucketframe.llm.corpus import one_row_per_id, uniform
 from bucketframe.llm.tasks import map_groups, map_partitions
-from bucketframe.operators.skew import shuffle_width
-from bucketframe.sources.scratch import materialize, new_folder, save
+from bucketframe.operators.skew import lookup
+from bucketframe.sources.scratch import materialize, materialize_counting, new_folder, no_rows, save
 
 LEAF_SIZE = 32
 
+# The top-level vantage points, which every task gets, have at most this many components in all.
+MAX_PIVOT_VALUES = 2**20
+
 # Rounding may put a bound this far, relatively, above a distance that it cannot truly exceed.
 _ROUNDING = 1e-9
 
@@ -33,66 +43,126 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return one_row_per_id(vectors.where(finite & nonzero), "vec_id", "embedding")
 
 
+class _Block(NamedTuple):
+    """Queries of one length, each with its `home` cell, its distance to that cell's pivot, and its `reach`."""
+
+    ids: np.ndarray
+    targets: np.ndarray
+    home: np.ndarray
+    home_distance: np.ndarray
+    reach: np.ndarray
+
+
 @dataclass(frozen=True)
 class VantagePointIndex:
-    """Stored trees, one row each. A tree lists its vectors so that every node is a range of them.
+    """Stored trees, one row each, and the `pivots` of the cells, by the length of their vectors.
 
-    A node's first vector is its vantage point, the nearer half of the rest follows and then the farther
-    half. `radii` holds the distance that parts the halves, at the vantage point's position.
+    A tree lists its vectors so that every node is a range of them. A node's first vector is its vantage
+    point, the nearer half of the rest follows and then the farther half. `radii` holds the distance that
+    parts the halves, at the vantage point's position, and `extent` the greatest from the cell's pivot.
     """
 
     trees: DataFrame
-    n_shards: int
+    pivots: dict[int, np.ndarray]
 
     @classmethod
     def build(cls, rows: DataFrame, shard_size: int = 4096, path: str | None = None) -> VantagePointIndex:
-        """Index all `usable_vectors`. Shards go by a hash of the id, so a common vector burdens no task."""
-        vectors = usable_vectors(rows)
-        n_shards = max(1, ceil(vectors.count() / shard_size))
-        sharded = _dealt(vectors, "shard", n_shards)
-        schema = "shard long, dimensions int, ids array<long>, points array<double>, radii array<double>"
-        trees = map_groups(sharded, ["shard", "dimensions"], _plant, schema, batch_rows=1)
-        return cls(save(trees, path or new_folder(rows.sparkSession, "vantage-point-trees")), n_shards)
+        """Index all `usable_vectors`, each in the cell of the nearest pivot. The pivots are drawn by hash.
 
-    def search(self, queries: DataFrame, k: int = 10, relax: float = 1.0, block_size: int = 1024) -> DataFrame:
+        A crowded cell is cut into shards by a hash of the id, so a common vector burdens no task.
+        """
+        vectors = usable_vectors(rows)
+        n_vectors, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        n_pivots = min(ceil(n_vectors / shard_size), MAX_PIVOT_VALUES // (longest or 1))
+        drawn = [row.embedding for row in vectors.orderBy(uniform("vec_id", seed=0)).take(n_pivots)]
+        pivots = {size: np.array([pivot for pivot in drawn if len(pivot) == size]) for size in set(map(len, drawn))}
+
+        def assign(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for vec_id, vector in rows:
+                yield len(vector), *_nearest_pivot(pivots, vector), vec_id, vector
+
+        schema = "dimensions int, cell int, distance double, vec_id long, embedding array<double>"
+        placed, cell = materialize(map_partitions(vectors, assign, schema), "cells"), ["dimensions", "cell"]
+        counts = placed.groupBy(*cell).agg(F.ceil(F.count("*") / shard_size).alias("shard"))
+        sharded = lookup(placed, counts, cell, "inner").withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shard"))
+        schema = "dimensions int, cell int, shard long, extent double, ids array<long>, points array<double>"
+        trees = map_groups(sharded, [*cell, "shard"], _plant, f"{schema}, radii array<double>", batch_rows=1)
+        return cls(save(trees, path or new_folder(rows.sparkSession, "vantage-point-trees")), pivots)
+
+    def search(self, queries: DataFrame, k: int = 10, relax: float = 1.0, block_values: int = 2**22) -> DataFrame:
         """The k nearest other vectors of each usable query: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-        A branch is skipped if the triangle inequality puts it more than 1 / `relax` times the k-th distance
-        away. With `relax` 1 the search is exact, and otherwise no distance exceeds the true one of its rank
-        by more than that factor. The score is the exact distance, and ties go to the smaller id. A query
-        meets only vectors of its own length, and never the one with its own id.
+        A cell or branch is skipped if the triangle inequality puts it more than 1 / `relax` times the k-th
+        distance away. With `relax` 1 the search is exact, and otherwise no distance exceeds the true one of
+        its rank by more than that factor. The score is the exact distance, and ties go to the smaller id. A
+        query meets only vectors of its own length, and never the one with its own id. If either table is
+        empty, so is the result.
 
-        Queries go to the shards in blocks, and only each shard's k best per query are shuffled.
+        Queries are broadcast in blocks of about `block_values` components. Only the candidates that beat
+        the k-th distance of the home cell are shuffled, at most k per query and task.
         """
         if relax < 1:
             raise ValueError("relax must be at least 1")
-        queries = materialize(usable_vectors(queries), "query-vectors")
-        n_blocks = max(1, ceil(queries.count() / block_size))
-        blocks = _dealt(queries, "block", n_blocks).groupBy("block", "dimensions")
-        blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")).selectExpr(
-            "block", "dimensions", "queries.vec_id AS query_ids", "flatten(queries.embedding) AS targets"
-        )
-
-        def spread(rows: DataFrame, over: str, n: int) -> DataFrame:
-            copies = rows.withColumn(over, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1))))
-            return copies.repartition(shuffle_width(rows.sparkSession), "shard", "block", "dimensions")
-
-        def step(tiles: Iterator[tuple]) -> Iterator[tuple]:
-            for ids, points, radii, query_ids, targets in tiles:
-                tree = ids, points.reshape(len(ids), -1), radii
-                yield from _search_tree(tree, query_ids, targets.reshape(len(query_ids), -1), k, relax)
-
-        tiles = spread(self.trees, "block", n_blocks).join(
-            spread(blocks, "shard", self.n_shards).hint("merge"), ["shard", "block", "dimensions"]
-        )
-        tiles = tiles.select("ids", "points", "radii", "query_ids", "targets")
-        found = map_partitions(tiles, step, "query_id long, vec_id long, score double")
+        queries, totals = materialize_counting(usable_vectors(queries), "query-vectors", n=F.sum(F.size("embedding")))
+        n_blocks = ceil(totals["n"] / block_values)
+        queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), max(n_blocks, 1)))
+        if n_blocks > 1:
+            queries = save(queries.repartition("block"), new_folder(queries.sparkSession, "query-blocks"), "block")
+
+        found = [no_rows(queries.sparkSession, "query_id long, rank int, vec_id long, score double")]
+        for number in range(n_blocks):
+            for block in self._blocks(queries.where(F.col("block") == number)):
+                found.append(self._search_block(block, k, relax))
+        return reduce(DataFrame.union, found)
+
+    def _blocks(self, queries: DataFrame) -> Iterator[_Block]:
+        table = queries.toArrow().sort_by("vec_id")
+        ids, vectors = table["vec_id"].to_numpy(), table["embedding"].to_numpy()
+        sizes = np.array([len(vector) for vector in vectors])
+        for size in np.unique(sizes):
+            targets = np.stack(vectors[sizes == size])
+            homes = map(np.array, zip(*(_nearest_pivot(self.pivots, target) for target in targets)))
+            yield _Block(ids[sizes == size], targets, *homes, np.full(len(targets), np.inf))
+
+    def _search_block(self, block: _Block, k: int, relax: float) -> DataFrame:
+        at_home = materialize(self._visit(block, k, relax, at_home=True), "home-neighbours")
+        kth = at_home.groupBy("query_id").agg(F.max("score").alias("reach"), F.count("*").alias("n"))
+        kth, reach = kth.where(F.col("n") >= k).toArrow(), block.reach.copy()
+        reach[np.searchsorted(block.ids, kth["query_id"].to_numpy())] = kth["reach"].to_numpy()
+
+        found = at_home.union(self._visit(block._replace(reach=reach), k, relax, at_home=False))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return materialize(ranked.where(F.col("rank") <= k), "neighbours")
+
+    def _visit(self, block: _Block, k: int, relax: float, at_home: bool) -> DataFrame:
+        """Each task's best candidates, from the first shard of each query's own cell or else from all others."""
+        pivots = _pivots_of(self.pivots, block.targets.shape[1])
+
+        def step(trees: Iterator[tuple]) -> Iterator[tuple]:
+            nearest = _Nearest(block, k, relax)
+            for cell, shard, extent, ids, points, radii in trees:
+                asking = np.flatnonzero(((block.home == cell) & (shard == 0)) == at_home)
+                distances = _distances(block.targets[asking], pivots[cell])
+                # A cell's vectors lie within its extent, and are no farther from its pivot than from any other.
+                gaps = np.maximum(distances - extent, (distances - block.home_distance[asking]) / 2)
+                asking = asking[nearest.within_reach(asking, gaps - _ROUNDING * (distances + extent))]
+                nearest.search_tree(asking, ids, points.reshape(len(ids), -1), radii)
+            return nearest.found()
+
+        trees = self.trees.where(F.col("dimensions") == block.targets.shape[1]).drop("dimensions")
+        trees = trees.where("shard = 0") if at_home else trees
+        return map_partitions(trees, step, "query_id long, vec_id long, score double")
 
 
-def _dealt(vectors: DataFrame, part: str, n_parts: int) -> DataFrame:
-    return vectors.withColumns({part: F.pmod(F.xxhash64("vec_id"), n_parts), "dimensions": F.size("embedding")})
+def _pivots_of(pivots: dict[int, np.ndarray], dimensions: int) -> np.ndarray:
+    """Vectors of a length that no pivot has share one cell around the origin."""
+    return pivots[dimensions] if dimensions in pivots else np.zeros((1, dimensions))
+
+
+def _nearest_pivot(pivots: dict[int, np.ndarray], vector: np.ndarray) -> tuple[int, float]:
+    distances = _distances(_pivots_of(pivots, len(vector)), vector)
+    return int(distances.argmin()), float(distances.min())
 
 
 def _distances(targets: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -104,8 +174,8 @@ def _middle(low: int, high: int) -> int:
 
 
 def _plant(shard: list[tuple]) -> Iterator[tuple]:
-    shard.sort(key=lambda row: row[2])
-    ids, points = np.array([row[2] for row in shard]), np.stack([row[3] for row in shard])
+    *_, extents, ids, points = zip(*sorted(shard, key=lambda row: row[4]))
+    ids, points = np.array(ids), np.stack(points)
     radii, nodes = np.zeros(len(ids)), [(0, len(ids))]
     while nodes:
         low, high = nodes.pop()
@@ -118,43 +188,52 @@ def _plant(shard: list[tuple]) -> Iterator[tuple]:
             ids[low:high], points[low:high] = ids[low:high][order], points[low:high][order]
             radii[low] = distances[order[_middle(low, high) - low]]
             nodes += [(low + 1, _middle(low, high)), (_middle(low, high), high)]
-    yield *shard[0][:2], ids, points.ravel(), radii
+    yield *shard[0][:3], max(extents), ids, points.ravel(), radii
+
+
+class _Nearest:
+    """The best candidates that one task has found so far for a block of queries."""
+
+    def __init__(self, block: _Block, k: int, relax: float):
+        self._block, self._relax = block, relax
+        self._scores, self._ids = np.full((len(block.ids), k), np.inf), np.zeros((len(block.ids), k), np.int64)
 
+    def within_reach(self, asking: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """Whether each query must look at vectors that are at least so far away."""
+        return gaps * self._relax <= self._kth(asking)
 
-def _search_tree(
-    tree: tuple[np.ndarray, np.ndarray, np.ndarray], query_ids: np.ndarray, targets: np.ndarray, k: int, relax: float
-) -> Iterator[tuple]:
-    """Walk one tree with a block of queries, which part ways at each node and visit their nearer half first."""
-    ids, points, radii = tree
-    best, best_ids = np.full((len(targets), k), np.inf), np.zeros((len(targets), k), np.int64)
+    def search_tree(self, asking: np.ndarray, ids: np.ndarray, points: np.ndarray, radii: np.ndarray) -> None:
+        """Walk one tree with some queries, which part ways at each node and visit their nearer half first."""
 
-    def offer(asking: np.ndarray, low: int, high: int) -> np.ndarray:
-        distances = _distances(targets[asking, None], points[low:high])
-        offered = np.where(query_ids[asking, None] == ids[low:high], np.inf, distances)
-        better = offered.min(axis=1) <= best[asking, -1]
+        def visit(asking: np.ndarray, low: int, high: int) -> None:
+            if not len(asking):
+                return
+            if high - low <= LEAF_SIZE:
+                self._offer(asking, ids[low:high], points[low:high])
+                return
+            distances = self._offer(asking, ids[low : low + 1], points[low : low + 1])[:, 0]
+            inside, gaps = distances < radii[low], np.abs(distances - radii[low]) - _ROUNDING * (distances + radii[low])
+            visit(asking[inside], low + 1, _middle(low, high))
+            visit(asking[~inside | self.within_reach(asking, gaps)], _middle(low, high), high)
+            visit(asking[~inside & self.within_reach(asking, gaps)], low + 1, _middle(low, high))
+
+        visit(asking, 0, len(ids))
+
+    def found(self) -> Iterator[tuple]:
+        """Query, candidate and distance of all that is within the queries' reach."""
+        kept = np.isfinite(self._scores) & (self._scores <= self._block.reach[:, None])
+        return zip(self._block.ids[np.nonzero(kept)[0]].tolist(), self._ids[kept].tolist(), self._scores[kept].tolist())
+
+    def _kth(self, asking: np.ndarray) -> np.ndarray:
+        return np.minimum(self._scores[asking, -1], self._block.reach[asking])
+
+    def _offer(self, asking: np.ndarray, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
+        distances = _distances(self._block.targets[asking, None], points)
+        offered = np.where(self._block.ids[asking, None] == ids, np.inf, distances)
+        better = offered.min(axis=1) <= self._kth(asking)
         asking, offered = asking[better], offered[better]
-        scores = np.hstack([best[asking], offered])
-        holders = np.hstack([best_ids[asking], np.broadcast_to(ids[low:high], offered.shape)])
-        top = np.lexsort((holders, scores))[:, :k]
-        best[asking], best_ids[asking] = np.take_along_axis(scores, top, 1), np.take_along_axis(holders, top, 1)
+        scores = np.hstack([self._scores[asking], offered])
+        holders = np.hstack([self._ids[asking], np.broadcast_to(ids, offered.shape)])
+        top = np.lexsort((holders, scores))[:, : self._ids.shape[1]]
+        self._scores[asking], self._ids[asking] = (np.take_along_axis(values, top, 1) for values in (scores, holders))
         return distances
-
-    def visit(asking: np.ndarray, low: int, high: int) -> None:
-        if not len(asking):
-            return
-        if high - low <= LEAF_SIZE:
-            offer(asking, low, high)
-            return
-        distances = offer(asking, low, low + 1)[:, 0]
-        inside, gap = distances < radii[low], np.abs(distances - radii[low]) - _ROUNDING * (distances + radii[low])
-
-        def within_reach() -> np.ndarray:
-            return gap * relax <= best[asking, -1]
-
-        visit(asking[inside], low + 1, _middle(low, high))
-        visit(asking[~inside | within_reach()], _middle(low, high), high)
-        visit(asking[~inside & within_reach()], low + 1, _middle(low, high))
-
-    visit(np.arange(len(targets)), 0, len(ids))
-    found = np.isfinite(best)
-    return zip(query_ids[np.nonzero(found)[0]].tolist(), best_ids[found].tolist(), best[found].tolist())

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from bucketframe.llm import queries
+from bucketframe.llm import neighbours, queries
 from bucketframe.llm.neighbours import VantagePointIndex
 from tests.llm.corpora import frame
 from tests.support import assert_same_rows, read_rows, rows_of
@@ -27,7 +27,8 @@ def test_factor_one_is_exact_with_ties_and_odd_vectors(spark):
         spark, "embeddings", [*usable.items(), (0, usable[0]), (None, usable[0]), *zip(range(2000, 2600, 100), odd)]
     )
 
-    found = VantagePointIndex.build(vectors, shard_size=400).search(vectors.where("vec_id % 20 = 0"), 10, block_size=25)
+    index = VantagePointIndex.build(vectors, shard_size=150)
+    found = index.search(vectors.where("vec_id % 20 = 0"), 10, block_values=100)
     assert_same_rows(found, brute_force(usable, range(0, 1201, 20), 10))
 
 
@@ -43,6 +44,23 @@ def test_a_relaxed_search_stays_within_its_factor(spark):
         index.search(vectors, relax=0.5)
 
 
+def test_an_exact_search_of_clustered_vectors_skips_most_distances(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    points = 30 * rng.normal(size=(40, 32))[rng.integers(40, size=4000)] + rng.normal(size=(4000, 32))
+    usable = dict(enumerate(points.astype(np.float32).tolist()))
+    vectors = frame(spark, "embeddings", usable.items())
+    index, n_distances = VantagePointIndex.build(vectors, shard_size=100), spark.sparkContext.accumulator(0)
+
+    def counted(targets, point):
+        distances = np.sqrt(np.square(targets - point).sum(axis=-1))
+        n_distances.add(distances.size)
+        return distances
+
+    monkeypatch.setattr(neighbours, "_distances", counted)
+    assert_same_rows(index.search(vectors.where("vec_id < 20")), brute_force(usable, range(20), 10))
+    assert 20 * 100 < n_distances.value < 0.1 * 20 * len(usable)
+
+
 def test_report_reaches_its_recall(spark, data_dir):
     vectors = dict(read_rows(data_dir, "embeddings", "vec_id", "embedding"))
     true = {(row[0], row[2]) for row in brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)}
