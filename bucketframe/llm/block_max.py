@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +25,15 @@ class Vectors(NamedTuple):
         return Vectors(self.n, self.holders[chosen], self.terms[chosen], self.weights[chosen])
 
 
+def stack(parts: Iterable[Vectors]) -> Vectors:
+    """The vectors of several batches, numbered on, in single precision."""
+    n, columns = 0, [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))]
+    for part in parts:
+        columns.append(((part.holders + n).astype(np.int32), part.terms.astype(np.int32), np.float32(part.weights)))
+        n += part.n
+    return Vectors(n, *map(np.concatenate, zip(*columns)))
+
+
 class BlockMaxIndex:
     """Posting lists cut at the same vector numbers, so that the block maxima of a query's terms add up.
 

@@ -10,23 +10,23 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, chain, groupby
+from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from bucketframe.llm.block_max import BlockMaxIndex, Vectors
+from bucketframe.llm.block_max import BlockMaxIndex, Vectors, stack
 from bucketframe.llm.corpus import binary_labels, text_bytes, uniform, unique_texts
 from bucketframe.llm.joins import broadcast_if_small, narrow
 from bucketframe.llm.near_duplicates import near_duplicate_groups
 from bucketframe.llm.tasks import gather, map_partitions, plain_words
 from bucketframe.operators.skew import lookup
-from bucketframe.sources.scratch import materialize, materialize_counting
+from bucketframe.sources.scratch import materialize, materialize_counting, small_table
 
 # A word's first so many letters are its stems, which stands in for stemming in any language.
 STEM_LENGTHS = (4, 5, 6)
@@ -187,9 +187,9 @@ def fit_toxicity(
     vocabulary = Vocabulary(terms, (PLAIN_FACTOR + relevance**2) * inverse_frequencies)
 
     # With toxic and clean examples in blocks of their own, a text can skip those of the other kind.
-    table = indexed.toArrow().sort_by([("label", "descending"), ("doc_id", "ascending")])
-    ids, marks = table["doc_id"].to_numpy(), table["label"].to_numpy()
-    vectors = vocabulary.vectors(table["data"].to_pylist() or [b""])
+    rows = sorted(indexed.toLocalIterator(), key=lambda row: (-row.label, row.doc_id))
+    ids, marks = (np.array([row[name] for row in rows], np.int64) for name in ("doc_id", "label"))
+    vectors = stack(vocabulary.vectors([bytes(row.data) for row in batch]) for batch in _batches(rows))
     n_groups = np.array([totals["shares"] - totals["toxic"], totals["toxic"]]) / _SHARES
     label_weights = n_groups / np.maximum(np.bincount(marks, minlength=2), 1)
 
@@ -229,10 +229,12 @@ def _choose_indexed(examples: DataFrame, n_per_label: int, bytes_per_label: int,
     firsts = examples.groupBy("component_id", "label").agg(
         F.min("doc_id").alias("doc_id"), F.min_by(F.length("data"), "doc_id").alias("n_bytes")
     )
-    drawn = Window.partitionBy("label").orderBy(uniform("doc_id", seed=seed), "doc_id")
-    fits = (F.row_number().over(drawn) <= n_per_label) & (F.sum("n_bytes").over(drawn) <= bytes_per_label)
-    marked = firsts.where(F.col("n_bytes") <= bytes_per_label).select("doc_id", fits.alias("indexed"))
-    return materialize(marked.where("indexed"), "indexed-ids")
+    firsts, chosen = materialize(firsts.where(F.col("n_bytes") <= bytes_per_label), "example-sizes"), []
+    for label in (0, 1):
+        drawn = firsts.where(F.col("label") == label).orderBy(uniform("doc_id", seed=seed), "doc_id").take(n_per_label)
+        totals = accumulate(row.n_bytes for row in drawn)
+        chosen += [(row.doc_id, True) for row, n_bytes in zip(drawn, totals) if n_bytes <= bytes_per_label]
+    return small_table(examples.sparkSession, chosen, "doc_id long, indexed boolean")
 
 
 def _rate_terms(examples: DataFrame, toxic_share: float) -> tuple[list[str], np.ndarray]:
