@@ -74,7 +74,9 @@ class LanguageModel:
 
         The score is the winning regression's output, held between 0 and 1; ties go to the first language
         in alphabetical order. A text that is null or has no letter is `und` with score 0, as is every text
-        if nothing was learned. Repeated rows and null ids come back as they are.
+        if nothing was learned. Repeated rows and null ids come back as they are, and an empty table gives
+        no rows. A text of any length is read whole. One with more distinct n-grams than the kernel has
+        places looks like every language at once, so give the kernel more `bits` for whole books.
         """
 
         def step(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -2,15 +2,17 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from bucketframe.llm import queries
 from bucketframe.llm.boosting import fit_boosted_trees
-from bucketframe.llm.url_filter import fit_url_classifier, label_by_words
+from bucketframe.llm.corpus import read_table
+from bucketframe.llm.url_filter import ABUSE_WORDS, Rule, fit_url_classifier, host_of, label_by_words
 from tests.llm.corpora import frame, words
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def test_trees_learn_an_interaction(spark):
@@ -45,6 +47,15 @@ def test_rules_decide_before_the_model(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(judged))
 
 
+def test_of_equally_long_rules_the_longer_host_and_then_a_block_decides(spark):
+    rules = [Rule("block", "c", "/x/"), Rule("allow", "b.c", "/"), Rule("allow", "d", "/"), Rule("block", "d", "/")]
+    pages = frame(spark, "pages", [(1, "http://b.c/x/"), (2, "http://d/")])
+    model = fit_url_classifier(label_by_words(pages).limit(0), pages)
+
+    for given in (rules, rules[::-1]):
+        assert_same_rows(model.judge(pages, given).select("rule", "verdict"), [("b.c/", "allow"), ("d/", "block")])
+
+
 def test_lexical_features_tell_unseen_sites_apart(spark):
     rng = random.Random(2)
 
@@ -66,3 +77,16 @@ def test_report_blocks_the_abusive_sites_that_no_rule_covers(spark, data_dir):
     labelled = label_by_words(unruled.select(F.concat(F.lit("http://"), "host", F.lit("#"), "verdict").alias("url")))
     agreement = labelled.agg(F.avg((F.col("url").endswith("block") == (F.col("label") == 1)).cast("int"))).first()[0]
     assert agreement == pytest.approx(1, abs=0.02)
+
+
+def test_sites_that_the_trees_never_saw_are_judged_by_their_form(spark, data_root):
+    pages = read_table(spark, f"{data_root}/sf0.1", "pages")
+    held_out = F.crc32(host_of(F.col("url"))) % 3 == 0
+    judged = fit_url_classifier(label_by_words(pages.where(~held_out)), pages).judge(pages.where(held_out))
+
+    outcomes = Counter(
+        (not set(re.split("[^a-z]+", host)).isdisjoint(ABUSE_WORDS), verdict)
+        for host, verdict in rows_of(judged.select("host", "verdict"))
+    )
+    assert outcomes[True, "block"] > 9 * outcomes[True, "allow"]
+    assert outcomes[False, "allow"] > 50 * outcomes[False, "block"]
