@@ -6,6 +6,7 @@ that snapshot, so an object that arrives during a run is neither copied nor dele
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from itertools import count
 from typing import Literal
@@ -20,6 +21,7 @@ from bucketframe.sources.digest_store import DigestStore
 from bucketframe.sources.scratch import materialize, materialize_counting
 
 CONTENTS_DIFFER = "contents differ"
+COPY_GONE = "the destination no longer holds the object"
 COPIED = f"{COPY}_{OK}"
 
 
@@ -78,6 +80,8 @@ def sync_buckets(
 
     if delete and not options.dry_run:
         confirmed = _confirmed_entries(run, origin, dest, run.unsettled(DELETE, listing), verify, digests)
+        if options.resume:
+            confirmed = _still_held(run, dest, confirmed)
         run.apply(DELETE, confirmed, partial(origin.delete, if_unchanged=True))
         run.raise_on_failures(COPIED)
     return run.finish(COPIED)
@@ -255,9 +259,6 @@ def _confirmed_entries(
 ) -> Work:
     """The origin entries that are safe to delete: copied by this run's ledger, or found at the destination."""
     copies = run.outcomes(COPY).where(F.col("status") == OK).select("object_key")
-    if run.options.resume:
-        # Some copies may be days old, so the destination must show that it still has them.
-        copies = dest.holding(run.unsettled(DELETE, copies), run.tasks_for(run.counts["n_missing"]))
     copied = _entries(listing.where("missing"), "origin").join(copies, "object_key", "left_semi")
     if verify == "key":
         return Work(copied.unionByName(_entries(listing.where("NOT missing"), "origin")), run.counts["n_origin"])
@@ -272,3 +273,14 @@ def _confirmed_entries(
         run.record(DELETE, kept)
     same = compared.where("NOT different").select(*copied.columns)
     return Work(copied.unionByName(same), run.counts["n_origin"] - run.counts["n_different"])
+
+
+def _still_held(run: Run, dest: Bucket, confirmed: Work) -> Work:
+    """A resumed run's listing and copies may be days old, so the destination is asked again. The rest are conflicts."""
+    held = dest.holding(confirmed.rows.select("object_key"), run.tasks_for(confirmed.n_objects))
+    marked = confirmed.rows.join(held.select("object_key", F.lit(True).alias("held")), "object_key", "left")
+    marked = run.snapshot("still_held", marked, n_gone=F.count_if(F.isnull("held")))
+    if run.counts["n_gone"]:
+        gone = {"status": F.lit(CONFLICT), "error_text": F.lit(COPY_GONE)}
+        run.record(DELETE, marked.where("held IS NULL").withColumns(gone))
+    return replace(confirmed, rows=marked.where("held").drop("held"))

@@ -65,12 +65,23 @@ def test_a_lasting_copy_failure_blocks_deletes_until_a_resumed_run_clears_it(spa
     third = sync_buckets(origin, dest, options(resume=second.folder), delete=True)
 
     assert [(report.counts["copy_ok"], report.counts["delete_ok"]) for report in (second, third)] == [(1, 1), (0, 1)]
-    assert len(ledger_of(third.ledger)) == 5 and n_listings(*logs) == 2
+    unsettled = {entry for entry in ledger_of(third.ledger) if entry[2] != "ok"}
+    assert (third.ledger.count(), unsettled, n_listings(*logs)) == (6, {("calm", "delete", "conflict")}, 2)
     assert (contents_of(origin), contents_of(dest)) == (plain(calm=b"1"), plain(shaky=b"2", stubborn=b"3"))
     with pytest.raises(ValueError, match="not the folder of a run of this job"):
         empty_bucket(origin, options(resume=third.folder))
 
 
+def test_a_resumed_migration_does_not_trust_an_old_listing_of_the_destination(spark, tmp_path):
+    origin, dest = (make_bucket(spark, tmp_path, "table", plain(kept=b"1", lost=b"2")) for _ in "od")
+    preview = sync_buckets(origin, dest, options(dry_run=True), delete=True)
+    delete_objects(spark.sql("SELECT 'lost' AS object_key"), dest)
+    report = sync_buckets(origin, dest, options(resume=preview.folder), delete=True)
+
+    assert ledger_of(report.ledger) == {("kept", "delete", "ok"), ("lost", "delete", "conflict")}
+    assert contents_of(origin) == plain(lost=b"2")
+
+
 def test_deletes_are_retried_but_an_absent_key_is_not_asked_for_twice(spark, tmp_path):
     bucket, other = make_bucket(spark, tmp_path, "s3", OBJECTS), make_bucket(spark, tmp_path, "azure", {})
     calls = unreliable(bucket, tmp_path, {("delete_many",): 9, ("delete", "stubborn"): 2})
