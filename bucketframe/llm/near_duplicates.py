@@ -3,6 +3,7 @@
 No step lists the pairs of a group. Documents with equal sets are first reduced to one. Those that
 share a band and have a plausible estimate form neighbourhoods, and each text travels to its
 neighbourhood once, where tasks emit only as many links as it takes to connect what is connected.
+In a large neighbourhood, an exact prefix filter first rules out what only shares a template.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from bucketframe.llm.components import connected_components
 from bucketframe.llm.corpus import text_bytes, unique_texts
 from bucketframe.llm.hyperminhash import estimate_jaccard, least_plausible, shingle_set, sketch
 from bucketframe.llm.joins import narrow
+from bucketframe.llm.prefix_filter import open_groups, shared_prefixes
 from bucketframe.llm.tasks import map_groups, map_partitions
 from bucketframe.operators.skew import lookup
 from bucketframe.sources.scratch import materialize, materialize_counting
@@ -45,7 +47,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Two documents are linked if their shingle sets reach the Jaccard similarity. `component_id` is the
     least id that links lead to, and that document is the one that is `kept`. Null and wordless texts
     are linked with nothing, not even with each other. Rows without an id are left out, and rows that
-    share one are one document with the greatest of their texts.
+    share one are one document with the greatest of their texts. A text of any length is shingled whole,
+    and an empty table gives no rows.
     """
     texts = unique_texts(docs).select("doc_id", text_bytes())
     sketches = materialize(_sketches(texts, similarity.shingle_words), "sketches")
@@ -106,42 +109,42 @@ def _confirm(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity
     placed = narrow(texts, neighbourhoods).join(neighbourhoods, "doc_id")
     schema = "doc_id long, place long, size long, registers binary, shingles array<long>"
     members = materialize(map_partitions(placed, shingle, schema, batch_rows=256), "shingle-sets")
-    members = _without_loners(members, similarity)
+    large = _count_blocks(members, similarity, "blocks").where("blocks > 1")
+    large, totals = materialize_counting(large, "large-places", n=F.count("*"))
+    if totals["n"]:
+        return _confirm_in_blocks(members, large, similarity)
+    one_tile_each = members.withColumn("tile", F.lit(0))
+    return connected_components(_links_in_tiles(one_tile_each, F.col("doc_id"), F.lit(True), similarity))
+
+
+def _confirm_in_blocks(members: DataFrame, large: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same where some places are too `large` for one task."""
+    in_large = lookup(members, large, ["place"], "left_semi")
+    prefixes = shared_prefixes(in_large, similarity.percent)
+    loners = materialize(in_large.select("doc_id").join(prefixes, "doc_id", "left_anti"), "loners")
+    members = members.join(loners, "doc_id", "left_anti")
     places, totals = materialize_counting(_count_blocks(members, similarity, "blocks"), "places", most=F.max("blocks"))
-    members = lookup(members, places, ["place"], "inner").withColumn("block", _block_of("blocks"))
+    placed = lookup(members, places, ["place"], "inner").withColumn("block", _block_of("blocks"))
 
     # Every block meets the first of its neighbourhood, which settles small ones and most of a large one.
     first_tiles = F.when(F.col("block") == 0, F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1))))
-    tiles = members.withColumn("tile", F.explode(F.ifnull(first_tiles, F.array("block"))))
+    tiles = placed.withColumn("tile", F.explode(F.ifnull(first_tiles, F.array("block"))))
     components = connected_components(_links_in_tiles(tiles, F.col("doc_id"), F.lit(True), similarity))
     if totals["most"] <= 2:
         return components
-    links = _links_of_outsiders(members.where("blocks > 2"), components, similarity)
+    unsettled = lookup(prefixes, places.where("blocks > 2"), ["place"], "left_semi")
+    groups, totals = materialize_counting(open_groups(unsettled, components), "open-groups", n=F.count("*"))
+    if not totals["n"]:
+        return components
+    links = _links_of_probes(groups.join(members.drop("place"), "doc_id"), similarity)
     return connected_components(components.union(links))
 
 
-def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members of large neighbourhoods that have too many shingles of their own for any link.
-
-    These are the many documents that only share boilerplate, which would else be compared with each other.
-    """
-    large = materialize(_count_blocks(members, similarity, "blocks").where("blocks > 1"), "large-places")
-    shingles = lookup(members, large, ["place"], "left_semi").withColumn("shingle", F.explode("shingles"))
-    holder = (F.min(name).alias(name) for name in ("doc_id", "size"))
-    holders = shingles.groupBy("place", "shingle").agg(F.count("*").alias("n"), *holder)
-    own = holders.where("n = 1").groupBy("doc_id", "size").count()
-    loners = own.where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size"))
-    return members.join(materialize(loners.select("doc_id"), "loners"), "doc_id", "left_anti")
-
-
-def _links_of_outsiders(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare whatever is outside its neighbourhood's largest component with all of it, block by block."""
-    members = members.join(components, "doc_id", "left").withColumn("component_id", F.ifnull("component_id", "doc_id"))
-    sizes = members.groupBy("place", "component_id").count()
-    largest = sizes.groupBy("place").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-    members = materialize(lookup(members, largest, ["place"], "inner"), "large-neighbourhoods")
-    outside = F.col("component_id") != F.col("largest")
-    members = lookup(members, _count_blocks(members.where(outside), similarity, "outer_blocks"), ["place"], "inner")
+def _links_of_probes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the members that probe with all of their group, block by block."""
+    blocks = _count_blocks(members, similarity, "blocks")
+    blocks = blocks.join(_count_blocks(members.where("probes"), similarity, "probe_blocks"), "place")
+    members = lookup(members, materialize(blocks, "open-blocks"), ["place"], "inner")
 
     def tiles(rows: DataFrame, row: Column, column: Column, probes: bool) -> DataFrame:
         placed = rows.withColumn("row", row).withColumn("column", column)
@@ -150,8 +153,8 @@ def _links_of_outsiders(members: DataFrame, components: DataFrame, similarity: S
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    probing = tiles(members.where(outside), _block_of("outer_blocks"), every("blocks"), True)
-    probed = tiles(members, every("outer_blocks"), F.col("block"), False)
+    probing = tiles(members.where("probes"), _block_of("probe_blocks"), every("blocks"), True)
+    probed = tiles(members, every("probe_blocks"), _block_of("blocks"), False)
     return _links_in_tiles(probing.unionByName(probed), F.col("component_id"), F.col("probes"), similarity)
 
 

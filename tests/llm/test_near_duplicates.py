@@ -5,12 +5,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bucketframe.llm import queries
-from bucketframe.llm.hyperminhash import estimate_jaccard, shingle_set, sketch
+from bucketframe.llm.hyperminhash import estimate_jaccard, least_plausible, shingle_set, sketch
 from bucketframe.llm.near_duplicates import Similarity, near_duplicate_groups
+from bucketframe.llm.prefix_filter import open_groups, shared_prefixes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, run_sql, words
-from tests.support import assert_same_rows
+from tests.support import arrow_table, assert_same_rows
 
 
 def brute_force(docs):
@@ -44,6 +46,33 @@ def test_estimates_are_unbiased_for_small_and_large_sets(size):
     assert np.mean(estimates) == pytest.approx(0.75, abs=0.01) and np.std(estimates) < 0.045
 
 
+@pytest.mark.parametrize("size", [20, 200, 2000])
+def test_bands_and_estimates_lose_no_pair_just_above_the_threshold(size):
+    rng = np.random.default_rng(size)
+    for _ in range(2000):
+        hashes, n_common = rng.integers(0, 2**64, size, np.uint64), rng.integers(0.75 * size, 0.8 * size, endpoint=True)
+        cut = rng.integers(size - n_common, endpoint=True)
+        one, other = np.sort(hashes[: cut + n_common]), np.sort(hashes[cut:])
+        assert (sketch(one).view(np.int64) == sketch(other).view(np.int64)).any()
+        estimate = estimate_jaccard(sketch(one), len(one), sketch(other)[None], np.array([len(other)]))
+        assert estimate >= least_plausible(0.75)
+
+
+def test_pages_that_share_only_a_template_are_never_compared(spark):
+    rng = random.Random(3)
+    template = prose(rng, 164)
+    pages = [f"{template} {prose(rng, 40)}" for _ in range(200)]
+    twins = [f"{page} twin" for page in pages[:50]]
+    sets = [shingle_set(text.encode(), 5).view(np.int64).tolist() for text in pages + twins]
+    rows = [(0, doc_id, len(shingles), shingles) for doc_id, shingles in enumerate(sets)]
+    members = spark.createDataFrame(arrow_table(rows, "place long, doc_id long, size long, shingles array<long>"))
+    settled = spark.range(10).selectExpr("200 + id AS doc_id", "id AS component_id")
+
+    groups = open_groups(shared_prefixes(members, 75), settled).groupBy("place")
+    ends = groups.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).drop("place")
+    assert_same_rows(ends, [(n, 200 + n, 2) for n in range(10, 50)])
+
+
 def test_only_ascii_case_and_white_space_are_ignored():
     assert list(shingle_set(b"A\tb\x0bc", 5)) == list(shingle_set(b" a b\nC ", 5))
     assert len({shingle_set(text.encode(), 5)[0] for text in ("é b", "É b", "é\u00a0b", "b é")}) == 4
