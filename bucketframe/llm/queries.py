@@ -96,13 +96,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without any occurrence, the first included, of a repeated 400 bytes."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), length=400, keep_first=False).select(
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), length=400, keep_first=False).select(
         "doc_id",
         "n_bytes",
         covered(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return _with_removed_share(cut, "n_bytes")
 
 
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def remove_repeats(
 
     Returns `doc_id`, `n_bytes`, `spans` (the maximal removed runs) and `kept`, the remaining UTF-8 bytes,
     which may be cut inside a character. A null text is empty. Rows without an id are left out, and rows
-    that share one are one document with the greatest of their texts.
+    that share one are one document with the greatest of their texts. A text of any length is taken
+    whole, and must fit into a task's memory. An empty table gives no rows.
     """
     if length < 1:
         raise ValueError("length must be positive")

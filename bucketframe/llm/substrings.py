@@ -73,13 +73,13 @@ def remove_repeated_windows(
 def _travellers(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per document, the super-k-mers whose minimiser is also that of another, as parallel lists."""
 
-    def survey(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, data in rows:
             if len(words := data.split()) >= windows.length:
                 yield doc_id, *windows.cut(words)
 
     schema = "doc_id long, bucket array<long>, first array<int>, end array<int>, lead array<int>"
-    census = materialize(map_partitions(texts, survey, schema, TEXTS_PER_BATCH), "minimisers")
+    census = materialize(map_partitions(texts, cut, schema, TEXTS_PER_BATCH), "minimisers")
     fields = census.columns[1:]
     shared = census.select(F.explode("bucket").alias("bucket")).groupBy("bucket").count().where("count > 1")
     each = census.select("doc_id", F.inline(F.arrays_zip(*fields)))

@@ -65,5 +65,6 @@ def test_report_matches_brute_force(spark, data_dir):
         (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for doc_id, size, runs, kept in cut
     ]
+    expected = [(*row, row[2] / max(row[1], 1), row[2] > 0) for row in expected]
     assert any(row[2] for row in expected)
     assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
