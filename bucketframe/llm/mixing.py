@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketframe.llm.corpus import one_row_per_id, text_or_empty, uniform
@@ -14,29 +14,22 @@ from bucketframe.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Runs of marks that are rare in prose and common in menus, markup and spam.
-SYMBOLS = r"[#$%&*<>\[\\\]^_{|}~]+|[!?]{2,}"
-
 LEAST_QUALITY = 0.01
 
 
-def document_sizes(docs: DataFrame, quality: Column | None = None) -> DataFrame:
-    """`doc_id`, `source`, `size` in words and `quality`, stored so that the texts are read once.
+def document_sizes(docs: DataFrame, qualities: DataFrame) -> DataFrame:
+    """`doc_id`, `source`, `size` in words and `quality`, a positive weight that `qualities` gives per `doc_id`.
 
-    Unless it is given, the quality is the share of words that do not come with a run of symbols. A null
-    text has no words, and a quality that is null, not a number or too low becomes `LEAST_QUALITY`. Rows
-    without an id are left out, and of rows that share one the largest stands for all.
+    A null text has no words, and texts of any length count whole. A quality that is lacking, null, not a
+    number or too low becomes `LEAST_QUALITY`, and of several the greatest counts. Rows without an id are
+    left out, and of rows that share one the largest stands for all.
     """
-    rated_by = F.regexp_count(text_or_empty(), F.lit(SYMBOLS)) if quality is None else quality
-    measured = docs.select(
-        F.col("doc_id").cast("long"),
-        F.col("source").cast("string"),
-        F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
-        rated_by.cast("double").alias("rating"),
-    )
-    rating = 1 - F.try_divide("rating", "size") if quality is None else F.nanvl("rating", F.lit(0.0))
-    sizes = one_row_per_id(materialize(measured, "sizes"), greatest="size")
-    return sizes.select("doc_id", "source", "size", F.greatest(rating, F.lit(LEAST_QUALITY)).alias("quality"))
+    doc_id, size = F.col("doc_id").cast("long"), F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    best = F.max(F.nanvl(F.col("quality").cast("double"), F.lit(0.0))).alias("quality")
+    measured = docs.select(doc_id, F.col("source").cast("string"), size.alias("size"))
+    rated = measured.join(qualities.groupBy(doc_id.alias("doc_id")).agg(best), "doc_id", "left")
+    rated = rated.withColumn("quality", F.greatest("quality", F.lit(LEAST_QUALITY)))
+    return one_row_per_id(materialize(rated, "sizes"), greatest="size")
 
 
 def weights_in_turn(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -82,7 +75,7 @@ def mix_sources(
 
     Returns `doc_id`, `source`, `size`, `source_size`, `target`, `copies` and `taken`, the words of all
     copies. Null is a source like any other, and documents without words get no copies. A source is
-    summed in slices, so its size does not matter to any one task.
+    summed in slices, so its size does not matter to any one task. An empty table gives no rows.
     """
     keyed = sizes.withColumns(
         {
@@ -104,10 +97,15 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: the columns of `docs`, once per copy that `mix_sources` takes.
 
-    Each row also gets `epoch`, from 1, and `taken`, its own words; columns of those names are replaced.
+    Each row also gets `epoch`, from 1, and `taken`, its own words. If the documents have a column of such a
+    name, it stays as it is, and the new one gets `mix_` before its name.
     """
-    docs = one_row_per_id(docs.drop("epoch", "taken"))
-    chosen = mix.where(F.col("copies") > 0).select("doc_id", F.struct("copies", "size").alias("taken"))
-    epochs = F.sequence(F.lit(1), F.col("taken.copies").cast("int"))
-    repeated = docs.join(chosen, "doc_id").withColumn("epoch", F.explode(epochs))
-    return repeated.withColumn("taken", F.col("taken.size"))
+    docs, names = one_row_per_id(docs), {name.lower() for name in docs.columns}
+
+    def unused(name: str) -> str:
+        return unused(f"mix_{name}") if name in names else name
+
+    epoch, taken = unused("epoch"), unused("taken")
+    chosen = mix.where(F.col("copies") > 0).select("doc_id", F.struct("copies", "size").alias(taken))
+    epochs = F.sequence(F.lit(1), F.col(f"{taken}.copies").cast("int"))
+    return docs.join(chosen, "doc_id").withColumn(epoch, F.explode(epochs)).withColumn(taken, F.col(f"{taken}.size"))

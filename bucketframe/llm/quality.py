@@ -8,7 +8,7 @@ from itertools import batched
 from string import punctuation
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -39,17 +39,17 @@ class ImportanceModel:
 
     log_ratios: np.ndarray
 
-    def weigh(self, docs: DataFrame, standard_ngrams: int = 256) -> DataFrame:
+    def weigh(self, docs: DataFrame) -> DataFrame:
         """For each row of `doc_id`, `text`: `doc_id`, `n_ngrams` and `log_weight`, without a shuffle.
 
-        The weight is the ratio of the two models' likelihoods of the whole text, scaled to a text of
-        `standard_ngrams`, so that length alone decides nothing. A null or empty text has a null weight.
+        The weight is the ratio of the two models' likelihoods of the whole text, however long, so a long text
+        weighs more decidedly than a short one of the same kind. A null or empty text has a null weight.
         """
 
         def step(rows: Iterator[tuple]) -> Iterator[tuple]:
             for doc_id, data in rows:
                 ratios = self.log_ratios[hashed_ngrams(data, len(self.log_ratios))]
-                yield doc_id, len(ratios), float(ratios.mean()) * standard_ngrams if len(ratios) else None
+                yield doc_id, len(ratios), float(ratios.sum()) if len(ratios) else None
 
         rows = docs.select(F.col("doc_id").cast("long"), text_bytes())
         return map_partitions(rows, step, "doc_id long, n_ngrams long, log_weight double")
@@ -66,19 +66,26 @@ def fit_importance(target: DataFrame, raw: DataFrame, n_buckets: int = 2**14) ->
     return ImportanceModel(np.log(target_counts / target_counts.sum() / raw_chances))
 
 
+def likeness() -> Column:
+    """For a row of `ImportanceModel.weigh`, how many times likelier its average n-gram is in the target."""
+    return F.exp(F.try_divide("log_weight", "n_ngrams"))
+
+
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Sample k documents without replacement, in proportion to the weights of `ImportanceModel.weigh`.
 
     Adds `key`, the log weight plus Gumbel noise from the id and the seed, its `rank` from 1, and `selected`.
     Ties go to the smaller id. Documents without a weight rank last and are never selected. Rows without an
     id are left out, and of rows that share one the heaviest stands for all. Ranks are counted in slices,
-    so k may be as large as the corpus.
+    so k may be as large as the corpus. Other columns stay as they are, and an empty table gives no rows.
     """
     weights = one_row_per_id(materialize(weights, "importance-weights"), greatest="log_weight")
     keyed = weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform("doc_id", seed=seed))))
-    helpers = {"all": F.lit(0), "one": F.lit(1), "order": F.ifnull(-F.col("key"), F.lit(float("inf")))}
-    ranked = running_sum(keyed.withColumns(helpers), ["all"], ["order", "doc_id"], "one", "rank")
-    return ranked.drop(*helpers).withColumn("selected", F.col("key").isNotNull() & (F.col("rank") <= k))
+    order = F.ifnull(-F.col("key"), F.lit(float("inf")))
+    packed = keyed.select(order.alias("order"), "doc_id", F.struct("*").alias("row"))
+    ranked = running_sum(packed.selectExpr("*", "0 AS all", "1 AS one"), ["all"], ["order", "doc_id"], "one", "n")
+    ranked = ranked.select(F.col("row").withField("rank", F.col("n")).alias("row")).select("row.*")
+    return ranked.withColumn("selected", F.col("key").isNotNull() & (F.col("rank") <= k))
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from bucketframe.llm.near_duplicates import near_duplicate_groups
 from bucketframe.llm.neighbours import VantagePointIndex
 from bucketframe.llm.personal_data import RULES, find_personal_data
 from bucketframe.llm.phrase_index import PhraseIndex
-from bucketframe.llm.quality import fit_importance, gumbel_top_k
+from bucketframe.llm.quality import fit_importance, gumbel_top_k, likeness
 from bucketframe.llm.repeats import remove_repeats
 from bucketframe.llm.spans import covered
 from bucketframe.llm.substrings import remove_repeated_windows
@@ -136,22 +136,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeness to those labelled good, and whether a sample as large as their share takes it."""
     docs = unique_texts(read_table(spark, data_dir, "documents"))
-    labels = binary_labels(read_table(spark, data_dir, "labels"), "quality")
-    labels, totals = materialize_counting(labels, "quality-labels", n=F.count("*"), good=F.sum("label"))
-    model = fit_importance(among(docs, labels.where("label = 1")), docs)
-    share = totals["good"] / totals["n"] if totals["n"] else 1.0
-    return gumbel_top_k(model.weigh(docs), round(share * docs.count()))
+    weights, good_share = _importance_weights(docs, read_table(spark, data_dir, "labels"))
+    return gumbel_top_k(weights, round(good_share * docs.count()))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
-    mix = plan_mix(read_table(spark, data_dir, "documents"))
+    mix = plan_mix(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
-def plan_mix(docs: DataFrame) -> DataFrame:
-    """`mix_sources` with the production weights and budget."""
-    sizes = document_sizes(docs)
+def plan_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`mix_sources` with the production weights and budget. Quality is likeness to the documents labelled good."""
+    weights, _ = _importance_weights(unique_texts(docs), labels)
+    sizes = document_sizes(docs, weights.select("doc_id", likeness().alias("quality")))
     return mix_sources(sizes, weights_in_turn(sizes, SOURCE_WEIGHTS), WORD_BUDGET, MAX_EPOCHS)
 
 
@@ -160,6 +158,14 @@ def sql_specification(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
 
 
+def _importance_weights(texts: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
+    """Each text's weight towards those labelled good, and their share of the labels."""
+    labels = binary_labels(labels, "quality")
+    labels, totals = materialize_counting(labels, "quality-labels", n=F.count("*"), good=F.sum("label"))
+    model = fit_importance(among(texts, labels.where("label = 1")), texts)
+    return model.weigh(texts), totals["good"] / totals["n"] if totals["n"] else 1.0
+
+
 def _with_removed_share(cut: DataFrame, size: str) -> DataFrame:
     removed = F.col("n_removed")
     return cut.withColumns({"removed_share": removed / F.greatest(size, F.lit(1)), "has_repeats": removed > 0})

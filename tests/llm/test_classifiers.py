@@ -2,19 +2,21 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bucketframe.llm import queries
-from bucketframe.llm.block_max import BlockMaxIndex
-from bucketframe.llm.corpus import read_table
+from bucketframe.llm import queries, toxicity
+from bucketframe.llm.block_max import BlockMaxIndex, Vectors
+from bucketframe.llm.corpus import read_table, uniform
 from bucketframe.llm.language import SpectrumKernel, fit_languages
 from bucketframe.llm.quality import fit_importance, gumbel_top_k
 from bucketframe.llm.toxicity import fit_toxicity
-from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, words
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, words, write_corpus
+from tests.support import assert_same_rows, read_rows, rows_of
 
 ALPHABETS = {"aa": "abcdefgh", "bb": "defghijk", "cc": "абвгдеab"}
 
@@ -43,6 +45,24 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert predicted.where("score NOT BETWEEN 0 AND 1 OR (lang_pred = 'und') != (score = 0)").isEmpty()
 
 
+def test_language_scores_match_kernel_ridge_regression_when_every_example_is_a_landmark(spark):
+    rng, kernel = random.Random(9), SpectrumKernel(longest=3)
+    known = [(n, prose(rng, 12, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 8)]
+    unseen = [prose(rng, 6, "".join(rng.sample(list(ALPHABETS.values()), 2))) for _ in range(30)]
+    model = fit_languages(documents(spark, known), kernel, n_landmarks=len(known), ridge=0.5)
+
+    present = kernel.presence([text.encode() for text in [*(row[1] for row in known), *unseen]]).astype(float)
+    present /= np.linalg.norm(present, axis=1, keepdims=True)
+    within, across = np.split(present @ present[: len(known)].T, [len(known)])
+    outputs = across @ np.linalg.solve(within + 0.5 * np.eye(len(known)), np.tile(np.eye(3), (8, 1)))
+
+    _, languages, scores = zip(*sorted(rows_of(model.predict(documents(spark, enumerate(unseen))))))
+    assert list(languages) == [model.languages[best] for best in outputs.argmax(axis=1)]
+    assert scores == pytest.approx(outputs.max(axis=1), abs=1e-4)
+    tied = replace(model, weights=np.ones_like(model.weights))
+    assert rows_of(tied.predict(documents(spark, [(1, "где")]))) == [(1, "aa", 1.0)]
+
+
 def test_nothing_learned_leaves_languages_undetermined(spark):
     docs = documents(spark, [(1, "some words")])
     assert rows_of(fit_languages(docs).predict(docs)) == [(1, "und", 0.0)]
@@ -53,17 +73,64 @@ def test_language_report_is_accurate_on_held_out_documents(spark, data_dir):
     assert judged.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
-@pytest.mark.parametrize("k", [1, 7, 500])
-def test_block_max_search_is_exact(k):
+def sparse(dense):
+    return Vectors(len(dense), *np.nonzero(dense), dense[dense > 0])
+
+
+@pytest.mark.parametrize(("k", "dense_lists"), [(1, 0), (7, 10), (500, 99)])
+def test_block_max_search_is_exact(k, dense_lists):
     rng = np.random.default_rng(k)
-    dense = rng.integers(1, 4, (400, 30)) * (rng.random((400, 30)) < 0.1) / 4
-    index = BlockMaxIndex([(np.flatnonzero(row), row[row > 0]) for row in dense], 30, block_size=4)
-    for query in dense[:100]:
+    dense = rng.integers(1, 4, (402, 30)) * (rng.random((402, 30)) < 0.1) / 4
+    index = BlockMaxIndex(sparse(dense), 30, block_size=4, dense_lists=dense_lists)
+    for query, (numbers, found) in zip(dense[:100], index.nearest(sparse(dense[:100]), k), strict=True):
         scores = dense @ query
         best = [number for number in np.argsort(-scores, kind="stable")[:k] if scores[number]]
-        numbers, found = index.nearest((np.flatnonzero(query), query[query > 0]), k)
         assert numbers.tolist() == best and found.tolist() == scores[best].tolist()
 
+    n_scored = np.count_nonzero(index.score_blocks(sparse(dense[:100]), 1)[0])
+    assert n_scored < 0.25 * np.count_nonzero(dense[:100] @ dense.T)
+
+
+def test_toxicity_scores_match_brute_force_from_text_to_score(spark):
+    rng = random.Random(7)
+    vocabulary = words(rng, 80)
+    texts = [rng.choices(vocabulary, k=5 + n % 35) + ["zorgish"] * (n % 4 == 0) * (1 + n % 3) for n in range(90)]
+    toxic = np.arange(60) % 4 == 0
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    model = fit_toxicity(docs, frame(spark, "labels", [(n, None, int(label)) for n, label in enumerate(toxic)]), k=5)
+
+    stems = [[word[:n] for word in text for n in (4, 5, 6) if len(word) >= n] for text in texts]
+    counts = [Counter([f"{word} " for word in text] + own) for text, own in zip(texts, stems)]
+    terms = sorted(set().union(*counts[:60]))
+    counts = np.array([[own[term] for term in terms] for own in counts])
+    n, hits = np.minimum(counts[:60], 4).sum(axis=0), np.minimum(counts[:60][toxic], 4).sum(axis=0)
+    relevance = ((hits + 4.5 - 3 * np.sqrt(hits * (n - hits) / n + 2.25)) / (n + 9) - 0.25) / 0.75
+    boosted, is_word = relevance >= toxicity.LEAST_RELEVANCE, np.char.endswith(terms, " ")
+    idf = 1 + np.log(91 / (1 + np.count_nonzero(counts, axis=0)))
+    weighted = np.sqrt(counts) * idf * (toxicity.PLAIN_FACTOR * (is_word | boosted) + boosted * relevance**2)
+    vectors = np.column_stack([weighted, toxicity.LENGTH_WEIGHT * np.sqrt([len(" ".join(text)) for text in texts])])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    (slope, intercept), prior = model.calibration, 0.1 / (45 + 1.1)
+    for doc_id, score, evidence in rows_of(model.score(docs)):
+        cosines = vectors[:60] @ vectors[doc_id]
+        nearest = np.argsort(-cosines)[:5]
+        share = (cosines[nearest] ** 2 @ toxic[nearest] + 0.5 * prior) / ((cosines[nearest] ** 2).sum() + 0.5)
+        assert [example["doc_id"] for example in evidence] == nearest.tolist()
+        assert [example["similarity"] for example in evidence] == pytest.approx(cosines[nearest], abs=1e-5)
+        assert score == pytest.approx(1 / (1 + np.exp(-intercept) * (1 / share - 1) ** slope), abs=1e-5)
+
+
+def test_the_index_of_examples_keeps_to_its_bounds(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 20) + " zorg" * 30 if n % 2 else prose(rng, 3) for n in range(100)] + [prose(rng, 900)]
+    labels = frame(spark, "labels", [(n, None, n % 2) for n in range(101)])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels, max_indexed=40, max_indexed_bytes=4000)
+
+    toxic = [len(texts[doc_id]) for doc_id in model.example_ids if doc_id % 2]
+    assert 2000 - max(toxic) < sum(toxic) <= 2000 and len(model.example_ids) - len(toxic) == 20
+    assert 100 not in model.example_ids
+
 
 def test_toxicity_of_unseen_and_odd_texts(spark):
     rng = random.Random(2)
@@ -85,7 +152,8 @@ def test_toxicity_of_unseen_and_odd_texts(spark):
     for doc_id, score, evidence in scored:
         toxic = doc_id is not None and doc_id < 100 and doc_id % 2
         assert 0.9 < score <= 1 if toxic else 0 <= score < 0.1
-        assert not toxic or (len(evidence) == model.k and all(example["doc_id"] % 6 == 0 for example in evidence))
+        assert len(evidence) == (0 if doc_id in (9001, 9002) else model.k)
+        assert all((example["doc_id"] % 6 == 0) == bool(toxic) for example in evidence)
 
 
 def test_few_toxic_examples_outweigh_chance_mentions_in_long_texts(spark):
@@ -127,7 +195,7 @@ def test_near_copies_of_a_long_toxic_text_count_as_one_example(spark, insults_in
     scores = dict(rows_of(model.score(documents(spark, enumerate(toxic + clean))).select("doc_id", "score")))
     assert [n for n in sorted(scores) if scores[n] > 0.9] == list(range(len(toxic)))
     assert all(scores[len(toxic) + n] < 0.1 for n in range(len(clean)))
-    assert len(model.example_ids) == (400 if insults_in_copies else 100)
+    assert len(model.example_ids) == 600 + 1
 
 
 def test_every_relevant_term_is_kept(spark):
@@ -139,8 +207,8 @@ def test_every_relevant_term_is_kept(spark):
     model = fit_toxicity(documents(spark, enumerate(known)), labels)
 
     terms = {term for word in insults for term in (f" {word} ", f" {word[:4]}", f" {word[:5]}", f" {word[:6]}")}
-    assert len(terms) > 7000 and set(model.vocabulary.automaton.keys()) == terms
-    assert model.score(documents(spark, enumerate(insults))).where("size(evidence) = 0").isEmpty()
+    assert len(terms) > 7000 and len(model.vocabulary.weights) == len(terms) + len(set(vocabulary)) + 1
+    assert model.score(documents(spark, enumerate(insults))).where("evidence[0].label = 0").isEmpty()
 
 
 def test_without_labels_nothing_is_toxic(spark):
@@ -182,6 +250,31 @@ def test_gumbel_keys_sample_in_proportion_to_the_weights(spark):
     assert heavy_share == pytest.approx(0.75, abs=0.04)
 
 
-def test_quality_report_agrees_with_the_labels(spark, data_dir):
-    judged = queries.quality_sample(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
-    assert judged.agg(F.avg((F.col("selected") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
+def test_weights_keys_and_ranks_match_brute_force(spark):
+    rng, n_buckets = random.Random(10), 2**20
+    texts = [rng.choices(["a", "b", "C", "|"], [4, 3, 2, 1 + 5 * (n % 2)], k=1 + n) for n in range(40)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    weights = fit_importance(docs.where("doc_id % 2 = 0"), docs, n_buckets).weigh(docs)
+    own = {name: F.lit("own") for name in ("all", "one", "order", "row", "n")}
+    sample = gumbel_top_k(weights.withColumns(own), 7)
+    ranked = sorted(rows_of(sample.select("rank", "doc_id", "key", "selected", *own)))
+
+    ngrams = [[*text, *pairwise(text)] for text in texts]
+    raw, target = Counter(sum(ngrams, [])), Counter(sum(ngrams[::2], []))
+    raw = {ngram: (n + 1) / (raw.total() + n_buckets) for ngram, n in raw.items()}
+    ratios = {ngram: (target[ngram] / raw[ngram] + n_buckets) / (target.total() + n_buckets) for ngram in raw}
+    draws = dict(rows_of(docs.select("doc_id", uniform("doc_id", seed=0))))
+    keys = {n: np.log([ratios[ngram] for ngram in ngrams[n]]).sum() - np.log(-np.log(draws[n])) for n in draws}
+    best = sorted(keys, key=keys.get, reverse=True)
+    assert ranked == [(rank, n, pytest.approx(keys[n]), rank <= 7, *["own"] * 5) for rank, n in enumerate(best, 1)]
+
+    tied = spark.range(5).selectExpr("4 - id AS doc_id", "double('inf') AS log_weight")
+    assert_same_rows(gumbel_top_k(tied, 2).where("selected").select("doc_id", "rank"), [(0, 1), (1, 2)])
+
+
+def test_quality_report_agrees_with_held_out_labels(spark, data_dir, tmp_path):
+    labels = read_rows(data_dir, "labels", "doc_id", "quality")
+    docs = read_rows(data_dir, "documents", "doc_id", "text")
+    half = write_corpus(tmp_path, documents=docs, labels=[row for row in labels if row[0] % 2 == 0])
+    selected = dict(rows_of(queries.quality_sample(spark, half).select("doc_id", "selected")))
+    assert np.mean([selected[doc_id] == good for doc_id, good in labels if doc_id % 2]) > 0.95

@@ -2,14 +2,16 @@
 
 import random
 from collections import defaultdict
+from math import inf, log
 
 import pytest
 from pyspark.sql import functions as F
 
 from bucketframe.llm import queries
+from bucketframe.llm.corpus import uniform
 from bucketframe.llm.mixing import document_sizes, mix_sources, repeat_documents
-from tests.llm.corpora import ODD_TEXTS, documents
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.llm.corpora import ODD_TEXTS, documents, frame
+from tests.support import arrow_table, assert_same_rows, read_rows, rows_of
 
 
 def plain_targets(source_sizes):
@@ -49,18 +51,38 @@ def test_mix_of_odd_sources_meets_its_targets(spark):
     sources = ["hot"] * 300 + ["Z", "a", "é", "𝔘", "\uffee", "", None] * 20 + ["tiny"]
     docs = [(n, "w\u00a0x\t" * rng.randint(0, 40), source) for n, source in enumerate(sources)]
     docs += [(800, "long " * 200_000, "huge"), (801, None, "wordless"), (802, " ", "wordless")]
-    frame = documents(
-        spark, [(doc_id, text, None, source) for doc_id, text, source in [*docs, docs[0], (None, "a", "b")]]
-    )
+    given = documents(spark, [(n, text, None, source) for n, text, source in [*docs, docs[0], (None, "a", "b")]])
+    labels = frame(spark, "labels", [(1, 1), (800, 0), (801, 1), (None, 1), (2, None)])
 
-    mix = queries.plan_mix(frame)
+    mix = queries.plan_mix(given, labels)
     assert_sound_mix(mix, docs)
-    assert_same_rows(queries.plan_mix(frame.repartition(7)), mix)
+    assert_same_rows(queries.plan_mix(given.repartition(7), labels), mix)
     epochs = [
         (doc_id, epoch + 1, size)
         for doc_id, size, copies in rows_of(mix.select("doc_id", "size", "copies")) for epoch in range(copies)
     ]
-    assert_same_rows(repeat_documents(frame, mix).select("doc_id", "epoch", "taken"), epochs)
+    assert_same_rows(repeat_documents(given, mix).select("doc_id", "epoch", "taken"), epochs)
+    own = {name: F.lit("own") for name in ("Epoch", "taken", "mix_taken")}
+    repeated = repeat_documents(given.withColumns(own), mix).select("doc_id", "mix_epoch", "mix_mix_taken", *own)
+    assert_same_rows(repeated, [(*row, "own", "own", "own") for row in epochs])
+
+
+def test_the_documents_taken_match_brute_force(spark):
+    rng = random.Random(2)
+    # An infinite quality gives the key 0, so the documents of that source all tie.
+    docs = [(n, rng.randint(1, 30), "tied" if n % 3 else "web", inf if n % 3 else rng.random() * 5) for n in range(300)]
+    given = documents(spark, [(n, "w " * size, None, source) for n, size, source, _ in docs])
+    qualities = spark.createDataFrame(arrow_table(docs, "doc_id long, size int, source string, quality double"))
+    weights = spark.sql("SELECT * FROM VALUES ('web', 3), ('tied', 2) AS given(source, weight)")
+    draws, total = dict(rows_of(given.select("doc_id", uniform("doc_id", seed=0)))), sum(row[1] for row in docs)
+
+    expected = []
+    for name, share in (("web", 0.6), ("tied", 0.4)):
+        keyed = sorted((-log(draws[n]) / max(q, 0.01), n, size) for n, size, source, q in docs if source == name)
+        epochs, rest = divmod(share * total, sum(size for *_, size in keyed))
+        n_extra = min(range(len(keyed) + 1), key=lambda n: abs(sum(size for *_, size in keyed[:n]) - rest))
+        expected += [(n, int(epochs) + (place < n_extra)) for place, (_, n, _) in enumerate(keyed)]
+    assert_same_rows(mix_sources(document_sizes(given, qualities), weights).select("doc_id", "copies"), expected)
 
 
 def test_the_sample_follows_the_quality_weights(spark):
@@ -68,7 +90,8 @@ def test_the_sample_follows_the_quality_weights(spark):
     quality = F.when(F.col("doc_id") > 9000, F.lit(float("nan"))).otherwise(1 + 2 * (F.col("doc_id") % 2))
     weights = spark.createDataFrame([("web", 1.0), ("absent", 5.0), (None, None)], "source string, weight double")
 
-    taken = mix_sources(document_sizes(docs, quality), weights, budget=0.03).where("copies > 0")
+    sizes = document_sizes(docs, docs.withColumn("quality", quality))
+    taken = mix_sources(sizes, weights, budget=0.03).where("copies > 0")
     assert taken.agg(F.avg(F.col("doc_id") % 2)).first()[0] == pytest.approx(0.75, abs=0.06)
     assert taken.where("source IS NULL").isEmpty()
 

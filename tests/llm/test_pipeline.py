@@ -1,14 +1,15 @@
 """The pipeline on planted cases, and every report on empty tables. Insults and addresses are made up."""
 
 import random
+import re
 
 import pytest
 
 import corpus_pipeline
 from bucketframe.llm import queries
 from bucketframe.sources.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, documents, prose, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpora import ODD_TEXTS, documents, prose, run_sql, write_corpus
+from tests.support import assert_same_rows, read_rows, rows_of
 
 REPORTS = [
     queries.benchmark_contamination,
@@ -16,6 +17,7 @@ REPORTS = [
     queries.nearest_embeddings,
     queries.personal_data_spans,
     queries.repeated_passages,
+    queries.repeated_windows,
     queries.url_verdicts,
     queries.near_duplicates,
     queries.toxicity_scores,
@@ -53,6 +55,24 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert all(text == texts[doc_id] and taken == len(text.split()) > 0 for doc_id, text, _, taken in mixed)
 
 
+def test_redaction_needs_no_count_of_characters(spark, tmp_path):
+    docs = documents(spark, [(1, "write to ann@example.org")]).select("doc_id", "text")
+    assert rows_of(corpus_pipeline.redact_personal_data(spark, docs, str(tmp_path))) == [(1, "write to [EMAIL]")]
+
+
+def test_a_run_over_the_saved_corpus_leaves_only_clean_distinct_texts(spark, data_dir):
+    mixed = rows_of(corpus_pipeline.run(spark, data_dir).select("doc_id", "text", "epoch"))
+    kept = {doc_id: text for doc_id, text, _ in mixed}
+
+    quoting = run_sql(data_dir, queries.sql_specification("benchmark_contamination")).to_pylist()
+    toxic = {doc_id for doc_id, toxic in read_rows(data_dir, "labels", "doc_id", "toxic") if toxic}
+    assert len(set(mixed)) == len(mixed) > len(kept) == len(set(kept.values())) > len(quoting) / 2
+    assert not any(row["contaminated"] and row["doc_id"] in kept for row in quoting)
+    assert len(toxic & kept.keys()) <= 0.1 * len(toxic)
+    assert not any(re.search(r"\w@\w+\.\w", text, re.ASCII) for text in kept.values())
+    assert any("[EMAIL]" in text for text in kept.values())
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, report):
     assert rows_of(report(spark, write_corpus(tmp_path))) == []

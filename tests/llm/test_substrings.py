@@ -62,10 +62,6 @@ def test_removal_matches_brute_force(spark, length, keep_first, bucket_strings):
     assert sorted(rows_of(result)) == list(brute_force(docs, length, keep_first))
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert remove_repeated_windows(documents(spark, [])).isEmpty()
-
-
 def test_report_matches_its_sql(spark, data_dir):
     expected = run_sql(data_dir, queries.sql_specification("repeated_windows"))
     assert 0 < sum(expected["has_repeats"].to_pylist()) < expected.num_rows
