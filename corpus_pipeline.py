@@ -1,8 +1,8 @@
 """Turns raw documents into a training corpus, in five stages that each store what they keep.
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the saved tables. All stages pass
-on the columns that they get, whatever their names, and accept null and empty texts and empty tables.
-Rows without a `doc_id` go, and of rows that share one, that with the greatest text stays.
+on the columns that they get, whatever their names, and accept empty tables and texts that are null, empty
+or of any length. Rows without a `doc_id` go, and of rows that share one, that with the greatest text stays.
 """
 
 from __future__ import annotations
@@ -43,18 +43,21 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put markers in place of personal data, and bring `n_chars` up to date. A null text stays null."""
+    """Put markers in place of personal data, and bring `n_chars` up to date if it is there. A null text stays null."""
     redacted = redact(docs, find_personal_data(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.ifnull(F.length("text").cast("long"), "n_chars"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights. Texts without words go.
 
-    There is one row per copy, with its `epoch` and its words as `taken`.
+    The more a document resembles those labelled good, the likelier a partial epoch takes it. There is one row
+    per copy, with its `epoch` and its words as `taken`; either name gets `mix_` before it if it is in use.
     """
     docs = one_row_per_id(docs)
-    return repeat_documents(docs, plan_mix(docs))
+    return repeat_documents(docs, plan_mix(docs, read_table(spark, sf_dir, "labels")))
 
 
 STAGES = [
