@@ -132,8 +132,15 @@ def _confirm_in_blocks(members: DataFrame, large: DataFrame, similarity: Similar
     components = connected_components(_links_in_tiles(tiles, F.col("doc_id"), F.lit(True), similarity))
     if totals["most"] <= 2:
         return components
-    unsettled = lookup(prefixes, places.where("blocks > 2"), ["place"], "left_semi")
-    groups, totals = materialize_counting(open_groups(unsettled, components), "open-groups", n=F.count("*"))
+
+    label = F.ifnull("component_id", "doc_id")
+    labelled = placed.where("blocks > 2").join(components, "doc_id", "left")
+    divided = labelled.groupBy("place").agg((F.min(label) < F.max(label)).alias("divided")).where("divided")
+    divided, totals = materialize_counting(divided, "divided-places", n=F.count("*"))
+    if not totals["n"]:
+        return components
+    groups = open_groups(lookup(prefixes, divided, ["place"], "left_semi"), components)
+    groups, totals = materialize_counting(groups, "open-groups", n=F.count("*"))
     if not totals["n"]:
         return components
     links = _links_of_probes(groups.join(members.drop("place"), "doc_id"), similarity)
