@@ -33,35 +33,41 @@ CANDIDATE = (
     rf"(?<!{_PART})(?<!{_PART}{_JOINT})(?=(?:(?!{_SIGN}){_PART}|{_JOINT}(?={_PART}))*+{_SIGN})"
     rf"{_PART}++(?:{_JOINT}{_PART}++|(?<=[0-9)])\x20(?=\(?[0-9]){_PART}++)*+"
 )
-SHORTEST_CANDIDATE = 6
-CONTEXT_CHARS = 64
 
 # A pattern is scored as if it had also surrounded this many identifiers of no kind.
 DOUBT = 2
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, rounds: int = 3, min_confidence: float = 0.7
+    docs: DataFrame,
+    seeds: DataFrame | None = None,
+    min_confidence: float = 0.7,
+    shortest_candidate: int = 6,
+    context_chars: int = 64,
 ) -> DataFrame:
     """One row per identifier in `doc_id`, `text`: `doc_id`, `kind`, `start`, `end`, `by_rule`, `confidence`.
 
     Offsets count code points. Matches of a rule are leftmost and do not overlap within their kind; those
     that fail its check are dropped, and the others always stay, with confidence 1. Bootstrapping adds
-    candidates that overlap none of them, over at most `rounds` turns. `seeds` (`kind`, `value`) may name
-    further known identifiers, also of new kinds.
+    candidates that overlap none of them, turn by turn until one finds nothing new. `seeds` (`kind`, `value`)
+    may name further known identifiers, also of new kinds.
 
+    A candidate is a token with a digit or an at sign, and has at least `shortest_candidate` characters, which
+    sets years and counts aside. Its patterns are the tokens within `context_chars` on either side.
+
+    Texts of any length are searched whole, and an empty table gives no rows.
     A null text is empty. Rows without an id are left out, and rows that share one are one document with
     the greatest of their texts. An identifier counts once however often it is repeated, and a tie
     between kinds goes to the last in alphabetical order.
     """
-    mentions = materialize(_mentions(unique_texts(docs)), "mentions")
+    mentions = materialize(_mentions(unique_texts(docs), shortest_candidate, context_chars), "mentions")
     confirmed, unknown = mentions.where(F.col("kind").isNotNull()), mentions.where(F.col("kind").isNull())
 
     known = confirmed.select("kind", "instance")
     if seeds is not None:
         known = known.unionByName(seeds.select("kind", "value").dropna().select("kind", _instance().alias("instance")))
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
-    scores = _bootstrap(edges, known.distinct().withColumn("confidence", F.lit(1.0)), rounds, min_confidence)
+    scores = _bootstrap(edges, known.distinct().withColumn("confidence", F.lit(1.0)), min_confidence)
 
     discovered = lookup(unknown.drop("kind"), scores, ["instance"], "inner").withColumn("by_rule", F.lit(False))
     found = confirmed.withColumns({"confidence": F.lit(1.0), "by_rule": F.lit(True)}).unionByName(discovered)
@@ -73,6 +79,7 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     Spans that overlap become one marker, of the first one's kind. All other text and columns stay as
     they are, null texts too. Rows without an id go, and of rows that share one the greatest text stays.
+    A text with spans is split into its characters, for which a task needs about 20 bytes each.
     """
     runs = number_runs(found.select("doc_id", "start", "end", "kind"), join_touching=False).groupBy("doc_id", "run")
     merged = runs.agg(F.min(F.struct("start", "kind")).alias("first"), F.max("end").alias("end"))
@@ -96,7 +103,7 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     return split.select(F.col("row").withField("text", F.ifnull(text, "row.text")).alias("row")).select("row.*")
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
+def _mentions(texts: DataFrame, shortest_candidate: int, context_chars: int) -> DataFrame:
     """Confirmed matches with their `kind`, and the candidates clear of them with a null kind."""
 
     def matches(kind: str | None, regex: str) -> Column:
@@ -109,7 +116,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     each = searched.select("doc_id", "kind", F.posexplode(pieces).alias("ordinal", "piece"))
     each = each.select("doc_id", "kind", "ordinal", "piece.*").where(F.col("value").isNotNull())
 
-    wanted = F.when(F.col("kind").isNull(), F.length("value") >= SHORTEST_CANDIDATE).otherwise(_passes_check())
+    wanted = F.when(F.col("kind").isNull(), F.length("value") >= shortest_candidate).otherwise(_passes_check())
     measured = each.select(
         "doc_id",
         "kind",
@@ -117,7 +124,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
         F.length("value").alias("length"),
         (F.length("before") + F.length("value")).alias("step"),
         _instance().alias("instance"),
-        F.when(wanted, _patterns()).alias("patterns"),
+        F.when(wanted, _patterns(context_chars)).alias("patterns"),
     )
     # A match ends where it and all gaps and matches before it add up to.
     so_far = Window.partitionBy("doc_id", "kind").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
@@ -152,13 +159,13 @@ def _passes_check() -> Column:
     )
 
 
-def _patterns() -> Column:
+def _patterns(context_chars: int) -> Column:
     """Hashes of a mention's contexts: the token before, the two before, and those on both sides."""
 
     def token(context: Column, regex: str) -> Column:
         return F.regexp_extract(F.regexp_replace(F.lower(context), "[0-9]+", "0"), regex, 1)
 
-    before, after = F.right("before", F.lit(CONTEXT_CHARS)), F.left("after", F.lit(CONTEXT_CHARS))
+    before, after = F.right("before", F.lit(context_chars)), F.left("after", F.lit(context_chars))
     last, last_two = token(before, r"(\S+)\s*\z"), token(before, r"(\S+\s+\S+)\s*\z")
     following = token(after, r"\A\s*(\S+)")
     contexts = F.array(
@@ -169,8 +176,11 @@ def _patterns() -> Column:
     return F.array_compact(contexts)
 
 
-def _bootstrap(edges: DataFrame, seeds: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
-    """The `kind` and `confidence` of every `instance` that is a seed or that a reliable pattern surrounds."""
+def _bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float) -> DataFrame:
+    """The `kind` and `confidence` of every `instance` that is a seed or that a reliable pattern surrounds.
+
+    An instance keeps the score with which it was found, so a turn that finds none is a fixed point.
+    """
 
     def best(scored: DataFrame) -> tuple[DataFrame, int]:
         top = scored.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("top"))
@@ -181,14 +191,13 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, rounds: int, min_confidence:
     # A pattern with few instances cannot reach the threshold even if all of them are seeds.
     edges = edges.where(F.col("count") >= min_confidence * (F.col("count") + DOUBT))
     scores, n_known = best(seeds)
-    for _ in range(rounds):
+    while True:
         # Decimals add up to the same in any order, so a rerun falls on the same side of the threshold.
         support = F.sum(F.col("confidence").cast("decimal(12, 9)")).cast("double")
         patterns = lookup(edges, scores, ["instance"], "inner").groupBy("pattern", "kind", "count")
         reliable = patterns.agg((support / (F.col("count") + DOUBT)).alias("confidence")).drop("count")
         vouched = lookup(edges, reliable.where(F.col("confidence") >= min_confidence), ["pattern"], "inner")
-        n_before = n_known
-        scores, n_known = best(scores.unionByName(vouched.select(*scores.columns)))
+        new, n_before = lookup(vouched.select(*scores.columns), scores, ["instance"], "left_anti"), n_known
+        scores, n_known = best(scores.unionByName(new))
         if n_known == n_before:
-            break
-    return scores
+            return scores

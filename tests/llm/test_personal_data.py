@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from bucketframe.llm import queries
 from bucketframe.llm.personal_data import find_personal_data, redact
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -101,11 +103,22 @@ def test_patterns_discover_identifiers_round_by_round(spark):
         return {(kind, texts[doc_id][start:end]) for doc_id, kind, start, end in spans}
 
     first_round = {("phone", f"020 7946 1{n:03}") for n in range(20)}
-    assert discovered(rounds=1, min_confidence=0.6) == first_round
     badges = {("staff", f"EMP-{n:04}") for n in range(12)}
     assert discovered(seeds=seeds, min_confidence=0.6) == first_round | badges | {("phone", "020 7946 2999")}
 
 
+def test_bootstrapping_follows_a_chain_of_any_length_to_its_end(spark):
+    cues = ["alpha", "beta", "gamma", "delta", "omega"]
+    # Each cue surrounds so many new identifiers that it is reliable only once those of the cue before are known.
+    ends = [40, 60, 85, 115, 150]
+    texts = [f"{cue} X{n:03}" for cue, end in zip(cues, ends) for n in range(end)]
+    seeds = spark.range(30).selectExpr("'staff' AS kind", "format_string('X%03d', id) AS value")
+
+    found = find_personal_data(documents(spark, enumerate(texts)), seeds, min_confidence=0.5, shortest_candidate=4)
+    turns = rows_of(found.groupBy("confidence").count().orderBy(F.desc("confidence")).select("count"))
+    assert turns == [(5 * 30,), (5 * 10,), (4 * 20,), (3 * 25,), (2 * 30,), (35,)]
+
+
 def test_redaction_changes_only_the_spans(spark):
     rows = [
         (1, "𝔘 a@b.c, 10.0.0.1\n+1 555 010 0199!"),
