@@ -31,6 +31,7 @@ def find_contamination(
 
     Items with a null or wordless text hit nothing. Items that share an id count as one, and those
     without an id hit words but are not listed. A window that many items share is searched for once.
+    Texts of any length count whole. An empty benchmark hits nothing, and an empty index gives no rows.
     """
     windows = materialize(benchmark_windows(benchmark, width), "windows")
     matches = index.search(windows.select("phrase_id", "terms").distinct(), slop)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bucketframe.llm.corpus import unique_texts
 from bucketframe.llm.joins import broadcast_if_small, narrow
+from bucketframe.operators.skew import lookup
 from bucketframe.sources.scratch import materialize, materialize_counting, new_folder, save
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -73,7 +74,9 @@ class PhraseIndex:
 
         Returns `phrase_id`, `doc_id`, `start` and `end` in words. With `slop` zero the phrase stands
         there exactly. Otherwise its rarest term is in its place, and every other term is at most
-        `slop` words from its own. A phrase without terms matches nothing.
+        `slop` words from its own. No word serves two terms: each takes the first that is free, and the
+        span runs from the first word taken to the last. Of equally rare terms the first counts as the
+        rarest. A phrase without terms matches nothing.
 
         The list of each phrase's rarest term, less that term's offset, gives the candidates. They are
         intersected with the list of the second rarest term, and the few that are left with all others.
@@ -86,7 +89,7 @@ class PhraseIndex:
 
         frequencies = self._lists(slots, n_slots).groupBy("term").count()
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "at")
-        ranked = slots.join(frequencies, "term", "left").withColumn("rarity", F.row_number().over(by_rarity))
+        ranked = lookup(slots, frequencies, ["term"]).withColumn("rarity", F.row_number().over(by_rarity))
         ranked = materialize(ranked.drop("count"), "ranked-terms")
 
         rarest = self.postings.join(broadcast_if_small(ranked.where("rarity = 1"), n_slots), "term")
@@ -94,19 +97,45 @@ class PhraseIndex:
         found = materialize(found, "candidates")
         found = self._intersect(found, ranked.where("rarity = 2"), n_slots, F.expr("least(n_terms - 1, 1)"), slop)
         found = self._intersect(found, ranked.where("rarity > 2"), n_slots, F.col("n_terms") - 2, slop)
+        if slop:
+            return self._place_terms(found, ranked, n_slots, slop)
         return found.select("phrase_id", "doc_id", "start", (F.col("start") + F.col("n_terms")).alias("end"))
 
     def _lists(self, slots: DataFrame, n_slots: int) -> DataFrame:
         return self.postings.join(broadcast_if_small(slots.select("term").distinct(), n_slots), "term", "left_semi")
 
-    def _intersect(self, found: DataFrame, slots: DataFrame, n_slots: int, needed: Column, slop: int) -> DataFrame:
-        """The candidates that have all `needed` terms of the slots in place."""
+    def _reach(self, found: DataFrame, slots: DataFrame, n_slots: int, slop: int) -> tuple[DataFrame, DataFrame]:
+        """The postings that the candidates ask for, and those that the `actual` words within reach could serve."""
         asked = found.join(broadcast_if_small(slots.drop("n_terms"), n_slots), "phrase_id")
         asked = asked.withColumn("position", F.col("start") + F.col("at"))
-        lists = self._lists(slots, n_slots)
+        lists = self._lists(slots, n_slots).withColumn("actual", F.col("position"))
         if slop:
-            within_reach = F.sequence(F.col("position") - slop, F.col("position") + slop)
-            lists = lists.withColumn("position", F.explode(within_reach))
-        present = asked.join(narrow(lists, asked, POSTING), POSTING, "left_semi")
+            lists = lists.withColumn("position", F.explode(F.sequence(F.col("actual") - slop, F.col("actual") + slop)))
+        return asked, narrow(lists, asked, POSTING)
+
+    def _intersect(self, found: DataFrame, slots: DataFrame, n_slots: int, needed: Column, slop: int) -> DataFrame:
+        """The candidates that have all `needed` terms of the slots within reach."""
+        asked, offered = self._reach(found, slots, n_slots, slop)
+        present = asked.join(offered, POSTING, "left_semi")
         complete = present.groupBy(*found.columns).count().where(F.col("count") == needed).drop("count")
         return materialize(complete.unionByName(found.where(needed <= 0)), "candidates")
+
+    def _place_terms(self, found: DataFrame, slots: DataFrame, n_slots: int, slop: int) -> DataFrame:
+        """The spans of the candidates in which every term gets a word of its own.
+
+        Equal terms reach equally far, so if there is a way at all, taking the first free word finds one.
+        """
+
+        def take(taken: Column, slot: Column) -> Column:
+            return F.array_append(taken, F.array_min(F.array_except(slot["choices"], taken)))
+
+        asked, offered = self._reach(found, slots, n_slots, slop)
+        choices = asked.join(offered, POSTING).where("rarity > 1 OR actual = position")
+        choices = choices.groupBy(*found.columns, (F.col("rarity") > 1).alias("free"), "at")
+        choices = choices.agg(F.collect_list("actual").alias("choices"))
+        in_turn = F.sort_array(F.collect_list(F.struct("free", "at", "choices")))
+        taken = F.aggregate(in_turn, F.array().cast("array<int>"), take)
+        placed = choices.groupBy(*found.columns).agg(taken.alias("taken"))
+        whole = placed.where(F.size(F.array_compact("taken")) == F.col("n_terms"))
+        span = F.array_min("taken").alias("start"), (F.array_max("taken") + 1).alias("end")
+        return whole.select("phrase_id", "doc_id", *span).distinct()

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,7 +77,34 @@ def test_a_stored_index_finds_phrases_exactly_and_nearby(spark, tmp_path):
 
     exact = [(7, 1, 1, 4), (7, 1, 5, 8)]
     assert_same_rows(index.search(phrases), exact)
-    assert_same_rows(index.search(phrases, slop=1), [*exact, (7, 2, 2, 5)])
+    assert_same_rows(index.search(phrases, slop=1), [*exact, (7, 2, 1, 5)])
+
+
+def nearby_matches(texts, phrases, slop):
+    """Tries every way to give the terms words of their own, the earliest first."""
+    counts = Counter(word for text in texts for word in text)
+    for (phrase_id, phrase), (doc_id, text) in product(enumerate(phrases), enumerate(texts)):
+        rarest = min(range(len(phrase)), key=lambda at: counts[phrase[at]])
+        for start in range(-rarest, len(text) - rarest):
+            choices = [
+                [place for place, word in enumerate(text) if word == term and abs(place - start - at) <= reach]
+                for at, term in enumerate(phrase)
+                for reach in [slop * (at != rarest)]
+            ]
+            if places := next((way for way in product(*choices) if len(set(way)) == len(way)), None):
+                yield phrase_id, doc_id, min(places), max(places) + 1
+
+
+@pytest.mark.parametrize("slop", [1, 2])
+def test_proximity_search_matches_brute_force(spark, slop):
+    rng = random.Random(slop)
+    texts = ["ab", "ba", "b", *("".join(rng.choices("aaabbc", k=rng.randint(1, 12))) for _ in range(60))]
+    phrases = ["aab", "c", "bb", "abca", "aaaa", "cac", "abd"]
+    index = PhraseIndex.build(documents(spark, enumerate(map(" ".join, texts))))
+    items = frame(spark, "benchmark", enumerate(map(" ".join, phrases)))
+
+    found = index.search(items.select("item_id", terms_of(F.col("text"))).toDF("phrase_id", "terms"), slop)
+    assert_same_rows(found, set(nearby_matches(texts, phrases, slop)))
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
