@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bucketframe.llm.corpus import unique_texts
 from bucketframe.llm.joins import broadcast_if_small, narrow
 from bucketframe.operators.skew import lookup
+from bucketframe.sources import paths
 from bucketframe.sources.scratch import materialize, materialize_counting, new_folder, save
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -41,11 +42,12 @@ def _term(word: Column) -> Column:
 class PhraseIndex:
     """Stored postings `term`, `doc_id`, `position`, in segments that are each sorted by term.
 
-    A segment holds the documents of one input partition, so building the index needs no shuffle and
-    the list of a frequent term is spread over all segments.
+    A segment holds the documents of one input partition, so no posting is shuffled and the list of a
+    frequent term is spread over all segments. `frequencies` has the `count` of each `term`.
     """
 
     postings: DataFrame
+    frequencies: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> PhraseIndex:
@@ -57,12 +59,14 @@ class PhraseIndex:
         words = F.concat(_words(F.col("text")), F.array(F.lit(END_OF_TEXT)))
         tokens = unique_texts(docs).select("doc_id", F.posexplode_outer(words).alias("position", "word"))
         postings = tokens.select(_term(F.col("word")).alias("term"), "doc_id", "position")
-        return cls(save(postings.sortWithinPartitions("term"), path or new_folder(docs.sparkSession, "postings")))
+        path = path or new_folder(docs.sparkSession, "phrase-index")
+        postings = save(postings.sortWithinPartitions("term"), paths.join(path, "postings"))
+        return cls(postings, save(postings.groupBy("term").count(), paths.join(path, "frequencies")))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
         """An index that was built earlier."""
-        return cls(spark.read.parquet(path))
+        return cls(*(spark.read.parquet(paths.join(path, name)) for name in ("postings", "frequencies")))
 
     def lengths(self) -> DataFrame:
         """`doc_id` and `n_words` of every document."""
@@ -80,6 +84,7 @@ class PhraseIndex:
 
         The list of each phrase's rarest term, less that term's offset, gives the candidates. They are
         intersected with the list of the second rarest term, and the few that are left with all others.
+        So the postings are scanned twice: for the two short lists, and for what the last candidates ask.
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
@@ -87,55 +92,64 @@ class PhraseIndex:
         slots, totals = materialize_counting(slots, "phrase-terms", n=F.count("*"))
         n_slots = totals["n"]
 
-        frequencies = self._lists(slots, n_slots).groupBy("term").count()
+        def of_terms(table: DataFrame, wanted: DataFrame) -> DataFrame:
+            return table.join(broadcast_if_small(wanted.select("term").distinct(), n_slots), "term", "left_semi")
+
+        def ask(found: DataFrame, wanted: DataFrame) -> DataFrame:
+            asked = found.join(broadcast_if_small(wanted.drop("n_terms"), n_slots), "phrase_id")
+            return asked.withColumn("position", F.col("start") + F.col("at"))
+
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "at")
-        ranked = lookup(slots, frequencies, ["term"]).withColumn("rarity", F.row_number().over(by_rarity))
-        ranked = materialize(ranked.drop("count"), "ranked-terms")
+        ranked = lookup(slots, of_terms(self.frequencies, slots), ["term"])
+        ranked = materialize(ranked.withColumn("rarity", F.row_number().over(by_rarity)).drop("count"), "ranked-terms")
 
-        rarest = self.postings.join(broadcast_if_small(ranked.where("rarity = 1"), n_slots), "term")
+        short = materialize(of_terms(self.postings, ranked.where("rarity <= 2")), "short-lists")
+        rarest = lookup(short, broadcast_if_small(ranked.where("rarity = 1"), n_slots), ["term"], "inner")
         found = rarest.select("phrase_id", "n_terms", "doc_id", (F.col("position") - F.col("at")).alias("start"))
-        found = materialize(found, "candidates")
-        found = self._intersect(found, ranked.where("rarity = 2"), n_slots, F.expr("least(n_terms - 1, 1)"), slop)
-        found = self._intersect(found, ranked.where("rarity > 2"), n_slots, F.col("n_terms") - 2, slop)
+        asked = ask(found, ranked.where("rarity = 2"))
+        found = _intersect(found, asked, _within_reach(short, slop), F.expr("least(n_terms - 1, 1)"))
+
+        others = ranked if slop else ranked.where("rarity > 2")
+        asked = ask(found, others)
+        # Candidates lie in far fewer documents than they ask for postings, so that filter fills up much later.
+        lists = of_terms(narrow(self.postings, found), others)
+        offered = narrow(_within_reach(lists, slop), asked, POSTING)
         if slop:
-            return self._place_terms(found, ranked, n_slots, slop)
+            return _place_terms(found, asked, offered)
+        found = _intersect(found, asked, offered, F.col("n_terms") - 2)
         return found.select("phrase_id", "doc_id", "start", (F.col("start") + F.col("n_terms")).alias("end"))
 
-    def _lists(self, slots: DataFrame, n_slots: int) -> DataFrame:
-        return self.postings.join(broadcast_if_small(slots.select("term").distinct(), n_slots), "term", "left_semi")
 
-    def _reach(self, found: DataFrame, slots: DataFrame, n_slots: int, slop: int) -> tuple[DataFrame, DataFrame]:
-        """The postings that the candidates ask for, and those that the `actual` words within reach could serve."""
-        asked = found.join(broadcast_if_small(slots.drop("n_terms"), n_slots), "phrase_id")
-        asked = asked.withColumn("position", F.col("start") + F.col("at"))
-        lists = self._lists(slots, n_slots).withColumn("actual", F.col("position"))
-        if slop:
-            lists = lists.withColumn("position", F.explode(F.sequence(F.col("actual") - slop, F.col("actual") + slop)))
-        return asked, narrow(lists, asked, POSTING)
+def _within_reach(postings: DataFrame, slop: int) -> DataFrame:
+    """Each posting at every position that it could serve, with its `actual` one."""
+    offered = postings.withColumn("actual", F.col("position"))
+    if not slop:
+        return offered
+    return offered.withColumn("position", F.explode(F.sequence(F.col("actual") - slop, F.col("actual") + slop)))
 
-    def _intersect(self, found: DataFrame, slots: DataFrame, n_slots: int, needed: Column, slop: int) -> DataFrame:
-        """The candidates that have all `needed` terms of the slots within reach."""
-        asked, offered = self._reach(found, slots, n_slots, slop)
-        present = asked.join(offered, POSTING, "left_semi")
-        complete = present.groupBy(*found.columns).count().where(F.col("count") == needed).drop("count")
-        return materialize(complete.unionByName(found.where(needed <= 0)), "candidates")
 
-    def _place_terms(self, found: DataFrame, slots: DataFrame, n_slots: int, slop: int) -> DataFrame:
-        """The spans of the candidates in which every term gets a word of its own.
+def _intersect(found: DataFrame, asked: DataFrame, offered: DataFrame, needed: Column) -> DataFrame:
+    """The candidates that are offered all the `needed` postings that they have asked for."""
+    present = asked.join(offered.hint("merge"), POSTING, "left_semi")
+    complete = present.groupBy(*found.columns).count().where(F.col("count") == needed).drop("count")
+    return materialize(complete.unionByName(found.where(needed <= 0)), "candidates")
 
-        Equal terms reach equally far, so if there is a way at all, taking the first free word finds one.
-        """
 
-        def take(taken: Column, slot: Column) -> Column:
-            return F.array_append(taken, F.array_min(F.array_except(slot["choices"], taken)))
-
-        asked, offered = self._reach(found, slots, n_slots, slop)
-        choices = asked.join(offered, POSTING).where("rarity > 1 OR actual = position")
-        choices = choices.groupBy(*found.columns, (F.col("rarity") > 1).alias("free"), "at")
-        choices = choices.agg(F.collect_list("actual").alias("choices"))
-        in_turn = F.sort_array(F.collect_list(F.struct("free", "at", "choices")))
-        taken = F.aggregate(in_turn, F.array().cast("array<int>"), take)
-        placed = choices.groupBy(*found.columns).agg(taken.alias("taken"))
-        whole = placed.where(F.size(F.array_compact("taken")) == F.col("n_terms"))
-        span = F.array_min("taken").alias("start"), (F.array_max("taken") + 1).alias("end")
-        return whole.select("phrase_id", "doc_id", *span).distinct()
+def _place_terms(found: DataFrame, asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """The spans of the candidates in which every term gets a word of its own.
+
+    Equal terms reach equally far, so if there is a way at all, taking the first free word finds one.
+    """
+
+    def take(taken: Column, slot: Column) -> Column:
+        return F.array_append(taken, F.array_min(F.array_except(slot["choices"], taken)))
+
+    choices = asked.join(offered, POSTING).where("rarity > 1 OR actual = position")
+    choices = choices.groupBy(*found.columns, (F.col("rarity") > 1).alias("free"), "at")
+    choices = choices.agg(F.collect_list("actual").alias("choices"))
+    in_turn = F.sort_array(F.collect_list(F.struct("free", "at", "choices")))
+    taken = F.aggregate(in_turn, F.array().cast("array<int>"), take)
+    placed = choices.groupBy(*found.columns).agg(taken.alias("taken"))
+    whole = placed.where(F.size(F.array_compact("taken")) == F.col("n_terms"))
+    span = F.array_min("taken").alias("start"), (F.array_max("taken") + 1).alias("end")
+    return whole.select("phrase_id", "doc_id", *span).distinct()

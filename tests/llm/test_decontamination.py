@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from bucketframe.llm import joins, queries
+from bucketframe.llm import joins, phrase_index, queries
 from bucketframe.llm.decontamination import find_contamination
 from bucketframe.llm.phrase_index import PhraseIndex, terms_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, run_sql
@@ -80,6 +80,18 @@ def test_a_stored_index_finds_phrases_exactly_and_nearby(spark, tmp_path):
     assert_same_rows(index.search(phrases, slop=1), [*exact, (7, 2, 1, 5)])
 
 
+@pytest.mark.parametrize("slop", [0, 1])
+def test_a_search_scans_the_postings_twice(spark, tmp_path, monkeypatch, slop):
+    index = PhraseIndex.build(documents(spark, [(1, "a red fox ran a red")]), str(tmp_path / "index"))
+    phrases = spark.range(1).select(F.lit(7).alias("phrase_id"), terms_of(F.lit("red fox ran")).alias("terms"))
+    steps, store = [], phrase_index.materialize
+    monkeypatch.setattr(phrase_index, "materialize", lambda rows, label: steps.append(rows) or store(rows, label))
+    found = index.search(phrases, slop)
+
+    assert_same_rows(found, [(7, 1, 1, 4)])
+    assert sum(any("/postings/" in file for file in step.inputFiles()) for step in [*steps, found]) == 2
+
+
 def nearby_matches(texts, phrases, slop):
     """Tries every way to give the terms words of their own, the earliest first."""
     counts = Counter(word for text in texts for word in text)
