@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from bucketframe.operators.parts import Splitting
 from bucketframe.plans.audit import audit_bucket
 from bucketframe.plans.empty import empty_bucket
 from bucketframe.plans.export import export_bucket
@@ -31,6 +32,7 @@ __all__ = [
     "JobStopped",
     "MigrationUnfinished",
     "Report",
+    "Splitting",
     "TableBucket",
     "WriteLogSync",
     "audit_bucket",

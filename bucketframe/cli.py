@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bucketframe.functions.styles import ALPHABETS, DEFAULT_STYLE
 from bucketframe.operators.diff import missing_in_manifests
-from bucketframe.operators.parts import DEFAULT_PART_BYTES
+from bucketframe.operators.parts import DEFAULT_PART_BYTES, Splitting
 from bucketframe.plans.audit import audit_bucket
 from bucketframe.plans.empty import empty_bucket
 from bucketframe.plans.export import export_bucket
@@ -92,13 +92,18 @@ def _parser() -> argparse.ArgumentParser:
 
     live = command(_migrate_live, "origin", "dest")
     live.add_argument("--max-passes", type=int, help="fail if objects are left after this many (default: no limit)")
-    for added in (sync, live, command(_mirror, "origin", "dest")):
+    mirror = command(_mirror, "origin", "dest")
+    for added in (sync, live, mirror):
         comparing(added)
 
     logged = command(_sync_log, "origin", "dest", changes=False)
     logged.add_argument("--writes", required=True, metavar="PATH", help="Parquet table of the origin's writes")
     logged.add_argument("--state", required=True, metavar="PATH", help="folder that records the finished dates")
     logged.add_argument("--before", type=date.fromisoformat, help="the first date to leave out (default: today in UTC)")
+    for added in (sync, mirror, logged):
+        over = "copy and compare objects of more bytes in parts (default: %(default)s)"
+        added.add_argument("--split-over", type=int, default=Splitting.over_bytes, help=over)
+        in_parts(added)
 
     manifest = command(_manifest, "bucket", changes=False)
     manifest.add_argument("--output", required=True, metavar="PATH")
@@ -137,7 +142,8 @@ def _parser() -> argparse.ArgumentParser:
 def _options(arguments: argparse.Namespace) -> JobOptions:
     style = None if arguments.style == EVERY_KEY else arguments.style
     settings = ("dry_run", "tasks", "waves", "work_dir", "retries", "resume")
-    return JobOptions(style, **{name: getattr(arguments, name) for name in settings})
+    split = Splitting(arguments.split_over, arguments.part_bytes) if "split_over" in arguments else Splitting()
+    return JobOptions(style, split=split, **{name: getattr(arguments, name) for name in settings})
 
 
 def _digests(spark: SparkSession, arguments: argparse.Namespace) -> DigestStore | None:

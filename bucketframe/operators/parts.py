@@ -46,6 +46,23 @@ class PartLayout:
         return parts.withColumn("body", F.expr("substring(body, int(first_byte) + 1, int(size_bytes))"))
 
 
+@dataclass(frozen=True)
+class Splitting:
+    """Objects that are listed with more than `over_bytes` are copied and compared in parts of `part_bytes`."""
+
+    over_bytes: int = 2**30
+    part_bytes: int = DEFAULT_PART_BYTES
+
+    def __post_init__(self) -> None:
+        PartLayout(self.part_bytes)
+        if self.over_bytes < 0:
+            raise ValueError("over_bytes must not be negative")
+
+    def is_large(self, size: str = "size_bytes") -> Column:
+        """Whether an object is to be split. One of unknown size is not."""
+        return F.ifnull(F.col(size) > self.over_bytes, F.lit(False))
+
+
 def joined_body() -> Column:
     """The aggregate that joins the `body` of an object's parts, in whatever order and however often they come."""
     # Text can be joined in one step, and a cast to it and back leaves any bytes as they are.

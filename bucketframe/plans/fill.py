@@ -14,8 +14,8 @@ from bucketframe.operators.listings import largest_size
 from bucketframe.operators.parts import DEFAULT_PART_BYTES, MAX_PART_BYTES, PartLayout
 from bucketframe.operators.skew import lookup
 from bucketframe.plans.ledger import PUT
-from bucketframe.plans.parts import upload_in_parts
 from bucketframe.plans.run import JobOptions, Report, Run, Work
+from bucketframe.plans.uploads import upload_in_parts
 from bucketframe.sources.bucket import OK, Bucket
 
 CREATED = f"{PUT}_{OK}"

@@ -6,8 +6,6 @@ recorded in the ledger and does not stop the others, so check the report's `n_fa
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from bucketframe.functions.numbers import sum_or_zero
 from bucketframe.functions.objects import body_length
 from bucketframe.plans.ledger import COPY, DELETE, PUT
 from bucketframe.plans.run import JobOptions, Report, Run, Work, check_pair
+from bucketframe.plans.uploads import copy_entries
 from bucketframe.sources.bucket import OK, Bucket, prepare_put
 from bucketframe.sources.places import rows_at, with_places
 
@@ -56,8 +55,8 @@ def copy_objects(keys: DataFrame, origin: Bucket, dest: Bucket, options: JobOpti
     origin.check()
     dest.check(write=not options.dry_run)
     run = Run("copy", options, origin, dest)
-    work = _snapshot(run, origin.locate(_distinct(keys)))
-    run.apply(COPY, work, partial(dest.copy_from, origin))
+    locate = origin.measure if options.split else origin.locate
+    copy_entries(run, origin, dest, _snapshot(run, locate(_distinct(keys))))
     return run.finish(f"{COPY}_{OK}")
 
 

@@ -1,25 +1,12 @@
-"""Transfer objects as byte ranges, so that no huge object hangs on one serial stream.
-
-An upload has three steps, each a set of rows that tasks work off and the ledger records: one row per
-object begins it, one row per part stores that part, and one row per object completes it. Parts are dealt
-out regardless of their object, and only the last step lets a key appear.
-"""
+"""A sync in which every object travels as byte ranges."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from bucketframe.operators.parts import DEFAULT_PART_BYTES, PartLayout
-from bucketframe.plans.ledger import BEGIN, COPY, PART
-from bucketframe.plans.run import JobOptions, Report, Run, Work, check_pair
+from bucketframe.operators.parts import DEFAULT_PART_BYTES
+from bucketframe.plans.run import JobOptions, Report, Run, check_pair
 from bucketframe.plans.sync import COPIED, missing_work, snapshot_listings
-from bucketframe.sources.bucket import FAILED, OK, Bucket
-
-PARTS_LACKING = "not all parts were stored"
+from bucketframe.plans.uploads import copy_parts
+from bucketframe.sources.bucket import Bucket
 
 
 def copy_in_parts(
@@ -41,62 +28,6 @@ def copy_in_parts(
     dest.check(write=not options.dry_run)
     run = Run("copy-in-parts", options, origin, dest, part_bytes=part_bytes)
 
-    missing = missing_work(run, snapshot_listings(run, origin, dest))
-    totals = {"n_unreadable": F.count("error_text"), "body_bytes": F.sum("size_bytes")}
-    objects = run.snapshot("objects", _described(run, origin, missing), **totals)
-    if run.counts["n_unreadable"]:
-        run.record(COPY, objects.where("error_text IS NOT NULL").withColumn("status", F.lit(FAILED)))
-    work = Work(objects.where("error_text IS NULL").drop("error_text"), missing.n_objects, run.counts["body_bytes"])
-    upload_in_parts(run, COPY, dest, work, layout, lambda parts, tasks: origin.read_parts(parts, layout, tasks))
+    copy_parts(run, origin, dest, missing_work(run, snapshot_listings(run, origin, dest)), layout, only_new=True)
     run.raise_on_failures(COPIED)
     return run.finish(COPIED)
-
-
-def upload_in_parts(
-    run: Run, action: str, dest: Bucket, objects: Work, layout: PartLayout, fetch: Callable[[DataFrame, int], DataFrame]
-) -> None:
-    """Create objects, given by `object_key`, `size_bytes` and `user_metadata`, and record them under `action`.
-
-    `fetch(parts, tasks)` spreads parts over tasks and gives each its `body` or `error_text`. An object
-    with a failed part is recorded with that part's error, and holds up no other.
-    """
-    if run.options.dry_run:
-        run.apply(action, objects, fetch)
-        return
-    run.apply(BEGIN, replace(objects, n_bytes=0), dest.begin_uploads)
-    begun = run.outcomes(BEGIN).select("object_key", "upload_id", F.col("error_text").alias("begin_error"))
-    uploads = objects.rows.join(begun, "object_key")
-
-    parts = layout.cut(uploads.where("begin_error IS NULL").drop("begin_error", "user_metadata"))
-    parts = run.snapshot("planned_parts", parts, n_parts=F.count("*"))
-    run.apply(
-        PART,
-        Work(parts, run.counts["n_parts"], objects.n_bytes),
-        lambda wave, tasks: dest.put_parts(fetch(wave, tasks), layout),
-    )
-
-    run.tables["parts"] = run.outcomes(PART)
-    receipt = F.when(F.col("status") == OK, F.struct("part_no", "size_bytes", "part_md5", "receipt"))
-    stored = run.tables["parts"].groupBy("object_key").agg(
-        F.sort_array(F.collect_list(receipt)).alias("parts"),
-        F.sum(receipt["size_bytes"]).alias("stored_bytes"),
-        F.min("error_text").alias("part_error"),
-    )
-    lacking = F.when(~F.equal_null("stored_bytes", "size_bytes"), PARTS_LACKING)
-    uploads = uploads.join(stored, "object_key", "left").select(
-        *("object_key", "upload_id", "size_bytes", "user_metadata", "parts"),
-        F.coalesce("begin_error", "part_error", lacking).alias("error_text"),
-    )
-    uploads = run.snapshot("uploads", uploads, n_incomplete=F.count("error_text"))
-    if run.counts["n_incomplete"]:
-        run.record(action, uploads.where("error_text IS NOT NULL").withColumn("status", F.lit(FAILED)))
-    run.apply(action, replace(objects, rows=uploads.where("error_text IS NULL")), dest.complete_uploads)
-
-
-def _described(run: Run, origin: Bucket, missing: Work) -> DataFrame:
-    """The objects with their bodies' own lengths. Those that a resumed run has begun keep the version that it saw."""
-    tasks, earlier = run.tasks_for(missing.n_objects), run.inherited("objects")
-    if earlier is None:
-        return origin.describe(missing.rows, tasks)
-    begun = earlier.where("error_text IS NULL")
-    return begun.unionByName(origin.describe(missing.rows.join(begun, "object_key", "left_anti"), tasks))

@@ -12,7 +12,7 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import count
 from math import ceil
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bucketframe.functions.numbers import floor_div
 from bucketframe.functions.styles import DEFAULT_STYLE, alphabet_of
 from bucketframe.operators.ordered import running_sum
+from bucketframe.operators.parts import Splitting
 from bucketframe.operators.skew import shuffle_width
 from bucketframe.plans.ledger import ATTEMPT_SCHEMA, COPY, DELETE, PUT, part_path, read_ledger, read_outcomes
 from bucketframe.sources import paths
@@ -64,6 +65,8 @@ class JobOptions:
     What fails in a wave for a reason that may pass is tried up to `retries` times more, each time with
     half as many tasks and after twice as long a pause, the first of `pause_seconds`. `resume` is the
     folder of an earlier run of the same job: its listing is used again, and what it settled is skipped.
+
+    `split` says which objects a sync, migration, mirror or copy shares out among tasks; `None` means none.
     """
 
     style: str | None = DEFAULT_STYLE
@@ -75,6 +78,7 @@ class JobOptions:
     retries: int = 3
     pause_seconds: float = 1.0
     resume: str | None = None
+    split: Splitting | None = Splitting()
 
     def __post_init__(self) -> None:
         if self.style is not None:
@@ -187,6 +191,7 @@ class Run:
                 raise BucketError(f"the work folder {self.folder} lies inside {bucket.location}")
 
         task = {"job": job, "buckets": [bucket.location for bucket in buckets], "style": options.style, **arguments}
+        task["split"] = options.split and asdict(options.split)
         if options.resume:
             self._resume(options.resume, task)
         paths.write_json(self.spark, paths.join(self.folder, "run.json"), {"task": task, "resumed": self._resumed})

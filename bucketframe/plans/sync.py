@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
-from itertools import count
+from itertools import count, product
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bucketframe.operators.parts import PartLayout
 from bucketframe.plans.ledger import COPY, DELETE
 from bucketframe.plans.run import JobOptions, Report, Run, Work, check_pair
+from bucketframe.plans.uploads import copy_entries
 from bucketframe.sources.bucket import CHANGED_SINCE_LISTING, CONFLICT, FAILED, OK, Bucket
 from bucketframe.sources.digest_store import DigestStore
 from bucketframe.sources.scratch import materialize, materialize_counting
@@ -72,10 +74,10 @@ def sync_buckets(
     if outdated is not None:
         stale = missing.rows.join(outdated, "object_key", "left_semi")
         stale = run.snapshot("outdated", stale, n_outdated=F.count("*"))
-        run.apply(COPY, Work(stale, run.counts["n_outdated"], missing.n_bytes), partial(dest.copy_from, origin))
+        copy_entries(run, origin, dest, Work(stale, run.counts["n_outdated"], missing.n_bytes))
         new = missing.rows.join(stale, "object_key", "left_anti")
         missing = Work(new, missing.n_objects - run.counts["n_outdated"], missing.n_bytes)
-    run.apply(COPY, missing, partial(dest.copy_from, origin, only_new=True))
+    copy_entries(run, origin, dest, missing, only_new=True)
     run.raise_on_failures(COPIED)
 
     if delete and not options.dry_run:
@@ -102,6 +104,7 @@ def migrate_live_bucket(
 
     Later passes list only what is left of the origin, and ask the destination for just those keys. With
     `digests`, they do not read standing conflicts again. Given a write log, use `WriteLogSync` instead.
+    No object is split, since one that is overwritten between two of its parts could not be completed.
 
     A normal return means that the migration is finished. If `max_passes` is given and does not
     suffice, `MigrationUnfinished` is raised.
@@ -110,7 +113,7 @@ def migrate_live_bucket(
         raise ValueError("max_passes must be at least 1")
     if options.resume:
         raise ValueError("a live migration cannot be resumed from one of its passes")
-    reports, outdated = [], None
+    reports, outdated, options = [], None, replace(options, split=None)
     for n_passes in count(1):
         report = sync_buckets(origin, dest, options, delete=True, outdated=outdated, digests=digests)
         reports.append(report)
@@ -151,12 +154,13 @@ def mirror_bucket(
         run.counts["n_missing"] + run.counts["n_different"],
         run.counts["missing_bytes"] + run.counts["different_bytes"],
     )
-    run.apply(COPY, to_copy, partial(dest.copy_from, origin))
+    copy_entries(run, origin, dest, to_copy)
     run.raise_on_failures(COPIED)
     if digests and to_copy.n_objects and not options.dry_run:
         tasks = run.tasks_for(to_copy.n_objects, to_copy.n_bytes)
-        digests.digests(origin, to_copy.rows, tasks)
-        digests.digests(dest, dest.holding(to_copy.rows.select("object_key"), tasks), tasks)
+        for copied, layout in _by_size(run, to_copy.rows, "size_bytes", to_copy.n_bytes):
+            digests.digests(origin, copied, tasks, layout)
+            digests.digests(dest, dest.holding(copied.select("object_key"), tasks), tasks, layout)
 
     n_common = run.counts["n_origin"] - run.counts["n_missing"]
     extra = Work(_entries(listing.where("origin IS NULL"), "dest"), run.counts["n_dest"] - n_common)
@@ -211,6 +215,14 @@ def _bytes_where(condition: Column, size: str) -> Column:
     return F.sum(F.when(condition, F.col(size)))
 
 
+def _by_size(run: Run, rows: DataFrame, size: str, n_bytes: int) -> list[tuple[DataFrame, PartLayout | None]]:
+    """The rows of the objects to digest whole, and if there are any, those of the large ones with their layout."""
+    split = run.options.split
+    if not split or n_bytes <= split.over_bytes or rows.where(split.is_large(size)).isEmpty():
+        return [(rows, None)]
+    return [(rows.where(~split.is_large(size)), None), (rows.where(split.is_large(size)), PartLayout(split.part_bytes))]
+
+
 def _compare(
     run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, digests: list[str], store: DigestStore | None
 ) -> DataFrame:
@@ -222,15 +234,15 @@ def _compare(
     common = listing.where("origin IS NOT NULL AND dest IS NOT NULL")
     trust_sizes = origin.lists_true_sizes and dest.lists_true_sizes
     alike = common.where("origin.size_bytes = dest.size_bytes") if trust_sizes else common
-    tasks = run.tasks_for(
-        run.counts["n_origin"] - run.counts["n_missing"], run.counts["origin_bytes"] - run.counts["missing_bytes"]
-    )
+    n_bytes = run.counts["origin_bytes"] - run.counts["missing_bytes"]
+    tasks = run.tasks_for(run.counts["n_origin"] - run.counts["n_missing"], n_bytes)
     facts = common.select("object_key", F.col("origin").alias("entry"))
-    for side, bucket in (("origin", origin), ("dest", dest)):
+    sides, sizes = (("origin", origin), ("dest", dest)), _by_size(run, alike, "origin.size_bytes", n_bytes)
+    for (side, bucket), (keys, layout) in product(sides, sizes):
         if store:
-            digested = store.digests(bucket, _entries(alike, side), tasks)
+            digested = store.digests(bucket, _entries(keys, side), tasks, layout)
         else:
-            digested = bucket.digests(_entries(alike, side), tasks).withColumn("was_read", F.lit(True))
+            digested = bucket.digests_by(layout, _entries(keys, side), tasks).withColumn("was_read", F.lit(True))
         digested = digested.select(
             "object_key",
             F.struct(*digests).alias(f"{side}_digests"),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from bucketframe.functions.objects import clean_metadata, object_description
 from bucketframe.functions.styles import key_prefix
 from bucketframe.operators.inventory import style_coverage
+from bucketframe.operators.parts import Splitting
 from bucketframe.operators.skew import lookup
 from bucketframe.plans import empty, export, fill, listing, objects, parts, sync
-from bucketframe.plans.ledger import COPY, DELETE, PUT
+from bucketframe.plans.ledger import COPY, DELETE, PART, PUT, read_outcomes
 from bucketframe.plans.run import JobOptions
 from bucketframe.plans.write_log import WriteLogSync
 from bucketframe.queries.saved_buckets import clone_of, keys_in, keys_with, objects_left, saved_bucket, side_by_side
@@ -125,6 +126,16 @@ def mirror_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.select("object_key", change.alias("change"), "body_md5", "n_meta")
 
 
+def mirror_large_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destination after a mirror that compares and copies objects over 256 bytes in parts, and how each came."""
+    origin, dest = saved_bucket(spark, data_dir, "origin_objects"), clone_of(spark, data_dir, "dest_objects")
+    report = sync.mirror_bucket(origin, dest, JobOptions(split=Splitting(over_bytes=256, part_bytes=256)))
+    action = F.col("action_type")
+    steps = read_outcomes(spark, report.folder).groupBy("object_key")
+    steps = steps.agg(F.bool_or(action == COPY).alias("copied"), F.count_if(action == PART).alias("n_parts"))
+    return side_by_side(dest.scan(*object_description()), steps, how="left").fillna({"copied": False, "n_parts": 0})
+
+
 def empty_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether emptying the origin deleted or kept each object, and the body found under its key since."""
     bucket = clone_of(spark, data_dir, "origin_objects")

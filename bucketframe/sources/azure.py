@@ -93,9 +93,15 @@ class AzureClient:
         return block_id
 
     def complete_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        return self._commit(key, receipts, metadata, if_none_match="*")
+
+    def replace_with_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        return self._commit(key, receipts, metadata)
+
+    def _commit(self, key: str, receipts: Sequence[str], metadata: dict[str, str], **condition: str) -> bool:
         blocks = [block_id for block_id in receipts if block_id]
         try:
-            self._container.get_blob_client(key).commit_block_list(blocks, metadata=metadata, if_none_match="*")
+            self._container.get_blob_client(key).commit_block_list(blocks, metadata=metadata, **condition)
         except Exception as error:
             if _status(error) not in (ALREADY_EXISTS, PRECONDITION_FAILED):
                 raise

@@ -24,7 +24,7 @@ from bucketframe.functions.objects import body_digest, metadata_digest
 from bucketframe.functions.styles import DEFAULT_STYLE
 from bucketframe.operators.keyspace import filter_initials
 from bucketframe.operators.parts import MAX_PARTS, PartLayout
-from bucketframe.sources.scratch import conform, no_rows
+from bucketframe.sources.scratch import conform, materialize, no_rows
 
 STATUSES = OK, FAILED, PLANNED, CONFLICT = "ok", "failed", "planned", "conflict"
 NO_SUCH_KEY = "no such key"
@@ -32,6 +32,7 @@ NO_BODY = "the object has no body"
 CHANGED_SINCE_LISTING = "changed since it was listed"
 KEY_TAKEN = "another object arrived under this key"
 NO_SUCH_UPLOAD = "the upload has expired"
+NOT_REPLACED = "the upload could not replace the object under this key"
 TOO_LARGE = "the bucket takes no object over"
 
 # How the errors begin that another attempt would only meet again. All others may pass.
@@ -40,6 +41,7 @@ LASTING_ERRORS = (
     NO_BODY,
     CHANGED_SINCE_LISTING,
     NO_SUCH_UPLOAD,
+    NOT_REPLACED,
     TOO_LARGE,
     "FileExistsError",
     "PermissionError",
@@ -106,6 +108,10 @@ class Bucket(ABC):
     def locate(self, keys: DataFrame) -> DataFrame:
         """Entries for distinct keys that were not taken from a listing and may be absent."""
 
+    def measure(self, keys: DataFrame) -> DataFrame:
+        """Like `locate`, with the sizes of the objects even if each costs a request."""
+        return self.locate(keys)
+
     @abstractmethod
     def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
         """The entries of those of the distinct keys that the bucket holds. For a few keys this beats a listing."""
@@ -161,8 +167,8 @@ class Bucket(ABC):
         """Store parts of uploads, each on its own. Outcomes have the `part_md5` of what was stored, and a `receipt`."""
 
     @abstractmethod
-    def complete_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
-        """Make objects of uploads whose outcomes are listed in order in `parts`. A taken key is a conflict."""
+    def complete_uploads(self, uploads: DataFrame, tasks: int, only_new: bool = True) -> DataFrame:
+        """Make objects of uploads whose outcomes are listed in order in `parts`. For `only_new` see `copy_from`."""
 
     def layout_for(self, part_bytes: int) -> PartLayout:
         """How to cut objects for an upload here. Raises `BucketError` if the parts are too small."""
@@ -176,6 +182,25 @@ class Bucket(ABC):
             "object_key", body_digest().alias("body_digest"), metadata_digest().alias("metadata_digest"), "error_text"
         )
 
+    def digests_by(self, layout: PartLayout | None, entries: DataFrame, tasks: int) -> DataFrame:
+        """Like `digests`. With a layout, many tasks read one object, and its parts' digests are digested."""
+        if layout is None:
+            return self.digests(entries, tasks)
+        objects = materialize(self.describe(entries, tasks), "described")
+        readable = objects.where("error_text IS NULL").select("object_key", "size_bytes", "version")
+        parts = self.read_parts(layout.cut(readable), layout, tasks)
+        in_order = F.sort_array(F.collect_list(F.struct("part_no", F.sha2("body", 256).alias("digest"))))
+        whole = parts.groupBy("object_key").agg(
+            body_digest(F.array_join(in_order["digest"], "")).alias("digest"), F.min("error_text").alias("part_error")
+        )
+        error = F.coalesce("error_text", "part_error")
+        return objects.join(whole, "object_key", "left").select(
+            "object_key",
+            F.when(error.isNull(), F.col("digest")).alias("body_digest"),
+            metadata_digest().alias("metadata_digest"),
+            error.alias("error_text"),
+        )
+
     def scan(self, *columns: Column | str) -> DataFrame:
         """`object_key` and the given expressions, computed over every object where it is read.
 

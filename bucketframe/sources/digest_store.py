@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketframe.functions.objects import body_digest
+from bucketframe.operators.parts import PartLayout
 from bucketframe.sources import paths
 from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import Bucket
@@ -27,9 +28,10 @@ class DigestStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
 
-    def digests(self, bucket: Bucket, entries: DataFrame, tasks: int) -> DataFrame:
-        """Like `Bucket.digests` for listed entries, with `was_read` for those that were not known yet."""
+    def digests(self, bucket: Bucket, entries: DataFrame, tasks: int, layout: PartLayout | None = None) -> DataFrame:
+        """Like `Bucket.digests_by` for listed entries, with `was_read` for those that were not known yet."""
         name = hashlib.sha256(bucket.location.encode()).hexdigest()
+        name += f"-{layout.part_bytes}-{layout.max_parts}" if layout else ""
         table = BatchTable(self._spark, paths.join(self._folder, name), _SCHEMA)
         stamped = entries.withColumn("stamp", body_digest(F.to_json(F.struct("size_bytes", "version"))))
         stored = table.rows().where("error_text IS NULL").drop("batch").dropDuplicates(_VERSION)
@@ -40,6 +42,6 @@ class DigestStore:
         found = matched.where("body_digest IS NOT NULL").withColumn("was_read", F.lit(False))
         if totals["n_new"]:
             new = matched.where("body_digest IS NULL").select(*stamped.columns)
-            read = table.append(bucket.digests(new, tasks).join(new.select(*_VERSION), "object_key"))
+            read = table.append(bucket.digests_by(layout, new, tasks).join(new.select(*_VERSION), "object_key"))
             found = found.unionByName(read.withColumn("was_read", F.lit(True)), allowMissingColumns=True)
         return found.select("object_key", "body_digest", "metadata_digest", "error_text", "was_read")

@@ -127,6 +127,10 @@ class FolderClient:
 
         return self._create(key, parts(), metadata)
 
+    def replace_with_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        """A file is never replaced."""
+        return self.complete_upload(key, upload_id, receipts, metadata)
+
     def delete(self, key: str, version: str | None) -> bool:
         raise PermissionError("files are never removed from a folder")
 

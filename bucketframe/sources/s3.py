@@ -132,8 +132,14 @@ class S3Client:
         return self._ask(self._sdk.upload_part, NoSuchUpload, **part)["ETag"]
 
     def complete_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        return self._complete(key, upload_id, receipts, IfNoneMatch="*")
+
+    def replace_with_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        return self._complete(key, upload_id, receipts)
+
+    def _complete(self, key: str, upload_id: str, receipts: Sequence[str], **condition: str) -> bool:
         parts = [{"PartNumber": number, "ETag": etag} for number, etag in enumerate(receipts, start=1)]
-        upload = {"Key": key, "UploadId": upload_id, "MultipartUpload": {"Parts": parts}, "IfNoneMatch": "*"}
+        upload = {"Key": key, "UploadId": upload_id, "MultipartUpload": {"Parts": parts}, **condition}
         try:
             self._ask(self._sdk.complete_multipart_upload, NoSuchUpload, **upload)
         except NoSuchUpload:

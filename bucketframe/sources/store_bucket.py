@@ -29,6 +29,7 @@ from bucketframe.sources.bucket import (
     FAILED,
     KEY_TAKEN,
     NO_SUCH_KEY,
+    NOT_REPLACED,
     OK,
     OUTCOME_SCHEMA,
     READ_SCHEMA,
@@ -144,6 +145,15 @@ class StoreBucket(Bucket):
         unknown = {"size_bytes": F.lit(None).cast("long"), "version": F.lit(None).cast("string")}
         return keys.select("object_key").withColumns(unknown)
 
+    def measure(self, keys: DataFrame) -> DataFrame:
+        """A key that cannot be looked up stays without a size, and meets its error again when it is read."""
+
+        def stat(client: StoreClient, row: Row) -> Row:
+            return client.stat(row["object_key"])._asdict()
+
+        spread = _spread(keys, self.spark.sparkContext.defaultParallelism)
+        return self._per_object(spread, f"{_ENTRY_SCHEMA}, error_text string", stat).drop("error_text")
+
     def holding(self, keys: DataFrame, tasks: int) -> DataFrame:
         return self._request(_spread(keys, tasks), _ENTRY_SCHEMA, _entry_if_held)
 
@@ -253,13 +263,16 @@ class StoreBucket(Bucket):
         request, rows = recording_errors(put_part, self._redact, naming), parts.select(*naming, "body", "error_text")
         return on_executors(rows, _PART_SCHEMA, self._connect, request, self._threads_for(layout))
 
-    def complete_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
+    def complete_uploads(self, uploads: DataFrame, tasks: int, only_new: bool = True) -> DataFrame:
         def complete(client: StoreClient, upload: Row) -> Row:
             receipts = [part["receipt"] for part in upload["parts"]]
-            created = client.complete_upload(upload["object_key"], upload["upload_id"], receipts, _metadata_of(upload))
-            if created or _holds_upload(client, upload):
+            finish = client.complete_upload if only_new else client.replace_with_upload
+            stored = finish(upload["object_key"], upload["upload_id"], receipts, _metadata_of(upload))
+            if stored or _holds_upload(client, upload):
                 return {"status": OK, "size_bytes": upload["size_bytes"]}
-            return {"status": CONFLICT, "error_text": KEY_TAKEN}
+            if only_new:
+                return {"status": CONFLICT, "error_text": KEY_TAKEN}
+            return {"status": FAILED, "error_text": NOT_REPLACED}
 
         spread = _spread(uploads, tasks, "upload_id", "size_bytes", "user_metadata", "parts")
         return self._per_object(spread, OUTCOME_SCHEMA, complete)

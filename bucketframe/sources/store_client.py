@@ -91,6 +91,9 @@ class StoreClient(Protocol):
     def complete_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
         """Like `create`, from the parts with the given receipts."""
 
+    def replace_with_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
+        """Like `complete_upload`, whatever is under the key; say if it was stored."""
+
     def delete(self, key: str, version: str | None) -> bool:
         """Delete an object unless a version is given and it has another; say if the key is gone."""
 

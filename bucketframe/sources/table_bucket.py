@@ -158,7 +158,7 @@ class TableBucket(Bucket):
         facts = {"size_bytes": body_length(), "part_md5": F.md5("body"), "receipt": F.col("batch").cast("string")}
         return with_status(stored.withColumns(facts).drop("body", "batch"))
 
-    def complete_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
+    def complete_uploads(self, uploads: DataFrame, tasks: int, only_new: bool = True) -> DataFrame:
         def assemble(chosen: DataFrame) -> DataFrame:
             (first_batch,) = chosen.agg(F.min(F.array_min(F.col("parts.receipt").cast("array<long>")))).first()
             upload = ["object_key", "upload_id"]
@@ -167,7 +167,7 @@ class TableBucket(Bucket):
             objects = chosen.drop("parts").join(bodies.hint("merge"), upload, "left")
             return objects.withColumn("body", F.when(body_length() == F.col("size_bytes"), F.col("body")))
 
-        return self._create(uploads, assemble)
+        return self._create(uploads, assemble) if only_new else self.put(assemble(uploads))
 
     def delete(self, entries: DataFrame, tasks: int, if_unchanged: bool = False) -> DataFrame:
         marks = entries.select(

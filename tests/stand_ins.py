@@ -148,7 +148,7 @@ class StandInS3:
         return {"ContentLength": len(body), "Metadata": metadata, **_stamps(len(body), etag)}
 
     def put_object(self, Bucket, Key, Body, Metadata, IfNoneMatch):
-        if self._shelf.get(Key):
+        if IfNoneMatch and self._shelf.get(Key):
             raise HttpError(412)
         self._shelf.put_all([(Key, Body, Metadata)])
 
@@ -161,7 +161,7 @@ class StandInS3:
         self._shelf.stage(etag := f"{UploadId}/{PartNumber}", Body)
         return {"ETag": etag}
 
-    def complete_multipart_upload(self, Bucket, Key, UploadId, MultipartUpload, IfNoneMatch):
+    def complete_multipart_upload(self, Bucket, Key, UploadId, MultipartUpload, IfNoneMatch=None):
         metadata = json.loads(self._shelf.staged(UploadId))
         body = b"".join(self._shelf.staged(part["ETag"]) for part in MultipartUpload["Parts"])
         self.put_object(Bucket, Key, body, metadata, IfNoneMatch)
@@ -239,8 +239,8 @@ class StandInBlob:
             raise HttpError(400)
         self._shelf.stage(block_id, data)
 
-    def commit_block_list(self, block_list, metadata, if_none_match):
-        if self._shelf.get(self._name):
+    def commit_block_list(self, block_list, metadata, if_none_match=None):
+        if if_none_match and self._shelf.get(self._name):
             raise HttpError(409)
         self._shelf.put_all([(self._name, b"".join(map(self._shelf.staged, block_list)), metadata)])
 
