@@ -22,7 +22,7 @@ from bucketframe.llm.tasks import map_groups
 from bucketframe.llm.van_emde_boas import Block, height_for
 from bucketframe.operators.skew import lookup, shuffle_width
 from bucketframe.sources import paths
-from bucketframe.sources.scratch import new_folder, save, save_counting
+from bucketframe.sources.scratch import materialize, new_folder, save, save_counting
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -138,6 +138,32 @@ class MerkleManifest:
         status = F.when(verified, "intact").when(F.isnull("leaf"), "unknown").when(F.isnull("folded_root"), "missing")
         return folded.withColumns({"verified": verified, "status": status.otherwise("changed")})
 
+    def changes_since(self, earlier: MerkleManifest) -> DataFrame:
+        """`doc_id` and `change` (`added`, `removed` or `changed`) of the rows in which two manifests differ.
+
+        No text is needed, and blocks whose roots agree are passed over. An edit or an appended row thus
+        costs one block, while a row put in or taken out shifts the later ones of its source. An id that
+        several rows share, or null, is `added` or `removed` if it has only gained or only lost rows.
+        """
+        if self._fields != earlier._fields:
+            raise ValueError("the manifests record different fields")
+        gained = self._unshared(earlier).withColumn("n", F.lit(1))
+        lost = earlier._unshared(self).withColumn("n", F.lit(-1))
+        balance = gained.union(lost).groupBy("doc_id", "digest").agg(F.sum("n").alias("n")).where("n != 0")
+        change = F.when(F.min("n") > 0, "added").when(F.max("n") < 0, "removed").otherwise("changed")
+        return balance.groupBy("doc_id").agg(change.alias("change"))
+
+    def _unshared(self, other: MerkleManifest) -> DataFrame:
+        """`doc_id` and `digest` of the leaves of those blocks that another manifest does not have in their place."""
+        ours, theirs = (
+            lookup(side._table("lower/0"), side._table("sources").select("tree", "source"), ["tree"], "inner")
+            for side in (self, other)
+        )
+        place = ["source", "block", "root"]
+        blocks = materialize(lookup(ours, theirs.select(*place), place, "left_anti").select("tree", "block"), "blocks")
+        leaves = self._table("leaves").withColumn("block", floor_div(F.col("index"), self._block_leaves))
+        return lookup(leaves, blocks, ["tree", "block"], "left_semi").select("doc_id", "digest")
+
     def _prove(self, leaves: DataFrame) -> DataFrame:
         """Add `subroot` and `proof` to distinct leaves. They travel to their blocks, so no leaf's proof is shuffled."""
         nothing_above = self.spark.range(1).select(F.col("id").alias("tree"), F.array().cast(PROOF_TYPE).alias("proof"))

@@ -104,6 +104,17 @@ def test_a_reopened_manifest_tells_changed_missing_and_unknown_rows_apart(spark,
     assert rows_of(proof.select("doc_id", fold_proof(F.col("leaf"), F.col("proof")))) == [(3, manifest.root)]
 
 
+def test_two_manifests_give_their_differences_from_just_the_blocks_that_differ(spark):
+    common = [(doc_id, "text", "en", None) for doc_id in range(40) if doc_id != 13]
+    before = [*common, (13, ""), (50, "gone", "en", "b"), (51, "shifted", "en", "b"), (52, "moved", "en", "b")]
+    after = [*common, common[-1], (13, None), (51, "shifted", "en", "b"), (52, "moved", "en", "a"), (None, "", "", "a")]
+    earlier, later = (MerkleManifest.build(documents(spark, docs), block_height=2) for docs in (before, after))
+
+    changes = [(13, "changed"), (39, "added"), (50, "removed"), (52, "changed"), (None, "added")]
+    assert_same_rows(later.changes_since(earlier), changes)
+    assert_same_rows(earlier._unshared(later).select("doc_id"), zip([*range(9, 18), *range(36, 40), 50, 51, 52]))
+
+
 def test_a_lone_row_is_its_own_root(spark):
     manifest = MerkleManifest.build(documents(spark, [(7, "é")]))
     assert manifest.root == digest("1:7---2:é")
@@ -112,5 +123,5 @@ def test_a_lone_row_is_its_own_root(spark):
 
 def test_a_dataset_without_rows_has_no_root(spark):
     manifest = MerkleManifest.build(documents(spark, []))
-    assert manifest.root is None
+    assert manifest.root is None and manifest.changes_since(manifest).isEmpty()
     assert rows_of(manifest.verify(documents(spark, [(1, "new")])).select("status", "verified")) == [("unknown", False)]
