@@ -10,6 +10,7 @@ row there, and its copies never have to be looked up again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
@@ -33,6 +34,9 @@ PARTS_PER_SPLIT = 4
 
 TEXTS_PER_BATCH = 512
 
+# A word with the white space after it, and at the start of a text also that before it.
+_SPACED_WORD = re.compile(rb"\s*\S+\s*")
+
 # `n` super-k-mers with equal words, the earliest of which starts at window `first` of document `doc_id`.
 _PACKED_SCHEMA = "bucket long, lead int, packed binary, n long, doc_id long, first int"
 
@@ -43,13 +47,15 @@ def remove_repeated_windows(
     keep_first: bool = False,
     minimiser_length: int = 8,
     bucket_strings: int = 1_000,
+    keep_spacing: bool = False,
 ) -> DataFrame:
     """For `doc_id`, `text`: `doc_id`, `n_words`, the removed `spans` in words, and the `kept` words joined by spaces.
 
     Words are parted by ASCII white space. A word goes if it lies in `length` consecutive words that also
     start elsewhere in the input, be it in the same document or overlapping. With `keep_first`, the earliest
-    occurrence by id and position is spared. The last two settings change no result: a bucket with more than
-    `bucket_strings` distinct super-k-mers is split until it fits.
+    occurrence by id and position is spared. With `keep_spacing`, each kept word is followed by its own white
+    space, so lines and paragraphs survive, and a text without repeats stays as it is. The other two settings
+    change no result: a bucket with more than `bucket_strings` distinct super-k-mers is split until it fits.
 
     A null text has no words, and one shorter than a window loses none. A text of any length is taken
     whole, and must fit into a task's memory. Rows without an id are left out, and rows that share one are
@@ -67,7 +73,7 @@ def remove_repeated_windows(
     marks = travellers.join(spared.hint("merge"), "doc_id", "left").selectExpr(
         "doc_id", "concat(firsts, ifnull(resumes, array())) AS opens", "concat(ends, ifnull(stops, array())) AS closes"
     )
-    return _cut_out(attach(texts, materialize(marks, "repeated-windows")), length)
+    return _cut_out(attach(texts, materialize(marks, "repeated-windows")), length, keep_spacing)
 
 
 def _travellers(texts: DataFrame, windows: Windows) -> DataFrame:
@@ -148,13 +154,19 @@ def _runs(places: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
         yield doc_id, members[0] + shift, members[-1] + shift + 1
 
 
-def _cut_out(marked_texts: DataFrame, length: int) -> DataFrame:
+def _cut_out(marked_texts: DataFrame, length: int, keep_spacing: bool) -> DataFrame:
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, data, opens, closes in rows:
             words = data.split()
             edges = _removed_edges(opens, closes, len(words), length) if len(opens) else []
             gaps = zip([0, *edges[1::2]], [*edges[::2], len(words)])
-            kept = b" ".join(b" ".join(words[start:end]) for start, end in gaps if start < end)
+            if not keep_spacing:
+                kept = b" ".join(b" ".join(words[start:end]) for start, end in gaps if start < end)
+            elif edges:
+                spaced = _SPACED_WORD.findall(data)
+                kept = b"".join(b"".join(spaced[start:end]) for start, end in gaps)
+            else:
+                kept = data
             yield doc_id, len(words), list(zip(edges[::2], edges[1::2])), kept
 
     marks = (F.ifnull(name, F.array()).alias(name) for name in ("opens", "closes"))

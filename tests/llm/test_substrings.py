@@ -62,6 +62,13 @@ def test_removal_matches_brute_force(spark, length, keep_first, bucket_strings):
     assert sorted(rows_of(result)) == list(brute_force(docs, length, keep_first))
 
 
+def test_lines_and_paragraphs_can_be_kept(spark):
+    texts = [" Title\n\nx y\tz\né\u00a0b  c\r\n", "x\ny z", "end: x y z\n", "  left\n alone ", " \n", None]
+    kept = [" Title\n\né\u00a0b  c\r\n", "", "end: ", "  left\n alone ", " \n", ""]
+    result = remove_repeated_windows(documents(spark, enumerate(texts)), 3, keep_spacing=True)
+    assert_same_rows(result.select("doc_id", "kept"), enumerate(kept))
+
+
 def test_report_matches_its_sql(spark, data_dir):
     expected = run_sql(data_dir, queries.sql_specification("repeated_windows"))
     assert 0 < sum(expected["has_repeats"].to_pylist()) < expected.num_rows
