@@ -99,7 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     logged = command(_sync_log, "origin", "dest", changes=False)
     logged.add_argument("--writes", required=True, metavar="PATH", help="Parquet table of the origin's writes")
     logged.add_argument("--state", required=True, metavar="PATH", help="folder that records the finished dates")
-    logged.add_argument("--before", type=date.fromisoformat, help="the first date to leave out (default: today in UTC)")
+    extent = logged.add_mutually_exclusive_group()
+    extent.add_argument("--before", type=date.fromisoformat, help="the first date to leave out (default: today in UTC)")
+    extent.add_argument("--cut-over", action="store_true", help="take the whole log, then delete the origin's objects")
+    comparing(logged)
     for added in (sync, mirror, logged):
         over = "copy and compare objects of more bytes in parts (default: %(default)s)"
         added.add_argument("--split-over", type=int, default=Splitting.over_bytes, help=over)
@@ -174,7 +177,11 @@ def _sync_log(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Sync once, and from then on carry over the writes that the origin has logged."""
     buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
     replica = WriteLogSync(*buckets, arguments.state, _options(arguments))
-    reports = replica.catch_up(spark.read.parquet(arguments.writes), arguments.before or datetime.now(UTC).date())
+    writes = spark.read.parquet(arguments.writes)
+    if arguments.cut_over:
+        reports = replica.cut_over(writes, _digests(spark, arguments))
+    else:
+        reports = replica.catch_up(writes, arguments.before or datetime.now(UTC).date())
     print(f"last finished date: {replica.last_date()}")
     return _print_report(*reports)
 

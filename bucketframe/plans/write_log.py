@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketframe.functions.numbers import DAY, period_number, sum_or_zero
 from bucketframe.functions.objects import body_digest, body_length, metadata_digest, metadata_text
 from bucketframe.operators.keyspace import filter_scope
-from bucketframe.plans.ledger import COPY, LEDGER_SCHEMA
+from bucketframe.plans.ledger import COPY, DELETE, LEDGER_SCHEMA
 from bucketframe.plans.run import JobOptions, Progress, Report, Run, Work, check_pair
 from bucketframe.plans.sync import COPIED, sync_buckets
 from bucketframe.sources import paths
 from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import NO_SUCH_KEY, Bucket, BucketError, with_status
+from bucketframe.sources.digest_store import DigestStore
 from bucketframe.sources.places import BODY_OPTIONS, PLACE_TYPE, row_place, rows_at, with_places
-from bucketframe.sources.scratch import materialize
+from bucketframe.sources.scratch import materialize, small_table
 
-log = logging.getLogger(__name__)
-
-CREATED, REPLACED, UNCHANGED = "created", "replaced", "unchanged"
+CREATED, REPLACED, DELETED, UNCHANGED = "created", "replaced", "deleted", "unchanged"
 
 # The action of a pass that finds an object as it should be.
 SKIP = "skip"
@@ -32,52 +30,82 @@ SKIP = "skip"
 _BYTES_PER_KEY = 64
 
 _EPOCH = date(1970, 1, 1)
-_WRITE = "day long, object_key string, write_id long, n_writes long"
-_NEWEST_SCHEMA = f"{_WRITE}, size_bytes long, body binary, user_metadata map<string,string>"
-_DECISION_SCHEMA = f"{_WRITE}, change string, size_bytes long, version {PLACE_TYPE}"
+_WRITE = "object_key string, write_id long, written_at timestamp, n_writes long, deleted boolean, size_bytes long"
+_NEWEST_SCHEMA = f"number long, {_WRITE}, body binary, user_metadata map<string,string>"
+_DECISION_SCHEMA = f"{_WRITE}, change string, version {PLACE_TYPE}"
+_RECOUNT_SCHEMA = "day long, n_writes long"
 _PASS_SCHEMA = (
     f"pass_date date, {LEDGER_SCHEMA}, write_id long, n_writes long, change string, body_md5 string, meta string"
 )
 
 
-class _Day(NamedTuple):
-    """A date of the log, counted from the epoch, and how much its pass has to do at most."""
+class _Pass(NamedTuple):
+    """A pass whose writes are stored, and how much it has to do at most."""
 
     number: int
     n_writes: int
     n_keys: int
+    n_deletes: int
     key_bytes: int
     body_bytes: int
 
 
+class _Series:
+    """The tables of numbered passes: what each is to carry over, what it decided, and once finished, what it did."""
+
+    def __init__(self, spark: SparkSession, folder: str, job: str):
+        self.job = job
+        self.newest = BatchTable(spark, paths.join(folder, "newest"), _NEWEST_SCHEMA, F.col("number"), BODY_OPTIONS)
+        self.decisions = BatchTable(spark, paths.join(folder, "decisions"), _DECISION_SCHEMA)
+        self.finished = BatchTable(spark, paths.join(folder, "finished"), _PASS_SCHEMA)
+
+    def take(self, contents: DataFrame, counts: DataFrame, number: Column) -> None:
+        """Store each pass's newest writes in a partition of their own, so that it reads no other's.
+
+        A write's content and its key's count are stored as two rows, since joining them would shuffle bodies.
+        """
+        rows = contents.withColumn("size_bytes", body_length()).unionByName(counts, allowMissingColumns=True)
+        self.newest.append(rows.withColumn("number", number))
+
+    def taken(self) -> list[_Pass]:
+        """All passes in order."""
+        key_bytes = F.when(F.isnotnull("n_writes"), F.octet_length("object_key") + _BYTES_PER_KEY)
+        counts = F.sum("n_writes"), F.count("n_writes"), F.count_if("deleted")
+        totals = self.newest.rows().groupBy("period").agg(*counts, F.sum(key_bytes), sum_or_zero("size_bytes"))
+        return sorted(_Pass(*row) for row in totals.collect())
+
+    def unfinished(self) -> list[_Pass]:
+        """The passes still to be made, in order."""
+        done = self.finished.last_batch()
+        return [todo for todo in self.taken() if done is None or todo.number > done]
+
+
 class WriteLogSync:
     """One full sync, and then one pass per UTC date that carries over each written key's newest version.
 
     The job's state lies in `folder`. Opened again with the same folder, it goes on after the last date
-    that it finished. To end a live migration, stop the writers, catch up once more and then migrate with
-    `sync_buckets(delete=True)`, which finds nothing left to copy.
+    that it finished. Daily passes are numbered by their date, and those for late writes from 1.
     """
 
     def __init__(self, origin: Bucket, dest: Bucket, folder: str, options: JobOptions = JobOptions()):
         self._origin, self._dest, self._folder, self._options = origin, dest, folder, options
-
-        def table(name: str, schema: str, **settings) -> BatchTable:
-            return BatchTable(dest.spark, paths.join(folder, name), schema, **settings)
-
-        self._first_sync, self._passes = table("first-sync", LEDGER_SCHEMA), table("passes", _PASS_SCHEMA)
-        self._newest = table("newest-writes", _NEWEST_SCHEMA, period=F.col("day"), options=BODY_OPTIONS)
-        self._decisions = table("decisions", _DECISION_SCHEMA)
+        self._first_sync = BatchTable(dest.spark, paths.join(folder, "first-sync"), LEDGER_SCHEMA)
+        self._daily = _Series(dest.spark, paths.join(folder, "daily"), "write-log-pass")
+        self._late = _Series(dest.spark, paths.join(folder, "late"), "late-writes-pass")
+        self._recounts = BatchTable(dest.spark, paths.join(folder, "recounts"), _RECOUNT_SCHEMA)
 
     def catch_up(self, writes: DataFrame, before: date | None = None) -> list[Report]:
         """Make the full sync unless it was made, then a pass for each new date of the log. Returns their reports.
 
-        The log has `write_id`, `object_key`, `body`, `user_metadata` and `written_at`, in any order. Of a
-        key's writes on one date, the greatest by time and then id becomes the destination's whole object,
-        which is not written again if it is equal already. Dates from `before` on are left for later: give
-        the first date whose log may still grow, since writes that turn up after their date has been taken
-        are only warned of.
+        The log has `write_id`, `object_key`, `body`, `user_metadata` and `written_at`, in any order, and
+        perhaps `deleted`, which is true where the object was deleted. Of a key's writes on one date, the
+        greatest by time and then id becomes the destination's whole object, which is not written again if
+        it is equal already. Dates from `before` on are left for later.
+
+        Writes that reach the log after their date was taken get one more pass, which leaves out those that
+        a newer write has overtaken. They are noticed by their date's count, so expire the log by whole dates.
 
-        Raises `JobFailed` if a write fails. Its date then stays unfinished, and the next call repeats it.
+        Raises `JobFailed` if a write fails. Its pass then stays unfinished, and the next call repeats it.
         """
         self._check()
         reports = []
@@ -85,28 +113,40 @@ class WriteLogSync:
             reports.append(sync_buckets(self._origin, self._dest, self._options))
             self._first_sync.append(reports[0].ledger, 0)
 
-        self._take_new_dates(writes, before)
-        done, end = self._passes.last_batch(), ((before or date.max) - _EPOCH).days
-        days = [day for day in self._days_taken() if (done is None or day.number > done) and day.number < end]
-        for number, day in enumerate(days, start=1):
-            run = Run("write-log-pass", self._options, self._origin, self._dest)
-            self._carry_over(run, day)
-            reports.append(run.finish(COPIED))
-            run.notify(Progress(run.folder, "pass", number, len(days)))
-        return reports
+        # Late writes were held only against the dates taken before them, so they must not follow any other.
+        reports += self._make(self._late, self._late.unfinished())
+        end = ((before or date.max) - _EPOCH).days
+        dated = self._dated(writes).where(_written_before(end))
+        self._take_new_dates(dated)
+        reports += self._make(self._daily, [day for day in self._daily.unfinished() if day.number < end])
+        self._take_late_writes(dated)
+        return reports + self._make(self._late, self._late.unfinished())
+
+    def cut_over(self, writes: DataFrame, digests: DigestStore | None = None) -> list[Report]:
+        """End a live migration once the writers have stopped: catch up with the whole log, then empty the origin.
+
+        Deleting does not trust the log. The last report is that of a migration, which copies the keys that
+        the log has missed and leaves in the origin, as conflicts, the objects whose bytes differ.
+        """
+        self._origin.check(delete=True)
+        reports = self.catch_up(writes)
+        return [*reports, sync_buckets(self._origin, self._dest, self._options, delete=True, digests=digests)]
 
     def last_date(self) -> date | None:
-        """The date of the last finished pass."""
-        day = self._passes.last_batch()
+        """The date of the last finished daily pass."""
+        day = self._daily.finished.last_batch()
         return None if day is None else _EPOCH + timedelta(day)
 
     def ledger(self) -> DataFrame:
         """One row per pass, object and action. The full sync's rows have no `pass_date`.
 
-        A daily row also has the `write_id` that counted, the key's `n_writes` that date, the `change`
-        (`created`, `replaced` or `unchanged`), and `body_md5` and `meta` as read back after the pass.
+        The others also have the `write_id` that counted, with its date, whether it came `late`, the key's
+        `n_writes` on the dates that the pass looked at, the `change` (`created`, `replaced`, `deleted` or
+        `unchanged`), and `body_md5` and `meta` as read back after the pass.
         """
-        return self._passes.rows().unionByName(self._first_sync.rows(), allowMissingColumns=True).drop("batch")
+        punctual = self._daily.finished.rows().unionByName(self._first_sync.rows(), allowMissingColumns=True)
+        late = self._late.finished.rows().withColumn("late", F.lit(True))
+        return punctual.withColumn("late", F.lit(False)).unionByName(late).drop("batch")
 
     def _check(self) -> None:
         if self._options.dry_run or self._options.resume:
@@ -124,76 +164,104 @@ class WriteLogSync:
         elif paths.read_json(spark, path) != job:
             raise ValueError(f"{self._folder} holds the state of a sync of other buckets or another style")
 
-    def _days_taken(self) -> list[_Day]:
-        key_bytes = F.when(F.isnotnull("n_writes"), F.octet_length("object_key") + _BYTES_PER_KEY)
-        totals = F.sum("n_writes"), F.count("n_writes"), F.sum(key_bytes), sum_or_zero("size_bytes")
-        return sorted(_Day(*row) for row in self._newest.rows().groupBy("period").agg(*totals).collect())
-
-    def _take_new_dates(self, writes: DataFrame, before: date | None) -> None:
-        """Store each new date's newest writes in a partition of their own, so that its pass reads no other's.
-
-        A write's content and its key's count are stored as two rows, since joining them would shuffle bodies.
-        """
-        columns = "write_id", "object_key", "body", "user_metadata", "written_at"
+    def _dated(self, writes: DataFrame) -> DataFrame:
+        deleted = F.ifnull("deleted", F.lit(False)) if "deleted" in writes.columns else F.lit(False)
+        columns = "write_id", "object_key", "body", "user_metadata", "written_at", deleted.alias("deleted")
         dated = writes.select(*columns, period_number("written_at", DAY).alias("day"))
-        dated = filter_scope(dated.where("written_at IS NOT NULL AND object_key IS NOT NULL"), self._options.style)
-        if before is not None:
-            dated = dated.where(F.col("written_at") < F.timestamp_micros(F.lit((before - _EPOCH).days * DAY)))
-        if taken := self._days_taken():
-            is_new = F.col("written_at") >= F.timestamp_micros(F.lit((taken[-1].number + 1) * DAY))
-            if (n_late := dated.where(~is_new).count() - sum(day.n_writes for day in taken)) > 0:
-                log.warning("%d writes reached the log after their date; mirror the buckets to carry them over", n_late)
-            dated = dated.where(is_new)
-
-        contents, counts = newest_writes(dated, ["day", "object_key"], self._folder)
-        contents = contents.withColumn("size_bytes", body_length())
-        self._newest.append(contents.unionByName(counts, allowMissingColumns=True))
-
-    def _carry_over(self, run: Run, day: _Day) -> None:
+        return filter_scope(dated.where("written_at IS NOT NULL AND object_key IS NOT NULL"), self._options.style)
+
+    def _take_new_dates(self, dated: DataFrame) -> None:
+        if taken := self._daily.taken():
+            dated = dated.where(~_written_before(taken[-1].number + 1))
+        self._daily.take(*newest_writes(dated, ["day", "object_key"], self._folder), F.col("day"))
+
+    def _take_late_writes(self, dated: DataFrame) -> None:
+        """Look again at the finished dates whose count has changed, for writes newer than any that was taken."""
+        if (done := self._daily.finished.last_batch()) is None:
+            return
+        seen = {day.number: day.n_writes for day in self._daily.taken()}
+        seen |= dict(self._recounts.rows().groupBy("day").agg(F.max_by("n_writes", "batch")).collect())
+        logged = dated.where(_written_before(done + 1)).groupBy("day").count().collect()
+        if not (changed := {day: n_writes for day, n_writes in logged if n_writes != seen.get(day)}):
+            return
+
+        since = ~_written_before(min(changed))
+        known = self._daily.newest.rows().where(F.col("period") >= min(changed)).union(self._late.newest.rows())
+        suspects = dated.where(since & F.col("day").isin(list(changed)))
+        newest = newest_writes(suspects, ["object_key"], self._folder, known.where(since))
+        self._late.take(*newest, F.lit((self._late.finished.last_batch() or 0) + 1))
+        self._recounts.append(small_table(self._dest.spark, list(changed.items()), _RECOUNT_SCHEMA))
+
+    def _make(self, series: _Series, passes: list[_Pass]) -> list[Report]:
+        reports = []
+        for todo in passes:
+            run = Run(series.job, self._options, self._origin, self._dest)
+            self._carry_over(run, series, todo)
+            reports.append(run.finish(COPIED))
+            run.notify(Progress(run.folder, "pass", len(reports), len(passes)))
+        return reports
+
+    def _carry_over(self, run: Run, series: _Series, todo: _Pass) -> None:
         """What to change is stored first, so a repeated pass does not take its own writes for unchanged objects."""
-        stored = self._newest.rows(periods=[day.number])
+        stored, change = series.newest.rows(periods=[todo.number]), F.col("change")
         contents = stored.where("n_writes IS NULL").withColumn("version", row_place())
-        counts = stored.where("n_writes IS NOT NULL").select("day", "object_key", "write_id", "n_writes")
+        counts = stored.where("n_writes IS NOT NULL").select("object_key", "write_id", "written_at", "n_writes")
 
         def held() -> DataFrame:
-            return self._dest.fingerprints(counts, day.key_bytes, run.tasks_for(day.n_keys, day.body_bytes))
+            return self._dest.fingerprints(counts, todo.key_bytes, run.tasks_for(todo.n_keys, todo.body_bytes))
 
         def put(changes: DataFrame, tasks: int) -> DataFrame:
             return self._dest.put(rows_at(contents, changes).found.coalesce(tasks))
 
-        decisions = self._decisions.append(_decide(counts, contents, held()), day.number)
-        changes = decisions.where(F.col("change") != UNCHANGED).select("object_key", "size_bytes", "version")
-        run.counts.update(n_writes=day.n_writes, n_keys=day.n_keys)
-        run.apply(COPY, Work(changes, day.n_keys, day.body_bytes), put)
+        decisions = series.decisions.append(_decide(counts, contents, held()), todo.number)
+        puts = decisions.where(change.isin(CREATED, REPLACED)).select("object_key", "size_bytes", "version")
+        deletes = decisions.where(change == DELETED).select("object_key")
+        run.counts.update(n_writes=todo.n_writes, n_keys=todo.n_keys)
+        run.apply(COPY, Work(puts, todo.n_keys - todo.n_deletes, todo.body_bytes), put)
+        run.raise_on_failures(COPIED)
+        run.apply(DELETE, Work(deletes, todo.n_deletes), self._dest.delete)
         run.raise_on_failures(COPIED)
 
         facts = {
-            "pass_date": F.date_from_unix_date(F.lit(day.number)),
-            "action_type": F.when(F.col("change") == UNCHANGED, SKIP).otherwise(COPY),
-            "error_text": F.when(F.isnull("body_md5"), F.ifnull("error_text", F.lit(NO_SUCH_KEY))),
+            "pass_date": F.date_from_unix_date(period_number("written_at", DAY).cast("int")),
+            "action_type": F.when(change == UNCHANGED, SKIP).when(change == DELETED, DELETE).otherwise(COPY),
+            "error_text": F.when(F.isnull("body_md5") & ~F.col("deleted"), F.ifnull("error_text", F.lit(NO_SUCH_KEY))),
             "meta": F.when(F.isnotnull("body_md5"), metadata_text()),
         }
-        self._passes.append(with_status(decisions.join(held(), "object_key", "left").withColumns(facts)), day.number)
+        read_back = decisions.join(held(), "object_key", "left").withColumns(facts)
+        series.finished.append(with_status(read_back), todo.number)
 
 
-def newest_writes(writes: DataFrame, group: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
+def newest_writes(
+    writes: DataFrame, group: list[str], folder: str, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Each group's greatest write by time and id, and a light table of the groups with `write_id` and `n_writes`.
 
     They are chosen by an aggregate of times and places, so neither bodies nor a hot key's writes are
-    shuffled. Writes that are not read from Parquet are first stored below `folder`.
+    shuffled. Writes that are not read from Parquet are first stored below `folder`. A group is left out
+    if one of the `known` writes is as great.
     """
-    placed = with_places(writes, folder)
+    placed, age = with_places(writes, folder), F.struct("written_at", "write_id")
     newest = F.max(F.struct("written_at", "write_id", "version")).alias("newest")
-    counts = placed.groupBy(*group).agg(newest, F.count("*").alias("n_writes"))
-    counts = materialize(counts.select(*group, "n_writes", "newest.*"), "newest-writes")
+    counts = placed.groupBy(*group).agg(newest, F.count("*").alias("n_writes")).select(*group, "n_writes", "newest.*")
+    if known is not None:
+        counts = counts.join(known.groupBy(*group).agg(F.max(age).alias("known")), group, "left")
+        counts = counts.where(F.isnull("known") | (age > F.col("known"))).drop("known")
+    counts = materialize(counts, "newest-writes")
     return rows_at(placed, counts).found.drop("version"), counts.drop("version")
 
 
+def _written_before(day: int) -> Column:
+    """A test of the time itself, which reaches the scan."""
+    return F.col("written_at") < F.timestamp_micros(F.lit(day * DAY))
+
+
 def _decide(counts: DataFrame, contents: DataFrame, held: DataFrame) -> DataFrame:
     """Each written key's `change`, from the digests of its newest write and of the object that is held."""
     digests = body_digest().alias("new_body"), metadata_digest().alias("new_metadata")
-    written = counts.join(contents.select("object_key", "version", "size_bytes", *digests), "object_key")
+    written = counts.join(contents.select("object_key", "version", "size_bytes", "deleted", *digests), "object_key")
     absent = F.isnull("body_digest") & F.isnull("error_text")
     same = (F.col("new_body") == F.col("body_digest")) & (F.col("new_metadata") == metadata_digest())
-    change = F.when(absent, CREATED).when(same, UNCHANGED).otherwise(REPLACED)
+    change = F.when(F.col("deleted"), F.when(absent, UNCHANGED).otherwise(DELETED))
+    change = change.when(absent, CREATED).when(same, UNCHANGED).otherwise(REPLACED)
     return written.join(held, "object_key", "left").withColumn("change", change)

@@ -61,3 +61,4 @@ def test_parts_audit_manifests_and_a_write_log(spark, run, tmp_path):
     log = "--writes", f"{tables}/origin_writes.parquet", "--state", tmp_path / "state"
     assert "last finished date: 2025-03-01" in run("sync-log", *pair, *log)
     assert re.search("n_objects=101.*n_invalid=1", run("audit", "--bucket", dest, "--part-bytes", 5, status=1))
+    assert "delete_ok=100" in run("sync-log", *pair, *log, "--cut-over", "--split-over", 4, "--part-bytes", 5)

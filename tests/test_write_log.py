@@ -8,7 +8,6 @@ import pytest
 
 from bucketframe.plans.objects import write_objects
 from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, stop_after
-from bucketframe.plans.sync import sync_buckets
 from bucketframe.plans.write_log import WriteLogSync, newest_writes
 from bucketframe.sources import table_bucket
 from bucketframe.sources.bucket import BucketError
@@ -48,7 +47,7 @@ def passes_of(replica):
     return replica.ledger().select("pass_date", "object_key", "write_id", "n_writes", "change", "action_type")
 
 
-def test_daily_passes_list_nothing_and_touch_only_written_keys(spark, tmp_path, caplog):
+def test_daily_passes_list_nothing_and_touch_only_written_keys(spark, tmp_path):
     origin, dest = make_bucket(spark, tmp_path, "azure", ORIGIN), make_bucket(spark, tmp_path, "s3", DEST)
     origin_calls, dest_calls = unreliable(origin, tmp_path, {}), unreliable(dest, tmp_path, {("put", "foreign"): 1})
     replica = WriteLogSync(origin, dest, str(tmp_path / "job"), JobOptions("letters", retries=0))
@@ -63,16 +62,49 @@ def test_daily_passes_list_nothing_and_touch_only_written_keys(spark, tmp_path,
 
     later = [call["name"] for call in dest_calls()[n_dest_calls:] if call["name"] != ["exists"]]
     assert {call["name"][0] for call in origin_calls()[n_origin_calls:]} == {"exists"}
-    assert {key for _, key in later} == {"same", "foreign", "new"}
-    assert {key for method, key in later if method != "open"} == {"same", "foreign"}
-    assert (contents_of(dest), replica.last_date()) == (CURRENT, SECOND)
-    assert_same_rows(passes_of(replica), PASSES)
-    assert "1 writes reached the log after their date" in caplog.text
-
-    # The origin has taken the same writes, so the migration that ends it all only has to delete.
-    write_objects(spark.createDataFrame(object_rows(CURRENT)), origin)
-    final = sync_buckets(origin, dest, JobOptions(style=None), delete=True)
-    assert (final.counts["copy_ok"], final.counts["delete_ok"]) == (0, len(CURRENT))
+    assert {key for _, key in later} == {"same", "foreign", "new", "late"}
+    assert {key for method, key in later if method != "open"} == {"same", "foreign", "late"}
+    assert (contents_of(dest), replica.last_date()) == (CURRENT | plain(late=b""), SECOND)
+    assert_same_rows(passes_of(replica), [*PASSES, (FIRST, "late", 10, 1, "created", "copy")])
+
+    # The origin has taken the same writes, and two that the log has missed.
+    unlogged = plain(unlogged=b"new", quiet=b"overwritten")
+    write_objects(spark.createDataFrame(object_rows(CURRENT | unlogged)), origin)
+    (final,) = replica.cut_over(writes.limit(0))
+    assert (final.counts["copy_ok"], final.counts["delete_ok"]) == (1, len(CURRENT))
+    assert contents_of(origin) == plain(quiet=b"overwritten")
+
+
+def test_late_writes_and_deletes_count_unless_a_newer_write_has_overtaken_them(spark, tmp_path):
+    def log(*writes):
+        rows = [(write_id, key, 0, body, None, at(time), body is None) for write_id, key, body, time in writes]
+        return spark.createDataFrame(arrow_table(rows, f"{SCHEMAS['origin_writes']}, deleted boolean"))
+
+    punctual = [(2, "tied", b"2", DAY), (3, "overtaken", b"3", DAY), (4, "gone", None, DAY), (5, "never", None, DAY)]
+    late = [(6, "tied", b"6", DAY), (7, "overtaken", b"7", 0), (1, "gone", b"1", DAY), (8, "dropped", None, 0)]
+    late += [(9, "raced", b"9", 0), punctual[1]]
+    origin = make_bucket(spark, tmp_path, "table", plain(gone=b"", dropped=b""))
+    dest, folder = make_bucket(spark, tmp_path, "table", {}), str(tmp_path / "job")
+    replica = WriteLogSync(origin, dest, folder)
+    replica.catch_up(log(*punctual))
+    with pytest.raises(JobStopped):
+        WriteLogSync(origin, dest, folder, JobOptions(on_progress=stop_after("copy"))).catch_up(log(*punctual, *late))
+
+    whole = log(*punctual, *late, (10, "raced", b"10", 2 * DAY))
+    assert [report.job for report in replica.catch_up(whole)] == ["late-writes-pass", "write-log-pass"]
+    assert replica.catch_up(log(*punctual, (5, "tied", b"older than the last late one", DAY))) == []
+    assert contents_of(dest) == plain(tied=b"6", overtaken=b"3", raced=b"10")
+    assert_same_rows(
+        replica.ledger().where("write_id > 3 AND status = 'ok'").select("write_id", "late", "change", "action_type"),
+        [
+            (4, False, "deleted", "delete"),
+            (5, False, "unchanged", "skip"),
+            (6, True, "replaced", "copy"),
+            (8, True, "deleted", "delete"),
+            (9, True, "created", "copy"),
+            (10, False, "replaced", "copy"),
+        ],
+    )
 
 
 def test_a_pass_that_stopped_after_its_writes_still_reports_what_it_changed(spark, tmp_path, monkeypatch):
