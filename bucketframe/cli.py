@@ -103,7 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     extent.add_argument("--before", type=date.fromisoformat, help="the first date to leave out (default: today in UTC)")
     extent.add_argument("--cut-over", action="store_true", help="take the whole log, then delete the origin's objects")
     comparing(logged)
-    for added in (sync, mirror, logged):
+    export = command(_export, "bucket", style=EVERY_KEY)
+    export.add_argument("--folder", required=True, metavar="PATH")
+    for added in (sync, live, mirror, logged, export):
         over = "copy and compare objects of more bytes in parts (default: %(default)s)"
         added.add_argument("--split-over", type=int, default=Splitting.over_bytes, help=over)
         in_parts(added)
@@ -117,7 +119,6 @@ def _parser() -> argparse.ArgumentParser:
         diff.add_argument(f"--{name}", required=True, metavar="PATH")
 
     command(_empty, "bucket")
-    command(_export, "bucket", style=EVERY_KEY).add_argument("--folder", required=True, metavar="PATH")
 
     fill = command(_fill, "bucket")
     fill.add_argument("--size", type=int, required=True, help="bytes per object, at least 4")

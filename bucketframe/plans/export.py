@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketframe.functions.keys import parent_folder, path_problem, slash_count
 from bucketframe.plans.ledger import COPY
 from bucketframe.plans.run import JobOptions, Report, Run, Work, check_pair
+from bucketframe.plans.uploads import copy_entries
 from bucketframe.sources.bucket import FAILED, OK, Bucket
 
 
@@ -35,8 +34,8 @@ def export_bucket(bucket: Bucket, folder: Bucket, options: JobOptions = JobOptio
     if run.counts["n_refused"]:
         refused = listing.where(~accepted).withColumnRenamed("refusal", "error_text")
         run.record(COPY, refused.withColumn("status", F.lit(FAILED)))
-    work = Work(listing.where(accepted), run.counts["n_accepted"], run.counts["accepted_bytes"])
-    run.apply(COPY, work, partial(folder.copy_from, bucket))
+    work = Work(listing.where(accepted).drop("refusal"), run.counts["n_accepted"], run.counts["accepted_bytes"])
+    copy_entries(run, bucket, folder, work)
     return run.finish(f"{COPY}_{OK}")
 
 

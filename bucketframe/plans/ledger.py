@@ -19,7 +19,7 @@ from bucketframe.sources.scratch import conform, no_rows
 COPY, PUT, DELETE = "copy", "put", "delete"
 
 # An upload in parts also records these steps, which change nothing that can be seen in a bucket.
-UPLOAD_STEPS = BEGIN, PART = "begin", "part"
+UPLOAD_STEPS = BEGIN, PART, ABORT = "begin", "part", "abort"
 
 LEDGER_SCHEMA = "object_key string, action_type string, status string, size_bytes long, error_text string"
 ATTEMPT_SCHEMA = (

@@ -66,7 +66,7 @@ class JobOptions:
     half as many tasks and after twice as long a pause, the first of `pause_seconds`. `resume` is the
     folder of an earlier run of the same job: its listing is used again, and what it settled is skipped.
 
-    `split` says which objects a sync, migration, mirror or copy shares out among tasks; `None` means none.
+    `split` says which objects a job that copies or compares shares out among tasks; `None` means none.
     """
 
     style: str | None = DEFAULT_STYLE

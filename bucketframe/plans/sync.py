@@ -23,6 +23,7 @@ from bucketframe.sources.digest_store import DigestStore
 from bucketframe.sources.scratch import materialize, materialize_counting
 
 CONTENTS_DIFFER = "contents differ"
+CHANGED_WHILE_COMPARED = "overwritten while it was compared"
 COPY_GONE = "the destination no longer holds the object"
 COPIED = f"{COPY}_{OK}"
 
@@ -104,7 +105,6 @@ def migrate_live_bucket(
 
     Later passes list only what is left of the origin, and ask the destination for just those keys. With
     `digests`, they do not read standing conflicts again. Given a write log, use `WriteLogSync` instead.
-    No object is split, since one that is overwritten between two of its parts could not be completed.
 
     A normal return means that the migration is finished. If `max_passes` is given and does not
     suffice, `MigrationUnfinished` is raised.
@@ -113,7 +113,7 @@ def migrate_live_bucket(
         raise ValueError("max_passes must be at least 1")
     if options.resume:
         raise ValueError("a live migration cannot be resumed from one of its passes")
-    reports, outdated, options = [], None, replace(options, split=None)
+    reports, outdated = [], None
     for n_passes in count(1):
         report = sync_buckets(origin, dest, options, delete=True, outdated=outdated, digests=digests)
         reports.append(report)
@@ -277,10 +277,13 @@ def _confirmed_entries(
 
     compared = _compare(run, origin, dest, listing, ["body_digest"], store)
     if run.counts["n_different"]:
+        # A comparison that was cut short must not look like a refused delete, which lets a later pass replace the copy.
+        error = F.col("error_text")
+        conflict = F.when(error.isNull(), CONTENTS_DIFFER).when(error == CHANGED_SINCE_LISTING, CHANGED_WHILE_COMPARED)
         kept = compared.where("different").select(
             "object_key",
-            F.when(F.isnull("error_text"), CONFLICT).otherwise(FAILED).alias("status"),
-            F.coalesce("error_text", F.lit(CONTENTS_DIFFER)).alias("error_text"),
+            F.when(conflict.isNull(), FAILED).otherwise(CONFLICT).alias("status"),
+            F.coalesce(conflict, error).alias("error_text"),
         )
         run.record(DELETE, kept)
     same = compared.where("NOT different").select(*copied.columns)

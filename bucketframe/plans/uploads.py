@@ -2,7 +2,8 @@
 
 An upload has three steps, each a set of rows that tasks work off and the ledger records: one row per
 object begins it, one row per part stores that part, and one row per object completes it. Parts are dealt
-out regardless of their object, and only the last step lets a key appear.
+out regardless of their object, and only the last step lets a key appear. An upload that can never be
+completed is aborted, so that the store does not keep its parts.
 """
 
 from __future__ import annotations
@@ -15,29 +16,44 @@ from pyspark.sql import functions as F
 
 from bucketframe.functions.numbers import sum_or_zero
 from bucketframe.operators.parts import PartLayout
-from bucketframe.plans.ledger import BEGIN, COPY, PART
+from bucketframe.plans.ledger import ABORT, BEGIN, COPY, PART
 from bucketframe.plans.run import Perform, Run, Work
-from bucketframe.sources.bucket import FAILED, OK, Bucket
+from bucketframe.sources.bucket import CHANGED_SINCE_LISTING, FAILED, NO_SUCH_KEY, NO_SUCH_UPLOAD, OK, Bucket
 
 PARTS_LACKING = "not all parts were stored"
 
+# The errors of a part after which neither a retry nor a resumed run could complete its upload.
+FATAL_TO_UPLOAD = (CHANGED_SINCE_LISTING, NO_SUCH_KEY, NO_SUCH_UPLOAD)
+
 
 def copy_entries(run: Run, origin: Bucket, dest: Bucket, entries: Work, only_new: bool = False) -> None:
-    """Copy listed objects: the small ones whole, and then those that the run's `split` finds large in parts."""
+    """Copy listed objects: the small ones whole, and then those that the run's `split` finds large in parts.
+
+    A large object that is overwritten between two parts, or whose upload expires, is streamed whole instead.
+    One read sees one version, so even an object that is overwritten all the time arrives.
+    """
     split, large = run.options.split, Work(entries.rows, 0)
     layout = split and dest.layout_for(split.part_bytes)
     if split and entries.n_bytes > split.over_bytes and not run.options.dry_run:
-        rows = entries.rows.where(split.is_large())
-        large = Work(rows, *rows.agg(F.count("*"), sum_or_zero("size_bytes")).first())
+        large = _measured(entries.rows.where(split.is_large()))
         small = entries.rows.where(~split.is_large())
         entries = Work(small, entries.n_objects - large.n_objects, entries.n_bytes - large.n_bytes)
-    run.apply(COPY, entries, partial(dest.copy_from, origin, only_new=only_new))
+    copy_whole = partial(dest.copy_from, origin, only_new=only_new)
+    run.apply(COPY, entries, copy_whole)
     if large.n_objects:
-        copy_parts(run, origin, dest, large, layout, only_new)
+        copy_parts(run, origin, dest, large, layout, only_new, instead=copy_whole)
 
 
-def copy_parts(run: Run, origin: Bucket, dest: Bucket, entries: Work, layout: PartLayout, only_new: bool) -> None:
-    """Copy listed objects in parts, whatever their size."""
+def copy_parts(
+    run: Run,
+    origin: Bucket,
+    dest: Bucket,
+    entries: Work,
+    layout: PartLayout,
+    only_new: bool,
+    instead: Perform | None = None,
+) -> None:
+    """Copy listed objects in parts, whatever their size. For the last two arguments see `upload_in_parts`."""
     step = _step("objects", only_new)
     totals = {"n_unreadable": F.count("error_text"), "body_bytes": F.sum("size_bytes")}
     objects = run.snapshot(step, _described(run, origin, entries, run.inherited(step)), **totals)
@@ -48,24 +64,32 @@ def copy_parts(run: Run, origin: Bucket, dest: Bucket, entries: Work, layout: Pa
         return origin.read_parts(parts, layout, tasks)
 
     work = Work(objects.where("error_text IS NULL").drop("error_text"), entries.n_objects, run.counts["body_bytes"])
-    upload_in_parts(run, COPY, dest, work, layout, fetch, only_new)
+    upload_in_parts(run, COPY, dest, work, layout, fetch, only_new, instead)
 
 
 def upload_in_parts(
-    run: Run, action: str, dest: Bucket, objects: Work, layout: PartLayout, fetch: Perform, only_new: bool = True
+    run: Run,
+    action: str,
+    dest: Bucket,
+    objects: Work,
+    layout: PartLayout,
+    fetch: Perform,
+    only_new: bool = True,
+    instead: Perform | None = None,
 ) -> None:
     """Create objects, given by `object_key`, `size_bytes` and `user_metadata`, and record them under `action`.
 
     `fetch(parts, tasks)` spreads parts over tasks and gives each its `body` or `error_text`. An object
     with a failed part is recorded with that part's error, and holds up no other. With `only_new`, a key that
-    is taken is a conflict; otherwise its object is replaced once all parts are there.
+    is taken is a conflict; otherwise its object is replaced once all parts are there. Objects whose upload
+    had to be aborted are stored by `instead(objects, tasks)`, or fail if that is not given.
     """
     if run.options.dry_run:
         run.apply(action, objects, fetch)
         return
     run.apply(BEGIN, replace(objects, n_bytes=0), dest.begin_uploads)
     begun = run.outcomes(BEGIN).select("object_key", "upload_id", F.col("error_text").alias("begin_error"))
-    uploads = objects.rows.join(begun, "object_key")
+    uploads = run.unsettled(action, objects.rows).join(begun, "object_key")
 
     parts = layout.cut(uploads.where("begin_error IS NULL").drop("begin_error", "user_metadata"))
     parts = run.snapshot(_step("planned_parts", only_new), parts, n_parts=F.count("*"))
@@ -77,23 +101,36 @@ def upload_in_parts(
 
     run.tables["parts"] = run.outcomes(PART)
     receipt = F.when(F.col("status") == OK, F.struct("part_no", "size_bytes", "part_md5", "receipt"))
+    fatal = F.ifnull(F.col("error_text").isin(*FATAL_TO_UPLOAD), F.lit(False))
     stored = run.tables["parts"].groupBy("object_key").agg(
         F.sort_array(F.collect_list(receipt)).alias("parts"),
         F.sum(receipt["size_bytes"]).alias("stored_bytes"),
-        F.min("error_text").alias("part_error"),
+        F.coalesce(F.min(F.when(fatal, F.col("error_text"))), F.min("error_text")).alias("part_error"),
     )
     lacking = F.when(~F.equal_null("stored_bytes", "size_bytes"), PARTS_LACKING)
     uploads = uploads.join(stored, "object_key", "left").select(
-        *("object_key", "upload_id", "size_bytes", "user_metadata", "parts"),
+        *(*objects.rows.columns, "upload_id", "parts"),
         F.coalesce("begin_error", "part_error", lacking).alias("error_text"),
     )
-    uploads = run.snapshot(_step("uploads", only_new), uploads, n_incomplete=F.count("error_text"))
+    totals = {"n_incomplete": F.count("error_text"), "n_aborted": F.count_if(fatal)}
+    uploads = run.snapshot(_step("uploads", only_new), uploads, **totals)
+    if run.counts["n_aborted"]:
+        aborted = _measured(uploads.where(fatal).drop("parts", "error_text"))
+        objects = Work(objects.rows, objects.n_objects - aborted.n_objects, objects.n_bytes - aborted.n_bytes)
+        run.apply(ABORT, replace(aborted, n_bytes=0), dest.abort_uploads)
+        if instead:
+            run.apply(action, aborted, instead)
+            uploads = uploads.where(~fatal)
     if run.counts["n_incomplete"]:
         run.record(action, uploads.where("error_text IS NOT NULL").withColumn("status", F.lit(FAILED)))
     whole = replace(objects, rows=uploads.where("error_text IS NULL"))
     run.apply(action, whole, partial(dest.complete_uploads, only_new=only_new))
 
 
+def _measured(rows: DataFrame) -> Work:
+    return Work(rows, *rows.agg(F.count("*"), sum_or_zero("size_bytes")).first())
+
+
 def _step(name: str, only_new: bool) -> str:
     """One run may both create and replace objects, and keeps the tables of the two apart."""
     return name if only_new else f"replacing_{name}"

@@ -108,6 +108,9 @@ class AzureClient:
             return False
         return True
 
+    def abort_upload(self, key: str, upload_id: str) -> None:
+        """There is no such request. The store drops uncommitted blocks by itself."""
+
     def delete(self, key: str, version: str | None) -> bool:
         condition = {"etag": version, "match_condition": self._if_not_modified} if version else {}
         try:

@@ -170,6 +170,10 @@ class Bucket(ABC):
     def complete_uploads(self, uploads: DataFrame, tasks: int, only_new: bool = True) -> DataFrame:
         """Make objects of uploads whose outcomes are listed in order in `parts`. For `only_new` see `copy_from`."""
 
+    @abstractmethod
+    def abort_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
+        """Give up the uploads with each `object_key` and `upload_id`. No object changes."""
+
     def layout_for(self, part_bytes: int) -> PartLayout:
         """How to cut objects for an upload here. Raises `BucketError` if the parts are too small."""
         if part_bytes < self.part_limits.min_part_bytes:

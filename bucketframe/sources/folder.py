@@ -131,6 +131,9 @@ class FolderClient:
         """A file is never replaced."""
         return self.complete_upload(key, upload_id, receipts, metadata)
 
+    def abort_upload(self, key: str, upload_id: str) -> None:
+        """A file is never removed, so the parts stay outside the key space."""
+
     def delete(self, key: str, version: str | None) -> bool:
         raise PermissionError("files are never removed from a folder")
 

@@ -121,7 +121,7 @@ class S3Client:
                 if not (part := read_fully(rest, FIRST_PART_BYTES << number // PARTS_PER_DOUBLING)):
                     return self.complete_upload(key, upload_id, receipts, metadata)
         except Exception:
-            self._abort_upload(key, upload_id)
+            self.abort_upload(key, upload_id)
             raise
 
     def begin_upload(self, key: str, metadata: dict[str, str]) -> str:
@@ -149,11 +149,11 @@ class S3Client:
         except self._sdk.exceptions.ClientError as error:
             if _status(error) != PRECONDITION_FAILED:
                 raise
-            self._abort_upload(key, upload_id)
+            self.abort_upload(key, upload_id)
             return False
         return True
 
-    def _abort_upload(self, key: str, upload_id: str) -> None:
+    def abort_upload(self, key: str, upload_id: str) -> None:
         with suppress(NoSuchUpload):
             self._ask(self._sdk.abort_multipart_upload, NoSuchUpload, Key=key, UploadId=upload_id)
 

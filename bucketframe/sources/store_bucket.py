@@ -277,6 +277,13 @@ class StoreBucket(Bucket):
         spread = _spread(uploads, tasks, "upload_id", "size_bytes", "user_metadata", "parts")
         return self._per_object(spread, OUTCOME_SCHEMA, complete)
 
+    def abort_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
+        def abort(client: StoreClient, upload: Row) -> Row:
+            client.abort_upload(upload["object_key"], upload["upload_id"])
+            return {"status": OK}
+
+        return self._per_object(_spread(uploads, tasks, "upload_id"), OUTCOME_SCHEMA, abort)
+
     def delete(self, entries: DataFrame, tasks: int, if_unchanged: bool = False) -> DataFrame:
         def delete_object(client: StoreClient, entry: Row) -> Row:
             if client.delete(entry["object_key"], entry.get("version")):

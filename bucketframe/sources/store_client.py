@@ -94,6 +94,9 @@ class StoreClient(Protocol):
     def replace_with_upload(self, key: str, upload_id: str, receipts: Sequence[str], metadata: dict[str, str]) -> bool:
         """Like `complete_upload`, whatever is under the key; say if it was stored."""
 
+    def abort_upload(self, key: str, upload_id: str) -> None:
+        """Let the store drop an upload's parts. One that is gone counts as done."""
+
     def delete(self, key: str, version: str | None) -> bool:
         """Delete an object unless a version is given and it has another; say if the key is gone."""
 

@@ -169,6 +169,10 @@ class TableBucket(Bucket):
 
         return self._create(uploads, assemble) if only_new else self.put(assemble(uploads))
 
+    def abort_uploads(self, uploads: DataFrame, tasks: int) -> DataFrame:
+        """The parts stay in their files, where only a completion would look for them."""
+        return uploads.select("object_key", F.lit(OK).alias("status"))
+
     def delete(self, entries: DataFrame, tasks: int, if_unchanged: bool = False) -> DataFrame:
         marks = entries.select(
             "object_key",

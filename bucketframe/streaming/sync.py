@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +12,7 @@ from bucketframe.operators.skew import lookup
 from bucketframe.plans.ledger import COPY
 from bucketframe.plans.run import JobOptions, Run, Work, check_pair
 from bucketframe.plans.sync import COPIED
+from bucketframe.plans.uploads import copy_entries
 from bucketframe.sources import paths
 from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import OK, Bucket
@@ -66,7 +65,7 @@ class ContinuousSync:
         decisions = self._decisions.append(self._decide(arrivals, run.tasks_for(run.counts["n_arrivals"])), batch_id)
         to_copy = decisions.where("outcome = 'copied'").select("object_key", "size_bytes", "version")
         n_objects, n_bytes = to_copy.agg(F.count("*"), sum_or_zero("size_bytes")).first()
-        run.apply(COPY, Work(to_copy, n_objects, n_bytes), partial(self._dest.copy_from, self._origin, only_new=True))
+        copy_entries(run, self._origin, self._dest, Work(to_copy, n_objects, n_bytes), only_new=True)
         run.raise_on_failures(COPIED)
 
         results = lookup(decisions, run.outcomes(COPY).select("object_key", "status"), ["object_key"])

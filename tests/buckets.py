@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
 from collections.abc import Callable
@@ -92,3 +93,10 @@ def ledger_of(ledger) -> set[tuple[str, str, str]]:
     rows = rows_of(ledger.select("object_key", "action_type", "status"))
     assert len({row[:2] for row in rows}) == len(rows)
     return set(rows)
+
+
+def put_directly(bucket: StoreBucket, contents: Contents) -> None:
+    """Write to a store as another program would, without a job."""
+    client = bucket._connect()
+    for key, (body, metadata) in contents.items():
+        client.put(key, io.BytesIO(body), metadata)

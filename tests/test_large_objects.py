@@ -4,12 +4,18 @@ from collections import Counter
 from dataclasses import replace
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from bucketframe import DigestStore, JobFailed, JobOptions, Splitting, copy_objects, mirror_bucket, sync_buckets
+from bucketframe import DigestStore, JobFailed, JobOptions, Splitting, copy_objects, export_bucket
+from bucketframe.plans.run import stop_after
+from bucketframe.plans.sync import CHANGED_WHILE_COMPARED, migrate_live_bucket, mirror_bucket, sync_buckets
 from bucketframe.sources.bucket import NO_SUCH_KEY, NOT_REPLACED
 from bucketframe.sources.catalog import folder_bucket
-from tests.buckets import contents_of, ledger_of, make_bucket, plain, unreliable
+from bucketframe.sources.store_client import NoSuchUpload
+from bucketframe.streaming.sync import ContinuousSync
+from tests.buckets import contents_of, ledger_of, make_bucket, object_rows, plain, put_directly, unreliable
 from tests.support import arrow_table, assert_same_rows
 
 LARGE = Random(1).randbytes(200)
@@ -76,3 +82,82 @@ def test_parts_never_replace_a_file(spark, tmp_path):
 
     assert_same_rows(report.ledger.select("status", "error_text"), [("failed", NOT_REPLACED)])
     assert (tmp_path / "files" / "large").read_bytes() == b"old"
+
+
+@pytest.mark.parametrize("kinds", [("azure", "s3"), ("s3", "table")], ids="-to-".join)
+def test_a_live_migration_streams_an_object_that_changes_between_two_parts(spark, tmp_path, kinds):
+    origin = make_bucket(spark, tmp_path, kinds[0], plain(busy=LARGE))
+    dest = make_bucket(spark, tmp_path, kinds[1], {})
+    reads, newest, arrived = unreliable(origin, tmp_path, {}), {"busy": (LARGE[::-1], {"take": "2"})}, []
+
+    def overwrite_between_parts(progress):
+        if (progress.step, progress.wave) == ("part", 1) and not arrived:
+            assert progress.n_waves == 2
+            put_directly(origin, newest)
+        if progress.step == "copy":
+            arrived.append(contents_of(dest))
+
+    first, second, _ = migrate_live_bucket(origin, dest, replace(OPTIONS, waves=2, on_progress=overwrite_between_parts))
+
+    assert ledger_of(first.ledger) == {("busy", "copy", "ok"), ("busy", "delete", "conflict")}
+    assert (first.counts["abort_ok"], second.counts["part_ok"], keys_of(reads(), "open")) == (1, 4, {"busy": 1})
+    assert (arrived, contents_of(origin)) == ([newest, newest], {})
+    if kinds[1] == "s3":
+        with pytest.raises(NoSuchUpload):
+            dest._connect().put_part("busy", first.tables["uploads"].first().upload_id, 1, b"late")
+
+
+def test_a_resumed_sync_streams_an_object_whose_upload_has_expired(spark, tmp_path):
+    origin, dest = make_bucket(spark, tmp_path, "azure", plain(large=LARGE)), make_bucket(spark, tmp_path, "s3", {})
+    unreliable(dest, tmp_path, {("put_part", "large", 2): 1})
+    with pytest.raises(JobFailed) as failure:
+        sync_buckets(origin, dest, OPTIONS)
+    assert not failure.value.report.counts["n_aborted"]
+    dest._connect().abort_upload("large", failure.value.report.tables["uploads"].first().upload_id)
+    report = sync_buckets(origin, dest, replace(OPTIONS, resume=failure.value.report.folder))
+
+    assert (ledger_of(report.ledger), contents_of(dest)) == ({("large", "copy", "ok")}, plain(large=LARGE))
+
+
+def test_an_overwrite_during_a_comparison_never_lets_a_foreign_object_be_replaced(spark, tmp_path, monkeypatch):
+    origin = make_bucket(spark, tmp_path, "s3", plain(busy=LARGE, small=b"new"))
+    dest, read_parts = make_bucket(spark, tmp_path, "azure", plain(busy=SWAPPED)), origin.read_parts
+
+    def overwrite_first(*arguments):
+        put_directly(origin, plain(busy=LARGE + b"more"))
+        return read_parts(*arguments)
+
+    monkeypatch.setattr(origin, "read_parts", overwrite_first)
+    first, _ = migrate_live_bucket(origin, dest, OPTIONS)
+
+    kept = first.ledger.where("object_key = 'busy'").select("status", "error_text")
+    assert_same_rows(kept, [("conflict", CHANGED_WHILE_COMPARED)])
+    assert (contents_of(origin), contents_of(dest)) == (plain(busy=LARGE + b"more"), plain(busy=SWAPPED, small=b"new"))
+
+
+def test_an_export_fetches_large_objects_by_ranges(spark, tmp_path):
+    objects = {"films/large": (LARGE, {"owner": "é"}), "small": (b"new", {})}
+    origin = make_bucket(spark, tmp_path, "s3", objects | {"../outside": (LARGE, {})})
+    reads, folder = unreliable(origin, tmp_path, {}), folder_bucket(spark, str(tmp_path / "files"), create=True)
+    report = export_bucket(origin, folder, OPTIONS)
+
+    assert (keys_of(reads(), "open"), keys_of(reads(), "read_range")) == ({"small": 1}, {"films/large": 4})
+    assert (contents_of(folder), report.n_failed) == (objects, 1)
+
+
+def test_a_continuous_sync_uploads_in_parts_and_claims_the_object_on_a_replay(spark, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    pq.write_table(object_rows(plain(large=LARGE)), tmp_path / "arrivals" / "0.parquet")
+    dest = make_bucket(spark, tmp_path, "s3", {})
+    writes = unreliable(dest, tmp_path, {})
+
+    def job(**settings):
+        return ContinuousSync(str(tmp_path / "arrivals"), dest, str(tmp_path / "job"), replace(OPTIONS, **settings))
+
+    with pytest.raises(StreamingQueryException, match="stopped after copy"):
+        job(on_progress=stop_after("copy")).start().awaitTermination()
+    assert keys_of(writes(), "put_part") == {"large": 4}
+    job().start().awaitTermination()
+
+    assert contents_of(dest) == plain(large=LARGE)
+    assert_same_rows(job().ledger().select("object_key", "outcome"), [("large", "copied")])
