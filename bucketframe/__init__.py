@@ -14,7 +14,7 @@ from bucketframe.plans.objects import copy_objects, delete_objects, read_objects
 from bucketframe.plans.parts import copy_in_parts
 from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, Report
 from bucketframe.plans.saved_syncs import run_saved_syncs
-from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, sync_buckets
+from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, mirror_keys, sync_buckets
 from bucketframe.plans.write_log import WriteLogSync
 from bucketframe.sources.bucket import Bucket, BucketError
 from bucketframe.sources.catalog import open_bucket
@@ -48,6 +48,7 @@ __all__ = [
     "list_with_progress",
     "migrate_live_bucket",
     "mirror_bucket",
+    "mirror_keys",
     "open_bucket",
     "read_objects",
     "run_saved_syncs",

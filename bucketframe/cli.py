@@ -8,6 +8,7 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from bucketframe.plans.listing import list_bucket, list_to_shards, list_with_pro
 from bucketframe.plans.parts import copy_in_parts
 from bucketframe.plans.run import JobFailed, JobOptions, Report
 from bucketframe.plans.saved_syncs import run_saved_syncs
-from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, sync_buckets
+from bucketframe.plans.sync import MigrationUnfinished, migrate_live_bucket, mirror_bucket, mirror_keys, sync_buckets
 from bucketframe.plans.write_log import WriteLogSync
 from bucketframe.queries import all_queries
 from bucketframe.sources.bucketed_manifests import open_bucketed_manifest
@@ -30,6 +31,8 @@ from bucketframe.sources.catalog import folder_bucket, open_bucket
 from bucketframe.sources.digest_store import DigestStore
 from bucketframe.sources.scratch import save_counting
 from bucketframe.sources.table_bucket import TableBucket
+from bucketframe.sources.tables import stream_parquet
+from bucketframe.streaming.mirror import ContinuousMirror
 
 EVERY_KEY = "none"
 SUCCESS, SOME_FAILED, REFUSED = 0, 1, 2
@@ -96,6 +99,13 @@ def _parser() -> argparse.ArgumentParser:
     for added in (sync, live, mirror):
         comparing(added)
 
+    keyed = command(_mirror_keys, "origin", "dest")
+    keyed.add_argument("--keys", required=True, metavar="PATH", help="Parquet table with a column object_key")
+    follow = command(_follow, "origin", "dest", changes=False)
+    follow.add_argument("--notices", required=True, metavar="PATH", help="folder of Parquet files with an object_key")
+    follow.add_argument("--state", required=True, metavar="PATH", help="folder that records the handled notices")
+    follow.add_argument("--every", help="go on at this interval, such as '5 minutes' (default: stop when caught up)")
+
     logged = command(_sync_log, "origin", "dest", changes=False)
     logged.add_argument("--writes", required=True, metavar="PATH", help="Parquet table of the origin's writes")
     logged.add_argument("--state", required=True, metavar="PATH", help="folder that records the finished dates")
@@ -105,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     comparing(logged)
     export = command(_export, "bucket", style=EVERY_KEY)
     export.add_argument("--folder", required=True, metavar="PATH")
-    for added in (sync, live, mirror, logged, export):
+    for added in (sync, live, mirror, keyed, follow, logged, export):
         over = "copy and compare objects of more bytes in parts (default: %(default)s)"
         added.add_argument("--split-over", type=int, default=Splitting.over_bytes, help=over)
         in_parts(added)
@@ -225,6 +235,25 @@ def _mirror(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _print_report(mirror_bucket(*buckets, _options(arguments), _digests(spark, arguments)))
 
 
+def _mirror_keys(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Make the destination equal the origin under some keys, without listing."""
+    buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
+    return _print_report(mirror_keys(spark.read.parquet(arguments.keys), *buckets, _options(arguments)))
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Mirror the keys that the origin's change notices name, as they arrive."""
+    buckets = open_bucket(spark, arguments.origin), open_bucket(spark, arguments.dest)
+    mirror = ContinuousMirror(*buckets, arguments.state, _options(arguments))
+    try:
+        mirror.start(stream_parquet(spark, arguments.notices, "object_key string"), arguments.every).awaitTermination()
+    except StreamingQueryException as failure:
+        print(failure, file=sys.stderr)
+        return SOME_FAILED
+    print(f"n_changes={mirror.changes().count()}; see {arguments.state}")
+    return SUCCESS
+
+
 def _empty(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Delete a bucket's objects."""
     return _print_report(empty_bucket(open_bucket(spark, arguments.bucket), _options(arguments)))

@@ -166,13 +166,29 @@ def check_pair(origin: Bucket, dest: Bucket) -> None:
         raise BucketError(f"{origin.location} and {dest.location} are the same bucket, or one holds the other")
 
 
+def claim_folder(folder: str, origin: Bucket, dest: Bucket, style: str | None) -> None:
+    """Tie the state folder of a lasting job to its buckets and style, and refuse that of another job."""
+    spark, path = dest.spark, paths.join(folder, "job.json")
+    for bucket in (origin, dest):
+        if paths.overlap(paths.qualify(spark, folder), bucket.location):
+            raise BucketError(f"the folder {folder} overlaps {bucket.location}")
+    job = {"origin": origin.location, "dest": dest.location, "style": style}
+    if not paths.exists(spark, path):
+        paths.write_json(spark, path, job)
+    elif paths.read_json(spark, path) != job:
+        raise ValueError(f"{folder} holds the state of a sync of other buckets or another style")
+
+
 def _identity(rows: DataFrame) -> list[str]:
     """The columns that tell the rows of some work apart."""
     return [name for name in ("object_key", "part_no") if name in rows.columns]
 
 
 class Run:
-    """One execution of a job over some buckets. A run that resumes it must have the same `arguments`."""
+    """One execution of a job over some buckets. A run that resumes it must have the same `arguments`.
+
+    A job that expects other writers names the errors that they cause in `races`. Those are conflicts, not failures.
+    """
 
     def __init__(self, job: str, options: JobOptions, *buckets: Bucket, **arguments: int | str):
         self.job = job
@@ -181,6 +197,7 @@ class Run:
         self.folder = new_folder(self.spark, job, options.work_dir)
         self.counts: Counter[str] = Counter()
         self.tables: dict[str, DataFrame] = {}
+        self.races: tuple[str, ...] = ()
         self._started = time.monotonic()
         self._n_parts = 0
         self._resumed: list[str] = []
@@ -306,6 +323,9 @@ class Run:
         """The one evaluation of outcomes, which performs their requests. Also says how many failures may pass."""
         labels = {"action_type": F.lit(action), "attempt": F.lit(attempt), "n_tasks": F.lit(tasks).cast("int")}
         entries = conform(outcomes.withColumns(labels), ATTEMPT_SCHEMA)
+        if self.races:
+            raced = F.col("error_text").isin(*self.races)
+            entries = entries.withColumn("status", F.when(raced, CONFLICT).otherwise(F.col("status")))
         statuses = {f"{action}_{status}": F.expr(f"count_if(status = '{status}')") for status in STATUSES}
         path = part_path(self.folder, self._n_parts, action, attempt)
         stored, totals = save_counting(entries, path, n_passing=F.count_if(may_pass()), **statuses)

@@ -6,6 +6,7 @@ that snapshot, so an object that arrives during a run is neither copied nor dele
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from itertools import count, product
@@ -14,11 +15,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bucketframe.operators.keyspace import filter_scope
 from bucketframe.operators.parts import PartLayout
 from bucketframe.plans.ledger import COPY, DELETE
 from bucketframe.plans.run import JobOptions, Report, Run, Work, check_pair
 from bucketframe.plans.uploads import copy_entries
-from bucketframe.sources.bucket import CHANGED_SINCE_LISTING, CONFLICT, FAILED, OK, Bucket
+from bucketframe.sources.bucket import CHANGED_SINCE_LISTING, CONFLICT, FAILED, NO_SUCH_KEY, OK, Bucket
 from bucketframe.sources.digest_store import DigestStore
 from bucketframe.sources.scratch import materialize, materialize_counting
 
@@ -141,12 +143,37 @@ def mirror_bucket(
     With `digests`, only versions that no earlier run has read are read; the report has them as `n_read`.
     The copies are then digested too, so that the next mirror reads nothing but what has changed since.
     """
+    run = _start_mirror("mirror", origin, dest, options)
+    return _mirror(run, origin, dest, snapshot_listings(run, origin, dest), digests)
+
+
+def mirror_keys(keys: DataFrame, origin: Bucket, dest: Bucket, options: JobOptions = JobOptions()) -> Report:
+    """Like `mirror_bucket` for just the keys in a column `object_key`, without listing either bucket.
+
+    The keys only say where to look. Both buckets are asked what they hold now, so keys taken from change
+    notices may repeat, come in any order or be out of date. Null, empty and uncovered keys are skipped.
+    An object that leaves the origin before it is copied is a conflict, and the destination keeps what it has.
+    """
+    run = _start_mirror("mirror-keys", origin, dest, options)
+    run.races = (NO_SUCH_KEY,)
+
+    def look_up() -> tuple[DataFrame, DataFrame]:
+        covered = filter_scope(keys.select("object_key").where("object_key != ''"), options.style)
+        asked = run.snapshot("keys", covered.distinct(), n_keys=F.count("*"))
+        tasks = run.tasks_for(run.counts["n_keys"])
+        return origin.holding(asked, tasks), dest.holding(asked, tasks)
+
+    return _mirror(run, origin, dest, _snapshot_entries(run, look_up), None)
+
+
+def _start_mirror(job: str, origin: Bucket, dest: Bucket, options: JobOptions) -> Run:
     check_pair(origin, dest)
     origin.check()
     dest.check(write=not options.dry_run, delete=not options.dry_run)
-    run = Run("mirror", options, origin, dest)
+    return Run(job, options, origin, dest)
+
 
-    listing = snapshot_listings(run, origin, dest)
+def _mirror(run: Run, origin: Bucket, dest: Bucket, listing: DataFrame, digests: DigestStore | None) -> Report:
     compared = _compare(run, origin, dest, listing, ["body_digest", "metadata_digest"], digests)
     stale = compared.where("different").select("object_key", "size_bytes", "version")
     to_copy = Work(
@@ -156,7 +183,7 @@ def mirror_bucket(
     )
     copy_entries(run, origin, dest, to_copy)
     run.raise_on_failures(COPIED)
-    if digests and to_copy.n_objects and not options.dry_run:
+    if digests and to_copy.n_objects and not run.options.dry_run:
         tasks = run.tasks_for(to_copy.n_objects, to_copy.n_bytes)
         for copied, layout in _by_size(run, to_copy.rows, "size_bytes", to_copy.n_bytes):
             digests.digests(origin, copied, tasks, layout)
@@ -176,24 +203,31 @@ def snapshot_listings(run: Run, origin: Bucket, dest: Bucket, outdated: DataFram
     left little of the origin, so the destination is then asked for the origin's keys instead of listed.
     """
 
-    def list_both() -> DataFrame:
+    def list_both() -> tuple[DataFrame, DataFrame]:
         offered = origin.list(run.options.style, run.options.tasks)
         if outdated is None:
-            held = dest.list(run.options.style, run.options.tasks)
-        else:
-            offered, totals = materialize_counting(offered, "left-in-origin", n=F.count("*"))
-            asked = offered.select("object_key").join(outdated, "object_key", "left_anti")
-            held = dest.holding(asked, run.tasks_for(totals["n"]))
+            return offered, dest.list(run.options.style, run.options.tasks)
+        offered, totals = materialize_counting(offered, "left-in-origin", n=F.count("*"))
+        asked = offered.select("object_key").join(outdated, "object_key", "left_anti")
+        return offered, dest.holding(asked, run.tasks_for(totals["n"]))
+
+    return _snapshot_entries(run, list_both)
+
+
+def _snapshot_entries(run: Run, find_entries: Callable[[], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Store the origin's and the destination's entries side by side, unless a resumed run has."""
+
+    def joined() -> DataFrame:
         origin_side, dest_side = (
             entries.select("object_key", F.struct("size_bytes", "version").alias(side))
-            for side, entries in (("origin", offered), ("dest", held))
+            for side, entries in zip(("origin", "dest"), find_entries())
         )
         return origin_side.join(dest_side, "object_key", "full").withColumn("missing", F.isnull("dest"))
 
     missing = F.col("missing")
     return run.snapshot_once(
         "listing",
-        list_both,
+        joined,
         n_origin=F.count("origin"),
         n_dest=F.count("dest"),
         n_missing=F.count_if(missing),

@@ -12,11 +12,11 @@ from bucketframe.functions.numbers import DAY, period_number, sum_or_zero
 from bucketframe.functions.objects import body_digest, body_length, metadata_digest, metadata_text
 from bucketframe.operators.keyspace import filter_scope
 from bucketframe.plans.ledger import COPY, DELETE, LEDGER_SCHEMA
-from bucketframe.plans.run import JobOptions, Progress, Report, Run, Work, check_pair
+from bucketframe.plans.run import JobOptions, Progress, Report, Run, Work, check_pair, claim_folder
 from bucketframe.plans.sync import COPIED, sync_buckets
 from bucketframe.sources import paths
 from bucketframe.sources.batch_table import BatchTable
-from bucketframe.sources.bucket import NO_SUCH_KEY, Bucket, BucketError, with_status
+from bucketframe.sources.bucket import NO_SUCH_KEY, Bucket, with_status
 from bucketframe.sources.digest_store import DigestStore
 from bucketframe.sources.places import BODY_OPTIONS, PLACE_TYPE, row_place, rows_at, with_places
 from bucketframe.sources.scratch import materialize, small_table
@@ -154,15 +154,7 @@ class WriteLogSync:
         check_pair(self._origin, self._dest)
         self._origin.check()
         self._dest.check(write=True)
-        spark, path = self._dest.spark, paths.join(self._folder, "job.json")
-        for bucket in (self._origin, self._dest):
-            if paths.overlap(paths.qualify(spark, self._folder), bucket.location):
-                raise BucketError(f"the folder {self._folder} overlaps {bucket.location}")
-        job = {"origin": self._origin.location, "dest": self._dest.location, "style": self._options.style}
-        if not paths.exists(spark, path):
-            paths.write_json(spark, path, job)
-        elif paths.read_json(spark, path) != job:
-            raise ValueError(f"{self._folder} holds the state of a sync of other buckets or another style")
+        claim_folder(self._folder, self._origin, self._dest, self._options.style)
 
     def _dated(self, writes: DataFrame) -> DataFrame:
         deleted = F.ifnull("deleted", F.lit(False)) if "deleted" in writes.columns else F.lit(False)

@@ -17,7 +17,7 @@ from bucketframe.plans.ledger import COPY, DELETE, PART, PUT, read_outcomes
 from bucketframe.plans.run import JobOptions
 from bucketframe.plans.write_log import WriteLogSync
 from bucketframe.queries.saved_buckets import clone_of, keys_in, keys_with, objects_left, saved_bucket, side_by_side
-from bucketframe.sources.bucket import CONFLICT, FAILED, OK
+from bucketframe.sources.bucket import CONFLICT, FAILED, OK, Bucket
 from bucketframe.sources.catalog import folder_bucket
 from bucketframe.sources.scratch import new_folder
 from bucketframe.sources.tables import read_table
@@ -113,8 +113,18 @@ def copy_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mirror_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """What making the destination equal the origin changed under each of its keys."""
     dest = clone_of(spark, data_dir, "dest_objects")
-    before = keys_in(saved_bucket(spark, data_dir, "dest_objects"), "held")
     report = sync.mirror_bucket(saved_bucket(spark, data_dir, "origin_objects"), dest)
+    return _mirrored(saved_bucket(spark, data_dir, "dest_objects"), report.ledger, dest)
+
+
+def mirror_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What mirroring just the requested keys, without a listing, changed under each key of the destination."""
+    origin, dest = saved_bucket(spark, data_dir, "origin_objects"), clone_of(spark, data_dir, "dest_objects")
+    report = sync.mirror_keys(read_table(spark, data_dir, "key_requests"), origin, dest)
+    return _mirrored(saved_bucket(spark, data_dir, "dest_objects"), report.ledger, dest)
+
+
+def _mirrored(before: Bucket, ledger: DataFrame, dest: Bucket) -> DataFrame:
     after = dest.scan(_md5(), F.size(clean_metadata()).alias("n_meta"))
     change = (
         F.when(F.col("action_type") == DELETE, "deleted")
@@ -122,7 +132,7 @@ def mirror_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("held"), "replaced")
         .otherwise("copied")
     )
-    keys = side_by_side(before, report.ledger, after)
+    keys = side_by_side(keys_in(before, "held"), ledger, after)
     return keys.select("object_key", change.alias("change"), "body_md5", "n_meta")
 
 
