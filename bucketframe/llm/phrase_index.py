Build the phrase index without sorting its postings

Symptom: benchmark_contamination (op1) spilled 748 MB to disk on 0.51 GB of documents.
Evidence: All spill came from the stage that sorted each input split's postings by term, at up to 302 MB a task. Searches pick lists by a join; only the document lengths used that order.
Fix: Write postings as they are made, with a larger Parquet dictionary to keep them compact, and take the lengths from the scan that counts terms. Older indexes still open.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 693 -> 610 s, shuffle 0.27 -> 0.30 GB, spill 1.11 -> 0.00 GB, read 2.02 -> 2.49 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 604 -> 173 MB; at 6 GB of input CPU 4650 -> 3976 s, shuffle 2.58 -> 2.79 GB, spill 12.92 -> 0.00 GB, read 20.30 -> 24.55 GB, longest task 99 -> 69 s, peak JVM execution memory of a task 1040 -> 411 MB; with hot keys, at 0.6 GB of input CPU 382 -> 393 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.71 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 107 MB.

@@ -22,6 +22,9 @@ END_OF_TEXT = ""
 
 POSTING = ["term", "doc_id", "position"]
 
+# Hashes compress only by a dictionary. This one has room for a million terms; Parquet's default for an eighth of that.
+POSTING_OPTIONS = {"parquet.dictionary.page.size": str(8 * 2**20)}
+
 
 def terms_of(text: Column) -> Column:
     """The terms of a text in order; null has none."""
@@ -38,12 +41,19 @@ def _term(word: Column) -> Column:
     return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase)))
 
 
+def _ends_text() -> Column:
+    return F.col("term") == _term(F.lit(END_OF_TEXT))
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Stored postings `term`, `doc_id`, `position`, in segments that are each sorted by term.
+    """Stored postings `term`, `doc_id`, `position`, in segments.
 
     A segment holds the documents of one input partition, so no posting is shuffled and the list of a
-    frequent term is spread over all segments. `frequencies` has the `count` of each `term`.
+    frequent term is spread over all segments. A search picks its lists by a join, which needs no order,
+    so postings are written as they are made and no task holds a segment in memory.
+
+    `frequencies` has the `count` of each `term`, and under `END_OF_TEXT` the `count` of each `doc_id`'s words.
     """
 
     postings: DataFrame
@@ -60,8 +70,8 @@ class PhraseIndex:
         tokens = unique_texts(docs).select("doc_id", F.posexplode_outer(words).alias("position", "word"))
         postings = tokens.select(_term(F.col("word")).alias("term"), "doc_id", "position")
         path = path or new_folder(docs.sparkSession, "phrase-index")
-        postings = save(postings.sortWithinPartitions("term"), paths.join(path, "postings"))
-        return cls(postings, save(postings.groupBy("term").count(), paths.join(path, "frequencies")))
+        postings = save(postings, paths.join(path, "postings"), options=POSTING_OPTIONS)
+        return cls(postings, save(_frequencies(postings), paths.join(path, "frequencies")))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PhraseIndex:
@@ -69,9 +79,10 @@ class PhraseIndex:
         return cls(*(spark.read.parquet(paths.join(path, name)) for name in ("postings", "frequencies")))
 
     def lengths(self) -> DataFrame:
-        """`doc_id` and `n_words` of every document."""
-        ends = self.postings.where(F.col("term") == _term(F.lit(END_OF_TEXT)))
-        return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
+        """`doc_id` and `n_words` of every document. An index of an older version has them only in its postings."""
+        if "doc_id" in self.frequencies.columns:
+            return self.frequencies.where(_ends_text()).select("doc_id", F.col("count").alias("n_words"))
+        return self.postings.where(_ends_text()).select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of phrases, given as distinct `phrase_id` and `terms` (see `terms_of`).
@@ -100,7 +111,8 @@ class PhraseIndex:
             return asked.withColumn("position", F.col("start") + F.col("at"))
 
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "at")
-        ranked = lookup(slots, of_terms(self.frequencies, slots), ["term"])
+        frequencies = self.frequencies.where(~_ends_text()).select("term", "count")
+        ranked = lookup(slots, of_terms(frequencies, slots), ["term"])
         ranked = materialize(ranked.withColumn("rarity", F.row_number().over(by_rarity)).drop("count"), "ranked-terms")
 
         short = materialize(of_terms(self.postings, ranked.where("rarity <= 2")), "short-lists")
@@ -120,6 +132,13 @@ class PhraseIndex:
         return found.select("phrase_id", "doc_id", "start", (F.col("start") + F.col("n_terms")).alias("end"))
 
 
+def _frequencies(postings: DataFrame) -> DataFrame:
+    """Counts the terms and the documents' words in one scan. `doc_id` is 0 in the rows of words."""
+    doc_id = F.when(_ends_text(), F.col("doc_id")).otherwise(0).alias("doc_id")
+    count = F.when(_ends_text(), F.col("position")).otherwise(1)
+    return postings.groupBy("term", doc_id).agg(F.sum(count).alias("count"))
+
+
 def _within_reach(postings: DataFrame, slop: int) -> DataFrame:
     """Each posting at every position that it could serve, with its `actual` one."""
     offered = postings.withColumn("actual", F.col("position"))

@@ -92,6 +92,33 @@ def test_a_search_scans_the_postings_twice(spark, tmp_path, monkeypatch, slop):
     assert sum(any("/postings/" in file for file in step.inputFiles()) for step in [*steps, found]) == 2
 
 
+def test_an_index_is_built_without_a_sort_and_gives_lengths_without_its_postings(spark, tmp_path, monkeypatch):
+    plans, store = [], phrase_index.save
+
+    def watched(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return store(rows, *arguments, **options)
+
+    monkeypatch.setattr(phrase_index, "save", watched)
+    index = PhraseIndex.build(documents(spark, [(1, "a red fox"), (2, "a")]), str(tmp_path / "index"))
+
+    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+    assert not any("/postings/" in file for file in index.lengths().inputFiles())
+
+
+def test_odd_rows_keep_their_postings_and_lengths(spark):
+    docs = [(0, "a red fox"), (-1, "a"), (1, "a b"), (1, "the greater text"), (2, "twice"), (2, "twice"), *ODD_TEXTS]
+    lengths = [(doc_id, len(words_of(text))) for doc_id, text in by_id(docs).items()]
+    index = PhraseIndex.build(documents(spark, docs))
+    older = PhraseIndex(index.postings, index.postings.groupBy("term").count())
+
+    places = [(doc_id, position) for doc_id, n_words in lengths for position in range(n_words + 1)]
+    assert_same_rows(index.postings.select("doc_id", "position"), places)
+    assert_same_rows(index.lengths(), lengths)
+    assert_same_rows(older.lengths(), index.lengths())
+    assert PhraseIndex.build(documents(spark, [])).lengths().isEmpty()
+
+
 def nearby_matches(texts, phrases, slop):
     """Tries every way to give the terms words of their own, the earliest first."""
     counts = Counter(word for text in texts for word in text)
