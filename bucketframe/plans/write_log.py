Scan a table replica once per catch-up, not twice per daily pass

Symptom: sync_from_write_log read 5,664,026 rows to carry over a log of 40,000 writes.
Evidence: 4.3 million of them came from 24 look-ups, one before and one after each of 12 passes. Each scanned the whole destination with its bodies, and its change batches twice.
Fix: Bucket.watch fingerprints the keys of all pending passes in one look-up and then reads only batches written since, so read-backs still see every writer. Object stores are asked key by key as before.
Effect: at 1 GB of input CPU 738 -> 664 s, shuffle 0.37 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 1.61 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 170 -> 76 MB; at 6 GB of input CPU 1430 -> 1081 s, shuffle 2.00 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 61.99 -> 9.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 193 -> 386 MB; with hot keys, at 1 GB of input CPU 684 -> 670 s, shuffle 0.37 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 1.61 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 170 -> 76 MB.

@@ -16,7 +16,7 @@ from bucketframe.plans.run import JobOptions, Progress, Report, Run, Work, check
 from bucketframe.plans.sync import COPIED, sync_buckets
 from bucketframe.sources import paths
 from bucketframe.sources.batch_table import BatchTable
-from bucketframe.sources.bucket import NO_SUCH_KEY, Bucket, with_status
+from bucketframe.sources.bucket import NO_SUCH_KEY, Bucket, Fingerprints, with_status
 from bucketframe.sources.digest_store import DigestStore
 from bucketframe.sources.places import BODY_OPTIONS, PLACE_TYPE, row_place, rows_at, with_places
 from bucketframe.sources.scratch import materialize, small_table
@@ -185,22 +185,26 @@ class WriteLogSync:
         self._recounts.append(small_table(self._dest.spark, list(changed.items()), _RECOUNT_SCHEMA))
 
     def _make(self, series: _Series, passes: list[_Pass]) -> list[Report]:
+        if not passes:
+            return []
+        written = series.newest.rows(periods=[todo.number for todo in passes]).where("n_writes IS NOT NULL")
+        fingerprints = self._dest.watch(written.select("object_key").distinct(), sum(todo.key_bytes for todo in passes))
         reports = []
         for todo in passes:
             run = Run(series.job, self._options, self._origin, self._dest)
-            self._carry_over(run, series, todo)
+            self._carry_over(run, series, todo, fingerprints)
             reports.append(run.finish(COPIED))
             run.notify(Progress(run.folder, "pass", len(reports), len(passes)))
         return reports
 
-    def _carry_over(self, run: Run, series: _Series, todo: _Pass) -> None:
+    def _carry_over(self, run: Run, series: _Series, todo: _Pass, fingerprints: Fingerprints) -> None:
         """What to change is stored first, so a repeated pass does not take its own writes for unchanged objects."""
         stored, change = series.newest.rows(periods=[todo.number]), F.col("change")
         contents = stored.where("n_writes IS NULL").withColumn("version", row_place())
         counts = stored.where("n_writes IS NOT NULL").select("object_key", "write_id", "written_at", "n_writes")
 
         def held() -> DataFrame:
-            return self._dest.fingerprints(counts, todo.key_bytes, run.tasks_for(todo.n_keys, todo.body_bytes))
+            return fingerprints(counts, todo.key_bytes, run.tasks_for(todo.n_keys, todo.body_bytes))
 
         def put(changes: DataFrame, tasks: int) -> DataFrame:
             return self._dest.put(rows_at(contents, changes).found.coalesce(tasks))

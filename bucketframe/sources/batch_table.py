@@ -45,6 +45,14 @@ class BatchTable:
         )
         return rows if periods is None else rows.where(F.col("period").isin(list(periods)))
 
+    def writes(self) -> set[str]:
+        """The folders of the finished writes. Unlike batch ids, they tell writers that overlapped apart."""
+        return {folder for _, folder in self._finished()}
+
+    def rows_in(self, writes: Collection[str]) -> DataFrame:
+        """The stored rows of some of the `writes`, with their `batch`."""
+        return self._read(sorted(writes))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store a batch and return it as stored. If a stream replays the last `batch_id`, nothing is written.
 

@@ -14,7 +14,7 @@ in `bucketframe.plans` do that by writing them to a ledger; use those rather tha
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +51,8 @@ LASTING_ERRORS = (
 OUTCOME_SCHEMA = "object_key string, status string, size_bytes long, error_text string"
 READ_SCHEMA = "object_key string, size_bytes long, body binary, user_metadata map<string,string>, error_text string"
 
+Fingerprints = Callable[[DataFrame, int, int], DataFrame]
+
 
 class BucketError(ValueError):
     """A bucket is missing, badly configured or unfit for the job."""
@@ -123,6 +125,13 @@ class Bucket(ABC):
         `key_bytes` is the room that the keys take in memory.
         """
 
+    def watch(self, keys: DataFrame, key_bytes: int) -> Fingerprints:
+        """`fingerprints` for a job that asks many times, each time about some of these distinct keys.
+
+        Every answer is current. A bucket that cannot look a key up by itself prepares here.
+        """
+        return self.fingerprints
+
     @abstractmethod
     def describe(self, entries: DataFrame, tasks: int) -> DataFrame:
         """The entries with their bodies' true `size_bytes`, and `user_metadata` or `error_text`."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketframe.functions.objects import body_digest, body_length, metadata_digest
@@ -28,11 +28,12 @@ from bucketframe.sources.bucket import (
     TOO_LARGE,
     Bucket,
     BucketError,
+    Fingerprints,
     prepare_put,
     with_status,
 )
 from bucketframe.sources.places import BODY_OPTIONS, PLACE_TYPE, row_place, rows_at
-from bucketframe.sources.scratch import materialize, materialize_counting, no_rows
+from bucketframe.sources.scratch import materialize, materialize_counting, new_folder, no_rows
 from bucketframe.sources.tables import OBJECTS_SCHEMA
 
 DESCRIPTOR = "bucket.json"
@@ -46,6 +47,10 @@ MAX_KEY_BYTES_BROADCAST = 64 * 2**20
 # A delete that `hides` a version ranks just above that row, and so below any later put.
 _CHANGES_SCHEMA = f"{OBJECTS_SCHEMA}, deleted boolean, hides {PLACE_TYPE}, error_text string"
 _PARTS_SCHEMA = "object_key string, upload_id string, part_no int, first_byte long, body binary, error_text string"
+_FINGERPRINTS_SCHEMA = (
+    "object_key string, body_digest binary, body_md5 string, user_metadata map<string,string>, error_text string, "
+    f"deleted boolean, version {PLACE_TYPE}, hides {PLACE_TYPE}"
+)
 
 
 class TableBucket(Bucket):
@@ -105,15 +110,39 @@ class TableBucket(Bucket):
     def holding(self, keys: DataFrame, tasks: int | None = None) -> DataFrame:
         return self._scan_keys(keys, "size_bytes", "version")
 
-    def fingerprints(self, keys: DataFrame, key_bytes: int, tasks: int) -> DataFrame:
+    def fingerprints(
+        self, keys: DataFrame, key_bytes: int, tasks: int | None = None, with_version: bool = False
+    ) -> DataFrame:
         """A few keys are broadcast to the scan. Of many, the places are looked up first."""
-        columns = body_digest().alias("body_digest"), F.md5("body").alias("body_md5"), "user_metadata"
+        columns = [*_fingerprint(), "version"] if with_version else _fingerprint()
         if key_bytes <= MAX_KEY_BYTES_BROADCAST:
             found = self._scan_keys(F.broadcast(keys.select("object_key")), *columns)
             return found.withColumn("error_text", F.lit(None).cast("string"))
         entries = materialize(self.holding(keys), "held-keys")
         return self._objects_at(entries).select("object_key", *columns, "error_text")
 
+    def watch(self, keys: DataFrame, key_bytes: int) -> Fingerprints:
+        """Stored rows never change, so the table is scanned once, and each later batch is read once."""
+        compacted, seen = self._snapshots.last_batch(), self._changes.writes()
+        known = BatchTable(self.spark, new_folder(self.spark, "fingerprints"), _FINGERPRINTS_SCHEMA)
+        known.append(self.fingerprints(keys, key_bytes, with_version=True).withColumn("deleted", F.lit(False)))
+
+        def current(asked: DataFrame, asked_bytes: int, tasks: int) -> DataFrame:
+            # After a compaction, batches may have been expired unseen.
+            if self._snapshots.last_batch() != compacted:
+                return self.fingerprints(asked, asked_bytes, tasks)
+            if unseen := self._changes.writes() - seen:
+                changes = self._changes.rows_in(unseen).where("error_text IS NULL")
+                changes = changes.withColumn("version", row_place("batch"))
+                known.append(changes.select("object_key", *_fingerprint(), "deleted", "version", "hides"))
+                seen.update(unseen)
+            asked = asked.select("object_key")
+            if asked_bytes <= MAX_KEY_BYTES_BROADCAST:
+                asked = F.broadcast(asked)
+            return _live_fingerprints(known.rows().join(asked, "object_key", "left_semi"), compacted or 0)
+
+        return current
+
     def describe(self, entries: DataFrame, tasks: int) -> DataFrame:
         found = self._objects_at(entries).withColumn("size_bytes", body_length())
         return found.select("object_key", "size_bytes", "version", "user_metadata", "error_text")
@@ -257,6 +286,19 @@ class TableBucket(Bucket):
         return self.put(objects_of(free)).unionByName(compared)
 
 
+def _fingerprint() -> list[Column | str]:
+    return [body_digest().alias("body_digest"), F.md5("body").alias("body_md5"), "user_metadata"]
+
+
+def _live_fingerprints(known: DataFrame, base_batch: int) -> DataFrame:
+    """Like `_live`, for the rows of both layers in one table. Those of the base tie, below every change."""
+    place = F.when(F.col("version.batch") > base_batch, F.coalesce("hides", "version"))
+    age = F.struct(place["batch"], F.substring_index(place["file"], "/", -1), place["row"], "deleted")
+    # A write that ends during the first scan can be in two batches of the fingerprints.
+    ranked = known.withColumn("rank", F.rank().over(Window.partitionBy("object_key").orderBy(age.desc(), "batch")))
+    return ranked.where("rank = 1 AND NOT deleted").drop("deleted", "version", "hides", "batch", "rank")
+
+
 def _live(base: DataFrame, changes: DataFrame | None, *columns: Column | str) -> DataFrame:
     """The key and the given expressions of every object. Only the changes are aggregated."""
     objects = base.select("object_key", *columns)

@@ -1,17 +1,19 @@
 """Keeping a replica current from a write log. All objects and writes are made up."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from bucketframe.plans.objects import write_objects
+from bucketframe.plans.objects import delete_objects, write_objects
 from bucketframe.plans.run import JobFailed, JobOptions, JobStopped, stop_after
 from bucketframe.plans.write_log import WriteLogSync, newest_writes
 from bucketframe.sources import table_bucket
+from bucketframe.sources.batch_table import BatchTable
 from bucketframe.sources.bucket import BucketError
-from bucketframe.sources.tables import SCHEMAS
+from bucketframe.sources.tables import OBJECTS_SCHEMA, SCHEMAS
 from tests.buckets import contents_of, make_bucket, object_rows, plain, unreliable
 from tests.support import arrow_table, assert_same_rows, at, plan_of, rows_of, spark_settings, table
 
@@ -128,6 +130,57 @@ def test_a_pass_that_stopped_after_its_writes_still_reports_what_it_changed(spar
     assert not (tmp_path / "unused").exists()
 
 
+def test_all_passes_together_read_each_file_of_a_table_destination_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "replica").mkdir()
+    origin = make_bucket(spark, tmp_path, "table", ORIGIN)
+    dest = make_bucket(spark, tmp_path / "replica", "table", DEST)
+    replica, writes = WriteLogSync(origin, dest, str(tmp_path / "job")), table(spark, "origin_writes", WRITES)
+    reads, append = Counter(), BatchTable.append
+
+    def counting(self, rows, batch_id=None):
+        reads.update(file for file in rows.inputFiles() if "/replica/" in file)
+        return append(self, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "append", counting)
+    replica.catch_up(writes)
+
+    assert set(reads.values()) == {1}
+    assert contents_of(dest) == CURRENT
+    assert_same_rows(passes_of(replica), PASSES)
+
+
+@pytest.mark.parametrize("key_bytes", [1, table_bucket.MAX_KEY_BYTES_BROADCAST + 1])
+def test_watched_keys_are_as_a_fresh_scan_finds_them_whatever_else_is_written(spark, tmp_path, key_bytes):
+    base = [("twice", 1, b"1"), ("twice", 1, b"2"), ("put", 1, b"1"), ("put", 1, b"1"), (None, 1, b"no key")]
+    base += [("no body", None, None), ("gone", 0, b""), ("refused", 0, b"", {"a": None}), ("raced", 1, b"1")]
+    pq.write_table(arrow_table(base, OBJECTS_SCHEMA), tmp_path / "base.parquet")
+    bucket = table_bucket.TableBucket.create(spark, str(tmp_path / "bucket"), str(tmp_path / "base.parquet"), 4)
+    names = {key for key, *_ in base} | {"new", "absent"}
+    keys = spark.createDataFrame(arrow_table(zip(names), "object_key string"))
+    stale = spark.createDataFrame(bucket.list(style=None).where("object_key = 'raced'").toArrow())
+
+    def put(**bodies):
+        bucket.put(spark.createDataFrame(object_rows(plain(**bodies))))
+
+    def assert_current(watched):
+        found, fresh = (rows_of(ask(keys, key_bytes, 1)) for ask in (watched, bucket.fingerprints))
+        assert sorted(found, key=str) == sorted(fresh, key=str)
+
+    put(raced=b"2")
+    watched = bucket.watch(keys, key_bytes)
+    put(put=b"3", new=b"", refused=b"too large", unwatched=b"")
+    delete_objects(keys.where("object_key = 'gone'"), bucket)
+    bucket.delete(stale, 1, if_unchanged=True)
+    assert_current(watched)
+    assert watched(keys.limit(0), key_bytes, 1).isEmpty()
+
+    bucket.compact()
+    anew = bucket.watch(keys, key_bytes)
+    put(gone=b"back", raced=b"3")
+    assert_current(watched)
+    assert_current(anew)
+
+
 def test_the_newest_of_a_hot_keys_writes_is_fetched_without_shuffling_bodies(spark, tmp_path):
     rows = [(n, "hot" if n % 3 else f"key{n % 2}", 0, b"%d" % n, None, at(0)) for n in range(90)]
     pq.write_table(arrow_table(rows, SCHEMAS["origin_writes"]), tmp_path / "writes.parquet")
